@@ -22,9 +22,9 @@ TIME_OF_DAY = r"[ T]\d{1,2}:\d{2}(:\d{2})?"
 
 def compact_date(text: ColumnOrName) -> Column:
     """The date of `yyyyMMdd` text; blank, malformed and impossible dates are null."""
-    text = as_column(text)
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)\d{8}\z"), iso.try_cast("date"))
+    eight_digits = F.regexp_like(text, F.lit(r"\A(?!0000)\d{8}\z"))
+    parts = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    return F.when(eight_digits, F.concat_ws("-", *parts).try_cast("date"))
 
 
 def month_key(day: ColumnOrName) -> Column:

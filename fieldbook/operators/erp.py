@@ -15,26 +15,27 @@ MASTER_CODES = {"customers": CUSTOMER, "reps": ["rep_id"], "products": ["product
 
 def trim_text(rows: DataFrame) -> DataFrame:
     """Remove the spaces that pad every text column."""
-    return rows.withColumns({name: F.trim(name) for name, kind in rows.dtypes if kind == "string"})
+    return rows.selectExpr(
+        *[f"trim({name}) AS {name}" if kind == "string" else name for name, kind in rows.dtypes]
+    )
 
 
 def live_rows(rows: DataFrame) -> DataFrame:
     """Keep the rows whose delete flag is blank. A null flag counts as deleted."""
-    return rows.where(F.trim("deleted") == "")
+    return rows.where("trim(deleted) = ''")
 
 
 def in_branch(rows: DataFrame, branch: str) -> DataFrame:
     """Keep one branch's rows. The looser test comes first because a source can apply it itself."""
-    return rows.where(F.col("branch").contains(branch) & (F.trim("branch") == branch))
+    code = F.lit(branch)
+    return rows.where(F.contains("branch", code)).where(F.trim("branch") == code)
 
 
 def usable_rows(rows: DataFrame, table: str) -> DataFrame:
     """The trimmed, live rows of an ERP table that are in its branch and have all their codes."""
     branch, codes = _conventions(table)
-    rows = in_branch(live_rows(rows), branch)
-    for code in codes:
-        rows = rows.where(F.isnotnull(code))
-    return trim_text(rows.drop("branch", "deleted"))
+    complete = rows.where(" AND ".join(f"{code} IS NOT NULL" for code in codes))
+    return trim_text(in_branch(live_rows(complete), branch).drop("branch", "deleted"))
 
 
 def current_rows(rows: DataFrame, table: str) -> DataFrame:

@@ -25,13 +25,12 @@ def orders_between(headers: DataFrame, first_day: date, last_day: date) -> DataF
     text, so that the source can skip data; it lets text with leading spaces through to the second.
     """
     first, last = (day.isoformat().replace("-", "") for day in (first_day, last_day))
-    stored = F.col("order_date")
-    near = headers.where(stored.between(first, f"{last}~") | stored.startswith(" "))
+    near = headers.where(f"order_date BETWEEN '{first}' AND '{last}~' OR order_date LIKE ' %'")
     return (
         usable_rows(near, "order_headers")
-        .where(stored.between(first, last))
-        .withColumn("order_date", compact_date(stored))
-        .where(F.isnotnull("order_date"))
+        .where(f"order_date BETWEEN '{first}' AND '{last}'")
+        .withColumn("order_date", compact_date("order_date"))
+        .where("order_date IS NOT NULL")
         .withColumnRenamed("rec_no", "header_rec_no")
     )
 
@@ -53,13 +52,13 @@ def recent_orders(orders: DataFrame, as_of: date, days: int = ACTIVE_DAYS) -> Da
 
 def live_items(items: DataFrame) -> DataFrame:
     """The usable order lines, with 0 for missing numbers and a flag for those `invoiced`."""
-    return usable_rows(items, "order_items").select(
-        F.col("rec_no").alias("item_rec_no"),
+    return usable_rows(items, "order_items").selectExpr(
+        "rec_no AS item_rec_no",
         "order_id",
         "product_id",
-        or_zero("amount").alias("amount"),
-        or_zero("quantity").alias("quantity"),
-        (F.isnotnull("invoice_no") & (F.col("invoice_no") != "")).alias("invoiced"),
+        "coalesce(amount, 0) AS amount",
+        "coalesce(quantity, 0) AS quantity",
+        "invoice_no IS NOT NULL AND invoice_no != '' AS invoiced",
     )
 
 

@@ -41,7 +41,7 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group. Spark drops each task's other rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def top_per_group(

@@ -1,0 +1,32 @@
+"""Every query that has one right result is compared with its statement in DuckDB's SQL."""
+
+import importlib
+import pkgutil
+
+import pytest
+
+from fieldbook import plans
+from tests.compare import assert_matches_sql
+
+
+def stated_queries() -> list:
+    """Each query whose `_sql` module has a constant of the same name, with that constant."""
+    cases = []
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
+            statements = vars(importlib.import_module(module.name))
+            queries = importlib.import_module(module.name.removesuffix("_sql"))
+            cases += [
+                pytest.param(query, statements[name.upper()], id=name)
+                for name, query in vars(queries).items()
+                if getattr(query, "__module__", None) == queries.__name__
+                and name.upper() in statements
+            ]
+    return cases
+
+
+@pytest.mark.parametrize("data", ["small", "awkward"])
+@pytest.mark.parametrize(("query", "statement"), stated_queries())
+def test_query_matches_its_sql(spark, request, data, query, statement):
+    folder = request.getfixturevalue(data)
+    assert_matches_sql(query(spark, folder), folder, statement)
