@@ -7,11 +7,14 @@ from fieldbook.kernels.sphere import arc_km, to_space
 
 # A day that is a minute fuller is as unattractive as this many minutes of extra driving.
 FULLNESS_WEIGHT = 0.15
+MISSED_VISIT_COST = 1e6
+IMPROVEMENT_PASSES = 3
+NO_STOP = -1
 
 # When balancing, a kilometre from home counts as this many minutes of every visit, and a customer
 # changes hands only for a gain of at least this share of its own workload.
-MINUTES_PER_KM_FROM_HOME = 2.0
-HANDOVER_COST = 0.1
+MINUTES_PER_KM_FROM_HOME = 1.0
+HANDOVER_COST = 0.2
 
 
 def assign_days(
@@ -22,43 +25,50 @@ def assign_days(
     day_minutes: float,
     minutes_per_km: float,
 ) -> list[list[int]]:
-    """[customer, day, position] of each visit that fits, by cheapest insertion.
+    """[customer, day, position] of each visit that fits, by repeated cheapest insertion.
 
-    `places` are home and then the customers in order of importance. Everyone gets a first visit
-    before anyone gets a second, and repeats are spread evenly over the month.
+    `places` are home and then the customers in order of importance. The first pass gives everyone
+    one visit. Each later pass takes one customer at a time out of the month, and puts it back on
+    the evenly spaced days where all its visits together cost least.
     """
-    capacity = day_count + visit_counts.sum()
-    # Every day is a linked list of stops whose head, numbered like the day, stands at home.
-    day_of, place_of = np.arange(capacity), np.zeros(capacity, dtype=int)
-    following, drive_on = np.full(capacity, -1), np.zeros(capacity)
-    load, first_day, size = np.zeros(day_count), {}, day_count
-
-    for repeat, customer in np.argwhere(np.arange(visit_counts.max())[:, None] < visit_counts):
-        days, successors = day_of[:size], following[:size]
-        drive = arc_km(places[:, customer + 1], places[:, place_of[:size]]) * minutes_per_km
-        onward = np.where(successors < 0, 0, drive[successors])
-        added = drive + minutes[customer] + onward - drive_on[:size]
-        allowed = load[days] + added <= day_minutes
-        if customer in first_day:
-            spacing = day_count / visit_counts[customer]
-            offset = (days - first_day[customer] - repeat * spacing) % day_count
-            allowed &= np.minimum(offset, day_count - offset) <= spacing / 4
-        if allowed.any():
-            after = np.where(allowed, added + FULLNESS_WEIGHT * load[days], np.inf).argmin()
-            day_of[size], place_of[size] = days[after], customer + 1
-            following[size], drive_on[size] = following[after], onward[after]
-            following[after], drive_on[after] = size, drive[after]
-            load[days[after]] += added[after]
-            first_day.setdefault(customer, days[after])
-            size += 1
-
-    plan = []
-    for day in range(day_count):
-        stop, position = following[day], 1
-        while stop >= 0:
-            plan.append([place_of[stop] - 1, day, position])
-            stop, position = following[stop], position + 1
-    return plan
+    if not day_count:
+        return []
+    routes = np.full((day_count, int(day_minutes // minutes.min()) + 2), NO_STOP)
+    routes[:, 0] = 0
+    legs, serving = np.zeros(routes.shape), np.zeros(day_count)
+    rhythms = {count: _rhythms(day_count, count) for count in {1, *visit_counts}}
+
+    def set_route(day: int, route: list[int]) -> None:
+        routes[day], legs[day] = NO_STOP, 0
+        routes[day, : len(route)] = route
+        legs[day, 1 : len(route)] = arc_km(places[:, route[:-1]], places[:, route[1:]])
+        serving[day] = sum(minutes[place - 1] for place in route[1:])
+
+    for counts in [np.minimum(visit_counts, 1)] + [visit_counts] * IMPROVEMENT_PASSES:
+        for place, count in enumerate(counts, 1):
+            for day in np.nonzero(routes == place)[0]:
+                set_route(day, [p for p in routes[day].tolist() if p not in (place, NO_STOP)])
+            km = np.append(arc_km(places[:, place], places), 0)[routes]
+            detours = np.where(routes == NO_STOP, np.inf, km)[:, :-1] + (km - legs)[:, 1:]
+            driving = detours.min(axis=1) * minutes_per_km
+            load = serving + legs.sum(axis=1) * minutes_per_km
+            fits = load + driving + minutes[place - 1] <= day_minutes
+            costs = np.where(rhythms[count] & fits, driving + FULLNESS_WEIGHT * load, MISSED_VISIT_COST)
+            best = costs[costs.min(axis=2).sum(axis=1).argmin()]
+            for day in best.argmin(axis=1)[best.min(axis=1) < MISSED_VISIT_COST]:
+                route = [p for p in routes[day].tolist() if p != NO_STOP]
+                route.insert(detours[day].argmin() + 1, place)
+                set_route(day, route)
+    days, positions = np.nonzero(routes > 0)
+    return np.column_stack([routes[days, positions] - 1, days, positions]).tolist()
+
+
+def _rhythms(day_count: int, visit_count: int) -> np.ndarray:
+    """For each starting day and each visit, the days close enough to its evenly spaced ideal."""
+    days, spacing = np.arange(day_count), day_count / visit_count
+    ideal = days[:, None] + spacing * np.arange(visit_count)
+    offset = (days - ideal[..., None]) % day_count
+    return np.minimum(offset, day_count - offset) <= spacing / 4
 
 
 def balance_district(parcels: pd.DataFrame, reach_km: float) -> pd.DataFrame:

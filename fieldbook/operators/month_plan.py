@@ -103,7 +103,9 @@ def automatic_month_plan(
         from_home + F.col("service_minutes") > policy.day_minutes, "too_far"
     )
     customers = materialize(
-        with_home(timed, homes).withColumns({"due": policy.visits_due(), "obstacle": obstacle})
+        with_home(timed, homes)
+        .withColumns({"due": policy.visits_due(), "obstacle": obstacle})
+        .where(F.col("due") > 0)
     )
     assigned = materialize(_assign_days(customers.where(F.isnull("obstacle")), days, policy))
     visit = [*DAY, "stop_no"]
@@ -120,8 +122,7 @@ def automatic_month_plan(
     )
     status = F.coalesce("obstacle", F.when(F.isnull("route_date"), "no_room"), F.lit("planned"))
     return (
-        customers.where(F.col("due") > 0)
-        .withColumn("visit_no", F.explode(F.sequence(F.lit(1), "due")))
+        customers.withColumn("visit_no", F.explode(F.sequence(F.lit(1), "due")))
         .join(routed, ["customer_key", "visit_no"], "left")
         .select("rep_id", *routed.columns, "service_minutes", "sales_class", status.alias("status"))
     )

@@ -35,10 +35,9 @@ class KeyedTable:
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace all rows of the keys in `rows`, and delete those of any other keys in `cleared`.
 
-        A stream repeats its last batch after a stop. That does nothing if the batch was committed.
+        Repeating an upsert is harmless. A writer that adds to the stored values instead of replacing
+        them must ask `has_applied` first.
         """
-        if self.has_applied(batch_id):
-            return
         version = self._folder.current()
         number = version.number + 1
         layer = rows.withColumn("_deleted", F.lit(False))

@@ -1,6 +1,7 @@
 """Snapshots that were published as script files, with one `window.NAME = value;` per line."""
 
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ STAMP_VARIABLE = "DADOS_ATUALIZADOS_EM"
 SERVICE_TIMES_VARIABLE = "TEMPO_CLIENTE"
 STAMP_FORMAT = "dd/MM/yyyy HH:mm"
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+PROBLEM = "window.{} is missing or malformed in "
+
 
 def read_snapshot_records(
     spark: SparkSession, folder: str, variable: str, record_schema: str
@@ -22,9 +26,12 @@ def read_snapshot_records(
     A file whose array or stamp is missing or malformed fails the job with the file's name.
     """
     stamp = F.try_to_date(F.btrim(_assigned_text(STAMP_VARIABLE), F.lit("'\"")), STAMP_FORMAT)
-    snapshots = _read_assignments(spark, folder, variable, f"array<struct<{record_schema}>>")
-    dated = snapshots.select(_required(stamp, STAMP_VARIABLE).alias("snapshot_date"), "assigned")
-    return dated.select("snapshot_date", F.inline("assigned"))
+    stamped = F.when(F.isnotnull("snapshot_date"), F.col("assigned"))
+    return (
+        _read_assignments(spark, folder, variable, f"array<struct<{record_schema}>>")
+        .withColumn("snapshot_date", stamp)
+        .select("snapshot_date", F.inline(_required(stamped, STAMP_VARIABLE)))
+    )
 
 
 def read_snapshot_map(
@@ -41,25 +48,38 @@ def _read_assignments(spark: SparkSession, folder: str, variable: str, kind: str
     The value is parsed as a field of a wrapping object, because only there does Spark report a
     record that it could read in part.
     """
-    scripts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     parsed = F.from_json(
         F.concat(F.lit('{"assigned":'), _assigned_text(variable), F.lit("}")),
         f"assigned {kind}, malformed string",
         {"columnNameOfCorruptRecord": "malformed"},
     )
-    return scripts.select(
-        F.col("_metadata.file_path").alias("file"), "value", F.inline(F.array(parsed))
-    ).withColumn(
-        "assigned", _required(F.when(F.isnull("malformed"), F.col("assigned")), variable)
+    well_formed = F.when(F.isnull("malformed"), F.col("assigned"))
+    return (
+        _read_scripts(spark, folder, variable)
+        .select("file", "text", F.inline(F.array(parsed)))
+        .withColumn("assigned", _required(well_formed, variable))
+    )
+
+
+def _read_scripts(spark: SparkSession, folder: str, variable: str) -> DataFrame:
+    """Each `file` with its `text`. Spark skips files of no bytes, so the listing is checked too."""
+    scripts = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"), F.decode("content", "UTF-8").alias("text")
     )
+    listed = scripts.inputFiles()
+    if scripts.count() < len(listed):
+        read = {urlparse(row.file).path for row in scripts.select("file").collect()}
+        skipped = [file for file in listed if urlparse(file).path not in read]
+        raise ValueError(PROBLEM.format(variable) + ", ".join(skipped))
+    return scripts
 
 
 def _assigned_text(variable: str) -> Column:
     """The right-hand side of an assignment. Only a line feed ends a line, as names hold others."""
-    line = rf"(?dm)^\ufeff?[ \t]*window\.{re.escape(variable)}[ \t]*=[ \t]*(.*);[ \t\r]*$"
-    return F.regexp_extract("value", line, 1)
+    name = re.escape(f"window.{variable}")
+    line = rf"(?dm)^{BYTE_ORDER_MARK}?[ \t]*{name}[ \t]*=[ \t]*(.*);[ \t\r]*$"
+    return F.regexp_extract("text", line, 1)
 
 
 def _required(value: Column, variable: str) -> Column:
-    problem = F.concat(F.lit(f"window.{variable} is missing or malformed in "), "file")
-    return F.coalesce(value, F.raise_error(problem))
+    return F.coalesce(value, F.raise_error(F.concat(F.lit(PROBLEM.format(variable)), "file")))

@@ -39,7 +39,8 @@ def update_saved_routes(
     stops = open_tables(spark, source)["route_stops"]
     log = BatchLog(spark, f"{output}/edits", SCHEMAS["route_edits"].toDDL())
     routes = KeyedTable(spark, f"{output}/routes", ROUTES_SCHEMA, DAY)
-    routes.upsert(BEFORE_FIRST_BATCH, number_stops(stops).select(*DAY, "position", "customer_key"))
+    if not routes.has_applied(BEFORE_FIRST_BATCH):
+        routes.upsert(BEFORE_FIRST_BATCH, number_stops(stops).select(routes.read().columns))
 
     def apply(batch_id: int, edits: DataFrame) -> None:
         touched = materialize(_touched_days(log.append(batch_id, edits)))

@@ -77,6 +77,8 @@ def update_daily_revenue(
     revenue = KeyedTable(spark, f"{output}/daily_revenue", DAILY_REVENUE_SCHEMA, SELLER_DAY)
 
     def apply(batch_id: int, rows: DataFrame) -> None:
+        if revenue.has_applied(batch_id):
+            return
         reduced = rows.groupBy("order_id", *SELLER_DAY).agg(
             money_sum("amount").alias("amount"),
             F.count("*").alias("row_count"),

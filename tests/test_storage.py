@@ -69,7 +69,8 @@ def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
         table.upsert(batch, rows, cleared=keys)
         model |= {first: [], first + 1: [batch, -1], first + 2: [batch, -1]}
         if batch in (2, MAX_LAYERS + 1):
-            table.upsert(batch, rows.withColumn("value", F.lit(99)))
+            assert table.has_applied(batch) and not table.has_applied(batch + 1)
+            table.upsert(batch, rows, cleared=keys)
             assert values(table.read()) == sorted((k, v) for k in model for v in model[k])
 
 
