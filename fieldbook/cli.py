@@ -80,11 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = inspect.getdoc(function)
-        command = choices.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = choices.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save", help="a new folder for the result as Parquet; else it is shown")
+        command.add_argument("--save", help="a new Parquet folder for the result; else it is shown")
     return parser
 
 

@@ -46,7 +46,7 @@ def fold_name(name: ColumnOrName) -> Column:
     """A name without accents, case and surrounding white space: ' São João ' gives 'SAO JOAO'.
 
     Spark has no function for Unicode decomposition, so this calls the ICU library it ships with.
-    Spark allows such a call only in projections and filters: select the result before joining on it.
+    Such a call may stand only in a projection or filter, so select it before joining on it.
     """
     decomposed = F.reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), or_empty(name), F.lit(False)

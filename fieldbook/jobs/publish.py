@@ -20,8 +20,8 @@ from fieldbook.sources.workspace import materialize
 
 def publish_portfolio(tables: Tables, publication: Publication, as_of: date, stamp: str) -> None:
     """Replace the customer and rep datasets. An empty portfolio is an error and changes nothing."""
-    datasets = _portfolio_datasets(_checked_portfolio(tables, as_of))
-    publication.publish(_stamped(datasets, stamp), as_of=as_of.isoformat())
+    datasets = portfolio_datasets(checked_portfolio(tables, as_of))
+    publication.publish(stamped(datasets, stamp), as_of=as_of.isoformat())
 
 
 def publish_product_profiles(
@@ -30,7 +30,7 @@ def publish_product_profiles(
     """Replace the dataset that lists each portfolio customer's products."""
     portfolio = portfolios.build_portfolio(tables, as_of)
     profiles = _profile_records(_product_lists(tables, as_of, portfolio))
-    publication.publish(_stamped({"product_profiles": profiles}, stamp))
+    publication.publish(stamped({"product_profiles": profiles}, stamp))
 
 
 def daily_refresh(
@@ -42,12 +42,12 @@ def daily_refresh(
     """
     with RunLog(spark, output, "daily_refresh") as log:
         publication = Publication(spark, output)
-        portfolio = _checked_portfolio(tables, as_of)
+        portfolio = checked_portfolio(tables, as_of)
         lists = materialize(_product_lists(tables, as_of))
-        datasets = _portfolio_datasets(portfolio)
+        datasets = portfolio_datasets(portfolio)
         datasets["product_profiles"] = _profile_records(portfolios.in_portfolio(lists, portfolio))
         publication.publish(
-            _stamped(datasets, stamp),
+            stamped(datasets, stamp),
             as_of=as_of.isoformat(),
             product_rows=lists.agg(F.sum(F.size("products"))).first()[0],
         )
@@ -82,7 +82,7 @@ def publish_service_times(valid_visits: DataFrame, output: str, stamp: str) -> N
         publication = Publication(spark, output)
         customers = publication.read("customers")
         times = visits.service_times(valid_visits, customers)
-        publication.publish(_stamped({"service_times": times}, stamp))
+        publication.publish(stamped({"service_times": times}, stamp))
         log.record(
             "published",
             covered_customers=publication.read("service_times").count(),
@@ -105,13 +105,16 @@ def export_routes(
     return publication.read("route_plans")
 
 
-def _checked_portfolio(tables: Tables, as_of: date) -> DataFrame:
+def checked_portfolio(tables: Tables, as_of: date) -> DataFrame:
+    """The portfolio of a date, computed once for several datasets. It must not be empty."""
     portfolio = portfolios.portfolio_columns(portfolios.build_portfolio(tables, as_of))
     return require_rows(materialize(portfolio), f"portfolio of {as_of}")
 
 
-def _portfolio_datasets(portfolio: DataFrame) -> dict[str, DataFrame]:
-    customers = portfolios.clean_portfolio(portfolio).drop("rep_name", "sector")
+def portfolio_datasets(portfolio: DataFrame) -> dict[str, DataFrame]:
+    """The customer records, by rep and revenue and with two decimals throughout, and the reps."""
+    customers = portfolios.clean_portfolio(portfolios.sort_portfolio(portfolio))
+    customers = customers.drop("rep_name", "sector")
     return {
         "customers": customers.withColumn("avg_mix", F.col("avg_mix").cast("decimal(9,2)")),
         "reps": owners(portfolio).drop("customer_count"),
@@ -130,5 +133,6 @@ def _profile_records(lists: DataFrame) -> DataFrame:
     return lists.select(customer_key().alias("customer_key"), "products")
 
 
-def _stamped(datasets: dict[str, DataFrame], stamp: str) -> dict[str, DataFrame]:
+def stamped(datasets: dict[str, DataFrame], stamp: str) -> dict[str, DataFrame]:
+    """The datasets with the run's stamp on every record."""
     return {name: rows.withColumn("generated_at", F.lit(stamp)) for name, rows in datasets.items()}

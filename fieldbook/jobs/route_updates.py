@@ -15,7 +15,8 @@ def apply_edit_log(
     same or a longer log again. Edits that end in an unsaved draft are not recorded: they are
     replayed next time, when their 'save' may have arrived.
     """
-    pending = route_edits.usable_edits(edits).join(store.read_journal("seq long"), "seq", "left_anti")
+    taken = store.read_journal("seq long")
+    pending = route_edits.usable_edits(edits).join(taken, "seq", "left_anti")
     months = store.partitions_of(pending)
     stops = store.read(months)
     replayed = route_edits.replay_route_edits(stops, pending)

@@ -46,7 +46,8 @@ def add_partner_counts(batches: Iterator[pd.DataFrame], minimum: int) -> Iterato
             partners, index = np.unique(listed, return_inverse=True)
             added = np.bincount(index, np.concatenate([counts, *(row.counts for row in step)]))
             counts = added.astype(np.int64)
-        return np.column_stack([np.full_like(partners, product), partners, counts])[counts >= minimum]
+        pairs = np.column_stack([np.full_like(partners, product), partners, counts])
+        return pairs[counts >= minimum]
 
     rows = (row for batch in batches for row in batch.itertuples(index=False))
     totals = (total(*product_rows) for product_rows in groupby(rows, attrgetter("a")))
@@ -55,7 +56,7 @@ def add_partner_counts(batches: Iterator[pd.DataFrame], minimum: int) -> Iterato
 
 
 def minhash_bands(sets: pd.Series, band_count: int, band_size: int) -> pd.Series:
-    """For each non-empty set of hashes, one key per band of its MinHash signature (Broder, 1997)."""
+    """For each non-empty set of hashes, a key per band of its MinHash signature (Broder, 1997)."""
     members = np.concatenate(sets.to_list()).view(np.uint64)
     sizes = sets.map(len).to_numpy()
     starts = sizes.cumsum() - sizes

@@ -26,7 +26,7 @@ def spread_seeds(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndar
 
 
 def settle_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move centres in the plane until each is the mean of the points nearest to it (Lloyd, 1982)."""
+    """Move centres in the plane until each is the mean of its nearest points (Lloyd, 1982)."""
     groups = None
     for _ in range(MAX_STEPS):
         gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -64,7 +64,7 @@ def spherical_median(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> n
 
 
 def _descend(place: np.ndarray, points: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Newton's method with a line search, on distances rounded off near zero to remove the kinks."""
+    """Newton's method with a line search, on distances smoothed near zero to remove the kinks."""
     for _ in range(MAX_STEPS):
         km = arc_km(place, points)
         soft_km = np.hypot(km, PRECISION_KM)

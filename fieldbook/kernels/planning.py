@@ -1,4 +1,4 @@
-"""Greedy searches over one rep's month and over one district of reps, both bounded by the caller."""
+"""Local searches over one rep's month and over one district, both bounded by the caller."""
 
 import numpy as np
 import pandas as pd
@@ -8,7 +8,7 @@ from fieldbook.kernels.sphere import arc_km, to_space
 # A day that is a minute fuller is as unattractive as this many minutes of extra driving.
 FULLNESS_WEIGHT = 0.15
 MISSED_VISIT_COST = 1e6
-IMPROVEMENT_PASSES = 3
+IMPROVEMENT_PASSES = 2
 NO_STOP = -1
 
 # When balancing, a kilometre from home counts as this many minutes of every visit, and a customer
@@ -53,7 +53,8 @@ def assign_days(
             driving = detours.min(axis=1) * minutes_per_km
             load = serving + legs.sum(axis=1) * minutes_per_km
             fits = load + driving + minutes[place - 1] <= day_minutes
-            costs = np.where(rhythms[count] & fits, driving + FULLNESS_WEIGHT * load, MISSED_VISIT_COST)
+            day_costs = driving + FULLNESS_WEIGHT * load
+            costs = np.where(rhythms[count] & fits, day_costs, MISSED_VISIT_COST)
             best = costs[costs.min(axis=2).sum(axis=1).argmin()]
             for day in best.argmin(axis=1)[best.min(axis=1) < MISSED_VISIT_COST]:
                 route = [p for p in routes[day].tolist() if p != NO_STOP]

@@ -13,6 +13,7 @@ from fieldbook.kernels.sphere import TIE_KM, arc_km, chord_km, to_space
 
 # A reversal that saves less than this is not worth making.
 MIN_SAVING_KM = 1e-4
+DISTANCES_PER_STEP = 50_000
 
 
 def reorder_days(
@@ -65,25 +66,40 @@ def two_opt(paths: np.ndarray) -> np.ndarray:
 
 
 def _reversal_sweep(paths: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each place in turn, reverse the best run that starts there."""
+    """For each place in turn, reverse the best run that starts there.
+
+    Places are examined several at a time, so that the stretches with nothing to gain pass quickly.
+    """
     order = order.copy()
     points = _arranged(paths, order)
-    legs = _legs(points)
     places = np.arange(order.shape[1])
-    for first in places[1:-1]:
-        saving = legs[:, [first - 1]] - arc_km(points[..., [first - 1]], points[..., first + 1 :])
-        saving[:, :-1] += legs[:, first + 1 :]
-        saving[:, :-1] -= arc_km(points[..., [first]], points[..., first + 2 :])
+    stride = max(1, DISTANCES_PER_STEP // order.size)
+    first = 1
+    while first < places[-1]:
+        savings = _reversal_savings(points[..., first - 1 :], stride)
+        promising = np.flatnonzero(savings.max(axis=(0, 2)) > MIN_SAVING_KM)
+        if not len(promising):
+            first += stride
+            continue
+        saving = savings[:, promising[0]]
         days = np.flatnonzero(saving.max(axis=1) > MIN_SAVING_KM)
-        if len(days):
-            last = first + 1 + saving[days].argmax(axis=1, keepdims=True)
-            mirrored = np.where((places >= first) & (places <= last), first + last - places, places)
-            order[days] = np.take_along_axis(order[days], mirrored, axis=1)
-            points[:, days] = _arranged(points[:, days], mirrored)
-            legs[days] = _legs(points[:, days])
+        start, end = first + promising[0], first + saving[days].argmax(axis=1, keepdims=True)
+        mirrored = np.where((places >= start) & (places <= end), start + end - places, places)
+        order[days] = np.take_along_axis(order[days], mirrored, axis=1)
+        points[:, days] = _arranged(points[:, days], mirrored)
+        first = start + 1
     return order
 
 
+def _reversal_savings(points: np.ndarray, starts: int) -> np.ndarray:
+    """[day, i, j] is what reversing points i + 1 to j + 1 saves, for the first few values of i."""
+    km = arc_km(points[..., : starts + 1, None], points[..., None, 1:])
+    legs = _legs(points)
+    savings = legs[:, :starts, None] - km[:, :-1]
+    savings[..., :-1] += legs[:, None, 1:] - km[:, 1:, 1:]
+    return np.triu(savings, 1)
+
+
 def _arranged(paths: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.take_along_axis(paths, order[None], axis=2)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.dates import month_key
 from fieldbook.functions.numbers import money_sum
-from fieldbook.rules import shift_months
 from fieldbook.sources.workspace import materialize
 
 # In a product's level, a month counts this much less for each month of age.

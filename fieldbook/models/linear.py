@@ -35,7 +35,7 @@ def fit_regression(train: DataFrame, features: Sequence[Column], target: Column)
 
 
 def fit_class_scores(train: DataFrame, features: Sequence[Column], label: Column) -> list[Column]:
-    """One score for each class from 0 to the highest `label`. The likeliest class scores highest."""
+    """One score for each class from 0 to the highest `label`. The likeliest scores highest."""
     estimator = LogisticRegression(regParam=RIDGE, family="multinomial", tol=1e-4)
     model = estimator.fit(_examples(train, features, label))
     rows = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray())

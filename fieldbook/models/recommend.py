@@ -41,17 +41,22 @@ def rank_new_products(history: DataFrame, count: int) -> DataFrame:
     bought = history.where(F.col("orders") > 0)
     members = materialize(_with_peer_groups(bought)).withColumn("group", F.explode("groups"))
     # However many of a group's best products a customer already buys, enough new ones remain.
-    leading = F.slice("ranking", 1, F.size("products") + 2 * count)
+    leading = F.slice("ranking", 1, F.size("products") + count)
+    offers = F.slice(F.array_except(leading, "products"), 1, count)
+    buyers = F.element_at("buyers", F.array_position("ranking", F.col("product_id")).cast("int"))
     scores = (
         lookup(members, _group_rankings(members), "group", "inner")
-        .select(*CUSTOMER, "products", "group.kind", F.inline(leading))
-        .where(~F.array_contains("products", F.col("product_id")))
-        .groupBy(*CUSTOMER, "product_id")
-        .agg(
-            F.sum("score").alias("peers"),
-            F.max(F.when(F.col("kind") == "everyone", F.col("buyers"))).alias("popularity"),
+        .withColumn("product_id", F.explode(offers))
+        .select(
+            *CUSTOMER,
+            "product_id",
+            F.ceil(buyers * SCORE_UNIT / F.col("size")).alias("peers"),
+            F.when(F.col("group.kind") == "everyone", buyers).alias("popularity"),
         )
-        .unpivot([*CUSTOMER, "product_id"], ["peers", "popularity"], "method", "score")
+        .repartition(*CUSTOMER)
+        .groupBy(*CUSTOMER, "product_id")
+        .agg(F.expr("map('peers', sum(peers), 'popularity', max(popularity)) AS scores"))
+        .select(*CUSTOMER, "product_id", F.explode("scores").alias("method", "score"))
         .dropna(subset="score")
     )
     order = [F.desc("score"), "product_id"]
@@ -78,10 +83,12 @@ def _group(kind: str, name: Column) -> Column:
 
 
 def _with_peer_groups(bought: DataFrame) -> DataFrame:
-    """One row per customer with its `products` and `groups`. Telling products are often reordered
-    by this customer and bought by few others."""
+    """One row per customer with its `products` and `groups`.
+
+    A product tells about a customer if that customer orders it often and most others never do.
+    """
     reach = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    rarity = F.log(reach.agg(F.max("buyers")).scalar() / F.col("buyers"))
+    rarity = 1 - F.col("buyers") / reach.agg(F.max("buyers")).scalar()
     ranked = F.sort_array(F.collect_list(F.struct("telling", "product_id")), asc=False)
     groups = F.concat(
         F.array(_group("everyone", F.lit("")), _group("chain", F.col("customer_id"))),
@@ -89,7 +96,7 @@ def _with_peer_groups(bought: DataFrame) -> DataFrame:
     )
     return (
         lookup(bought, reach, "product_id", "inner")
-        .withColumn("telling", F.col("orders") * F.least(rarity, F.lit(2.0)) - rarity / 100)
+        .withColumn("telling", F.col("orders") * rarity)
         .groupBy(*CUSTOMER)
         .agg(ranked["product_id"].alias("products"))
         .withColumn("groups", groups)
@@ -97,17 +104,19 @@ def _with_peer_groups(bought: DataFrame) -> DataFrame:
 
 
 def _group_rankings(members: DataFrame) -> DataFrame:
-    """One row per group with its products, most bought first. The catalogue bounds the list."""
+    """Each group's shrunk `size`, its products as a `ranking` and their `buyers` in the same order.
+
+    The catalogue bounds the lists, however many members a group has.
+    """
     kind = F.col("group.kind")
     imaginary = F.coalesce(*[F.when(kind == name, n) for name, n in IMAGINARY_MEMBERS.items()])
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    entry = F.struct((-F.col("buyers")).alias("order"), "product_id", "buyers", "score")
+    sizes = members.groupBy("group").count().where("count > 1")
+    entries = F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "product_id", "buyers")))
     return (
-        lookup(members, sizes, "group", "inner")
+        lookup(members, sizes.withColumn("size", F.col("count") + imaginary), "group", "inner")
         .select("group", "size", F.explode("products").alias("product_id"))
         .groupBy("group", "size", "product_id")
         .agg(F.count("*").alias("buyers"))
-        .withColumn("score", F.ceil(F.col("buyers") * SCORE_UNIT / (F.col("size") + imaginary)))
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
+        .groupBy("group", "size")
+        .agg(entries["product_id"].alias("ranking"), entries["buyers"].alias("buyers"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions.geo import distance_km, z_order
 from fieldbook.kernels.planning import balance_district
 from fieldbook.operators.month_plan import VisitPolicy
-from fieldbook.operators.skew import lookup, number_rows
+from fieldbook.operators.skew import lookup, number_rows, spread
 from fieldbook.operators.territory import with_home
 from fieldbook.sources.workspace import materialize
 
@@ -43,7 +43,7 @@ def rebalance_territories(
         customers.where("in_range")
         .groupBy(*PARCEL, "rep_id")
         .agg(
-            *[F.avg(F.col(c).cast("decimal(12,8)")).cast("double").alias(c) for c in ("lat", "lon")],
+            *[_repeatable_mean(axis).alias(axis) for axis in ("lat", "lon")],
             F.sum("visits").alias("visits"),
             F.sum("workload_minutes").alias("workload_minutes"),
             F.sum(F.greatest("monthly_revenue", F.lit(0))).alias("revenue"),
@@ -99,11 +99,16 @@ def territory_balance(proposal: DataFrame) -> DataFrame:
     )
 
 
+def _repeatable_mean(degrees: str) -> Column:
+    """A mean taken in decimals, so that the order of the rows cannot tip a close decision."""
+    return F.avg(F.col(degrees).cast("decimal(12,8)")).cast("double")
+
+
 def _balance(parcels: DataFrame, districts: DataFrame, reach_km: float) -> DataFrame:
     columns = parcels.columns
 
     def balance(district: pd.DataFrame) -> pd.DataFrame:
         return balance_district(district, reach_km)[columns]
 
-    grouped = parcels.join(districts, "rep_id").groupBy("district")
+    grouped = spread(parcels.join(districts, "rep_id"), "district").groupBy("district")
     return grouped.applyInPandas(balance, parcels.schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import bearing, distance_km
 from fieldbook.kernels.centres import PRECISION_KM, settle_means, spherical_median, spread_seeds
-from fieldbook.operators.skew import first_per_group, lookup, top_per_group
+from fieldbook.operators.skew import first_per_group, lookup, spread, top_per_group
 from fieldbook.sources.workspace import materialize
 
 MAX_CUSTOMERS_PER_TASK = 50_000
@@ -46,8 +46,9 @@ def base_points(candidates: DataFrame, max_per_task: int = MAX_CUSTOMERS_PER_TAS
     )
     return (
         lookup(customers, points, "rep_id", "inner")
-        .groupBy(*centroids.columns, "base_lat", "base_lon")
+        .groupBy("rep_id")
         .agg(
+            *[F.any_value(name).alias(name) for name in points.drop("rep_id", "base").columns],
             F.avg(distance_km("lat", "lon", "centroid_lat", "centroid_lon")).alias("centroid_km"),
             F.avg(distance_km("lat", "lon", "base_lat", "base_lon")).alias("base_km"),
         )
@@ -96,13 +97,14 @@ def _split_by_size(customers: DataFrame, limit: int) -> tuple[DataFrame, DataFra
     large = customers.groupBy("rep_id").count().where(F.col("count") > limit)
     if large.isEmpty():
         return points, None
-    return lookup(points, large, "rep_id", "left_anti"), lookup(points, large, "rep_id", "left_semi")
+    ordinary = lookup(points, large, "rep_id", "left_anti")
+    return ordinary, lookup(points, large, "rep_id", "left_semi")
 
 
-def _gather(points: DataFrame, *totals: Column) -> DataFrame:
+def _gather(points: DataFrame) -> DataFrame:
     """A bounded number of weighted points as one row per rep, sorted so that results repeat."""
     gathered = F.sort_array(F.collect_list(F.struct("lat", "lon", "weight")))
-    return points.groupBy("rep_id").agg(gathered.alias("points"), *totals)
+    return spread(points, "rep_id").groupBy("rep_id").agg(gathered.alias("points"))
 
 
 def _condense(customers: DataFrame, *cell: Column) -> DataFrame:
@@ -198,7 +200,8 @@ def _refine_means(customers: DataFrame, count: int) -> DataFrame:
     ]
     shifts = F.zip_with(F.flatten("centres"), F.flatten("next"), lambda old, new: F.abs(new - old))
     for _ in range(MAX_PASSES):
-        around = lookup(customers, centres, "rep_id", "inner").withColumn("nearness", _by_nearness())
+        around = lookup(customers, centres, "rep_id", "inner")
+        around = around.withColumn("nearness", _by_nearness())
         moved = materialize(
             _gather(_condense(around, *sliver))
             .join(centres, "rep_id")

@@ -33,7 +33,7 @@ def edit_slots(edits: DataFrame) -> DataFrame:
 
 
 def edit_sessions(slots: DataFrame) -> DataFrame:
-    """Join `edit_slots` into sessions. One `ended_unsaved` if its last edit only changed a draft."""
+    """Join `edit_slots` into sessions. One `ended_unsaved` if its last edit changed a draft."""
     in_time = Window.partitionBy("rep_id").orderBy("slot")
     pause = minutes_between(F.lag("last_edit").over(in_time), "first_edit")
     return (

@@ -1,58 +1,17 @@
-"""Where customers are: relative to their city, to reps' homes, to planned stops and each other."""
+"""Where customers are, relative to reps' homes and to planned stops."""
 
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions import geo
-from fieldbook.functions.numbers import parse_number
 from fieldbook.operators import nearest
-from fieldbook.operators.components import connected_components
-from fieldbook.operators.erp import current_rows
-from fieldbook.operators.portfolio import is_geocoded
 from fieldbook.operators.routes import routes_in_month
-from fieldbook.operators.skew import exact_medians, first_per_group, lookup
+from fieldbook.operators.skew import first_per_group
 from fieldbook.operators.territory import with_home
-from fieldbook.rules import CUSTOMER
 from fieldbook.sources.workspace import materialize
 
-# A city needs this many customers before its centre is trusted, and ends this far from it.
-MIN_CITY_CUSTOMERS = 3
-CITY_RADIUS_KM = 50
-
-
-def coordinate_audit(customers: DataFrame) -> DataFrame:
-    """A `status` for every current customer's coordinates, and its distance from its city's centre.
-
-    The centre is the median position of the city's customers, which misplaced points barely move.
-    """
-    fault = (
-        F.when(~is_geocoded(), "missing")
-        .when(F.isnull("lat") | F.isnull("lon"), "unreadable")
-        .when((F.col("lat") == 0) | (F.col("lon") == 0), "zero")
-        .when(~geo.in_range(), "out_of_range")
-    )
-    city = F.when(F.isnull("fault") & (F.col("city") != ""), F.upper("city"))
-    graded = materialize(
-        current_rows(customers, "customers")
-        .withColumns({"lat": parse_number("latitude"), "lon": parse_number("longitude")})
-        .withColumn("fault", fault)
-        .select(*CUSTOMER, "lat", "lon", "fault", city.alias("city"))
-    )
-    centres = (
-        exact_medians(graded.where(F.isnotnull("city")), ["city"], ["lat", "lon"])
-        .where(F.col("row_count") >= MIN_CITY_CUSTOMERS)
-        .withColumnsRenamed({"lat": "city_lat", "lon": "city_lon"})
-    )
-    placement = F.when(F.col("city_km") > CITY_RADIUS_KM, "far_from_city").otherwise("ok")
-    return (
-        lookup(graded, centres, "city")
-        .withColumn("city_km", geo.distance_km("lat", "lon", "city_lat", "city_lon"))
-        .select(*CUSTOMER, "lat", "lon", F.coalesce("fault", placement).alias("status"), "city_km")
-    )
-
 
 def nearest_rep_home(candidates: DataFrame, homes: DataFrame) -> DataFrame:
     """For each customer, the rep who lives nearest and the distance to its owner's home.
@@ -107,82 +66,3 @@ def nearby_unplanned_customers(
         .withColumn("anchor_key", F.col("anchor.customer_key"))
         .select("customer_key", "rep_id", *earliest, "anchor_key", "km", "monthly_revenue")
     )
-
-
-def customer_neighbourhoods(candidates: DataFrame, walk_km: float) -> DataFrame:
-    """Group the customers that are linked by a chain of steps of at most `walk_km`.
-
-    Space is cut into cubes so small that all customers in one are neighbours. The graph is over
-    those cubes, each of which has a bounded number of possible links however dense a city is.
-    """
-    reach = geo.chord_of_arc(walk_km)
-    placed = materialize(
-        candidates.where("in_range")
-        .select("customer_key", "rep_id", geo.in_space().alias("point"))
-        .withColumn("node", _cube_number("point", reach / math.sqrt(3)))
-    )
-    components = connected_components(materialize(_linked_cubes(placed, reach)))
-    members = materialize(
-        lookup(placed, components, "node").select(
-            "customer_key", "rep_id", F.coalesce("component", "node").alias("component")
-        )
-    )
-    totals = members.groupBy("component").agg(
-        F.min("customer_key").alias("neighbourhood_key"),
-        F.count("*").alias("customer_count"),
-        F.count_distinct("rep_id").alias("rep_count"),
-    )
-    return lookup(members, totals, "component", "inner").drop("component")
-
-
-def _cube_number(point: str, side_km: float) -> Column:
-    """One number per grid cube, close for cubes of one slab of space."""
-    per_axis = math.ceil(2 * geo.EARTH_RADIUS_KM / side_km) + 3
-    cube = geo.grid_cell(point, side_km)
-    return (cube[0] * per_axis + cube[1]) * per_axis + cube[2]
-
-
-def _linked_cubes(placed: DataFrame, reach: float) -> DataFrame:
-    """The pairs of cubes (`a`, `b`) that hold two customers within `reach` of one another.
-
-    One sample point and the bounding box of each cube decide most pairs. Only the rest need a
-    nearest-neighbour search.
-    """
-    point = F.col("point")
-    low, high = (
-        F.struct(*[bound(point[axis]).alias(axis) for axis in geo.AXES]) for bound in (F.min, F.max)
-    )
-    cubes = placed.groupBy("node").agg(
-        F.struct("node", F.min(point).alias("sample"), low.alias("low"), high.alias("high")).alias(
-            "cube"
-        )
-    )
-    # Along any axis, the low corners of linked cubes are at most a side and the reach apart.
-    block = 2 * (reach + reach / math.sqrt(3))
-    left = cubes.select(F.col("cube").alias("a"), geo.grid_cell("cube.low", block).alias("block"))
-    right = cubes.select(
-        F.col("cube").alias("b"), F.explode(geo.cells_around("cube.low", block)).alias("block")
-    )
-    a, b = F.col("a"), F.col("b")
-    gaps = [
-        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
-        for axis in geo.AXES
-    ]
-    possible = materialize(
-        left.join(right, "block")
-        .where((a["node"] < b["node"]) & (F.sqrt(sum(gap**2 for gap in gaps)) <= reach))
-        .select(
-            a["node"].alias("a"),
-            b["node"].alias("b"),
-            (geo.chord_km("a.sample", "b.sample") <= reach).alias("certain"),
-        )
-    )
-    spots = placed.select("node", "point").distinct()
-    doubtful = lookup(spots.toDF("a", "point"), possible.where(~F.col("certain")), "a", "inner")
-    confirmed = (
-        nearest.shortlist_in_cells(doubtful, spots.toDF("b", "site"), ["b"])
-        .where(geo.chord_km("point", "site") <= reach)
-        .select("a", "b")
-        .distinct()
-    )
-    return possible.where("certain").select("a", "b").union(confirmed)

@@ -18,7 +18,7 @@ from fieldbook.kernels.planning import assign_days
 from fieldbook.kernels.sphere import to_space
 from fieldbook.operators.centres import base_points
 from fieldbook.operators.sequencing import shorten_routes
-from fieldbook.operators.skew import lookup, top_per_group
+from fieldbook.operators.skew import lookup, spread, top_per_group
 from fieldbook.operators.territory import rep_homes, with_home
 from fieldbook.operators.workdays import day_array
 from fieldbook.rules import DAY, MIN_VISIT_MINUTES
@@ -65,7 +65,8 @@ def draft_month_plan(timed: DataFrame, days: Sequence[date], budget_minutes: int
         used = last["used"] + minutes
         same_day = _slot(last["day"], last["position"] + 1, used)
         next_day = _slot(last["day"] + 1, F.lit(1), minutes)
-        return F.concat(slots, F.array(F.when(used <= budget_minutes, same_day).otherwise(next_day)))
+        slot = F.when(used <= budget_minutes, same_day).otherwise(next_day)
+        return F.concat(slots, F.array(slot))
 
     order = [F.upper("city"), F.desc("monthly_revenue"), "customer_key"]
     customers = materialize(
@@ -155,6 +156,7 @@ def _assign_days(customers: DataFrame, days: Sequence[date], policy: VisitPolicy
         top_per_group(customers, ["rep_id"], importance, room, "turn")
         .groupBy("rep_id", "home_lat", "home_lon")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "due", *details))).alias("queue"))
+        .transform(spread, "rep_id")
         .withColumn("visit", F.explode(plan(*places, "queue.service_minutes", "queue.due")))
         .select(
             "rep_id",

@@ -101,7 +101,9 @@ def shortlist_anywhere(
     radii = np.zeros(len(chosen))
     placed = _near_landmarks(sites, "site", landmarks, radii)
     if len(chosen) < max_landmarks:
-        return _near_landmarks(points, "point", landmarks, radii).join(placed, "_cell").drop("_cell")
+        # Every site is a landmark, so a cell is a single position.
+        probes = _near_landmarks(points, "point", landmarks, radii)
+        return probes.join(placed, "_cell").drop("_cell")
 
     placed = materialize(placed)
     centres = sites.sparkSession.createDataFrame(

@@ -48,7 +48,7 @@ def ownership_periods(invoiced: DataFrame, as_of: date) -> DataFrame:
 
 
 def portfolio_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The customers that 'entered', 'left', were 'reassigned' or 'updated' between two portfolios."""
+    """The customers that 'entered', 'left', were 'reassigned' or 'updated' from old to new."""
     compared = F.struct("rep_id", "revenue_12m", "avg_mix", "order_count", "last_order")
     change = (
         F.when(F.isnull("old"), "entered")

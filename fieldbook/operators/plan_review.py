@@ -12,7 +12,6 @@ from fieldbook.functions.numbers import money_sum, or_zero
 from fieldbook.functions.text import customer_key
 from fieldbook.operators.exclusions import holidays
 from fieldbook.operators.routes import routes_in_month
-from fieldbook.operators.skew import lookup
 from fieldbook.rules import ACTIVE_DAYS, CUSTOMER, DAY
 
 OWNED_CUSTOMER = ["rep_id", "customer_key"]

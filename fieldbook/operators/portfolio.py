@@ -66,7 +66,7 @@ def portfolio_members(tables: Tables, as_of: date) -> DataFrame:
 
 
 def build_portfolios(tables: Tables, dates: Sequence[date]) -> DataFrame:
-    """The portfolio of each of several dates, told apart by `as_of`, from one pass over the sales."""
+    """The portfolios of several dates, told apart by `as_of`, from one pass over the sales."""
     orders = sales.orders_between(
         tables["order_headers"], window_bounds(min(dates)).first_day, max(dates)
     )
@@ -99,7 +99,7 @@ def in_portfolio(rows: DataFrame, portfolio: DataFrame) -> DataFrame:
 
 
 def portfolio_columns(portfolio: DataFrame) -> DataFrame:
-    """The portfolio as planners see it. The visit fields are placeholders that its readers expect."""
+    """The portfolio as planners see it. Its readers expect the two empty visit fields."""
     return portfolio.withColumn("last_order", F.col("last_order").cast("string")).select(
         "rep_id",
         "rep_name",
@@ -118,6 +118,16 @@ def rank_portfolio(portfolio: DataFrame) -> DataFrame:
     return ranked.withColumn("rank_in_rep", F.col("rank_in_rep").cast("int"))
 
 
+def sort_portfolio(portfolio: DataFrame) -> DataFrame:
+    """Order the customers by owner, and each owner's as `rank_portfolio` ranks them."""
+    return portfolio.orderBy("rep_id", F.desc("revenue_12m"), *CUSTOMER)
+
+
+def customers_of_rep(rows: DataFrame, rep_id: str) -> DataFrame:
+    """Keep one rep's customers, or their stops or any other rows with a `rep_id`."""
+    return rows.where(F.col("rep_id") == rep_id)
+
+
 def clean_portfolio(portfolio: DataFrame) -> DataFrame:
     """Tidy the customers' text for publication: no padding, nulls, decimal commas or quotes."""
     tidy = {name: clean_text(name) for name in CUSTOMER_TEXT}

@@ -55,6 +55,11 @@ def customer_products(lines: DataFrame, products: DataFrame, as_of: date) -> Dat
     )
 
 
+def sort_products(ranked: DataFrame) -> DataFrame:
+    """Order `customer_products` by customer, and each customer's by value."""
+    return ranked.orderBy(*CUSTOMER, "product_rank")
+
+
 def nest_products(ranked: DataFrame) -> DataFrame:
     """One row per customer of `customer_products`, with the list `products` in rank order.
 
@@ -97,7 +102,7 @@ def product_gaps(bought: DataFrame, portfolio: DataFrame, limit: int) -> DataFra
     """The owner's best sellers that a customer never bought, with the share of those who did."""
     sizes = portfolio.groupBy("rep_id").agg(F.count("*").alias("customer_count"))
     best = top_products(bought, portfolio, limit).join(sizes, "rep_id")
-    # An anti join would not need the amount, and Spark would compute the purchases again without it.
+    # An anti join would not need the amount, so Spark would compute the purchases a second time.
     return (
         lookup(portfolio.select(*CUSTOMER, "rep_id"), best, "rep_id", "inner")
         .join(bought, [*CUSTOMER, "product_id"], "left")

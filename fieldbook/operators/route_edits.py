@@ -63,7 +63,8 @@ def replay_route_edits(stops: DataFrame, edits: DataFrame) -> DataFrame:
 
 def settled_edits(edits: DataFrame) -> DataFrame:
     """The `seq` of the edits that a replay is done with, unlike those still in an unsaved draft."""
-    settled = usable_edits(edits, *SETTLING_OPS).groupBy(*DAY).agg(F.max("seq").alias("settled_seq"))
+    settling = usable_edits(edits, *SETTLING_OPS)
+    settled = settling.groupBy(*DAY).agg(F.max("seq").alias("settled_seq"))
     return (
         with_month(usable_edits(edits))
         .transform(lookup, settled, DAY)

@@ -47,6 +47,11 @@ def routes_in_month(stops: DataFrame, month: date) -> DataFrame:
     return stops.where(F.col("route_date").between(month.replace(day=1), month_end(month)))
 
 
+def sort_routes(stops: DataFrame) -> DataFrame:
+    """Order stops by rep and date, and each day's as they are visited."""
+    return stops.orderBy(*DAY, "stop_no")
+
+
 def number_stops(stops: DataFrame) -> DataFrame:
     """Add `position`, which numbers each day's stops from 1 without the gaps of `stop_no`."""
     numbered = number_in_bands(stops, DAY, stop_band(), ["stop_no"], "position")

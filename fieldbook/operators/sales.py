@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.dates import compact_date, month_key
-from fieldbook.functions.numbers import exact_ratio, money_sum, monthly_mean, or_zero
+from fieldbook.functions.numbers import exact_ratio, money_sum, monthly_mean
 from fieldbook.functions.text import or_empty
 from fieldbook.operators.erp import usable_rows
 from fieldbook.rules import ACTIVE_DAYS, CUSTOMER, HISTORY_MONTHS, shift_months

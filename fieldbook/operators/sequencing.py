@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import in_range
 from fieldbook.kernels.tours import nearest_first, reorder_days, two_opt
+from fieldbook.operators.skew import spread
 from fieldbook.operators.territory import with_home
 from fieldbook.rules import DAY
 
@@ -41,14 +42,15 @@ def _reorder(
     def plan_tours(lats: pd.Series, lons: pd.Series) -> pd.DataFrame:
         return reorder_days(lats, lons, method)
 
-    in_stored_order = F.sort_array(F.collect_list(F.struct("stop_no", "customer_key", "lat", "lon")))
+    stored = F.struct("stop_no", "customer_key", "lat", "lon")
     path = [F.array_prepend(f"stops.{axis}", F.col(f"home_{axis}")) for axis in ("lat", "lon")]
     stop = F.element_at("stops", F.col("stored_place"))
     return (
         stops.where(in_range())
         .groupBy(*DAY)
-        .agg(in_stored_order.alias("stops"))
+        .agg(F.sort_array(F.collect_list(stored)).alias("stops"))
         .transform(with_home, homes)
+        .transform(spread, *DAY)
         .select(*DAY, "stops", plan_tours(*path).alias("tour"))
         .select("*", F.posexplode("tour.order").alias("index", "stored_place"))
         .select(

@@ -26,6 +26,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by some keys for a step that does much work on few bytes.
+
+    Adaptive execution judges partitions by size alone, and would merge these into a few long tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salt(count: int | Column, *columns: ColumnOrName) -> Column:
     """A number below `count` that depends only on the row, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*columns), count)
@@ -87,7 +95,7 @@ def number_in_bands(
 def lag_in_bands(
     rows: DataFrame, group: Sequence[str], band: Column, order: str, value: Column, name: str
 ) -> DataFrame:
-    """Add the non-null `value` of the row before in the group, with bands as in `number_in_bands`."""
+    """Add the non-null `value` of each row's predecessor, with bands as in `number_in_bands`."""
     banded = rows.withColumn("_band", band)
     keys = [*group, "_band"]
     by_band = Window.partitionBy(*group).orderBy("_band")
@@ -122,9 +130,10 @@ def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     values in one task's memory; this counts equal values and walks the counts band by band.
     """
     series = [*group, "_column"]
-    counts = rows.unpivot(list(group), list(columns), "_column", "_value").groupBy(*series, "_value")
+    stacked = rows.unpivot(list(group), list(columns), "_column", "_value")
     banded = materialize(
-        counts.count()
+        stacked.groupBy(*series, "_value")
+        .count()
         .repartitionByRange(*series, "_value")
         .withColumn("_band", F.spark_partition_id())
     )

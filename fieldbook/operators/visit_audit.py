@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.dates import minutes_between, slot_start
 from fieldbook.functions.numbers import MONEY, money_sum, or_zero
-from fieldbook.functions.text import pad_code
 from fieldbook.operators.erp import trim_text
 from fieldbook.operators.skew import lookup
+from fieldbook.operators.visits import repaired_customer_id
 from fieldbook.rules import CUSTOMER, MIN_VISIT_MINUTES
 
-CUSTOMER_CODE_WIDTH = 8
-CODE_AS_NUMBER = r"\A(\d+)(\.0+)?\z"
-
 
 def unmatched_visits(visits: DataFrame, portfolio: DataFrame, customers: DataFrame) -> DataFrame:
     """The visited codes that match no portfolio customer, with a repaired code and the reason.
@@ -20,9 +17,6 @@ def unmatched_visits(visits: DataFrame, portfolio: DataFrame, customers: DataFra
     'mangled_code' means that the spreadsheet read the code as a number and the repaired one does
     match. The others are 'outside_portfolio' if the ERP has any record of them, else 'unknown'.
     """
-    code = F.col("customer_id")
-    restored = pad_code(F.regexp_extract(code, CODE_AS_NUMBER, 1), CUSTOMER_CODE_WIDTH)
-    repaired = F.when(code.rlike(CODE_AS_NUMBER), restored).otherwise(code)
     on_file = trim_text(customers.select(*CUSTOMER)).withColumn("in_portfolio", F.lit(False))
     known = (
         portfolio.select(*CUSTOMER, F.lit(True).alias("in_portfolio"))
@@ -39,7 +33,7 @@ def unmatched_visits(visits: DataFrame, portfolio: DataFrame, customers: DataFra
         visits.groupBy(*CUSTOMER)
         .agg(F.count("*").alias("visit_count"))
         .join(known.where("in_portfolio"), CUSTOMER, "left_anti")
-        .withColumn("repaired_customer_id", repaired)
+        .withColumn("repaired_customer_id", repaired_customer_id())
         .join(
             known.withColumnRenamed("customer_id", "repaired_customer_id"),
             ["repaired_customer_id", "store_id"],

@@ -20,7 +20,10 @@ from fieldbook.rules import (
 )
 from fieldbook.sources.visit_exports import CELL_POSITIONS
 
+# The widths of the ERP's codes, and the forms they take when a spreadsheet reads them as numbers.
+CUSTOMER_CODE_WIDTH = 8
 STORE_WIDTH = 4
+CODE_AS_NUMBER = r"\A(\d+)(\.0+)?\z"
 DOTTED_NUMBER = r"\A[+-]?(\d+\.\d*|\.\d+)\z"
 
 # Quantiles are off by at most one part in this many of the visits.
@@ -72,6 +75,13 @@ def _store_id(code: Column) -> Column:
     return pad_code(F.coalesce(whole.cast("string"), code), STORE_WIDTH)
 
 
+def repaired_customer_id() -> Column:
+    """`customer_id` with the leading zeros that it lost as a number: '4321.0' gives '00004321'."""
+    code = F.col("customer_id")
+    restored = pad_code(F.regexp_extract(code, CODE_AS_NUMBER, 1), CUSTOMER_CODE_WIDTH)
+    return F.when(code.rlike(CODE_AS_NUMBER), restored).otherwise(code)
+
+
 def usable_visits(cells: DataFrame) -> DataFrame:
     """The decoded rows that are visits to a customer, with a plausible duration."""
     return decode_visits(cells).where(F.col("status") == "ok")

@@ -48,7 +48,7 @@ def money(amount: str) -> str:
 
 
 def twelfth(amount: str) -> str:
-    """An amount divided by 12, half away from zero. In cents, as DuckDB divides in floating point."""
+    """An amount over 12, half away from zero. In cents, as DuckDB divides in floating point."""
     return f"(sign({amount}) * (((abs({amount}) * 100)::HUGEINT + 6) // 12) * 0.01)::DECIMAL(14,2)"
 
 

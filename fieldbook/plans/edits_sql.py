@@ -2,7 +2,8 @@
 
 from fieldbook.plans.portfolio_sql import STOP_CANDIDATES
 
-_DAY_EDITS = "SELECT DISTINCT * FROM route_edits WHERE rep_id IS NOT NULL AND route_date IS NOT NULL"
+_DAY_EDITS = """
+    SELECT DISTINCT * FROM route_edits WHERE rep_id IS NOT NULL AND route_date IS NOT NULL"""
 
 
 def _without(place: str) -> str:
@@ -15,7 +16,8 @@ def _replayed(days: str, edits: str) -> str:
     rest = _without("from_index + 1")
     upload = """[{'customer': key, 'stop_no': NULL::INT} FOR key IN list_filter(
                     coalesce(customer_keys, []),
-                    lambda key, place: key IS NOT NULL AND list_position(customer_keys, key) = place)]"""
+                    lambda key, place: key IS NOT NULL
+                                           AND list_position(customer_keys, key) = place)]"""
     return f"""
         WITH RECURSIVE steps AS (
             SELECT *, row_number() OVER (PARTITION BY rep_id, route_date ORDER BY seq) AS step

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbook.operators import centres, geography
+from fieldbook.operators import centres, coordinates, geography, neighbourhoods
 from fieldbook.operators.portfolio import customer_positions, portfolio_members
 from fieldbook.operators.territory import rep_homes
 from fieldbook.plans.defaults import REPORT_DATE
@@ -16,10 +16,17 @@ from fieldbook.sources.workspace import materialize
 
 def coordinate_audit(spark: SparkSession, source: Source) -> DataFrame:
     """A grade for every live customer's coordinates, catching impossible and misplaced points."""
-    return geography.coordinate_audit(open_tables(spark, source)["customers"])
+    return coordinates.coordinate_audit(open_tables(spark, source)["customers"])
 
 
-def nearest_rep_home(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def repair_coordinates(spark: SparkSession, source: Source) -> DataFrame:
+    """Corrected positions for customers whose coordinates were swapped or lost a sign or point."""
+    return coordinates.repair_coordinates(open_tables(spark, source)["customers"])
+
+
+def nearest_rep_home(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The rep who lives nearest to each customer, to spot customers served from far away."""
     tables = open_tables(spark, source)
     members = materialize(
@@ -42,7 +49,7 @@ def customer_neighbourhoods(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, walk_km: float = 0.5
 ) -> DataFrame:
     """The clusters of customers within walking distance, and how many reps travel to each."""
-    return geography.customer_neighbourhoods(_positions(spark, source, as_of), walk_km)
+    return neighbourhoods.customer_neighbourhoods(_positions(spark, source, as_of), walk_km)
 
 
 def customer_day_groups(

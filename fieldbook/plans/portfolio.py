@@ -36,7 +36,7 @@ def publish_portfolio(
     as_of: date = REPORT_DATE,
     stamp: str | None = None,
 ) -> DataFrame:
-    """Publish the customer and rep datasets, unless empty, and return the customers as read back."""
+    """Publish the customer and rep datasets, unless empty, and return the published customers."""
     publication = Publication(spark, output_folder(spark, output))
     tables = open_tables(spark, source)
     publish.publish_portfolio(tables, publication, as_of, stamp or refresh_stamp(as_of))
@@ -93,7 +93,9 @@ def split_chains(spark: SparkSession, source: Source, *, as_of: date = REPORT_DA
     return ownership.split_chains(build_portfolio(open_tables(spark, source), as_of))
 
 
-def owner_mismatches(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def owner_mismatches(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The customers whose record names another rep than the one who sells to them."""
     tables = open_tables(spark, source)
     invoiced = sales.sales_of_year(tables, as_of)

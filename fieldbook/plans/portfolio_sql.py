@@ -35,7 +35,8 @@ _NO_COORDINATES = "(coalesce(latitude, '') IN ('', '0') OR coalesce(longitude, '
 _EXCLUDED_CUSTOMER = f"""EXISTS (FROM {_EXCLUSIONS} WHERE kind = 'customer'
                                  AND x.customer_id = c.customer_id AND x.store_id = c.store_id)"""
 _EXCLUDED_SECTOR = f"""(r.sector IS NULL OR
-                        EXISTS (FROM {_EXCLUSIONS} WHERE kind = 'sector' AND x.sector = r.sector))"""
+                        EXISTS (FROM {_EXCLUSIONS}
+                                WHERE kind = 'sector' AND x.sector = r.sector))"""
 
 
 def portfolio(as_of: str = TODAY) -> str:

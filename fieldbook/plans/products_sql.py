@@ -1,6 +1,6 @@
 """The results of `fieldbook.plans.products`, stated in DuckDB's SQL."""
 
-from fieldbook.plans.common_sql import CUSTOMER_KEY, TODAY, current, money, tidy, twelfth
+from fieldbook.plans.common_sql import CUSTOMER_KEY, current, money, tidy, twelfth
 from fieldbook.plans.portfolio_sql import CUSTOMER_PORTFOLIO
 from fieldbook.plans.sales_sql import INVOICED_LINES, LATEST_SELLER
 

@@ -58,6 +58,11 @@ def route_sheet(spark: SparkSession, source: Source) -> DataFrame:
     return routes.route_sheet(open_tables(spark, source)["route_stops"])
 
 
+def route_day_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """The stops and revenue of every saved day, working day or not."""
+    return routes.route_day_totals(open_tables(spark, source)["route_stops"])
+
+
 def route_day_workload(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
 ) -> DataFrame:

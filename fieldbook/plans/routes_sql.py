@@ -59,6 +59,11 @@ ROUTE_SHEET = f"""
                AS day_revenue_label
     FROM route_stops WINDOW route AS (PARTITION BY rep_id, route_date)"""
 
+ROUTE_DAY_TOTALS = """
+    SELECT rep_id, route_date, count(*) AS stop_count,
+           sum(monthly_revenue)::BIGINT AS monthly_revenue
+    FROM route_stops GROUP BY ALL"""
+
 ROUTE_DAY_WORKLOAD = f"""
     FROM (SELECT rep_id, route_date, count(*) AS stop_count,
                  sum(monthly_revenue)::BIGINT AS monthly_revenue,

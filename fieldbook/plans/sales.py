@@ -34,7 +34,9 @@ def order_totals(spark: SparkSession, source: Source, *, as_of: date = REPORT_DA
     return sales.order_totals(sales.sales_of_year(open_tables(spark, source), as_of))
 
 
-def customer_metrics(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def customer_metrics(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Twelve-month revenue, product mix and order count of every buying customer."""
     return buyers(open_tables(spark, source), as_of).drop("rep_id")
 

@@ -49,7 +49,9 @@ def sector_overview(spark: SparkSession, source: Source, *, as_of: date = REPORT
     return access.visible_rows(directory, tables["viewers"])
 
 
-def viewer_customers(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def viewer_customers(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """For each viewer, the portfolio customers whose owner is within their scope."""
     tables = open_tables(spark, source)
     regions = territory.with_region(current_rows(tables["reps"], "reps"), tables["sectors"])
@@ -58,7 +60,9 @@ def viewer_customers(spark: SparkSession, source: Source, *, as_of: date = REPOR
     return access.visible_rows(shown, tables["viewers"]).drop("region")
 
 
-def access_decisions(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def access_decisions(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Which sign-in attempts match a sector's or a manager's stored digest and lie within scope."""
     tables = open_tables(spark, source)
     return access.decide_access(

@@ -32,7 +32,7 @@ def service_times(
 ) -> DataFrame:
     """Publish each portfolio customer's mean visit length, and return it as read back.
 
-    The customers are those published in `output`; where there are none yet, the portfolio of `as_of`
+    The customers are those published in `output`. If there are none yet, the portfolio of `as_of`
     is published first. Visits come from the folder of CSV `exports` if given, else from the source.
     """
     tables = open_tables(spark, source)
@@ -48,14 +48,28 @@ def service_times(
     return Publication(spark, output).read("service_times").drop("generated_at")
 
 
-def portfolio_visits(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def repaired_service_times(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Mean visit lengths that also count the visits whose customer code lost its leading zeros."""
+    tables = open_tables(spark, source)
+    logged = valid_visits(tables["visit_rows"])
+    repaired = logged.withColumn("customer_id", visits.repaired_customer_id())
+    return visits.service_times(repaired, portfolio_members(tables, as_of))
+
+
+def portfolio_visits(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """How often, how long and how recently each portfolio customer was visited."""
     tables = open_tables(spark, source)
     members = portfolio_members(tables, as_of)
     return visits.portfolio_visits(members, valid_visits(tables["visit_rows"]), as_of)
 
 
-def unmatched_visits(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def unmatched_visits(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The visits that match no portfolio customer, with the codes that the spreadsheet mangled."""
     tables = open_tables(spark, source)
     return visit_audit.unmatched_visits(

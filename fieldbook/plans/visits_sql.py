@@ -27,7 +27,8 @@ _CELLS = f"""
     FROM visit_rows WHERE row_no > 0 AND coalesce(array_to_string(cells, ''), '') <> ''"""
 
 _WHOLE_STORE = r"""coalesce(CASE WHEN regexp_full_match(store, '[-+]?\d*\.\d*')
-                            THEN round_even(try_cast(store AS DOUBLE), 0)::BIGINT::VARCHAR END, store)"""
+                            THEN round_even(try_cast(store AS DOUBLE), 0)::BIGINT::VARCHAR
+                            END, store)"""
 
 PARSE_VISITS = f"""
     SELECT *, date_diff('microsecond', check_in, check_out) / 60000000 AS minutes,
@@ -43,16 +44,30 @@ PARSE_VISITS = f"""
 
 VALID_VISITS = f"FROM ({PARSE_VISITS}) WHERE status = 'ok'"
 
-MEAN_SERVICE_MINUTES = f"""
-    SELECT customer_id, store_id, count(*) AS visit_count,
-           round_even(sum(date_diff('microsecond', check_in, check_out)) / (count(*) * 60000000),
-                      0)::BIGINT AS service_minutes,
-           max(check_in) AS last_check_in
-    FROM ({VALID_VISITS}) GROUP BY ALL"""
+_REPAIRED_CODE = rf"""CASE WHEN regexp_full_match(customer_id, '[0-9]+(\.0+)?')
+    THEN {zero_padded("split_part(customer_id, '.', 1)", 8)} ELSE customer_id END"""
 
-SERVICE_TIMES = f"""
-    SELECT {CUSTOMER_KEY} AS customer_key, service_minutes
-    FROM ({MEAN_SERVICE_MINUTES}) SEMI JOIN ({CUSTOMER_PORTFOLIO}) USING (customer_id, store_id)"""
+
+def _mean_minutes(visits: str) -> str:
+    return f"""
+        SELECT customer_id, store_id, count(*) AS visit_count,
+               round_even(sum(date_diff('microsecond', check_in, check_out))
+                          / (count(*) * 60000000), 0)::BIGINT AS service_minutes,
+               max(check_in) AS last_check_in
+        FROM ({visits}) GROUP BY ALL"""
+
+
+def _service_times(visits: str) -> str:
+    return f"""
+        SELECT {CUSTOMER_KEY} AS customer_key, service_minutes FROM ({_mean_minutes(visits)})
+        SEMI JOIN ({CUSTOMER_PORTFOLIO}) USING (customer_id, store_id)"""
+
+
+MEAN_SERVICE_MINUTES = _mean_minutes(VALID_VISITS)
+SERVICE_TIMES = _service_times(VALID_VISITS)
+REPAIRED_SERVICE_TIMES = _service_times(
+    f"SELECT * REPLACE ({_REPAIRED_CODE} AS customer_id) FROM ({VALID_VISITS})"
+)
 
 PORTFOLIO_VISITS = f"""
     SELECT customer_id, store_id, rep_id, count(check_in) AS visit_count,
@@ -65,8 +80,7 @@ PORTFOLIO_VISITS = f"""
         USING (customer_id, store_id)
     GROUP BY ALL"""
 
-_DIGITS = "split_part(customer_id, '.', 1)"
-UNMATCHED_VISITS = rf"""
+UNMATCHED_VISITS = f"""
     WITH portfolio AS ({CUSTOMER_PORTFOLIO}),
     on_file AS (SELECT {stripped("customer_id", "store_id")} FROM customers)
     SELECT *, CASE
@@ -76,8 +90,7 @@ UNMATCHED_VISITS = rf"""
                                       AND c.store_id = v.store_id) THEN 'outside_portfolio'
         ELSE 'unknown' END AS reason
     FROM (SELECT customer_id, store_id, count(*) AS visit_count,
-                 CASE WHEN regexp_full_match(customer_id, '[0-9]+(\.0+)?')
-                      THEN {zero_padded(_DIGITS, 8)} ELSE customer_id END AS repaired_customer_id
+                 {_REPAIRED_CODE} AS repaired_customer_id
           FROM ({VALID_VISITS}) ANTI JOIN portfolio USING (customer_id, store_id)
           GROUP BY ALL) v"""
 

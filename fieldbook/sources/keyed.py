@@ -35,7 +35,7 @@ class KeyedTable:
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace all rows of the keys in `rows`, and delete those of any other keys in `cleared`.
 
-        Repeating an upsert is harmless. A writer that adds to the stored values instead of replacing
+        Repeating an upsert is harmless. A writer that adds to stored values instead of replacing
         them must ask `has_applied` first.
         """
         version = self._folder.current()

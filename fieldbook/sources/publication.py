@@ -16,6 +16,10 @@ DATASET_SCHEMAS = {
         order_count bigint, last_order string, last_visit string, visit_count bigint,
         generated_at string""",
     "reps": "rep_id string, rep_name string, sector string, generated_at string",
+    "portfolio_summary": """
+        customer_id string, store_id string, rep_id string, sector string,
+        avg_monthly_revenue decimal(14,2), avg_mix decimal(8,1), revenue_12m decimal(18,2),
+        order_count bigint, last_order string, generated_at string""",
     "product_profiles": """
         customer_key string,
         products array<struct<p: string, d: string, v: decimal(14,2), q: decimal(14,2)>>,

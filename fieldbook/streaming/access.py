@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators import access
-from fieldbook.operators.portfolio import build_portfolio
+from fieldbook.operators.portfolio import portfolio_members
 from fieldbook.operators.territory import rep_directory
 from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.tables import Source, open_tables
@@ -25,7 +25,7 @@ def update_access_alerts(
     Counts only grow, so an alert is updated but never withdrawn.
     """
     tables = open_tables(spark, source)
-    directory = rep_directory(build_portfolio(tables, as_of), tables["sectors"])
+    directory = rep_directory(portfolio_members(tables, as_of), tables["sectors"])
     locks = materialize(access.sector_locks(directory, tables["sectors"]))
     holders = materialize(access.digest_holders(tables["viewers"]))
     requests = read_inbox(spark, inbox, "access_requests")

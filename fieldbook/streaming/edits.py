@@ -84,4 +84,5 @@ def _on_days(rows: DataFrame, touched: DataFrame) -> DataFrame:
     relevant = F.col("whole_month") | F.array_contains("days", F.col("route_date"))
     if "op" in rows.columns:
         relevant |= F.col("op") == CLEAR_MONTH
-    return lookup(with_month(rows), touched, REP_MONTH, "inner").where(relevant).select(rows.columns)
+    in_touched_months = lookup(with_month(rows), touched, REP_MONTH, "inner")
+    return in_touched_months.where(relevant).select(rows.columns)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.numbers import money_sum, or_zero
 from fieldbook.functions.text import or_empty
-from fieldbook.jobs.publish import publish_portfolio
+from fieldbook.jobs.publish import checked_portfolio, portfolio_datasets, stamped
 from fieldbook.operators.erp import usable_rows
+from fieldbook.operators.portfolio import METRICS
 from fieldbook.operators.sales import invoiced_items, orders_until
 from fieldbook.rules import CUSTOMER, window_bounds
 from fieldbook.sources.keyed import BatchLog, KeyedTable
@@ -36,7 +37,8 @@ def refresh_portfolio(
     """Take in newly arrived order lines, then publish the portfolio of all lines so far.
 
     The portfolio cannot be a running sum, since its windows move even when nothing arrives. So the
-    stream only keeps the lines, exactly once. An empty portfolio raises `EmptyResultError`.
+    stream only keeps the lines, exactly once. Beside the customer and rep datasets it publishes,
+    and returns, a summary of owners and figures. An empty portfolio raises `EmptyResultError`.
     """
     lines = read_inbox(spark, inbox, "order_items")
     kept = f"{output}/order_items"
@@ -44,9 +46,11 @@ def refresh_portfolio(
     tables = ChainMap(
         {"order_items": spark.read.schema(lines.schema).parquet(kept)}, open_tables(spark, source)
     )
+    portfolio = checked_portfolio(tables, as_of)
+    summary = {"portfolio_summary": portfolio.select(*CUSTOMER, "rep_id", "sector", *METRICS)}
     publication = Publication(spark, output)
-    publish_portfolio(tables, publication, as_of, stamp)
-    return publication.read("customers")
+    publication.publish(stamped(portfolio_datasets(portfolio) | summary, stamp))
+    return publication.read("portfolio_summary").drop("generated_at")
 
 
 def update_customer_master(spark: SparkSession, *, inbox: str, output: str) -> DataFrame:

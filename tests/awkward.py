@@ -31,6 +31,7 @@ NAMES = [
 BAD_COORDINATES = [None, "", " 0 ", "0.0", "n/d", "NaN", "1e999", "-2150000", "21°S", "\t-21,5"]
 EDGE_DATES = ["20250719", "20250720", "20260321", "20260322", "20260720", "20260721", " 20260601 "]
 BAD_DATES = ["20260231", "2026-3-5", "        ", "2026071", "202607011", None]
+STOP_NUMBERS = [-3, 0, 1, 2, 5, 9, 70_000, 70_001, 2**31 - 1]
 OPS = ["toggle"] * 8 + ["move", "remove", "save"] * 3 + ["leave", "discard", "replace"] * 2
 
 
@@ -144,7 +145,9 @@ def _lookups(dirt: Dirt) -> dict:
         {"kind": "sector", "sector": "OESTE"},
         {"kind": "sector"},
         {"kind": "other", "sector": "VAZIO", "holiday": date(2026, 7, 2)},
-        *[{"kind": "holiday", "holiday": day} for day in (date(2026, 7, 21), date(2026, 7, 25), None)],
+        {"kind": "holiday", "holiday": date(2026, 7, 21)},
+        {"kind": "holiday", "holiday": date(2026, 7, 25)},
+        {"kind": "holiday"},
     ]
     viewers = [
         {
@@ -200,7 +203,8 @@ def _visits(dirt: Dirt) -> dict:
         }
         visits += [rows.visit(*times, **fields) for _ in range(dirt.mostly(1, 2, 3))]
     for record in dirt.sample(visits, 40):
-        record["cells"][dirt.choice([0, 8, 9])] = dirt.choice([*NAMES, '"', '","', "\\", '\\"', "#"])
+        note = dirt.choice([*NAMES, '"', '","', "\\", '\\"', "#"])
+        record["cells"][dirt.choice([0, 8, 9])] = note
     for record, cells in zip(visits, [None, [], [None, ""], [" "], [""] * 17 + ["x"]]):
         record["cells"] = cells
     return {"visit_rows": [*visits, rows.visit() | {"row_no": 0}]}
@@ -225,7 +229,7 @@ def _routes(dirt: Dirt) -> dict:
         )
         for rep_id in [*REPS[:5], "000007", "000001 "]
         for day in dirt.sample(days, 5)
-        for stop_no in dirt.sample([-3, 0, 1, 2, 5, 9, 70_000, 70_001, 2**31 - 1], dirt.randrange(8))
+        for stop_no in dirt.sample(STOP_NUMBERS, dirt.randrange(8))
     ]
     edits = [
         rows.edit(

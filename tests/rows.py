@@ -62,7 +62,8 @@ def edit(op: str | None, customer_key: str | None = None, **changes) -> dict:
 
 
 def request(kind: str | None, **changes) -> dict:
-    return {"request_id": next(_serial), "requested_at": datetime(2026, 7, 1), "kind": kind} | changes
+    sound = {"request_id": next(_serial), "requested_at": datetime(2026, 7, 1)}
+    return sound | {"kind": kind} | changes
 
 
 def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:

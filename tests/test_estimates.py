@@ -27,7 +27,8 @@ def test_active_customers(spark, folder):
     exact = run_sql(folder, sales_sql.EXACT_ACTIVE_CUSTOMERS).to_pandas()
     both = sales.approx_active_customers(spark, folder).toPandas().merge(exact)
     assert len(both) == 201
-    assert ((both["active_estimate"] - both["active_count"]).abs() <= 0.05 * both["active_count"]).all()
+    error = (both["active_estimate"] - both["active_count"]).abs()
+    assert (error <= 0.05 * both["active_count"]).all()
 
 
 def test_visit_quantiles(spark, folder):
@@ -36,7 +37,8 @@ def test_visit_quantiles(spark, folder):
     assert {row.sales_class: row.visit_count for row in result} == {c: len(exact[c]) for c in exact}
     for sales_class, count, *estimates in result:
         for share, estimate in zip([0.1, 0.5, 0.9], estimates):
-            low, high = max(1, math.floor((share - 0.01) * count)), math.ceil((share + 0.01) * count)
+            low = max(1, math.floor((share - 0.01) * count))
+            high = math.ceil((share + 0.01) * count)
             assert exact[sales_class][low - 1] <= estimate <= exact[sales_class][high - 1]
 
 

@@ -84,7 +84,8 @@ def test_compact_date_needs_a_real_date(check):
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_visit_timestamp_reads_all_forms_in_any_time_zone(check, configure, zone):
     configure({"spark.sql.session.timeZone": zone})
-    nine = ["46223.375", "46223.374999999", "20/07/2026 09:00", "20/7/2026T9:00:00", "2026-07-20 9:00"]
+    nine = ["46223.375", "46223.374999999"]
+    nine += ["20/07/2026 09:00", "20/7/2026T9:00:00", "2026-07-20 9:00"]
     junk = ["100000", "-1", "4e4", "2026-7-20", "20/07/26", "31/06/2026", "20/07/2026 24:00", ""]
     others = {"20/07/2026": datetime(2026, 7, 20), "8/3/2026 2:30": datetime(2026, 3, 8, 2, 30)}
     check(dates.visit_timestamp, "string", dict.fromkeys(nine, NINE) | dict.fromkeys(junk) | others)
@@ -113,7 +114,8 @@ def test_distance_along_the_equator(check):
         return F.round(geo.distance_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), lon), 6)
 
     half_turn = 6371 * math.pi
-    check(from_origin, "double", {0.0: 0, 1.0: round(half_turn / 180, 6), 180.0: round(half_turn, 6)})
+    cases = {0.0: 0, 1.0: round(half_turn / 180, 6), 180.0: round(half_turn, 6)}
+    check(from_origin, "double", cases)
 
 
 def test_in_range_is_never_null(check):

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import chord_km, in_space
-from fieldbook.operators import centres, geography, nearest
+from fieldbook.operators import centres, coordinates, nearest, neighbourhoods
 from fieldbook.operators.components import connected_components
 from tests.geometry import clouds, distances, haversine
-from tests.rows import values
+from tests.rows import customer, frame, values
 
 # A dense town, open country, the 180th meridian, a pole and the whole globe.
 WORLD = [(-21.5, -47.5, 0.003), (-21, -47, 0.2), (10, 180, 0.01), (89.99, 0, 0.02), (0, 0, 60)]
@@ -64,6 +64,22 @@ def test_a_crowded_cell_is_searched_in_shards_without_listing_all_pairs(spark):
     assert found.to_dict() == pytest.approx(nearest_by_brute_force().to_dict(), abs=1e-8)
 
 
+def test_slips_in_coordinates_are_undone(spark):
+    typed = {
+        "sign": ("21,51", "-47.52"),
+        "swapped": ("-47.52", "-21.51"),
+        "decimal_point": ("-21510000", "-47.52"),
+        "elsewhere": ("-3.1", "-60.0"),
+        "junk": ("n/d", "-47.52"),
+    }
+    rows = [customer(code, latitude=lat, longitude=lon) for code, (lat, lon) in typed.items()]
+    rows += [customer(str(number)) for number in range(5)]
+    rows += [customer("alone", city="Hamlet", latitude="21.5")]
+    repairs = coordinates.repair_coordinates(frame(spark, "customers", rows))
+    expected = [(slip, slip, -21.51, -47.52) for slip in ("decimal_point", "sign", "swapped")]
+    assert values(repairs, "customer_id", "slip", "new_lat", "new_lon") == expected
+
+
 def test_components_of_long_scrambled_chains(spark, many_partitions):
     chains = np.random.default_rng(0).permutation(600).reshape(3, -1)
     edges = pd.DataFrame({"a": chains[:, :-1].ravel(), "b": chains[:, 1:].ravel()})
@@ -72,13 +88,14 @@ def test_components_of_long_scrambled_chains(spark, many_partitions):
 
 
 def test_neighbourhoods_are_those_of_brute_force(spark, many_partitions):
-    customers = clouds(*[("r", 300, *area) for area in [*WORLD, (-5, -40, 0.025)]], ("s", 9, 1, 1, 0))
+    suburb, one_spot = ("r", 300, -5, -40, 0.025), ("s", 9, 1, 1, 0)
+    customers = clouds(*[("r", 300, *area) for area in WORLD], suburb, one_spot)
     near = distances(customers, customers) <= 0.5
     label, previous = np.arange(len(customers)), None
     while not np.array_equal(label, previous):
         label, previous = np.where(near, label, len(label)).min(axis=1), label
     keys = customers["customer_key"]
-    found = geography.customer_neighbourhoods(spark.createDataFrame(customers), 0.5)
+    found = neighbourhoods.customer_neighbourhoods(spark.createDataFrame(customers), 0.5)
     expected = list(zip(keys, keys[label], np.bincount(label)[label]))
     assert values(found, "customer_key", "neighbourhood_key", "customer_count") == expected
 
@@ -105,7 +122,10 @@ def test_no_point_beats_the_base_point(spark, limit):
     for rep in result:
         own = REPS[REPS["rep_id"] == rep.rep_id]
         base = (rep.base_lat, rep.base_lon)
-        assert rep.base_km == pytest.approx(haversine(*base, own["lat"], own["lon"]).mean(), abs=1e-6)
-        assert (rep.centroid_lat, rep.customer_count) == (pytest.approx(own["lat"].mean()), len(own))
-        rivals = pd.concat([own, clouds(*[("", 400, *base, 10.0**scale) for scale in range(-4, 3)])])
+        mean_km = haversine(*base, own["lat"], own["lon"]).mean()
+        assert rep.base_km == pytest.approx(mean_km, abs=1e-6)
+        assert rep.centroid_lat == pytest.approx(own["lat"].mean())
+        assert rep.customer_count == len(own)
+        around = clouds(*[("", 400, *base, 10.0**scale) for scale in range(-4, 3)])
+        rivals = pd.concat([own, around])
         assert rep.base_km <= distances(rivals, own).mean(axis=1).min() + 0.01

@@ -17,7 +17,7 @@ from tests.rows import TODAY, customer, header, item, product, rep, stop, values
 
 @pytest.fixture
 def source(tmp_path) -> str:
-    """Two customers: 'old' last bought in March and has lapsed by July, 'c' first bought in July."""
+    """Two customers: 'old' bought in March and has lapsed by July, 'c' first bought in July."""
     return write_tables(
         tmp_path / "source",
         order_headers=[
@@ -29,7 +29,11 @@ def source(tmp_path) -> str:
         customers=[customer(customer_name='\tZé "A\\B"\n2', latitude="-21,5"), customer("old")],
         reps=[rep(rep_name="Outdated"), rep()],
         products=[product()],
-        route_stops=[stop("b", stop_no=7), stop("a", stop_no=3), stop("z", route_date=date(2026, 7, 4))],
+        route_stops=[
+            stop("b", stop_no=7),
+            stop("a", stop_no=3),
+            stop("z", route_date=date(2026, 7, 4)),
+        ],
     )
 
 

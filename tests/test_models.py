@@ -62,7 +62,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, medium, tmp_path):
     triples = lines[["customer_id", "store_id", "product_id"]]
     training = triples[lines["order_date"] < date(2026, 5, 21)].drop_duplicates()
     later = set(triples[lines["order_date"] >= date(2026, 5, 21)].itertuples(index=False))
-    popular = training.groupby("product_id").size().sort_values(ascending=False, kind="stable").index
+    buyers = training.groupby("product_id").size()
+    popular = buyers.sort_values(ascending=False, kind="stable").index
     result = predictions.recommend_products(spark, medium, output=str(tmp_path)).toPandas()
     offers = result.groupby(["customer_id", "store_id"])
     baseline = 0
@@ -138,7 +139,8 @@ def test_models_with_hardly_any_training_rows(spark, tmp_path, code, minutes, sa
     )
     lengths = predictions.predict_service_minutes(spark, source)
     assert values(lengths, "predicted_minutes") == [minutes]
-    assert values(predictions.predict_sales_class(spark, source), "predicted_class") == [sales_class]
+    classes = predictions.predict_sales_class(spark, source)
+    assert values(classes, "predicted_class") == [sales_class]
 
 
 def test_a_tiny_history_still_gives_whole_results(spark, tmp_path):

@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from fieldbook.operators import balancing, month_plan
 from fieldbook.operators.month_plan import VisitPolicy
@@ -32,7 +31,7 @@ def test_business_days_leave_out_weekends_and_holidays(spark):
 
 def test_shortened_routes_cannot_be_improved_by_a_reversal(spark, awkward):
     homes = run_sql(awkward, REP_HOMES).to_pandas().set_index("rep_id")
-    stops = run_sql(awkward, "FROM route_stops WHERE abs(lat) <= 90 AND abs(lon) <= 180").to_pandas()
+    stops = run_sql(awkward, f"FROM route_stops WHERE {possible()}").to_pandas()
     result = planning.shorten_routes(spark, awkward).toPandas().merge(stops)
     assert len(result) == len(stops)
     for (rep_id, _), day in result.sort_values("position").groupby(["rep_id", "route_date"]):
@@ -40,7 +39,8 @@ def test_shortened_routes_cannot_be_improved_by_a_reversal(spark, awkward):
         km = distances(*[pd.concat([home, day])] * 2)
         order = list(range(len(day) + 1))
         stored = [0, *day.sort_values("stop_no")["position"]]
-        turned = [order[:a] + order[a:b][::-1] + order[b:] for a, b in combinations(order[1:] + [99], 2)]
+        runs = combinations(range(1, len(order) + 1), 2)
+        turned = [order[:a] + order[a:b][::-1] + order[b:] for a, b in runs]
         stored_km, new_km, *other_km = (km[p[:-1], p[1:]].sum() for p in [stored, order, *turned])
         assert list(day["position"]) == order[1:]
         assert np.allclose(day[["stored_km", "new_km"]], [stored_km, new_km])
@@ -104,7 +104,8 @@ def test_an_overloaded_rep_hands_customers_to_neighbours_only(spark):
         ("west", 10, -21, -47.1, 0.02),
         ("distant", 10, -25, -47, 0.02),
     )
-    homes = homes_at(spark, big=(-21, -47), east=(-21, -46.9), west=(-21, -47.1), distant=(-25, -47))
+    neighbours = {"big": (-21, -47), "east": (-21, -46.9), "west": (-21, -47.1)}
+    homes = homes_at(spark, **neighbours, distant=(-25, -47))
     timed = spark.createDataFrame(customers)
     proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60).toPandas()
     assert sorted(proposal["customer_key"]) == list(customers["customer_key"])
@@ -120,7 +121,8 @@ def test_rebalancing_evens_the_load_without_adding_travel(spark, medium):
     assert after["workload_minutes"].sum() == before["workload_minutes"].sum()
     assert after["workload_minutes"].std() < 0.5 * before["workload_minutes"].std()
     assert after["monthly_revenue"].std() < before["monthly_revenue"].std()
-    assert after["mean_km"] @ after["customer_count"] <= before["mean_km"] @ before["customer_count"]
+    km_before, km_after = (state["mean_km"] @ state["customer_count"] for state in (before, after))
+    assert km_after <= km_before
 
 
 def test_planted_habits_are_recovered(spark, tmp_path):

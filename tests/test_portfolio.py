@@ -3,7 +3,14 @@
 from datetime import date
 from decimal import Decimal
 
-from fieldbook.operators.portfolio import build_portfolio, portfolio_members
+from fieldbook.operators.portfolio import (
+    build_portfolio,
+    customers_of_rep,
+    portfolio_members,
+    sort_portfolio,
+)
+from fieldbook.operators.products import sort_products
+from fieldbook.operators.routes import number_stops, sort_routes
 from fieldbook.plans import portfolio, products, sales
 from fieldbook.sources.tables import open_tables
 from tests.rows import TODAY, customer, header, item, product, rep, values, write_tables
@@ -44,7 +51,8 @@ def test_the_greater_order_number_decides_a_same_day_tie(spark, tmp_path):
         customers=[customer()],
         reps=[rep("a"), rep("b")],
     )
-    assert values(portfolio.customer_portfolio(spark, source), "rep_id", "revenue_12m") == [("a", 12)]
+    owned = portfolio.customer_portfolio(spark, source)
+    assert values(owned, "rep_id", "revenue_12m") == [("a", 12)]
 
 
 def test_ownership_does_not_fall_back_to_an_earlier_seller(spark, tmp_path):
@@ -99,6 +107,19 @@ def test_a_period_survives_a_gap_of_121_days_but_not_of_122(spark, tmp_path):
     ]
 
 
+def test_sorted_results_follow_their_ranks(spark, awkward):
+    customers = portfolio.customer_portfolio(spark, awkward)
+    bought = sort_products(products.customer_products(spark, awkward))
+    stops = sort_routes(number_stops(open_tables(spark, awkward)["route_stops"]))
+    for ordered in (
+        sort_portfolio(customers).select("rep_id", "rank_in_rep"),
+        bought.select("customer_id", "store_id", "product_rank"),
+        stops.select("rep_id", "route_date", "position"),
+    ):
+        assert ordered.collect() == values(ordered)
+    assert set(values(customers_of_rep(customers, "000001"), "rep_id")) == {"000001"}
+
+
 def test_the_short_way_to_the_members_agrees_with_the_full_portfolio(spark, awkward):
     tables = open_tables(spark, awkward)
     members = portfolio_members(tables, TODAY)

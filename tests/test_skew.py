@@ -97,7 +97,9 @@ def test_the_portfolio_scans_the_orders_once_and_narrowly(spark, small, configur
         visits.visit_conversion,
     ],
 )
-def test_core_queries_need_no_broadcast_python_or_single_task(spark, small, configure, capsys, query):
+def test_core_queries_need_no_broadcast_python_or_single_task(
+    spark, small, configure, capsys, query
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     query(spark, small).explain()
     plan = capsys.readouterr().out

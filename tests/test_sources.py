@@ -75,7 +75,8 @@ def test_a_broken_snapshot_fails_with_its_name(spark, tmp_path, script):
 
 def test_a_snapshot_of_an_object_gives_one_row_per_entry(spark, tmp_path):
     (tmp_path / "times.js").write_text('// minutes\nwindow.TEMPO_CLIENTE = {"a_1":52,"b_1":7};')
-    times = snapshots.read_snapshot_map(spark, str(tmp_path), snapshots.SERVICE_TIMES_VARIABLE, "int")
+    variable = snapshots.SERVICE_TIMES_VARIABLE
+    times = snapshots.read_snapshot_map(spark, str(tmp_path), variable, "int")
     assert values(times, "key", "value") == [("a_1", 52), ("b_1", 7)]
 
 
@@ -96,7 +97,8 @@ def test_lookups_are_read_from_editable_json(spark, tmp_path):
 
 def test_a_checked_source_names_missing_and_mistyped_columns(spark, tmp_path):
     pq.write_table(pa.table({"rec_no": [1], "rep_id": [7]}), tmp_path / "reps.parquet")
-    with pytest.raises(SchemaError, match="reps: column branch is missing; column rep_id is bigint"):
+    message = "reps: column branch is missing; column rep_id is bigint"
+    with pytest.raises(SchemaError, match=message):
         open_tables(spark, str(tmp_path), check=True)["reps"]
 
 

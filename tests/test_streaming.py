@@ -154,7 +154,8 @@ def test_a_burst_counts_each_request_once(spark, deliver, output, tmp_path):
 
     guesses = [attempt(minutes) for minutes in range(4)]
     inbox = deliver("access_requests", *guesses, guesses[0], attempt(5, "right"), attempt(10))
-    run = partial(access.update_access_alerts, spark, source, inbox=inbox, output=output, as_of=TODAY)
+    folders = {"inbox": inbox, "output": output}
+    run = partial(access.update_access_alerts, spark, source, **folders, as_of=TODAY)
     assert run().isEmpty()
     deliver("access_requests", *guesses, attempt(9))
     assert values(run()) == [("r", NINE, 5, 6)]
