@@ -62,24 +62,3 @@ class KeyedTable:
                 .select(*rows.columns)
             )
         return rows.where(~F.col("_deleted"))
-
-
-class BatchLog:
-    """An append-only Parquet table that takes each numbered micro-batch exactly once."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self._folder = VersionedFolder(spark, root)
-        self._schema = schema
-
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        return self._folder.read_parquet(self._folder.current().folders("batch"), self._schema)
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is already there, and return its stored rows."""
-        version, name = self._folder.current(), f"batch-{batch_id}"
-        folder = version.parts.get(name)
-        if folder is None:
-            folder = self._folder.write_parquet(name, rows)
-            self._folder.commit(version, version.parts | {name: folder})
-        return self._folder.read_parquet([folder], self._schema)

@@ -8,6 +8,7 @@ that they can see, and nothing is ever deleted.
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -39,10 +40,10 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The newest committed version. Before the first commit it is empty and numbered 0."""
-        names = files.list_names(self.spark, f"{self.root}/versions")
-        if not names:
+        number = self._newest_number()
+        if not number:
             return Version()
-        stored = json.loads(files.read_text(self.spark, f"{self.root}/versions/{names[-1]}"))
+        stored = json.loads(files.read_text(self.spark, self._version_file(number)))
         parts = {name: f"{self.root}/{path}" for name, path in stored["parts"].items()}
         return Version(stored["number"], parts, stored["notes"])
 
@@ -58,8 +59,16 @@ class VersionedFolder:
             "parts": {name: path.removeprefix(f"{self.root}/") for name, path in parts.items()},
             "notes": base.notes | notes,
         }
-        path = f"{self.root}/versions/{number:012d}.json"
-        files.create_text(self.spark, path, json.dumps(stored, indent=2))
+        files.create_text(self.spark, self._version_file(number), json.dumps(stored, indent=2))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders outside the current version, for a retention job to remove.
+
+        They include what a running writer has not committed yet, and what slow readers still use.
+        """
+        data = f"{self.root}/data/"
+        used = {path.removeprefix(data).partition("/")[0] for path in self.current().parts.values()}
+        return [data + name for name in files.list_names(self.spark, data) if name not in used]
 
     def write_parquet(self, label: str, rows: DataFrame) -> str:
         """Write rows to a new folder, still unseen by readers, and return that folder."""
@@ -72,3 +81,17 @@ class VersionedFolder:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/versions/{number:012d}.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1

@@ -9,7 +9,8 @@ from fieldbook.operators.route_edits import CLEAR_MONTH, REP_MONTH, with_month
 from fieldbook.operators.routes import number_stops
 from fieldbook.operators.skew import lookup
 from fieldbook.rules import DAY
-from fieldbook.sources.keyed import BatchLog, KeyedTable
+from fieldbook.sources.batch_log import BatchLog
+from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.schemas import SCHEMAS
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import materialize
@@ -43,8 +44,12 @@ def update_saved_routes(
         routes.upsert(BEFORE_FIRST_BATCH, number_stops(stops).select(routes.read().columns))
 
     def apply(batch_id: int, edits: DataFrame) -> None:
-        touched = materialize(_touched_days(log.append(batch_id, edits)))
-        before, history = _on_days(stops, touched), _on_days(log.read(), touched)
+        arrived = log.append(batch_id, edits)
+        touched = materialize(_touched_days(arrived))
+        # A plain bound on the date lets the scans skip the files of earlier months.
+        (first_month,) = arrived.agg(F.trunc(F.min("route_date"), "month")).first()
+        recent = F.col("route_date") >= first_month
+        before, history = (_on_days(rows.where(recent), touched) for rows in (stops, log.read()))
         days = before.select(*DAY).union(history.where(F.col("op") != CLEAR_MONTH).select(*DAY))
         routes.upsert(batch_id, route_edits.replay_route_edits(before, history), days.distinct())
 

@@ -13,7 +13,8 @@ from fieldbook.operators.erp import usable_rows
 from fieldbook.operators.portfolio import METRICS
 from fieldbook.operators.sales import invoiced_items, orders_until
 from fieldbook.rules import CUSTOMER, window_bounds
-from fieldbook.sources.keyed import BatchLog, KeyedTable
+from fieldbook.sources.batch_log import BatchLog
+from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.publication import Publication
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.streaming.runner import catch_up, for_each_batch, read_inbox

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fieldbook.sources.keyed import MAX_LAYERS, BatchLog, KeyedTable
+from fieldbook.sources.batch_log import BatchLog
+from fieldbook.sources.keyed import MAX_LAYERS, KeyedTable
 from fieldbook.sources.route_store import open_route_store
 from fieldbook.sources.schemas import SCHEMAS
 from fieldbook.sources.versions import VersionedFolder
@@ -29,6 +30,8 @@ def test_replacing_the_store_drops_months_without_stops(spark, tmp_path):
     assert values(store.read(["2026-06"]), "customer_key") == ["a"]
     store.replace(frame(spark, "route_stops", [stop("c")]))
     assert values(open_route_store(spark, str(tmp_path)).read(), "customer_key") == ["c"]
+    (unused,) = VersionedFolder(spark, str(tmp_path)).unused_folders()
+    assert values(spark.read.parquet(unused), "customer_key") == ["a", "b"]
 
 
 def test_replacing_one_month_leaves_the_files_of_others(spark, tmp_path):
@@ -59,6 +62,13 @@ def test_a_writer_cannot_commit_over_a_version_it_has_not_seen(spark, tmp_path):
     assert folder.current().notes == {"writer": "first"}
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(10):
+        assert folder.current().number == number
+        folder.commit(folder.current(), {})
+
+
 def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"])
     model = {}
@@ -75,10 +85,10 @@ def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
 
 
 def test_batch_log_takes_a_repeated_batch_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "id bigint")
-    for batch in (0, 1, 1):
+    log = BatchLog(spark, str(tmp_path), "id bigint", max_folders=2)
+    for batch in (0, 1, 1, 2, 2):
         assert values(log.append(batch, spark.range(batch, batch + 1))) == [batch]
-    assert values(log.read()) == [0, 1]
+    assert values(log.read()) == [0, 1, 2]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
