@@ -1,5 +1,6 @@
 """Copying the raw ERP tables into typed, trimmed tables, with an account of every row left out."""
 
+from collections import ChainMap
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ def extract_tables(spark: SparkSession, tables: Tables, output: str) -> None:
 def read_extract(spark: SparkSession, output: str, status: str | None = "kept") -> Tables:
     """The extracted tables: their clean rows, those of another status, or with None all rows."""
     version = VersionedFolder(spark, output).current()
+    if not version.number:
+        raise FileNotFoundError(f"There is no extract in {output}")
     wanted = F.lit(True) if status is None else F.col("status") == status
     return {
         name: spark.read.schema(version.notes["schemas"][name]).parquet(path).where(wanted)
@@ -39,6 +42,14 @@ def read_extract(spark: SparkSession, output: str, status: str | None = "kept")
     }
 
 
+def as_source(spark: SparkSession, output: str, others: Tables) -> Tables:
+    """The extract in place of the ERP tables of `others`, so that jobs need not load the ERP."""
+    clean = dict(read_extract(spark, output))
+    compact = F.date_format("order_date", "yyyyMMdd")
+    clean["order_headers"] = clean["order_headers"].withColumn("order_date", compact)
+    return ChainMap({name: clean[name].select(ERP_SCHEMAS[name].names) for name in clean}, others)
+
+
 def extract_counts(spark: SparkSession, output: str) -> DataFrame:
     """How many rows of each table the stored extract holds under each status."""
     statuses = [

@@ -10,7 +10,7 @@ MAX_STEPS = 10_000
 PRECISION_KM = 1e-3
 QUARTER_TURN_KM = EARTH_RADIUS_KM * np.pi / 2
 STEP_FRACTIONS = 0.5 ** np.arange(28)
-SURVEYED_POINTS = 512
+TRIED_POINTS = 512
 RESTARTS = 24
 
 
@@ -47,7 +47,7 @@ def spherical_median(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> n
     """The latitude and longitude with the least mean great-circle distance to the points.
 
     The mean distance has a single valley while all points are within a quarter turn. Only where
-    that cannot be shown is the globe surveyed for other valleys.
+    that cannot be shown is the globe searched for other valleys.
     """
     points, shares = to_space(lat, lon), weights / weights.sum()
 
@@ -57,7 +57,7 @@ def spherical_median(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> n
     best = _descend(to_space(lat @ shares, lon @ shares), points, shares)
     if arc_km(best, points).max() + 2 * mean_km(best) > QUARTER_TURN_KM:
         lattice = to_space(*np.meshgrid(np.arange(-85, 90, 10), np.arange(0, 360, 10)))
-        own = points[:, :: 1 + len(shares) // SURVEYED_POINTS]
+        own = points[:, :: 1 + len(shares) // TRIED_POINTS]
         starts = sorted([*lattice.reshape(3, -1).T, *own.T], key=mean_km)[:RESTARTS]
         best = min([best, *(_descend(start, points, shares) for start in starts)], key=mean_km)
     return to_degrees(best)

@@ -13,7 +13,8 @@ from fieldbook.kernels.sphere import TIE_KM, arc_km, chord_km, to_space
 
 # A reversal that saves less than this is not worth making.
 MIN_SAVING_KM = 1e-4
-DISTANCES_PER_STEP = 50_000
+DISTANCES_PER_STEP = 30_000
+LONG_DAY = 100
 
 
 def reorder_days(
@@ -23,7 +24,10 @@ def reorder_days(
     parts = []
     for index in lats.groupby(lats.map(len)).groups.values():
         paths = to_space(np.stack(lats[index]), np.stack(lons[index]))
-        order = method(paths)
+        if paths.shape[2] <= LONG_DAY:
+            order = method(paths)
+        else:
+            order = np.stack([_by_distinct_places(path, method) for path in paths.swapaxes(0, 1)])
         legs = _legs(_arranged(paths, order))
         columns = {
             "order": list(order[:, 1:]),
@@ -65,6 +69,15 @@ def two_opt(paths: np.ndarray) -> np.ndarray:
     return order
 
 
+def _by_distinct_places(path: np.ndarray, method: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Order one day's different places, and make all the stops at a place when it is reached."""
+    _, first, place = np.unique(path[:, 1:], axis=1, return_index=True, return_inverse=True)
+    leaders = np.append(0, np.sort(first) + 1)
+    turn = np.zeros(path.shape[1], dtype=int)
+    turn[leaders[method(path[:, None, leaders])[0]]] = np.arange(len(leaders))
+    return np.append(0, np.argsort(turn[first[place] + 1], kind="stable") + 1).astype(np.int32)
+
+
 def _reversal_sweep(paths: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each place in turn, reverse the best run that starts there.
 

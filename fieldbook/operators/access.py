@@ -7,7 +7,6 @@ so no request or viewer is ever compared with all reps.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.functions.dates import slot_start
 from fieldbook.functions.text import normalized_digest
 from fieldbook.operators.skew import every_salt, first_per_group, lookup, salt
 from fieldbook.operators.territory import sector_digests
@@ -18,10 +17,6 @@ SECTOR_LOGIN, MANAGER_LOGIN, LINK = "sector_login", "manager_login", "link"
 # Managers see a region or everything, so their scopes are spread over this many join keys.
 SCOPE_SALTS = 64
 
-# This many denied sign-ins against one rep, in one window of this length, are a burst.
-BURST_DENIALS = 5
-BURST_MINUTES = 10
-
 
 def visible_rows(rows: DataFrame, viewers: DataFrame) -> DataFrame:
     """Each row with a `rep_id` and a `region`, once for every `viewer_id` that may see it.
@@ -46,7 +41,7 @@ def visible_rows(rows: DataFrame, viewers: DataFrame) -> DataFrame:
 def sign_in_attempts(requests: DataFrame) -> DataFrame:
     """Each sign-in request once, with the `digest` of its code, or null if it gave none.
 
-    The code is hashed in the scanning task, so it never reaches a shuffle file or stream state.
+    The code is hashed in the scanning task, so it never reaches a shuffle file.
     """
     digest = F.when(F.col("access_code") != "", normalized_digest("access_code"))
     return (
@@ -100,18 +95,6 @@ def _outcome() -> Column:
     )
 
 
-def denial_bursts(decisions: DataFrame) -> DataFrame:
-    """The reps and windows of time with suspiciously many denials, from a table or a stream."""
-    return (
-        decisions.groupBy("rep_id", slot_start("requested_at", BURST_MINUTES).alias("window_start"))
-        .agg(
-            F.count_if(F.col("outcome") == "denied").alias("denied_count"),
-            F.count("*").alias("attempt_count"),
-        )
-        .where(F.col("denied_count") >= BURST_DENIALS)
-    )
-
-
 def resolve_links(requests: DataFrame, homes: DataFrame) -> DataFrame:
     """The rep that each deep link opens: the smallest code that matches by code or by sector."""
     rep = F.struct("rep_id", "sector")

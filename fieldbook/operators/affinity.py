@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.text import customer_key
 from fieldbook.kernels.baskets import add_partner_counts, count_partners, minhash_bands
-from fieldbook.operators.skew import lookup
+from fieldbook.operators.skew import join_many_to_many, lookup
 from fieldbook.sources.workspace import materialize
 
 # The chance of missing a pair of customers right at the threshold. It falls fast above it.
@@ -91,10 +91,9 @@ def similar_customers(invoiced: DataFrame, min_similarity: float, min_products:
     )
     identical = ranges.select("range", "range", F.size("products"), F.lit(1.0))
     members = lookup(customers, ranges, "products", "inner").select("range", "key")
+    halves = materialize(similar.union(identical).join(members.toDF("a", "one"), "a"))
     return (
-        similar.union(identical)
-        .join(members.toDF("a", "one"), "a")
-        .join(members.toDF("b", "other"), "b")
+        join_many_to_many(halves, members.toDF("b", "other"), ["b"])
         .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("key_a"),
@@ -124,11 +123,11 @@ def _candidate_pairs(ranges: DataFrame, min_similarity: float) -> DataFrame:
         )
     )
     met = bands.groupBy("band").count().where(F.col("count") > 1)
-    shared = lookup(bands, met, "band", "left_semi").hint("merge")
+    shared = materialize(lookup(bands, met, "band", "left_semi"))
+    left, right = (shared.toDF("band", side, f"size_{side}") for side in "ab")
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     return (
-        shared.toDF("band", "a", "size_a")
-        .join(shared.toDF("band", "b", "size_b"), "band")
+        join_many_to_many(left, right, ["band"])
         .where((F.col("a") < F.col("b")) & (smaller / larger >= min_similarity))
         .select("a", "b")
         .distinct()

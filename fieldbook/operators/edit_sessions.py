@@ -13,13 +13,19 @@ from fieldbook.operators.route_edits import DRAFT_OPS
 SESSION_GAP_MINUTES = 30
 
 
-def edit_slots(edits: DataFrame) -> DataFrame:
-    """A summary of each rep's edits in each slot of time. It works on a stream as on a table."""
+def slotted_edits(edits: DataFrame) -> DataFrame:
+    """The edits that name a rep, each with the start of its `slot`."""
+    slot = slot_start("edited_at", SESSION_GAP_MINUTES)
+    return edits.where(F.isnotnull("rep_id")).select(
+        "seq", "rep_id", "edited_at", "route_date", "op", slot.alias("slot")
+    )
+
+
+def edit_slots(slotted: DataFrame) -> DataFrame:
+    """A summary of each rep's `slotted_edits` in each slot, counting a repeated edit once."""
     return (
-        edits.where(F.isnotnull("rep_id"))
-        .select("seq", "rep_id", "edited_at", "route_date", "op")
-        .dropDuplicates(["seq"])
-        .groupBy("rep_id", slot_start("edited_at", SESSION_GAP_MINUTES).alias("slot"))
+        slotted.distinct()
+        .groupBy("rep_id", "slot")
         .agg(
             F.min("edited_at").alias("first_edit"),
             F.max("edited_at").alias("last_edit"),

@@ -15,15 +15,17 @@ from fieldbook.functions.numbers import or_zero
 from fieldbook.sources.workspace import materialize
 
 TOP_SALTS = 1024
+MORE_THAN_ANY_PARTITIONS = 2**24
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to a table that was aggregated on that key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate would keep its partitioning and so prevent that, unless it is rebalanced first.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+    an aggregate that is already partitioned by the key does not. Coalescing to more partitions than
+    there are moves no data, but makes Spark forget that partitioning.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    return rows.join(table.coalesce(MORE_THAN_ANY_PARTITIONS), on, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,6 +46,21 @@ def every_salt(count: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count) - 1))
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: list[str], rows_per_salt: int = 1000
+) -> DataFrame:
+    """An inner join in which one key may yield far more rows than it takes in.
+
+    Adaptive execution sees only the input, so it would leave such a key to one task. Here the left
+    rows of a crowded key are salted and its right rows repeated. The left side is read twice.
+    """
+    crowded = left.groupBy(*on).count().where(F.col("count") > rows_per_salt)
+    salts = F.coalesce(F.ceil(F.col("count") / rows_per_salt), F.lit(1))
+    salted = lookup(left, crowded, on).withColumn("_salt", salt(salts, *left.columns))
+    repeated = lookup(right, crowded, on).withColumn("_salt", every_salt(salts))
+    return salted.drop("count").join(repeated.drop("count"), [*on, "_salt"]).drop("_salt")
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
@@ -117,10 +134,15 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1, for any order, using Spark's range partitions as bands.
 
-    Spark picks the ranges from a sample, so they are stored before both passes rely on them.
+    Spark picks the ranges from a sample, so they are stored before both passes rely on them. Where
+    it finds that everything fits one partition, there are no bands to connect.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    return number_in_bands(materialize(ranged), group, F.col("_range"), order, name).drop("_range")
+    stored = materialize(ranged)
+    if not stored.where("_range > 0").isEmpty():
+        return number_in_bands(stored, group, F.col("_range"), order, name).drop("_range")
+    place = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order))
+    return stored.withColumn(name, place.cast("bigint")).drop("_range")
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:

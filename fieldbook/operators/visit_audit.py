@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fieldbook.functions.dates import minutes_between, slot_start
 from fieldbook.functions.numbers import MONEY, money_sum, or_zero
 from fieldbook.operators.erp import trim_text
-from fieldbook.operators.skew import lookup
+from fieldbook.operators.skew import join_many_to_many, lookup
 from fieldbook.operators.visits import repaired_customer_id
 from fieldbook.rules import CUSTOMER, MIN_VISIT_MINUTES
+from fieldbook.sources.workspace import materialize
 
 
 def unmatched_visits(visits: DataFrame, portfolio: DataFrame, customers: DataFrame) -> DataFrame:
@@ -51,10 +52,9 @@ def overlapping_visits(visits: DataFrame) -> DataFrame:
     the shortest valid visit, so the comparisons grow with the overlaps found, not with the sheet.
     """
     slot = MIN_VISIT_MINUTES
-    spans = visits.select(
-        "sheet",
-        slot_start("check_in", slot).alias("slot"),
-        F.struct("check_in", "row_no", "check_out", *CUSTOMER).alias("visit"),
+    visit = F.struct("check_in", "row_no", "check_out", *CUSTOMER)
+    spans = materialize(
+        visits.select("sheet", slot_start("check_in", slot).alias("slot"), visit.alias("visit"))
     )
     slots = F.sequence("slot", "visit.check_out", F.make_dt_interval(mins=F.lit(slot)))
     under_way = spans.select("sheet", F.explode(slots).alias("slot"), F.col("visit").alias("early"))
@@ -63,8 +63,9 @@ def overlapping_visits(visits: DataFrame) -> DataFrame:
     for name in (*CUSTOMER, "check_in", "check_out"):
         is_repeat &= early[name] == late[name]
     shared_until = F.least(early["check_out"], late["check_out"])
+    # Spark's size estimates ignore `explode`, so it is told not to broadcast on their word.
     return (
-        under_way.join(spans, ["sheet", "slot"])
+        join_many_to_many(spans, under_way.hint("merge"), ["sheet", "slot"])
         .where((early < late) & (late["check_in"] < early["check_out"]))
         .select(
             "sheet",

@@ -55,14 +55,14 @@ def _row_statuses(table: str, branch: str, *codes: str) -> str:
     keys = ", ".join(codes)
     return f"""
         SELECT '{table}' AS source_table, status, count(*) AS row_count
-        FROM (SELECT CASE WHEN verdict = 'kept' AND '{branch}' = ''
-                           AND rec_no < max(rec_no) OVER (PARTITION BY verdict, {keys})
-                          THEN 'superseded' ELSE verdict END AS status
+        FROM (SELECT CASE WHEN tested = 'kept' AND '{branch}' = ''
+                           AND rec_no < max(rec_no) OVER (PARTITION BY tested, {keys})
+                          THEN 'superseded' ELSE tested END AS status
               FROM (SELECT *, CASE
                         WHEN {strip("deleted")} IS DISTINCT FROM '' THEN 'deleted'
                         WHEN {strip("branch")} IS DISTINCT FROM '{branch}' THEN 'other_branch'
                         WHEN {" OR ".join(f"({code}) IS NULL" for code in codes)} THEN 'invalid'
-                        ELSE 'kept' END AS verdict
+                        ELSE 'kept' END AS tested
                     FROM {table}))
         GROUP BY ALL"""
 

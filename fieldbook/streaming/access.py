@@ -5,32 +5,66 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.functions.dates import slot_start
 from fieldbook.operators import access
 from fieldbook.operators.portfolio import portfolio_members
+from fieldbook.operators.skew import first_per_group
 from fieldbook.operators.territory import rep_directory
+from fieldbook.sources.batch_log import BatchLog
 from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import materialize
-from fieldbook.streaming.runner import for_each_batch, read_inbox
+from fieldbook.streaming.runner import for_each_batch, in_touched_slots, read_inbox
 
+DECISIONS_SCHEMA = """
+    request_id bigint, rep_id string, slot timestamp_ntz, outcome string, batch_id bigint"""
 ALERTS_SCHEMA = """
     rep_id string, window_start timestamp_ntz, denied_count bigint, attempt_count bigint"""
 
+# This many denied sign-ins against one rep, in one window of this length, are a burst.
+BURST_DENIALS = 5
+BURST_MINUTES = 10
+
 
 def update_access_alerts(
     spark: SparkSession, source: Source, *, inbox: str, output: str, as_of: date
 ) -> DataFrame:
     """Keep one alert per rep and window in which too many sign-ins to their sector were denied.
 
-    Counts only grow, so an alert is updated but never withdrawn.
+    Each attempt is decided on arrival and logged without its code. The windows that a batch touches
+    are then counted anew from the log. Counts only grow, so an alert is never withdrawn.
     """
     tables = open_tables(spark, source)
     directory = rep_directory(portfolio_members(tables, as_of), tables["sectors"])
     locks = materialize(access.sector_locks(directory, tables["sectors"]))
-    holders = materialize(access.digest_holders(tables["viewers"]))
-    requests = read_inbox(spark, inbox, "access_requests")
-    attempts = access.sign_in_attempts(requests.where(F.col("kind") == access.SECTOR_LOGIN))
+    holders = access.digest_holders(tables["viewers"])
+    log = BatchLog(spark, f"{output}/decisions", DECISIONS_SCHEMA)
     alerts = KeyedTable(spark, f"{output}/alerts", ALERTS_SCHEMA, ["rep_id", "window_start"])
-    bursts = access.denial_bursts(access.decide_access(attempts, holders, locks))
-    for_each_batch(bursts, output, alerts.upsert)
+
+    def apply(batch_id: int, requests: DataFrame) -> None:
+        decided = access.decide_access(access.sign_in_attempts(requests), holders, locks).select(
+            "request_id",
+            "rep_id",
+            slot_start("requested_at", BURST_MINUTES).alias("slot"),
+            "outcome",
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        arrived = log.append(batch_id, decided)
+        alerts.upsert(batch_id, _bursts(in_touched_slots(log.read(), arrived)))
+
+    requests = read_inbox(spark, inbox, "access_requests")
+    for_each_batch(requests.where(F.col("kind") == access.SECTOR_LOGIN), output, apply)
     return alerts.read()
+
+
+def _bursts(decisions: DataFrame) -> DataFrame:
+    """A request that was delivered again keeps the decision of its first delivery."""
+    return (
+        first_per_group(decisions, ["request_id"], ["batch_id"])
+        .groupBy("rep_id", F.col("slot").alias("window_start"))
+        .agg(
+            F.count_if(F.col("outcome") == "denied").alias("denied_count"),
+            F.count("*").alias("attempt_count"),
+        )
+        .where(F.col("denied_count") >= BURST_DENIALS)
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators import route_edits
-from fieldbook.operators.edit_sessions import edit_sessions, edit_slots
+from fieldbook.operators.edit_sessions import edit_sessions, edit_slots, slotted_edits
 from fieldbook.operators.route_edits import CLEAR_MONTH, REP_MONTH, with_month
 from fieldbook.operators.routes import number_stops
 from fieldbook.operators.skew import lookup
@@ -14,11 +14,14 @@ from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.schemas import SCHEMAS
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import materialize
-from fieldbook.streaming.runner import for_each_batch, read_inbox
+from fieldbook.streaming.runner import for_each_batch, in_touched_slots, read_inbox
 
 BEFORE_FIRST_BATCH = -1
 
 ROUTES_SCHEMA = "rep_id string, route_date date, position int, customer_key string"
+ACTIONS_SCHEMA = """
+    seq bigint, rep_id string, edited_at timestamp_ntz, route_date date, op string,
+    slot timestamp_ntz"""
 SLOTS_SCHEMA = """
     rep_id string, slot timestamp_ntz, first_edit timestamp_ntz, last_edit timestamp_ntz,
     edit_count bigint, save_count bigint, days array<date>, last_seq bigint,
@@ -60,19 +63,20 @@ def update_saved_routes(
 def update_edit_sessions(spark: SparkSession, *, inbox: str, output: str) -> DataFrame:
     """Keep each rep's planning sessions, the open ones included.
 
-    A late edit may unite two sessions, so a rep's sessions are rebuilt from their slots whenever
-    one of those changes.
+    Edits are logged, and the slots of time that a batch touches are summed anew, so a repeated edit
+    counts once. A late edit may unite two sessions, so its rep's are all rebuilt from their slots.
     """
+    log = BatchLog(spark, f"{output}/actions", ACTIONS_SCHEMA)
     slots = KeyedTable(spark, f"{output}/slots", SLOTS_SCHEMA, ["rep_id", "slot"])
     sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, ["rep_id"])
 
-    def apply(batch_id: int, changed: DataFrame) -> None:
-        changed = materialize(changed)
-        slots.upsert(batch_id, changed)
-        reps = changed.select("rep_id").distinct()
+    def apply(batch_id: int, actions: DataFrame) -> None:
+        arrived = log.append(batch_id, actions)
+        slots.upsert(batch_id, edit_slots(in_touched_slots(log.read(), arrived)))
+        reps = arrived.select("rep_id").distinct()
         sessions.upsert(batch_id, edit_sessions(slots.read().join(reps, "rep_id", "left_semi")))
 
-    for_each_batch(edit_slots(read_inbox(spark, inbox, "route_edits")), output, apply)
+    for_each_batch(slotted_edits(read_inbox(spark, inbox, "route_edits")), output, apply)
     return sessions.read()
 
 

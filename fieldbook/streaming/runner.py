@@ -3,8 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fieldbook.operators.skew import lookup
 from fieldbook.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of about this size, so a stop loses little work.
@@ -39,3 +41,13 @@ def for_each_batch(stream: DataFrame, output: str, apply: Callable[[int, DataFra
     """
     writer = stream.writeStream.outputMode("update")
     catch_up(writer.foreachBatch(lambda rows, batch_id: apply(batch_id, rows)), output)
+
+
+def in_touched_slots(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The logged rows that share a `rep_id` and a `slot` of time with a row that just arrived.
+
+    The bound on time lets the scan skip the older files of a long history.
+    """
+    recent = history.where(F.col("slot") >= arrived.agg(F.min("slot")).scalar())
+    touched = arrived.select("rep_id", "slot").distinct()
+    return lookup(recent, touched, touched.columns, "left_semi")

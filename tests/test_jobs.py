@@ -9,9 +9,12 @@ import pytest
 from fieldbook import cli
 from fieldbook.jobs import extract, history
 from fieldbook.plans import portfolio, refresh, routes, sales, visits
+from fieldbook.plans.portfolio_sql import CUSTOMER_PORTFOLIO
 from fieldbook.sources.publication import EmptyResultError, Publication
 from fieldbook.sources.run_log import read_run_log
+from fieldbook.sources.tables import open_tables
 from fieldbook.sources.versions import VersionedFolder
+from tests.compare import assert_matches_sql
 from tests.rows import TODAY, customer, header, item, product, rep, stop, values, write_tables
 
 
@@ -113,6 +116,12 @@ def test_extract_sets_rows_aside_and_outlives_a_failed_read(spark, source, outpu
     assert values(extract.extract_counts(spark, output)) == counts
 
 
+def test_jobs_give_the_same_result_from_an_extract(spark, awkward, output):
+    sales.extract_erp_tables(spark, awkward, output=output)
+    source = extract.as_source(spark, output, open_tables(spark, awkward))
+    assert_matches_sql(portfolio.customer_portfolio(spark, source), awkward, CUSTOMER_PORTFOLIO)
+
+
 def test_a_backfill_replaces_only_its_own_dates(spark, source, output, tmp_path):
     april, may = date(2026, 4, 30), date(2026, 5, 31)
     portfolio.portfolio_history(spark, source, output=output, dates=[april, may, TODAY, TODAY])

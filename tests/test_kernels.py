@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fieldbook.kernels.centres import settle_means, spherical_median, spread_seeds
 from fieldbook.kernels.sphere import to_space
-from fieldbook.kernels.tours import nearest_first, two_opt
+from fieldbook.kernels.tours import LONG_DAY, nearest_first, reorder_days, two_opt
 from tests.geometry import clouds, distances, haversine
 
 repeatable = settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -53,6 +53,16 @@ def test_no_reversal_shortens_a_two_opt_order(points):
         assert length(order[:first] + order[first:end][::-1] + order[end:]) >= length(order) - 1e-3
 
 
+def test_merging_the_repeated_places_of_a_long_day_changes_nothing():
+    day = clouds(("", 40, -21, -47, 0.1)).sample(3 * LONG_DAY, replace=True, random_state=0)
+    lats, lons = (pd.Series([day[axis].to_numpy()]) for axis in ("lat", "lon"))
+    (plain,) = nearest_first(as_one_day(day[["lat", "lon"]]))
+    assert list(reorder_days(lats, lons, nearest_first)["order"][0]) == list(plain[1:])
+    order = [0, *reorder_days(lats, lons, two_opt)["order"][0]]
+    (again,) = two_opt(as_one_day(day[["lat", "lon"]].iloc[order]))
+    assert sorted(order) == list(again) == list(range(len(day)))
+
+
 @repeatable
 @given(positions)
 def test_k_means_settles_with_no_empty_group(points):

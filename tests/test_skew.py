@@ -61,6 +61,13 @@ def test_medians_are_exact(lopsided):
     assert values(skew.exact_medians(lopsided, ["group"], ["value", "id"])) == expected
 
 
+def test_salting_a_crowded_key_loses_and_repeats_no_pair(lopsided):
+    left, right = (lopsided.select("group", F.col("id").alias(name)) for name in "ab")
+    salted = skew.join_many_to_many(left, right, ["group"], rows_per_salt=50)
+    pair_count = sum(len(rows) ** 2 for rows in GROUPS)
+    assert salted.count() == salted.distinct().count() == pair_count
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, configure, capsys):
     configure(
         {
