@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from fieldbook.operators.ownership import portfolio_changes
 from fieldbook.operators.portfolio import METRICS, build_portfolios
 from fieldbook.rules import CUSTOMER
+from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.partitioned import PartitionedTable
 from fieldbook.sources.publication import require_rows
 from fieldbook.sources.tables import Tables
-from fieldbook.sources.versions import VersionedFolder
 
 HISTORY_SCHEMA = """
     as_of date, customer_id string, store_id string, rep_id string,
     avg_monthly_revenue decimal(14,2), avg_mix decimal(8,1), revenue_12m decimal(18,2),
     order_count bigint, last_order date"""
+PORTFOLIO_SCHEMA = """
+    rep_id string, rep_name string, sector string, customer_id string, store_id string,
+    customer_name string, city string, latitude string, longitude string, sales_class string,
+    customer_type string, tax_id string, avg_monthly_revenue decimal(14,2), avg_mix decimal(8,1),
+    revenue_12m decimal(18,2), order_count bigint, last_order string, last_visit string,
+    visit_count bigint"""
 
 
 def open_history(spark: SparkSession, root: str) -> PartitionedTable:
@@ -35,31 +41,22 @@ def backfill_history(tables: Tables, history: PartitionedTable, dates: Sequence[
         history.replace(rows, [day.isoformat() for day in dates])
 
 
-def store_portfolio(portfolio: DataFrame, root: str) -> None:
-    """Start the stored portfolio from a given one, without reporting changes."""
-    folder = VersionedFolder(portfolio.sparkSession, root)
-    folder.commit(folder.current(), {"portfolio": folder.write_parquet("portfolio", portfolio)})
+def open_stored_portfolio(spark: SparkSession, root: str) -> KeyedTable:
+    """The current portfolio at `root`, keyed by customer."""
+    return KeyedTable(spark, root, PORTFOLIO_SCHEMA, CUSTOMER)
 
 
-def merge_portfolio(portfolio: DataFrame, root: str) -> DataFrame:
+def merge_portfolio(stored: KeyedTable, portfolio: DataFrame) -> DataFrame:
     """Bring the stored portfolio in line with a new one, and return the changes that took.
 
-    Customers are inserted, updated and deleted, and the changes stored as a side table, in one
-    commit. Nearly every customer's figures move with the date, so the table is written anew instead
-    of being patched. An empty portfolio is an error and changes nothing.
+    Only the customers that differ are inserted, updated or deleted, and the same commit keeps the
+    changes as a side table. The new portfolio is read several times, and must not be empty.
     """
-    folder = VersionedFolder(portfolio.sparkSession, root)
-    base = folder.current()
-    parts = {"portfolio": folder.write_parquet("portfolio", portfolio)}
-    old = folder.read_parquet(base.folders("portfolio"), portfolio.schema)
-    new = folder.read_parquet([parts["portfolio"]], portfolio.schema)
-    changes = portfolio_changes(old, require_rows(new, "new portfolio"))
-    parts["changes"] = folder.write_parquet("changes", changes)
-    folder.commit(base, parts)
-    return folder.read_parquet([parts["changes"]], changes.schema)
-
-
-def read_stored_portfolio(spark: SparkSession, root: str) -> DataFrame | None:
-    """The portfolio that `merge_portfolio` keeps at `root`, or None before the first merge."""
-    parts = VersionedFolder(spark, root).current().parts
-    return spark.read.parquet(parts["portfolio"]) if parts else None
+    old, new = stored.read(), require_rows(portfolio, "new portfolio")
+    changes = portfolio_changes(old, new)
+    stored.upsert(
+        new.select(old.columns).exceptAll(old),
+        cleared=old.join(new, CUSTOMER, "left_anti"),
+        report=changes,
+    )
+    return stored.read_report(changes.schema)

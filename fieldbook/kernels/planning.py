@@ -13,8 +13,8 @@ NO_STOP = -1
 
 # When balancing, a kilometre from home counts as this many minutes of every visit, and a customer
 # changes hands only for a gain of at least this share of its own workload.
-MINUTES_PER_KM_FROM_HOME = 1.0
-HANDOVER_COST = 0.2
+MINUTES_PER_KM_FROM_HOME = 2.0
+HANDOVER_COST = 0.1
 
 
 def assign_days(

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, which compose with `DataFrame.transform`."""
+"""Transformations from DataFrames to DataFrames, which compose with `DataFrame.transform`.
+
+Most only build a plan. Those that iterate, or use an intermediate result several times, compute and
+checkpoint it when they are called.
+"""

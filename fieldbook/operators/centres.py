@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import bearing, distance_km
 from fieldbook.kernels.centres import PRECISION_KM, settle_means, spherical_median, spread_seeds
-from fieldbook.operators.skew import first_per_group, lookup, spread, top_per_group
+from fieldbook.operators.skew import lookup, spread, top_per_group
 from fieldbook.sources.workspace import materialize
 
 MAX_CUSTOMERS_PER_TASK = 50_000
@@ -158,25 +158,25 @@ def _refine_bases(customers: DataFrame, bases: DataFrame) -> DataFrame:
     """
     journey = (F.col("base")[0], F.col("base")[1], "lat", "lon")
     km = distance_km(*journey)
-    wedge = [
-        F.floor(bearing(*journey) * 2),
-        F.floor(F.log(km + PRECISION_KM) * 8),
-        F.floor("lon"),
-    ]
-    best = None
+    # Half a degree wide, an eighth of its distance long, and never across the 180th meridian.
+    wedge = [F.floor(bearing(*journey) * 2), F.floor(F.log(km + PRECISION_KM) * 8), F.floor("lon")]
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        around = lookup(customers, candidates, "rep_id", "inner")
+        return around.groupBy("rep_id").agg(F.max("base").alias("base"), F.avg(km).alias("km"))
+
+    best = materialize(scored(bases))
     for _ in range(MAX_PASSES):
-        around = lookup(customers, bases, "rep_id", "inner")
-        tried = around.groupBy("rep_id", "base").agg(F.avg(km).alias("km"))
-        if best is not None:
-            earlier = best.select("rep_id", F.col("km").alias("best_km"))
-            better = F.col("km") < F.col("best_km") - PRECISION_KM / 10
-            tried = materialize(tried.join(earlier, "rep_id").where(better).drop("best_km"))
-            if tried.isEmpty():
-                return best.drop("km")
-            tried = first_per_group(tried.unionByName(best), ["rep_id"], ["km"])
-        best = materialize(tried)
-        condensed = _gather(_condense(around, *wedge))
-        bases = materialize(condensed.select("rep_id", _median().alias("base")))
+        condensed = _gather(_condense(lookup(customers, best, "rep_id", "inner"), *wedge))
+        improved = materialize(
+            scored(materialize(condensed.select("rep_id", _median().alias("base"))))
+            .join(best.select("rep_id", F.col("km").alias("best_km")), "rep_id")
+            .where(F.col("km") < F.col("best_km") - PRECISION_KM / 10)
+            .drop("best_km")
+        )
+        if improved.isEmpty():
+            return best.drop("km")
+        best = materialize(best.join(improved, "rep_id", "left_anti").unionByName(improved))
     raise RuntimeError(f"The base points did not settle in {MAX_PASSES} passes")
 
 
@@ -192,6 +192,7 @@ def _refine_means(customers: DataFrame, count: int) -> DataFrame:
 
     own, rival = F.col("nearness")[0], F.get("nearness", 1)
     centre = F.col("centres")[own["index"]]
+    # A cell's customers agree on their two nearest centres, on the margin and on the direction.
     sliver = [
         own["index"],
         rival["index"],

@@ -32,8 +32,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by some keys for a step that does much work on few bytes.
 
     Adaptive execution judges partitions by size alone, and would merge these into a few long tasks.
+    A cluster of fixed size gets at most two per core, as every Python task takes time to start.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        partitions = min(partitions, 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
 
 
 def salt(count: int | Column, *columns: ColumnOrName) -> Column:

@@ -75,17 +75,16 @@ def merge_portfolio_changes(
 
     Where nothing is stored yet, the table starts as the portfolio of a month earlier.
     """
-    output = output_folder(spark, output)
-    first_run = history.read_stored_portfolio(spark, output) is None
-    dates = [shift_months(as_of, -1), as_of] if first_run else [as_of]
+    stored = history.open_stored_portfolio(spark, output_folder(spark, output))
+    dates = [as_of] if stored.exists() else [shift_months(as_of, -1), as_of]
     portfolios = materialize(portfolio.build_portfolios(open_tables(spark, source), dates))
 
     def portfolio_of(day: date) -> DataFrame:
         return portfolio.portfolio_columns(portfolios.where(F.col("as_of") == day))
 
-    if first_run:
-        history.store_portfolio(portfolio_of(dates[0]), output)
-    return history.merge_portfolio(portfolio_of(as_of), output)
+    if not stored.exists():
+        stored.upsert(portfolio_of(dates[0]))
+    return history.merge_portfolio(stored, portfolio_of(as_of))
 
 
 def split_chains(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:

@@ -20,7 +20,7 @@ class BatchLog:
         """The rows of all batches so far."""
         return self._folder.read_parquet(self._folder.current().folders("batch"), self._schema)
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is already there, and return its stored rows."""
         version, name = self._folder.current(), f"batch-{batch_id}"
         parts = dict(version.parts)

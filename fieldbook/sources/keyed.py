@@ -1,6 +1,6 @@
 """A Parquet table whose rows are inserted, replaced and deleted by key.
 
-Rewriting the table for every micro-batch would cost as much as the table is large. Instead each
+Rewriting the table for every change would cost as much as the table is large. Instead each
 change is stored as a layer that hides the earlier rows of its keys, and the layers are merged
 once there are several.
 """
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldbook.sources.versions import VersionedFolder
 
@@ -27,16 +28,31 @@ class KeyedTable:
         """The current rows. A table that was never written is empty."""
         return self._merge(self._folder.current().folders("layer")).drop("_layer", "_deleted")
 
+    def read_report(self, schema: StructType | str) -> DataFrame:
+        """The `report` that was stored with the last change, if any."""
+        return self._folder.read_parquet(self._folder.current().folders("report"), schema)
+
+    def exists(self) -> bool:
+        """Whether the table was ever written, even if it is empty now."""
+        return self._folder.current().number > 0
+
     def has_applied(self, batch_id: int) -> bool:
-        """Whether the batch with this number, or a later one, is already in the table."""
+        """Whether the micro-batch with this number, or a later one, is already in the table."""
         last = self._folder.current().notes.get("batch_id")
         return last is not None and batch_id <= last
 
-    def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        *,
+        cleared: DataFrame | None = None,
+        report: DataFrame | None = None,
+    ) -> None:
         """Replace all rows of the keys in `rows`, and delete those of any other keys in `cleared`.
 
-        Repeating an upsert is harmless. A writer that adds to stored values instead of replacing
-        them must ask `has_applied` first.
+        A `report` on the change is stored as a side table in the same commit. Repeating an upsert
+        is harmless, but a writer that adds to the stored values must ask `has_applied` first.
         """
         version = self._folder.current()
         number = version.number + 1
@@ -45,10 +61,12 @@ class KeyedTable:
             markers = cleared.select(*self._key, F.lit(True).alias("_deleted"))
             layer = layer.unionByName(markers, allowMissingColumns=True)
         layer = layer.withColumn("_layer", F.lit(number).cast("bigint"))
-        parts = version.parts | {f"layer-{number}": self._folder.write_parquet("layer", layer)}
-        if len(parts) > MAX_LAYERS:
-            merged = self._merge(list(parts.values()))
-            parts = {f"layer-{number}": self._folder.write_parquet("merged", merged)}
+        layers = [*version.folders("layer"), self._folder.write_parquet("layer", layer)]
+        if len(layers) > MAX_LAYERS:
+            layers = [self._folder.write_parquet("merged", self._merge(layers))]
+        parts = {f"layer-{place}": folder for place, folder in enumerate(layers)}
+        if report is not None:
+            parts["report"] = self._folder.write_parquet("report", report)
         self._folder.commit(version, parts, batch_id=batch_id)
 
     def _merge(self, layers: list[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def update_access_alerts(
     log = BatchLog(spark, f"{output}/decisions", DECISIONS_SCHEMA)
     alerts = KeyedTable(spark, f"{output}/alerts", ALERTS_SCHEMA, ["rep_id", "window_start"])
 
-    def apply(batch_id: int, requests: DataFrame) -> None:
+    def apply(requests: DataFrame, batch_id: int) -> None:
         decided = access.decide_access(access.sign_in_attempts(requests), holders, locks).select(
             "request_id",
             "rep_id",
@@ -49,8 +49,8 @@ def update_access_alerts(
             "outcome",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        arrived = log.append(batch_id, decided)
-        alerts.upsert(batch_id, _bursts(in_touched_slots(log.read(), arrived)))
+        arrived = log.append(decided, batch_id)
+        alerts.upsert(_bursts(in_touched_slots(log.read(), arrived)), batch_id)
 
     requests = read_inbox(spark, inbox, "access_requests")
     for_each_batch(requests.where(F.col("kind") == access.SECTOR_LOGIN), output, apply)

@@ -16,8 +16,6 @@ from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import materialize
 from fieldbook.streaming.runner import for_each_batch, in_touched_slots, read_inbox
 
-BEFORE_FIRST_BATCH = -1
-
 ROUTES_SCHEMA = "rep_id string, route_date date, position int, customer_key string"
 ACTIONS_SCHEMA = """
     seq bigint, rep_id string, edited_at timestamp_ntz, route_date date, op string,
@@ -43,18 +41,19 @@ def update_saved_routes(
     stops = open_tables(spark, source)["route_stops"]
     log = BatchLog(spark, f"{output}/edits", SCHEMAS["route_edits"].toDDL())
     routes = KeyedTable(spark, f"{output}/routes", ROUTES_SCHEMA, DAY)
-    if not routes.has_applied(BEFORE_FIRST_BATCH):
-        routes.upsert(BEFORE_FIRST_BATCH, number_stops(stops).select(routes.read().columns))
+    if not routes.exists():
+        routes.upsert(number_stops(stops).select(routes.read().columns))
 
-    def apply(batch_id: int, edits: DataFrame) -> None:
-        arrived = log.append(batch_id, edits)
+    def apply(edits: DataFrame, batch_id: int) -> None:
+        arrived = log.append(edits, batch_id)
         touched = materialize(_touched_days(arrived))
         # A plain bound on the date lets the scans skip the files of earlier months.
         (first_month,) = arrived.agg(F.trunc(F.min("route_date"), "month")).first()
         recent = F.col("route_date") >= first_month
         before, history = (_on_days(rows.where(recent), touched) for rows in (stops, log.read()))
         days = before.select(*DAY).union(history.where(F.col("op") != CLEAR_MONTH).select(*DAY))
-        routes.upsert(batch_id, route_edits.replay_route_edits(before, history), days.distinct())
+        saved = route_edits.replay_route_edits(before, history)
+        routes.upsert(saved, batch_id, cleared=days.distinct())
 
     for_each_batch(route_edits.usable_edits(read_inbox(spark, inbox, "route_edits")), output, apply)
     return routes.read()
@@ -70,11 +69,11 @@ def update_edit_sessions(spark: SparkSession, *, inbox: str, output: str) -> Dat
     slots = KeyedTable(spark, f"{output}/slots", SLOTS_SCHEMA, ["rep_id", "slot"])
     sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, ["rep_id"])
 
-    def apply(batch_id: int, actions: DataFrame) -> None:
-        arrived = log.append(batch_id, actions)
-        slots.upsert(batch_id, edit_slots(in_touched_slots(log.read(), arrived)))
+    def apply(actions: DataFrame, batch_id: int) -> None:
+        arrived = log.append(actions, batch_id)
+        slots.upsert(edit_slots(in_touched_slots(log.read(), arrived)), batch_id)
         reps = arrived.select("rep_id").distinct()
-        sessions.upsert(batch_id, edit_sessions(slots.read().join(reps, "rep_id", "left_semi")))
+        sessions.upsert(edit_sessions(slots.read().join(reps, "rep_id", "left_semi")), batch_id)
 
     for_each_batch(slotted_edits(read_inbox(spark, inbox, "route_edits")), output, apply)
     return sessions.read()

@@ -33,14 +33,13 @@ def catch_up(writer: DataStreamWriter, output: str) -> None:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, output: str, apply: Callable[[int, DataFrame], None]) -> None:
-    """Catch up, passing each micro-batch's number and its new or changed rows to `apply`.
+def for_each_batch(stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Catch up, passing each micro-batch's new or changed rows and its number to `apply`.
 
     After a stop Spark passes the last batch again, so `apply` must tolerate a repeat. If the
     stream keeps state, `apply` must read the rows even then, since that is what saves the state.
     """
-    writer = stream.writeStream.outputMode("update")
-    catch_up(writer.foreachBatch(lambda rows, batch_id: apply(batch_id, rows)), output)
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), output)
 
 
 def in_touched_slots(history: DataFrame, arrived: DataFrame) -> DataFrame:

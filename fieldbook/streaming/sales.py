@@ -81,7 +81,7 @@ def update_daily_revenue(
     log = BatchLog(spark, f"{output}/order_parts", ORDER_PARTS_SCHEMA)
     revenue = KeyedTable(spark, f"{output}/daily_revenue", DAILY_REVENUE_SCHEMA, SELLER_DAY)
 
-    def apply(batch_id: int, rows: DataFrame) -> None:
+    def apply(rows: DataFrame, batch_id: int) -> None:
         if revenue.has_applied(batch_id):
             return
         reduced = rows.groupBy("order_id", *SELLER_DAY).agg(
@@ -89,7 +89,7 @@ def update_daily_revenue(
             F.count("*").alias("row_count"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        touched = log.append(batch_id, reduced)
+        touched = log.append(reduced, batch_id)
         growth = _growth(log.read().join(touched, "order_id", "left_semi"), batch_id)
         stored = revenue.read().select(*SELLER_DAY, F.struct("*").alias("stored"))
         totals = growth.join(stored, SELLER_DAY, "left").select(
@@ -99,7 +99,7 @@ def update_daily_revenue(
                 for name, kind in growth.drop(*SELLER_DAY).dtypes
             ],
         )
-        revenue.upsert(batch_id, totals)
+        revenue.upsert(totals, batch_id)
 
     headers = orders_until(read_inbox(spark, headers_inbox, "order_headers"), date.max)
     items = invoiced_items(read_inbox(spark, items_inbox, "order_items"))

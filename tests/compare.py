@@ -1,11 +1,13 @@
 """Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.sources.schemas import SCHEMAS
 
@@ -43,6 +45,22 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_table(result.toArrow(), run_sql(folder, statement))
 
 
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable[..., DataFrame], statement: str, *folders: str
+) -> None:
+    """Compare a query with a statement on several folders at once, to use the idle cores."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark, folder), folder, statement)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    with ThreadPoolExecutor(len(folders)) as pool:
+        list(pool.map(check, folders))
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)

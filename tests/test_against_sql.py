@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 from fieldbook import plans
-from tests.compare import assert_matches_sql
+from tests.compare import assert_query_matches_sql
 
 
 def stated_queries() -> list:
@@ -25,8 +25,6 @@ def stated_queries() -> list:
     return cases
 
 
-@pytest.mark.parametrize("data", ["small", "awkward"])
 @pytest.mark.parametrize(("query", "statement"), stated_queries())
-def test_query_matches_its_sql(spark, request, data, query, statement):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, folder), folder, statement)
+def test_query_matches_its_sql(spark, small, awkward, query, statement):
+    assert_query_matches_sql(spark, query, statement, small, awkward)

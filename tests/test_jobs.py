@@ -136,7 +136,13 @@ def test_merging_twice_finds_no_changes_and_refuses_an_empty_portfolio(spark, so
     assert portfolio.merge_portfolio_changes(spark, source, output=output).isEmpty()
     with pytest.raises(EmptyResultError):
         portfolio.merge_portfolio_changes(spark, source, output=output, as_of=date(2020, 1, 1))
-    assert values(history.read_stored_portfolio(spark, output), "customer_id") == ["c"]
+    assert values(history.open_stored_portfolio(spark, output).read(), "customer_id") == ["c"]
+
+
+def test_a_merged_table_equals_the_new_portfolio(spark, awkward, output):
+    portfolio.merge_portfolio_changes(spark, awkward, output=output)
+    unranked = f"SELECT * EXCLUDE (rank_in_rep) FROM ({CUSTOMER_PORTFOLIO})"
+    assert_matches_sql(history.open_stored_portfolio(spark, output).read(), awkward, unranked)
 
 
 def test_the_command_line_passes_options_and_reports_failure(spark, source, output):

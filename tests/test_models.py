@@ -126,14 +126,14 @@ def test_later_orders_change_no_risk_of_the_test_date(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    ("code", "minutes", "sales_class"), [("10", 60, None), ("11", 30, "B")], ids=["none", "one"]
+    ("code", "minutes", "sales_class"), [("10", 60, None), ("11", 30, "A"), ("11", 30, "C")]
 )
 def test_models_with_hardly_any_training_rows(spark, tmp_path, code, minutes, sales_class):
     source = write_tables(
         tmp_path,
         order_headers=[header("1", customer_id=code)],
         order_items=[item("1")],
-        customers=[customer(code, sales_class="B")],
+        customers=[customer(code, sales_class=sales_class or "B")],
         reps=[rep()],
         visit_rows=[visit(check_out="20/07/2026 09:30", code=code)],
     )

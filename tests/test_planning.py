@@ -10,6 +10,7 @@ from fieldbook.operators import balancing, month_plan
 from fieldbook.operators.month_plan import VisitPolicy
 from fieldbook.operators.workdays import business_days
 from fieldbook.plans import planning
+from fieldbook.plans.common_sql import possible
 from fieldbook.plans.territory_sql import REP_HOMES
 from tests.compare import run_sql
 from tests.geometry import clouds, distances, haversine

@@ -76,18 +76,18 @@ def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
         first = batch * 3 % 7
         keys = spark.range(first, first + 3, numPartitions=1).toDF("key")
         rows = keys.where(f"key > {first}").withColumn("value", F.explode(F.lit([batch, -1])))
-        table.upsert(batch, rows, cleared=keys)
+        table.upsert(rows, batch, cleared=keys)
         model |= {first: [], first + 1: [batch, -1], first + 2: [batch, -1]}
         if batch in (2, MAX_LAYERS + 1):
             assert table.has_applied(batch) and not table.has_applied(batch + 1)
-            table.upsert(batch, rows, cleared=keys)
+            table.upsert(rows, batch, cleared=keys)
             assert values(table.read()) == sorted((k, v) for k in model for v in model[k])
 
 
 def test_batch_log_takes_a_repeated_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint", max_folders=2)
     for batch in (0, 1, 1, 2, 2):
-        assert values(log.append(batch, spark.range(batch, batch + 1))) == [batch]
+        assert values(log.append(spark.range(batch, batch + 1), batch)) == [batch]
     assert values(log.read()) == [0, 1, 2]
 
 
