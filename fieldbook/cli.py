@@ -56,6 +56,17 @@ COMMAND_MODULES = [
     access_streams,
 ]
 
+# These must be given even where the function has a default, so that a scheduled run can never
+# publish an old date or write to a folder that no one reads.
+EXPLICIT_OPTIONS = {
+    "source": "a folder of Parquet tables, or a JSON file that describes a database",
+    "output": "the folder that the job keeps its results and log in",
+    "as_of": "the last day whose orders count, as YYYY-MM-DD",
+    "month": "any day of the month, as YYYY-MM-DD",
+    "dates": "the days whose portfolios are wanted, as YYYY-MM-DD",
+    "exported_at": "the stamp to put in each document",
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the command modules, by command name."""
@@ -109,12 +120,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-    required = parameter.default is parameter.empty
+    required = parameter.default is parameter.empty or parameter.name in EXPLICIT_OPTIONS
+    default_note = None if required or parameter.default is None else "default: %(default)s"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type={date: date.fromisoformat, Source: parse_source}.get(kind, kind),
         nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
         required=required,
         default=parameter.default,
-        help=None if required or parameter.default is None else "default: %(default)s",
+        help=EXPLICIT_OPTIONS.get(parameter.name, default_note),
     )

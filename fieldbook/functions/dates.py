@@ -64,8 +64,12 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return micros_between(start, end) / MICROS_PER_MINUTE
 
 
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """A time as the microseconds on the wall clock since 1970."""
+    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+
+
 def slot_start(moment: ColumnOrName, minutes: int) -> Column:
     """The start of the slot that holds a moment, when time is cut into slots of equal length."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    into_slot = F.pmod(micros_between(epoch, moment), F.lit(minutes * MICROS_PER_MINUTE))
+    into_slot = F.pmod(epoch_micros(moment), F.lit(minutes * MICROS_PER_MINUTE))
     return F.timestamp_add("MICROSECOND", -into_slot, moment)

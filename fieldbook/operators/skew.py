@@ -32,7 +32,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by some keys for a step that does much work on few bytes.
 
     Adaptive execution judges partitions by size alone, and would merge these into a few long tasks.
-    A cluster of fixed size gets at most two per core, as every Python task takes time to start.
+    A cluster of fixed size gets at most two per core, as every task takes time to start.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,7 +63,10 @@ def join_many_to_many(
     salts = F.coalesce(F.ceil(F.col("count") / rows_per_salt), F.lit(1))
     salted = lookup(left, crowded, on).withColumn("_salt", salt(salts, *left.columns))
     repeated = lookup(right, crowded, on).withColumn("_salt", every_salt(salts))
-    return salted.drop("count").join(repeated.drop("count"), [*on, "_salt"]).drop("_salt")
+    keys = [*on, "_salt"]
+    salted, repeated = (spread(side.drop("count"), *keys) for side in (salted, repeated))
+    # Spark's size estimates ignore the repetition, so it must not broadcast on their word.
+    return salted.join(repeated.hint("merge"), keys).drop("_salt")
 
 
 def first_per_group(

@@ -1,9 +1,9 @@
 """Checking logged visits against the customer master, against each other and against sales."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbook.functions.dates import minutes_between, slot_start
+from fieldbook.functions.dates import MICROS_PER_MINUTE, epoch_micros
 from fieldbook.functions.numbers import MONEY, money_sum, or_zero
 from fieldbook.operators.erp import trim_text
 from fieldbook.operators.skew import join_many_to_many, lookup
@@ -51,28 +51,27 @@ def overlapping_visits(visits: DataFrame) -> DataFrame:
     slots, and a visit meets only those under way in the slot where it starts. A slot is as long as
     the shortest valid visit, so the comparisons grow with the overlaps found, not with the sheet.
     """
-    slot = MIN_VISIT_MINUTES
-    visit = F.struct("check_in", "row_no", "check_out", *CUSTOMER)
-    spans = materialize(
-        visits.select("sheet", slot_start("check_in", slot).alias("slot"), visit.alias("visit"))
+
+    def slot(micros: str) -> Column:
+        return F.floor(F.col(micros) / (MIN_VISIT_MINUTES * MICROS_PER_MINUTE))
+
+    start, end = epoch_micros("check_in").alias("start"), epoch_micros("check_out").alias("end")
+    spans = materialize(visits.select("sheet", F.struct(start, end, *CUSTOMER), "row_no"))
+    starting = spans.toDF("sheet", "late", "late_row").withColumn("slot", slot("late.start"))
+    under_way = spans.toDF("sheet", "early", "early_row").withColumn(
+        "slot", F.explode(F.sequence(slot("early.start"), slot("early.end")))
     )
-    slots = F.sequence("slot", "visit.check_out", F.make_dt_interval(mins=F.lit(slot)))
-    under_way = spans.select("sheet", F.explode(slots).alias("slot"), F.col("visit").alias("early"))
-    early, late = F.col("early"), F.col("visit")
-    is_repeat = F.lit(True)
-    for name in (*CUSTOMER, "check_in", "check_out"):
-        is_repeat &= early[name] == late[name]
-    shared_until = F.least(early["check_out"], late["check_out"])
-    # Spark's size estimates ignore `explode`, so it is told not to broadcast on their word.
+    shared_micros = F.least("early.end", "late.end") - F.col("late.start")
     return (
-        join_many_to_many(spans, under_way.hint("merge"), ["sheet", "slot"])
-        .where((early < late) & (late["check_in"] < early["check_out"]))
+        join_many_to_many(starting, under_way, ["sheet", "slot"])
+        .where("early.start < late.start OR (early.start = late.start AND early_row < late_row)")
+        .where(shared_micros > 0)
         .select(
             "sheet",
-            F.least(early["row_no"], late["row_no"]).alias("row_a"),
-            F.greatest(early["row_no"], late["row_no"]).alias("row_b"),
-            minutes_between(late["check_in"], shared_until).alias("overlap_minutes"),
-            is_repeat.alias("is_repeat"),
+            F.least("early_row", "late_row").alias("row_a"),
+            F.greatest("early_row", "late_row").alias("row_b"),
+            (shared_micros / MICROS_PER_MINUTE).alias("overlap_minutes"),
+            (F.col("early") == F.col("late")).alias("is_repeat"),
         )
     )
 

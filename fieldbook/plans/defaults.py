@@ -1,7 +1,7 @@
 """The dates that the ready-made queries use unless told otherwise.
 
-No query reads the clock, so the same arguments always give the same result. A scheduled run must
-pass its own date.
+No query reads the clock, so the same arguments always give the same result. The command line does
+not use these, and requires its dates.
 """
 
 from datetime import date

@@ -21,6 +21,11 @@ def parse_visits(spark: SparkSession, source: Source) -> DataFrame:
     return visits.decode_visits(cells).drop("micros")
 
 
+def mean_service_minutes(spark: SparkSession, source: Source) -> DataFrame:
+    """The visit count, mean visit length and last visit of every visited customer."""
+    return visits.mean_service_minutes(valid_visits(open_tables(spark, source)["visit_rows"]))
+
+
 def service_times(
     spark: SparkSession,
     source: Source,

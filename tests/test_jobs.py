@@ -146,7 +146,10 @@ def test_a_merged_table_equals_the_new_portfolio(spark, awkward, output):
 
 
 def test_the_command_line_passes_options_and_reports_failure(spark, source, output):
+    folders = ["--source", source, "--output", output]
     dates = ["--dates", "2026-04-30", "2026-05-31"]
-    assert cli.main(["portfolio-history", "--source", source, *dates, "--save", output]) == 0
-    assert values(spark.read.parquet(output), "customer_id") == ["old", "old"]
-    assert cli.main(["daily-refresh", "--source", source, "--as-of", "2020-01-01"]) == 1
+    assert cli.main(["portfolio-history", *folders, *dates, "--save", f"{output}/copy"]) == 0
+    assert values(spark.read.parquet(f"{output}/copy"), "customer_id") == ["old", "old"]
+    assert cli.main(["daily-refresh", *folders, "--as-of", "2020-01-01"]) == 1
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["daily-refresh", *folders])
