@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from fieldbook.functions.dates import compact_date
 from fieldbook.functions.text import or_empty
@@ -12,12 +13,21 @@ from fieldbook.rules import CUSTOMER, MAIN_BRANCH, SHARED_BRANCH
 ORDER_CODES = {"order_headers": ["order_id", *CUSTOMER], "order_items": ["order_id"]}
 MASTER_CODES = {"customers": CUSTOMER, "reps": ["rep_id"], "products": ["product_id"]}
 
+# The metadata key that marks a column as free of padding.
+TRIMMED = "trimmed"
+
 
 def trim_text(rows: DataFrame) -> DataFrame:
-    """Remove the spaces that pad every text column."""
-    return rows.selectExpr(
-        *[f"trim({name}) AS {name}" if kind == "string" else name for name, kind in rows.dtypes]
-    )
+    """Remove the spaces that pad every text column.
+
+    A column marked as `TRIMMED` passes untouched, so Spark still knows how it is bucketed.
+    """
+
+    def unpadded(field: StructField) -> str:
+        padded = field.dataType == StringType() and TRIMMED not in field.metadata
+        return f"trim({field.name}) AS {field.name}" if padded else field.name
+
+    return rows.selectExpr(*map(unpadded, rows.schema))
 
 
 def live_rows(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldbook.sources import files
 from fieldbook.sources.schemas import ERP_SCHEMAS, LOOKUP_SCHEMAS, SCHEMAS, check_schema
 
 type Tables = Mapping[str, DataFrame]
@@ -56,19 +57,21 @@ def open_tables(spark: SparkSession, source: Source, *, check: bool = False) ->
 
     def read(table: str) -> DataFrame:
         if not isinstance(source, Database):
-            return read_parquet_table(spark, source, table, check=check)
+            return read_folder_table(spark, source, table, check=check)
         if table in ERP_SCHEMAS:
             return read_database_table(spark, source, table)
-        return read_parquet_table(spark, source.folder, table, check=check)
+        return read_folder_table(spark, source.folder, table, check=check)
 
     return LazyTables(read)
 
 
-def read_parquet_table(
+def read_folder_table(
     spark: SparkSession, folder: str, table: str, *, check: bool = False
 ) -> DataFrame:
-    """One table of a folder, with its declared schema."""
+    """One table of a folder, with its declared schema. A lookup may be JSON instead of Parquet."""
     path = f"{folder}/{table}.parquet"
+    if table in LOOKUP_SCHEMAS and not files.exists(spark, path):
+        return read_lookup(spark, f"{folder}/{table}.json", table)
     if check:
         check_schema(table, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
@@ -93,12 +96,9 @@ def read_database_table(spark: SparkSession, database: Database, table: str) ->
     return rows.select(*SCHEMAS[table].names)
 
 
-def read_lookups(spark: SparkSession, folder: str) -> Tables:
-    """The hand-kept lookups from editable `<table>.json` files, each a JSON array of records.
+def read_lookup(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A hand-kept lookup from an editable file that holds a JSON array of records.
 
     A typing mistake fails the read instead of silently blanking the record.
     """
-    return {
-        table: spark.read.json(f"{folder}/{table}.json", schema, multiLine=True, mode="FAILFAST")
-        for table, schema in LOOKUP_SCHEMAS.items()
-    }
+    return spark.read.json(path, LOOKUP_SCHEMAS[table], multiLine=True, mode="FAILFAST")

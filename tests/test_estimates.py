@@ -1,9 +1,11 @@
 """Approximate results stay within their stated error of the exact ones."""
 
 import math
+from datetime import date
 
 import pytest
 
+from fieldbook.operators.reach import active_customers_by_day
 from fieldbook.plans import products, products_sql, sales, sales_sql, visits, visits_sql
 from tests.compare import assert_matches_sql, run_sql
 from tests.rows import header, item, values, write_tables
@@ -31,6 +33,21 @@ def test_active_customers(spark, folder):
     assert (error <= 0.05 * both["active_count"]).all()
 
 
+def test_full_sketches_stay_accurate_and_ignore_repeats(spark):
+    orders = spark.range(120_000).selectExpr(
+        "string(id) AS customer_id",
+        "'1' AS store_id",
+        "date_add(DATE '2026-03-21', int(id % 3)) AS order_date",
+        "1L AS line_count",
+    )
+    span = date(2026, 7, 19), date(2026, 7, 22)
+    once, twice = (
+        values(active_customers_by_day(rows, *span), "active_estimate")
+        for rows in (orders, orders.union(orders).repartition(5))
+    )
+    assert once == twice == pytest.approx([0, 40_000, 80_000, 120_000], rel=0.05)
+
+
 def test_visit_quantiles(spark, folder):
     exact = dict(zip(*run_sql(folder, visits_sql.SORTED_VISIT_MINUTES).to_pydict().values()))
     result = visits.approx_visit_quantiles(spark, folder).collect()

@@ -5,14 +5,16 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from fieldbook.operators import balancing, month_plan
 from fieldbook.operators.month_plan import VisitPolicy
 from fieldbook.operators.workdays import business_days
 from fieldbook.plans import planning
 from fieldbook.plans.common_sql import possible
+from fieldbook.plans.portfolio_sql import STOP_CANDIDATES
 from fieldbook.plans.territory_sql import REP_HOMES
-from tests.compare import run_sql
+from tests.compare import assert_same_table, run_sql
 from tests.geometry import clouds, distances, haversine
 from tests.rows import TODAY, frame, stop, values, write_tables
 
@@ -116,6 +118,36 @@ def test_an_overloaded_rep_hands_customers_to_neighbours_only(spark):
     assert proposal.query("moved")["new_km"].max() <= 60
 
 
+def test_neighbours_on_either_side_of_a_district_border_are_balanced(spark):
+    # After one rep alone, the reps come in far-apart pairs, so the first cut separates a pair.
+    places = {"alone": (-21, -179)}
+    for pair in range(balancing.REPS_PER_DISTRICT // 2 + 1):
+        places |= dict.fromkeys([f"busy {pair}", f"idle {pair}"], (-21, -170 + 2 * pair))
+    customers = clouds(
+        *[(name, 7 if "busy" in name else 1, *home, 0) for name, home in places.items()]
+    ).assign(sales_class="C", service_minutes=60, monthly_revenue=100)
+    timed, homes = spark.createDataFrame(customers), homes_at(spark, **places)
+    proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60)
+    owned = dict(values(proposal.groupBy("new_rep_id").count()))
+    assert owned == dict.fromkeys(places, 4) | {"alone": 1}
+
+
+@pytest.mark.parametrize("query", [planning.automatic_month_plan, planning.rebalance_territories])
+def test_proposals_account_for_every_candidate_and_repeat(spark, awkward, configure, query):
+    proposal = query(spark, awkward)
+    candidates = run_sql(awkward, STOP_CANDIDATES)["customer_key"].to_pylist()
+    assert set(values(proposal, "customer_key")) == set(candidates)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert values(query(spark, awkward)) == values(proposal)
+
+
+def test_habits_cover_every_rep_with_a_possible_stop(spark, awkward):
+    days = f"""SELECT rep_id, count(DISTINCT route_date) AS planned_days
+               FROM route_stops WHERE {possible()} GROUP BY ALL"""
+    habits = planning.learn_routing_habits(spark, awkward).toArrow()
+    assert_same_table(habits.select(["rep_id", "planned_days"]), run_sql(awkward, days))
+
+
 def test_rebalancing_evens_the_load_without_adding_travel(spark, medium):
     balance = planning.territory_balance(spark, medium).toPandas()
     before, after = (balance[balance["state"] == state] for state in ("before", "after"))

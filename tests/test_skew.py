@@ -1,5 +1,6 @@
 """The skew-proof operators agree with plain Python, and the plans have the shape they promise."""
 
+import re
 import statistics
 from itertools import groupby
 from random import Random
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldbook.jobs.bucketing import bucket_orders, bucketed_source
 from fieldbook.operators import skew
 from fieldbook.operators.portfolio import build_portfolio
-from fieldbook.plans import products, routes, territory, visits
+from fieldbook.plans import products, routes, sales, territory, visits
 from fieldbook.sources.tables import open_tables
 from tests.rows import TODAY, values
 
@@ -92,6 +94,18 @@ def test_the_portfolio_scans_the_orders_once_and_narrowly(spark, small, configur
     assert "GreaterThanOrEqual(order_date,20250720)" in headers
 
 
+def test_bucketed_orders_are_joined_without_a_shuffle(spark, awkward, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plain = open_tables(spark, awkward)
+    bucket_orders(plain, "today", buckets=4)
+    bucketed = bucketed_source(spark, "today", plain)
+    order_shuffle = re.compile(r"Exchange hashpartitioning\([^)]*order_id")
+    for query in (sales.customer_metrics, products.customer_products):
+        assert order_shuffle.search(executed_plan(query(spark, plain), capsys))
+        assert not order_shuffle.search(executed_plan(query(spark, bucketed), capsys))
+        assert values(query(spark, bucketed)) == values(query(spark, plain))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -13,7 +13,7 @@ import pytest
 from fieldbook.jobs.imports import import_visit_exports, read_snapshot_archive
 from fieldbook.sources import snapshots
 from fieldbook.sources.schemas import SchemaError
-from fieldbook.sources.tables import Database, open_tables, read_lookups
+from fieldbook.sources.tables import Database, open_tables
 from tests.awkward import NAMES
 from tests.rows import frame, rep, values
 
@@ -88,7 +88,7 @@ def test_lookups_are_read_from_editable_json(spark, tmp_path):
     }
     for name, records in files.items():
         (tmp_path / f"{name}.json").write_text(json.dumps(records, indent=2))
-    lookups = read_lookups(spark, str(tmp_path))
+    lookups = open_tables(spark, str(tmp_path))
     assert values(lookups["sectors"], "rep_ids", "home_lat") == [(["000001"], -21.0)]
     assert values(lookups["exclusions"], "holiday") == [date(2026, 7, 9)]
     with pytest.raises(Exception, match="viewers.json"):
