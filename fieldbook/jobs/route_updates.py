@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from fieldbook.operators import route_edits
 from fieldbook.sources.partitioned import PartitionedTable
+from fieldbook.sources.workspace import materialize
 
 
 def apply_edit_log(
@@ -16,12 +17,13 @@ def apply_edit_log(
     replayed next time, when their 'save' may have arrived.
     """
     taken = store.read_journal("seq long")
-    pending = route_edits.usable_edits(edits).join(taken, "seq", "left_anti")
+    pending = materialize(route_edits.usable_edits(edits).join(taken, "seq", "left_anti"))
     months = store.partitions_of(pending)
-    stops = store.read(months)
-    replayed = route_edits.replay_route_edits(stops, pending)
+    stops = route_edits.mark_edited(store.read(months), route_edits.edited_days(pending))
+    edited, untouched = stops.where("edited"), stops.where("NOT edited").drop("edited")
+    replayed = route_edits.replay_route_edits(edited, pending)
     store.replace(
-        route_edits.with_stop_details(replayed, stops, candidates),
+        untouched.unionByName(route_edits.with_stop_details(replayed, edited, candidates)),
         months,
         journal=route_edits.settled_edits(pending),
     )

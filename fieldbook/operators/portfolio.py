@@ -153,8 +153,8 @@ def customer_positions(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def stop_candidates(portfolio: DataFrame) -> DataFrame:
-    """The `customer_positions` with everything that a planned stop records about its customer."""
+def stop_candidates(portfolio: DataFrame, *keep: str) -> DataFrame:
+    """The `customer_positions` with what a stop records of its customer, and the columns `keep`."""
     return clean_portfolio(customer_positions(portfolio)).select(
         "customer_key",
         "rep_id",
@@ -166,6 +166,7 @@ def stop_candidates(portfolio: DataFrame) -> DataFrame:
         whole_monthly_revenue("revenue_12m").alias("monthly_revenue"),
         "sales_class",
         F.col("avg_mix").cast("double").alias("mix"),
+        *keep,
     )
 
 

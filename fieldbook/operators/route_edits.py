@@ -38,6 +38,21 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_key("route_date"))
 
 
+def edited_days(edits: DataFrame) -> DataFrame:
+    """For each rep and month, the days that some edits name, and whether they clear all of it."""
+    return with_month(edits).groupBy(*REP_MONTH).agg(
+        F.collect_set("route_date").alias("days"),
+        F.bool_or(F.col("op") == CLEAR_MONTH).alias("whole_month"),
+    )
+
+
+def mark_edited(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Add `edited`: whether a row's rep and date are among the `edited_days`."""
+    edited = F.col("whole_month") | F.array_contains("days", F.col("route_date"))
+    marked = lookup(with_month(rows), days, REP_MONTH)
+    return marked.select(*rows.columns, F.coalesce(edited, F.lit(False)).alias("edited"))
+
+
 def replay_route_edits(stops: DataFrame, edits: DataFrame) -> DataFrame:
     """Every day's saved customers, by `position`, after the whole log. Untouched days stay.
 

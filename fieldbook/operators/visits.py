@@ -107,19 +107,17 @@ def mean_service_minutes(visits: DataFrame) -> DataFrame:
 
 def service_times(visits: DataFrame, portfolio: DataFrame) -> DataFrame:
     """The mean visit length of each portfolio customer that has been visited."""
-    return _by_key(in_portfolio(mean_service_minutes(visits), portfolio))
+    means = in_portfolio(mean_service_minutes(visits), portfolio)
+    return means.select(customer_key().alias("customer_key"), "service_minutes")
 
 
-def with_service_minutes(candidates: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add each plannable customer's mean visit length, or the default if it has none."""
-    timed = candidates.join(_by_key(mean_service_minutes(visits)), "customer_key", "left")
+def with_service_minutes(portfolio: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add each customer's mean visit length, or the default if it has none."""
+    means = mean_service_minutes(visits).select(*CUSTOMER, "service_minutes")
+    timed = portfolio.join(means, CUSTOMER, "left")
     return timed.fillna(DEFAULT_SERVICE_MINUTES, "service_minutes")
 
 
-def _by_key(means: DataFrame) -> DataFrame:
-    return means.select(customer_key().alias("customer_key"), "service_minutes")
-
-
 def portfolio_visits(portfolio: DataFrame, visits: DataFrame, as_of: date) -> DataFrame:
     """Each portfolio customer's visits of the last twelve months. One typed twice counts once."""
     totals = (

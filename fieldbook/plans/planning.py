@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.operators import balancing, habits, month_plan, sequencing
 from fieldbook.operators.month_plan import VisitPolicy
+from fieldbook.operators.portfolio import build_portfolio, stop_candidates
 from fieldbook.operators.territory import rep_homes
 from fieldbook.operators.visits import valid_visits, with_service_minutes
 from fieldbook.operators.workdays import business_days
 from fieldbook.plans.defaults import PLAN_MONTH, REPORT_DATE
-from fieldbook.plans.portfolio import stop_candidates
 from fieldbook.sources.tables import Source, Tables, open_tables
 from fieldbook.sources.workspace import materialize
 
@@ -83,8 +83,8 @@ def _stops_and_homes(spark: SparkSession, source: Source) -> tuple[DataFrame, Da
 
 
 def _timed(spark: SparkSession, tables: Tables, as_of: date) -> DataFrame:
-    candidates = stop_candidates(spark, tables, as_of=as_of)
-    return with_service_minutes(candidates, valid_visits(tables["visit_rows"]))
+    timed = with_service_minutes(build_portfolio(tables, as_of), valid_visits(tables["visit_rows"]))
+    return stop_candidates(timed, "service_minutes")
 
 
 def _timed_and_homes(

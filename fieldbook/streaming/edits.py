@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators import route_edits
 from fieldbook.operators.edit_sessions import edit_sessions, edit_slots, slotted_edits
-from fieldbook.operators.route_edits import CLEAR_MONTH, REP_MONTH, with_month
+from fieldbook.operators.route_edits import CLEAR_MONTH, mark_edited
 from fieldbook.operators.routes import number_stops
-from fieldbook.operators.skew import lookup
 from fieldbook.rules import DAY
 from fieldbook.sources.batch_log import BatchLog
 from fieldbook.sources.keyed import KeyedTable
@@ -46,12 +45,14 @@ def update_saved_routes(
 
     def apply(edits: DataFrame, batch_id: int) -> None:
         arrived = log.append(edits, batch_id)
-        touched = materialize(_touched_days(arrived))
+        touched = materialize(route_edits.edited_days(arrived))
         # A plain bound on the date lets the scans skip the files of earlier months.
         (first_month,) = arrived.agg(F.trunc(F.min("route_date"), "month")).first()
         recent = F.col("route_date") >= first_month
-        before, history = (_on_days(rows.where(recent), touched) for rows in (stops, log.read()))
-        days = before.select(*DAY).union(history.where(F.col("op") != CLEAR_MONTH).select(*DAY))
+        edited, clears_month = F.col("edited"), F.col("op") == CLEAR_MONTH
+        before = mark_edited(stops.where(recent), touched).where(edited)
+        history = mark_edited(log.read().where(recent), touched).where(edited | clears_month)
+        days = before.select(*DAY).union(history.where(edited).select(*DAY))
         saved = route_edits.replay_route_edits(before, history)
         routes.upsert(saved, batch_id, cleared=days.distinct())
 
@@ -77,20 +78,3 @@ def update_edit_sessions(spark: SparkSession, *, inbox: str, output: str) -> Dat
 
     for_each_batch(slotted_edits(read_inbox(spark, inbox, "route_edits")), output, apply)
     return sessions.read()
-
-
-def _touched_days(edits: DataFrame) -> DataFrame:
-    """For each rep and month, the days that some edits name, and whether they clear all of it."""
-    return with_month(edits).groupBy(*REP_MONTH).agg(
-        F.collect_set("route_date").alias("days"),
-        F.bool_or(F.col("op") == CLEAR_MONTH).alias("whole_month"),
-    )
-
-
-def _on_days(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """The stops or edits that bear on the touched days."""
-    relevant = F.col("whole_month") | F.array_contains("days", F.col("route_date"))
-    if "op" in rows.columns:
-        relevant |= F.col("op") == CLEAR_MONTH
-    in_touched_months = lookup(with_month(rows), touched, REP_MONTH, "inner")
-    return in_touched_months.where(relevant).select(rows.columns)
