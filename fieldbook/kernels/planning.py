@@ -5,8 +5,6 @@ import pandas as pd
 
 from fieldbook.kernels.sphere import arc_km, to_space
 
-# A day that is a minute fuller is as unattractive as this many minutes of extra driving.
-FULLNESS_WEIGHT = 0.15
 MISSED_VISIT_COST = 1e6
 IMPROVEMENT_PASSES = 2
 NO_STOP = -1
@@ -24,6 +22,7 @@ def assign_days(
     day_count: int,
     day_minutes: float,
     minutes_per_km: float,
+    evenness: float,
 ) -> list[list[int]]:
     """[customer, day, position] of each visit that fits, by repeated cheapest insertion.
 
@@ -53,7 +52,7 @@ def assign_days(
             driving = detours.min(axis=1) * minutes_per_km
             load = serving + legs.sum(axis=1) * minutes_per_km
             fits = load + driving + minutes[place - 1] <= day_minutes
-            day_costs = driving + FULLNESS_WEIGHT * load
+            day_costs = driving + evenness * load
             costs = np.where(rhythms[count] & fits, day_costs, MISSED_VISIT_COST)
             best = costs[costs.min(axis=2).sum(axis=1).argmin()]
             for day in best.argmin(axis=1)[best.min(axis=1) < MISSED_VISIT_COST]:

@@ -1,4 +1,8 @@
-"""What hand-made plans reveal about how each rep groups and orders visits."""
+"""What hand-made plans reveal about how each rep groups and orders visits.
+
+A habit is measured against what chance would give with the same stops, so that a rep whose
+customers all happen to share a city is not said to group by city.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,51 +17,31 @@ FRIDAY = 4
 
 # A day needs this many stops for its order to say anything.
 MIN_ORDERED_STOPS = 3
-# A mean correlation at least this strong names a rep's style, and so do legs this much shorter
-# than those of a random order.
+# A habit is named if a mean correlation is this strong, or a figure is this share of chance's.
 CLEAR_TREND = 0.4
-CLEAR_SAVING = 0.75
+CLEAR_RATIO = 0.8
 
 
 def routing_habits(stops: DataFrame, homes: DataFrame) -> DataFrame:
-    """One row per rep with the settings a planner needs to imitate them.
-
-    Grouping: `stops_per_day`, `cities_per_day`, `km_per_day`, and `friday_home_ratio`, the distance
-    from home on Fridays relative to other days. Rhythm: `revisit_days` between two visits to a
-    customer, and the `same_weekday_share` of those. Order: the `city_block_share` of days that
-    finish each city before the next; how often a day starts at its nearest or its farthest stop;
-    the correlations of position with distance from home (`outward_trend`) and with revenue
-    (`revenue_trend`); and `leg_ratio`, the legs' length relative to those of a random order.
-    `ordering_style` names the strongest of these. Stops with impossible positions are ignored.
+    """One row per rep with what a planner needs to imitate them. Impossible positions are ignored.
+
+    Size: `planned_days`, `stops_per_day`, `cities_per_day` and the median `km_per_day`.
+    Rhythm: the mean `revisit_days` between two visits to a customer, the `same_weekday_share` of
+    those, and `friday_home_ratio`, the distance from home on Fridays relative to other days.
+    Ratios to chance, where lower is more deliberate: `city_mix_ratio` for mixing cities in a day,
+    `city_change_ratio` for changing city within it, and `leg_ratio` for the length of its legs.
+    Order: how often a day starts at its nearest or farthest stop, and the correlations of position
+    with distance from home (`outward_trend`) and with revenue (`revenue_trend`).
+    `grouping_style` and `ordering_style` name the clearest habits.
     """
     placed = stops.where(in_range()).withColumn("city", F.upper(clean_text("city")))
-    is_friday = F.weekday("route_date") == FRIDAY
-    home_km = F.col("home_km")
-
-    def over_ordered_days(value: Column) -> Column:
-        return F.avg(F.when(F.col("stops") >= MIN_ORDERED_STOPS, value.cast("double")))
-
     return (
-        _describe_days(placed, homes)
-        .groupBy("rep_id")
-        .agg(
-            F.count("*").alias("planned_days"),
-            F.avg("stops").alias("stops_per_day"),
-            F.avg("cities").alias("cities_per_day"),
-            F.median("km").alias("km_per_day"),
-            F.try_divide(
-                F.median(F.when(is_friday, home_km)), F.median(F.when(~is_friday, home_km))
-            ).alias("friday_home_ratio"),
-            over_ordered_days(F.col("city_changes") < F.col("cities")).alias("city_block_share"),
-            over_ordered_days(F.col("starts_nearest")).alias("nearest_first_share"),
-            over_ordered_days(F.col("starts_farthest")).alias("farthest_first_share"),
-            *[
-                over_ordered_days(F.col(name)).alias(name)
-                for name in ("outward_trend", "revenue_trend", "leg_ratio")
-            ],
-        )
+        _typical_day(_describe_days(placed, homes))
+        .join(_city_use(placed), "rep_id")
         .join(_revisit_rhythm(placed), "rep_id")
-        .withColumn("ordering_style", _ordering_style())
+        .withColumn("city_change_ratio", F.try_divide("city_changes", "chance_changes"))
+        .drop("city_changes", "chance_changes")
+        .withColumns({"grouping_style": _grouping_style(), "ordering_style": _ordering_style()})
     )
 
 
@@ -69,20 +53,20 @@ def _describe_days(stops: DataFrame, homes: DataFrame) -> DataFrame:
     later = F.col("position") > 1
     first_km = F.max(F.when(~later, F.col("home_km")))
     # In a random order, a leg's mean square is twice the variance of the stops' positions.
-    random_leg_square = 2 * sum(F.var_samp(in_space()[axis]) for axis in AXES)
+    random_leg_square = 2 * sum(F.var_samp(f"point.{axis}") for axis in AXES)
     leg_square = F.avg(F.when(later, F.col("km") ** 2))
     return (
         with_leg(number_stops(stops), homes)
         .withColumn("home_km", distance_km("home_lat", "home_lon", "lat", "lon"))
+        .withColumn("point", in_space())
         .groupBy(*DAY)
         .agg(
             F.count("*").alias("stops"),
-            F.count_distinct("city").alias("cities"),
             F.count_if(F.col("city") != F.col("previous.city")).alias("city_changes"),
             F.sum("km").alias("km"),
             F.avg("home_km").alias("home_km"),
-            (first_km == F.min("home_km")).alias("starts_nearest"),
-            (first_km == F.max("home_km")).alias("starts_farthest"),
+            (first_km == F.min("home_km")).alias("nearest_first_share"),
+            (first_km == F.max("home_km")).alias("farthest_first_share"),
             trend("home_km").alias("outward_trend"),
             trend("monthly_revenue").alias("revenue_trend"),
             F.sqrt(F.try_divide(leg_square, random_leg_square)).alias("leg_ratio"),
@@ -90,6 +74,48 @@ def _describe_days(stops: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
+def _typical_day(days: DataFrame) -> DataFrame:
+    def home_km(on_these_days: Column) -> Column:
+        return F.median(F.when(on_these_days, F.col("home_km")))
+
+    friday, ordered = F.weekday("route_date") == FRIDAY, F.col("stops") >= MIN_ORDERED_STOPS
+    order_figures = days.drop(*DAY, "stops", "city_changes", "km", "home_km").columns
+    return days.groupBy("rep_id").agg(
+        F.count("*").alias("planned_days"),
+        F.avg("stops").alias("stops_per_day"),
+        F.median("km").alias("km_per_day"),
+        F.try_divide(home_km(friday), home_km(~friday)).alias("friday_home_ratio"),
+        F.sum("city_changes").alias("city_changes"),
+        *[F.avg(F.when(ordered, F.col(name).cast("double"))).alias(name) for name in order_figures],
+    )
+
+
+def _city_use(stops: DataFrame) -> DataFrame:
+    """A random order of n stops, m in each city, changes city n - sum(m²) / n times on average."""
+    size = F.sum("count")
+    chance_changes = size - F.sum(F.col("count") ** 2) / size
+    counts = stops.groupBy(*DAY, "city").count()
+    whole_plan = (
+        counts.groupBy("rep_id", "city")
+        .agg(size.alias("count"))
+        .groupBy("rep_id")
+        .agg(F.try_divide(chance_changes, size - 1).alias("chance_per_leg"))
+    )
+    mix_ratio = F.try_divide("chance_changes", F.col("legs") * F.col("chance_per_leg"))
+    return (
+        counts.groupBy(*DAY)
+        .agg(F.count("*").alias("cities"), chance_changes.alias("changes"), size.alias("stops"))
+        .groupBy("rep_id")
+        .agg(
+            F.avg("cities").alias("cities_per_day"),
+            F.sum("changes").alias("chance_changes"),
+            F.sum(F.col("stops") - 1).alias("legs"),
+        )
+        .join(whole_plan, "rep_id")
+        .select("rep_id", "cities_per_day", "chance_changes", mix_ratio.alias("city_mix_ratio"))
+    )
+
+
 def _revisit_rhythm(stops: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("rep_id", "customer_key").orderBy("route_date")
     return (
@@ -104,12 +130,21 @@ def _revisit_rhythm(stops: DataFrame) -> DataFrame:
     )
 
 
+def _grouping_style() -> Column:
+    return (
+        F.when(F.col("same_weekday_share") > 0.5, "fixed_weekdays")
+        .when(F.col("city_mix_ratio") <= CLEAR_RATIO, "by_city")
+        .otherwise("no_clear_grouping")
+    )
+
+
 def _ordering_style() -> Column:
     outward, revenue = F.col("outward_trend"), F.col("revenue_trend")
     return (
         F.when(-revenue >= F.greatest(F.abs(outward), F.lit(CLEAR_TREND)), "best_customers_first")
         .when(outward <= -CLEAR_TREND, "farthest_first")
-        .when(F.col("leg_ratio") <= CLEAR_SAVING, "nearest_next")
+        .when(F.col("leg_ratio") <= CLEAR_RATIO, "nearest_next")
         .when(outward >= CLEAR_TREND, "outward_from_home")
+        .when(F.col("city_change_ratio") <= CLEAR_RATIO, "city_by_city")
         .otherwise("no_clear_order")
     )

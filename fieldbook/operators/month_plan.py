@@ -17,6 +17,7 @@ from fieldbook.functions.geo import distance_km
 from fieldbook.kernels.planning import assign_days
 from fieldbook.kernels.sphere import to_space
 from fieldbook.operators.centres import base_points
+from fieldbook.operators.routes import STOP_DETAILS
 from fieldbook.operators.sequencing import shorten_routes
 from fieldbook.operators.skew import lookup, spread, top_per_group
 from fieldbook.operators.territory import rep_homes, with_home
@@ -27,11 +28,16 @@ from fieldbook.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class VisitPolicy:
-    """How often each sales class is visited per month (others once), and what a day can hold."""
+    """How often each sales class is visited per month (others once), and what a day can hold.
+
+    `evenness` is the minutes of extra driving worth spending to use a day that is a minute emptier.
+    More of it spreads the work over all days; less of it saves trips from home.
+    """
 
     visits_by_class: Mapping[str, int] = field(default_factory=lambda: {"A": 4, "B": 2})
     day_minutes: int = 480
     km_per_hour: float = 50.0
+    evenness: float = 0.05
 
     @property
     def minutes_per_km(self) -> float:
@@ -129,6 +135,16 @@ def automatic_month_plan(
     )
 
 
+def as_stops(plan: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The planned visits of a drafted or automatic month, as rows for the route store."""
+    planned = plan.where("route_date IS NOT NULL").withColumnRenamed("position", "stop_no")
+    return (
+        planned.select(*DAY, "stop_no", "customer_key")
+        .join(candidates.drop("rep_id"), "customer_key")
+        .select(*DAY, "stop_no", "customer_key", *STOP_DETAILS)
+    )
+
+
 def _most_visits(days: Sequence[date], day_minutes: int) -> int:
     """The most visits that one rep's month can hold, were all of them as short as possible."""
     return len(days) * max(1, day_minutes // MIN_VISIT_MINUTES)
@@ -140,7 +156,7 @@ def _slot(day: Column, position: Column, used: Column) -> Column:
 
 def _assign_days(customers: DataFrame, days: Sequence[date], policy: VisitPolicy) -> DataFrame:
     """The visits that fit, as stops in the order in which they were inserted into their days."""
-    limits = (len(days), policy.day_minutes, policy.minutes_per_km)
+    limits = (len(days), policy.day_minutes, policy.minutes_per_km, policy.evenness)
 
     @F.pandas_udf("array<array<int>>")
     def plan(lats: pd.Series, lons: pd.Series, minutes: pd.Series, due: pd.Series) -> pd.Series:

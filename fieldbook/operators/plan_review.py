@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fieldbook.functions.dates import MICROS_PER_MINUTE, is_weekend
 from fieldbook.functions.geo import in_range
 from fieldbook.functions.labels import names_that_apply
-from fieldbook.functions.numbers import money_sum, or_zero
+from fieldbook.functions.numbers import money_sum, or_zero, share
 from fieldbook.functions.text import customer_key
 from fieldbook.operators.exclusions import holidays
-from fieldbook.operators.routes import routes_in_month
+from fieldbook.operators.routes import route_day_totals, routes_in_month, with_leg
 from fieldbook.rules import ACTIVE_DAYS, CUSTOMER, DAY
 
 OWNED_CUSTOMER = ["rep_id", "customer_key"]
@@ -37,6 +37,34 @@ def plan_coverage(portfolio: DataFrame, stops: DataFrame, month: date) -> DataFr
     )
 
 
+def plan_scorecard(stops: DataFrame, candidates: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each rep with plannable customers, how much of them some stops reach and at what cost.
+
+    `km_per_visit` is that of the rep's median day, so one misplaced stop does not decide it.
+    """
+    driving = (
+        route_day_totals(with_leg(stops, homes), F.avg("km").alias("km"))
+        .groupBy("rep_id")
+        .agg(
+            F.count("*").alias("planned_days"),
+            F.sum("stop_count").alias("visits"),
+            F.median("km").alias("km_per_visit"),
+        )
+    )
+    reached, revenue = F.isnotnull("count"), F.greatest("monthly_revenue", F.lit(0))
+    reached_revenue = F.sum(F.when(reached, revenue).otherwise(0))
+    return (
+        candidates.join(stops.groupBy(*OWNED_CUSTOMER).count(), OWNED_CUSTOMER, "left")
+        .groupBy("rep_id")
+        .agg(
+            share(reached).alias("customer_share"),
+            F.try_divide(reached_revenue, F.sum(revenue)).alias("revenue_share"),
+        )
+        .join(driving, "rep_id", "left")
+        .fillna(0, ["planned_days", "visits"])
+    )
+
+
 def lapsing_customers(
     portfolio: DataFrame, stops: DataFrame, as_of: date, warning_days: int
 ) -> DataFrame:

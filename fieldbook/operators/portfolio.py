@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import in_range
 from fieldbook.functions.numbers import parse_number, whole_monthly_revenue
-from fieldbook.functions.text import clean_text, customer_key, decimal_point, or_empty, plain_quotes
+from fieldbook.functions.text import clean_text, customer_key, decimal_point, plain_quotes
 from fieldbook.operators import sales
 from fieldbook.operators.erp import current_rows
 from fieldbook.operators.exclusions import (
@@ -30,7 +30,7 @@ CUSTOMER_TEXT = ["customer_name", "city", "latitude", "longitude", *OPTIONAL_TEX
 METRICS = ["avg_monthly_revenue", "avg_mix", "revenue_12m", "order_count", "last_order"]
 
 # What the ERP holds for a customer that was never geocoded.
-MISSING_COORDINATES = ["", "0"]
+MISSING_COORDINATES = ("", "0")
 
 
 def is_active(as_of: date | Column) -> Column:
@@ -40,13 +40,13 @@ def is_active(as_of: date | Column) -> Column:
 
 def is_unblocked() -> Column:
     """Whether a customer may be sold to. An unknown flag counts as blocked."""
-    return F.coalesce(F.col("blocked") != BLOCKED, F.lit(False))
+    return F.expr(f"coalesce(blocked != '{BLOCKED}', false)")
 
 
 def is_geocoded() -> Column:
     """Whether both coordinates are filled in. This tests the text, so '0.0' and junk pass."""
-    latitude, longitude = (or_empty(name) for name in ("latitude", "longitude"))
-    return ~latitude.isin(MISSING_COORDINATES) & ~longitude.isin(MISSING_COORDINATES)
+    filled = f"latitude NOT IN {MISSING_COORDINATES} AND longitude NOT IN {MISSING_COORDINATES}"
+    return F.expr(f"coalesce({filled}, false)")
 
 
 def buyers(tables: Tables, as_of: date) -> DataFrame:

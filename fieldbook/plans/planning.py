@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldbook.operators import balancing, habits, month_plan, sequencing
+from fieldbook.operators import balancing, habits, month_plan, plan_review, sequencing
 from fieldbook.operators.month_plan import VisitPolicy
 from fieldbook.operators.portfolio import build_portfolio, stop_candidates
+from fieldbook.operators.routes import routes_in_month
 from fieldbook.operators.territory import rep_homes
 from fieldbook.operators.visits import valid_visits, with_service_minutes
 from fieldbook.operators.workdays import business_days
@@ -14,6 +16,9 @@ from fieldbook.plans.defaults import PLAN_MONTH, REPORT_DATE
 from fieldbook.sources.tables import Source, Tables, open_tables
 from fieldbook.sources.workspace import materialize
 
+# No planner needs these, and without the mix Spark need not read the lines' products.
+DISPLAY_ONLY = ["customer_name", "city", "mix"]
+
 
 def order_stops_by_proximity(spark: SparkSession, source: Source) -> DataFrame:
     """Every saved day reordered so that it always goes to the nearest stop not yet visited."""
@@ -42,7 +47,7 @@ def draft_month_plan(
     """Every rep's month, drafted by filling working days city by city up to a daily budget."""
     tables = open_tables(spark, source)
     days = business_days(tables["exclusions"], month)
-    return month_plan.draft_month_plan(_timed(spark, tables, as_of), days, budget_minutes)
+    return month_plan.draft_month_plan(_timed(tables, as_of), days, budget_minutes)
 
 
 def automatic_month_plan(
@@ -58,14 +63,32 @@ def automatic_month_plan(
     tables = open_tables(spark, source)
     days = business_days(tables["exclusions"], month)
     policy = VisitPolicy(day_minutes=day_minutes, km_per_hour=km_per_hour)
-    return month_plan.automatic_month_plan(*_timed_and_homes(spark, tables, as_of), days, policy)
+    timed, homes = _with_homes(_timed(tables, as_of).drop(*DISPLAY_ONLY), tables)
+    return month_plan.automatic_month_plan(timed, homes, days, policy)
+
+
+def compare_month_plans(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, month: date = PLAN_MONTH
+) -> DataFrame:
+    """Each rep's hand-made month beside the automatic one, by customers reached and distance."""
+    tables = open_tables(spark, source)
+    timed, homes = _with_homes(_timed(tables, as_of), tables)
+    days = business_days(tables["exclusions"], month)
+    proposal = month_plan.automatic_month_plan(timed, homes, days, VisitPolicy())
+
+    def scored(name: str, stops: DataFrame) -> DataFrame:
+        return plan_review.plan_scorecard(stops, timed, homes).withColumn("plan", F.lit(name))
+
+    hand_made = scored("hand_made", routes_in_month(tables["route_stops"], month))
+    return hand_made.union(scored("automatic", materialize(month_plan.as_stops(proposal, timed))))
 
 
 def rebalance_territories(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, reach_km: float = 60.0
 ) -> DataFrame:
     """A new owner for some customers, so that workload and revenue are even and travel short."""
-    timed, homes = _timed_and_homes(spark, open_tables(spark, source), as_of)
+    tables = open_tables(spark, source)
+    timed, homes = _with_homes(_timed(tables, as_of).drop(*DISPLAY_ONLY), tables)
     return balancing.rebalance_territories(timed, homes, VisitPolicy(), reach_km)
 
 
@@ -82,13 +105,11 @@ def _stops_and_homes(spark: SparkSession, source: Source) -> tuple[DataFrame, Da
     return tables["route_stops"], rep_homes(tables["route_stops"], tables["sectors"])
 
 
-def _timed(spark: SparkSession, tables: Tables, as_of: date) -> DataFrame:
+def _timed(tables: Tables, as_of: date) -> DataFrame:
     timed = with_service_minutes(build_portfolio(tables, as_of), valid_visits(tables["visit_rows"]))
     return stop_candidates(timed, "service_minutes")
 
 
-def _timed_and_homes(
-    spark: SparkSession, tables: Tables, as_of: date
-) -> tuple[DataFrame, DataFrame]:
-    timed = materialize(_timed(spark, tables, as_of).drop("customer_name", "city", "mix"))
-    return timed, materialize(month_plan.starting_points(timed, tables["sectors"]))
+def _with_homes(candidates: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    stored = materialize(candidates)
+    return stored, materialize(month_plan.starting_points(stored, tables["sectors"]))

@@ -9,6 +9,7 @@ import pytest
 
 from fieldbook.operators import balancing, month_plan
 from fieldbook.operators.month_plan import VisitPolicy
+from fieldbook.operators.plan_review import plan_scorecard
 from fieldbook.operators.workdays import business_days
 from fieldbook.plans import planning
 from fieldbook.plans.common_sql import possible
@@ -93,6 +94,24 @@ def test_an_automatic_month_keeps_every_limit(spark):
     assert between_customers.mean() < distances(customers[:40], customers[:40]).mean() / 4
 
 
+def test_a_scorecard_counts_only_the_reps_own_customers_as_reached(spark):
+    own = [stop("a", monthly_revenue=30), stop("b", monthly_revenue=10), stop("c", rep_id="idle")]
+    planned = [stop("a", lat=1.0, lon=0.0), stop("c", lat=2.0, lon=0.0), stop("a", lat=99.0)]
+    stops, candidates = (frame(spark, "route_stops", rows) for rows in (planned, own))
+    assert values(plan_scorecard(stops, candidates, homes_at(spark, r=(0, 0)))) == [
+        ("idle", 0, 0, 0, 0, None),
+        ("r", 0.5, 0.75, 1, 3, pytest.approx(haversine(0, 0, 1, 0))),
+    ]
+
+
+def test_the_automatic_month_reaches_more_customers_on_shorter_legs(spark, medium):
+    scores = planning.compare_month_plans(spark, medium).drop("rep_id").toPandas()
+    means = scores.groupby("plan").mean()
+    automatic, hand_made = means.loc["automatic"], means.loc["hand_made"]
+    assert automatic["customer_share"] > hand_made["customer_share"]
+    assert automatic["km_per_visit"] < hand_made["km_per_visit"]
+
+
 def test_a_month_without_working_days_plans_nothing(spark):
     timed = spark.createDataFrame(clouds(("r", 3, -21, -47, 0.01)).assign(city="Town"))
     plan = month_plan.automatic_month_plan(timed, homes_at(spark, r=(-21, -47)), [], VisitPolicy())
@@ -158,6 +177,22 @@ def test_rebalancing_evens_the_load_without_adding_travel(spark, medium):
     assert km_after <= km_before
 
 
+def test_keeping_cities_together_is_told_from_chance(spark, tmp_path):
+    random = np.random.default_rng(0)
+    stops = []
+    for day in JULY:
+        deliberate = np.repeat(random.choice(list("ABCDEF"), 2, replace=False), 4)
+        for rep_id, cities in [("tidy", deliberate), ("random", random.choice(list("ABCDEF"), 8))]:
+            stops += [stop(f"{day}", rep_id=rep_id, route_date=day, city=city) for city in cities]
+    for record in stops:
+        record["lat"] += random.normal(0, 0.1)
+    habits = planning.learn_routing_habits(spark, write_tables(tmp_path, route_stops=stops))
+    assert values(habits, "rep_id", "grouping_style", "ordering_style") == [
+        ("random", "no_clear_grouping", "no_clear_order"),
+        ("tidy", "by_city", "city_by_city"),
+    ]
+
+
 def test_planted_habits_are_recovered(spark, tmp_path):
     random = np.random.default_rng(0)
     styles = {
