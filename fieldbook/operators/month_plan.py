@@ -172,7 +172,7 @@ def _assign_days(customers: DataFrame, days: Sequence[date], policy: VisitPolicy
         top_per_group(customers, ["rep_id"], importance, room, "turn")
         .groupBy("rep_id", "home_lat", "home_lon")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "due", *details))).alias("queue"))
-        .transform(spread, "rep_id")
+        .transform(spread, F.xxhash64("rep_id"))
         .withColumn("visit", F.explode(plan(*places, "queue.service_minutes", "queue.due")))
         .select(
             "rep_id",

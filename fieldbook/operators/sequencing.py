@@ -45,14 +45,15 @@ def _reorder(
     stored = F.struct("stop_no", "customer_key", "lat", "lon")
     path = [F.array_prepend(f"stops.{axis}", F.col(f"home_{axis}")) for axis in ("lat", "lon")]
     stop = F.element_at("stops", F.col("stored_place"))
+    # No tour is empty, but for a plain `posexplode` Spark would test that by searching twice.
     return (
         stops.where(in_range())
         .groupBy(*DAY)
         .agg(F.sort_array(F.collect_list(stored)).alias("stops"))
         .transform(with_home, homes)
-        .transform(spread, *DAY)
+        .transform(spread, F.xxhash64(*DAY))
         .select(*DAY, "stops", plan_tours(*path).alias("tour"))
-        .select("*", F.posexplode("tour.order").alias("index", "stored_place"))
+        .select("*", F.posexplode_outer("tour.order").alias("index", "stored_place"))
         .select(
             *DAY,
             stop["stop_no"].alias("stop_no"),

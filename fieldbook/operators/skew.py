@@ -28,11 +28,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.coalesce(MORE_THAN_ANY_PARTITIONS), on, how)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Partition by some keys for a step that does much work on few bytes.
 
     Adaptive execution judges partitions by size alone, and would merge these into a few long tasks.
     A cluster of fixed size gets at most two per core, as every task takes time to start.
+    Spark skips the step for rows that were just grouped by the same keys; give it their hash then.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldbook.jobs.bucketing import bucket_orders, bucketed_source
 from fieldbook.operators import skew
 from fieldbook.operators.portfolio import build_portfolio
-from fieldbook.plans import products, routes, sales, territory, visits
+from fieldbook.plans import planning, products, routes, sales, territory, visits
 from fieldbook.sources.tables import open_tables
 from tests.rows import TODAY, values
 
@@ -70,6 +70,12 @@ def test_salting_a_crowded_key_loses_and_repeats_no_pair(lopsided):
     assert salted.count() == salted.distinct().count() == pair_count
 
 
+def test_small_groups_stay_spread_over_tasks(spark):
+    groups = spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count()
+    tasks = skew.spread(groups, F.xxhash64("key")).select(F.spark_partition_id())
+    assert len(set(values(tasks))) > 1
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, configure, capsys):
     configure(
         {
@@ -94,6 +100,10 @@ def test_the_portfolio_scans_the_orders_once_and_narrowly(spark, small, configur
     assert "GreaterThanOrEqual(order_date,20250720)" in headers
 
 
+def test_each_day_is_searched_once(spark, small, capsys):
+    assert executed_plan(planning.shorten_routes(spark, small), capsys).count("EvalPython") == 1
+
+
 def test_bucketed_orders_are_joined_without_a_shuffle(spark, awkward, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plain = open_tables(spark, awkward)
