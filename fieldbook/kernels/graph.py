@@ -5,17 +5,37 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+EDGES_AT_ONCE = 1_000_000
 
-def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each `node` of the edges (`a`, `b`) with its `root`, the smallest node they link it to."""
-    edges = [np.stack([np.asarray(batch["a"]), np.asarray(batch["b"])]) for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
+
+def label_edges(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending nodes of a 2 x n array of edges, and the smallest node linked to each."""
+    nodes, ends = np.unique(edges, return_inverse=True)
     root = np.arange(len(nodes))
     while (ends[0] != ends[1]).any():
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
         ends = root[ends]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    return nodes, nodes[root]
+
+
+def label_partition(
+    batches: Iterator[pa.RecordBatch], edges_at_once: int = EDGES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """Each `node` of the edges (`a`, `b`) with a `root`, the smallest node they link it to.
+
+    A bounded number of edges is contracted at a time, so a node may get several answers.
+    """
+
+    def contract() -> pa.RecordBatch:
+        return pa.record_batch(list(label_edges(np.concatenate(held, axis=1))), ["node", "root"])
+
+    held = []
+    for batch in batches:
+        held.append(np.stack([np.asarray(batch["a"]), np.asarray(batch["b"])]))
+        if sum(edges.shape[1] for edges in held) >= edges_at_once:
+            yield contract()
+            held.clear()
+    if held:
+        yield contract()
