@@ -1,11 +1,21 @@
 """Ready-made queries: each applies one operator to a whole table of a source folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.llm.embedding_dedup import near_duplicate_vectors
+from fieldbook.llm.lsh_forest import near_duplicates
+from fieldbook.llm.packing import pack_documents
 from fieldbook.llm.quality_classifier import fit_quality_classifier
 from fieldbook.llm.quality_rules import assess, learn_references
+from fieldbook.llm.sentence_pieces import SentencePieces
+from fieldbook.llm.substring_dedup import remove_repeated_passages
+from fieldbook.llm.suffix_dedup import remove_repeated_bytes
+from fieldbook.llm.token_files import read_token_files, write_token_files
 from fieldbook.llm.toxicity import fit_toxicity
+from fieldbook.sources.workspace import output_folder
 
 GOOD_FROM, TOXIC_FROM = 0.5, 0.7
 
@@ -15,6 +25,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def is_held_out() -> Column:
     """Whether a row is in the third of the documents whose labels no model may see."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -46,6 +61,69 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def minhash_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of near duplicates, at a similarity of 0.85 on 3-word shingles."""
+    return near_duplicates(read_table(spark, source, "documents"), shingle=3, threshold=0.85)
+
+
+def embedding_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector's links and group among those with its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, source, "embeddings"), threshold=0.98)
+
+
+def sentence_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    pieces = SentencePieces(spark, tokenizer_file("piece_bpe_32k.model", tokenizers))
+    encoded = read_table(spark, source, "documents").withColumn("ids", pieces.encode("text"))
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (pieces.decode("ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one holds."""
+    result = remove_repeated_passages(read_table(spark, source, "documents"), window=13)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    return result.select("doc_id", "n_words", "n_removed", digest)
+
+
+def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur twice."""
+    return remove_repeated_bytes(read_table(spark, source, "documents"), length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_files(
+    spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write the corpus as coded token ids, and return each document's place as read back."""
+    folder, docs = output_folder(spark, output), read_table(spark, source, "documents")
+    write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json", tokenizers), end_id=2)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", digest)
+
+
+def mixture_packing(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of all documents in windows of 2,048 tokens that each mirror the corpus's mix."""
+    return packed_pieces(read_table(spark, source, "documents"), tokenizers).drop("ids")
+
+
+def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of some documents in windows of 2,048 tokens, with their ids and a checksum."""
+    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1)
+    place = ["doc_tokens", "sequence_id", "offset", "source", "ids"]
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
