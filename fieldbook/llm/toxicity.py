@@ -1,8 +1,8 @@
 """A toxicity score that sees through disguised spelling.
 
 Texts are first restored by `deobfuscation`. The score is then a logistic regression over cues:
-words and beginnings of words that the labelled sample shows to be telling. Cues can only raise the
-score, so harmless text around an insult does not hide it. Only the text is an input.
+words and beginnings of words that the labelled sample shows to be telling. Each counts both by its
+presence and by its density, and can only raise the score. Only the text is an input.
 """
 
 from collections.abc import Iterator
@@ -22,10 +22,11 @@ from fieldbook.llm.learning import Adam, prior_log_odds, sigmoid
 from fieldbook.llm.texts import LETTERS_ONLY, LOW_BYTES, Texts, small_batches, text_slices
 from fieldbook.sources.workspace import materialize
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 MAX_CUES = 4096
 MAX_USES = 4
-MIN_TOXIC_DOCUMENTS, MIN_PRECISION, MIN_EVIDENCE = 2, 0.8, 12.0
+SHORT_TEXT_BYTES = 500
+MIN_TOXIC_DOCUMENTS, MIN_PRECISION, MIN_EVIDENCE = 2, 0.3, 8.0
 STEPS, LEARNING_RATE, RIDGE = 400, 0.1, 0.05
 FILTER_BITS = 20
 RESTORE_BYTES = 4 << 20
@@ -54,9 +55,10 @@ class ToxicityModel(NamedTuple):
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in self._restored(columns):
-                rows, cues, strengths = find_cues(column, self.cues)
-                evidence = np.bincount(rows, strengths * self.weights[cues], len(column))
-                yield pa.array(sigmoid(self.bias + evidence))
+                for part in text_slices(column):
+                    rows, features, values = find_cues(column[part], self.cues)
+                    evidence = np.bincount(rows, values * self.weights[features], len(column[part]))
+                    yield pa.array(sigmoid(self.bias + evidence))
 
         return toxicity(text)
 
@@ -94,21 +96,23 @@ def fit_toxicity(
     found = sample.mapInArrow(cues_of_sample, "doc_id long, cue long, strength double").toArrow()
     found = found.sort_by([("doc_id", "ascending"), ("cue", "ascending")])
     doc_id, cue, strength = (column.to_numpy() for column in found.columns)
-    weights, bias = _fit_weights(doc_ids.searchsorted(doc_id), cue, strength, targets, len(cues))
-    return ToxicityModel(characters, cues, weights, bias)
+    fitted = _fit_weights(doc_ids.searchsorted(doc_id), cue, strength, targets, 2 * len(cues))
+    return ToxicityModel(characters, cues, *fitted)
 
 
 def find_cues(column: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which texts hold which of the sorted cues, and how strongly: repeats add less and less."""
-    rows, hashes = _candidate_cues(column)
+    """A sparse matrix of texts by features: the presence of each sorted cue, then its density."""
     possible = np.zeros(1 << FILTER_BITS, bool)
     possible[cues >> (64 - FILTER_BITS)] = True
-    near = np.flatnonzero(possible[(hashes >> (64 - FILTER_BITS)).view(np.int64)])
+    rows, hashes = _candidate_cues(column)
+    near = np.flatnonzero(possible.take((hashes >> (64 - FILTER_BITS)).view(np.int64)))
     places = cues.searchsorted(hashes[near])
     hit = cues.take(places, mode="clip") == hashes[near]
     rows, places = rows[near[hit]], places[hit]
     firsts, groups = distinct(rows, places)
-    return rows[firsts], places[firsts], np.sqrt(np.minimum(np.bincount(groups), MAX_USES))
+    rows, places, uses = rows[firsts], places[firsts], np.minimum(np.bincount(groups), MAX_USES)
+    density = uses / np.sqrt(1 + np.asarray(pc.binary_length(column))[rows] / SHORT_TEXT_BYTES)
+    return np.tile(rows, 2), np.append(places, places + len(cues)), np.append(uses**0.5, density)
 
 
 def _candidate_cues(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,8 +150,8 @@ def _choose_cues(sample: DataFrame, toxic_share: float) -> np.ndarray:
         sample.mapInArrow(_count_cues, "cue long, documents long, toxic long, uses long")
         .groupBy("cue")
         .agg(*[F.sum(name).alias(name) for name in ("documents", "toxic", "uses")])
-        .where((F.col("documents") >= MIN_TOXIC_DOCUMENTS) & (toxic >= MIN_PRECISION * uses))
-        .where(evidence >= MIN_EVIDENCE)
+        .where(toxic > float(max(MIN_PRECISION, toxic_share)) * uses)
+        .where((F.col("documents") >= MIN_TOXIC_DOCUMENTS) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "cue")
         .limit(MAX_CUES)
     )
