@@ -11,7 +11,8 @@ MAX_BROADCAST_IDS = 2_000_000
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

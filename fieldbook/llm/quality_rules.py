@@ -210,7 +210,7 @@ def duplicate_lines(text: Column) -> Column:
 
 def repeated_words(tokens: Column, window: int) -> Column:
     """How many words lie in a run of `window` words that occurs more than once."""
-    starts = F.sequence(F.lit(1), F.size(tokens) - window + 1)
+    starts = F.sequence(F.lit(0), F.size(tokens) - window)
 
     def covered(runs: Column) -> Column:
         repeats = F.filter(
@@ -224,7 +224,8 @@ def repeated_words(tokens: Column, window: int) -> Column:
         all_differ = F.size(F.array_distinct(runs)) == F.size(runs)
         return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 
-    runs = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(tokens, start, window)))
+    # Inside an array function, `slice` would copy all the words for every window.
+    runs = F.transform(starts, lambda i: F.concat_ws(" ", *[tokens[i + k] for k in range(window)]))
     return F.when(F.size(tokens) > window, let(runs, count)).otherwise(0)
 
 
