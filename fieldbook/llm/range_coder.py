@@ -22,6 +22,8 @@ WEIGHT_BITS = 10
 ORDER_2_SLOTS = 1 << 18
 MAX_CONFIDENCE = 3
 SITUATIONS = 2 * (MAX_CONFIDENCE + 1) ** 2
+# The mixer halves what it knows of a situation after this many outcomes, so that it keeps adapting.
+MEMORY = 1 << 13
 HEADER, HEADER_BYTES = "<QI", 12
 
 
@@ -72,6 +74,7 @@ class MixingModel:
             self.tables[order][self.contexts[order]] = entry
             outcome += right.view(np.int8) << order
         self.outcomes += np.bincount(outcome, minlength=4 * SITUATIONS).reshape(-1, 4)
+        self.outcomes -= (self.outcomes >> 1) * (self.outcomes.sum(axis=1, keepdims=True) > MEMORY)
         self.contexts = symbols, (self.contexts[0] * 40_503 + symbols) & (ORDER_2_SLOTS - 1)
         self.unseen.append(symbols)
         self.steps += 1
@@ -87,10 +90,11 @@ class MixingModel:
         self.starts, self.holders = bounds_of(self.shares).astype(np.int32), None
 
     def _predict(self) -> None:
-        self.entries = [table.take(at) for table, at in zip(self.tables, self.contexts, strict=True)]
+        self.entries = list(map(np.take, self.tables, self.contexts))
         self.guesses = [entry >> 2 for entry in self.entries]
         low, high = (entry & MAX_CONFIDENCE for entry in self.entries)
-        self.situation = (8 * low + 2 * high + (self.guesses[0] == self.guesses[1])).astype(np.int64)
+        agreed = self.guesses[0] == self.guesses[1]
+        self.situation = (8 * low + 2 * high + agreed).astype(np.int64)
         _, one, two, both = self.outcomes.T
         weights = (np.stack([one, two + both]) << WEIGHT_BITS) // self.outcomes.sum(axis=1)
         weights = [row.take(self.situation) for row in weights.astype(np.int32)]
