@@ -48,7 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes, as do rows without an id.
     """
     others = F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("document")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others), PASSAGE_WORDS, ["document"])
+    bundled = docs.select("doc_id", "text", others)
+    cut = remove_repeated_passages(bundled, PASSAGE_WORDS, carry=["document"])
     untouched = F.col("n_removed") == 0
     columns = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:

@@ -168,7 +168,8 @@ def _decode(model: np.ndarray, chunks: pa.Array) -> pa.Array:
     sizes = np.minimum(np.repeat(ends, parts) - starts, MAX_SLOTS)
     chosen = viterbi(lattice, starts, sizes, model)
 
-    chars, times, slot_bounds = lattice.chars[chosen], lattice.times[chosen], runs.searchsorted(bounds)
+    chars, times = lattice.chars[chosen], lattice.times[chosen]
+    slot_bounds = runs.searchsorted(bounds)
     times[slot_bounds[1:] - 1] = 0
     data = np.repeat(chars, times).astype("<u4").tobytes().decode("utf-32-le").encode()
     widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], chars, side="right")

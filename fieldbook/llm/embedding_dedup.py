@@ -24,7 +24,8 @@ from fieldbook.sources.workspace import materialize
 
 MISS_RATE = 1e-5
 TILE_ROWS = 512
-ROWS_PER_GROUP = 20_000
+# Small buckets go to Python many at a time.
+SMALL_BUCKET, ROWS_PER_GROUP = 64, 20_000
 
 
 def near_duplicate_vectors(
@@ -64,7 +65,8 @@ def near_duplicate_vectors(
     originals = materialize(originals.withColumn("signs", signs("vector")))
     found = materialize(_compare_buckets(originals, threshold, tables, tile_rows))
 
-    links = materialize(found.where("node != root").select("node", "root").distinct().toDF("a", "b"))
+    links = found.where("node != root").select("node", "root").distinct()
+    links = materialize(links.toDF("a", "b"))
     degrees = found.groupBy(same).agg(F.sum("degree").alias("degree"))
     summary = (
         originals.select(*same, "node", "copies")
@@ -102,7 +104,7 @@ def _compare_buckets(
     originals: DataFrame, threshold: float, tables: int, tile_rows: int
 ) -> DataFrame:
     """Parts of each node's `degree`, and a `root` to which it is connected."""
-    entries = originals.select("digest", "check", "label", F.posexplode("signs").alias("table", "code"))
+    entries = originals.select("*", F.posexplode("signs").alias("table", "code"))
     bucket = F.xxhash64("label", "table", "code").alias("bucket")
     entries = entries.select("digest", "check", "table", bucket)
     sizes = entries.groupBy("bucket").count().where("count > 1")
@@ -113,7 +115,7 @@ def _compare_buckets(
         lookup(entries, sizes, "bucket", "inner")
         .withColumns({"block": salt(blocks, "digest"), "other": every_salt(blocks)})
         .withColumn("tile", tile)
-        .withColumn("group", F.when(F.col("count") > 64, tile).otherwise(F.pmod(tile, F.lit(groups))))
+        .withColumn("group", F.when(F.col("count") > SMALL_BUCKET, tile).otherwise(tile % groups))
         .join(originals, ["digest", "check"])
         .drop("bucket", "count", "label")
     )

@@ -82,8 +82,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
         hidden = _prefix_pairs(join_ids(texts, unsettled, "left_semi"), labels, shingle, bar)
         rest = rest.union(_plausible(hidden, nodes, bar).select("a", "b"))
     bridges = _between_components(confirm(rest), labels).select("label_a", "label_b").toDF("a", "b")
-    members = _labelled(_labelled(members, labels, "original"), _components(bridges), "label_original")
-    component = F.col("label_label_original")
+    members = _labelled(members, labels, "original").withColumnRenamed("label_original", "part")
+    members = _labelled(members, _components(bridges), "part")
+    component = F.col("label_part")
     return members.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -92,7 +93,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     )
 
 
-def _sketch(shingle: int, trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(
+    shingle: int, trees: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A tree's digits below the root are those of the next trees' roots."""
     for batch in small_batches(batches):
         sets = ShingleSets.of(batch["text"], shingle)
@@ -112,7 +115,8 @@ def _sketch(shingle: int, trees: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _plant(nodes: DataFrame) -> DataFrame:
     """The `doc_id` and `path` of the members of every shared `region`, and its size as `crowd`."""
-    leaves = nodes.select("doc_id", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
+    labels = F.inline(F.arrays_zip("regions", "paths")).alias("region", "path")
+    leaves = nodes.select("doc_id", labels)
     shared = leaves.groupBy("region").agg(F.count("*").alias("crowd")).where("crowd > 1")
     return materialize(lookup(leaves, shared, "region", "inner"))
 
@@ -193,7 +197,8 @@ def _components(links: DataFrame) -> DataFrame:
 def _labelled(rows: DataFrame, labels: DataFrame, node: str) -> DataFrame:
     """Add `label_<node>`, the component of the document in the column `node`."""
     label = f"label_{node}"
-    return rows.join(labels.toDF(node, label), node, "left").withColumn(label, F.coalesce(label, node))
+    joined = rows.join(labels.toDF(node, label), node, "left")
+    return joined.withColumn(label, F.coalesce(label, node))
 
 
 def _between_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -246,8 +251,9 @@ def _prefix_pairs(texts: DataFrame, labels: DataFrame, shingle: int, bar: Fracti
     shards = Shards(texts)
     schema = "doc_id long, key long, size long, reach long"
     entries = shards.apply(prefixes, schema, shards.consult(ask, [HOLDERS]))
-    entries = materialize(_labelled(entries, labels, "doc_id").withColumnRenamed("label_doc_id", "label"))
-    # The largest component under a shingle need not meet itself, so only the others look for partners.
+    entries = _labelled(entries, labels, "doc_id").withColumnRenamed("label_doc_id", "label")
+    entries = materialize(entries)
+    # The largest component under a shingle need not meet itself, so only the others seek partners.
     keys = (
         entries.groupBy("key", "label")
         .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))

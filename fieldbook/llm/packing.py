@@ -96,7 +96,7 @@ def pack_documents(
     little-endian unsigned 32-bit integers. Every token is in one piece, and every window but the
     last is full. `mixture` gives sources a target share; the others keep their share of the corpus.
     A source's tokens in a window are within about a `packet` of its target until it runs out, when
-    the others fill its place. The `MAX_QUEUES` largest sources, named ones first, have a queue each.
+    the others fill its place. The `MAX_QUEUES` largest sources, named ones first, get a queue each.
 
     Null and all further sources share one queue. A null or empty text is just the end id. Rows with
     a null or repeated id are packed like others, other columns are ignored, and no documents give
@@ -106,8 +106,9 @@ def pack_documents(
     if packet < 1 or any(share <= 0 for share in mixture.values()):
         raise ValueError("The length, the packet and every share must be positive")
     shared = SharedTokenizer(docs.sparkSession, tokenizer)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
     tokens = materialize(
-        docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(
+        texts.mapInArrow(
             partial(_tokenize, shared, end_id), "doc_id long, source string, size long, ids binary"
         )
     )

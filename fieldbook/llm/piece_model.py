@@ -67,7 +67,8 @@ def load_piece_model(path: str) -> PieceModel:
     )
     ids = list(range(len(library)))
     spelled = [piece.replace(SPACE_MARK, " ") for piece in library.id_to_piece(ids)]
-    scores, byte_ids = np.array(library.get_score(ids), np.float32), np.flatnonzero(library.is_byte(ids))
+    scores = np.array(library.get_score(ids), np.float32)
+    byte_ids = np.flatnonzero(library.is_byte(ids))
     kinds = library.is_control, library.is_unknown, library.is_unused, library.is_byte
     pieces = {spelled[id_]: int(id_) for id_ in np.flatnonzero(~np.any([k(ids) for k in kinds], 0))}
     kind = trainer.get(MODEL_TYPE, UNIGRAM)
@@ -93,7 +94,8 @@ def load_piece_model(path: str) -> PieceModel:
     if kind == BPE:
         score_of = {piece: float(scores[id_]) for piece, id_ in pieces.items()}
         for piece, id_ in pieces.items():
-            steps = [(score, pieces.get(a, -1), pieces.get(b, -1)) for score, a, b in _merges(piece, score_of)]
+            merges = _merges(piece, score_of)
+            steps = [(score, pieces.get(a, -1), pieces.get(b, -1)) for score, a, b in merges]
             timelines[id_, : len(steps)] = steps
             if steps[-1][1] != id_:
                 del matchable[piece]

@@ -23,7 +23,8 @@ PLAIN = r"[a-z\x20\p{Ll}\x09-\x0D\p{Lo}\p{Lm}\p{M}]+"
 RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", "[.,;:!?'\"()¿¡«»‘’“”…–—、。，-]+")
 UNDETERMINED = "und"
 REFERENCES_TYPE = (
-    "map<string, struct<class_shares array<double>, words array<string>, word_shares array<double>>>"
+    "map<string, struct<class_shares array<double>, words array<string>, "
+    "word_shares array<double>>>"
 )
 
 
@@ -146,9 +147,9 @@ def assess(
         by_class = F.when(found.n_chars >= rules.min_class_chars, found.nearest.by_class)
         by_word = F.when(found.n_words >= rules.min_histogram_words, found.nearest.by_word)
         chance = F.lit(rules.chance)
-        diverges = (by_class > rules.max_class_distance**2 + F.try_divide(chance, found.n_chars)) | (
-            by_word > rules.max_word_distance**2 + F.try_divide(chance, found.n_words)
-        )
+        class_limit = rules.max_class_distance**2 + F.try_divide(chance, found.n_chars)
+        word_limit = rules.max_word_distance**2 + F.try_divide(chance, found.n_words)
+        diverges = (by_class > class_limit) | (by_word > word_limit)
         return F.struct(
             found.n_words.alias("n_words"),
             found.word_chars.alias("word_chars"),
@@ -194,7 +195,8 @@ def word_shares(tokens: Column, common: Column) -> Column:
     """The share of each common word among some words, followed by that of all others."""
 
     def shares(hits: Column) -> Column:
-        counts = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
+        others = F.transform(common, lambda _, place: F.size(F.array_remove(hits, place + 1)))
+        counts = F.transform(others, lambda count: F.size(hits) - count)
         counts = F.array_append(counts, F.size(tokens) - F.size(hits))
         return F.transform(counts, lambda count: count / F.greatest(F.size(tokens), F.lit(1)))
 

@@ -51,7 +51,7 @@ def name_runs(symbols: Symbols, doubled: np.ndarray) -> tuple[Symbols, np.ndarra
     """Replace every maximal run by one symbol, and say which symbols are new.
 
     That a run ends is usually plain from the next word alone. Only where that word could continue
-    it, as `doubled` tells for a symbol and its successor, is the whole neighbour part of the context.
+    it, as `doubled` tells for a symbol and its successor, is the whole neighbour in the context.
     """
     names, starts, ends, lows, highs = symbols
     low, high = np.minimum(lows, starts - 1), np.maximum(highs, ends + 1)

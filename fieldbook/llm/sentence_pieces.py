@@ -9,7 +9,6 @@ merging is the one path on which every two adjacent pieces would stay apart, so
 it may follow the piece that ends where it starts. Both give the ids of the SentencePiece library.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -140,7 +139,7 @@ def _segment(model: PieceModel, words: pa.Array) -> pa.Array:
     position = ranges(0, lengths + 1).astype(np.min_scalar_type(lengths.max()))[ends]
     order = np.argsort(position, kind="stable")
 
-    # The piece that ends at each place on the best path to it, where it starts, and the path's score.
+    # For the best path to each place: its last piece, where that starts, and the path's score.
     last, origin = np.full(len(chars), model.unknown), np.full(len(chars), -1)
     best = np.zeros(len(chars), np.float32)
     for first, beyond in pairwise(bounds_of(np.bincount(position))):

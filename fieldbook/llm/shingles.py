@@ -71,6 +71,7 @@ class ShingleSets(NamedTuple):
         for part in slices_by_size(np.diff(self.bounds)[filled], SHINGLES_AT_ONCE):
             rows = filled[part]
             first, last = self.bounds[rows[0]], self.bounds[rows[-1] + 1]
-            values, starts = (self.hashes[first:last] >> 32).astype(np.uint32), self.bounds[rows] - first
+            values = (self.hashes[first:last] >> 32).astype(np.uint32)
+            starts = self.bounds[rows] - first
             least[:, rows] = [np.minimum.reduceat(values * factor, starts) for factor in factors]
         return least.T

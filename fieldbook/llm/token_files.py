@@ -3,7 +3,7 @@
 The files are Parquet with one row per block: its `part`, the `offset` of its first id in that part,
 its `n_tokens` and the `block`. Every block starts with a fresh model, so it can be read alone:
 
-    magic "FBT1" | documents u32 | crc32 of the ids u32 | doc_id i64 each | ids per document u32 each
+    magic "FBT1" | documents u32 | crc32 of the ids u32 | doc_id i64 each | token count u32 each
     | the ids, as `range_coder` writes them | crc32 of all before u32           (all little-endian)
 """
 
