@@ -1,4 +1,9 @@
-"""Local searches over one rep's month and over one district, both bounded by the caller."""
+"""Filling one rep's month by cheapest insertion, while the rep's customers stream past."""
+
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -7,60 +12,117 @@ from fieldbook.kernels.sphere import arc_km, to_space
 
 MISSED_VISIT_COST = 1e6
 IMPROVEMENT_PASSES = 2
-NO_STOP = -1
-
-# When balancing, a kilometre from home counts as this many minutes of every visit, and a customer
-# changes hands only for a gain of at least this share of its own workload.
-MINUTES_PER_KM_FROM_HOME = 2.0
-HANDOVER_COST = 0.1
-
-
-def assign_days(
-    places: np.ndarray,
-    minutes: np.ndarray,
-    visit_counts: np.ndarray,
-    day_count: int,
-    day_minutes: float,
-    minutes_per_km: float,
-    evenness: float,
-) -> list[list[int]]:
-    """[customer, day, position] of each visit that fits, by repeated cheapest insertion.
-
-    `places` are home and then the customers in order of importance. The first pass gives everyone
-    one visit. Each later pass takes one customer at a time out of the month, and puts it back on
-    the evenly spaced days where all its visits together cost least.
+CUSTOMERS_PER_STEP = 128
+HOME = 0
+VISIT = ["customer_key", "day", "position", "leg_km", "arrival_minute"]
+
+
+class Limits(NamedTuple):
+    """What a month can hold, and the weight of spreading the work evenly over its days."""
+
+    day_count: int
+    day_minutes: float
+    minutes_per_km: float
+    evenness: float
+
+
+class Month:
+    """The days of one rep as round trips from home. It holds only the customers it has placed.
+
+    A row of `routes` lists a day's places, and is filled up with home.
     """
-    if not day_count:
-        return []
-    routes = np.full((day_count, int(day_minutes // minutes.min()) + 2), NO_STOP)
-    routes[:, 0] = 0
-    legs, serving = np.zeros(routes.shape), np.zeros(day_count)
-    rhythms = {count: _rhythms(day_count, count) for count in {1, *visit_counts}}
-
-    def set_route(day: int, route: list[int]) -> None:
-        routes[day], legs[day] = NO_STOP, 0
-        routes[day, : len(route)] = route
-        legs[day, 1 : len(route)] = arc_km(places[:, route[:-1]], places[:, route[1:]])
-        serving[day] = sum(minutes[place - 1] for place in route[1:])
-
-    for counts in [np.minimum(visit_counts, 1)] + [visit_counts] * IMPROVEMENT_PASSES:
-        for place, count in enumerate(counts, 1):
-            for day in np.nonzero(routes == place)[0]:
-                set_route(day, [p for p in routes[day].tolist() if p not in (place, NO_STOP)])
-            km = np.append(arc_km(places[:, place], places), 0)[routes]
-            detours = np.where(routes == NO_STOP, np.inf, km)[:, :-1] + (km - legs)[:, 1:]
-            driving = detours.min(axis=1) * minutes_per_km
-            load = serving + legs.sum(axis=1) * minutes_per_km
-            fits = load + driving + minutes[place - 1] <= day_minutes
-            day_costs = driving + evenness * load
-            costs = np.where(rhythms[count] & fits, day_costs, MISSED_VISIT_COST)
-            best = costs[costs.min(axis=2).sum(axis=1).argmin()]
-            for day in best.argmin(axis=1)[best.min(axis=1) < MISSED_VISIT_COST]:
-                route = [p for p in routes[day].tolist() if p != NO_STOP]
-                route.insert(detours[day].argmin() + 1, place)
-                set_route(day, route)
-    days, positions = np.nonzero(routes > 0)
-    return np.column_stack([routes[days, positions] - 1, days, positions]).tolist()
+
+    def __init__(self, home: np.ndarray, limits: Limits) -> None:
+        self.limits = limits
+        self.places, self.keys, self.minutes, self.due = home[:, None], [None], [0], [0]
+        self.routes = np.full((limits.day_count, 2), HOME)
+        self.legs, self.loads = np.zeros((limits.day_count, 1)), np.zeros(limits.day_count)
+
+    def offer(self, customers: pd.DataFrame) -> None:
+        """Give each customer in turn one visit, if it fits.
+
+        Filling a day never makes room in it, so those that do not fit now are passed over together.
+        """
+        points = to_space(customers["lat"].to_numpy(), customers["lon"].to_numpy())
+        keys, minutes, due = (customers[x].to_numpy() for x in ("customer_key", "minutes", "due"))
+        driving = self._detours(points[:, :, None]).min(axis=2)
+        fitting = (self.loads + driving).min(axis=1) + minutes <= self.limits.day_minutes
+        for row in np.flatnonzero(fitting):
+            if visits := self._best_visits(points[:, row], minutes[row], 1):
+                self.places = np.column_stack([self.places, points[:, row]])
+                self.keys.append(keys[row])
+                self.minutes.append(minutes[row])
+                self.due.append(due[row])
+                self._insert(len(self.keys) - 1, visits)
+
+    def improve(self) -> None:
+        """Take out one customer at a time, and put all its visits back where they cost least."""
+        for place in range(1, len(self.keys)):
+            for day in np.nonzero(self.routes == place)[0]:
+                self._set_day(day, [stop for stop in self._stops(day) if stop != place])
+            visits = self._best_visits(self.places[:, place], self.minutes[place], self.due[place])
+            self._insert(place, visits)
+
+    def visits(self) -> Iterator[tuple]:
+        """Every planned visit, with the fields of `VISIT`."""
+        for day, legs in enumerate(self.legs):
+            clock = 0.0
+            for position, (place, km) in enumerate(zip(self._stops(day), legs), 1):
+                clock += km * self.limits.minutes_per_km
+                yield self.keys[place], day, position, km, clock
+                clock += self.minutes[place]
+
+    def _stops(self, day: int) -> list[int]:
+        return [place for place in self.routes[day].tolist() if place != HOME]
+
+    def _detours(self, points: np.ndarray) -> np.ndarray:
+        """The minutes of driving that a point adds after each place of each day."""
+        km = arc_km(points, self.places)[..., self.routes]
+        detours = (km[..., :-1] + km[..., 1:] - self.legs) * self.limits.minutes_per_km
+        detours[..., 1:] += np.where(self.routes[:, 1:-1] == HOME, np.inf, 0)
+        return detours
+
+    def _best_visits(self, point: np.ndarray, minutes: float, count: int) -> list[tuple[int, int]]:
+        """The day and index of as many evenly spaced visits as fit, at the least cost."""
+        detours = self._detours(point)
+        driving = detours.min(axis=1)
+        fits = self.loads + driving + minutes <= self.limits.day_minutes
+        allowed = _rhythms(self.limits.day_count, count) & fits
+        costs = np.where(allowed, driving + self.limits.evenness * self.loads, MISSED_VISIT_COST)
+        best = costs[costs.min(axis=2).sum(axis=1).argmin()]
+        days = best.argmin(axis=1)[best.min(axis=1) < MISSED_VISIT_COST]
+        return [(day, detours[day].argmin()) for day in days]
+
+    def _insert(self, place: int, visits: list[tuple[int, int]]) -> None:
+        for day, index in visits:
+            stops = self._stops(day)
+            self._set_day(day, [*stops[:index], place, *stops[index:]])
+
+    def _set_day(self, day: int, stops: list[int]) -> None:
+        if len(stops) == self.legs.shape[1]:
+            self.routes, self.legs = (np.pad(x, [(0, 0), (0, 1)]) for x in (self.routes, self.legs))
+        route = self.routes[day]
+        route[:], route[1 : len(stops) + 1] = HOME, stops
+        self.legs[day] = arc_km(self.places[:, route[:-1]], self.places[:, route[1:]])
+        driving = self.legs[day].sum() * self.limits.minutes_per_km
+        self.loads[day] = driving + sum(self.minutes[place] for place in stops)
+
+
+def plan_months(batches: Iterator[pd.DataFrame], limits: Limits) -> Iterator[pd.DataFrame]:
+    """The visits of every rep, from customers sorted by rep and then by importance.
+
+    Everyone is offered one visit before anyone gets a second.
+    """
+    parts = (part for batch in batches for part in batch.groupby("rep_id", sort=False))
+    for _, own in groupby(parts, itemgetter(0)):
+        month = None
+        for _, customers in own:
+            month = month or Month(to_space(*customers[["home_lat", "home_lon"]].iloc[0]), limits)
+            for first in range(0, len(customers), CUSTOMERS_PER_STEP):
+                month.offer(customers.iloc[first : first + CUSTOMERS_PER_STEP])
+        for _ in range(IMPROVEMENT_PASSES):
+            month.improve()
+        yield pd.DataFrame(month.visits(), columns=VISIT)
 
 
 def _rhythms(day_count: int, visit_count: int) -> np.ndarray:
@@ -69,41 +131,3 @@ def _rhythms(day_count: int, visit_count: int) -> np.ndarray:
     ideal = days[:, None] + spacing * np.arange(visit_count)
     offset = (days - ideal[..., None]) % day_count
     return np.minimum(offset, day_count - offset) <= spacing / 4
-
-
-def balance_district(parcels: pd.DataFrame, reach_km: float) -> pd.DataFrame:
-    """The parcels with a new `rep_id` each, after handing them over until no single move helps.
-
-    The cost is the sum of the reps' squared workloads and revenues, both relative to the district's
-    mean, plus the travel. It falls with every move, so the search ends. No rep loses everything.
-    """
-    parcels = parcels.sort_values(["old_rep_id", "parcel"], ignore_index=True)
-    reps, first_row, owner = np.unique(parcels["rep_id"], return_index=True, return_inverse=True)
-    homes = to_space(*parcels.loc[first_row, ["home_lat", "home_lon"]].to_numpy().T)
-    km = arc_km(to_space(*parcels[["lat", "lon"]].to_numpy().T)[:, :, None], homes[:, None])
-
-    sizes = parcels[["workload_minutes", "revenue"]].to_numpy(float)
-    # No move can even out an account worth more than a typical territory, so it counts as half one.
-    typical_revenue = np.median(np.bincount(owner, sizes[:, 1]))
-    sizes[:, 1] = np.minimum(sizes[:, 1], typical_revenue / 2)
-    means = np.maximum(sizes.sum(axis=0) / len(reps), 1)
-    sizes /= means
-    unchanged = parcels["old_rep_id"].to_numpy()[:, None] == reps
-    fixed = parcels[["visits"]].to_numpy() * km * MINUTES_PER_KM_FROM_HOME / means[0]
-    fixed += np.where(unchanged, 0, np.where(km <= reach_km, HANDOVER_COST * sizes[:, :1], np.inf))
-
-    loads = np.column_stack([np.bincount(owner, size) for size in sizes.T])
-    held = np.bincount(owner)
-    settled = False
-    while not settled:
-        settled = True
-        for parcel, size in enumerate(sizes):
-            old = owner[parcel]
-            loads[old] -= size
-            cost = 2 * loads @ size + fixed[parcel]
-            new = cost.argmin()
-            if held[old] > 1 and cost[new] < cost[old] - 1e-9:
-                owner[parcel], settled = new, False
-                held[[old, new]] += [-1, 1]
-            loads[owner[parcel]] += size
-    return parcels.assign(rep_id=reps[owner])

@@ -1,69 +1,89 @@
 """Evening out the reps' workload and revenue by handing customers to neighbouring reps.
 
-Reps are lined up along a curve that keeps neighbours together, and cut into districts that are
-balanced in parallel. A second pass shifts the cuts by half a district, so that no border is final.
-Customers move in parcels: singly for an ordinary rep, and in compact groups for a very large one.
-That bounds a district's rows whatever the reps own.
+A grid join finds every rep within reach of each customer. Customers are then cut into blocks of a
+fixed size, which hand them over one by one and in parallel, round after round, until no move gains.
+Blocks only share out the work: a customer can go to any rep within reach, whichever block it is in.
 """
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fieldbook.functions.geo import distance_km, z_order
-from fieldbook.kernels.planning import balance_district
+from fieldbook.functions.geo import cells_around, distance_km, grid_cell, in_space, z_order
+from fieldbook.kernels.balancing import balance_block, single_moves
 from fieldbook.operators.month_plan import VisitPolicy
-from fieldbook.operators.skew import lookup, number_rows, spread
+from fieldbook.operators.skew import join_many_to_many, lookup, number_rows, spread
 from fieldbook.operators.territory import with_home
 from fieldbook.sources.workspace import materialize
 
-REPS_PER_DISTRICT = 96
-PARCELS_PER_REP = 256
-PARCEL = ["old_rep_id", "parcel"]
+CUSTOMERS_PER_BLOCK = 10_000
+# A kilometre from home counts as this many minutes of every visit, and a customer changes hands
+# only for a gain of at least this share of its own workload.
+MINUTES_PER_KM_FROM_HOME = 2.0
+HANDOVER_COST = 0.1
 
 
 def rebalance_territories(
-    timed: DataFrame, homes: DataFrame, policy: VisitPolicy, reach_km: float
+    timed: DataFrame,
+    homes: DataFrame,
+    policy: VisitPolicy,
+    reach_km: float,
+    block_size: int = CUSTOMERS_PER_BLOCK,
 ) -> DataFrame:
     """Every customer with its old and its proposed owner, and its distance from their homes.
 
     `timed` holds the stop candidates with their `service_minutes`. A customer goes only to a rep
-    who lives within `reach_km` of it, and one with an impossible position stays where it is.
+    who lives within `reach_km` of it. One with an impossible position stays, and counts in its
+    owner's load. No rep loses everything.
     """
-    sizes = timed.groupBy("rep_id").agg(F.count("*").alias("owned"))
     customers = materialize(
-        number_rows(timed, ["rep_id"], [z_order(), "customer_key"], "place")
-        .transform(lookup, sizes, "rep_id", "inner")
-        .withColumn("parcel", F.expr(f"(place - 1) * {PARCELS_PER_REP} div owned"))
+        number_rows(timed, [], [z_order(), "customer_key"], "place")
         .withColumn("visits", policy.visits_due())
         .withColumn("workload_minutes", F.col("visits") * F.col("service_minutes"))
+        .withColumn("revenue", F.greatest("monthly_revenue", F.lit(0)))
         .withColumn("old_rep_id", F.col("rep_id"))
     )
-    parcels = (
-        customers.where("in_range")
-        .groupBy(*PARCEL, "rep_id")
-        .agg(
-            *[_repeatable_mean(axis).alias(axis) for axis in ("lat", "lon")],
-            F.sum("visits").alias("visits"),
-            F.sum("workload_minutes").alias("workload_minutes"),
-            F.sum(F.greatest("monthly_revenue", F.lit(0))).alias("revenue"),
+    reps = F.greatest(F.count_distinct("rep_id"), F.lit(1))
+    totals = [F.greatest(F.sum(name) / reps, F.lit(1)) for name in ("workload_minutes", "revenue")]
+    mean_work, mean_revenue = customers.agg(*totals).first()
+    moving = F.when(F.col("rep_id") != F.col("old_rep_id"), HANDOVER_COST).otherwise(0)
+    travel = F.col("visits") * _from_home() * MINUTES_PER_KM_FROM_HOME
+    options = materialize(
+        _options(customers.where("in_range"), homes, reach_km).select(
+            "place",
+            F.expr(f"(place - 1) div {block_size}").alias("block"),
+            "rep_id",
+            (F.col("workload_minutes") / mean_work).alias("work"),
+            (F.col("revenue") / mean_revenue).alias("revenue"),
+            ((travel + moving * F.col("workload_minutes")) / mean_work).alias("fixed_cost"),
         )
     )
-    lined_up = materialize(
-        number_rows(homes, [], [z_order("home_lat", "home_lon"), "rep_id"], "place")
-    )
-    for shift in (0, REPS_PER_DISTRICT // 2):
-        district = F.floor((F.col("place") - 1 + shift) / REPS_PER_DISTRICT)
-        parcels = _balance(parcels, lined_up.withColumn("district", district), reach_km)
+    sharing = options.groupBy("rep_id").agg(F.count_distinct("block").alias("sharing"))
+    owners = customers.select("place", "workload_minutes", "revenue", "rep_id")
+    while True:
+        loads = owners.groupBy("rep_id").agg(
+            (F.sum("workload_minutes") / mean_work).alias("work_load"),
+            (F.sum("revenue") / mean_revenue).alias("revenue_load"),
+            F.count("*").alias("owned"),
+        )
+        blocks = (
+            options.join(owners.select("place", F.col("rep_id").alias("owner")), "place")
+            .transform(lookup, sharing.join(loads, "rep_id", "left").fillna(0), "rep_id", "inner")
+            .transform(spread, "block")
+            .groupBy("block")
+        )
+        moves = materialize(blocks.applyInPandas(balance_block, "place long, owner string"))
+        if moves.isEmpty() and (moves := _separate_moves(blocks)).isEmpty():
+            break
+        moved = owners.join(moves, "place", "left")
+        moved = moved.withColumn("rep_id", F.coalesce("owner", "rep_id"))
+        owners = materialize(moved.drop("owner"))
 
-    from_home = F.when(F.col("in_range"), distance_km("home_lat", "home_lon", "lat", "lon"))
     return (
-        with_home(customers, lined_up)
-        .withColumn("old_km", from_home)
+        with_home(customers, homes)
+        .withColumn("old_km", _from_home())
         .drop("rep_id", "home_lat", "home_lon")
-        .join(parcels.select(*PARCEL, "rep_id"), PARCEL, "left")
-        .withColumn("rep_id", F.coalesce(F.when(F.col("in_range"), F.col("rep_id")), "old_rep_id"))
-        .transform(with_home, lined_up)
+        .join(owners.select("place", "rep_id"), "place")
+        .transform(with_home, homes)
         .select(
             "customer_key",
             "old_rep_id",
@@ -72,7 +92,7 @@ def rebalance_territories(
             "workload_minutes",
             "monthly_revenue",
             "old_km",
-            from_home.alias("new_km"),
+            _from_home().alias("new_km"),
         )
     )
 
@@ -99,16 +119,34 @@ def territory_balance(proposal: DataFrame) -> DataFrame:
     )
 
 
-def _repeatable_mean(degrees: str) -> Column:
-    """A mean taken in decimals, so that the order of the rows cannot tip a close decision."""
-    return F.avg(F.col(degrees).cast("decimal(12,8)")).cast("double")
+def _separate_moves(blocks: GroupedData) -> DataFrame:
+    """Moves that blocks were too cautious to make, each the best of both of its reps."""
+    schema = "place long, owner string, rep_id string, gain double"
+    move = F.struct("gain", "place", F.col("rep_id").alias("owner"))
+    return materialize(
+        blocks.applyInPandas(single_moves, schema)
+        .select(F.explode(F.array("owner", "rep_id")).alias("rep"), move.alias("move"))
+        .groupBy("rep")
+        .agg(F.max("move").alias("move"))
+        .groupBy("move.place", "move.owner")
+        .count()
+        .where("count = 2")
+        .drop("count")
+    )
 
 
-def _balance(parcels: DataFrame, districts: DataFrame, reach_km: float) -> DataFrame:
-    columns = parcels.columns
+def _from_home() -> Column:
+    return F.when(F.col("in_range"), distance_km("home_lat", "home_lon", "lat", "lon"))
 
-    def balance(district: pd.DataFrame) -> pd.DataFrame:
-        return balance_district(district, reach_km)[columns]
 
-    grouped = spread(parcels.join(districts, "rep_id"), "district").groupBy("district")
-    return grouped.applyInPandas(balance, parcels.schema)
+def _options(customers: DataFrame, homes: DataFrame, reach_km: float) -> DataFrame:
+    """Each customer once with its own rep, and once with every other who lives within reach."""
+    side, homes = 2 * reach_km + 1, homes.select("rep_id", "home_lat", "home_lon")
+    around = F.explode(cells_around(in_space("home_lat", "home_lon"), side))
+    near = join_many_to_many(
+        customers.drop("rep_id").withColumn("cell", grid_cell(in_space(), side)),
+        homes.withColumn("cell", around),
+        ["cell"],
+    )
+    others = near.where((_from_home() <= reach_km) & (F.col("rep_id") != F.col("old_rep_id")))
+    return with_home(customers, homes).unionByName(others.drop("cell"))

@@ -1,24 +1,21 @@
 """Planning every rep's month automatically.
 
-Filling days is sequential within a rep, but a month has room for only so many visits. Spark first
-picks that many customers per rep with a distributed top-k. Only those are gathered, and all the
-others are reported as not planned.
+Filling days is sequential within a rep. Spark sorts each rep's customers and streams them past the
+month, which holds only those that found room.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import distance_km
-from fieldbook.kernels.planning import assign_days
-from fieldbook.kernels.sphere import to_space
+from fieldbook.kernels.planning import Limits, plan_months
 from fieldbook.operators.centres import base_points
 from fieldbook.operators.routes import STOP_DETAILS
-from fieldbook.operators.sequencing import shorten_routes
 from fieldbook.operators.skew import lookup, spread, top_per_group
 from fieldbook.operators.territory import rep_homes, with_home
 from fieldbook.operators.workdays import day_array
@@ -63,7 +60,8 @@ def draft_month_plan(timed: DataFrame, days: Sequence[date], budget_minutes: int
     """Fill each rep's working days in turn, city by city, up to a daily budget of service time.
 
     `timed` holds the stop candidates with their `service_minutes`. Travel does not count. Those for
-    whom the days run out keep a null `route_date` and `position`.
+    whom the days run out keep a null `route_date` and `position`. As filling is strictly in order,
+    nobody behind the most visits that a month could hold can get a day.
     """
 
     def place(slots: Column, minutes: Column) -> Column:
@@ -101,32 +99,20 @@ def automatic_month_plan(
 ) -> DataFrame:
     """One row for every visit that the policy calls for, on a short route where it fits.
 
-    No day exceeds the policy's minutes of service and driving. `arrival_minute` counts from leaving
-    home. A visit's `status` is 'planned', or else says why not: 'bad_position', 'too_far' to serve
-    in one day, or 'no_room' left around the time it is due.
+    No day exceeds the policy's minutes of service and driving, the drive home included.
+    `arrival_minute` counts from leaving home. A visit's `status` is 'planned', or else says why
+    not: 'bad_position', 'too_far' to serve in one day, or 'no_room' left around the time it is due.
     """
-    from_home = distance_km("home_lat", "home_lon", "lat", "lon") * policy.minutes_per_km
+    round_trip = 2 * distance_km("home_lat", "home_lon", "lat", "lon") * policy.minutes_per_km
     obstacle = F.when(~F.col("in_range"), "bad_position").when(
-        from_home + F.col("service_minutes") > policy.day_minutes, "too_far"
+        round_trip + F.col("service_minutes") > policy.day_minutes, "too_far"
     )
     customers = materialize(
         with_home(timed, homes)
         .withColumns({"due": policy.visits_due(), "obstacle": obstacle})
         .where(F.col("due") > 0)
     )
-    assigned = materialize(_assign_days(customers.where(F.isnull("obstacle")), days, policy))
-    visit = [*DAY, "stop_no"]
-    elapsed = F.sum(F.col("leg_km") * policy.minutes_per_km + F.col("service_minutes")).over(
-        Window.partitionBy(*DAY).orderBy("position")
-    )
-    in_sequence = Window.partitionBy("customer_key").orderBy("route_date")
-    routed = (
-        shorten_routes(assigned, homes)
-        .join(assigned.select(*visit, "service_minutes"), visit)
-        .withColumn("arrival_minute", elapsed - F.col("service_minutes"))
-        .withColumn("visit_no", F.row_number().over(in_sequence))
-        .select("customer_key", "visit_no", "route_date", "position", "leg_km", "arrival_minute")
-    )
+    routed = _assign_days(customers.where(F.isnull("obstacle")), days, policy)
     status = F.coalesce("obstacle", F.when(F.isnull("route_date"), "no_room"), F.lit("planned"))
     return (
         customers.withColumn("visit_no", F.explode(F.sequence(F.lit(1), "due")))
@@ -155,29 +141,24 @@ def _slot(day: Column, position: Column, used: Column) -> Column:
 
 
 def _assign_days(customers: DataFrame, days: Sequence[date], policy: VisitPolicy) -> DataFrame:
-    """The visits that fit, as stops in the order in which they were inserted into their days."""
-    limits = (len(days), policy.day_minutes, policy.minutes_per_km, policy.evenness)
-
-    @F.pandas_udf("array<array<int>>")
-    def plan(lats: pd.Series, lons: pd.Series, minutes: pd.Series, due: pd.Series) -> pd.Series:
-        reps = zip(map(to_space, lats, lons), minutes, due)
-        return pd.Series([assign_days(*rep, *limits) for rep in reps])
-
-    importance = [F.desc("due"), F.desc("monthly_revenue"), "customer_key"]
-    details = ["customer_key", "lat", "lon", "service_minutes"]
-    places = [F.array_prepend(f"queue.{axis}", F.col(f"home_{axis}")) for axis in ("lat", "lon")]
-    customer, day, position = (F.col("visit")[index] for index in range(3))
-    room = _most_visits(days, policy.day_minutes)
+    """The visits that fit, each with its day, its place in it and the leg that leads there."""
+    limits = Limits(len(days), policy.day_minutes, policy.minutes_per_km, policy.evenness)
+    places = ["lat", "lon", "home_lat", "home_lon"]
+    in_sequence = Window.partitionBy("customer_key").orderBy("day")
     return (
-        top_per_group(customers, ["rep_id"], importance, room, "turn")
-        .groupBy("rep_id", "home_lat", "home_lon")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "due", *details))).alias("queue"))
-        .transform(spread, F.xxhash64("rep_id"))
-        .withColumn("visit", F.explode(plan(*places, "queue.service_minutes", "queue.due")))
+        spread(customers.where(F.lit(len(days) > 0)), "rep_id")
+        .sortWithinPartitions("rep_id", F.desc("due"), F.desc("monthly_revenue"), "customer_key")
+        .select("rep_id", "customer_key", "due", F.col("service_minutes").alias("minutes"), *places)
+        .mapInPandas(
+            partial(plan_months, limits=limits),
+            "customer_key string, day int, position int, leg_km double, arrival_minute double",
+        )
         .select(
-            "rep_id",
-            F.get(day_array(days), day).alias("route_date"),
-            position.alias("stop_no"),
-            *[F.get("queue", customer)[name].alias(name) for name in details],
+            "customer_key",
+            F.row_number().over(in_sequence).alias("visit_no"),
+            F.get(day_array(days), "day").alias("route_date"),
+            "position",
+            "leg_km",
+            "arrival_minute",
         )
     )
