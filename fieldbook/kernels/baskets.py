@@ -9,17 +9,29 @@ import pandas as pd
 import pyarrow as pa
 
 ROWS_PER_STEP = 256
+BASKET_BYTES_AT_ONCE = 4 << 20
+SCORE_DECIMALS = 4
 
 
-def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The upper triangle of the co-occurrence matrix of some baskets, one sparse row at a time.
+def count_partners(
+    batches: Iterator[pa.RecordBatch], bytes_at_once: int = BASKET_BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """Parts of the upper triangle of the co-occurrence matrix of some baskets, as sparse rows.
 
     Each `basket` must be sorted. A row names a product `a`, its `partners` and their `counts`.
+    A bounded number of baskets is counted at a time, so a product may get several rows.
     """
-    chunks = [batch["basket"] for batch in batches]
-    if not chunks:
-        return
-    baskets = pa.concat_arrays(chunks)
+    held = []
+    for batch in batches:
+        held.append(batch["basket"])
+        if sum(baskets.nbytes for baskets in held) >= bytes_at_once:
+            yield from _partner_rows(pa.concat_arrays(held))
+            held = []
+    if held:
+        yield from _partner_rows(pa.concat_arrays(held))
+
+
+def _partner_rows(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
     products, entries = np.unique(baskets.flatten(), return_inverse=True)
     sizes = np.asarray(baskets.value_lengths())
     basket_end = np.repeat(sizes.cumsum(), sizes)
@@ -67,3 +79,30 @@ def minhash_bands(sets: pd.Series, band_count: int, band_size: int) -> pd.Series
         for band in multipliers
     ]
     return pd.Series(list(np.column_stack(keys).view(np.int64)))
+
+
+def best_new_products(users: pd.DataFrame, items: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each user's best `count` items not `bought`, by 'factors' and by 'popularity'.
+
+    Scores are rounded, so that ties go to the smaller item and not to rounding noise.
+    """
+    items = items.sort_values("item")
+    codes, parts = items["item"].to_numpy(), []
+    for first in range(0, len(users) if len(items) else 0, ROWS_PER_STEP):
+        step = users.iloc[first : first + ROWS_PER_STEP]
+        barred = np.zeros((len(step), len(items)))
+        for row, bought in zip(barred, step["bought"]):
+            row[codes.searchsorted([] if bought is None else bought)] = -np.inf
+        affinity = np.stack(step["features"]).astype(float) @ np.stack(items["features"]).T
+        methods = {"factors": affinity.round(SCORE_DECIMALS), "popularity": items["buyers"].values}
+        for method, scores in methods.items():
+            scores = scores + barred
+            best = np.argsort(-scores, kind="stable")[:, :count]
+            found = {
+                "user": step["user"].to_numpy().repeat(best.shape[1]),
+                "method": method,
+                "item": codes[best].ravel(),
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+            parts.append(pd.DataFrame(found)[found["score"] > -np.inf])
+    return pd.concat(parts) if parts else pd.DataFrame()

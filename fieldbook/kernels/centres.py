@@ -4,31 +4,17 @@ import numpy as np
 
 from fieldbook.kernels.sphere import EARTH_RADIUS_KM, arc_km, to_degrees, to_space
 
-MAX_STEPS = 10_000
-
 # The median's mean distance is found to within about twice this.
 PRECISION_KM = 1e-3
 QUARTER_TURN_KM = EARTH_RADIUS_KM * np.pi / 2
 STEP_FRACTIONS = 0.5 ** np.arange(28)
-TRIED_POINTS = 512
-RESTARTS = 24
-
-
-def spread_seeds(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` different rows of `points`, by k-means++ with a fixed seed."""
-    random = np.random.default_rng(0)
-    seeds, odds, gaps = [], weights, np.inf
-    while len(seeds) < count and odds.any():
-        seeds.append(points[random.choice(len(points), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, ((points - seeds[-1]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    return np.array(seeds)
+SEARCH_DEGREES = 20
 
 
 def settle_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move centres in the plane until each is the mean of its nearest points (Lloyd, 1982)."""
     groups = None
-    for _ in range(MAX_STEPS):
+    while True:
         gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
         nearest = gaps.argmin(axis=1)
         if np.array_equal(nearest, groups):
@@ -47,7 +33,8 @@ def spherical_median(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> n
     """The latitude and longitude with the least mean great-circle distance to the points.
 
     The mean distance has a single valley while all points are within a quarter turn. Only where
-    that cannot be shown is the globe searched for other valleys.
+    that cannot be shown is the globe searched for other valleys, from a lattice and from
+    every occupied square degree.
     """
     points, shares = to_space(lat, lon), weights / weights.sum()
 
@@ -56,16 +43,22 @@ def spherical_median(lat: np.ndarray, lon: np.ndarray, weights: np.ndarray) -> n
 
     best = _descend(to_space(lat @ shares, lon @ shares), points, shares)
     if arc_km(best, points).max() + 2 * mean_km(best) > QUARTER_TURN_KM:
-        lattice = to_space(*np.meshgrid(np.arange(-85, 90, 10), np.arange(0, 360, 10)))
-        own = points[:, :: 1 + len(shares) // TRIED_POINTS]
-        starts = sorted([*lattice.reshape(3, -1).T, *own.T], key=mean_km)[:RESTARTS]
-        best = min([best, *(_descend(start, points, shares) for start in starts)], key=mean_km)
+        step = SEARCH_DEGREES
+        grid = np.meshgrid(np.arange(step / 2 - 90, 90, step), np.arange(0, 360, step))
+        heaviest = np.argsort(-shares, kind="stable")
+        occupied = np.unique(np.floor([lat, lon])[:, heaviest], axis=1, return_index=True)[1]
+        starts = [*to_space(*grid).reshape(3, -1).T, *points.T[heaviest[occupied]]]
+        for start in sorted(starts, key=mean_km):
+            # A valley floor is level, so a start within a step of it is only slightly worse.
+            if mean_km(start) > mean_km(best) + EARTH_RADIUS_KM * np.radians(step) ** 2 / 2:
+                break
+            best = min(best, _descend(start, points, shares), key=mean_km)
     return to_degrees(best)
 
 
 def _descend(place: np.ndarray, points: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Newton's method with a line search, on distances smoothed near zero to remove the kinks."""
-    for _ in range(MAX_STEPS):
+    while True:
         km = arc_km(place, points)
         soft_km = np.hypot(km, PRECISION_KM)
         cost = soft_km @ shares

@@ -14,29 +14,28 @@ from fieldbook.kernels.sphere import TIE_KM, arc_km, chord_km, to_space
 # A reversal that saves less than this is not worth making.
 MIN_SAVING_KM = 1e-4
 DISTANCES_PER_STEP = 30_000
-LONG_DAY = 100
 
 
 def reorder_days(
     lats: pd.Series, lons: pd.Series, method: Callable[[np.ndarray], np.ndarray]
 ) -> pd.DataFrame:
-    """For each day: its stops' indexes in the order of `method`, the legs, and both lengths."""
-    parts = []
-    for index in lats.groupby(lats.map(len)).groups.values():
-        paths = to_space(np.stack(lats[index]), np.stack(lons[index]))
-        if paths.shape[2] <= LONG_DAY:
-            order = method(paths)
-        else:
-            order = np.stack([_by_distinct_places(path, method) for path in paths.swapaxes(0, 1)])
-        legs = _legs(_arranged(paths, order))
-        columns = {
-            "order": list(order[:, 1:]),
-            "legs": list(legs),
-            "stored_km": _legs(paths).sum(axis=1),
-            "new_km": legs.sum(axis=1),
-        }
-        parts.append(pd.DataFrame(columns, index))
-    return pd.concat(parts).sort_index()
+    """For each day: its stops' indexes in the order of `method`, the legs, and both lengths.
+
+    The method orders a day's different places, and all stops at a place are made on reaching it.
+    """
+    days = [pd.factorize(lat[1:] + 1j * lon[1:]) for lat, lon in zip(lats, lons)]
+    homes = np.array([lat[0] + 1j * lon[0] for lat, lon in zip(lats, lons)])
+    sizes, results = np.array([len(places) for _, places in days]), [None] * len(days)
+    for size in np.unique(sizes):
+        index = np.flatnonzero(sizes == size)
+        places = np.column_stack([homes[index], [days[day][1] for day in index]])
+        paths = to_space(places.real, places.imag)
+        for day, path, turns in zip(index, paths.swapaxes(0, 1), method(paths).argsort(axis=1)):
+            stored = np.append(0, days[day][0] + 1)
+            order = np.argsort(turns[stored], kind="stable")
+            before, legs = _legs(path[:, [stored, stored[order]]])
+            results[day] = order[1:].astype(np.int32), legs, before.sum(), legs.sum()
+    return pd.DataFrame(results, columns=["order", "legs", "stored_km", "new_km"])
 
 
 def nearest_first(paths: np.ndarray) -> np.ndarray:
@@ -69,15 +68,6 @@ def two_opt(paths: np.ndarray) -> np.ndarray:
     return order
 
 
-def _by_distinct_places(path: np.ndarray, method: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Order one day's different places, and make all the stops at a place when it is reached."""
-    _, first, place = np.unique(path[:, 1:], axis=1, return_index=True, return_inverse=True)
-    leaders = np.append(0, np.sort(first) + 1)
-    turn = np.zeros(path.shape[1], dtype=int)
-    turn[leaders[method(path[:, None, leaders])[0]]] = np.arange(len(leaders))
-    return np.append(0, np.argsort(turn[first[place] + 1], kind="stable") + 1).astype(np.int32)
-
-
 def _reversal_sweep(paths: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each place in turn, reverse the best run that starts there.
 

@@ -14,6 +14,7 @@ from fieldbook.sources.workspace import materialize
 
 # The chance of missing a pair of customers right at the threshold. It falls fast above it.
 MISS_RATE = 0.015
+BAND_HIT_RATE = 1 / 16
 
 
 def product_pairs(invoiced: DataFrame, min_orders: int) -> DataFrame:
@@ -107,9 +108,10 @@ def similar_customers(invoiced: DataFrame, min_similarity: float, min_products:
 def _candidate_pairs(ranges: DataFrame, min_similarity: float) -> DataFrame:
     """The ranges `a` and `b` that share a band and are close enough in size to be similar.
 
-    Bands get longer with the number of ranges, so that chance meetings per range stay few.
+    The bands depend on the threshold alone, so whether a pair is found never depends on the other
+    customers. They are as long as lets a pair at the threshold agree on `BAND_HIT_RATE` of them.
     """
-    band_size = max(4, math.ceil(math.log(max(ranges.count(), 1), 20)))
+    band_size = max(1, round(math.log(BAND_HIT_RATE, min(min_similarity, 0.9))))
     band_count = math.ceil(-math.log(MISS_RATE) / min_similarity**band_size)
 
     @F.pandas_udf("array<long>")

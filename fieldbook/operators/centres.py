@@ -1,29 +1,27 @@
 """The centres of each rep's customers: one base point, or one centre per weekday.
 
-A rep of ordinary size is solved exactly inside one task. A larger one never reaches a task whole.
-Spark condenses its customers into a bounded number of weighted points, shaped so that little is
-lost around the current answer; a task solves those, and this repeats until the answer holds for
-the customers themselves.
+No rep reaches a task whole. Spark condenses each rep's customers into a bounded number of weighted
+points, shaped so that little is lost around the current answer; a task solves those, and this
+repeats for a rep until the answer holds for the customers themselves.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import bearing, distance_km
-from fieldbook.kernels.centres import PRECISION_KM, settle_means, spherical_median, spread_seeds
-from fieldbook.operators.skew import lookup, spread, top_per_group
+from fieldbook.kernels.centres import PRECISION_KM, settle_means, spherical_median
+from fieldbook.operators.skew import lookup, salt, spread
 from fieldbook.sources.workspace import materialize
 
-MAX_CUSTOMERS_PER_TASK = 50_000
-MAX_PASSES = 100
-SEED_POINTS = 1_000
 # Centres that move less than this many degrees in a pass are at rest.
 AT_REST = 1e-10
 
 
-def base_points(candidates: DataFrame, max_per_task: int = MAX_CUSTOMERS_PER_TASK) -> DataFrame:
+def base_points(candidates: DataFrame) -> DataFrame:
     """Each rep's centroid and base point, with the customers' mean distance to each.
 
     The base point has the least mean distance. Unlike the centroid, it is hardly moved by a few
@@ -35,12 +33,8 @@ def base_points(candidates: DataFrame, max_per_task: int = MAX_CUSTOMERS_PER_TAS
         F.avg("lat").alias("centroid_lat"),
         F.avg("lon").alias("centroid_lon"),
     )
-    ordinary, large = _split_by_size(customers, max_per_task)
-    bases = _gather(ordinary).select("rep_id", _median().alias("base"))
-    if large is not None:
-        start = centroids.where(F.col("customer_count") > max_per_task)
-        start = start.select("rep_id", F.array("centroid_lat", "centroid_lon").alias("base"))
-        bases = bases.unionByName(_refine_bases(large, start))
+    start = centroids.select("rep_id", F.array("centroid_lat", "centroid_lon").alias("base"))
+    bases = _refine_bases(customers, start)
     points = centroids.join(bases, "rep_id").withColumns(
         {"base_lat": F.col("base")[0], "base_lon": F.col("base")[1]}
     )
@@ -56,9 +50,7 @@ def base_points(candidates: DataFrame, max_per_task: int = MAX_CUSTOMERS_PER_TAS
     )
 
 
-def day_groups(
-    candidates: DataFrame, group_count: int, max_per_task: int = MAX_CUSTOMERS_PER_TASK
-) -> DataFrame:
+def day_groups(candidates: DataFrame, group_count: int) -> DataFrame:
     """Split each rep's customers into compact groups by k-means on the plane of lat and lon.
 
     A rep with fewer different positions gets fewer groups. Every customer is nearest to the mean
@@ -67,10 +59,7 @@ def day_groups(
     customers = materialize(
         candidates.where("in_range").select("customer_key", "rep_id", "lat", "lon")
     )
-    ordinary, large = _split_by_size(customers, max_per_task)
-    centres = _gather(ordinary).select("rep_id", _means(group_count).alias("centres"))
-    if large is not None:
-        centres = centres.unionByName(_refine_means(large, group_count))
+    centres = _refine_means(customers, _seeds(customers, group_count))
     members = materialize(
         lookup(customers, centres, "rep_id", "inner").select(
             *customers.columns, _by_nearness()[0]["index"].alias("index")
@@ -91,16 +80,6 @@ def day_groups(
     )
 
 
-def _split_by_size(customers: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The customers, with a `weight` of 1, of the reps within the limit and of any above it."""
-    points = customers.select("rep_id", "lat", "lon", F.lit(1).alias("weight"))
-    large = customers.groupBy("rep_id").count().where(F.col("count") > limit)
-    if large.isEmpty():
-        return points, None
-    ordinary = lookup(points, large, "rep_id", "left_anti")
-    return ordinary, lookup(points, large, "rep_id", "left_semi")
-
-
 def _gather(points: DataFrame) -> DataFrame:
     """A bounded number of weighted points as one row per rep, sorted so that results repeat."""
     gathered = F.sort_array(F.collect_list(F.struct("lat", "lon", "weight")))
@@ -110,7 +89,7 @@ def _gather(points: DataFrame) -> DataFrame:
 def _condense(customers: DataFrame, *cell: Column) -> DataFrame:
     """One weighted point at the mean of each cell of each rep."""
     return customers.groupBy("rep_id", *cell).agg(
-        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.sum("weight").alias("weight")
+        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("weight")
     )
 
 
@@ -124,20 +103,36 @@ def _median() -> Column:
     return medians("points.lat", "points.lon", "points.weight")
 
 
-def _means(count: int, start: str | None = None) -> Column:
-    """The [lat, lon] pairs that k-means settles on, from the column `start` or from fresh seeds."""
+def _means() -> Column:
+    """The [lat, lon] pairs that k-means settles on for the gathered points, from the `centres`."""
 
-    def solve(lat: np.ndarray, lon: np.ndarray, weight: np.ndarray, given: np.ndarray | None):
-        points = np.column_stack([lat, lon])
-        seeds = spread_seeds(points, weight, count) if given is None else np.stack(given)
-        return settle_means(points, weight, seeds).tolist()
+    def solve(lat: np.ndarray, lon: np.ndarray, weight: np.ndarray, start: np.ndarray) -> list:
+        return settle_means(np.column_stack([lat, lon]), weight, np.stack(start)).tolist()
 
     @F.pandas_udf("array<array<double>>")
     def means(lats: pd.Series, lons: pd.Series, weights: pd.Series, starts: pd.Series) -> pd.Series:
         return pd.Series([solve(*rep) for rep in zip(lats, lons, weights, starts)])
 
-    no_start = F.lit(None).cast("array<array<double>>")
-    return means("points.lat", "points.lon", "points.weight", start or no_start)
+    return means("points.lat", "points.lon", "points.weight", "centres")
+
+
+def _seeds(customers: DataFrame, count: int) -> DataFrame:
+    """Up to `count` different positions per rep, by k-means++ over all of the rep's customers.
+
+    Each pass draws one by a race whose luck comes from hashes, so that the result repeats.
+    """
+    centres, place = None, F.array("lat", "lon").alias("place")
+    for draw in range(count):
+        wait = -F.log((salt(2**50, "customer_key", F.lit(draw)) + 0.5) / 2**50)
+        if centres is None:
+            racing = customers.withColumn("centres", F.array().cast("array<array<double>>"))
+        else:
+            racing = lookup(customers, centres, "rep_id", "inner")
+            wait = F.try_divide(wait, _by_nearness()[0]["gap"])
+        winner = F.min(F.when(wait.isNotNull(), F.struct(wait, place)))["place"]
+        drawn = F.array_compact(F.array_append(F.any_value("centres"), winner))
+        centres = materialize(racing.groupBy("rep_id").agg(drawn.alias("centres")))
+    return centres
 
 
 def _by_nearness() -> Column:
@@ -151,7 +146,7 @@ def _by_nearness() -> Column:
 
 
 def _refine_bases(customers: DataFrame, bases: DataFrame) -> DataFrame:
-    """Move large reps' bases until a pass no longer lowers the customers' true mean distance.
+    """Move the reps' bases until a pass no longer lowers the customers' true mean distance.
 
     Cells are narrow wedges around the base. Distance is linear along a wedge, so its mean point
     pulls on the base almost exactly as its customers do.
@@ -165,31 +160,25 @@ def _refine_bases(customers: DataFrame, bases: DataFrame) -> DataFrame:
         around = lookup(customers, candidates, "rep_id", "inner")
         return around.groupBy("rep_id").agg(F.max("base").alias("base"), F.avg(km).alias("km"))
 
-    best = materialize(scored(bases))
-    for _ in range(MAX_PASSES):
-        condensed = _gather(_condense(lookup(customers, best, "rep_id", "inner"), *wedge))
+    best = improved = materialize(scored(bases))
+    while not improved.isEmpty():
+        condensed = _gather(_condense(lookup(customers, improved, "rep_id", "inner"), *wedge))
         improved = materialize(
             scored(materialize(condensed.select("rep_id", _median().alias("base"))))
-            .join(best.select("rep_id", F.col("km").alias("best_km")), "rep_id")
+            .join(improved.select("rep_id", F.col("km").alias("best_km")), "rep_id")
             .where(F.col("km") < F.col("best_km") - PRECISION_KM / 10)
             .drop("best_km")
         )
-        if improved.isEmpty():
-            return best.drop("km")
-        best = materialize(best.join(improved, "rep_id", "left_anti").unionByName(improved))
-    raise RuntimeError(f"The base points did not settle in {MAX_PASSES} passes")
+        best = best.unionByName(improved)
+    return best.groupBy("rep_id").agg(F.min_by("base", "km").alias("base"))
 
 
-def _refine_means(customers: DataFrame, count: int) -> DataFrame:
-    """Move large reps' centres until each is the mean of the customers nearest to it.
+def _refine_means(customers: DataFrame, centres: DataFrame) -> DataFrame:
+    """Move the reps' centres until each is the mean of the customers nearest to it.
 
     No cell spans two groups, so a pass gains at least as much as one exact k-means step. Cells get
     thinner towards the borders between groups, so it usually gains many.
     """
-    spots = _condense(customers, F.struct("lat", "lon"))
-    seeds = top_per_group(spots, ["rep_id"], [F.xxhash64("lat", "lon")], SEED_POINTS, "pick")
-    centres = materialize(_gather(seeds).select("rep_id", _means(count).alias("centres")))
-
     own, rival = F.col("nearness")[0], F.get("nearness", 1)
     centre = F.col("centres")[own["index"]]
     # A cell's customers agree on their two nearest centres, on the margin and on the direction.
@@ -200,15 +189,15 @@ def _refine_means(customers: DataFrame, count: int) -> DataFrame:
         F.floor(F.atan2(F.col("lat") - centre[0], F.col("lon") - centre[1]) * 8),
     ]
     shifts = F.zip_with(F.flatten("centres"), F.flatten("next"), lambda old, new: F.abs(new - old))
-    for _ in range(MAX_PASSES):
+    moving, settled = F.array_max(shifts) > AT_REST, []
+    while not settled or not centres.isEmpty():
         around = lookup(customers, centres, "rep_id", "inner")
         around = around.withColumn("nearness", _by_nearness())
         moved = materialize(
             _gather(_condense(around, *sliver))
             .join(centres, "rep_id")
-            .select("rep_id", "centres", _means(count, "centres").alias("next"))
+            .select("rep_id", "centres", _means().alias("next"))
         )
-        if moved.where(F.array_max(shifts) > AT_REST).isEmpty():
-            return centres
-        centres = moved.select("rep_id", F.col("next").alias("centres"))
-    raise RuntimeError(f"The day groups did not settle in {MAX_PASSES} passes")
+        settled.append(moved.where(~moving).drop("next"))
+        centres = moved.where(moving).select("rep_id", F.col("next").alias("centres"))
+    return reduce(DataFrame.union, settled)

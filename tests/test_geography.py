@@ -100,9 +100,8 @@ def test_neighbourhoods_are_those_of_brute_force(spark, many_partitions):
     assert values(found, "customer_key", "neighbourhood_key", "customer_count") == expected
 
 
-@pytest.mark.parametrize("limit", [10_000, 50], ids=["in one task", "condensed"])
-def test_day_groups_are_stable(spark, limit):
-    result = centres.day_groups(spark.createDataFrame(REPS), 5, limit).toPandas()
+def test_day_groups_are_stable(spark):
+    result = centres.day_groups(spark.createDataFrame(REPS), 5).toPandas()
     assert sorted(result["customer_key"]) == sorted(REPS["customer_key"])
     for _, own in result.groupby("rep_id"):
         points = own[["lat", "lon"]]
@@ -115,9 +114,8 @@ def test_day_groups_are_stable(spark, limit):
         assert (gaps[range(len(own)), own["group_no"] - 1] <= gaps.min(axis=1) + 1e-6).all()
 
 
-@pytest.mark.parametrize("limit", [10_000, 50], ids=["in one task", "condensed"])
-def test_no_point_beats_the_base_point(spark, limit):
-    result = centres.base_points(spark.createDataFrame(REPS), limit).collect()
+def test_no_point_beats_the_base_point(spark):
+    result = centres.base_points(spark.createDataFrame(REPS)).collect()
     assert len(result) == REPS["rep_id"].nunique()
     for rep in result:
         own = REPS[REPS["rep_id"] == rep.rep_id]

@@ -4,12 +4,15 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fieldbook.kernels.centres import settle_means, spherical_median, spread_seeds
+from fieldbook.kernels.baskets import add_partner_counts, count_partners
+from fieldbook.kernels.centres import settle_means, spherical_median
+from fieldbook.kernels.graph import label_partition
 from fieldbook.kernels.sphere import to_space
-from fieldbook.kernels.tours import LONG_DAY, nearest_first, reorder_days, two_opt
+from fieldbook.kernels.tours import nearest_first, reorder_days, two_opt
 from tests.geometry import clouds, distances, haversine
 
 repeatable = settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -54,7 +57,7 @@ def test_no_reversal_shortens_a_two_opt_order(points):
 
 
 def test_merging_the_repeated_places_of_a_long_day_changes_nothing():
-    day = clouds(("", 40, -21, -47, 0.1)).sample(3 * LONG_DAY, replace=True, random_state=0)
+    day = clouds(("", 40, -21, -47, 0.1)).sample(300, replace=True, random_state=0)
     lats, lons = (pd.Series([day[axis].to_numpy()]) for axis in ("lat", "lon"))
     (plain,) = nearest_first(as_one_day(day[["lat", "lon"]]))
     assert list(reorder_days(lats, lons, nearest_first)["order"][0]) == list(plain[1:])
@@ -67,7 +70,7 @@ def test_merging_the_repeated_places_of_a_long_day_changes_nothing():
 @given(positions)
 def test_k_means_settles_with_no_empty_group(points):
     plane, weights = points.to_numpy(), np.ones(len(points))
-    centres = settle_means(plane, weights, spread_seeds(plane, weights, 5))
+    centres = settle_means(plane, weights, np.unique(plane, axis=0)[:5])
     groups = ((plane[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert len(set(groups)) == min(5, len(points.drop_duplicates()))
     assert np.allclose(points.groupby(groups).mean(), centres, rtol=0)
@@ -80,3 +83,27 @@ def test_the_spherical_median_is_the_best_point_on_the_globe(points):
     base = spherical_median(lat, lon, np.ones(len(points)))
     rivals = pd.concat([points, clouds(*[("", 500, *base, 10.0**scale) for scale in range(-4, 3)])])
     assert haversine(*base, lat, lon).mean() <= distances(rivals, points).mean(axis=1).min() + 0.01
+
+
+@repeatable
+@given(positions)
+def test_repeating_every_stop_does_not_change_the_order_of_places(points):
+    def places(day: pd.DataFrame) -> list:
+        lats, lons = (pd.Series([day[axis].to_numpy()]) for axis in ("lat", "lon"))
+        (order,) = reorder_days(lats, lons, two_opt)["order"]
+        return day.iloc[order].drop_duplicates().values.tolist()
+
+    assert places(pd.concat([points[:1], *[points[1:]] * 120])) == places(points)
+
+
+def test_baskets_counted_in_parts_add_up():
+    batches = [pa.record_batch({"basket": [[1, 2, 3], [2, 3]]})] * 3
+    parts = [part.to_pandas() for part in count_partners(iter(batches), bytes_at_once=1)]
+    (pairs,) = add_partner_counts([pd.concat(parts).sort_values("a")], minimum=3)
+    assert len(parts) == 3 and pairs.values.tolist() == [[1, 2, 3], [1, 3, 3], [2, 3, 6]]
+
+
+def test_edges_are_contracted_a_bounded_number_at_a_time():
+    batches = [pa.record_batch({"a": [1, 2], "b": [2, 3]}), pa.record_batch({"a": [3], "b": [4]})]
+    parts = [part.to_pydict() for part in label_partition(iter(batches), edges_at_once=2)]
+    assert parts == [{"node": [1, 2, 3], "root": [1, 1, 1]}, {"node": [3, 4], "root": [3, 3]}]
