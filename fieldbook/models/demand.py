@@ -1,7 +1,7 @@
 """Forecasting each product's monthly quantity.
 
 Most products sell too little to show a season of their own. So all share one seasonal curve, taken
-from the total of the last twelve months, and each has only its level fitted.
+from the monthly totals of the whole history, and each has only its level fitted.
 """
 
 from datetime import date
@@ -15,6 +15,8 @@ from fieldbook.sources.workspace import materialize
 
 # In a product's level, a month counts this much less for each month of age.
 MONTHLY_DISCOUNT = 0.97
+# A calendar month's factor is shrunk as if it had also been seen this often at the usual level.
+IMAGINARY_YEARS = 0.25
 
 
 def forecast_demand(lines: DataFrame, first_month: date, horizon: int) -> DataFrame:
@@ -77,9 +79,16 @@ def demand_error(forecasts: DataFrame) -> DataFrame:
 
 
 def _seasonal_curve(monthly: DataFrame) -> list[float]:
-    """The last twelve months' totals relative to their mean; flat unless all of them had sales."""
-    last_year = monthly.where(F.col("step").between(-12, -1)).groupBy("step").sum("quantity")
-    totals = [float(total) for _, total in sorted(last_year.collect()) if total > 0]
-    if len(totals) < 12:
-        return [1.0] * 12
-    return [12 * total / sum(totals) for total in totals]
+    """Each calendar month's total relative to a usual month, over all years and shrunk towards 1.
+
+    A month counts by its volume, so one that holds only stray or returned orders says little.
+    """
+    history = monthly.where(F.col("step") < 0).groupBy("step").sum("quantity")
+    totals = {step: float(total) for step, total in sorted(history.collect()) if total > 0}
+    usual = sum(total**2 for total in totals.values()) / (sum(totals.values()) or 1)
+    sums, weights = [IMAGINARY_YEARS] * 12, [IMAGINARY_YEARS] * 12
+    for step, total in totals.items():
+        weight = min(total / usual, 1)
+        sums[step % 12] += weight * total / usual
+        weights[step % 12] += weight
+    return [total / weight for total, weight in zip(sums, weights)]

@@ -10,8 +10,8 @@ from fieldbook.operators.sales import daily_purchases
 from fieldbook.rules import ACTIVE_DAYS, CUSTOMER
 from fieldbook.sources.workspace import materialize
 
-# Every snapshot looks back equally far, so that features mean the same on every date.
-LOOKBACK_DAYS = 300
+# Features are rates or fading sums over the whole history, so they mean the same on every date.
+HALF_LIFE_DAYS = 120
 RISK_DECIMALS = 4
 
 
@@ -25,8 +25,8 @@ def predict_lapse(invoiced: DataFrame, as_of: date) -> DataFrame:
     snapshots = materialize(_snapshots(invoiced, [train_date, test_date, as_of]))
     features = [
         F.col("days_idle") / ACTIVE_DAYS,
-        F.col("days_known") / LOOKBACK_DAYS,
-        *map(log_size, ["recent_purchases", "purchases", "amount"]),
+        _fading(F.col("days_known")).cast("double"),
+        *map(log_size, ["recent_purchases", "yearly_purchases", "purchases", "amount"]),
     ]
     train = snapshots.where(F.col("as_of") == train_date)
     risk = F.lit(0.5) if train.isEmpty() else fit_probability(train, features, F.col("lapsed"))
@@ -58,6 +58,11 @@ def lapse_ranking_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _fading(days: Column) -> Column:
+    """The weight of something so many days old. Decimals add up alike in any order."""
+    return F.pow(0.5, days / HALF_LIFE_DAYS).cast("decimal(10,9)")
+
+
 def _snapshots(invoiced: DataFrame, dates: list[date]) -> DataFrame:
     """For each date and customer active on it: features from before it and the outcome after it."""
     age = F.datediff("as_of", "order_date")
@@ -68,14 +73,15 @@ def _snapshots(invoiced: DataFrame, dates: list[date]) -> DataFrame:
     return (
         daily_purchases(invoiced)
         .withColumn("as_of", F.explode(F.lit(dates)))
-        .where(age.between(-ACTIVE_DAYS, LOOKBACK_DAYS))
+        .where(age >= -ACTIVE_DAYS)
         .groupBy("as_of", *CUSTOMER)
         .agg(
             F.min(so_far(age)).alias("days_idle"),
             F.max(so_far(age)).alias("days_known"),
             F.count_if(age.between(0, ACTIVE_DAYS)).alias("recent_purchases"),
-            F.count(so_far(age)).alias("purchases"),
-            F.sum(so_far(F.col("amount"))).alias("amount"),
+            (365 * F.count(so_far(age)) / (F.max(so_far(age)) + 30)).alias("yearly_purchases"),
+            F.sum(_fading(so_far(age))).alias("purchases"),
+            F.sum(_fading(so_far(age)) * F.col("amount")).alias("amount"),
             (F.min(age) >= 0).alias("lapsed"),
         )
         .where(F.col("recent_purchases") > 0)

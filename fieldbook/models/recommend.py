@@ -1,24 +1,24 @@
-"""Which products a customer is likely to start buying, judged by what its peers buy.
+"""Which products a customer is likely to start buying, judged by what all customers buy.
 
-A customer belongs to a few peer groups: its chain, the customers who share each of its most telling
-products, and everyone. A product's score is the sum of its buying rates in those groups. The work
-is a fixed multiple of the purchases; no customer meets all products or all other customers.
+Implicit-feedback ALS (Hu, Koren and Volinsky, 2008) gives every customer and product a short vector
+from every purchase, and a product's score is the product of the two. Customers and products are
+scored in blocks of fixed size, so no row or task grows with the catalogue.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.operators.skew import lookup, top_per_group
+from fieldbook.kernels.baskets import best_new_products
+from fieldbook.operators.skew import every_salt, lookup, number_rows, top_per_group
 from fieldbook.rules import CUSTOMER
 from fieldbook.sources.workspace import materialize
 
-TELLING_PRODUCTS = 3
-# A group's rates are shrunk as if it had this many more members who bought nothing.
-IMAGINARY_MEMBERS = {"chain": 3, "product": 30, "everyone": 0}
-# Scores are whole millionths, so that their sum does not depend on the order of addition.
-SCORE_UNIT = 1_000_000
+FACTORS, ITERATIONS, CONFIDENCE, REGULARISATION = 16, 8, 4.0, 0.2
+PURCHASES_PER_ALS_BLOCK = 2_000_000
+CUSTOMERS_PER_BLOCK, PRODUCTS_PER_BLOCK = 5_000, 5_000
 
 
 def purchase_history(invoiced: DataFrame, held_out_from: date) -> DataFrame:
@@ -35,33 +35,21 @@ def purchase_history(invoiced: DataFrame, held_out_from: date) -> DataFrame:
 def rank_new_products(history: DataFrame, count: int) -> DataFrame:
     """Each customer's best `count` products that it has not bought yet, by two methods.
 
-    The `method` 'peers' is the model, and 'popularity' the baseline that uses only the group of
-    everyone. Neither sees `bought_later`, which is added afterwards. `history` should be stored.
+    The `method` 'factors' is the model, and 'popularity' the baseline. No score depends on `count`,
+    and neither sees `bought_later`, which is added afterwards. `history` should be stored.
     """
     bought = history.where(F.col("orders") > 0)
-    members = materialize(_with_peer_groups(bought)).withColumn("group", F.explode("groups"))
-    # However many of a group's best products a customer already buys, enough new ones remain.
-    leading = F.slice("ranking", 1, F.size("products") + count)
-    offers = F.slice(F.array_except(leading, "products"), 1, count)
-    buyers = F.element_at("buyers", F.array_position("ranking", F.col("product_id")).cast("int"))
-    scores = (
-        lookup(members, _group_rankings(members), "group", "inner")
-        .withColumn("product_id", F.explode(offers))
-        .select(
-            *CUSTOMER,
-            "product_id",
-            F.ceil(buyers * SCORE_UNIT / F.col("size")).alias("peers"),
-            F.when(F.col("group.kind") == "everyone", buyers).alias("popularity"),
-        )
-        .repartition(*CUSTOMER)
-        .groupBy(*CUSTOMER, "product_id")
-        .agg(F.expr("map('peers', sum(peers), 'popularity', max(popularity)) AS scores"))
-        .select(*CUSTOMER, "product_id", F.explode("scores").alias("method", "score"))
-        .dropna(subset="score")
-    )
-    order = [F.desc("score"), "product_id"]
+    customers = materialize(number_rows(bought.select(*CUSTOMER).distinct(), [], CUSTOMER, "user"))
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = materialize(number_rows(buyers, [], ["product_id"], "item"))
+    strength = F.round(F.log2(F.col("orders") + 1), 3).alias("rating")
+    ratings = lookup(bought.join(customers, CUSTOMER), products, "product_id", "inner")
+    ratings = materialize(ratings.select("user", "item", strength).orderBy("user", "item"))
+    scores = _best_scores(ratings, products, customers.count(), count)
     return (
-        top_per_group(scores, [*CUSTOMER, "method"], order, count, "product_rank")
+        top_per_group(scores, ["user", "method"], [F.desc("score"), "item"], count, "product_rank")
+        .join(customers, "user")
+        .transform(lookup, products, "item", "inner")
         .join(history.where(F.col("orders") == 0), [*CUSTOMER, "product_id"], "left")
         .fillna(False, "bought_later")
         .select("method", *CUSTOMER, "product_rank", "product_id", "bought_later")
@@ -70,7 +58,7 @@ def rank_new_products(history: DataFrame, count: int) -> DataFrame:
 
 def recommendation_hits(ranked: DataFrame) -> DataFrame:
     """How many of the model's and of the baseline's recommendations were bought later."""
-    by_model, hit = F.col("method") == "peers", F.col("bought_later")
+    by_model, hit = F.col("method") == "factors", F.col("bought_later")
     return ranked.agg(
         F.count_if(by_model).alias("test_rows"),
         F.count_if(by_model & hit).alias("model"),
@@ -78,45 +66,30 @@ def recommendation_hits(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _group(kind: str, name: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), name.alias("name"))
-
-
-def _with_peer_groups(bought: DataFrame) -> DataFrame:
-    """One row per customer with its `products` and `groups`.
-
-    A product tells about a customer if that customer orders it often and most others never do.
-    """
-    reach = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    rarity = 1 - F.col("buyers") / reach.agg(F.max("buyers")).scalar()
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "product_id")), asc=False)
-    groups = F.concat(
-        F.array(_group("everyone", F.lit("")), _group("chain", F.col("customer_id"))),
-        F.transform(F.slice("products", 1, TELLING_PRODUCTS), lambda code: _group("product", code)),
+def _best_scores(ratings: DataFrame, products: DataFrame, users: int, count: int) -> DataFrame:
+    """Each user's best `count` new items in every block of products, by either method."""
+    schema, purchases = "user long, method string, item long, score double", ratings.count()
+    if not purchases:
+        return ratings.sparkSession.createDataFrame([], schema)
+    model = (
+        ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, alpha=CONFIDENCE, seed=0)
+        .setImplicitPrefs(True)
+        .setNumBlocks(purchases // PURCHASES_PER_ALS_BLOCK + 2)
+        .fit(ratings)
     )
-    return (
-        lookup(bought, reach, "product_id", "inner")
-        .withColumn("telling", F.col("orders") * rarity)
-        .groupBy(*CUSTOMER)
-        .agg(ranked["product_id"].alias("products"))
-        .withColumn("groups", groups)
+    blocks = products.count() // PRODUCTS_PER_BLOCK + 1
+    block = F.expr(f"item div {PRODUCTS_PER_BLOCK}").alias("block")
+    owned = ratings.groupBy("user", block).agg(F.collect_list("item").alias("bought"))
+    left = (
+        model.userFactors.toDF("user", "features")
+        .select("*", F.expr(f"user div {CUSTOMERS_PER_BLOCK} AS group"))
+        .withColumn("block", every_salt(blocks))
+        .join(owned, ["user", "block"], "left")
     )
-
-
-def _group_rankings(members: DataFrame) -> DataFrame:
-    """Each group's shrunk `size`, its products as a `ranking` and their `buyers` in the same order.
-
-    The catalogue bounds the lists, however many members a group has.
-    """
-    kind = F.col("group.kind")
-    imaginary = F.coalesce(*[F.when(kind == name, n) for name, n in IMAGINARY_MEMBERS.items()])
-    sizes = members.groupBy("group").count().where("count > 1")
-    entries = F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "product_id", "buyers")))
-    return (
-        lookup(members, sizes.withColumn("size", F.col("count") + imaginary), "group", "inner")
-        .select("group", "size", F.explode("products").alias("product_id"))
-        .groupBy("group", "size", "product_id")
-        .agg(F.count("*").alias("buyers"))
-        .groupBy("group", "size")
-        .agg(entries["product_id"].alias("ranking"), entries["buyers"].alias("buyers"))
+    right = (
+        model.itemFactors.toDF("item", "features")
+        .join(products, "item")
+        .select("*", block, every_salt(users // CUSTOMERS_PER_BLOCK + 1).alias("group"))
     )
+    pairs = left.groupBy("group", "block").cogroup(right.groupBy("group", "block"))
+    return pairs.applyInPandas(lambda who, what: best_new_products(who, what, count), schema)

@@ -10,11 +10,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.models import customer_traits, demand, lapse, recommend
+from fieldbook.models import customer_traits, demand, habit_plan, lapse, recommend
 from fieldbook.operators import sales
-from fieldbook.operators.portfolio import build_portfolio
+from fieldbook.operators.portfolio import build_portfolio, stop_candidates
 from fieldbook.operators.visits import valid_visits
-from fieldbook.plans.defaults import REPORT_DATE
+from fieldbook.operators.workdays import business_days
+from fieldbook.plans.defaults import PLAN_MONTH, REPORT_DATE
 from fieldbook.rules import shift_months
 from fieldbook.sources.run_log import RunLog
 from fieldbook.sources.tables import Source, open_tables
@@ -63,7 +64,7 @@ def recommend_products(
     history = recommend.purchase_history(invoiced, as_of - timedelta(days=held_out_days))
     ranked = materialize(recommend.rank_new_products(materialize(history), count))
     _reported(ranked, recommend.recommendation_hits, output)
-    return ranked.where(F.col("method") == "peers").drop("method")
+    return ranked.where(F.col("method") == "factors").drop("method")
 
 
 def forecast_product_demand(
@@ -86,6 +87,25 @@ def forecast_product_demand(
     return _reported(forecasts, demand.demand_error, output)
 
 
+def plan_from_habits(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    as_of: date = REPORT_DATE,
+    month: date = PLAN_MONTH,
+) -> DataFrame:
+    """Each rep's month, with the day size, grouping and order of their own earlier routes."""
+    tables = open_tables(spark, source)
+    stops, earlier = tables["route_stops"], F.col("route_date") < month.replace(day=1)
+    owned = stop_candidates(build_portfolio(tables, as_of)).select(*habit_plan.OWNED, "city")
+    days = business_days(tables["exclusions"], month)
+    plans = materialize(habit_plan.plan_from_habits(owned, stops.where(earlier), days))
+    judged = materialize(habit_plan.with_confirmation(plans, stops.where(~earlier)))
+    _reported(judged, habit_plan.confirmed_stops, output)
+    return judged.where(F.col("method") == "habits").drop("method")
+
+
 def _reported(
     predictions: DataFrame, measure: Callable[[DataFrame], DataFrame], output: str | None
 ) -> DataFrame:

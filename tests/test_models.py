@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from fieldbook.models import demand
 from fieldbook.plans import predictions
 from fieldbook.plans.products_sql import PRODUCT_LINES
 from fieldbook.sources.run_log import read_run_log
 from fieldbook.sources.tables import open_tables
 from tests.compare import run_sql
-from tests.rows import customer, header, item, rep, values, visit, write_tables
+from tests.rows import customer, header, item, rep, stop, values, visit, write_tables
 
 TEST_DATE = date(2026, 3, 22)
 
@@ -77,6 +78,45 @@ def test_recommendations_are_new_and_beat_popularity(spark, medium, tmp_path):
     assert reported(spark, tmp_path) == [result["bought_later"].sum(), baseline]
 
 
+def test_the_best_recommendations_do_not_depend_on_how_many_are_asked(spark, small):
+    many = predictions.recommend_products(spark, small, count=200)
+    ten = predictions.recommend_products(spark, small)
+    assert values(many.where("product_rank <= 10")) == values(ten)
+
+
+def test_a_season_survives_a_month_without_sales(spark):
+    months = [date(year, month, 1) for year in (2024, 2025) for month in range(1, 13) if month != 8]
+    lines = spark.createDataFrame(
+        [("p", day, 30 if day == date(2024, 2, 1) else 10) for day in months],
+        "product_id string, order_date date, quantity long",
+    )
+    forecast = demand.forecast_demand(lines, date(2026, 1, 1), 2)
+    (_, january), (_, february) = values(forecast, "month", "forecast_quantity")
+    assert february > 1.5 * january
+
+
+def test_a_plan_follows_the_reps_own_day_size_and_order(spark, tmp_path):
+    days = {date(2026, 6, 1): "ecb", date(2026, 6, 2): "da", date(2026, 7, 1): "exc"}
+    source = write_tables(
+        tmp_path,
+        order_headers=[header(code, customer_id=code) for code in "abcdefg"],
+        order_items=[item(code) for code in "abcdefg"],
+        customers=[customer(code, city="a town" if code == "g" else "Town") for code in "abcdefg"],
+        reps=[rep()],
+        route_stops=[stop(f"{code}_0001", route_date=day) for day in days for code in days[day]],
+    )
+    plan = predictions.plan_from_habits(spark, source).orderBy("route_date", "position").collect()
+    assert "".join(row.customer_key[0] for row in plan) == "ecbdagf"
+    assert [row.route_date.day for row in plan] == [1, 1, 1, 2, 2, 2, 3]
+    assert [row.confirmed for row in plan] == [None, True, False, None, False, False, None]
+
+
+def test_planning_from_habits_beats_planning_by_city(spark, large, tmp_path):
+    plan = predictions.plan_from_habits(spark, large, output=str(tmp_path))
+    model, baseline = reported(spark, tmp_path)
+    assert model == plan.where("confirmed").count() >= 1.25 * baseline
+
+
 def test_forecasts_beat_repeating_the_last_month(spark, medium, tmp_path):
     result = predictions.forecast_product_demand(spark, medium, output=str(tmp_path)).toPandas()
     actual = result["actual_quantity"].astype(float)
