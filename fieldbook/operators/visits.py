@@ -47,7 +47,7 @@ def decode_visits(cells: DataFrame) -> DataFrame:
     """
     decoded = F.struct(
         clean_text("customer_code").alias("customer_id"),
-        _store_id(clean_text("store_code")).alias("store_id"),
+        _store_id(F.col("store_code")).alias("store_id"),
         visit_timestamp(clean_text("check_in")).alias("check_in"),
         visit_timestamp(clean_text("check_out")).alias("check_out"),
     )
@@ -63,16 +63,29 @@ def decode_visits(cells: DataFrame) -> DataFrame:
     others = [name for name in cells.columns if name not in CELL_POSITIONS]
     # Behind `inline` each cell is parsed once; Spark would copy a plain column into every filter.
     return (
-        cells.select(*others, "activity", F.inline(F.array(decoded)))
+        cells.withColumn("store_code", clean_text("store_code"))
+        .select(*others, "activity", F.inline(F.array(decoded)))
         .withColumn("micros", micros_between("check_in", "check_out"))
         .withColumns({"minutes": micros / MICROS_PER_MINUTE, "status": status})
     )
 
 
 def _store_id(code: Column) -> Column:
-    """Undo the spreadsheet's habit of turning store '0001' into the number 1 or 1.0."""
-    whole = F.when(code.rlike(DOTTED_NUMBER), F.bround(code.try_cast("decimal(38,18)")))
-    return pad_code(F.coalesce(whole.cast("string"), code), STORE_WIDTH)
+    """Undo the spreadsheet's habit of turning store '0001' into the number 1 or 1.0.
+
+    The rounding, half to even, is done on the digits, so a number may be of any length.
+    """
+    digits = F.concat(F.lit("0"), F.ltrim(F.substring_index(code, ".", 1), F.lit("+-")))
+    fraction = F.rtrim(F.substring_index(code, ".", -1), F.lit("0"))
+    upwards = (fraction > "5") | ((fraction == "5") & digits.rlike("[13579]$"))
+    stem = F.rtrim(digits, F.lit("9"))
+    next_digit = F.char(F.ascii(F.right(stem, F.lit(1))) + 1)
+    raised = F.concat(F.left(stem, F.length(stem) - 1), next_digit)
+    rounded = F.when(upwards, F.rpad(raised, F.length(digits), "0")).otherwise(digits)
+    sign = F.when(code.startswith("-"), "-").otherwise("")
+    signed = F.concat(sign, F.nullif(F.ltrim(rounded, F.lit("0")), F.lit("")))
+    whole = F.coalesce(signed, F.lit("0"))
+    return pad_code(F.when(code.rlike(DOTTED_NUMBER), whole).otherwise(code), STORE_WIDTH)
 
 
 def repaired_customer_id() -> Column:

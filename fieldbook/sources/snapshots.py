@@ -23,10 +23,13 @@ def read_snapshot_records(
     """One row per object in the array that each file assigns to `variable`.
 
     `snapshot_date` comes from the stamp in the same file. `record_schema` is a DDL column list.
-    A file whose array or stamp is missing or malformed fails the job with the file's name.
+    A file whose array or stamp is missing or malformed fails the job with the file's name, as does
+    one with a record that has none of the declared fields.
     """
     stamp = F.try_to_date(F.btrim(_assigned_text(STAMP_VARIABLE), F.lit("'\"")), STAMP_FORMAT)
-    stamped = F.when(F.isnotnull("snapshot_date"), F.col("assigned"))
+    foreign = F.exists("assigned", lambda record: F.isnull(record) | (F.to_json(record) == "{}"))
+    records = _required(F.when(~foreign, F.col("assigned")), variable)
+    stamped = F.when(F.isnotnull("snapshot_date"), records)
     return (
         _read_assignments(spark, folder, variable, f"array<struct<{record_schema}>>")
         .withColumn("snapshot_date", stamp)

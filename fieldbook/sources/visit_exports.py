@@ -1,6 +1,6 @@
 """The visit workbook, exported as one CSV file per sheet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.text import or_empty
@@ -30,7 +30,27 @@ def read_visit_exports(spark: SparkSession, folder: str) -> DataFrame:
         multiLine=True,
         escape='"',
         encoding="UTF-8",
+        # Told of any other line end, Spark would also change it inside the cells.
+        lineSep="\n",
     )
-    return records.where(F.concat_ws("", *cells) != "").select(
-        *[or_empty(cells[position]).alias(name) for name, position in CELL_POSITIONS.items()]
+
+    def unended(position: int) -> Column:
+        cell, later = F.col(cells[position]), cells[position + 1 :]
+        ends_line = F.col("crlf") & cell.endswith("\r") & (F.concat_ws("", *later) == "")
+        return F.when(ends_line, F.left(cell, F.length(cell) - 1)).otherwise(cell)
+
+    return (
+        records.withColumn("file", F.col("_metadata.file_path"))
+        .join(_line_ends(spark, folder), "file", "left")
+        .select(*[or_empty(unended(position)).alias(cell) for position, cell in enumerate(cells)])
+        .where(F.concat(*cells) != "")
+        .select(*[F.col(cells[position]).alias(name) for name, position in CELL_POSITIONS.items()])
     )
+
+
+def _line_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the first line of each `file` ends in `crlf`."""
+    lines = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    first = F.min_by(F.col("line").endswith("\r"), "number").alias("crlf")
+    return numbered.toDF("file", "line", "number").groupBy("file").agg(first)

@@ -23,6 +23,7 @@ STAMP = "window.DADOS_ATUALIZADOS_EM = '20/05/2026 06:00';"
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_exports_are_read_by_position_and_unchanged(spark, tmp_path, line_end):
     texts = ["007", " padded ", 'say "hi", twice', "two\nlines", "back\\slash\\", '\\"', '""', "é"]
+    texts += ["windows\r\nlines", "ends a line\r\n"]
     sheets = {
         "first": [["x"] * 8 + [text] + [""] * 6 + [text, "01"] for text in texts],
         "second": [[""] * 17, ["short"], [""] * 15 + ["long", "2", "extra"], ["short"]],
@@ -64,6 +65,7 @@ def test_snapshots_keep_any_name_and_take_the_date_from_the_stamp(spark, tmp_pat
         "window.CLIENTES_DATA = [];",
         f'window.CLIENTES_DATA = [{{"customer_id": "1"}}, {{"customer_id": ;\n{STAMP}',
         f'window.CLIENTES_DATA = [{{"revenue_12m": "much"}}];\n{STAMP}',
+        f'window.CLIENTES_DATA = [{{"another_field": "1"}}];\n{STAMP}',
         "",
     ],
 )
