@@ -63,6 +63,7 @@ EXPLICIT_OPTIONS = {
     "output": "the folder that the job keeps its results and log in",
     "as_of": "the last day whose orders count, as YYYY-MM-DD",
     "month": "any day of the month, as YYYY-MM-DD",
+    "months": "any day of each month, as YYYY-MM-DD",
     "dates": "the days whose portfolios are wanted, as YYYY-MM-DD",
     "exported_at": "the stamp to put in each document",
 }

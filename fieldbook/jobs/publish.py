@@ -1,18 +1,23 @@
 """Publishing the datasets that the planning tools read."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.functions.dates import month_key
 from fieldbook.functions.numbers import money_sum
 from fieldbook.functions.text import customer_key
 from fieldbook.operators import portfolio as portfolios
 from fieldbook.operators import products, sales, visits
-from fieldbook.operators.routes import nest_routes, routes_in_month
+from fieldbook.operators.route_edits import REP_MONTH
+from fieldbook.operators.routes import nest_routes, routes_in_month, unnest_routes
 from fieldbook.operators.territory import owners, rep_homes
-from fieldbook.sources.publication import Publication, require_rows
+from fieldbook.operators.workdays import business_days, route_calendar
+from fieldbook.rules import DAY
+from fieldbook.sources.publication import DATASET_SCHEMAS, Publication, monthly, require_rows
 from fieldbook.sources.run_log import RunLog
 from fieldbook.sources.tables import Tables
 from fieldbook.sources.workspace import materialize
@@ -28,8 +33,9 @@ def publish_product_profiles(
     tables: Tables, publication: Publication, as_of: date, stamp: str
 ) -> None:
     """Replace the dataset that lists each portfolio customer's products."""
-    portfolio = portfolios.build_portfolio(tables, as_of)
-    profiles = _profile_records(_product_lists(tables, as_of, portfolio))
+    invoiced, lines = sales.stored_sales_of_year(tables, as_of)
+    portfolio = portfolios.build_portfolio(tables, as_of, invoiced)
+    profiles = _profile_records(_product_lists(lines, tables, as_of, portfolio))
     publication.publish(stamped({"product_profiles": profiles}, stamp))
 
 
@@ -42,8 +48,9 @@ def daily_refresh(
     """
     with RunLog(spark, output, "daily_refresh") as log:
         publication = Publication(spark, output)
-        portfolio = checked_portfolio(tables, as_of)
-        lists = materialize(_product_lists(tables, as_of))
+        invoiced, lines = sales.stored_sales_of_year(tables, as_of)
+        portfolio = checked_portfolio(tables, as_of, invoiced)
+        lists = materialize(_product_lists(lines, tables, as_of))
         datasets = portfolio_datasets(portfolio)
         datasets["product_profiles"] = _profile_records(portfolios.in_portfolio(lists, portfolio))
         publication.publish(
@@ -51,9 +58,9 @@ def daily_refresh(
             as_of=as_of.isoformat(),
             product_rows=lists.agg(F.sum(F.size("products"))).first()[0],
         )
-        counts = materialize(refresh_counts(publication))
-        log.record("published", **counts.first().asDict())
-    return counts
+        counts = refresh_counts(publication).toArrow()
+        log.record("published", **counts.to_pylist()[0])
+    return spark.createDataFrame(counts)
 
 
 def refresh_counts(publication: Publication) -> DataFrame:
@@ -95,19 +102,55 @@ def export_routes(
 ) -> DataFrame:
     """Publish one document per rep with routes in a month, and return them as read back.
 
-    A month without routes exports nothing and leaves an earlier export in place.
+    Other months stay published. A month without routes exports nothing.
     """
-    stops = routes_in_month(tables["route_stops"], month)
-    documents = nest_routes(stops, rep_homes(stops, tables["sectors"]), month, exported_at)
+    stops, name = routes_in_month(tables["route_stops"], month), monthly("route_plans", month)
     if stops.isEmpty():
-        return documents
-    publication.publish({"route_plans": documents})
-    return publication.read("route_plans")
+        return stops.sparkSession.createDataFrame([], DATASET_SCHEMAS["route_plans"])
+    homes = rep_homes(stops, tables["sectors"])
+    publication.publish({name: nest_routes(stops, homes, month, exported_at)})
+    return publication.read(name)
+
+
+def publish_month(
+    stops: DataFrame,
+    portfolio: DataFrame,
+    tables: Tables,
+    publication: Publication,
+    month: date,
+    exported_at: str,
+) -> None:
+    """Replace a month's calendar and plan documents together, so that they always agree."""
+    days, homes = business_days(tables["exclusions"], month), rep_homes(stops, tables["sectors"])
+    publication.publish(
+        {
+            monthly("route_calendar", month): route_calendar(portfolio, stops, days),
+            monthly("route_plans", month): nest_routes(stops, homes, month, exported_at),
+        }
+    )
+
+
+def published_months(publication: Publication, months: Sequence[date]) -> DataFrame:
+    """Every exported stop and every calendar day without one, with its day's and month's totals."""
 
+    def read(dataset: str) -> DataFrame:
+        return reduce(DataFrame.union, (publication.read(monthly(dataset, m)) for m in months))
 
-def checked_portfolio(tables: Tables, as_of: date) -> DataFrame:
+    plans = read("route_plans")
+    totals = plans.select("rep_id", "meta.mes", "meta.totalDias", "meta.totalVisitas")
+    days = read("route_calendar").drop("day_label").toDF(*DAY, "day_stops", "day_revenue")
+    stops = unnest_routes(plans).select(*DAY, "position", "customer_key", "lat", "lon")
+    seen = stops.join(days, DAY, "full").fillna(0, "position")
+    return (
+        seen.withColumn("month", month_key("route_date"))
+        .join(totals.toDF("rep_id", "month", "total_days", "total_visits"), REP_MONTH, "left")
+        .select(*seen.columns, "total_days", "total_visits")
+    )
+
+
+def checked_portfolio(tables: Tables, as_of: date, invoiced: DataFrame | None = None) -> DataFrame:
     """The portfolio of a date, computed once for several datasets. It must not be empty."""
-    portfolio = portfolios.portfolio_columns(portfolios.build_portfolio(tables, as_of))
+    portfolio = portfolios.portfolio_columns(portfolios.build_portfolio(tables, as_of, invoiced))
     return require_rows(materialize(portfolio), f"portfolio of {as_of}")
 
 
@@ -121,10 +164,10 @@ def portfolio_datasets(portfolio: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _product_lists(tables: Tables, as_of: date, only: DataFrame | None = None) -> DataFrame:
+def _product_lists(
+    lines: DataFrame, tables: Tables, as_of: date, only: DataFrame | None = None
+) -> DataFrame:
     """The product list of every active customer, or `only` of the customers of a portfolio."""
-    orders = sales.trailing_months(tables["order_headers"], as_of)
-    lines = sales.sales_lines(orders, tables["order_items"])
     ranked = products.customer_products(lines, tables["products"], as_of)
     return products.nest_products(ranked if only is None else portfolios.in_portfolio(ranked, only))
 

@@ -1,41 +1,75 @@
-"""Changing the route store. Each job reads and rewrites only the months that its edits name."""
+"""Changing the route store. Each job rewrites only the months that its edits name.
+
+Beside an edited month's stops the store keeps its `base`, the stops before the first edit, its
+`log` of edits since, and the stops `set_aside` because nothing is known about their customers.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldbook.operators import route_edits
 from fieldbook.sources.partitioned import PartitionedTable
+from fieldbook.sources.schemas import SCHEMAS
 from fieldbook.sources.workspace import materialize
 
 
-def apply_edit_log(
-    store: PartitionedTable, edits: DataFrame, candidates: DataFrame | None = None
-) -> None:
-    """Replay the edits that the store has not taken yet. `candidates` describe newly added stops.
+def apply_edit_log(store: PartitionedTable, edits: DataFrame, candidates: DataFrame) -> None:
+    """Take in the edits that the store has not seen. `candidates` describe newly added stops.
 
-    The same commit that changes the days records which edits it took, so the job can be given the
-    same or a longer log again. Edits that end in an unsaved draft are not recorded: they are
-    replayed next time, when their 'save' may have arrived.
+    A late edit changes what all later ones do, so every day that a new edit touches is replayed
+    from its base. However a log is split over runs, the result is that of one replay by `seq`.
+    The commit that changes the days also records the edits, so none is ever applied twice.
     """
-    taken = store.read_journal("seq long")
-    pending = materialize(route_edits.usable_edits(edits).join(taken, "seq", "left_anti"))
+    seen = store.read_journal("seq long")
+    pending = materialize(route_edits.usable_edits(edits).join(seen, "seq", "left_anti"))
     months = store.partitions_of(pending)
-    stops = route_edits.mark_edited(store.read(months), route_edits.edited_days(pending))
-    edited, untouched = stops.where("edited"), stops.where("NOT edited").drop("edited")
-    replayed = route_edits.replay_route_edits(edited, pending)
+    if not months:
+        return
+    days = materialize(route_edits.edited_days(pending))
+
+    def untouched(stops: DataFrame) -> DataFrame:
+        return route_edits.mark_edited(stops, days).where("NOT edited").drop("edited")
+
+    base = _base(store, months)
+    log = store.read_side("log", months, SCHEMAS["route_edits"]).unionByName(pending)
+    clears_month = F.col("op") == route_edits.CLEAR_MONTH
+    history = route_edits.mark_edited(log, days).where(F.col("edited") | clears_month)
+    before = route_edits.mark_edited(base, days).where("edited")
+    replayed = route_edits.replay_route_edits(before, materialize(history))
+    customers = route_edits.customer_details(candidates, _base(store))
+    saved = materialize(route_edits.with_stop_details(replayed, base, customers))
+    known = F.isnotnull("lat")
     store.replace(
-        untouched.unionByName(route_edits.with_stop_details(replayed, edited, candidates)),
+        untouched(store.read(months)).unionByName(saved.where(known)),
         months,
-        journal=route_edits.settled_edits(pending),
+        journal=pending.select("seq"),
+        base=base,
+        log=log,
+        set_aside=untouched(store.read_side("set_aside", months)).unionByName(saved.where(~known)),
     )
 
 
 def apply_uploads(store: PartitionedTable, edits: DataFrame, candidates: DataFrame) -> None:
-    """Replace, create or delete whole days from the 'replace' edits."""
+    """Replace, create or delete whole days from the 'replace' edits. That is their months' base."""
     months = store.partitions_of(route_edits.usable_edits(edits, "replace"))
-    store.replace(route_edits.save_route_days(store.read(months), edits, candidates), months)
+    store.replace(
+        route_edits.save_route_days(store.read(months), edits, candidates),
+        months,
+        set_aside=route_edits.without_uploaded_days(store.read_side("set_aside", months), edits),
+    )
 
 
 def apply_clears(store: PartitionedTable, edits: DataFrame) -> None:
-    """Delete the days and months that the 'clear' and 'clear_month' edits name."""
+    """Delete the days and months that 'clear' and 'clear_month' name. What is left is the base."""
     months = store.partitions_of(route_edits.usable_edits(edits, "clear", route_edits.CLEAR_MONTH))
-    store.replace(route_edits.clear_routes(store.read(months), edits), months)
+    store.replace(
+        route_edits.clear_routes(store.read(months), edits),
+        months,
+        set_aside=route_edits.clear_routes(store.read_side("set_aside", months), edits),
+    )
+
+
+def _base(store: PartitionedTable, months: list[str] | None = None) -> DataFrame:
+    """The stops of some months, or of all, before their logged edits."""
+    unedited = set(months or store.partitions()) - set(store.partitions("log"))
+    return store.read(unedited).unionByName(store.read_side("base", months))

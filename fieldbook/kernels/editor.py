@@ -1,48 +1,108 @@
 """The effect of the route editor's actions on one day's draft and saved list."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 
-DAYS_PER_BATCH = 5_000
+STEP = ["op", "customer_key", "stored_stop_no", "from_index", "to_index"]
+SAVED = pa.schema(
+    {
+        "rep_id": pa.string(),
+        "route_date": pa.date32(),
+        "position": pa.int32(),
+        "stored_stop_no": pa.int32(),
+        "customer_key": pa.string(),
+    }
+)
 
 
-def saved_stops(edits: Iterable[tuple]) -> list[str]:
-    """The saved list after some edits, each with `op`, `stop`, `from_index` and `to_index`.
+class Day:
+    """A day's draft, and how to undo it back to the saved list, so that saving copies nothing.
 
-    'load' appends to both lists, and is how a stored or uploaded day gets its stops. An edit
-    with an index outside the draft does nothing.
+    `origins` holds the stored number of each stop, or None for one that an edit added.
     """
-    draft, saved = [], []
-    for edit in edits:
-        match edit.op:
-            case "load":
-                draft.append(edit.stop)
-                saved.append(edit.stop)
-            case "toggle" if edit.stop in draft:
-                draft.remove(edit.stop)
+
+    def __init__(self) -> None:
+        self.keys, self.origins, self.counts, self.undo = [], [], Counter(), []
+
+    def load(self, keys: list[str], origins: list[int | None]) -> None:
+        """Append stored or uploaded stops to both lists."""
+        self.keys += keys
+        self.origins += origins
+        self.counts.update(keys)
+
+    def apply(self, op: str, key: str | None, from_index: int, to_index: int) -> None:
+        """Make one edit. One with an index outside the draft does nothing."""
+        size = len(self.keys)
+        match op:
+            case "toggle" if self.counts[key]:
+                self._take(self.keys.index(key))
             case "toggle":
-                draft.append(edit.stop)
-            case "remove" if 0 <= edit.from_index < len(draft):
-                del draft[edit.from_index]
-            case "move" if 0 <= edit.from_index < len(draft) and 0 <= edit.to_index < len(draft):
-                draft.insert(edit.to_index, draft.pop(edit.from_index))
+                self._put(size, (key, None))
+            case "remove" if 0 <= from_index < size:
+                self._take(from_index)
+            case "move" if 0 <= from_index < size and 0 <= to_index < size:
+                self._put(to_index, self._take(from_index))
             case "save":
-                saved = draft.copy()
-            case "leave" if draft:
-                saved = draft.copy()
+                self.undo.clear()
+            case "leave" if size:
+                self.undo.clear()
             case "leave" | "discard":
-                draft = saved.copy()
-            case "clear":
-                draft, saved = [], []
-    return saved
-
-
-def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per day from edits sorted by day and order. Only the day's lists stay in memory."""
-    edits = (edit for batch in batches for edit in batch.itertuples(index=False))
-    days = groupby(edits, key=lambda edit: (edit.rep_id, edit.route_date))
-    results = ((*day, saved_stops(day_edits)) for day, day_edits in days)
-    for chunk in batched(results, DAYS_PER_BATCH):
-        yield pd.DataFrame(chunk, columns=["rep_id", "route_date", "stops"])
+                self.discard()
+
+    def discard(self) -> None:
+        """Return to the saved list."""
+        for index, taken in self.undo[::-1]:
+            if taken:
+                self._put(index, taken)
+            else:
+                self._take(index)
+        self.undo.clear()
+
+    def _put(self, index: int, stop: tuple[str, int | None]) -> None:
+        self.keys.insert(index, stop[0])
+        self.origins.insert(index, stop[1])
+        self.counts[stop[0]] += 1
+        self.undo.append((index, None))
+
+    def _take(self, index: int) -> tuple[str, int | None]:
+        stop = self.keys.pop(index), self.origins.pop(index)
+        self.counts[stop[0]] -= 1
+        self.undo.append((index, stop))
+        return stop
+
+
+def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The saved stops of every day, from steps sorted by day and order with the 'load's first.
+
+    Stops are loaded a slice of the columns at a time; only real edits are taken one by one.
+    """
+    days = {}
+    for batch in batches:
+        reps, dates = batch["rep_id"], batch["route_date"]
+        ops, keys, origins, sources, targets = (batch[name].to_pylist() for name in STEP)
+        changes = [np.diff(column.dictionary_encode().indices) for column in (reps, dates)]
+        for start, end in pairwise([0, *np.flatnonzero(changes[0] | changes[1]) + 1, len(batch)]):
+            day = days.setdefault((reps[start].as_py(), dates[start].as_py()), Day())
+            loaded = start + ops[start:end].count("load")
+            day.load(keys[start:loaded], origins[start:loaded])
+            for step in range(loaded, end):
+                day.apply(ops[step], keys[step], sources[step], targets[step])
+        unfinished = dict([days.popitem()])
+        yield _saved_stops(days)
+        days = unfinished
+    yield _saved_stops(days)
+
+
+def _saved_stops(days: dict[tuple, Day]) -> pa.RecordBatch:
+    columns = [[] for _ in SAVED]
+    for (rep_id, route_date), day in days.items():
+        day.discard()
+        size = len(day.keys)
+        parts = [rep_id] * size, [route_date] * size, range(1, size + 1), day.origins, day.keys
+        for column, part in zip(columns, parts):
+            column += part
+    return pa.record_batch(columns, SAVED)

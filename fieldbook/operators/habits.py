@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions.geo import AXES, distance_km, in_range, in_space
 from fieldbook.functions.numbers import share
 from fieldbook.functions.text import clean_text
-from fieldbook.operators.routes import number_stops, with_leg
+from fieldbook.operators.routes import with_leg
 from fieldbook.rules import DAY
 
 FRIDAY = 4
@@ -33,6 +33,8 @@ def routing_habits(stops: DataFrame, homes: DataFrame) -> DataFrame:
     Order: how often a day starts at its nearest or farthest stop, and the correlations of position
     with distance from home (`outward_trend`) and with revenue (`revenue_trend`).
     `grouping_style` and `ordering_style` name the clearest habits.
+
+    For a rep missing from `homes`, every figure about home is null and a day has no first leg.
     """
     placed = stops.where(in_range()).withColumn("city", F.upper(clean_text("city")))
     return (
@@ -56,7 +58,7 @@ def _describe_days(stops: DataFrame, homes: DataFrame) -> DataFrame:
     random_leg_square = 2 * sum(F.var_samp(f"point.{axis}") for axis in AXES)
     leg_square = F.avg(F.when(later, F.col("km") ** 2))
     return (
-        with_leg(number_stops(stops), homes)
+        with_leg(stops, homes)
         .withColumn("home_km", distance_km("home_lat", "home_lon", "lat", "lon"))
         .withColumn("point", in_space())
         .groupBy(*DAY)

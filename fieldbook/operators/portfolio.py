@@ -49,14 +49,18 @@ def is_geocoded() -> Column:
     return F.expr(f"coalesce({filled}, false)")
 
 
-def buyers(tables: Tables, as_of: date) -> DataFrame:
+def buyers(tables: Tables, as_of: date, invoiced: DataFrame | None = None) -> DataFrame:
     """The `sales.customer_metrics` of everyone who bought in the twelve months to `as_of`."""
-    return sales.customer_metrics(sales.order_totals(sales.sales_of_year(tables, as_of)))
+    invoiced = sales.sales_of_year(tables, as_of) if invoiced is None else invoiced
+    return sales.customer_metrics(sales.order_totals(invoiced))
 
 
-def build_portfolio(tables: Tables, as_of: date) -> DataFrame:
-    """One row per portfolio customer, with its metrics and its own and its owner's master data."""
-    return _admit(buyers(tables, as_of).where(is_active(as_of)), tables)
+def build_portfolio(tables: Tables, as_of: date, invoiced: DataFrame | None = None) -> DataFrame:
+    """One row per portfolio customer, with its metrics and its own and its owner's master data.
+
+    A caller that has stored the `sales_of_year` passes them as `invoiced`, to spare a second scan.
+    """
+    return _admit(buyers(tables, as_of, invoiced).where(is_active(as_of)), tables)
 
 
 def portfolio_members(tables: Tables, as_of: date) -> DataFrame:

@@ -5,10 +5,11 @@ Edits take effect in `seq` order, and an edit that was delivered twice acts once
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldbook.functions.dates import month_key
 from fieldbook.functions.numbers import or_zero
-from fieldbook.kernels.editor import replay_partition
+from fieldbook.kernels.editor import SAVED, STEP, replay_partition
 from fieldbook.operators.routes import STOP_DETAILS, stop_band
 from fieldbook.operators.skew import first_per_group, lookup, number_in_bands
 from fieldbook.rules import DAY
@@ -56,57 +57,65 @@ def mark_edited(rows: DataFrame, days: DataFrame) -> DataFrame:
 def replay_route_edits(stops: DataFrame, edits: DataFrame) -> DataFrame:
     """Every day's saved customers, by `position`, after the whole log. Untouched days stay.
 
-    Only a rep's last 'clear_month' matters for a month: it cancels the stored stops and all earlier
-    edits. With that settled by a join, days are independent and replay in parallel.
+    A stop that was there before has its `stored_stop_no`. Joins first drop what cannot matter:
+    all before a month's last 'clear_month' or a day's last 'clear' or 'replace', and the draft
+    after a day's last settling edit. Days are then independent, and replay in parallel.
     """
-    cleared = _month_clears(edits)
-    stored = lookup(with_month(stops), cleared, REP_MONTH, "left_anti")
-    op = F.col("op")
-    later = (
-        with_month(usable_edits(edits, *DRAFT_OPS, *SETTLING_OPS).drop("edited_at").distinct())
-        .transform(lookup, cleared, REP_MONTH)
-        .where(F.isnull("cleared_seq") | (F.col("seq") > F.col("cleared_seq")))
+    op, seq = F.col("op"), F.col("seq")
+    cleared, daily = _month_clears(edits), usable_edits(edits, *DRAFT_OPS, *SETTLING_OPS)
+    marks = usable_edits(edits, *SETTLING_OPS).groupBy(*DAY).agg(
+        F.max(F.when(op.isin("clear", "replace"), seq)).alias("reset_seq"),
+        F.max(seq).alias("settled_seq"),
     )
-    # An upload becomes a 'clear' followed by one 'load' for each of its customers.
-    upload = F.array_prepend(_uploaded_keys(), F.lit(None).cast("string"))
-    named = F.when(op == "replace", upload).otherwise(F.array("customer_key"))
-    steps = later.select("*", F.posexplode(named).alias("step", "stop")).withColumn(
-        "op", F.when(op != "replace", op).when(F.col("step") == 0, "clear").otherwise("load")
+    stored = (
+        with_month(stops)
+        .transform(lookup, cleared, REP_MONTH, "left_anti")
+        .transform(lookup, marks.dropna(subset="reset_seq"), DAY, "left_anti")
     )
-    return _replay(stored, F.col("customer_key"), steps).withColumnRenamed("stop", "customer_key")
-
-
-def settled_edits(edits: DataFrame) -> DataFrame:
-    """The `seq` of the edits that a replay is done with, unlike those still in an unsaved draft."""
-    settling = usable_edits(edits, *SETTLING_OPS)
-    settled = settling.groupBy(*DAY).agg(F.max("seq").alias("settled_seq"))
+    # An upload becomes one 'load' for each of its customers.
+    named = F.when(op == "replace", _uploaded_keys()).otherwise(F.array("customer_key"))
+    steps = (
+        with_month(daily.drop("edited_at").distinct())
+        .transform(lookup, cleared, REP_MONTH)
+        .transform(lookup, marks, DAY, "inner")
+        .where(seq.between(F.greatest("cleared_seq", "reset_seq", seq), F.col("settled_seq")))
+        .where(op != "clear")
+        .select(
+            *DAY,
+            "seq",
+            F.when(op == "replace", "load").otherwise(op).alias("op"),
+            F.posexplode(named).alias("step", "customer_key"),
+            "from_index",
+            "to_index",
+        )
+    )
+    return _replay(stored, steps)
+
+
+def customer_details(candidates: DataFrame, stops: DataFrame) -> DataFrame:
+    """What a new stop records of each customer: as a candidate, else as on its latest stop."""
+    details = F.struct(*STOP_DETAILS)
+    latest = F.max_by(details, F.struct("route_date", "rep_id", "stop_no")).alias("stored")
     return (
-        with_month(usable_edits(edits))
-        .transform(lookup, settled, DAY)
-        .transform(lookup, _month_clears(edits), REP_MONTH)
-        .where(F.col("seq") <= F.greatest("settled_seq", "cleared_seq"))
-        .select("seq")
+        candidates.select("customer_key", details.alias("current"))
+        .join(stops.groupBy("customer_key").agg(latest), "customer_key", "full")
+        .select("customer_key", F.coalesce("current", "stored").alias("details"))
     )
 
 
-def with_stop_details(
-    replayed: DataFrame, stops: DataFrame, candidates: DataFrame | None = None
-) -> DataFrame:
-    """Turn the result of a replay back into stops for the store.
+def with_stop_details(replayed: DataFrame, stops: DataFrame, customers: DataFrame) -> DataFrame:
+    """Turn the result of a replay of `stops` back into stops.
 
-    A customer who was already on the day keeps its stored details. A new one takes them from
-    `candidates`, and has none if it is not among them.
+    One that was stored keeps its details. A new one takes them from the `customer_details`, and
+    has nulls if its customer is not among them.
     """
-    details = F.struct(*STOP_DETAILS)
-    stored = first_per_group(stops, PLANNED_CUSTOMER, ["stop_no"])
-    detailed = lookup(
-        replayed, stored.select(*PLANNED_CUSTOMER, details.alias("details")), PLANNED_CUSTOMER
+    origin = [*DAY, "stored_stop_no"]
+    stored = stops.select(*DAY, "stop_no", F.struct(*STOP_DETAILS)).toDF(*origin, "stored")
+    return (
+        lookup(replayed.join(stored, origin, "left"), customers, "customer_key")
+        .withColumn("details", F.coalesce("stored", "details"))
+        .select(*DAY, F.col("position").alias("stop_no"), "customer_key", "details.*")
     )
-    if candidates is not None:
-        current = candidates.select("customer_key", details.alias("current"))
-        detailed = lookup(detailed, current, "customer_key")
-        detailed = detailed.withColumn("details", F.coalesce("details", "current"))
-    return detailed.select(*DAY, F.col("position").alias("stop_no"), "customer_key", "details.*")
 
 
 def toggle_stops(stops: DataFrame, edits: DataFrame) -> DataFrame:
@@ -153,13 +162,7 @@ def rearrange_stops(stops: DataFrame, edits: DataFrame) -> DataFrame:
     )
     stored = lookup(stops, saves.select(*DAY), DAY, "left_semi")
     steps = changes.distinct().unionByName(saves, allowMissingColumns=True)
-    parts = F.split("stop", " ", 2)
-    return _replay(stored, F.concat_ws(" ", "stop_no", "customer_key"), steps).select(
-        *DAY,
-        "position",
-        parts[0].cast("int").alias("stored_stop_no"),
-        parts[1].alias("customer_key"),
-    )
+    return _replay(stored, steps)
 
 
 def save_route_days(stops: DataFrame, edits: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -175,8 +178,14 @@ def save_route_days(stops: DataFrame, edits: DataFrame, candidates: DataFrame) -
     )
     # An uploaded day arrived as one row, so it fits one window.
     renumbered = F.row_number().over(Window.partitionBy(*DAY).orderBy("stop_no"))
-    untouched = lookup(stops, uploads.select(*DAY).distinct(), DAY, "left_anti")
-    return untouched.unionByName(accepted.withColumn("stop_no", renumbered).select(*stops.columns))
+    uploaded = accepted.withColumn("stop_no", renumbered).select(*stops.columns)
+    return without_uploaded_days(stops, edits).unionByName(uploaded)
+
+
+def without_uploaded_days(stops: DataFrame, edits: DataFrame) -> DataFrame:
+    """The stops of the days that no 'replace' names."""
+    days = usable_edits(edits, "replace").select(*DAY).distinct()
+    return lookup(stops, days, DAY, "left_anti")
 
 
 def clear_routes(stops: DataFrame, edits: DataFrame) -> DataFrame:
@@ -199,23 +208,19 @@ def _month_clears(edits: DataFrame) -> DataFrame:
     return clears.groupBy(*REP_MONTH).agg(F.max("seq").alias("cleared_seq"))
 
 
-def _replay(stored: DataFrame, stop: Column, steps: DataFrame) -> DataFrame:
-    """Load each day's stored stops, known by the text `stop`, then apply its steps in order.
+def _replay(stored: DataFrame, steps: DataFrame) -> DataFrame:
+    """Load each day's stored stops, then apply its steps in order.
 
     An index refers to the list as the edit before left it, so a day is sequential. Spark sorts the
     steps, spilling if it must, and they stream past; a day's log is never gathered into one value.
     """
-    loads = stored.select(
-        *DAY, F.col("stop_no").alias("step"), F.lit("load").alias("op"), stop.alias("stop")
-    )
-    saved = (
-        loads.unionByName(steps, allowMissingColumns=True)
+    loads = stored.select(*DAY, "customer_key", "stop_no", "stop_no", F.lit("load"))
+    return (
+        loads.toDF(*DAY, "customer_key", "stored_stop_no", "step", "op")
+        .unionByName(steps, allowMissingColumns=True)
         .fillna(-1, ["from_index", "to_index"])
         .repartition(*DAY)
         .sortWithinPartitions(*DAY, F.asc_nulls_first("seq"), "step")
-        .select(*DAY, "op", "stop", "from_index", "to_index")
-        .mapInPandas(replay_partition, "rep_id string, route_date date, stops array<string>")
-    )
-    return saved.select(*DAY, F.posexplode("stops").alias("index", "stop")).select(
-        *DAY, (F.col("index") + 1).alias("position"), "stop"
+        .select(*DAY, *STEP)
+        .mapInArrow(replay_partition, from_arrow_schema(SAVED))
     )

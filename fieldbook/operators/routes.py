@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions import ColumnOrName, labels
 from fieldbook.functions.dates import month_key
 from fieldbook.functions.geo import distance_km, in_range
 from fieldbook.functions.numbers import or_zero
-from fieldbook.operators.skew import lag_in_bands, lookup, number_in_bands
+from fieldbook.operators.skew import lookup, number_in_bands, sequence_in_bands
 from fieldbook.operators.territory import with_home
 from fieldbook.rules import DAY, month_end
 
@@ -81,27 +81,33 @@ def route_month_totals(stops: DataFrame) -> DataFrame:
     )
 
 
-def with_leg(stops: DataFrame, homes: DataFrame) -> DataFrame:
-    """Add the leg that ends at each stop: the `previous` stop, `from_lat`, `from_lon` and `km`.
+def with_leg(stops: DataFrame, homes: DataFrame, default_home: tuple = (None, None)) -> DataFrame:
+    """Add each stop's `position` and its leg: the `previous` stop, `from_lat`, `from_lon` and `km`.
 
-    A day's first leg starts at home. A leg with an impossible end has no length.
+    Only a day's first leg starts at home, which is `default_home` for a rep missing from `homes`.
+    A leg with an impossible or unknown end has no length.
     """
+
+    def start(axis: str, default: float | None) -> Column:
+        home = F.coalesce(f"home_{axis}", F.lit(default))
+        return F.when(F.isnull("previous"), home).otherwise(F.col("previous")[axis])
+
     stop = F.struct("customer_key", "city", "lat", "lon")
     measurable = in_range("from_lat", "from_lon") & in_range()
     return (
-        lag_in_bands(stops, DAY, stop_band(), "stop_no", stop, "previous")
+        sequence_in_bands(stops, DAY, stop_band(), "stop_no", stop)
         .transform(with_home, homes)
-        .withColumn("from_lat", F.coalesce("previous.lat", "home_lat"))
-        .withColumn("from_lon", F.coalesce("previous.lon", "home_lon"))
+        .withColumn("from_lat", start("lat", default_home[0]))
+        .withColumn("from_lon", start("lon", default_home[1]))
         .withColumn("km", F.when(measurable, distance_km("from_lat", "from_lon", "lat", "lon")))
     )
 
 
-def route_legs(stops: DataFrame, homes: DataFrame) -> DataFrame:
+def route_legs(stops: DataFrame, homes: DataFrame, default_home: tuple[float, float]) -> DataFrame:
     """Every route as numbered legs from home through its stops, with no leg back."""
-    return with_leg(number_stops(stops), homes).select(
+    return with_leg(stops, homes, default_home).select(
         *DAY,
-        F.col("position").alias("leg_no"),
+        F.col("position").cast("int").alias("leg_no"),
         F.col("previous.customer_key").alias("from_key"),
         F.col("customer_key").alias("to_key"),
         "from_lat",
@@ -145,32 +151,46 @@ def route_sheet(stops: DataFrame) -> DataFrame:
 
 
 def nest_routes(stops: DataFrame, homes: DataFrame, month: date, exported_at: str) -> DataFrame:
-    """One document per rep with stops in a month: `meta`, and `rotas` from date to ordered stops.
+    """One JSON line per rep with stops in a month: `meta`, and `rotas` from date to ordered stops.
 
-    The format makes a rep's month a single record, so that month must fit in one row.
+    A document is never one value. Each stop is a `fragment` of its text, and a rep's fragments
+    follow one another in one partition, so that a writer streams them into the line.
     """
 
-    def exported(stop: Column, index: Column) -> Column:
-        numbered = stop.withField("position", index + 1)
-        return F.struct(*[numbered[name].alias(field) for name, field in EXPORTED_STOP.items()])
-
-    in_order = F.sort_array(F.collect_list(F.struct("stop_no", "customer_key", *STOP_DETAILS)))
-    by_date = F.sort_array(F.collect_list(F.struct(F.col("route_date").cast("string"), "stops")))
-    summary = [F.col(name).alias(field) for name, field in EXPORTED_SUMMARY.items()]
-    home = F.struct(F.col("home_lat").alias("lat"), F.col("home_lon").alias("lon"))
+    def as_json(*fields: ColumnOrName) -> Column:
+        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+    def renamed(names: dict[str, str]) -> list[Column]:
+        return [F.col(name).alias(field) for name, field in names.items()]
+
+    in_month = Window.partitionBy("rep_id").orderBy("route_date", "stop_no")
+    whole = in_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    home = F.struct(F.col("home_lat").alias("lat"), F.col("home_lon").alias("lon")).alias("home")
+    summary = as_json("rep_id", F.struct(*renamed(EXPORTED_SUMMARY), home).alias("meta"))
+    opens_day = F.col("position") == 1
+    day = F.format_string('"%s":[', F.col("route_date").cast("string"))
+    before = (
+        F.when(F.col("visit") == 1, F.concat(F.regexp_replace(summary, "}$", ',"rotas":{'), day))
+        .when(opens_day, F.concat(F.lit("],"), day))
+        .otherwise(",")
+    )
+    after = F.when(F.col("visit") == F.col("total_visits"), "]}}\n").otherwise("")
     return (
         routes_in_month(stops, month)
-        .groupBy(*DAY)
-        .agg(F.transform(in_order, exported).alias("stops"))
-        .groupBy("rep_id")
-        .agg(
-            F.count("*").alias("total_days"),
-            F.sum(F.size("stops")).alias("total_visits"),
-            F.map_from_entries(by_date).alias("rotas"),
-        )
+        .repartition("rep_id")
         .join(homes, "rep_id")
-        .withColumns({"month": month_key(F.lit(month)), "exported_at": F.lit(exported_at)})
-        .select("rep_id", F.struct(*summary, home.alias("home")).alias("meta"), "rotas")
+        .withColumn("position", F.row_number().over(Window.partitionBy(*DAY).orderBy("stop_no")))
+        .withColumns(
+            {
+                "visit": F.row_number().over(in_month),
+                "total_visits": F.count("*").over(whole),
+                "total_days": F.count_if(opens_day).over(whole),
+                "month": month_key(F.lit(month)),
+                "exported_at": F.lit(exported_at),
+            }
+        )
+        .sortWithinPartitions(*DAY, "stop_no")
+        .select(F.concat(before, as_json(*renamed(EXPORTED_STOP)), after).alias("fragment"))
     )
 
 

@@ -16,6 +16,7 @@ from fieldbook.functions.text import or_empty
 from fieldbook.operators.erp import usable_rows
 from fieldbook.rules import ACTIVE_DAYS, CUSTOMER, HISTORY_MONTHS, shift_months
 from fieldbook.sources.tables import Tables
+from fieldbook.sources.workspace import materialize
 
 
 def orders_between(headers: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -112,6 +113,27 @@ def sales_of_year(tables: Tables, as_of: date) -> DataFrame:
     return invoiced_orders(trailing_months(tables["order_headers"], as_of), tables["order_items"])
 
 
+def stored_sales_of_year(tables: Tables, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The `sales_of_year` and their lines, merged by product, from one scan and one join.
+
+    The lines travel inside their order's row, so the header's columns are stored only once.
+    """
+    contents = (
+        invoiced_items(tables["order_items"])
+        .groupBy("order_id", "product_id")
+        .agg(*[money_sum(name).alias(name) for name in ("amount", "quantity")])
+        .groupBy("order_id")
+        .agg(
+            money_sum("amount").alias("amount"),
+            F.count("product_id").alias("product_count"),
+            F.collect_list(F.struct("product_id", "amount", "quantity")).alias("lines"),
+        )
+    )
+    stored = materialize(trailing_months(tables["order_headers"], as_of).join(contents, "order_id"))
+    lines = stored.select("order_id", *CUSTOMER, "order_date", F.inline("lines"))
+    return stored.drop("lines"), lines
+
+
 def order_totals(invoiced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per customer, order and seller, merging the repeated headers of `invoiced_orders`."""
     return invoiced.groupBy(*by, *CUSTOMER, "order_id", "rep_id").agg(

@@ -118,23 +118,29 @@ def number_in_bands(
     )
 
 
-def lag_in_bands(
-    rows: DataFrame, group: Sequence[str], band: Column, order: str, value: Column, name: str
+def sequence_in_bands(
+    rows: DataFrame, group: Sequence[str], band: Column, order: ColumnOrName, value: Column
 ) -> DataFrame:
-    """Add the non-null `value` of each row's predecessor, with bands as in `number_in_bands`."""
-    banded = rows.withColumn("_band", band)
-    keys = [*group, "_band"]
-    by_band = Window.partitionBy(*group).orderBy("_band")
-    carried = (
-        banded.groupBy(*keys)
-        .agg(F.max_by(value, order).alias("_last"))
-        .select(*keys, F.lag("_last").over(by_band).alias("_carried"))
-        .where(F.isnotnull("_carried"))
+    """Add each row's `position` in its group and the non-null `value` of the `previous` row.
+
+    Bands are as in `number_in_bands`. One window and one summary of the bands give both columns.
+    """
+    banded, keys = rows.withColumn("_band", band), [*group, "_band"]
+    by_band, size = Window.partitionBy(*group).orderBy("_band"), F.count("*")
+    carried = banded.groupBy(*keys).agg(
+        (F.sum(size).over(by_band) - size).alias("_offset"),
+        F.lag(F.max_by(value, order)).over(by_band).alias("_carried"),
     )
+    inside = Window.partitionBy(*keys).orderBy(order)
     return (
-        banded.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(order)))
-        .join(carried, keys, "left")
-        .select(*rows.columns, F.coalesce(name, "_carried").alias(name))
+        banded.withColumn("_place", F.row_number().over(inside))
+        .withColumn("_lag", F.lag(value).over(inside))
+        .join(carried.where("_offset > 0"), keys, "left")
+        .select(
+            *rows.columns,
+            (F.col("_place") + or_zero("_offset")).alias("position"),
+            F.coalesce("_lag", "_carried").alias("previous"),
+        )
     )
 
 

@@ -148,3 +148,9 @@ def revenue_rollup(portfolio: DataFrame, sectors: DataFrame) -> DataFrame:
             monthly_mean("revenue_12m").alias("avg_monthly_revenue"),
         )
     )
+
+
+def listed_homes(sectors: DataFrame) -> DataFrame:
+    """The `rep_homes` of every code that has a home of its own, from the lookup alone."""
+    codes = F.array_append(F.coalesce("rep_ids", F.array()), F.col("sector"))
+    return rep_homes(sectors.select(F.explode(codes).alias("rep_id")), sectors).where("has_home")

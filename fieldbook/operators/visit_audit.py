@@ -19,7 +19,7 @@ def unmatched_visits(visits: DataFrame, portfolio: DataFrame, customers: DataFra
     match. The others are 'outside_portfolio' if the ERP has any record of them, else 'unknown'.
     """
     on_file = trim_text(customers.select(*CUSTOMER)).withColumn("in_portfolio", F.lit(False))
-    known = (
+    known = materialize(
         portfolio.select(*CUSTOMER, F.lit(True).alias("in_portfolio"))
         .unionByName(on_file)
         .groupBy(*CUSTOMER)

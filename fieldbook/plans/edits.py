@@ -4,34 +4,62 @@ Those with an `output` change the route store there. A store that was never writ
 source's `route_stops`.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbook.jobs import route_updates
+from fieldbook.jobs import publish, route_updates
 from fieldbook.operators import route_edits
-from fieldbook.operators.routes import number_stops
-from fieldbook.plans.defaults import REPORT_DATE
-from fieldbook.plans.portfolio import stop_candidates
-from fieldbook.rules import DAY
+from fieldbook.operators.portfolio import build_portfolio, stop_candidates
+from fieldbook.operators.routes import STOP_DETAILS, number_stops
+from fieldbook.plans.defaults import EXPORT_STAMP, PLAN_MONTH, REPORT_DATE
+from fieldbook.rules import DAY, shift_months
 from fieldbook.sources.partitioned import PartitionedTable
+from fieldbook.sources.publication import Publication
 from fieldbook.sources.route_store import open_route_store
+from fieldbook.sources.run_log import RunLog
 from fieldbook.sources.tables import Source, Tables, open_tables
-from fieldbook.sources.workspace import output_folder
+from fieldbook.sources.workspace import materialize, output_folder
 
 
 def replay_route_edits(
-    spark: SparkSession, source: Source, *, output: str | None = None, as_of: date | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Apply the editor's whole log to the route store, and return every day's saved customers.
+    """Apply the editor's whole log to the route store, and return every day's saved stops.
 
-    With `as_of`, newly added stops are stored with their details from that date's portfolio.
+    A newly added stop takes its details from the portfolio of `as_of`, else from its customer's
+    latest stop. One with neither is returned with nulls, and kept beside the store, not in it.
     """
     tables = open_tables(spark, source)
-    store = _seeded_store(spark, tables, output)
-    candidates = None if as_of is None else stop_candidates(spark, tables, as_of=as_of)
-    route_updates.apply_edit_log(store, tables["route_edits"], candidates)
-    return number_stops(store.read()).select(*DAY, "position", "customer_key")
+    store = _edited_store(spark, tables, output, build_portfolio(tables, as_of))
+    saved = number_stops(store.read().unionByName(store.read_side("set_aside")))
+    return saved.select(*DAY, "position", "customer_key", *STOP_DETAILS)
+
+
+def publish_edited_plans(
+    spark: SparkSession,
+    source: Source,
+    *,
+    store: str | None = None,
+    output: str | None = None,
+    months: Sequence[date] = (PLAN_MONTH, shift_months(PLAN_MONTH, 1)),
+    as_of: date = REPORT_DATE,
+    exported_at: str = EXPORT_STAMP,
+) -> DataFrame:
+    """Save the editor's log, then publish each month's calendar and plan documents from the store.
+
+    The `store` is by default the folder `routes` of the output. Other published months stay.
+    Returns those months as a reader sees them: every exported stop and every day without any.
+    """
+    tables, output = open_tables(spark, source), output_folder(spark, output)
+    portfolio = materialize(build_portfolio(tables, as_of))
+    routes = _edited_store(spark, tables, store or f"{output}/routes", portfolio)
+    publication, months = Publication(spark, output), sorted({day.replace(day=1) for day in months})
+    for month in months:
+        stops = routes.read([f"{month:%Y-%m}"])
+        publish.publish_month(stops, portfolio, tables, publication, month, exported_at)
+    return publish.published_months(publication, months)
 
 
 def save_route_days(
@@ -40,7 +68,7 @@ def save_route_days(
     """Replace whole days of the route store from uploaded lists, and return the store."""
     tables = open_tables(spark, source)
     store = _seeded_store(spark, tables, output)
-    candidates = stop_candidates(spark, tables, as_of=as_of)
+    candidates = stop_candidates(build_portfolio(tables, as_of))
     route_updates.apply_uploads(store, tables["route_edits"], candidates)
     return store.read()
 
@@ -70,3 +98,14 @@ def _seeded_store(spark: SparkSession, tables: Tables, output: str | None) -> Pa
     if not store.exists():
         store.replace(tables["route_stops"])
     return store
+
+
+def _edited_store(
+    spark: SparkSession, tables: Tables, root: str | None, portfolio: DataFrame
+) -> PartitionedTable:
+    root = output_folder(spark, root)
+    with RunLog(spark, root, "replay_route_edits") as log:
+        store = _seeded_store(spark, tables, root)
+        route_updates.apply_edit_log(store, tables["route_edits"], stop_candidates(portfolio))
+        log.record("saved", stops_set_aside=store.read_side("set_aside").count())
+    return store

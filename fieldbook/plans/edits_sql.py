@@ -1,6 +1,8 @@
 """The results of `fieldbook.plans.edits`, stated in DuckDB's SQL."""
 
-from fieldbook.plans.portfolio_sql import STOP_CANDIDATES
+from fieldbook.plans.common_sql import day
+from fieldbook.plans.defaults import PLAN_MONTH
+from fieldbook.plans.portfolio_sql import CUSTOMER_PORTFOLIO, STOP_CANDIDATES
 
 _DAY_EDITS = """
     SELECT DISTINCT * FROM route_edits WHERE rep_id IS NOT NULL AND route_date IS NOT NULL"""
@@ -63,10 +65,44 @@ _EDITS_PER_DAY = f"""
 _TOGGLES = f"{_DAY_EDITS} AND op = 'toggle' AND customer_key IS NOT NULL"
 _REARRANGEMENTS = f"{_DAY_EDITS} AND op IN ('remove', 'move')"
 
+_DETAILS = "struct_pack(customer_name, city, lat, lon, monthly_revenue, sales_class, mix)"
+
 REPLAY_ROUTE_EDITS = f"""
-    SELECT rep_id, route_date, generate_subscripts(saved, 1)::INT AS position,
-           unnest(saved).customer AS customer_key
-    FROM ({_replayed(_ALL_DAYS, _EDITS_PER_DAY)})"""
+    WITH replayed AS (
+        SELECT rep_id, route_date, generate_subscripts(saved, 1)::INT AS position,
+               unnest(saved).customer AS customer_key, unnest(saved).stop_no AS stop_no
+        FROM ({_replayed(_ALL_DAYS, _EDITS_PER_DAY)})),
+    kept AS (SELECT rep_id, route_date, stop_no, {_DETAILS} AS as_stored FROM route_stops),
+    candidates AS (SELECT customer_key, {_DETAILS} AS as_now FROM ({STOP_CANDIDATES})),
+    latest AS (
+        SELECT customer_key, last({_DETAILS} ORDER BY route_date, rep_id, stop_no) AS as_last
+        FROM route_stops GROUP BY ALL)
+    SELECT rep_id, route_date, position, customer_key, unnest(coalesce(as_stored, as_now, as_last))
+    FROM replayed LEFT JOIN kept USING (rep_id, route_date, stop_no)
+    LEFT JOIN candidates USING (customer_key) LEFT JOIN latest USING (customer_key)"""
+
+PUBLISH_EDITED_PLANS = f"""
+    WITH dates AS (
+        SELECT range::DATE AS route_date, month(range) AS month
+        FROM range({day(PLAN_MONTH)}, {day(PLAN_MONTH)} + INTERVAL 2 MONTH, INTERVAL 1 DAY)),
+    stops AS (
+        SELECT * REPLACE (
+            row_number() OVER (PARTITION BY rep_id, route_date ORDER BY position) AS position)
+        FROM ({REPLAY_ROUTE_EDITS}) JOIN dates USING (route_date) WHERE lat IS NOT NULL),
+    calendar AS (
+        SELECT rep_id, route_date, month, count(position) AS day_stops,
+               coalesce(sum(monthly_revenue), 0)::BIGINT AS day_revenue
+        FROM (SELECT DISTINCT rep_id, dates.* FROM ({CUSTOMER_PORTFOLIO}), dates
+              WHERE isodow(route_date) <= 5 AND NOT EXISTS (
+                  FROM exclusions WHERE kind = 'holiday' AND holiday = route_date))
+        LEFT JOIN stops USING (rep_id, route_date, month) GROUP BY ALL),
+    totals AS (
+        SELECT rep_id, month, count(DISTINCT route_date) AS total_days, count(*) AS total_visits
+        FROM stops GROUP BY ALL)
+    SELECT rep_id, route_date, coalesce(position, 0)::INT AS position, customer_key, lat, lon,
+           day_stops, day_revenue, total_days, total_visits
+    FROM (FROM stops FULL JOIN calendar USING (rep_id, route_date, month))
+    LEFT JOIN totals USING (rep_id, month)"""
 
 TOGGLE_STOPS = f"""
     SELECT rep_id, route_date, generate_subscripts(draft, 1)::INT AS position,

@@ -9,7 +9,7 @@ from fieldbook.operators import balancing, habits, month_plan, plan_review, sequ
 from fieldbook.operators.month_plan import VisitPolicy
 from fieldbook.operators.portfolio import build_portfolio, stop_candidates
 from fieldbook.operators.routes import routes_in_month
-from fieldbook.operators.territory import rep_homes
+from fieldbook.operators.territory import listed_homes, rep_homes
 from fieldbook.operators.visits import valid_visits, with_service_minutes
 from fieldbook.operators.workdays import business_days
 from fieldbook.plans.defaults import PLAN_MONTH, REPORT_DATE
@@ -33,7 +33,8 @@ def shorten_routes(spark: SparkSession, source: Source) -> DataFrame:
 
 def learn_routing_habits(spark: SparkSession, source: Source) -> DataFrame:
     """How each rep groups and orders visits by hand, so that a planner can imitate them."""
-    return habits.routing_habits(*_stops_and_homes(spark, source))
+    tables = open_tables(spark, source)
+    return habits.routing_habits(tables["route_stops"], listed_homes(tables["sectors"]))
 
 
 def draft_month_plan(

@@ -97,5 +97,5 @@ def owner_mismatches(
 ) -> DataFrame:
     """The customers whose record names another rep than the one who sells to them."""
     tables = open_tables(spark, source)
-    invoiced = sales.sales_of_year(tables, as_of)
-    return ownership.owner_mismatches(build_portfolio(tables, as_of), invoiced)
+    invoiced = materialize(sales.sales_of_year(tables, as_of).drop("products"))
+    return ownership.owner_mismatches(build_portfolio(tables, as_of, invoiced), invoiced)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.jobs import publish
 from fieldbook.operators import affinity, products, reach, sales
-from fieldbook.operators.portfolio import portfolio_members
+from fieldbook.operators.portfolio import build_portfolio
 from fieldbook.plans.defaults import REPORT_DATE, refresh_stamp
 from fieldbook.plans.sales import invoiced_lines
 from fieldbook.rules import CUSTOMER
@@ -44,8 +44,9 @@ def top_products_per_rep(
 ) -> DataFrame:
     """The best-selling products in each rep's portfolio."""
     tables = open_tables(spark, source)
-    bought = products.purchases(invoiced_lines(spark, tables, as_of=as_of))
-    best = products.top_products(bought, portfolio_members(tables, as_of), limit)
+    invoiced, lines = sales.stored_sales_of_year(tables, as_of)
+    owned = build_portfolio(tables, as_of, invoiced)
+    best = products.top_products(products.purchases(lines), owned, limit)
     return products.with_description(best, tables["products"]).select(
         "rep_id", "product_rank", "product_id", "description", "amount_12m", "buyer_count"
     )
@@ -56,9 +57,9 @@ def product_gaps(
 ) -> DataFrame:
     """Which of their rep's best-selling products each customer does not buy."""
     tables = open_tables(spark, source)
-    bought = products.purchases(invoiced_lines(spark, tables, as_of=as_of))
-    owned = materialize(portfolio_members(tables, as_of).select(*CUSTOMER, "rep_id"))
-    return products.product_gaps(bought, owned, limit)
+    invoiced, lines = sales.stored_sales_of_year(tables, as_of)
+    owned = materialize(build_portfolio(tables, as_of, invoiced).select(*CUSTOMER, "rep_id"))
+    return products.product_gaps(products.purchases(lines), owned, limit)
 
 
 def product_pairs(

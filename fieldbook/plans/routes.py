@@ -1,5 +1,10 @@
-"""Queries on the saved routes."""
+"""Queries on the saved routes.
 
+Those given a `store` read the months they need from that route store, with all saved edits, in
+place of the source's `route_stops`.
+"""
+
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldbook.jobs import publish
 from fieldbook.operators import plan_review, routes, workdays
 from fieldbook.operators.portfolio import build_portfolio, portfolio_members
-from fieldbook.operators.territory import rep_homes
+from fieldbook.operators.territory import listed_homes, rep_homes
 from fieldbook.operators.visits import service_times, valid_visits
 from fieldbook.plans.defaults import EXPORT_STAMP, PLAN_MONTH, REPORT_DATE
+from fieldbook.rules import DEFAULT_HOME
 from fieldbook.sources.publication import Publication
 from fieldbook.sources.route_store import open_route_store
-from fieldbook.sources.tables import Source, open_tables
+from fieldbook.sources.tables import Source, Tables, open_tables
 from fieldbook.sources.workspace import output_folder
 
 
@@ -24,10 +30,15 @@ def route_store(spark: SparkSession, source: Source, *, output: str | None = Non
 
 
 def route_calendar(
-    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, month: date = PLAN_MONTH
+    spark: SparkSession,
+    source: Source,
+    *,
+    store: str | None = None,
+    as_of: date = REPORT_DATE,
+    month: date = PLAN_MONTH,
 ) -> DataFrame:
     """Every rep's working days of a month, with the stops and revenue planned for each."""
-    tables = open_tables(spark, source)
+    tables = _with_routes(spark, source, store, month)
     days = workdays.business_days(tables["exclusions"], month)
     return workdays.route_calendar(portfolio_members(tables, as_of), tables["route_stops"], days)
 
@@ -36,26 +47,26 @@ def route_export(
     spark: SparkSession,
     source: Source,
     *,
+    store: str | None = None,
     output: str | None = None,
     month: date = PLAN_MONTH,
     exported_at: str = EXPORT_STAMP,
 ) -> DataFrame:
     """Export each rep's month as one JSON document, and return its stops as read back."""
+    tables = _with_routes(spark, source, store, month)
     publication = Publication(spark, output_folder(spark, output))
-    documents = publish.export_routes(open_tables(spark, source), publication, month, exported_at)
-    return routes.unnest_routes(documents)
+    return routes.unnest_routes(publish.export_routes(tables, publication, month, exported_at))
 
 
-def route_legs(spark: SparkSession, source: Source) -> DataFrame:
+def route_legs(spark: SparkSession, source: Source, *, store: str | None = None) -> DataFrame:
     """Every saved route as legs from home through its stops, with their lengths."""
-    tables = open_tables(spark, source)
-    stops = tables["route_stops"]
-    return routes.route_legs(stops, rep_homes(stops, tables["sectors"]))
+    tables = _with_routes(spark, source, store)
+    return routes.route_legs(tables["route_stops"], listed_homes(tables["sectors"]), DEFAULT_HOME)
 
 
-def route_sheet(spark: SparkSession, source: Source) -> DataFrame:
+def route_sheet(spark: SparkSession, source: Source, *, store: str | None = None) -> DataFrame:
     """Every saved route as a printable day sheet, with numbered stops, labels and day totals."""
-    return routes.route_sheet(open_tables(spark, source)["route_stops"])
+    return routes.route_sheet(_with_routes(spark, source, store)["route_stops"])
 
 
 def route_day_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,3 +113,13 @@ def plan_adherence(spark: SparkSession, source: Source, *, as_of: date = REPORT_
     tables = open_tables(spark, source)
     visits = valid_visits(tables["visit_rows"])
     return plan_review.plan_adherence(tables["route_stops"], visits, as_of.replace(day=1), as_of)
+
+
+def _with_routes(
+    spark: SparkSession, source: Source, store: str | None, month: date | None = None
+) -> Tables:
+    tables = open_tables(spark, source)
+    if store is None:
+        return tables
+    stops = open_route_store(spark, store).read(month and [f"{month:%Y-%m}"])
+    return ChainMap({"route_stops": stops}, tables)

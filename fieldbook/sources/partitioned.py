@@ -1,5 +1,6 @@
 """A Parquet table divided by one value, such as a month, whose partitions are replaced together."""
 
+import posixpath
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -33,6 +34,17 @@ class PartitionedTable:
         """The rows of some partitions, or of all. A table that was never written is empty."""
         return self._folder.read_parquet(list(self._stored(partitions).values()), self._schema)
 
+    def read_side(
+        self, side: str, partitions: Iterable[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows of a side table, which by default has the columns of the table itself."""
+        folders = list(self._stored(partitions, side).values())
+        return self._folder.read_parquet(folders, schema or self._schema)
+
+    def partitions(self, side: str = "") -> list[str]:
+        """The partitions in which the table, or one of its side tables, has rows."""
+        return [name.partition("=")[2] for name in self._stored(None, side)]
+
     def read_journal(self, schema: str) -> DataFrame:
         """All rows that writers have recorded along with their changes."""
         return self._folder.read_parquet(self._version.folders("journal"), schema)
@@ -47,28 +59,36 @@ class PartitionedTable:
         rows: DataFrame,
         partitions: Iterable[str] | None = None,
         journal: DataFrame | None = None,
+        **sides: DataFrame,
     ) -> None:
         """Make `rows` the content of the given partitions, or of the whole table.
 
-        A replaced partition that gets no rows disappears. `journal` rows become readable in the
-        same commit, which lets a job record exactly which inputs it has applied.
+        A replaced partition that gets no rows disappears. `sides` are tables divided in the same
+        way, and take the place of all side tables of those partitions. `journal` rows are added for
+        good in the same commit, which lets a job record exactly which inputs it has applied.
         """
-        target = self._folder.new_folder("rows")
-        rows.withColumn(self._name, self._value).write.partitionBy(self._name).parquet(target)
-        replaced = self._stored(partitions)
-        parts = {name: path for name, path in self._version.parts.items() if name not in replaced}
-        for name in files.list_names(self._folder.spark, target):
-            if unquote(name) in parts:
-                raise ValueError(f"Some rows belong to {name}, which is not being replaced")
-            parts[unquote(name)] = f"{target}/{name}"
+        replaced = None if partitions is None else set(partitions)
+        parts = {
+            name: path
+            for name, path in self._version.parts.items()
+            if "=" not in name or (replaced is not None and name.partition("=")[2] not in replaced)
+        }
+        for side, table in {"": rows, **sides}.items():
+            target = self._folder.new_folder(side or "rows")
+            table.withColumn(self._name, self._value).write.partitionBy(self._name).parquet(target)
+            for name in files.list_names(self._folder.spark, target):
+                part = posixpath.join(side, unquote(name))
+                if part in parts:
+                    raise ValueError(f"Some rows belong to {name}, which is not being replaced")
+                parts[part] = f"{target}/{name}"
         if journal is not None:
             entry = f"journal-{self._version.number + 1}"
             parts[entry] = self._folder.write_parquet("journal", journal)
         self._folder.commit(self._version, parts)
         self._version = self._folder.current()
 
-    def _stored(self, partitions: Iterable[str] | None) -> dict[str, str]:
-        prefix = f"{self._name}="
+    def _stored(self, partitions: Iterable[str] | None, side: str = "") -> dict[str, str]:
+        prefix = posixpath.join(side, f"{self._name}=")
         wanted = None if partitions is None else {prefix + value for value in partitions}
         return {
             name: path

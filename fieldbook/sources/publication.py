@@ -1,6 +1,7 @@
 """The JSON datasets that the planning tools read, one record per line."""
 
 from collections.abc import Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ DATASET_SCHEMAS = {
         products array<struct<p: string, d: string, v: decimal(14,2), q: decimal(14,2)>>,
         generated_at string""",
     "service_times": "customer_key string, service_minutes bigint, generated_at string",
+    "sheet_reps": "sheet string, rep_id string, visit_count bigint, own_visits bigint",
+    "route_calendar": """
+        rep_id string, route_date date, day_label string, stop_count bigint,
+        monthly_revenue bigint""",
     "route_plans": """
         rep_id string,
         meta struct<setor: string, mes: string, exportadoEm: string, totalDias: bigint,
@@ -46,6 +51,11 @@ def require_rows(rows: DataFrame, what: str) -> DataFrame:
     return rows
 
 
+def monthly(dataset: str, month: date) -> str:
+    """The name of one month's part of a dataset, which is published independently of the others."""
+    return f"{dataset}-{month:%Y-%m}"
+
+
 class Publication:
     """The datasets at `root` as they stood when opened, or after this object's last `publish`."""
 
@@ -65,15 +75,20 @@ class Publication:
         """A published dataset, with its declared schema."""
         if dataset not in self:
             raise FileNotFoundError(f"No {dataset} dataset is published in {self._folder.root}")
-        return self._folder.spark.read.json(
-            self._version.parts[dataset], DATASET_SCHEMAS[dataset], mode="FAILFAST"
-        )
+        schema = DATASET_SCHEMAS[dataset.partition("-")[0]]
+        return self._folder.spark.read.json(self._version.parts[dataset], schema, mode="FAILFAST")
 
     def publish(self, datasets: Mapping[str, DataFrame], **notes: Any) -> None:
-        """Replace some datasets at one moment, once all are written. The others stay."""
+        """Replace some datasets at one moment, once all are written. The others stay.
+
+        A dataset is either its records, or the one column `fragment` with their JSON text in parts.
+        """
         parts = dict(self._version.parts)
         for name, records in datasets.items():
             parts[name] = self._folder.new_folder(name)
-            records.write.json(parts[name], ignoreNullFields=False)
+            if records.columns == ["fragment"]:
+                records.write.text(parts[name], lineSep=" ")
+            else:
+                records.write.json(parts[name], ignoreNullFields=False)
         self._folder.commit(self._version, parts, **notes)
         self._version = self._folder.current()

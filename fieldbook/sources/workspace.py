@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.fieldbook.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,8 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The caller's output folder, or else a new one inside the shared folder."""
-    return output or f"{shared_folder(spark)}/fieldbook/{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one under `spark.fieldbook.output.dir`.
+
+    Without that setting it lies in the shared folder, and lasts only as long as that is kept.
+    """
+    if output:
+        return output
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/fieldbook"
+    return f"{root}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def update_saved_routes(
         before = mark_edited(stops.where(recent), touched).where(edited)
         history = mark_edited(log.read().where(recent), touched).where(edited | clears_month)
         days = before.select(*DAY).union(history.where(edited).select(*DAY))
-        saved = route_edits.replay_route_edits(before, history)
+        saved = route_edits.replay_route_edits(before, history).drop("stored_stop_no")
         routes.upsert(saved, batch_id, cleared=days.distinct())
 
     for_each_batch(route_edits.usable_edits(read_inbox(spark, inbox, "route_edits")), output, apply)

@@ -8,6 +8,8 @@ import pytest
 
 from fieldbook import cli
 from fieldbook.jobs import extract, history
+from fieldbook.operators.routes import nest_routes
+from fieldbook.operators.territory import rep_homes
 from fieldbook.plans import portfolio, refresh, routes, sales, visits
 from fieldbook.plans.portfolio_sql import CUSTOMER_PORTFOLIO
 from fieldbook.sources.publication import EmptyResultError, Publication
@@ -91,7 +93,7 @@ def test_service_times_follow_the_published_customers(spark, source, output, tmp
 def test_an_export_is_one_ordered_document_per_rep(spark, source, output):
     routes.route_export(spark, source, output=output)
     assert routes.route_export(spark, source, output=output, month=date(2026, 1, 1)).isEmpty()
-    document = json.loads(published_text(spark, output, "route_plans"))
+    document = json.loads(published_text(spark, output, "route_plans-2026-07"))
     assert document["meta"] == {
         "setor": "r",
         "mes": "2026-07",
@@ -105,6 +107,17 @@ def test_an_export_is_one_ordered_document_per_rep(spark, source, output):
     assert last_day == [(1, "a", None), (2, "b", None)]
 
 
+def test_a_very_large_document_is_written_from_small_fragments(spark, tmp_path):
+    stops = [stop(str(n), route_date=TODAY.replace(day=1 + n % 2)) for n in range(30_000)]
+    source = write_tables(tmp_path, route_stops=[*stops, stop("x", rep_id="other")])
+    tables = open_tables(spark, source)
+    homes = rep_homes(tables["route_stops"], tables["sectors"])
+    fragments = nest_routes(tables["route_stops"], homes, TODAY, "stamp")
+    assert fragments.selectExpr("max(length(fragment))").first()[0] < 500
+    exported = routes.route_export(spark, source).where("rep_id = 'r' AND total_visits = 30000")
+    assert exported.where("position = int(customer_key) div 2 + 1").count() == len(stops)
+
+
 def test_extract_sets_rows_aside_and_outlives_a_failed_read(spark, source, output, tmp_path):
     counts = values(sales.extract_erp_tables(spark, source, output=output))
     kept = extract.read_extract(spark, output)["order_headers"]

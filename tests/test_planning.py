@@ -88,12 +88,24 @@ def test_an_automatic_month_keeps_every_limit(spark):
         finished = np.cumsum(legs * 60 / 50 + day["service_minutes"])
         assert list(day["position"]) == list(range(1, len(day) + 1))
         assert np.allclose(day["arrival_minute"] + day["service_minutes"], finished)
-        assert finished.max() <= 480
+        assert finished.max() + haversine(lat[-1], lon[-1], -21, -47) * 60 / 50 <= 480 + 1e-6
     assert planned.groupby("customer_key")["route_date"].diff().dropna().min() >= timedelta(days=3)
     between_customers = planned.query("rep_id == 'calm' and position > 1")["leg_km"]
     assert between_customers.mean() < distances(customers[:40], customers[:40]).mean() / 4
 
 
+def test_short_visits_behind_many_long_ones_are_planned(spark):
+    customers = clouds(("r", 2258, -21, -47, 0.001), ("r", 1, -23.5, -47, 0)).assign(
+        sales_class="C",
+        service_minutes=[170] * 2208 + [5] * 51,
+        monthly_revenue=[100] * 2208 + [1] * 51,
+    )
+    timed, homes = spark.createDataFrame(customers), homes_at(spark, r=(-21, -47))
+    plan = month_plan.automatic_month_plan(timed, homes, JULY, VisitPolicy())
+    # The last one could be reached within a day, but then there would be no way back.
+    assert values(plan.where("service_minutes = 5"), "status") == ["planned"] * 50 + ["too_far"]
+
+
 def test_a_scorecard_counts_only_the_reps_own_customers_as_reached(spark):
     own = [stop("a", monthly_revenue=30), stop("b", monthly_revenue=10), stop("c", rep_id="idle")]
     planned = [stop("a", lat=1.0, lon=0.0), stop("c", lat=2.0, lon=0.0), stop("a", lat=99.0)]
@@ -137,16 +149,36 @@ def test_an_overloaded_rep_hands_customers_to_neighbours_only(spark):
     assert proposal.query("moved")["new_km"].max() <= 60
 
 
-def test_neighbours_on_either_side_of_a_district_border_are_balanced(spark):
-    # After one rep alone, the reps come in far-apart pairs, so the first cut separates a pair.
+def test_no_customer_of_a_large_rep_moves_out_of_reach(spark):
+    customers = clouds(("big", 3000, -21, -47, 0.6), ("small", 5, -21, -46.5, 0.01))
+    homes = homes_at(spark, big=(-21, -47), small=(-21, -46.5))
+    timed = spark.createDataFrame(customers)
+    proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60, block_size=1000)
+    moves = values(proposal.where("moved"), "new_km")
+    assert len(moves) > 500 and 59 < max(moves) <= 60
+
+
+def test_customers_without_a_position_count_in_their_owners_load(spark):
+    customers = clouds(("a", 8, -21, -47, 0), ("b", 4, -21, -47, 0)).assign(
+        sales_class="C", service_minutes=60, monthly_revenue=100
+    )
+    customers.loc[:3, ["lat", "in_range"]] = [-2100.0, False]
+    timed, homes = spark.createDataFrame(customers), homes_at(spark, a=(-21, -47), b=(-21, -47))
+    proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60)
+    assert values(proposal.groupBy("new_rep_id").count()) == [("a", 6), ("b", 6)]
+
+
+def test_neighbours_trade_however_far_apart_they_are_sorted(spark):
+    # Each pair straddles the latitude at which the Z-order curve makes its longest jump.
     places = {"alone": (-21, -179)}
-    for pair in range(balancing.REPS_PER_DISTRICT // 2 + 1):
-        places |= dict.fromkeys([f"busy {pair}", f"idle {pair}"], (-21, -170 + 2 * pair))
+    for pair in range(100):
+        places[f"busy {pair}"] = (-48.929, -170 + 2 * pair)
+        places[f"idle {pair}"] = (-48.927, -170 + 2 * pair)
     customers = clouds(
         *[(name, 7 if "busy" in name else 1, *home, 0) for name, home in places.items()]
     ).assign(sales_class="C", service_minutes=60, monthly_revenue=100)
     timed, homes = spark.createDataFrame(customers), homes_at(spark, **places)
-    proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60)
+    proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60, block_size=350)
     owned = dict(values(proposal.groupBy("new_rep_id").count()))
     assert owned == dict.fromkeys(places, 4) | {"alone": 1}
 
@@ -209,7 +241,17 @@ def test_planted_habits_are_recovered(spark, tmp_path):
         for day in JULY
         for customer in arrange(area[day.weekday() :: 5])[columns].to_dict("records")
     ]
-    habits = planning.learn_routing_habits(spark, write_tables(tmp_path, route_stops=stops))
+    home = {"sector": "N", "rep_ids": list(styles), "home_lat": -20.5386, "home_lon": -47.4005}
+    source = write_tables(tmp_path, route_stops=stops, sectors=[home])
+    habits = planning.learn_routing_habits(spark, source)
     rhythm = ["stops_per_day", "revisit_days", "same_weekday_share"]
     expected = [(style, style, 8, 7, 1) for style in sorted(styles)]
     assert values(habits, "rep_id", "ordering_style", *rhythm) == expected
+
+
+def test_a_rep_without_a_home_gets_no_figure_about_home(spark, tmp_path):
+    stops = [stop("k", route_date=day, lat=lat) for day in JULY for lat in (-5.0, -5.1, -5.2)]
+    habits = planning.learn_routing_habits(spark, write_tables(tmp_path, route_stops=stops))
+    figures = ["outward_trend", "nearest_first_share", "farthest_first_share", "friday_home_ratio"]
+    between_stops = pytest.approx(haversine(-5, 0, -5.2, 0))
+    assert values(habits, "km_per_day", *figures) == [(between_stops, None, None, None, None)]

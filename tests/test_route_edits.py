@@ -1,14 +1,19 @@
 """The route editor's rules, and applying its log to the store exactly once."""
 
+from collections import ChainMap
 from datetime import date
+from random import Random
 
+from fieldbook.jobs.publish import published_months
 from fieldbook.jobs.route_updates import apply_edit_log
 from fieldbook.operators import route_edits
 from fieldbook.plans import edits as plans
-from fieldbook.plans import edits_sql
+from fieldbook.plans import edits_sql, routes
+from fieldbook.sources.publication import Publication
 from fieldbook.sources.route_store import open_route_store
+from fieldbook.sources.tables import open_tables
 from tests.compare import assert_matches_sql
-from tests.rows import edit, frame, stop, values
+from tests.rows import TODAY, customer, edit, frame, header, item, rep, stop, values, write_tables
 
 SAVE = ("save", {})
 
@@ -57,15 +62,79 @@ def test_the_editor_rules(spark):
 
 
 def test_a_growing_log_is_applied_once_and_keeps_its_open_draft(spark, tmp_path):
-    store = open_route_store(spark, str(tmp_path))
-    store.replace(frame(spark, "route_stops", [stop("a", city="As stored")]))
+    store, june = open_route_store(spark, str(tmp_path)), date(2026, 6, 1)
+    earlier = [stop("c", city=city, route_date=june) for city in ("Older", "Last planned")]
+    store.replace(frame(spark, "route_stops", [stop("a", city="As stored"), *earlier]))
     candidates = frame(spark, "route_stops", [stop(key, city="Current") for key in "ab"])
-    log = [edit("toggle", "b"), edit("save"), edit("toggle", "c")]
+    log = [edit("toggle", "b"), edit("save"), edit("toggle", "unknown"), edit("toggle", "c")]
     for _ in range(2):
         apply_edit_log(store, frame(spark, "route_edits", log), candidates)
-        assert values(store.read(), "stop_no", "customer_key") == [(1, "a"), (2, "b")]
-    apply_edit_log(store, frame(spark, "route_edits", [*log, edit("save")]), candidates)
-    assert values(store.read(), "stop_no", "city") == [(1, "As stored"), (2, "Current"), (3, None)]
+        assert values(store.read(["2026-07"]), "stop_no", "customer_key") == [(1, "a"), (2, "b")]
+    apply_edit_log(store, frame(spark, "route_edits", [edit("save")]), candidates)
+    expected = [(1, "As stored"), (2, "Current"), (4, "Last planned")]
+    assert values(store.read(["2026-07"]), "stop_no", "city") == expected
+    assert values(store.read_side("set_aside"), "stop_no", "customer_key") == [(3, "unknown")]
+
+
+def test_a_log_split_in_any_way_gives_one_replay_by_seq(spark, awkward, tmp_path):
+    tables = open_tables(spark, awkward)
+    for half in (0, 1):
+        part = tables["route_edits"].where(f"pmod(hash(seq), 2) = {half}")
+        source = ChainMap({"route_edits": part}, tables)
+        result = plans.replay_route_edits(spark, source, output=str(tmp_path))
+    assert_matches_sql(result, awkward, edits_sql.REPLAY_ROUTE_EDITS)
+
+
+def test_toggles_and_moves_act_as_on_a_plain_list(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    random, stops, log, toggled, moved = Random(0), [], [], [], []
+    for rep_id in map(str, range(10, 70)):
+        stored = random.choices("abcd", k=random.randint(1, 5))
+        stops += [stop(key, rep_id=rep_id, stop_no=number) for number, key in enumerate(stored)]
+        one, other = [(key, False) for key in stored], list(enumerate(stored))
+        for _ in range(6):
+            key, op = random.choice("abcde"), random.choice(["move", "move", "remove"])
+            start, end = random.randint(-1, 4), random.randint(-1, 4)
+            log.append(edit("toggle", key, rep_id=rep_id))
+            log.append(edit(op, rep_id=rep_id, from_index=start, to_index=end))
+            if present := [entry for entry in one if entry[0] == key]:
+                one.remove(present[0])
+            else:
+                one.append((key, True))
+            if start in range(len(other)) and op == "remove":
+                del other[start]
+            elif start in range(len(other)) and end in range(len(other)):
+                other.insert(end, other.pop(start))
+        toggled += [(rep_id, TODAY, place, *entry) for place, entry in enumerate(one, 1)]
+        moved += [(rep_id, TODAY, place, *entry) for place, entry in enumerate(other, 1)]
+    tables = frame(spark, "route_stops", stops), frame(spark, "route_edits", log[::-1] * 2)
+    assert values(route_edits.toggle_stops(*tables)) == toggled
+    assert values(route_edits.rearrange_stops(*tables)) == moved
+
+
+def test_saved_edits_reach_the_calendar_and_both_exported_months(spark, tmp_path):
+    august, store, output = date(2026, 8, 3), f"{tmp_path}/store", f"{tmp_path}/out"
+    source = write_tables(
+        tmp_path / "in",
+        order_headers=[header("1")],
+        order_items=[item("1", 120)],
+        customers=[customer()],
+        reps=[rep()],
+        route_stops=[stop("a")],
+        route_edits=[
+            edit("toggle", "c_0001"),
+            edit("save"),
+            edit("replace", route_date=august, customer_keys=["unknown", "a"]),
+        ],
+    )
+    plans.publish_edited_plans(spark, source, store=store, output=output, months=[TODAY])
+    calendar = routes.route_calendar(spark, source, store=store).where("stop_count > 0")
+    assert values(calendar, "route_date", "stop_count", "monthly_revenue") == [(TODAY, 2, 11)]
+    exported = routes.route_export(spark, source, store=store, output=output, month=august)
+    assert values(exported, "position", "customer_key") == [(1, "a")]
+    july = published_months(Publication(spark, output), [TODAY]).where("position > 0")
+    expected = [(1, "a", 2, 2), (2, "c_0001", 2, 2)]
+    assert values(july, "position", "customer_key", "day_stops", "total_visits") == expected
 
 
 def test_uploads_and_clears_can_be_applied_again(spark, awkward, tmp_path):

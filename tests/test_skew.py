@@ -2,6 +2,7 @@
 
 import re
 import statistics
+from collections import ChainMap
 from itertools import groupby
 from random import Random
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldbook.jobs.bucketing import bucket_orders, bucketed_source
 from fieldbook.operators import skew
 from fieldbook.operators.portfolio import build_portfolio
-from fieldbook.plans import planning, products, routes, sales, territory, visits
+from fieldbook.plans import planning, portfolio, products, refresh, routes, sales, territory, visits
 from fieldbook.sources.tables import open_tables
 from tests.rows import TODAY, values
 
@@ -43,9 +44,10 @@ def test_rows_are_numbered_across_ranges(lopsided):
 
 
 def test_lag_crosses_bands(lopsided):
-    lagged = skew.lag_in_bands(lopsided, ["group"], F.shiftright("id", 5), "id", F.col("id"), "lag")
+    result = skew.sequence_in_bands(lopsided, ["group"], F.shiftright("id", 5), "id", F.col("id"))
     ids = [sorted(row[2] for row in rows) for rows in GROUPS]
-    assert values(lagged, "id", "lag") == sorted(p for own in ids for p in zip(own, [None, *own]))
+    expected = (row for own in ids for row in zip(own, range(1, len(own) + 1), [None, *own]))
+    assert values(result, "id", "position", "previous") == sorted(expected)
 
 
 @pytest.mark.parametrize("threshold", ["1000", "0"], ids=["pruned by Spark", "salted"])
@@ -100,6 +102,29 @@ def test_the_portfolio_scans_the_orders_once_and_narrowly(spark, small, configur
     assert "GreaterThanOrEqual(order_date,20250720)" in headers
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (refresh.daily_refresh, "order_items", 1),
+        (portfolio.owner_mismatches, "order_items", 1),
+        (products.top_products_per_rep, "order_items", 1),
+        (visits.unmatched_visits, "order_items", 1),
+        (routes.route_legs, "route_stops", 2),
+    ],
+)
+def test_the_large_table_is_not_scanned_again(spark, small, query, table, scans):
+    tables, read = open_tables(spark, small), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = tables[table].mapInArrow(count, tables[table].schema)
+    query(spark, ChainMap({table: counted}, tables)).collect()
+    assert 0 < read.value <= scans * tables[table].count()
+
+
 def test_each_day_is_searched_once(spark, small, capsys):
     assert executed_plan(planning.shorten_routes(spark, small), capsys).count("EvalPython") == 1
 
