@@ -8,7 +8,7 @@ from fieldbook.sources.versions import VersionedFolder
 class BatchLog:
     """An append-only Parquet table that takes each numbered micro-batch exactly once.
 
-    Earlier batches are gathered into one folder whenever there are `max_folders` of them.
+    Every `max_folders` batches are gathered into one folder, which is never rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, max_folders: int = 100):
@@ -25,8 +25,10 @@ class BatchLog:
         version, name = self._folder.current(), f"batch-{batch_id}"
         parts = dict(version.parts)
         if name not in parts:
-            if len(parts) >= self._max_folders:
-                parts = {"batches": self._folder.write_parquet("batches", self.read())}
+            if len(loose := version.folders("batch-")) >= self._max_folders:
+                parts = {part: folder for part, folder in parts.items() if folder not in loose}
+                gathered = self._folder.read_parquet(loose, self._schema)
+                parts[f"batches-{batch_id}"] = self._folder.write_parquet("batches", gathered)
             parts[name] = self._folder.write_parquet(name, rows)
             self._folder.commit(version, parts)
         return self._folder.read_parquet([parts[name]], self._schema)

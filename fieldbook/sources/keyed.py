@@ -2,7 +2,7 @@
 
 Rewriting the table for every change would cost as much as the table is large. Instead each
 change is stored as a layer that hides the earlier rows of its keys, and the layers are merged
-once there are several.
+once there are several: with one another while they are small, and with the table once they are not.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from fieldbook.sources.versions import VersionedFolder
 
 MAX_LAYERS = 8
+# The table itself is rewritten only when its changes have reached this share of its rows.
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -26,7 +28,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
-        return self._merge(self._folder.current().folders("layer")).drop("_layer", "_deleted")
+        rows = self._merge(self._folder.current().folders("layer"))
+        return rows.where(~F.col("_deleted")).drop("_layer", "_deleted")
 
     def read_report(self, schema: StructType | str) -> DataFrame:
         """The `report` that was stored with the last change, if any."""
@@ -63,12 +66,21 @@ class KeyedTable:
         layer = layer.withColumn("_layer", F.lit(number).cast("bigint"))
         layers = [*version.folders("layer"), self._folder.write_parquet("layer", layer)]
         if len(layers) > MAX_LAYERS:
-            layers = [self._folder.write_parquet("merged", self._merge(layers))]
+            layers = self._compact(layers)
         parts = {f"layer-{place}": folder for place, folder in enumerate(layers)}
         if report is not None:
             parts["report"] = self._folder.write_parquet("report", report)
         self._folder.commit(version, parts, batch_id=batch_id)
 
+    def _compact(self, layers: list[str]) -> list[str]:
+        size, changes = (
+            self._folder.read_parquet(part, self._schema).count()
+            for part in (layers[:1], layers[1:])
+        )
+        if changes < REWRITE_SHARE * size:
+            return [layers[0], self._folder.write_parquet("merged", self._merge(layers[1:]))]
+        return [self._folder.write_parquet("merged", self._merge(layers).where(~F.col("_deleted")))]
+
     def _merge(self, layers: list[str]) -> DataFrame:
         rows = self._folder.read_parquet(layers[:1], self._schema)
         if len(layers) > 1:
@@ -79,4 +91,4 @@ class KeyedTable:
                 .unionByName(changes.join(newest, newest.columns, "left_semi"))
                 .select(*rows.columns)
             )
-        return rows.where(~F.col("_deleted"))
+        return rows

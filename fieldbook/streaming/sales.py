@@ -3,30 +3,30 @@
 from collections import ChainMap
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.numbers import money_sum, or_zero
+from fieldbook.functions.dates import month_key
+from fieldbook.functions.numbers import money_sum
 from fieldbook.functions.text import or_empty
 from fieldbook.jobs.publish import checked_portfolio, portfolio_datasets, stamped
 from fieldbook.operators.erp import usable_rows
 from fieldbook.operators.portfolio import METRICS
 from fieldbook.operators.sales import invoiced_items, orders_until
 from fieldbook.rules import CUSTOMER, window_bounds
-from fieldbook.sources.batch_log import BatchLog
 from fieldbook.sources.keyed import KeyedTable
+from fieldbook.sources.partitioned import PartitionedTable
 from fieldbook.sources.publication import Publication
 from fieldbook.sources.tables import Source, open_tables
+from fieldbook.sources.workspace import materialize
 from fieldbook.streaming.runner import catch_up, for_each_batch, read_inbox
 
 SELLER_DAY = ["rep_id", "order_date"]
 
 DAILY_REVENUE_SCHEMA = """
     rep_id string, order_date date, revenue decimal(18,2), line_count bigint, order_count bigint"""
-# A row with a date counts an order's headers; a row without one totals its lines.
-ORDER_PARTS_SCHEMA = """
-    order_id string, rep_id string, order_date date, amount decimal(18,2), row_count bigint,
-    batch_id bigint"""
+ORDER_DAYS_SCHEMA = """
+    order_id string, rep_id string, order_date date, revenue decimal(18,2), line_count bigint"""
 CUSTOMER_MASTER_SCHEMA = """
     customer_id string, store_id string, rec_no bigint, customer_name string, city string,
     latitude string, longitude string, sales_class string, blocked string"""
@@ -74,64 +74,39 @@ def update_daily_revenue(
     """Keep invoiced revenue per seller and day, and return the twelve months up to `as_of`.
 
     A header and its lines may arrive any time apart, so a stream-to-stream join would have to hold
-    every line in its state for ever. Instead each batch is reduced to one row per order and logged.
-    The orders it touches are then looked up, and only their growth is added to their days. All
-    dates are stored, so `as_of` may move from run to run.
+    every line in its state for ever. Instead the state holds each order's totals and headers. A
+    batch replaces the orders that it changed and sums their months anew, reading no other month;
+    doing that twice is harmless. All dates are stored, so `as_of` may move from run to run.
     """
-    log = BatchLog(spark, f"{output}/order_parts", ORDER_PARTS_SCHEMA)
-    revenue = KeyedTable(spark, f"{output}/daily_revenue", DAILY_REVENUE_SCHEMA, SELLER_DAY)
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        if revenue.has_applied(batch_id):
-            return
-        reduced = rows.groupBy("order_id", *SELLER_DAY).agg(
-            money_sum("amount").alias("amount"),
-            F.count("*").alias("row_count"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        touched = log.append(reduced, batch_id)
-        growth = _growth(log.read().join(touched, "order_id", "left_semi"), batch_id)
-        stored = revenue.read().select(*SELLER_DAY, F.struct("*").alias("stored"))
-        totals = growth.join(stored, SELLER_DAY, "left").select(
-            *SELLER_DAY,
-            *[
-                (F.col(name) + or_zero(f"stored.{name}")).cast(kind).alias(name)
-                for name, kind in growth.drop(*SELLER_DAY).dtypes
-            ],
-        )
-        revenue.upsert(totals, batch_id)
-
-    headers = orders_until(read_inbox(spark, headers_inbox, "order_headers"), date.max)
-    items = invoiced_items(read_inbox(spark, items_inbox, "order_items"))
-    arrivals = headers.select("order_id", or_empty("rep_id").alias("rep_id"), "order_date")
-    arrivals = arrivals.unionByName(items.select("order_id", "amount"), allowMissingColumns=True)
-    for_each_batch(arrivals, output, apply)
-    return revenue.read().where(F.col("order_date").between(window_bounds(as_of).first_day, as_of))
 
+    def by_month(name: str, schema: str) -> PartitionedTable:
+        return PartitionedTable(spark, f"{output}/{name}", schema, "month", month_key("order_date"))
 
-def _growth(parts: DataFrame, batch_id: int) -> DataFrame:
-    """What a batch adds to each seller's day: its orders' totals now, less those without it."""
+    orders = by_month("orders", ORDER_DAYS_SCHEMA)
+    revenue = by_month("daily_revenue", DAILY_REVENUE_SCHEMA)
+    sums = [money_sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")]
 
-    def now_and_before(column: str, name: str) -> list[Column]:
-        earlier = F.when(F.col("batch_id") < batch_id, F.col(column))
-        return [F.sum(column).alias(name), or_zero(F.sum(earlier)).alias(f"old_{name}")]
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        sold = changed.select("*", F.inline(F.when(F.col("line_count") > 0, F.col("headers"))))
+        sold = materialize(sold.groupBy("order_id", *SELLER_DAY).agg(*sums))
+        if months := orders.partitions_of(sold):
+            others = orders.read(months).join(sold, "order_id", "left_anti")
+            orders.replace(others.unionByName(sold), months)
+            days = orders.read(months).groupBy(*SELLER_DAY)
+            revenue.replace(days.agg(*sums, F.count("*").alias("order_count")), months)
 
-    def gain(name: str) -> Column:
-        return F.col(name) * F.col("headers") - F.col(f"old_{name}") * F.col("old_headers")
-
-    is_header = F.isnotnull("order_date")
-    headers = parts.where(is_header).groupBy("order_id", *SELLER_DAY)
-    lines = parts.where(~is_header).groupBy("order_id")
-    return (
-        headers.agg(*now_and_before("row_count", "headers"))
-        .join(
-            lines.agg(*now_and_before("row_count", "lines"), *now_and_before("amount", "amount")),
-            "order_id",
-        )
-        .groupBy(*SELLER_DAY)
+    headers = orders_until(read_inbox(spark, headers_inbox, "order_headers"), date.max)
+    items = invoiced_items(read_inbox(spark, items_inbox, "order_items"))
+    header = F.struct(or_empty("rep_id").alias("rep_id"), "order_date").alias("header")
+    totals = (
+        headers.select("order_id", header)
+        .unionByName(items.select("order_id", "amount"), allowMissingColumns=True)
+        .groupBy("order_id")
         .agg(
-            money_sum(gain("amount")).alias("revenue"),
-            F.sum(gain("lines")).alias("line_count"),
-            F.count_if(F.least("old_headers", "old_lines") == 0).alias("order_count"),
+            money_sum("amount").alias("revenue"),
+            F.count("amount").alias("line_count"),
+            F.collect_list("header").alias("headers"),
         )
     )
+    for_each_batch(totals, output, apply)
+    return revenue.read().where(F.col("order_date").between(window_bounds(as_of).first_day, as_of))

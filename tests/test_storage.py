@@ -84,6 +84,17 @@ def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
             assert values(table.read()) == sorted((k, v) for k in model for v in model[k])
 
 
+def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fieldbook.sources.keyed.MAX_LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(100))
+    first = VersionedFolder(spark, str(tmp_path)).current().folders("layer")
+    table.upsert(spark.range(0), cleared=spark.range(1))
+    table.upsert(spark.range(100, 101))
+    assert VersionedFolder(spark, str(tmp_path)).current().folders("layer")[:-1] == first
+    assert values(table.read()) == [*range(1, 101)]
+
+
 def test_batch_log_takes_a_repeated_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint", max_folders=2)
     for batch in (0, 1, 1, 2, 2):

@@ -4,12 +4,15 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldbook.sources.keyed import KeyedTable
+from fieldbook.sources.partitioned import PartitionedTable
 from fieldbook.sources.publication import EmptyResultError, Publication
+from fieldbook.sources.versions import VersionedFolder
 from fieldbook.streaming import access, edits, sales, visits
 from tests import rows
 from tests.awkward import digest
@@ -37,18 +40,20 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def crash(monkeypatch) -> Callable[..., None]:
-    """Runs a stream that dies just before, or just after, its first write to a keyed table."""
+    """Runs a stream that dies just before, or just after, its first write to a stored table."""
 
     def run(stream: Callable, *, committed: bool) -> None:
-        upsert = KeyedTable.upsert
+        def dying(write: Callable) -> Callable:
+            def stopped(*arguments) -> None:
+                if committed:
+                    write(*arguments)
+                raise RuntimeError("stopped on purpose")
 
-        def dying(*arguments) -> None:
-            if committed:
-                upsert(*arguments)
-            raise RuntimeError("stopped on purpose")
+            return stopped
 
         with monkeypatch.context() as patch:
-            patch.setattr(KeyedTable, "upsert", dying)
+            patch.setattr(KeyedTable, "upsert", dying(KeyedTable.upsert))
+            patch.setattr(PartitionedTable, "replace", dying(PartitionedTable.replace))
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 stream()
 
@@ -159,3 +164,18 @@ def test_a_burst_counts_each_request_once(spark, deliver, output, tmp_path):
     assert run().isEmpty()
     deliver("access_requests", *guesses, attempt(9))
     assert values(run()) == [("r", NINE, 5, 6)]
+
+
+def test_daily_revenue_leaves_untouched_months_alone(spark, deliver, output):
+    inboxes = {
+        "headers_inbox": deliver("order_headers", header("1", order_date="20260601"), header("2")),
+        "items_inbox": deliver("order_items", item("1", 10)),
+    }
+    run = partial(sales.update_daily_revenue, spark, **inboxes, output=output, as_of=TODAY)
+    run()
+    # June's orders are corrupted on purpose, so that reading them again would fail.
+    june = VersionedFolder(spark, f"{output}/orders").current().parts["month=2026-06"]
+    for file in Path(june).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    deliver("order_items", item("2", 5))
+    assert values(run(), "revenue") == [5, 10]
