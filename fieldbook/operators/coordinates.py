@@ -28,6 +28,11 @@ def coordinate_audit(customers: DataFrame) -> DataFrame:
     return _graded(customers).select(*CUSTOMER, "lat", "lon", "status", "city_km")
 
 
+def well_placed_customers(customers: DataFrame) -> DataFrame:
+    """The position and upper-cased city of every customer that the audit finds 'ok'."""
+    return _graded(customers).where("status = 'ok'").select(*CUSTOMER, "city", "lat", "lon")
+
+
 def repair_coordinates(customers: DataFrame) -> DataFrame:
     """A corrected position for each misplaced customer whom undoing a slip puts back in its city.
 

@@ -3,16 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldbook.jobs import publish
-from fieldbook.operators import sales, visit_audit, visits
+from fieldbook.operators import field_work, sales, visit_audit, visits
+from fieldbook.operators.coordinates import well_placed_customers
+from fieldbook.operators.ownership import ownership_periods
 from fieldbook.operators.portfolio import portfolio_members
 from fieldbook.operators.visits import valid_visits
 from fieldbook.plans.defaults import REPORT_DATE, refresh_stamp
 from fieldbook.sources.publication import Publication
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.visit_exports import read_visit_exports
-from fieldbook.sources.workspace import output_folder
+from fieldbook.sources.workspace import materialize, output_folder
 
 
 def parse_visits(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,3 +107,25 @@ def approx_visit_quantiles(
     tables = open_tables(spark, source)
     members = portfolio_members(tables, as_of)
     return visits.visit_quantiles(valid_visits(tables["visit_rows"]), members)
+
+
+def city_travel_times(spark: SparkSession, source: Source) -> DataFrame:
+    """How long drives within and between cities really take, from the gaps between visits."""
+    tables = open_tables(spark, source)
+    logged = visits.decode_visits(visits.visit_cells(tables["visit_rows"]))
+    places = materialize(well_placed_customers(tables["customers"]))
+    return field_work.city_travel_times(materialize(field_work.trips(logged, places)))
+
+
+def credit_visits_to_reps(
+    spark: SparkSession, source: Source, *, output: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Publish whose each visit sheet is, and return every rep's monthly visits against the plan."""
+    tables = open_tables(spark, source)
+    logged = valid_visits(tables["visit_rows"]).where(F.col("check_in").cast("date") <= as_of)
+    periods = ownership_periods(sales.sales_between(tables, date.min, as_of), as_of)
+    owned = materialize(field_work.owned_visits(logged, periods))
+    publication = Publication(spark, output_folder(spark, output))
+    publication.publish({"sheet_reps": field_work.sheet_reps(owned)})
+    stops = tables["route_stops"].where(F.col("route_date") <= as_of)
+    return field_work.monthly_field_work(owned, publication.read("sheet_reps"), stops)

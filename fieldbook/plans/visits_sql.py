@@ -1,8 +1,9 @@
 """The results of `fieldbook.plans.visits`, stated in DuckDB's SQL."""
 
-from fieldbook.plans.common_sql import CUSTOMER_KEY, TODAY, money, stripped, tidy, zero_padded
-from fieldbook.plans.portfolio_sql import CUSTOMER_PORTFOLIO
-from fieldbook.plans.sales_sql import INVOICED_LINES
+from fieldbook.plans.common_sql import CUSTOMER_KEY, TODAY, km, money, stripped, tidy, zero_padded
+from fieldbook.plans.geography_sql import COORDINATE_AUDIT
+from fieldbook.plans.portfolio_sql import CURRENT_CUSTOMERS, CUSTOMER_PORTFOLIO
+from fieldbook.plans.sales_sql import INVOICED_LINES, OWNERSHIP_PERIODS
 
 _TIME_FORMATS = [
     day + time
@@ -118,3 +119,48 @@ SORTED_VISIT_MINUTES = f"""
     SELECT sales_class, list(minutes ORDER BY minutes) AS minutes
     FROM ({VALID_VISITS}) JOIN ({CUSTOMER_PORTFOLIO}) USING (customer_id, store_id)
     GROUP BY ALL"""
+
+CITY_TRAVEL_TIMES = f"""
+    WITH places AS (
+        SELECT customer_id, store_id, lat, lon, upper(coalesce(city, '')) AS city
+        FROM ({COORDINATE_AUDIT}) JOIN ({CURRENT_CUSTOMERS}) USING (customer_id, store_id)
+        WHERE status = 'ok'),
+    turns AS (
+        SELECT *, row_number() OVER (PARTITION BY sheet ORDER BY check_in, check_out, row_no) AS n
+        FROM ({PARSE_VISITS}) WHERE check_in IS NOT NULL AND check_out IS NOT NULL),
+    calls AS (FROM turns JOIN places USING (customer_id, store_id) WHERE status = 'ok'),
+    trips AS (
+        SELECT a.city AS from_city, b.city AS to_city,
+               {km("a.lat", "a.lon", "b.lat", "b.lon")} AS km,
+               date_diff('microsecond', a.check_out, b.check_in) / 60000000 AS gap
+        FROM calls a JOIN calls b ON a.sheet = b.sheet AND a.n + 1 = b.n
+        WHERE (a.customer_id, a.store_id) <> (b.customer_id, b.store_id)
+          AND a.check_out < b.check_in AND a.check_out::DATE = b.check_in::DATE)
+    SELECT from_city, to_city, count(*) AS trip_count, median(gap) AS median_minutes,
+           sum(km) / sum(gap) * 60 AS km_per_hour
+    FROM trips GROUP BY ALL"""
+
+CREDIT_VISITS_TO_REPS = f"""
+    WITH owned AS (
+        SELECT sheet, v.customer_id || '_' || v.store_id AS customer_key, minutes,
+               check_in::DATE AS route_date, nullif(p.rep_id, '') AS owner
+        FROM ({VALID_VISITS}) v LEFT JOIN ({OWNERSHIP_PERIODS}) p
+          ON v.customer_id = p.customer_id AND v.store_id = p.store_id
+         AND check_in::DATE BETWEEN valid_from AND valid_to
+        WHERE check_in::DATE <= {TODAY}),
+    winners AS (
+        SELECT sheet, owner AS winner FROM owned WHERE owner IS NOT NULL GROUP BY sheet, owner
+        QUALIFY row_number() OVER (PARTITION BY sheet ORDER BY count(*) DESC, owner) = 1),
+    credited AS (
+        SELECT *, coalesce(winner, '') AS rep_id FROM owned LEFT JOIN winners USING (sheet)),
+    events AS (
+        SELECT rep_id, route_date, owner = rep_id AS own, minutes, NULL AS kept FROM credited
+        UNION ALL
+        SELECT rep_id, route_date, NULL, NULL, EXISTS (
+            FROM credited c WHERE c.rep_id = s.rep_id AND c.route_date = s.route_date
+                              AND c.customer_key = s.customer_key)
+        FROM route_stops s WHERE route_date <= {TODAY})
+    SELECT rep_id, strftime(route_date, '%Y-%m') AS month, count(minutes) AS visit_count,
+           count(*) FILTER (own) AS own_visits, coalesce(sum(minutes), 0) AS visit_minutes,
+           count(kept) AS planned_stops, count(*) FILTER (kept) AS kept_stops
+    FROM events GROUP BY ALL"""
