@@ -49,7 +49,7 @@ def output(tmp_path) -> str:
 
 def published_text(spark, output: str, dataset: str) -> str:
     folder = VersionedFolder(spark, output).current().parts[dataset]
-    return "".join(path.read_text() for path in Path(folder).glob("*.json"))
+    return "".join(path.read_text() for path in Path(folder).glob("part-*"))
 
 
 def test_refresh_publishes_once_and_survives_failed_runs(spark, source, output, tmp_path):
