@@ -17,7 +17,7 @@ from fieldbook.llm.queries import TOXIC_FROM, packed_pieces, read_table, trainin
 from fieldbook.llm.substring_dedup import remove_repeated_passages
 from fieldbook.llm.toxicity import fit_toxicity
 from fieldbook.session import build_session
-from fieldbook.sources.workspace import output_folder
+from fieldbook.sources.workspace import materialize, output_folder
 
 PASSAGE_WORDS = 50
 
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without an id or without words belong to no group, and stay.
     """
     copies = near_duplicates(docs).where(~F.col("kept"))
-    return join_ids(docs, copies.select("doc_id").checkpoint(), "left_anti")
+    return join_ids(docs, materialize(copies.select("doc_id")), "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
