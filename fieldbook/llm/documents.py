@@ -9,10 +9,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def words(text: Column) -> Column:
-    """The runs of characters other than ASCII white space. A null text has none."""
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r]", " ")
-    return F.array_remove(F.split(spaced, " "), "")
+def single_spaced(text: Column) -> Column:
+    """A text with just one space before, between and after its words. A null text has none."""
+    padded = F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" "))
+    return F.regexp_replace(padded, r"\s(?:\s+|(?<! ))", " ")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,6 @@
 """Quality rules: how far a document's make-up diverges from what is usual in its language.
 
-Two histograms, of character classes and of the language's commonest words, are compared with
+Two histograms, of character classes and of the language's function words, are compared with
 references by their Jensen-Shannon distance. Everything is a built-in Spark expression: scoring is
 one pass without a shuffle or any Python on the executors.
 """
@@ -8,19 +8,24 @@ one pass without a shuffle or any Python on the executors.
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.llm.documents import WORD, let, words
+from fieldbook.llm.documents import WORD, let, single_spaced
 from fieldbook.operators.skew import top_per_group
 
 SYMBOL = "[#*$%&|<>]"
-# Uncased and small letters and white space are most of a text, so they are taken out first.
-PLAIN = r"[a-z\x20\p{Ll}\x09-\x0D\p{Lo}\p{Lm}\p{M}]+"
+# Uncased and small letters and white space are most of a text, so they are taken out first, and
+# the commonest of them by a plain list, which is much faster to match.
+MOSTLY = "[ abcdefghijklmnopqrstuvwxyz]+"
+PLAIN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # Capitals, digits and the punctuation of prose. What is left after them counts as other symbols.
 RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", "[.,;:!?'\"()¿¡«»‘’“”…–—、。，-]+")
+# The function words of a language are taken to be its commonest short ones.
+SHORT_WORD = r" ([a-z\p{L}\p{M}]{1,4}+)(?= )"
 UNDETERMINED = "und"
 REFERENCES_TYPE = (
     "map<string, struct<class_shares array<double>, words array<string>, "
@@ -64,16 +69,15 @@ def learn_references(
     Class shares are medians over documents, so junk does not shift them. Only the `max_languages`
     largest languages with at least `min_words` words get a reference.
     """
-    texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    text = F.col("text")
-    word_chars = F.length(F.concat_ws("", "words"))
+    lang, text, spaced = F.coalesce("lang", F.lit(UNDETERMINED)), F.col("text"), F.col("spaced")
+    texts = docs.select(lang.alias("lang"), text, single_spaced(text).alias("spaced"))
     profiles = (
         texts.where(text.rlike(WORD))
-        .withColumn("words", words(text))
+        .withColumn("word_chars", _word_chars(spaced))
         .select(
             "lang",
-            F.size("words").alias("n_words"),
-            class_shares(text, word_chars).alias("shares"),
+            (F.length(spaced) - F.col("word_chars") - 1).alias("n_words"),
+            class_shares(text, F.col("word_chars")).alias("shares"),
         )
     )
     # Whole thousandths, so that an exact median holds at most 1,001 different values.
@@ -90,16 +94,15 @@ def learn_references(
     )
     counts = (
         texts.where(F.col("lang").isin([language.lang for language in languages]))
-        .select("lang", F.explode_outer(words(text)).alias("word"))
+        .select("lang", F.explode(F.regexp_extract_all(spaced, F.lit(SHORT_WORD))).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("uses"))
-        .withColumn("alphabetic", F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
     )
-    order = [F.desc("alphabetic"), F.desc("uses"), "word"]
+    order = [F.desc("uses"), "word"]
     common = top_per_group(counts, ["lang"], order, common_words, "rank").collect()
     references = {}
     for lang, n_words, shares in languages:
-        uses = dict(sorted((w.word, w.uses) for w in common if w.lang == lang and w.alphabetic))
+        uses = dict(sorted((w.word, w.uses) for w in common if w.lang == lang))
         references[lang] = Reference(
             [share / max(sum(shares), 1) for share in shares],
             list(uses),
@@ -126,16 +129,15 @@ def assess(
     candidates = F.when(own.isNull(), F.map_values(known)).otherwise(F.array(own))
     text = F.coalesce(text, F.lit(""))
 
-    def measure(tokens: Column) -> Column:
-        word_chars = F.length(F.concat_ws("", tokens))
-        nearest = let(
-            class_shares(text, word_chars),
-            lambda shares: _nearest_reference(shares, tokens, candidates),
-        )
+    def measure(spaced: Column, word_chars: Column) -> Column:
+        n_words = F.length(spaced) - word_chars - 1
+        repeats = repeated_words(spaced, rules.repeat_window)
+        profile = F.struct(class_shares(text, word_chars).alias("shares"), n_words.alias("n_words"))
+        nearest = let(profile, lambda counted: _nearest_reference(counted, spaced, candidates))
         return F.struct(
-            F.size(tokens).cast("long").alias("n_words"),
+            n_words.cast("long").alias("n_words"),
             word_chars.cast("long").alias("word_chars"),
-            repeated_words(tokens, rules.repeat_window).cast("long").alias("n_repeat_words"),
+            repeats.cast("long").alias("n_repeat_words"),
             F.length(text).alias("n_chars"),
             nearest.alias("nearest"),
         )
@@ -162,7 +164,8 @@ def assess(
             F.sqrt(by_word).alias("word_distance"),
         )
 
-    return let(let(words(text), measure), decide)
+    measured = let(single_spaced(text), lambda x: let(_word_chars(x), partial(measure, x)))
+    return let(measured, decide)
 
 
 def js_divergence(shares: Column, reference: Column) -> Column:
@@ -188,20 +191,21 @@ def class_shares(text: Column, word_chars: Column) -> Column:
         sizes = [left[place] for place in range(len(RARER_CLASSES) + 4)]
         return F.array(*[(a - b) / F.greatest(sizes[0], F.lit(1)) for a, b in pairwise(sizes)])
 
-    return let(F.array_insert(remaining(text, (PLAIN, *RARER_CLASSES)), 2, word_chars), shares)
+    rarer = F.regexp_replace(F.regexp_replace(text, MOSTLY, ""), PLAIN, "")
+    left = let(rarer, lambda rest: remaining(rest, RARER_CLASSES))
+    return let(F.concat(F.array(F.length(text), word_chars), left), shares)
 
 
-def word_shares(tokens: Column, common: Column) -> Column:
-    """The share of each common word among some words, followed by that of all others."""
+def word_shares(spaced: Column, n_words: Column, common: Column) -> Column:
+    """The share of each common word in a `single_spaced` text, followed by that of all others."""
 
     def shares(hits: Column) -> Column:
-        others = F.transform(common, lambda _, place: F.size(F.array_remove(hits, place + 1)))
-        counts = F.transform(others, lambda count: F.size(hits) - count)
-        counts = F.array_append(counts, F.size(tokens) - F.size(hits))
-        return F.transform(counts, lambda count: count / F.greatest(F.size(tokens), F.lit(1)))
+        counts = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+        counts = F.array_append(counts, n_words - F.size(hits))
+        return F.transform(counts, lambda count: count / F.greatest(n_words, F.lit(1)))
 
-    places = F.transform(tokens, lambda word: F.array_position(common, word).cast("int"))
-    return let(F.array_remove(places, 0), shares)
+    any_of_them = F.concat(F.lit(r" (\Q"), F.array_join(common, r"\E|\Q"), F.lit(r"\E)(?= )"))
+    return let(F.regexp_extract_all(spaced, any_of_them), shares)
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -210,31 +214,39 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
 
 
-def repeated_words(tokens: Column, window: int) -> Column:
-    """How many words lie in a run of `window` words that occurs more than once."""
-    starts = F.sequence(F.lit(0), F.size(tokens) - window)
+def repeated_words(spaced: Column, window: int) -> Column:
+    """How many words of a `single_spaced` text lie in a run of `window` words that recurs."""
 
-    def covered(runs: Column) -> Column:
-        repeats = F.filter(
-            runs, lambda x, i: (x.run == F.get(runs, i - 1).run) | (x.run == F.get(runs, i + 1).run)
-        )
-        places = F.transform(repeats, lambda x: F.sequence(x.start, x.start + window - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def places(numbered: Column) -> Column:
+        start = F.substring_index(numbered, " ", -1).cast("int")
+        return F.sequence(start, start + window - 1)
+
+    def both_if_equal(one: Column, other: Column) -> Column:
+        run = F.concat(F.substring_index(one, " ", window), F.lit(" "))
+        return F.when(other.startswith(run), F.concat(places(one), places(other)))
+
+    def covered(ordered: Column) -> Column:
+        repeats = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_if_equal)
+        return F.size(F.array_distinct(F.flatten(F.array_compact(repeats))))
 
     def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("start")))
+        numbered = F.transform(runs, lambda run, start: F.concat(run, start.cast("string")))
         all_differ = F.size(F.array_distinct(runs)) == F.size(runs)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(numbered), covered))
+
+    # One pattern lists all runs; a function applied to every word would be interpreted for each.
+    return let(F.regexp_extract_all(spaced, F.lit(f" (?=({'[^ ]+ ' * window}))")), count)
+
 
-    # Inside an array function, `slice` would copy all the words for every window.
-    runs = F.transform(starts, lambda i: F.concat_ws(" ", *[tokens[i + k] for k in range(window)]))
-    return F.when(F.size(tokens) > window, let(runs, count)).otherwise(0)
+def _word_chars(spaced: Column) -> Column:
+    return F.length(F.replace(spaced, F.lit(" ")))
 
 
-def _nearest_reference(shares: Column, tokens: Column, references: Column) -> Column:
+def _nearest_reference(profile: Column, spaced: Column, references: Column) -> Column:
     def divergences(reference: Column) -> Column:
-        by_class = js_divergence(shares, reference.class_shares)
-        by_word = js_divergence(word_shares(tokens, reference.words), reference.word_shares)
+        by_class = js_divergence(profile.shares, reference.class_shares)
+        common = word_shares(spaced, profile.n_words, reference.words)
+        by_word = js_divergence(common, reference.word_shares)
         return let(
             F.array(by_class, by_word),
             lambda x: F.struct(x[0] + x[1], x[0].alias("by_class"), x[1].alias("by_word")),
