@@ -114,24 +114,15 @@ def sales_of_year(tables: Tables, as_of: date) -> DataFrame:
 
 
 def stored_sales_of_year(tables: Tables, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """The `sales_of_year` and their lines, merged by product, from one scan and one join.
-
-    The lines travel inside their order's row, so the header's columns are stored only once.
-    """
-    contents = (
-        invoiced_items(tables["order_items"])
-        .groupBy("order_id", "product_id")
-        .agg(*[money_sum(name).alias(name) for name in ("amount", "quantity")])
-        .groupBy("order_id")
-        .agg(
-            money_sum("amount").alias("amount"),
-            F.count("product_id").alias("product_count"),
-            F.collect_list(F.struct("product_id", "amount", "quantity")).alias("lines"),
-        )
+    """The `order_totals` of the twelve months to a date and their lines, from one scan and join."""
+    lines = sales_lines(trailing_months(tables["order_headers"], as_of), tables["order_items"])
+    lines = materialize(lines.drop("item_rec_no", "header_rec_no"))
+    totals = lines.groupBy(*CUSTOMER, "order_id", "rep_id").agg(
+        F.max("order_date").alias("order_date"),
+        money_sum("amount").alias("amount"),
+        F.size(F.collect_set("product_id")).alias("product_count"),
     )
-    stored = materialize(trailing_months(tables["order_headers"], as_of).join(contents, "order_id"))
-    lines = stored.select("order_id", *CUSTOMER, "order_date", F.inline("lines"))
-    return stored.drop("lines"), lines
+    return totals, lines
 
 
 def order_totals(invoiced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
