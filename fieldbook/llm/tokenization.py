@@ -1,19 +1,25 @@
 """Token ids from a `tokenizers` file, at the cost of the different words instead of all words."""
 
 import json
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fieldbook.llm.arrays import from_lists
-from fieldbook.llm.texts import LETTERS_ONLY, ChunkCache, Texts, small_batches, text_slices
+from fieldbook.llm.texts import ChunkCache, Texts, small_batches, text_slices
 
 ID = np.dtype("<u4")
 TOKENIZE_BYTES = 6 << 20
+BYTES_PER_CALL = 1 << 13
+PLAIN_WORD = r"\A[ \n]\pL+\z"
+# How byte-level vocabularies write a space and a line break.
+BYTE_LEVEL_SPACES = ("Ġ", "Ċ")
 # The pattern with which word-end vocabularies split a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The last but one byte of every white-space character beyond ASCII.
@@ -47,25 +53,49 @@ class Encoder:
     """Gives the ids that the library gives without adding special tokens."""
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, described = Tokenizer.from_str(definition), json.loads(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _splits_words(json.loads(definition))
+        self.stops = _safe_stops(described)
+        # One token of every word is marked: its last by a suffix, or else its first by white space.
+        self.suffix = described["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.marked[list(vocabulary.values())] = [
+            token.endswith(self.suffix) if self.suffix else token.startswith(BYTE_LEVEL_SPACES)
+            for token in vocabulary
+        ]
         self.cache = ChunkCache(self._encode)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, and their bounds. A null text has none."""
         texts = Texts.of(column)
-        packed = self.cache(texts, _word_ends(texts) if self.by_word else texts.bounds)
+        packed = self.cache(texts, _word_ends(texts, self.stops) if self.stops else texts.bounds)
         return packed.data.view(ID), packed.bounds // ID.itemsize
 
     def _encode(self, chunks: pa.Array) -> pa.Array:
-        parts = []
-        for part in text_slices(chunks, 1 << 15):
-            strings = [chunk.decode(errors="replace") for chunk in np.asarray(chunks[part])]
-            encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], pa.list_(pa.uint32())))
-        return pack_ids(*from_lists(pa.concat_arrays(parts)))
+        plain = np.asarray(pc.match_substring_regex(chunks.view(pa.string()), PLAIN_WORD))
+        plain = plain & bool(self.stops)
+        ways = (chunks.filter(~plain), self._each), (chunks.filter(plain), self._all)
+        encoded = [
+            pack_ids(*encode(own[part]))
+            for own, encode in ways
+            for part in text_slices(own, BYTES_PER_CALL)
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(plain, kind="stable").argsort())
+
+    def _each(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = [chunk.decode(errors="replace") for chunk in np.asarray(chunks)]
+        encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return from_lists(pa.array([each.ids for each in encoded], pa.list_(pa.uint32())))
+
+    def _all(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode plain words as one text, which is much faster, and part them at the marks."""
+        ids, _ = self._each(pa.array([Texts.of(words).data.tobytes()]))
+        marks = np.flatnonzero(self.marked[ids])
+        if len(marks) != len(words):
+            return self._each(words)
+        return ids, np.append(0, marks + 1) if self.suffix else np.append(marks, len(ids))
 
 
 def pack_ids(ids: np.ndarray, bounds: np.ndarray, kind: np.dtype = ID) -> pa.Array:
@@ -73,31 +103,31 @@ def pack_ids(ids: np.ndarray, bounds: np.ndarray, kind: np.dtype = ID) -> pa.Arr
     return Texts(ids.astype(kind, copy=False).view(np.uint8), bounds * kind.itemsize).to_arrow()
 
 
-def _splits_words(definition: dict) -> bool:
-    """Whether the definition is of a kind in which no token can reach across `_word_ends`."""
+def _safe_stops(definition: dict) -> bytes:
+    """The punctuation at which a word may be cut, or none if tokens can reach across words."""
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
     squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     first = splitter.get("pretokenizers", [splitter])[0]
     byte_level = first.get("use_regex") and not first.get("add_prefix_space")
     by_pattern = first.get("pattern") == {"Regex": WORD_PATTERN} and first["behavior"] == "Removed"
-    return (
-        bool(byte_level or by_pattern)
+    added = definition["added_tokens"]
+    reserved = set("".join(token["content"] for token in added))
+    by_word = (
+        (byte_level or by_pattern)
         and all(step["type"] in ("NFC", "Lowercase") or step == squeeze for step in steps)
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
-            for token in definition["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and reserved.isdisjoint(" \n")
     )
-
-
-def _word_ends(texts: Texts) -> np.ndarray:
-    """Where a space or line break follows a word, or a full stop or comma an ASCII letter."""
-    data = texts.data
-    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    last = data[spaces - 1]
-    wide = (last >= 0x80) & np.isin(data.take(spaces - 2, mode="clip"), WIDE_SPACE_BYTES)
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    letter = data[stops - 1]
-    after_letter = (letter < 0x80) & np.frombuffer(LETTERS_ONLY, bool)[letter]
-    return np.concatenate([spaces[(last > ord(" ")) & ~wide], stops[after_letter]])
+    return "".join(sorted(set(string.punctuation) - reserved)).encode() if by_word else b""
+
+
+def _word_ends(texts: Texts, stops: bytes) -> np.ndarray:
+    """Where a space or line break follows a word, or one of the `stops` an ASCII letter."""
+    # A byte's low bits say which kinds of cut it can begin, and its high bits which may follow it.
+    groups = [b" \n", stops, range(33, 256), string.ascii_letters.encode()]
+    table = bytes(sum((byte in x) << bit for bit, x in enumerate(groups)) for byte in range(256))
+    kinds = texts.classes(table)
+    cuts = np.flatnonzero(kinds[:-1] >> 2 & kinds[1:] != 0) + 1
+    wide = np.flatnonzero(texts.data[cuts - 1] >= 0x80)
+    return np.delete(cuts, wide[np.isin(texts.data[cuts[wide] - 2], WIDE_SPACE_BYTES)])
