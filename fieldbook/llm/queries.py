@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.llm.documents import single_spaced
 from fieldbook.llm.embedding_dedup import near_duplicate_vectors
 from fieldbook.llm.lsh_forest import near_duplicates
 from fieldbook.llm.packing import pack_documents
@@ -74,20 +75,16 @@ def embedding_dedup(spark: SparkSession, source: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     pieces = SentencePieces(spark, tokenizer_file("piece_bpe_32k.model", tokenizers))
-    encoded = read_table(spark, source, "documents").withColumn("ids", pieces.encode("text"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (pieces.decode("ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    docs = read_table(spark, source, "documents")
+    encoded = docs.select("doc_id", pieces.encode_checked("text").alias("encoded"))
+    count = F.size("encoded.ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", count, "encoded.*")
 
 
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without the runs of 13 words that an earlier one holds."""
     result = remove_repeated_passages(read_table(spark, source, "documents"), window=13)
-    single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
-    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256")
     return result.select("doc_id", "n_words", "n_removed", digest)
 
 

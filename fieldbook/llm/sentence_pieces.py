@@ -9,6 +9,7 @@ merging is the one path on which every two adjacent pieces would stay apart, so
 it may follow the piece that ends where it starts. Both give the ids of the SentencePiece library.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from fieldbook.llm.arrays import bounds_of, from_lists, ranges, run_heads, slices_by_size, to_lists
 from fieldbook.llm.piece_model import SPACE_MARK, PieceModel, load_piece_model
 from fieldbook.llm.texts import ChunkCache, Texts, text_slices
-from fieldbook.llm.tokenization import TOKENIZE_BYTES, pack_ids
+from fieldbook.llm.tokenization import pack_ids
 
-INDEX_BYTES = 1 << 18
+ENCODE_BYTES = 3 << 20
+INDEX_BYTES = 1 << 17
 DECODE_IDS = 1 << 20
 
 
@@ -38,12 +40,8 @@ class SentencePieces:
         """The ids of a whole text. A null or empty text has none."""
 
         @F.arrow_udf("array<int>")
-        def piece_ids(column: pa.Array) -> pa.Array:
-            state = self.shared.value
-            if "words" not in state:
-                state["words"] = ChunkCache(partial(encode_words, PieceModel(*state["model"])))
-            parts = text_slices(column, TOKENIZE_BYTES)
-            return pa.concat_arrays([_encode(state["words"], column[part]) for part in parts])
+        def piece_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (ids for _, ids in self._encoded(columns))
 
         return piece_ids(text)
 
@@ -55,14 +53,39 @@ class SentencePieces:
         """
 
         @F.arrow_udf("binary")
-        def piece_text(column: pa.Array) -> pa.Array:
-            model = PieceModel(*self.shared.value["model"])
-            surfaces = pa.array(model.surfaces, pa.binary())
-            parts = slices_by_size(np.asarray(column.value_lengths().fill_null(0)), DECODE_IDS)
-            return pa.concat_arrays([_decode(model, surfaces, column[part]) for part in parts])
+        def piece_text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decode = self._decoder()
+            for column in columns:
+                sizes = np.asarray(column.value_lengths().fill_null(0))
+                yield from (decode(column[part]) for part in slices_by_size(sizes, DECODE_IDS))
 
         return F.make_valid_utf8(piece_text(ids).cast("string"))
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and whether decoding them is a `round_trip`, in one pass."""
+
+        @F.arrow_udf("ids array<int>, round_trip boolean")
+        def checked_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decode = self._decoder()
+            for texts, ids in self._encoded(columns):
+                same = pc.equal(decode(ids), Texts.of(texts).to_arrow())
+                yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+        return checked_ids(text)
+
+    def _encoded(self, columns: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Small batches of texts with their ids. A worker keeps its words along with the model."""
+        state = self.shared.value
+        if "words" not in state:
+            state["words"] = ChunkCache(partial(encode_words, PieceModel(*state["model"])))
+        for column in columns:
+            for part in text_slices(column, ENCODE_BYTES):
+                yield column[part], _encode(state["words"], column[part])
+
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
+        model = PieceModel(*self.shared.value["model"])
+        return partial(_decode, model, pa.array(model.surfaces, pa.binary()))
+
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The positions in order of at least their next `depth` symbols, by prefix doubling."""

@@ -45,7 +45,7 @@ class Texts(NamedTuple):
             column = column.combine_chunks()
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-        return cls(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+        return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
     def to_arrow(self, kind: pa.DataType | None = None) -> pa.Array:
         """The texts as a binary column, or as one of another `kind` with the same layout."""
@@ -122,6 +122,8 @@ class ChunkCache:
         cuts = np.flatnonzero(marks)
         coded = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         rewritten = Texts.of(self._look_up(coded.dictionary).take(coded.indices))
+        # The growing cache leaves ever larger blocks behind, which Arrow would keep for reuse.
+        pa.default_memory_pool().release_unused()
         return Texts(rewritten.data, rewritten.bounds[np.searchsorted(cuts, texts.bounds)])
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:

@@ -12,15 +12,16 @@ from tokenizers import Tokenizer
 
 from fieldbook.llm import range_coder, token_files
 from fieldbook.llm.packing import SHARE_BITS, RoundRobin, assemble_sequences, pack_documents
+from fieldbook.llm.piece_model import load_piece_model
 from fieldbook.llm.queries import tokenizer_file
-from fieldbook.llm.sentence_pieces import SentencePieces
+from fieldbook.llm.sentence_pieces import SentencePieces, encode_words
 from fieldbook.llm.tokenization import Encoder
-from tests.llm.corpus import ODD_TEXTS, documents, text
+from tests.llm.corpus import ODD_TEXTS, documents, prose, text
 from tests.rows import values
 
 BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 _random = Random(0)
-_BITS = [*"aetsA1.,' \n\r\téΣ梦🫠", "  ", "the", "ing", "\x85", "\xa0", " ", "　", "́"]
+_BITS = [*"aetsA1.,#' \n\r\téΣ梦🫠", "  ", "the", "ing", "\x85", "\xa0", " ", "　", "́"]
 JUMBLES = ["".join(_random.choices(_BITS, k=30)) for _ in range(500)]
 
 
@@ -36,6 +37,7 @@ def unpacked(ids: bytes) -> list[int]:
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_encoding_word_by_word_changes_no_id(name):
     encode, texts = Encoder(Path(tokenizer_file(name)).read_text()), ODD_TEXTS + JUMBLES
+    texts += ["in İzmir one word becomes three", "a<|endoftext|>b's c'## d%%%"]
     encode.cache.capacity, found = 20_000, []
     for start in range(0, len(texts), 50):
         ids, bounds = encode(pa.array(texts)[start : start + 50])
@@ -87,19 +89,33 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path, many_partitio
     assert token_files.read_token_files(spark, f"{tmp_path}/none").isEmpty()
 
 
-# The suffix is a protocol-buffer field that switches the model's type from BPE to unigram.
-@pytest.mark.parametrize("suffix", [b"", b"\x12\x02\x18\x01"], ids=["merges", "unigram"])
-def test_sentence_pieces_are_those_of_the_library(spark, tmp_path, suffix):
-    model = tmp_path / "pieces.model"
-    model.write_bytes(Path(tokenizer_file(PIECES)).read_bytes() + suffix)
-    library, pieces = SentencePieceProcessor(str(model)), SentencePieces(spark, str(model))
-    # Spaces alone score -1e9 in this vocabulary, which would swamp a unigram model's sums.
-    texts = [text(seed, 40) for seed in range(50)] + ["a🫠梦b", "the\nend", None]
-    texts += [] if suffix else [*ODD_TEXTS, *JUMBLES, " " * 70, text(0, 30_000)]
+def test_a_unigram_model_gets_the_pieces_with_the_best_score(tmp_path):
+    # The added protocol-buffer field switches the model's type from BPE to unigram.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(Path(tokenizer_file(PIECES)).read_bytes() + b"\x12\x02\x18\x01")
+    model = load_piece_model(str(path))
+    scores = {model.surfaces[piece]: float(model.scores[piece]) for piece in model.matchable}
+
+    def best(word: bytes) -> float:
+        cuts = [cut for cut in range(1, len(word) + 1) if word[:cut] in scores]
+        return max((scores[word[:cut]] + best(word[cut:]) for cut in cuts), default=0)
+
+    words = [f" {word}".encode() for word in prose(0, 300)]
+    for word, ids in zip(words, map(unpacked, encode_words(model, pa.array(words)).to_pylist())):
+        assert b"".join(model.surfaces[piece] for piece in ids) == word
+        assert model.scores[ids].sum() == best(word)
+
+
+def test_sentence_pieces_are_those_of_the_library(spark):
+    path = tokenizer_file(PIECES)
+    library, pieces = SentencePieceProcessor(path), SentencePieces(spark, path)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *JUMBLES, " " * 70, text(0, 30_000)]
     docs = documents(spark, texts).withColumn("ids", pieces.encode("text"))
     assert values(docs.withColumn("back", pieces.decode("ids")), "doc_id", "ids", "back") == [
         (number, library.encode(each or ""), each or "") for number, each in enumerate(texts)
     ]
+    checked = documents(spark, [None, "a b", "a▁b"]).withColumn("x", pieces.encode_checked("text"))
+    assert values(checked, "doc_id", "x.round_trip") == [(0, True), (1, True), (2, False)]
     assert documents(spark, []).select(pieces.encode("text")).collect() == []
     odd = spark.createDataFrame([(None,), ([1, None, 272, 0, 258, 99_999, 2],)], "ids array<int>")
     assert values(odd.select(pieces.decode("ids").alias("text"))) == ["", "the ⁇ � ⁇ "]
