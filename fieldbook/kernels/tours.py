@@ -2,6 +2,8 @@
 
 A path starts at home, which is point 0, and does not return. Days with equally many stops are
 worked on together as one array of shape (3, days, points), and memory stays linear in the stops.
+Both searches open only the `Cells` that could hold a better place. That loses nothing, and a step
+costs about the square root of a day's places.
 """
 
 from collections.abc import Callable
@@ -9,11 +11,12 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
+from fieldbook.kernels.cells import Cells
 from fieldbook.kernels.sphere import TIE_KM, arc_km, chord_km, to_space
 
 # A reversal that saves less than this is not worth making.
 MIN_SAVING_KM = 1e-4
-DISTANCES_PER_STEP = 30_000
+MAX_DISTANCES_AT_ONCE = 1 << 20
 
 
 def reorder_days(
@@ -41,14 +44,28 @@ def reorder_days(
 def nearest_first(paths: np.ndarray) -> np.ndarray:
     """Always go to the nearest unvisited stop; of equally near ones, to the first."""
     _, day_count, size = paths.shape
-    days = np.arange(day_count)
+    days, cells = np.arange(day_count), Cells.of(paths)
+    cell_of = np.empty((day_count, size), np.intp)
+    cell_of[days[:, None, None], cells.members] = np.arange(cells.members.shape[1])[:, None]
+    unvisited = np.tile(np.arange(size) > 0, (day_count, 1))
+    left = (cells.members > 0).sum(axis=2)
     order = np.zeros((day_count, size), dtype=np.int32)
-    barred = np.zeros((day_count, size))
+
+    def distances(here: np.ndarray, day: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        km = chord_km(here[:, day, None], cells.points[:, day, cell])
+        return np.where(unvisited[day[:, None], cells.members[day, cell]], km, np.inf)
+
     for step in range(1, size):
-        here = order[:, step - 1]
-        barred[days, here] = np.inf
-        km = chord_km(paths[:, days, here, None], paths) + barred
-        order[:, step] = np.argmax(km <= km.min(axis=1, keepdims=True) + TIE_KM, axis=1)
+        here = paths[:, days, order[:, step - 1]]
+        gaps = np.where(left > 0, cells.gaps_km(slice(None), here), np.inf)
+        at_most = distances(here, days, gaps.argmin(axis=1)).min(axis=1, keepdims=True)
+        day, cell = np.nonzero(gaps <= at_most + TIE_KM)
+        km, firsts = distances(here, day, cell), day.searchsorted(days)
+        tied = km <= np.minimum.reduceat(km.min(axis=1), firsts)[day, None] + TIE_KM
+        nearest = np.where(tied, cells.members[day, cell], size).min(axis=1)
+        order[:, step] = chosen = np.minimum.reduceat(nearest, firsts)
+        unvisited[days, chosen] = False
+        left[days, cell_of[days, chosen]] -= 1
     return order
 
 
@@ -57,50 +74,73 @@ def two_opt(paths: np.ndarray) -> np.ndarray:
 
     The search starts from the given order, or from the nearest-first one where that is shorter.
     """
-    greedy = nearest_first(paths)
+    greedy, cells = nearest_first(paths), Cells.of(paths)
     saving = _legs(paths).sum(axis=1) - _legs(_arranged(paths, greedy)).sum(axis=1)
     order = np.where(saving[:, None] > MIN_SAVING_KM, greedy, np.sort(greedy))
-    unsettled = np.arange(len(order))
-    while len(unsettled):
-        before = order[unsettled]
-        order[unsettled] = _reversal_sweep(paths[:, unsettled], before)
-        unsettled = unsettled[(order[unsettled] != before).any(axis=1)]
+    looking = np.ones(order.shape, bool)
+    while looking.any():
+        days, ends = _runs_worth_reversing(paths, order, cells, looking)
+        order = _reversed(order, days, ends)
+        # Only the places around those runs look again. Once they find nothing, the whole day does.
+        once_more = looking.any(axis=1) & ~looking.all(axis=1)
+        once_more[days] = False
+        looking[:] = once_more[:, None]
+        looking[days[:, None], ends % order.shape[1]] = True
     return order
 
 
-def _reversal_sweep(paths: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each place in turn, reverse the best run that starts there.
+def _runs_worth_reversing(
+    paths: np.ndarray, order: np.ndarray, cells: Cells, looking: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best run beside each place that is `looking`, in order of gain: its day and its ends.
 
-    Places are examined several at a time, so that the stretches with nothing to gain pass quickly.
+    The ends are the place before the run, its first and last, and the one after it. A reversal
+    gains only if it brings an outer end a nearer neighbour, so no place looks beyond its own legs.
     """
-    order = order.copy()
-    points = _arranged(paths, order)
-    places = np.arange(order.shape[1])
-    stride = max(1, DISTANCES_PER_STEP // order.size)
-    first = 1
-    while first < places[-1]:
-        savings = _reversal_savings(points[..., first - 1 :], stride)
-        promising = np.flatnonzero(savings.max(axis=(0, 2)) > MIN_SAVING_KM)
-        if not len(promising):
-            first += stride
-            continue
-        saving = savings[:, promising[0]]
-        days = np.flatnonzero(saving.max(axis=1) > MIN_SAVING_KM)
-        start, end = first + promising[0], first + saving[days].argmax(axis=1, keepdims=True)
-        mirrored = np.where((places >= start) & (places <= end), start + end - places, places)
-        order[days] = np.take_along_axis(order[days], mirrored, axis=1)
-        points[:, days] = _arranged(points[:, days], mirrored)
-        first = start + 1
-    return order
-
-
-def _reversal_savings(points: np.ndarray, starts: int) -> np.ndarray:
-    """[day, i, j] is what reversing points i + 1 to j + 1 saves, for the first few values of i."""
-    km = arc_km(points[..., : starts + 1, None], points[..., None, 1:])
-    legs = _legs(points)
-    savings = legs[:, :starts, None] - km[:, :-1]
-    savings[..., :-1] += legs[:, None, 1:] - km[:, 1:, 1:]
-    return np.triu(savings, 1)
+    size, points, turns = order.shape[1], _arranged(paths, order), order.argsort(axis=1)
+    # legs[day, turn] leads to that turn. None leads to home or beyond the last stop.
+    legs = np.pad(_legs(points), ((0, 0), (1, 1)))
+    seekers, at_once = np.argwhere(looking), max(1, MAX_DISTANCES_AT_ONCE // size)
+    runs, savings = [], []
+    for start in range(0, len(seekers), at_once):
+        day, place = seekers[start : start + at_once].T
+        turn = turns[day, place]
+        reach = np.maximum(legs[day, turn], legs[day, turn + 1])
+        seeker, near = cells.within(day, paths[:, day, place], reach)
+        day, turn, other = day[seeker], turn[seeker], turns[day[seeker], near]
+        first, last = np.where(other > turn, [turn + 1, other], [other, turn - 1])
+        beyond = np.minimum(last + 1, size - 1)
+        saving = legs[day, first] + legs[day, last + 1]
+        saving -= arc_km(points[:, day, first - 1], points[:, day, last])
+        saving -= arc_km(points[:, day, first], points[:, day, beyond]) * (beyond > last)
+        useful = np.flatnonzero((0 < first) & (first < last) & (saving > MIN_SAVING_KM))
+        useful = useful[np.argsort(-saving[useful], kind="stable")]
+        best = useful[np.unique(seeker[useful], return_index=True)[1]]
+        runs.append(np.column_stack([day, first - 1, first, last, last + 1])[best])
+        savings.append(saving[best])
+    ranked = np.concatenate(runs)[np.argsort(-np.concatenate(savings), kind="stable")]
+    return ranked[:, 0], _with_finish(order)[ranked[:, :1], ranked[:, 1:]]
+
+
+def _reversed(order: np.ndarray, days: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Reverse runs one after the other, skipping those whose gain an earlier reversal spoiled.
+
+    A run keeps its gain while the legs at both its ends still exist and point the same way.
+    """
+    order = _with_finish(order)
+    turns = order.argsort(axis=1)
+    for day, places in zip(days, ends):
+        a, b, c, d = turns[day, places].tolist()
+        if b - a == d - c and abs(b - a) == 1:
+            start, stop = sorted((max(a, b), max(c, d)))
+            order[day, start:stop] = order[day, start:stop][::-1]
+            turns[day, order[day, start:stop]] = np.arange(start, stop)
+    return order[:, :-1]
+
+
+def _with_finish(order: np.ndarray) -> np.ndarray:
+    """The orders with an imaginary place after the last stop, which costs nothing to reach."""
+    return np.pad(order, ((0, 0), (0, 1)), constant_values=order.shape[1])
 
 
 def _arranged(paths: np.ndarray, order: np.ndarray) -> np.ndarray:

@@ -5,13 +5,15 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fieldbook.kernels import cells, tours
 from fieldbook.kernels.baskets import add_partner_counts, count_partners
 from fieldbook.kernels.centres import settle_means, spherical_median
 from fieldbook.kernels.graph import label_partition
-from fieldbook.kernels.sphere import to_space
+from fieldbook.kernels.sphere import chord_km, to_space
 from fieldbook.kernels.tours import nearest_first, reorder_days, two_opt
 from tests.geometry import clouds, distances, haversine
 
@@ -66,6 +68,49 @@ def test_merging_the_repeated_places_of_a_long_day_changes_nothing():
     assert sorted(order) == list(again) == list(range(len(day)))
 
 
+LONG_DAYS = {
+    "towns": clouds(("", 500, -21, -47, 0.02), ("", 300, -23, -46, 0.5), ("", 33, 40, 170, 3)),
+    "grid": pd.DataFrame(np.argwhere(np.ones((25, 25))) / 100 - 0.12, columns=["lat", "lon"]),
+}
+
+
+@pytest.mark.parametrize("name", LONG_DAYS)
+def test_pruning_hides_no_nearer_stop_and_no_useful_reversal(name):
+    points = LONG_DAYS[name][["lat", "lon"]].sample(frac=1, random_state=0)
+    km, expected = distances(points, points), [0]
+    while len(expected) < len(points):
+        away = km[expected[-1]].copy()
+        away[expected] = np.inf
+        expected.append(np.argmax(away <= away.min() + 1e-9))
+    assert nearest_first(as_one_day(points))[0].tolist() == expected
+
+    (order,) = two_opt(as_one_day(points))
+    km = np.pad(km[np.ix_(order, order)], (0, 1))
+    legs = np.diag(km, 1)
+    assert sorted(order) == list(range(len(points))) and order[0] == 0
+    assert np.triu(legs[:, None] + legs - km[:-1, :-1] - km[1:, 1:], 2).max() <= 1e-3
+
+
+def test_a_day_is_ordered_alike_alone_and_among_others():
+    paths = to_space(*np.random.default_rng(0).normal(-21, 0.1, (2, 30, 70)))
+    alone = [two_opt(paths[:, [day]])[0] for day in range(30)]
+    assert np.array_equal(two_opt(paths), alone)
+
+
+def test_a_long_day_measures_few_of_its_pairs(monkeypatch):
+    measured = []
+
+    def counting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        km = chord_km(a, b)
+        measured.append(km.size)
+        return km
+
+    for module in (cells, tours):
+        monkeypatch.setattr(module, "chord_km", counting)
+    two_opt(to_space(*np.random.default_rng(0).uniform(-22, -21, (2, 1, 8000))))
+    assert sum(measured) < 8000**2 / 2
+
+
 @repeatable
 @given(positions)
 def test_k_means_settles_with_no_empty_group(points):
