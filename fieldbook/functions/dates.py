@@ -3,6 +3,8 @@
 Times are zone-less throughout, so no result depends on the session's time zone.
 """
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +23,14 @@ TIME_OF_DAY = r"[ T]\d{1,2}:\d{2}(:\d{2})?"
 
 
 def compact_date(text: ColumnOrName) -> Column:
-    """The date of `yyyyMMdd` text; blank, malformed and impossible dates are null."""
-    eight_digits = F.regexp_like(text, F.lit(r"\A(?!0000)\d{8}\z"))
-    parts = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
-    return F.when(eight_digits, F.concat_ws("-", *parts).try_cast("date"))
+    """The date of `yyyyMMdd` text; blank, malformed and impossible dates are null.
+
+    It uses no regular expression, as Spark builds no runtime join filter from rows chosen by one.
+    """
+    eight_digits = (F.length(text) == 8) & (F.btrim(text, F.lit(digits)) == "")
+    year, month, day = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    parsed = F.concat_ws("-", year, month, day).try_cast("date")
+    return F.when(eight_digits & (year != "0000"), parsed)
 
 
 def month_key(day: ColumnOrName) -> Column:

@@ -1,7 +1,8 @@
 """Orders, their invoiced lines, and what they say about each customer.
 
 Order lines are by far the largest table. Whatever needs no product detail starts from
-`invoiced_orders`, which reduces the lines to one row per order before anything is shuffled.
+`invoiced_orders`, which reduces the lines to one row per order before anything is shuffled. Lines carry
+no date, so headers are chosen by plain expressions, from which Spark can derive a filter for them.
 """
 
 from collections.abc import Sequence
@@ -70,7 +71,8 @@ def invoiced_items(items: DataFrame) -> DataFrame:
 
 def sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every invoiced line of some orders. Repeated lines stay, and repeated headers repeat them."""
-    return orders.join(invoiced_items(items), "order_id").select(
+    # Where Spark could filter either side by the other's keys, it filters the left one.
+    return invoiced_items(items).join(orders, "order_id").select(
         "item_rec_no",
         "header_rec_no",
         "order_id",

@@ -78,6 +78,7 @@ def test_whole_monthly_revenue_rounds_halves_up(check):
 
 def test_compact_date_needs_a_real_date(check):
     rejected = dict.fromkeys(["20260231", "2026-3-5", "2026071", "202607011", "00000101", "", None])
+    rejected |= dict.fromkeys(["2026071 ", "2026071T", "+2260701", "２０２６0701"])
     check(dates.compact_date, "string", {"20240229": date(2024, 2, 29)} | rejected)
 
 

@@ -125,6 +125,23 @@ def test_the_large_table_is_not_scanned_again(spark, small, query, table, scans)
     assert 0 < read.value <= scans * tables[table].count()
 
 
+@pytest.mark.parametrize("query", [sales.latest_seller, products.customer_products])
+def test_lines_outside_the_window_are_dropped_before_their_shuffle(
+    spark, awkward, configure, capsys, query
+):
+    expected = values(query(spark, awkward))
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+        }
+    )
+    result = query(spark, awkward)
+    result.explain()
+    assert re.search(r"Filter .*invoice_no.*might_contain", capsys.readouterr().out)
+    assert values(result) == expected
+
+
 def test_each_day_is_searched_once(spark, small, capsys):
     assert executed_plan(planning.shorten_routes(spark, small), capsys).count("EvalPython") == 1
 
