@@ -23,12 +23,20 @@ PASSAGE_WORDS = 50
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the quality rules accept, which null and empty texts never are."""
+    """Keep the rows that the quality rules accept, which null and empty texts never are.
+
+    Each whole text is judged by itself, so repeated rows share a verdict. A null `lang` is a
+    language of its own, and nulls in other columns change nothing.
+    """
     return docs.where(assess(F.col("text"), F.col("lang"), learn_references(docs)).kept)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that are not toxic, by a model fitted on the source's documents and labels."""
+    """Keep the rows that are not toxic, by a model fitted on the source's documents and labels.
+
+    Only the whole text decides, so repeated rows share a verdict. Null and empty texts get the
+    lowest score, and a score right at the threshold counts as toxic.
+    """
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return docs.where(model.score("text") < TOXIC_FROM)
 
@@ -47,20 +55,26 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes, as do rows without an id.
     """
-    others = F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("document")
+    others = F.struct("*").withField("text", F.lit("")).alias("document")
     bundled = docs.select("doc_id", "text", others)
     cut = remove_repeated_passages(bundled, PASSAGE_WORDS, carry=["document"])
-    untouched = F.col("n_removed") == 0
-    columns = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(F.length("text"))
-    return cut.where(untouched | F.col("text").rlike(WORD)).select(
-        *[column.alias(name) for name, column in columns.items()]
+    untouched, document = F.col("n_removed") == 0, F.col("document")
+    if "n_chars" in docs.columns:
+        n_chars = F.when(untouched, document["n_chars"]).otherwise(F.length("text"))
+        document = document.withField("n_chars", n_chars)
+    return (
+        cut.where(untouched | F.col("text").rlike(WORD))
+        .select(document.withField("text", F.col("text")).alias("document"))
+        .select("document.*")
     )
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces of windows that each mirror the mix of sources, with their ids."""
+    """Cut every row into pieces of windows that each mirror the mix of sources, with their ids.
+
+    A null or empty text is just the end id, and a long one spans as many windows as it needs.
+    Repeated rows are each packed, and rows without a source share one queue.
+    """
     return packed_pieces(docs)
 
 
