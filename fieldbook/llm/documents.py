@@ -22,9 +22,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """A semi or anti join with stored `doc_id`s. If those are few, no text is shuffled."""
-    ids = ids.select("doc_id")
-    joined = docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
-    return joined.select(*docs.columns)
+    ids = ids.select(F.col("doc_id").alias("listed"))
+    same_id = F.col("doc_id") == ids["listed"]
+    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, same_id, how)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:

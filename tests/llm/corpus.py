@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own results and working columns.
 CLASHING = ["score", "kept", "shard", "size", "ids", "label", "words", "rest", "start", "document"]
+# One more of those, and names that Spark would misread unless they are quoted.
+CLASHING += ["listed", "document.text", "two words"]
 ODD_TEXTS = [
     None,
     "",
