@@ -9,16 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbook.sources.schemas import SCHEMAS
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a statement, with each table of the folder registered as a view."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
