@@ -1,8 +1,9 @@
 """Orders, their invoiced lines, and what they say about each customer.
 
 Order lines are by far the largest table. Whatever needs no product detail starts from
-`invoiced_orders`, which reduces the lines to one row per order before anything is shuffled. Lines carry
-no date, so headers are chosen by plain expressions, from which Spark can derive a filter for them.
+`invoiced_orders`, which reduces the lines to one row per order before anything is shuffled.
+Lines carry no date, so headers are chosen by plain expressions, from which Spark can derive a
+runtime filter for the lines.
 """
 
 from collections.abc import Sequence
