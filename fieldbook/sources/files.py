@@ -2,9 +2,13 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldbook.formats.storage import Storage
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -18,6 +22,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute one, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def storage_of(spark: SparkSession, path: str) -> Storage:
+    """How Python tasks reach a path. Fails here, before any task starts, if they cannot."""
+    return Storage.of(qualified(spark, path), lambda setting: spark.conf.get(setting, None))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file` and `size` of all visible, non-empty files at or under a path. None is opened."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.select("path", "length").toDF("file", "size")
+
+
+def list_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every `file` that Spark's own sources pass over because it has no bytes."""
+    storage, path = storage_of(spark, path), qualified(spark, path)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"file": pa.array(storage.empty_files(path), pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(find, "file string")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones. A missing folder is empty."""
     system, location = _locate(spark, folder)
