@@ -1,11 +1,17 @@
-"""Snapshots that were published as script files, with one `window.NAME = value;` per line."""
+"""Snapshots that were published as script files, with one `window.NAME = value;` per line.
+
+A line holds a whole dataset, so it is never made a row: its records are read in blocks.
+"""
 
 import re
-from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.formats.json_outlines import BLOCK_BYTES, Lists
+from fieldbook.sources import files
+from fieldbook.sources.large_json import JsonLines, required
+
 # The variables of a portfolio snapshot and of a service-time snapshot, and the form of the stamp.
 CUSTOMERS_VARIABLE = "CLIENTES_DATA"
 REPS_VARIABLE = "VENDEDORES_DATA"
@@ -18,7 +24,11 @@ PROBLEM = "window.{} is missing or malformed in "
 
 
 def read_snapshot_records(
-    spark: SparkSession, folder: str, variable: str, record_schema: str
+    spark: SparkSession,
+    folder: str,
+    variable: str,
+    record_schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per object in the array that each file assigns to `variable`.
 
@@ -26,63 +36,42 @@ def read_snapshot_records(
     A file whose array or stamp is missing or malformed fails the job with the file's name, as does
     one with a record that has none of the declared fields.
     """
-    stamp = F.try_to_date(F.btrim(_assigned_text(STAMP_VARIABLE), F.lit("'\"")), STAMP_FORMAT)
-    foreign = F.exists("assigned", lambda record: F.isnull(record) | (F.to_json(record) == "{}"))
-    records = _required(F.when(~foreign, F.col("assigned")), variable)
-    stamped = F.when(F.isnotnull("snapshot_date"), records)
-    return (
-        _read_assignments(spark, folder, variable, f"array<struct<{record_schema}>>")
-        .withColumn("snapshot_date", stamp)
-        .select("snapshot_date", F.inline(_required(stamped, STAMP_VARIABLE)))
+    problem = PROBLEM.format(variable)
+    scripts = JsonLines(spark, folder, Lists(0, b"[{", block_bytes), problem)
+    stamp = F.try_to_date(F.btrim(_assigned(STAMP_VARIABLE), F.lit("'\"")), STAMP_FORMAT)
+    arrays = _by_file(spark, folder, scripts).agg(
+        _cuts(variable, "[", "]"),
+        required(stamp, PROBLEM.format(STAMP_VARIABLE)).alias("snapshot_date"),
+    )
+    foreign = F.exists("items", lambda record: F.isnull(record) | (F.to_json(record) == "{}"))
+    return scripts.blocks(arrays, f"array<struct<{record_schema}>>").select(
+        "snapshot_date", F.inline(required(F.when(~foreign, F.col("items")), problem))
     )
 
 
 def read_snapshot_map(
-    spark: SparkSession, folder: str, variable: str, value_type: str
+    spark: SparkSession, folder: str, variable: str, value_type: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row (`file`, `key`, `value`) per entry of the object that each file assigns."""
-    snapshots = _read_assignments(spark, folder, variable, f"map<string, {value_type}>")
-    return snapshots.select("file", F.explode("assigned"))
-
-
-def _read_assignments(spark: SparkSession, folder: str, variable: str, kind: str) -> DataFrame:
-    """One row per file: its path, its text and the parsed value of `variable`.
+    scripts = JsonLines(spark, folder, Lists(0, b"[{", block_bytes), PROBLEM.format(variable))
+    objects = _by_file(spark, folder, scripts).agg(_cuts(variable, "{", "}"))
+    return scripts.blocks(objects, f"map<string, {value_type}>").select("file", F.explode("items"))
 
-    The value is parsed as a field of a wrapping object, because only there does Spark report a
-    record that it could read in part.
-    """
-    parsed = F.from_json(
-        F.concat(F.lit('{"assigned":'), _assigned_text(variable), F.lit("}")),
-        f"assigned {kind}, malformed string",
-        {"columnNameOfCorruptRecord": "malformed"},
-    )
-    well_formed = F.when(F.isnull("malformed"), F.col("assigned"))
-    return (
-        _read_scripts(spark, folder, variable)
-        .select("file", "text", F.inline(F.array(parsed)))
-        .withColumn("assigned", _required(well_formed, variable))
-    )
 
-
-def _read_scripts(spark: SparkSession, folder: str, variable: str) -> DataFrame:
-    """Each `file` with its `text`. Spark skips files of no bytes, so the listing is checked too."""
-    scripts = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.decode("content", "UTF-8").alias("text")
-    )
-    listed = scripts.inputFiles()
-    if scripts.count() < len(listed):
-        read = {urlparse(row.file).path for row in scripts.select("file").collect()}
-        skipped = [file for file in listed if urlparse(file).path not in read]
-        raise ValueError(PROBLEM.format(variable) + ", ".join(skipped))
-    return scripts
+def _by_file(spark: SparkSession, folder: str, scripts: JsonLines) -> GroupedData:
+    """The outlines of each file. One of no bytes has a group too, so that it is reported."""
+    empty = files.list_empty_files(spark, folder)
+    return scripts.outlines().unionByName(empty, allowMissingColumns=True).groupBy("file")
 
 
-def _assigned_text(variable: str) -> Column:
-    """The right-hand side of an assignment. Only a line feed ends a line, as names hold others."""
-    name = re.escape(f"window.{variable}")
-    line = rf"(?dm)^{BYTE_ORDER_MARK}?[ \t]*{name}[ \t]*=[ \t]*(.*);[ \t\r]*$"
-    return F.regexp_extract("text", line, 1)
+def _assigned(variable: str) -> Column:
+    """The right-hand side of a file's first assignment to a variable."""
+    line = rf"(?s)\Awindow\.{re.escape(variable)}[ \t]*=[ \t]*(.*?)[ \t]*;\z"
+    assigns = F.when(F.col("outline").rlike(line), F.col("line_no"))
+    return F.min_by(F.regexp_extract("outline", line, 1), assigns)
 
 
-def _required(value: Column, variable: str) -> Column:
-    return F.coalesce(value, F.raise_error(F.concat(F.lit(PROBLEM.format(variable)), "file")))
+def _cuts(variable: str, opener: str, closer: str) -> Column:
+    numbers = F.regexp_extract(_assigned(variable), rf"\A\{opener}([0-9,]+)\{closer}\z", 1)
+    cuts = F.split(F.nullif(numbers, F.lit("")), ",").cast("array<bigint>")
+    return required(cuts, PROBLEM.format(variable)).alias("cuts")

@@ -1,9 +1,14 @@
 """The visit workbook, exported as one CSV file per sheet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.formats.csv_ranges import read_ranges
 from fieldbook.functions.text import or_empty
+from fieldbook.operators.skew import spread
+from fieldbook.sources import files
 
 # The workbook's layout: its width, and the zero-based positions of the cells that are used.
 CELL_COUNT = 17
@@ -15,42 +20,38 @@ CELL_POSITIONS = {
     "store_code": 16,
 }
 
+RANGE_BYTES = 64 << 20
+# A few times the most that one row of a spreadsheet of this width can hold.
+MAX_RECORD_BYTES = 8 << 20
+
 
-def read_visit_exports(spark: SparkSession, folder: str) -> DataFrame:
+def read_visit_exports(
+    spark: SparkSession,
+    folder: str,
+    range_bytes: int = RANGE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """The used cells of every non-empty record in a folder of exports, as unchanged text.
 
-    Cells are taken by position, because the agents rename headers. Notes may hold line breaks,
-    so Spark spreads the work by file and does not split a file.
+    Cells are taken by position, because the agents rename headers. Notes may hold line breaks, for
+    which Spark's own source would give a whole file to one task. Here tasks find the records of
+    ranges of `range_bytes`, in one pass, and Spark parses those. Lines may end in LF or CRLF. A
+    record of over `max_record_bytes`, the sign of an unclosed quote, fails with its file's name.
     """
     cells = [f"cell_{position}" for position in range(CELL_COUNT)]
-    records = spark.read.csv(
-        folder,
-        schema=", ".join(f"{cell} string" for cell in cells),
-        header=True,
-        multiLine=True,
-        escape='"',
-        encoding="UTF-8",
-        # Told of any other line end, Spark would also change it inside the cells.
-        lineSep="\n",
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(range_bytes))
+    ranges = files.list_files(spark, folder).select("file", F.explode(starts).alias("start"))
+    read = partial(read_ranges, files.storage_of(spark, folder), max_record_bytes)
+    parsed = F.from_csv(
+        "record",
+        ", ".join(f"{cell} string" for cell in cells),
+        {"escape": '"', "multiLine": "true"},
     )
-
-    def unended(position: int) -> Column:
-        cell, later = F.col(cells[position]), cells[position + 1 :]
-        ends_line = F.col("crlf") & cell.endswith("\r") & (F.concat_ws("", *later) == "")
-        return F.when(ends_line, F.left(cell, F.length(cell) - 1)).otherwise(cell)
-
     return (
-        records.withColumn("file", F.col("_metadata.file_path"))
-        .join(_line_ends(spark, folder), "file", "left")
-        .select(*[or_empty(unended(position)).alias(cell) for position, cell in enumerate(cells)])
-        .where(F.concat(*cells) != "")
-        .select(*[F.col(cells[position]).alias(name) for name, position in CELL_POSITIONS.items()])
+        spread(ranges.withColumn("end", F.col("start") + range_bytes))
+        .mapInArrow(read, "record string")
+        # A generator keeps Spark from parsing the record again for every cell that is tested.
+        .select(F.inline(F.array(parsed)))
+        .where(F.concat_ws("", *cells) != "")
+        .select(*[or_empty(cells[place]).alias(name) for name, place in CELL_POSITIONS.items()])
     )
-
-
-def _line_ends(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the first line of each `file` ends in `crlf`."""
-    lines = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
-    first = F.min_by(F.col("line").endswith("\r"), "number").alias("crlf")
-    return numbered.toDF("file", "line", "number").groupBy("file").agg(first)

@@ -1,6 +1,7 @@
 """Reading exports, snapshots, lookups and databases."""
 
 import csv
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
@@ -9,11 +10,13 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldbook.jobs.imports import import_visit_exports, read_snapshot_archive
 from fieldbook.sources import snapshots
 from fieldbook.sources.schemas import SchemaError
 from fieldbook.sources.tables import Database, open_tables
+from fieldbook.sources.visit_exports import read_visit_exports
 from tests.awkward import NAMES
 from tests.rows import frame, rep, values
 
@@ -39,6 +42,36 @@ def test_exports_are_read_by_position_and_unchanged(spark, tmp_path, line_end):
     assert values(table, "activity", "customer_code", "store_code") == sorted(expected)
 
 
+def test_one_large_export_is_spread_over_tasks_and_read_once(spark, tmp_path):
+    notes = ["plain", 'say "hi"', "two\nlines,", '\n"a",\n', "ends in\r", "é\0"]
+    records = [[""] * 8 + [notes[n % 5]] + [""] * 6 + [str(n), notes[n % 6]] for n in range(20_000)]
+    with open(tmp_path / "sheet.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["a header\nof two lines"] * 17, *records])
+    cells = read_visit_exports(spark, str(tmp_path), range_bytes=10_007)
+    expected = sorted((record[8], record[15], record[16]) for record in records)
+    assert values(cells, "activity", "customer_code", "store_code") == expected
+    assert max(values(cells.groupBy(F.spark_partition_id()).count(), "count")) < len(records) / 3
+    assert cells._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_compressed_exports_and_stray_quotes_are_read(spark, tmp_path):
+    lines = ["header", *[f',,,,,,,,{n}" nail,,,,,,,"7\n",1' for n in range(500)]]
+    (tmp_path / "sheet.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    cells = read_visit_exports(spark, str(tmp_path), range_bytes=100)
+    assert values(cells, "activity") == sorted(f'{n}" nail' for n in range(500))
+
+
+def test_a_large_snapshot_is_parsed_in_blocks_by_several_tasks(spark, tmp_path):
+    records = [{"n": n, "name": f'{n}"}},{{\\' * 10} for n in range(100_000)]
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "a.js").write_text(f"{STAMP}\nwindow.ROWS = {json.dumps(records)} ;")
+    (tmp_path / "old" / "_SUCCESS").touch()
+    rows = snapshots.read_snapshot_records(spark, str(tmp_path), "ROWS", "n int, name string")
+    table = rows.withColumn("task", F.spark_partition_id()).toArrow().sort_by("n")
+    assert table.select(["n", "name"]).to_pylist() == records
+    assert len(table["task"].unique()) > 1
+
+
 def test_snapshots_keep_any_name_and_take_the_date_from_the_stamp(spark, tmp_path):
     records = [{"customer_id": "01", "customer_name": name, "revenue_12m": 0.1} for name in NAMES]
     lines = [
@@ -78,7 +111,7 @@ def test_a_broken_snapshot_fails_with_its_name(spark, tmp_path, script):
 def test_a_snapshot_of_an_object_gives_one_row_per_entry(spark, tmp_path):
     (tmp_path / "times.js").write_text('// minutes\nwindow.TEMPO_CLIENTE = {"a_1":52,"b_1":7};')
     variable = snapshots.SERVICE_TIMES_VARIABLE
-    times = snapshots.read_snapshot_map(spark, str(tmp_path), variable, "int")
+    times = snapshots.read_snapshot_map(spark, str(tmp_path), variable, "int", block_bytes=1)
     assert values(times, "key", "value") == [("a_1", 52), ("b_1", 7)]
 
 
