@@ -16,8 +16,9 @@ from fieldbook.operators.route_edits import REP_MONTH
 from fieldbook.operators.routes import nest_routes, routes_in_month, unnest_routes
 from fieldbook.operators.territory import owners, rep_homes
 from fieldbook.operators.workdays import business_days, route_calendar
-from fieldbook.rules import DAY
-from fieldbook.sources.publication import DATASET_SCHEMAS, Publication, monthly, require_rows
+from fieldbook.rules import CUSTOMER, DAY
+from fieldbook.sources.publication import ROUTE_PLANS, Publication, monthly, require_rows
+from fieldbook.sources.route_documents import RouteDocuments
 from fieldbook.sources.run_log import RunLog
 from fieldbook.sources.tables import Tables
 from fieldbook.sources.workspace import materialize
@@ -100,15 +101,15 @@ def publish_service_times(valid_visits: DataFrame, output: str, stamp: str) -> N
 def export_routes(
     tables: Tables, publication: Publication, month: date, exported_at: str
 ) -> DataFrame:
-    """Publish one document per rep with routes in a month, and return them as read back.
+    """Publish one document per rep with routes in a month, and return their blocks as read back.
 
     Other months stay published. A month without routes exports nothing.
     """
-    stops, name = routes_in_month(tables["route_stops"], month), monthly("route_plans", month)
+    stops, name = routes_in_month(tables["route_stops"], month), monthly(ROUTE_PLANS, month)
+    blocks = nest_routes(stops, rep_homes(stops, tables["sectors"]), month, exported_at)
     if stops.isEmpty():
-        return stops.sparkSession.createDataFrame([], DATASET_SCHEMAS["route_plans"])
-    homes = rep_homes(stops, tables["sectors"])
-    publication.publish({name: nest_routes(stops, homes, month, exported_at)})
+        return blocks.limit(0)
+    publication.publish({name: blocks})
     return publication.read(name)
 
 
@@ -125,7 +126,7 @@ def publish_month(
     publication.publish(
         {
             monthly("route_calendar", month): route_calendar(portfolio, stops, days),
-            monthly("route_plans", month): nest_routes(stops, homes, month, exported_at),
+            monthly(ROUTE_PLANS, month): nest_routes(stops, homes, month, exported_at),
         }
     )
 
@@ -136,10 +137,13 @@ def published_months(publication: Publication, months: Sequence[date]) -> DataFr
     def read(dataset: str) -> DataFrame:
         return reduce(DataFrame.union, (publication.read(monthly(dataset, m)) for m in months))
 
-    plans = read("route_plans")
-    totals = plans.select("rep_id", "meta.mes", "meta.totalDias", "meta.totalVisitas")
+    folders = (publication.folder(monthly(ROUTE_PLANS, month)) for month in months)
+    summaries = (RouteDocuments(publication.spark, folder).summaries() for folder in folders)
+    totals = reduce(DataFrame.union, summaries).select(
+        "rep_id", "meta.mes", "meta.totalDias", "meta.totalVisitas"
+    )
     days = read("route_calendar").drop("day_label").toDF(*DAY, "day_stops", "day_revenue")
-    stops = unnest_routes(plans).select(*DAY, "position", "customer_key", "lat", "lon")
+    stops = unnest_routes(read(ROUTE_PLANS)).select(*DAY, "position", "customer_key", "lat", "lon")
     seen = stops.join(days, DAY, "full").fillna(0, "position")
     return (
         seen.withColumn("month", month_key("route_date"))

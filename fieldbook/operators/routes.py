@@ -35,6 +35,8 @@ EXPORTED_STOP = {
     "mix": "mix",
     "sales_class": "cls",
 }
+# The stops of a day whose numbers differ only in this many low bits form one exported block.
+EXPORTED_BLOCK_BITS = 10
 
 
 def stop_band(number: ColumnOrName = "stop_no") -> Column:
@@ -151,57 +153,44 @@ def route_sheet(stops: DataFrame) -> DataFrame:
 
 
 def nest_routes(stops: DataFrame, homes: DataFrame, month: date, exported_at: str) -> DataFrame:
-    """One JSON line per rep with stops in a month: `meta`, and `rotas` from date to ordered stops.
+    """The documents of the reps with stops in a month, as blocks of a day's ordered `stops`.
 
-    A document is never one value. Each stop is a `fragment` of its text, and a rep's fragments
-    follow one another in one partition, so that a writer streams them into the line.
+    A document is never one value and a rep never one window. Each block has its document's `meta`,
+    and `part` orders the blocks of a day, which are numbered on from the sizes of the earlier ones.
     """
 
-    def as_json(*fields: ColumnOrName) -> Column:
-        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    def exported(stop: Column, index: Column) -> Column:
+        numbered = stop.withField("position", (or_zero("earlier") + index + 1).cast("int"))
+        return F.struct(*[numbered[name].alias(field) for name, field in EXPORTED_STOP.items()])
 
-    def renamed(names: dict[str, str]) -> list[Column]:
-        return [F.col(name).alias(field) for name, field in names.items()]
-
-    in_month = Window.partitionBy("rep_id").orderBy("route_date", "stop_no")
-    whole = in_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stops = routes_in_month(stops, month)
+    parts = stops.groupBy(*DAY, F.shiftright("stop_no", EXPORTED_BLOCK_BITS).alias("part"))
+    ordered = F.sort_array(F.collect_list(F.struct("stop_no", "customer_key", *STOP_DETAILS)))
+    through = F.sum("count").over(Window.partitionBy(*DAY).orderBy("part"))
+    earlier = parts.count().select(*DAY, "part", (through - F.col("count")).alias("earlier"))
     home = F.struct(F.col("home_lat").alias("lat"), F.col("home_lon").alias("lon")).alias("home")
-    summary = as_json("rep_id", F.struct(*renamed(EXPORTED_SUMMARY), home).alias("meta"))
-    opens_day = F.col("position") == 1
-    day = F.format_string('"%s":[', F.col("route_date").cast("string"))
-    before = (
-        F.when(F.col("visit") == 1, F.concat(F.regexp_replace(summary, "}$", ',"rotas":{'), day))
-        .when(opens_day, F.concat(F.lit("],"), day))
-        .otherwise(",")
+    meta = F.struct(*[F.col(name).alias(field) for name, field in EXPORTED_SUMMARY.items()], home)
+    summaries = (
+        route_month_totals(stops)
+        .join(homes, "rep_id")
+        .withColumn("exported_at", F.lit(exported_at))
+        .select("rep_id", meta.alias("meta"))
     )
-    after = F.when(F.col("visit") == F.col("total_visits"), "]}}\n").otherwise("")
     return (
-        routes_in_month(stops, month)
-        .repartition("rep_id")
-        .join(homes, "rep_id")
-        .withColumn("position", F.row_number().over(Window.partitionBy(*DAY).orderBy("stop_no")))
-        .withColumns(
-            {
-                "visit": F.row_number().over(in_month),
-                "total_visits": F.count("*").over(whole),
-                "total_days": F.count_if(opens_day).over(whole),
-                "month": month_key(F.lit(month)),
-                "exported_at": F.lit(exported_at),
-            }
-        )
-        .sortWithinPartitions(*DAY, "stop_no")
-        .select(F.concat(before, as_json(*renamed(EXPORTED_STOP)), after).alias("fragment"))
+        parts.agg(ordered.alias("stops"))
+        .join(earlier.where("earlier > 0"), [*DAY, "part"], "left")
+        .select(*DAY, "part", F.transform("stops", exported).alias("stops"))
+        .transform(lookup, summaries, "rep_id", "inner")
     )
 
 
-def unnest_routes(documents: DataFrame) -> DataFrame:
-    """One row per stop of exported documents, with its document's summary."""
-    days = documents.select("rep_id", "meta", F.explode("rotas").alias("route_date", "stops"))
-    return days.withColumn("stop", F.explode("stops")).select(
+def unnest_routes(blocks: DataFrame) -> DataFrame:
+    """One row per stop of the blocks of exported documents, with its document's summary."""
+    return blocks.withColumn("stop", F.explode("stops")).select(
         "rep_id",
         *[F.col("meta")[field].alias(name) for name, field in EXPORTED_SUMMARY.items()],
         F.col("meta.home.lat").alias("home_lat"),
         F.col("meta.home.lon").alias("home_lon"),
-        F.col("route_date").cast("date"),
+        "route_date",
         *[F.col("stop")[field].alias(name) for name, field in EXPORTED_STOP.items()],
     )

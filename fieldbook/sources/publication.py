@@ -1,14 +1,15 @@
 """The JSON datasets that the planning tools read, one record per line."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldbook.sources.route_documents import RouteDocuments, write_route_documents
 from fieldbook.sources.versions import VersionedFolder
 
-# The field names of product entries and route documents are those that their readers expect.
+# The field names of product entries are those that their readers expect.
 DATASET_SCHEMAS = {
     "customers": """
         rep_id string, customer_id string, store_id string, customer_name string, city string,
@@ -30,14 +31,9 @@ DATASET_SCHEMAS = {
     "route_calendar": """
         rep_id string, route_date date, day_label string, stop_count bigint,
         monthly_revenue bigint""",
-    "route_plans": """
-        rep_id string,
-        meta struct<setor: string, mes: string, exportadoEm: string, totalDias: bigint,
-                    totalVisitas: bigint, home: struct<lat: double, lon: double>>,
-        rotas map<string, array<struct<ordem: int, id: string, nome: string, cidade: string,
-                                       lat: double, lon: double, fatMediaMes: bigint,
-                                       mix: double, cls: string>>>""",
 }
+# The one dataset whose records have no size bound. It is written and read in blocks.
+ROUTE_PLANS = "route_plans"
 
 
 class EmptyResultError(RuntimeError):
@@ -60,35 +56,49 @@ class Publication:
     """The datasets at `root` as they stood when opened, or after this object's last `publish`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self._folder = VersionedFolder(spark, root)
         self._version = self._folder.current()
 
     def __contains__(self, dataset: str) -> bool:
         return dataset in self._version.parts
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._version.parts)
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the publishing jobs recorded about the datasets."""
         return self._version.notes
 
-    def read(self, dataset: str) -> DataFrame:
-        """A published dataset, with its declared schema."""
+    def folder(self, dataset: str) -> str:
+        """The folder that holds a published dataset."""
         if dataset not in self:
             raise FileNotFoundError(f"No {dataset} dataset is published in {self._folder.root}")
-        schema = DATASET_SCHEMAS[dataset.partition("-")[0]]
-        return self._folder.spark.read.json(self._version.parts[dataset], schema, mode="FAILFAST")
-
-    def publish(self, datasets: Mapping[str, DataFrame], **notes: Any) -> None:
-        """Replace some datasets at one moment, once all are written. The others stay.
+        return self._version.parts[dataset]
 
-        A dataset is either its records, or the one column `fragment` with their JSON text in parts.
-        """
-        parts = dict(self._version.parts)
+    def read(self, dataset: str) -> DataFrame:
+        """A published dataset, with its declared schema."""
+        kind, folder = dataset.partition("-")[0], self.folder(dataset)
+        if kind == ROUTE_PLANS:
+            return RouteDocuments(self.spark, folder).blocks()
+        return self.spark.read.json(folder, DATASET_SCHEMAS[kind], mode="FAILFAST")
+
+    def stage(self, datasets: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write some datasets where no reader sees them yet, and return their folders."""
+        folders = {name: self._folder.new_folder(name) for name in datasets}
         for name, records in datasets.items():
-            parts[name] = self._folder.new_folder(name)
-            if records.columns == ["fragment"]:
-                records.write.text(parts[name], lineSep=" ")
+            if name.partition("-")[0] == ROUTE_PLANS:
+                write_route_documents(records, folders[name])
             else:
-                records.write.json(parts[name], ignoreNullFields=False)
-        self._folder.commit(self._version, parts, **notes)
+                records.write.json(folders[name], ignoreNullFields=False)
+        return folders
+
+    def commit(self, staged: Mapping[str, str], **notes: Any) -> None:
+        """Replace the staged datasets at one moment. The others stay."""
+        self._folder.commit(self._version, {**self._version.parts, **staged}, **notes)
         self._version = self._folder.current()
+
+    def publish(self, datasets: Mapping[str, DataFrame], **notes: Any) -> None:
+        """Replace some datasets at one moment, once all are written."""
+        self.commit(self.stage(datasets), **notes)

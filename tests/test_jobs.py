@@ -107,13 +107,13 @@ def test_an_export_is_one_ordered_document_per_rep(spark, source, output):
     assert last_day == [(1, "a", None), (2, "b", None)]
 
 
-def test_a_very_large_document_is_written_from_small_fragments(spark, tmp_path):
+def test_a_very_large_document_is_written_from_small_blocks(spark, tmp_path):
     stops = [stop(str(n), route_date=TODAY.replace(day=1 + n % 2)) for n in range(30_000)]
     source = write_tables(tmp_path, route_stops=[*stops, stop("x", rep_id="other")])
     tables = open_tables(spark, source)
     homes = rep_homes(tables["route_stops"], tables["sectors"])
-    fragments = nest_routes(tables["route_stops"], homes, TODAY, "stamp")
-    assert fragments.selectExpr("max(length(fragment))").first()[0] < 500
+    blocks = nest_routes(tables["route_stops"], homes, TODAY, "stamp")
+    assert blocks.selectExpr("max(size(stops))").first()[0] <= 1024
     exported = routes.route_export(spark, source).where("rep_id = 'r' AND total_visits = 30000")
     assert exported.where("position = int(customer_key) div 2 + 1").count() == len(stops)
 
