@@ -65,6 +65,8 @@ EXPLICIT_OPTIONS = {
     "month": "any day of the month, as YYYY-MM-DD",
     "months": "any day of each month, as YYYY-MM-DD",
     "dates": "the days whose portfolios are wanted, as YYYY-MM-DD",
+    "old_period": "the first and last day of the period to compare with, as YYYY-MM-DD",
+    "new_period": "the first and last day of the period to explain, as YYYY-MM-DD",
     "exported_at": "the stamp to put in each document",
 }
 

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.dates import month_key
 from fieldbook.functions.numbers import money_sum
 from fieldbook.functions.text import customer_key
+from fieldbook.jobs.sales_history import lines_of_year
 from fieldbook.operators import portfolio as portfolios
 from fieldbook.operators import products, sales, visits
 from fieldbook.operators.route_edits import REP_MONTH
@@ -31,34 +32,42 @@ def publish_portfolio(tables: Tables, publication: Publication, as_of: date, sta
 
 
 def publish_product_profiles(
-    tables: Tables, publication: Publication, as_of: date, stamp: str
+    lines: DataFrame, tables: Tables, publication: Publication, as_of: date, stamp: str
 ) -> None:
-    """Replace the dataset that lists each portfolio customer's products."""
-    invoiced, lines = sales.stored_sales_of_year(tables, as_of)
-    portfolio = portfolios.build_portfolio(tables, as_of, invoiced)
-    profiles = _profile_records(_product_lists(lines, tables, as_of, portfolio))
-    publication.publish(stamped({"product_profiles": profiles}, stamp))
+    """Replace the dataset that lists each portfolio customer's products, given the year's lines."""
+    totals = sales.stored_totals(lines)
+    portfolio = portfolios.build_portfolio(tables, as_of, totals.orders)
+    lists = _product_lists(portfolios.in_portfolio(totals.products, portfolio), tables, as_of)
+    publication.publish(stamped({"product_profiles": _profile_records(lists)}, stamp))
 
 
 def daily_refresh(
-    spark: SparkSession, tables: Tables, output: str, as_of: date, stamp: str
+    spark: SparkSession,
+    tables: Tables,
+    output: str,
+    as_of: date,
+    stamp: str,
+    history: str | None = None,
 ) -> DataFrame:
     """Publish the customers, reps and product profiles of one date together, or not at all.
 
-    Returns the `refresh_counts`, which also go to the run log.
+    Returns the `refresh_counts`, which also go to the run log. The product rows of all active
+    customers are counted as they pass on their way to the profiles. That happens in the writing
+    tasks themselves, which Spark counts once however often they are retried.
     """
     with RunLog(spark, output, "daily_refresh") as log:
-        publication = Publication(spark, output)
-        invoiced, lines = sales.stored_sales_of_year(tables, as_of)
-        portfolio = checked_portfolio(tables, as_of, invoiced)
-        lists = materialize(_product_lists(lines, tables, as_of))
-        datasets = portfolio_datasets(portfolio)
-        datasets["product_profiles"] = _profile_records(portfolios.in_portfolio(lists, portfolio))
-        publication.publish(
-            stamped(datasets, stamp),
-            as_of=as_of.isoformat(),
-            product_rows=lists.agg(F.sum(F.size("products"))).first()[0],
+        publication, passed = Publication(spark, output), Observation()
+        totals = sales.stored_totals(lines_of_year(spark, tables, as_of, history))
+        portfolio = checked_portfolio(tables, as_of, totals.orders)
+        lists = (
+            _product_lists(totals.products, tables, as_of)
+            .join(portfolio.select(*CUSTOMER, F.lit(True).alias("member")), CUSTOMER, "left")
+            .observe(passed, F.sum(F.size("products")).alias("product_rows"))
+            .where("member")
         )
+        datasets = portfolio_datasets(portfolio) | {"product_profiles": _profile_records(lists)}
+        staged = publication.stage(stamped(datasets, stamp))
+        publication.commit(staged, as_of=as_of.isoformat(), **passed.get)
         counts = refresh_counts(publication).toArrow()
         log.record("published", **counts.to_pylist()[0])
     return spark.createDataFrame(counts)
@@ -152,9 +161,9 @@ def published_months(publication: Publication, months: Sequence[date]) -> DataFr
     )
 
 
-def checked_portfolio(tables: Tables, as_of: date, invoiced: DataFrame | None = None) -> DataFrame:
+def checked_portfolio(tables: Tables, as_of: date, totals: DataFrame | None = None) -> DataFrame:
     """The portfolio of a date, computed once for several datasets. It must not be empty."""
-    portfolio = portfolios.portfolio_columns(portfolios.build_portfolio(tables, as_of, invoiced))
+    portfolio = portfolios.portfolio_columns(portfolios.build_portfolio(tables, as_of, totals))
     return require_rows(materialize(portfolio), f"portfolio of {as_of}")
 
 
@@ -168,12 +177,8 @@ def portfolio_datasets(portfolio: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _product_lists(
-    lines: DataFrame, tables: Tables, as_of: date, only: DataFrame | None = None
-) -> DataFrame:
-    """The product list of every active customer, or `only` of the customers of a portfolio."""
-    ranked = products.customer_products(lines, tables["products"], as_of)
-    return products.nest_products(ranked if only is None else portfolios.in_portfolio(ranked, only))
+def _product_lists(bought: DataFrame, tables: Tables, as_of: date) -> DataFrame:
+    return products.nest_products(products.rank_products(bought, tables["products"], as_of))
 
 
 def _profile_records(lists: DataFrame) -> DataFrame:

@@ -49,18 +49,19 @@ def is_geocoded() -> Column:
     return F.expr(f"coalesce({filled}, false)")
 
 
-def buyers(tables: Tables, as_of: date, invoiced: DataFrame | None = None) -> DataFrame:
+def buyers(tables: Tables, as_of: date, totals: DataFrame | None = None) -> DataFrame:
     """The `sales.customer_metrics` of everyone who bought in the twelve months to `as_of`."""
-    invoiced = sales.sales_of_year(tables, as_of) if invoiced is None else invoiced
-    return sales.customer_metrics(sales.order_totals(invoiced))
+    if totals is None:
+        totals = sales.order_totals(sales.sales_of_year(tables, as_of))
+    return sales.customer_metrics(totals)
 
 
-def build_portfolio(tables: Tables, as_of: date, invoiced: DataFrame | None = None) -> DataFrame:
+def build_portfolio(tables: Tables, as_of: date, totals: DataFrame | None = None) -> DataFrame:
     """One row per portfolio customer, with its metrics and its own and its owner's master data.
 
-    A caller that has stored the `sales_of_year` passes them as `invoiced`, to spare a second scan.
+    A caller that already has the year's `order_totals` passes them, and no order table is read.
     """
-    return _admit(buyers(tables, as_of, invoiced).where(is_active(as_of)), tables)
+    return _admit(buyers(tables, as_of, totals).where(is_active(as_of)), tables)
 
 
 def portfolio_members(tables: Tables, as_of: date) -> DataFrame:

@@ -25,17 +25,24 @@ def with_description(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def customer_products(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Monthly value, monthly quantity and order count of each product of each active customer.
-
-    Whether a customer is active is read off the same window that ranks its products, which saves
-    a second pass over the lines.
-    """
+    """Monthly value, monthly quantity and order count of each product of each active customer."""
     totals = lines.groupBy(*CUSTOMER, or_empty("product_id").alias("product_id")).agg(
         money_sum("amount").alias("amount"),
-        monthly_mean(F.sum("quantity")).alias("avg_monthly_quantity"),
+        money_sum("quantity").alias("quantity"),
         F.count_distinct("order_id").alias("order_count"),
         F.max("order_date").alias("last_bought"),
     )
+    figures = ["avg_monthly_value", "avg_monthly_quantity", "order_count", "product_rank"]
+    ranked = rank_products(totals, products, as_of)
+    return ranked.select(*CUSTOMER, "product_id", "description", *figures)
+
+
+def rank_products(totals: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """The active customers' product totals, described, ranked by value and as monthly means.
+
+    Whether a customer is active is read off the same window that ranks its products, which saves
+    a second pass over the lines.
+    """
     by_value = Window.partitionBy(*CUSTOMER).orderBy(F.desc("amount"), "product_id")
     all_products = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = totals.withColumns(
@@ -44,14 +51,11 @@ def customer_products(lines: DataFrame, products: DataFrame, as_of: date) -> Dat
             "last_order": F.max("last_bought").over(all_products),
         }
     )
-    return with_description(ranked.where(is_active(as_of)), products).select(
-        *CUSTOMER,
-        "product_id",
-        "description",
-        monthly_mean("amount").alias("avg_monthly_value"),
-        "avg_monthly_quantity",
-        "order_count",
-        "product_rank",
+    return with_description(ranked.where(is_active(as_of)), products).withColumns(
+        {
+            "avg_monthly_value": monthly_mean("amount"),
+            "avg_monthly_quantity": monthly_mean("quantity"),
+        }
     )
 
 
@@ -81,16 +85,11 @@ def unnest_products(profiles: DataFrame) -> DataFrame:
     return entries.select("customer_key", (F.col("index") + 1).alias("position"), "entry.*")
 
 
-def purchases(lines: DataFrame) -> DataFrame:
-    """The summed `amount` of each customer and product."""
-    named = with_a_product(lines)
-    return named.groupBy(*CUSTOMER, "product_id").agg(money_sum("amount").alias("amount"))
-
-
 def top_products(bought: DataFrame, portfolio: DataFrame, limit: int) -> DataFrame:
-    """Each rep's best-selling products, crediting `purchases` to the owner whoever sold them."""
+    """Each rep's best sellers, crediting what a customer `bought` to its owner whoever sold it."""
     totals = (
-        bought.join(portfolio.select(*CUSTOMER, "rep_id"), CUSTOMER)
+        with_a_product(bought)
+        .join(portfolio.select(*CUSTOMER, "rep_id"), CUSTOMER)
         .groupBy("rep_id", "product_id")
         .agg(money_sum("amount").alias("amount_12m"), F.count("*").alias("buyer_count"))
     )
@@ -99,14 +98,15 @@ def top_products(bought: DataFrame, portfolio: DataFrame, limit: int) -> DataFra
 
 
 def product_gaps(bought: DataFrame, portfolio: DataFrame, limit: int) -> DataFrame:
-    """The owner's best sellers that a customer never bought, with the share of those who did."""
+    """The owner's best sellers that a customer never bought, with the share of those who did.
+
+    Both inputs are read more than once, so they should be stored.
+    """
     sizes = portfolio.groupBy("rep_id").agg(F.count("*").alias("customer_count"))
     best = top_products(bought, portfolio, limit).join(sizes, "rep_id")
-    # An anti join would not need the amount, so Spark would compute the purchases a second time.
     return (
         lookup(portfolio.select(*CUSTOMER, "rep_id"), best, "rep_id", "inner")
-        .join(bought, [*CUSTOMER, "product_id"], "left")
-        .where(F.isnull("amount"))
+        .join(bought, [*CUSTOMER, "product_id"], "left_anti")
         .select(
             *CUSTOMER,
             "product_id",

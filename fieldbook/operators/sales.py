@@ -8,6 +8,7 @@ runtime filter for the lines.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ from fieldbook.rules import ACTIVE_DAYS, CUSTOMER, HISTORY_MONTHS, shift_months
 from fieldbook.sources.tables import Tables
 from fieldbook.sources.workspace import materialize
 
+IS_INVOICED = "invoice_no IS NOT NULL AND invoice_no != ''"
+
+
+class SalesTotals(NamedTuple):
+    """The `order_totals` of some lines, and the totals of each customer and product."""
+
+    orders: DataFrame
+    products: DataFrame
+
 
 def orders_between(headers: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The usable order headers with a real date in a span, both ends included.
@@ -61,7 +71,7 @@ def live_items(items: DataFrame) -> DataFrame:
         "product_id",
         "coalesce(amount, 0) AS amount",
         "coalesce(quantity, 0) AS quantity",
-        "invoice_no IS NOT NULL AND invoice_no != '' AS invoiced",
+        f"{IS_INVOICED} AS invoiced",
     )
 
 
@@ -116,16 +126,27 @@ def sales_of_year(tables: Tables, as_of: date) -> DataFrame:
     return invoiced_orders(trailing_months(tables["order_headers"], as_of), tables["order_items"])
 
 
-def stored_sales_of_year(tables: Tables, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """The `order_totals` of the twelve months to a date and their lines, from one scan and join."""
-    lines = sales_lines(trailing_months(tables["order_headers"], as_of), tables["order_items"])
-    lines = materialize(lines.drop("item_rec_no", "header_rec_no"))
-    totals = lines.groupBy(*CUSTOMER, "order_id", "rep_id").agg(
-        F.max("order_date").alias("order_date"),
+def stored_totals(lines: DataFrame) -> SalesTotals:
+    """Total some `sales_lines` by order and by product in one pass, and store only those totals."""
+    order, purchase = [*CUSTOMER, "order_id", "rep_id"], [*CUSTOMER, "product"]
+    sums = [
         money_sum("amount").alias("amount"),
-        F.size(F.collect_set("product_id")).alias("product_count"),
+        money_sum("quantity").alias("quantity"),
+        F.max("order_date").alias("order_date"),
+    ]
+    stored = materialize(
+        lines.groupBy(*order, "product_id")
+        .agg(*sums)
+        .withColumn("product", or_empty("product_id"))
+        .groupingSets([order, purchase], *order, "product")
+        .agg(*sums, F.count("product_id").alias("product_count"))
+    )
+    return SalesTotals(
+        stored.where("product IS NULL").drop("product", "quantity"),
+        stored.where("product IS NOT NULL").selectExpr(
+            *CUSTOMER, "product AS product_id", "amount", "quantity", "order_date AS last_bought"
+        ),
     )
-    return totals, lines
 
 
 def order_totals(invoiced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -207,3 +228,12 @@ def invoicing_backlog(orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("rep_id", "month")
         .agg(*amounts, *order_counts)
     )
+
+
+def monthly_sales(lines: DataFrame) -> DataFrame:
+    """The lines, different orders and revenue of each month of some `sales_lines`."""
+    return lines.groupBy(month_key("order_date").alias("month")).agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        money_sum("amount").alias("revenue"),
+    )

@@ -9,6 +9,8 @@ from datetime import date
 REPORT_DATE = date(2026, 7, 20)
 PLAN_MONTH = REPORT_DATE.replace(day=1)
 EXPORT_STAMP = f"{REPORT_DATE}T09:00:00.000Z"
+LAST_QUARTER = (date(2026, 4, 1), date(2026, 6, 30))
+QUARTER_A_YEAR_AGO = (date(2025, 4, 1), date(2025, 6, 30))
 
 
 def refresh_stamp(as_of: date) -> str:

@@ -98,4 +98,5 @@ def owner_mismatches(
     """The customers whose record names another rep than the one who sells to them."""
     tables = open_tables(spark, source)
     invoiced = materialize(sales.sales_of_year(tables, as_of).drop("products"))
-    return ownership.owner_mismatches(build_portfolio(tables, as_of, invoiced), invoiced)
+    customers = build_portfolio(tables, as_of, sales.order_totals(invoiced))
+    return ownership.owner_mismatches(customers, invoiced)

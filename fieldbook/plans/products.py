@@ -1,10 +1,14 @@
-"""Queries on what customers buy."""
+"""Queries on what customers buy.
+
+Those given a sales `history` read the year's months from there, in place of the order tables.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.jobs import publish
+from fieldbook.jobs.sales_history import lines_of_year
 from fieldbook.operators import affinity, products, reach, sales
 from fieldbook.operators.portfolio import build_portfolio
 from fieldbook.plans.defaults import REPORT_DATE, refresh_stamp
@@ -16,11 +20,11 @@ from fieldbook.sources.workspace import materialize, output_folder
 
 
 def customer_products(
-    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, *, history: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """What each active customer buys per month, by product and ranked by value."""
     tables = open_tables(spark, source)
-    lines = invoiced_lines(spark, tables, as_of=as_of)
+    lines = lines_of_year(spark, tables, as_of, history)
     return products.customer_products(lines, tables["products"], as_of)
 
 
@@ -29,37 +33,49 @@ def publish_product_profiles(
     source: Source,
     *,
     output: str | None = None,
+    history: str | None = None,
     as_of: date = REPORT_DATE,
     stamp: str | None = None,
 ) -> DataFrame:
     """Publish each portfolio customer's product list, and return its entries as read back."""
     publication = Publication(spark, output_folder(spark, output))
-    tables = open_tables(spark, source)
-    publish.publish_product_profiles(tables, publication, as_of, stamp or refresh_stamp(as_of))
+    tables, stamp = open_tables(spark, source), stamp or refresh_stamp(as_of)
+    lines = lines_of_year(spark, tables, as_of, history)
+    publish.publish_product_profiles(lines, tables, publication, as_of, stamp)
     return products.unnest_products(publication.read("product_profiles"))
 
 
 def top_products_per_rep(
-    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, limit: int = 10
+    spark: SparkSession,
+    source: Source,
+    *,
+    history: str | None = None,
+    as_of: date = REPORT_DATE,
+    limit: int = 10,
 ) -> DataFrame:
     """The best-selling products in each rep's portfolio."""
     tables = open_tables(spark, source)
-    invoiced, lines = sales.stored_sales_of_year(tables, as_of)
-    owned = build_portfolio(tables, as_of, invoiced)
-    best = products.top_products(products.purchases(lines), owned, limit)
+    totals = sales.stored_totals(lines_of_year(spark, tables, as_of, history))
+    owned = build_portfolio(tables, as_of, totals.orders)
+    best = products.top_products(totals.products, owned, limit)
     return products.with_description(best, tables["products"]).select(
         "rep_id", "product_rank", "product_id", "description", "amount_12m", "buyer_count"
     )
 
 
 def product_gaps(
-    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, limit: int = 10
+    spark: SparkSession,
+    source: Source,
+    *,
+    history: str | None = None,
+    as_of: date = REPORT_DATE,
+    limit: int = 10,
 ) -> DataFrame:
     """Which of their rep's best-selling products each customer does not buy."""
     tables = open_tables(spark, source)
-    invoiced, lines = sales.stored_sales_of_year(tables, as_of)
-    owned = materialize(build_portfolio(tables, as_of, invoiced).select(*CUSTOMER, "rep_id"))
-    return products.product_gaps(products.purchases(lines), owned, limit)
+    totals = sales.stored_totals(lines_of_year(spark, tables, as_of, history))
+    owned = materialize(build_portfolio(tables, as_of, totals.orders).select(*CUSTOMER, "rep_id"))
+    return products.product_gaps(totals.products, owned, limit)
 
 
 def product_pairs(

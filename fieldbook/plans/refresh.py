@@ -15,10 +15,14 @@ def daily_refresh(
     source: Source,
     *,
     output: str | None = None,
+    history: str | None = None,
     as_of: date = REPORT_DATE,
     stamp: str | None = None,
 ) -> DataFrame:
-    """Publish a date's customers, reps and product profiles together, and return their counts."""
+    """Publish a date's customers, reps and product profiles together, and return their counts.
+
+    With a sales `history`, the year's months are read from there instead of the order tables.
+    """
     tables = open_tables(spark, source, check=True)
-    output = output_folder(spark, output)
-    return publish.daily_refresh(spark, tables, output, as_of, stamp or refresh_stamp(as_of))
+    output, stamp = output_folder(spark, output), stamp or refresh_stamp(as_of)
+    return publish.daily_refresh(spark, tables, output, as_of, stamp, history)

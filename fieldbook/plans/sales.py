@@ -1,13 +1,15 @@
 """Queries on orders and their lines."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.jobs import extract
-from fieldbook.operators import ownership, reach, sales
+from fieldbook.jobs.sales_history import SalesHistory, lines_of_year
+from fieldbook.operators import bridge, ownership, reach, sales
 from fieldbook.operators.portfolio import buyers
-from fieldbook.plans.defaults import REPORT_DATE
+from fieldbook.plans.defaults import LAST_QUARTER, QUARTER_A_YEAR_AGO, REPORT_DATE
 from fieldbook.rules import window_bounds
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import output_folder
@@ -22,11 +24,52 @@ def extract_erp_tables(
     return extract.extract_counts(spark, output)
 
 
-def invoiced_lines(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
-    """The live, invoiced order lines of the main branch for the last twelve months."""
-    tables = open_tables(spark, source)
-    orders = sales.trailing_months(tables["order_headers"], as_of)
-    return sales.sales_lines(orders, tables["order_items"])
+def invoiced_lines(
+    spark: SparkSession, source: Source, *, history: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The live, invoiced order lines of the main branch for the last twelve months.
+
+    With a sales `history`, just those months are read from there instead of the order tables.
+    """
+    return lines_of_year(spark, open_tables(spark, source), as_of, history)
+
+
+def sales_history(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    as_of: date = REPORT_DATE,
+    since: date | None = None,
+) -> DataFrame:
+    """Store all invoiced lines by the month of their order, and return every month's totals.
+
+    With `since`, a stored history keeps its months before that day's as they are.
+    """
+    history = SalesHistory(spark, output_folder(spark, output))
+    history.load(open_tables(spark, source), as_of, since)
+    return sales.monthly_sales(history.between(date.min, date.max))
+
+
+def revenue_bridge(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    as_of: date = REPORT_DATE,
+    since: date | None = None,
+    old_period: Sequence[date] = QUARTER_A_YEAR_AGO,
+    new_period: Sequence[date] = LAST_QUARTER,
+) -> DataFrame:
+    """Explain each customer's change in revenue by products gained and lost, price and volume.
+
+    Loads the history in `output` as `sales_history` does, then reads only the two periods from it.
+    """
+    if any(len(period) != 2 or period[0] > period[1] for period in (old_period, new_period)):
+        raise ValueError("A period is given as its first and its last day")
+    history = SalesHistory(spark, output_folder(spark, output))
+    history.load(open_tables(spark, source), as_of, since)
+    return bridge.revenue_bridge(history.between(*old_period), history.between(*new_period))
 
 
 def order_totals(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:

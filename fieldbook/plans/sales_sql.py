@@ -1,6 +1,9 @@
 """The results of `fieldbook.plans.sales`, stated in DuckDB's SQL."""
 
-from fieldbook.plans.common_sql import TODAY, money, strip, stripped, twelfth
+from datetime import date
+
+from fieldbook.plans.common_sql import TODAY, day, money, strip, stripped, twelfth
+from fieldbook.plans.defaults import LAST_QUARTER, QUARTER_A_YEAR_AGO
 
 ORDER_DATE = f"""CASE WHEN regexp_full_match({strip("order_date")}, '[0-9]{{8}}')
                  THEN try_strptime({strip("order_date")}, '%Y%m%d')::DATE END"""
@@ -50,6 +53,15 @@ def latest_seller(as_of: str = TODAY) -> str:
                         ORDER BY order_date DESC, order_id DESC, rep_id DESC NULLS LAST)"""
 
 
+def _product_totals(first: date, last: date) -> str:
+    """What each customer bought of each product in a period, in whole hundredths."""
+    return f"""
+        SELECT customer_id, store_id, coalesce(product_id, '') AS product,
+               (sum(amount) * 100)::HUGEINT AS cents, (sum(quantity) * 100)::HUGEINT AS units
+        FROM ({invoiced_lines(months=None)})
+        WHERE order_date BETWEEN {day(first)} AND {day(last)} GROUP BY ALL"""
+
+
 def _row_statuses(table: str, branch: str, *codes: str) -> str:
     """How many rows of an ERP table have each status. Master tables have the blank branch."""
     keys = ", ".join(codes)
@@ -84,6 +96,30 @@ EXTRACT_ERP_TABLES = f"""
     UNION ALL {_row_statuses("reps", "", strip("rep_id"))}
     UNION ALL {_row_statuses("products", "", strip("product_id"))}"""
 
+SALES_HISTORY = f"""
+    SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS line_count,
+           count(DISTINCT order_id) AS order_count, {money("sum(amount)")} AS revenue
+    FROM ({invoiced_lines(months=None)}) GROUP BY ALL"""
+
+REVENUE_BRIDGE = f"""
+    WITH compared AS (
+        SELECT customer_id, store_id, o.cents * 0.01 AS earlier, n.cents * 0.01 AS later,
+               CASE WHEN o.units > 0 AND n.units > 0 THEN sign(o.cents) * 0.01
+                    * ((2 * abs(o.cents) * n.units + o.units) // (2 * o.units)) END AS expected
+        FROM ({_product_totals(*QUARTER_A_YEAR_AGO)}) o
+        FULL JOIN ({_product_totals(*LAST_QUARTER)}) n USING (customer_id, store_id, product)),
+    summed AS (
+        SELECT customer_id, store_id, {money("sum(earlier)")} AS old_revenue,
+               {money("sum(later) FILTER (earlier IS NULL)")} AS gained_revenue,
+               {money("sum(earlier) FILTER (later IS NULL)")} AS lost_revenue,
+               {money("sum(later - expected)")} AS price_effect, {money("sum(later)")} AS later
+        FROM compared GROUP BY ALL)
+    SELECT * EXCLUDE (later),
+           {money("later - old_revenue - gained_revenue + lost_revenue - price_effect")}
+               AS volume_effect,
+           later AS new_revenue
+    FROM summed"""
+
 INVOICING_BACKLOG = f"""
     SELECT seller AS rep_id, month, {money("sum(billed)")} AS invoiced_amount,
            {money("sum(unbilled)")} AS open_amount,
