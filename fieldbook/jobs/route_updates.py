@@ -4,6 +4,8 @@ Beside an edited month's stops the store keeps its `base`, the stops before the
 `log` of edits since, and the stops `set_aside` because nothing is known about their customers.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ def apply_edit_log(store: PartitionedTable, edits: DataFrame, candidates: DataFr
     from its base. However a log is split over runs, the result is that of one replay by `seq`.
     The commit that changes the days also records the edits, so none is ever applied twice.
     """
-    seen = store.read_journal("seq long")
+    # The bound lets the scan skip the journal's older files.
+    seen = store.read_journal("seq long").where(F.col("seq") >= edits.agg(F.min("seq")).scalar())
     pending = materialize(route_edits.usable_edits(edits).join(seen, "seq", "left_anti"))
     months = store.partitions_of(pending)
     if not months:
@@ -35,8 +38,8 @@ def apply_edit_log(store: PartitionedTable, edits: DataFrame, candidates: DataFr
     clears_month = F.col("op") == route_edits.CLEAR_MONTH
     history = route_edits.mark_edited(log, days).where(F.col("edited") | clears_month)
     before = route_edits.mark_edited(base, days).where("edited")
-    replayed = route_edits.replay_route_edits(before, materialize(history))
-    customers = route_edits.customer_details(candidates, _base(store))
+    replayed = materialize(route_edits.replay_route_edits(before, materialize(history)))
+    customers = _described(store, route_edits.added_customers(replayed, candidates))
     saved = materialize(route_edits.with_stop_details(replayed, base, customers))
     known = F.isnotnull("lat")
     store.replace(
@@ -69,7 +72,21 @@ def apply_clears(store: PartitionedTable, edits: DataFrame) -> None:
     )
 
 
-def _base(store: PartitionedTable, months: list[str] | None = None) -> DataFrame:
-    """The stops of some months, or of all, before their logged edits."""
-    unedited = set(months or store.partitions()) - set(store.partitions("log"))
+def _described(store: PartitionedTable, customers: DataFrame) -> DataFrame:
+    """Give the customers that lack `details` those of their latest stop before any edit.
+
+    The search goes back from the newest month, twice as far each time, and ends as soon as nobody
+    is missing. Usually every added customer is a candidate, and then no month is opened.
+    """
+    months = sorted({*store.partitions(), *store.partitions("base")}, reverse=True)
+    found, reach = [materialize(customers)], 1
+    while months and not (missing := found[-1].where(F.isnull("details"))).isEmpty():
+        found.append(materialize(route_edits.last_planned(missing, _base(store, months[:reach]))))
+        months, reach = months[reach:], 2 * reach
+    return reduce(DataFrame.union, found).where(F.isnotnull("details"))
+
+
+def _base(store: PartitionedTable, months: list[str]) -> DataFrame:
+    """The stops of some months before their logged edits."""
+    unedited = set(months) - set(store.partitions("log"))
     return store.read(unedited).unionByName(store.read_side("base", months))

@@ -1,12 +1,13 @@
 """The effect of the route editor's actions on one day's draft and saved list."""
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from fieldbook.kernels.indexed_list import IndexedList
+
 STEP = ["op", "customer_key", "stored_stop_no", "from_index", "to_index"]
 SAVED = pa.schema(
     {
@@ -22,24 +23,18 @@ SAVED = pa.schema(
 class Day:
     """A day's draft, and how to undo it back to the saved list, so that saving copies nothing.
 
-    `origins` holds the stored number of each stop, or None for one that an edit added.
+    A stop is its customer's key and its stored number, which is None if an edit added it.
     """
 
     def __init__(self) -> None:
-        self.keys, self.origins, self.counts, self.undo = [], [], Counter(), []
-
-    def load(self, keys: list[str], origins: list[int | None]) -> None:
-        """Append stored or uploaded stops to both lists."""
-        self.keys += keys
-        self.origins += origins
-        self.counts.update(keys)
+        self.stops, self.undo = IndexedList(), []
 
     def apply(self, op: str, key: str | None, from_index: int, to_index: int) -> None:
         """Make one edit. One with an index outside the draft does nothing."""
-        size = len(self.keys)
+        size = len(self.stops)
         match op:
-            case "toggle" if self.counts[key]:
-                self._take(self.keys.index(key))
+            case "toggle" if (index := self.stops.find(key)) is not None:
+                self._take(index)
             case "toggle":
                 self._put(size, (key, None))
             case "remove" if 0 <= from_index < size:
@@ -55,22 +50,19 @@ class Day:
 
     def discard(self) -> None:
         """Return to the saved list."""
-        for index, taken in self.undo[::-1]:
+        while self.undo:
+            index, taken = self.undo.pop()
             if taken:
-                self._put(index, taken)
+                self.stops.insert(index, *taken)
             else:
-                self._take(index)
-        self.undo.clear()
+                self.stops.pop(index)
 
     def _put(self, index: int, stop: tuple[str, int | None]) -> None:
-        self.keys.insert(index, stop[0])
-        self.origins.insert(index, stop[1])
-        self.counts[stop[0]] += 1
+        self.stops.insert(index, *stop)
         self.undo.append((index, None))
 
     def _take(self, index: int) -> tuple[str, int | None]:
-        stop = self.keys.pop(index), self.origins.pop(index)
-        self.counts[stop[0]] -= 1
+        stop = self.stops.pop(index)
         self.undo.append((index, stop))
         return stop
 
@@ -88,7 +80,7 @@ def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for start, end in pairwise([0, *np.flatnonzero(changes[0] | changes[1]) + 1, len(batch)]):
             day = days.setdefault((reps[start].as_py(), dates[start].as_py()), Day())
             loaded = start + ops[start:end].count("load")
-            day.load(keys[start:loaded], origins[start:loaded])
+            day.stops.extend(keys[start:loaded], origins[start:loaded])
             for step in range(loaded, end):
                 day.apply(ops[step], keys[step], sources[step], targets[step])
         unfinished = dict([days.popitem()])
@@ -101,8 +93,8 @@ def _saved_stops(days: dict[tuple, Day]) -> pa.RecordBatch:
     columns = [[] for _ in SAVED]
     for (rep_id, route_date), day in days.items():
         day.discard()
-        size = len(day.keys)
-        parts = [rep_id] * size, [route_date] * size, range(1, size + 1), day.origins, day.keys
+        size, origins, keys = len(day.stops), day.stops.values(), day.stops.keys()
+        parts = [rep_id] * size, [route_date] * size, range(1, size + 1), origins, keys
         for column, part in zip(columns, parts):
             column += part
     return pa.record_batch(columns, SAVED)

@@ -92,22 +92,27 @@ def replay_route_edits(stops: DataFrame, edits: DataFrame) -> DataFrame:
     return _replay(stored, steps)
 
 
-def customer_details(candidates: DataFrame, stops: DataFrame) -> DataFrame:
-    """What a new stop records of each customer: as a candidate, else as on its latest stop."""
-    details = F.struct(*STOP_DETAILS)
-    latest = F.max_by(details, F.struct("route_date", "rep_id", "stop_no")).alias("stored")
-    return (
-        candidates.select("customer_key", details.alias("current"))
-        .join(stops.groupBy("customer_key").agg(latest), "customer_key", "full")
-        .select("customer_key", F.coalesce("current", "stored").alias("details"))
-    )
+def added_customers(replayed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The customers of the stops that a replay added, with `details` if they are candidates."""
+    added = replayed.where(F.isnull("stored_stop_no")).select("customer_key").distinct()
+    current = candidates.select("customer_key", F.struct(*STOP_DETAILS).alias("details"))
+    return added.join(current, "customer_key", "left")
+
+
+def last_planned(customers: DataFrame, stops: DataFrame) -> DataFrame:
+    """Some customers with the `details` of their latest among some stops, or else null."""
+    keys = customers.select("customer_key")
+    latest = F.max_by(F.struct(*STOP_DETAILS), F.struct("route_date", "rep_id", "stop_no"))
+    own = lookup(stops, keys, "customer_key", "left_semi")
+    found = own.groupBy("customer_key").agg(latest.alias("details"))
+    return keys.join(found, "customer_key", "left")
 
 
 def with_stop_details(replayed: DataFrame, stops: DataFrame, customers: DataFrame) -> DataFrame:
     """Turn the result of a replay of `stops` back into stops.
 
-    One that was stored keeps its details. A new one takes them from the `customer_details`, and
-    has nulls if its customer is not among them.
+    One that was stored keeps its details. A new one takes those that `customers` has for its key,
+    which may be none.
     """
     origin = [*DAY, "stored_stop_no"]
     stored = stops.select(*DAY, "stop_no", F.struct(*STOP_DETAILS)).toDF(*origin, "stored")

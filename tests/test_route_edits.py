@@ -4,6 +4,8 @@ from collections import ChainMap
 from datetime import date
 from random import Random
 
+import pytest
+
 from fieldbook.jobs.publish import published_months
 from fieldbook.jobs.route_updates import apply_edit_log
 from fieldbook.operators import route_edits
@@ -76,6 +78,26 @@ def test_a_growing_log_is_applied_once_and_keeps_its_open_draft(spark, tmp_path)
     assert values(store.read_side("set_aside"), "stop_no", "customer_key") == [(3, "unknown")]
 
 
+def test_a_run_opens_only_the_months_that_it_needs(spark, tmp_path):
+    store = open_route_store(spark, str(tmp_path))
+    months = [stop(f"seen in {month}", route_date=date(2026, month, 1)) for month in range(1, 8)]
+    store.replace(frame(spark, "route_stops", months))
+    candidates = frame(spark, "route_stops", [stop("candidate")])
+
+    def add_after_losing(pattern: str, key: str) -> None:
+        for path in tmp_path.glob(f"data/*/month=2026-0{pattern}/*.parquet"):
+            path.write_text("corrupted on purpose")
+        log = [edit(op, key, rep_id=key) for op in ("toggle", "save")]
+        apply_edit_log(store, frame(spark, "route_edits", log), candidates)
+
+    add_after_losing("[1-4]", "seen in 5")
+    add_after_losing("[5-6]", "candidate")
+    july = values(store.read(["2026-07"]), "customer_key")
+    assert july == ["candidate", "seen in 5", "seen in 7"]
+    with pytest.raises(Exception, match="month=2026-0[56]"):
+        add_after_losing("[5-6]", "seen in 1")
+
+
 def test_a_log_split_in_any_way_gives_one_replay_by_seq(spark, awkward, tmp_path):
     tables = open_tables(spark, awkward)
     for half in (0, 1):
