@@ -55,6 +55,13 @@ ERP_SCHEMAS = {
     "products": _erp_table(product_id=TEXT, description=TEXT),
 }
 
+# A version of a record of either order table. The columns of the other table are null.
+ORDER_CHANGES = _table(
+    source_table=TEXT,
+    version=LongType(),
+    **{f.name: f.dataType for f in [*ERP_SCHEMAS["order_headers"], *ERP_SCHEMAS["order_items"]]},
+)
+
 LOOKUP_SCHEMAS = {
     "sectors": _table(
         sector=TEXT,

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from fieldbook.operators.skew import lookup
 from fieldbook.sources.schemas import SCHEMAS
@@ -13,10 +14,10 @@ from fieldbook.sources.schemas import SCHEMAS
 BYTES_PER_BATCH = 256 * 2**30
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The rows of a table's files as they appear anywhere under `inbox`, with its schema."""
+def read_inbox(spark: SparkSession, inbox: str, table: str | StructType) -> DataFrame:
+    """The rows of the files that appear anywhere under `inbox`, given their table or schema."""
     return (
-        spark.readStream.schema(SCHEMAS[table])
+        spark.readStream.schema(SCHEMAS[table] if isinstance(table, str) else table)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
         # By default Spark ignores a file that is dated over a week before the newest one.
         .option("maxFileAge", "36500d")
@@ -33,6 +34,14 @@ def catch_up(writer: DataStreamWriter, output: str) -> None:
         query.stop()
 
 
+def append_to_log(stream: DataFrame, folder: str, *partitions: str) -> str:
+    """Catch up, adding every row exactly once to a Parquet table, and return that table's path."""
+    path = f"{folder}/rows"
+    writer = stream.writeStream.format("parquet").option("path", path)
+    catch_up(writer.partitionBy(list(partitions)), folder)
+    return path
+
+
 def for_each_batch(stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Catch up, passing each micro-batch's new or changed rows and its number to `apply`.
 

@@ -2,26 +2,30 @@
 
 from collections import ChainMap
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.dates import month_key
+from fieldbook.functions.dates import compact_date, month_key
 from fieldbook.functions.numbers import money_sum
 from fieldbook.functions.text import or_empty
 from fieldbook.jobs.publish import checked_portfolio, portfolio_datasets, stamped
 from fieldbook.operators.erp import usable_rows
 from fieldbook.operators.portfolio import METRICS
-from fieldbook.operators.sales import invoiced_items, orders_until
+from fieldbook.operators.sales import invoiced_items, order_totals, orders_until, trailing_months
 from fieldbook.rules import CUSTOMER, window_bounds
 from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.partitioned import PartitionedTable
 from fieldbook.sources.publication import Publication
+from fieldbook.sources.schemas import ORDER_CHANGES
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import materialize
-from fieldbook.streaming.runner import catch_up, for_each_batch, read_inbox
+from fieldbook.streaming import retractions
+from fieldbook.streaming.runner import append_to_log, catch_up, for_each_batch, read_inbox
 
 SELLER_DAY = ["rep_id", "order_date"]
+SUMMARY = "portfolio_summary"
 
 DAILY_REVENUE_SCHEMA = """
     rep_id string, order_date date, revenue decimal(18,2), line_count bigint, order_count bigint"""
@@ -37,9 +41,9 @@ def refresh_portfolio(
 ) -> DataFrame:
     """Take in newly arrived order lines, then publish the portfolio of all lines so far.
 
-    The portfolio cannot be a running sum, since its windows move even when nothing arrives. So the
-    stream only keeps the lines, exactly once. Beside the customer and rep datasets it publishes,
-    and returns, a summary of owners and figures. An empty portfolio raises `EmptyResultError`.
+    This serves a feed that only appends; `apply_order_changes` follows one that also corrects. The
+    stream keeps the lines, exactly once. Beside the customer and rep datasets it publishes, and
+    returns, a summary of owners and figures. An empty portfolio raises `EmptyResultError`.
     """
     lines = read_inbox(spark, inbox, "order_items")
     kept = f"{output}/order_items"
@@ -47,11 +51,43 @@ def refresh_portfolio(
     tables = ChainMap(
         {"order_items": spark.read.schema(lines.schema).parquet(kept)}, open_tables(spark, source)
     )
-    portfolio = checked_portfolio(tables, as_of)
-    summary = {"portfolio_summary": portfolio.select(*CUSTOMER, "rep_id", "sector", *METRICS)}
     publication = Publication(spark, output)
-    publication.publish(stamped(portfolio_datasets(portfolio) | summary, stamp))
-    return publication.read("portfolio_summary").drop("generated_at")
+    _publish(publication, checked_portfolio(tables, as_of), SUMMARY, stamp)
+    return publication.read(SUMMARY).drop("generated_at")
+
+
+def apply_order_changes(
+    spark: SparkSession, source: Source, *, inbox: str, output: str, as_of: date, stamp: str
+) -> DataFrame:
+    """Take in new versions of order headers and lines, then publish the portfolio of a date.
+
+    The inbox holds `ORDER_CHANGES`, and the source only the master data. A first stream takes back
+    each record that a newer version replaces. A second turns the signed lines into changes of
+    their orders' totals. Both touch only the state of what changed, and append to logs exactly
+    once. The portfolio is then summed from those totals and the headers of its twelve months, so
+    no line is read twice and `as_of` may move freely.
+
+    Returns the summaries of all dates published so far, told apart by `as_of`. An empty portfolio
+    raises `EmptyResultError` and publishes nothing, though the changes are kept.
+    """
+    feed = read_inbox(spark, inbox, ORDER_CHANGES)
+    signed = retractions.signed_records(feed, "source_table", "rec_no", "version")
+    signed = signed.withColumn("month", month_key(compact_date(F.trim("order_date"))))
+    records = append_to_log(signed, f"{output}/records", "source_table", "month")
+    items = spark.readStream.schema(signed.schema).parquet(records)
+    changes = retractions.order_changes(items.where("source_table = 'order_items'"))
+    totals = append_to_log(changes, f"{output}/order_totals")
+
+    months = (f"{day:%Y-%m}" for day in (window_bounds(as_of).first_day, as_of))
+    in_window = (F.col("source_table") == "order_headers") & F.col("month").between(*months)
+    headers = spark.read.schema(signed.schema).parquet(records).where(in_window)
+    invoiced = retractions.net_invoiced_orders(
+        trailing_months(headers, as_of), spark.read.schema(changes.schema).parquet(totals)
+    )
+    portfolio = checked_portfolio(open_tables(spark, source), as_of, order_totals(invoiced))
+    publication = Publication(spark, output)
+    _publish(publication, portfolio, f"{SUMMARY}-{as_of}", stamp)
+    return _dated_summaries(publication)
 
 
 def update_customer_master(spark: SparkSession, *, inbox: str, output: str) -> DataFrame:
@@ -110,3 +146,17 @@ def update_daily_revenue(
     )
     for_each_batch(totals, output, apply)
     return revenue.read().where(F.col("order_date").between(window_bounds(as_of).first_day, as_of))
+
+
+def _publish(publication: Publication, portfolio: DataFrame, summary: str, stamp: str) -> None:
+    figures = portfolio.select(*CUSTOMER, "rep_id", "sector", *METRICS)
+    publication.publish(stamped(portfolio_datasets(portfolio) | {summary: figures}, stamp))
+
+
+def _dated_summaries(publication: Publication) -> DataFrame:
+    dated = [
+        publication.read(name).select(F.lit(day).cast("date").alias("as_of"), "*")
+        for name in publication
+        if (day := name.removeprefix(f"{SUMMARY}-")) != name
+    ]
+    return reduce(DataFrame.union, dated).drop("generated_at")
