@@ -17,7 +17,7 @@ from fieldbook.rules import CUSTOMER
 from fieldbook.sources.workspace import materialize
 
 FACTORS, ITERATIONS, CONFIDENCE, REGULARISATION = 16, 8, 4.0, 0.2
-PURCHASES_PER_ALS_BLOCK = 2_000_000
+ALS_BLOCKS = 4
 CUSTOMERS_PER_BLOCK, PRODUCTS_PER_BLOCK = 5_000, 5_000
 
 
@@ -32,11 +32,14 @@ def purchase_history(invoiced: DataFrame, held_out_from: date) -> DataFrame:
     )
 
 
-def rank_new_products(history: DataFrame, count: int) -> DataFrame:
+def rank_new_products(history: DataFrame, count: int, als_blocks: int = ALS_BLOCKS) -> DataFrame:
     """Each customer's best `count` products that it has not bought yet, by two methods.
 
     The `method` 'factors' is the model, and 'popularity' the baseline. No score depends on `count`,
     and neither sees `bought_later`, which is added afterwards. `history` should be stored.
+
+    `als_blocks` is the number of tasks that fit the model; allow one for every few million
+    purchases. It also seeds the fit, so it is the caller's choice and never follows the data.
     """
     bought = history.where(F.col("orders") > 0)
     customers = materialize(number_rows(bought.select(*CUSTOMER).distinct(), [], CUSTOMER, "user"))
@@ -45,7 +48,7 @@ def rank_new_products(history: DataFrame, count: int) -> DataFrame:
     strength = F.round(F.log2(F.col("orders") + 1), 3).alias("rating")
     ratings = lookup(bought.join(customers, CUSTOMER), products, "product_id", "inner")
     ratings = materialize(ratings.select("user", "item", strength).orderBy("user", "item"))
-    scores = _best_scores(ratings, products, customers.count(), count)
+    scores = _best_scores(ratings, products, customers.count(), count, als_blocks)
     return (
         top_per_group(scores, ["user", "method"], [F.desc("score"), "item"], count, "product_rank")
         .join(customers, "user")
@@ -66,15 +69,17 @@ def recommendation_hits(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _best_scores(ratings: DataFrame, products: DataFrame, users: int, count: int) -> DataFrame:
+def _best_scores(
+    ratings: DataFrame, products: DataFrame, users: int, count: int, als_blocks: int
+) -> DataFrame:
     """Each user's best `count` new items in every block of products, by either method."""
-    schema, purchases = "user long, method string, item long, score double", ratings.count()
-    if not purchases:
+    schema = "user long, method string, item long, score double"
+    if ratings.isEmpty():
         return ratings.sparkSession.createDataFrame([], schema)
     model = (
         ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, alpha=CONFIDENCE, seed=0)
         .setImplicitPrefs(True)
-        .setNumBlocks(purchases // PURCHASES_PER_ALS_BLOCK + 2)
+        .setNumBlocks(als_blocks)
         .fit(ratings)
     )
     blocks = products.count() // PRODUCTS_PER_BLOCK + 1

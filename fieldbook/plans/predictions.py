@@ -58,11 +58,12 @@ def recommend_products(
     as_of: date = REPORT_DATE,
     count: int = 10,
     held_out_days: int = 60,
+    als_blocks: int = recommend.ALS_BLOCKS,
 ) -> DataFrame:
     """The new products that each customer is most likely to start buying."""
     invoiced = sales.sales_of_year(open_tables(spark, source), as_of)
     history = recommend.purchase_history(invoiced, as_of - timedelta(days=held_out_days))
-    ranked = materialize(recommend.rank_new_products(materialize(history), count))
+    ranked = materialize(recommend.rank_new_products(materialize(history), count, als_blocks))
     _reported(ranked, recommend.recommendation_hits, output)
     return ranked.where(F.col("method") == "factors").drop("method")
 
