@@ -40,3 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several uses, into storage that survives the loss of an executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which is far smaller for wide and repetitive rows."""
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/fieldbook/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
