@@ -1,5 +1,7 @@
 """Texts inside a task: their UTF-8 bytes, their words, and batches of bounded size."""
 
+import sys
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -56,6 +58,27 @@ class Texts(NamedTuple):
         """The class of every byte."""
         return np.frombuffer(self.data.tobytes().translate(table), np.uint8)
 
+    def code_points(self, places: np.ndarray) -> np.ndarray:
+        """The characters that start at some bytes."""
+        points = self.data[places].astype(np.int64)
+        wide = np.flatnonzero(points >= 0xC0)
+        first, more = places[wide], np.searchsorted([0xC0, 0xE0, 0xF0], points[wide], "right")
+        bits = points[wide] & 0x3F >> more
+        for step in (1, 2, 3):
+            bits = bits << 6 | self.data.take(first + step, mode="clip") & 0x3F
+        points[wide] = np.minimum(bits >> 6 * (3 - more), sys.maxunicode)
+        return points
+
+    def with_ascii_symbols(self) -> "Texts":
+        """The texts with spaces for the bytes of all that is neither ASCII, letter nor accent."""
+        starts = np.flatnonzero(self.data >= 0xC0)
+        points = self.code_points(starts)
+        seen = np.flatnonzero(np.bincount(points))
+        symbols = [point for point in seen if unicodedata.category(chr(point))[0] not in "LM"]
+        starts, data = starts[np.isin(points, symbols)], self.data.copy()
+        data[ranges(starts, 1 + np.searchsorted([0xC0, 0xE0, 0xF0], data[starts], "right"))] = 0x20
+        return Texts(data, self.bounds)
+
     def eights(self) -> np.ndarray:
         """The eight bytes from every position on, as a little-endian number."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
