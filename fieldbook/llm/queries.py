@@ -9,13 +9,17 @@ from fieldbook.llm.documents import single_spaced
 from fieldbook.llm.embedding_dedup import near_duplicate_vectors
 from fieldbook.llm.lsh_forest import near_duplicates
 from fieldbook.llm.packing import pack_documents
+from fieldbook.llm.personal_data import fit_personal_data
+from fieldbook.llm.personal_patterns import PATTERNS
 from fieldbook.llm.quality_classifier import fit_quality_classifier
 from fieldbook.llm.quality_rules import assess, learn_references
 from fieldbook.llm.sentence_pieces import SentencePieces
+from fieldbook.llm.spelling_variants import count_words, group_variants, letter_runs
 from fieldbook.llm.substring_dedup import remove_repeated_passages
 from fieldbook.llm.suffix_dedup import remove_repeated_bytes
 from fieldbook.llm.token_files import read_token_files, write_token_files
 from fieldbook.llm.toxicity import fit_toxicity
+from fieldbook.llm.whitening import fit_whitening, is_finite
 from fieldbook.sources.workspace import output_folder
 
 GOOD_FROM, TOXIC_FROM = 0.5, 0.7
@@ -121,6 +125,72 @@ def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
 
 
+def embedding_whitening(spark: SparkSession, source: str, components: int = 4) -> DataFrame:
+    """Every usable vector's whitened coordinate on each of the leading components.
+
+    Entries are first rounded down to whole 256ths, so vectors that differ by noise alone count once
+    in the fit. `deviation` is the squared distance from the mean times the square of `n`, the size
+    of the fit. That makes it an exact integer; it is null where it outgrows 64 bits.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(256 * entry.cast("double")))
+    rows = read_table(spark, source, "embeddings").where(is_finite("embedding"))
+    rows = rows.select("vec_id", on_grid.alias("x"))
+    model = fit_whitening(rows, "x", components)
+    deviation = _scaled_deviation(F.col("x"), model.count, model.sums).alias("deviation")
+    return (
+        rows.select("vec_id", deviation, model.whiten("x").alias("whitened"))
+        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.lit(model.explained()).cast("array<double>")[F.col("pos")].alias("explained"),
+            F.lit(model.identity_error()).alias("identity_error"),
+        )
+    )
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Every word of six or more letters that occurs five times, with the form that it misspells."""
+    return group_variants(count_words(letter_runs(read_table(spark, source, "documents"))))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the patterns' own."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_table(spark, source, "documents")
+    base = F.filter("found", lambda span: span.by_pattern)
+    return docs.select("doc_id", fit_personal_data(docs).spans("text").alias("found")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
+    )
+
+
+def _scaled_deviation(vector: Column, count: int, sums: list[int]) -> Column:
+    """The sum of (count * entry - sum) squared. Whole means come off first, to delay overflow."""
+    parts = [divmod(total, count) for total in sums]
+    means, rests = (F.lit([part[side] for part in parts]).cast("array<long>") for side in (0, 1))
+
+    def square(mean: Column, place: Column) -> Column:
+        centred = F.try_subtract(F.coalesce(F.get(vector, place), F.lit(0)), mean)
+        scaled = F.try_subtract(F.try_multiply(centred, F.lit(count)), rests[place])
+        return F.try_multiply(scaled, scaled)
+
+    return F.aggregate(F.transform(means, square), F.lit(0).cast("long"), F.try_add)
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -137,3 +137,62 @@ SELECT doc_id, len(words) AS n_words,
     coalesce(repeated, 0) AS n_repeat_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM lined LEFT JOIN repeats USING (doc_id)"""
+
+# Every run of Latin letters, with A to Z lower-cased.
+LETTER_RUNS = f"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[A-Za-zÀ-ÿ]+')) AS word
+FROM documents"""
+
+
+def variants_of(runs: str) -> str:
+    """The spelling variants among some words. Near words meet by deleting a character."""
+    return f"""
+WITH RECURSIVE vocabulary AS (
+    SELECT word, count(*) AS n FROM ({runs}) WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+),
+deletions AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM vocabulary)
+),
+shorter AS (SELECT word, rest FROM deletions WHERE rest IN (SELECT word FROM vocabulary)),
+near AS (
+    SELECT a.word, b.word AS other FROM deletions a JOIN deletions b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shorter UNION SELECT rest, word FROM shorter
+),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other,
+        max(n) AS most
+    FROM near JOIN vocabulary ON other = vocabulary.word GROUP BY near.word
+),
+forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(most >= 5 * n, other, NULL) AS form,
+        if(most >= 5 * n, most, NULL) AS form_n
+    FROM vocabulary LEFT JOIN best USING (word)
+),
+chains AS (
+    SELECT word, word AS root, form AS further FROM forms
+    UNION ALL
+    SELECT chains.word, forms.word, forms.form FROM chains JOIN forms ON further = forms.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word)
+WHERE further IS NULL"""
+
+
+SPELLING_VARIANTS = variants_of(LETTER_RUNS)
+
+# The exact columns of the whitening query, for vectors of one length.
+WHITENING_DEVIATIONS = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda c: floor(256 * c::DOUBLE)::BIGINT) AS x
+    FROM embeddings WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)
+),
+sums AS (
+    SELECT place, count(*) AS n, sum(entry) AS total
+    FROM (SELECT unnest(x) AS entry, generate_subscripts(x, 1) AS place
+          FROM (SELECT DISTINCT x FROM vectors))
+    GROUP BY place
+)
+SELECT vec_id, n, sum((n * x[place] - total) * (n * x[place] - total))::BIGINT AS deviation
+FROM vectors JOIN sums ON place <= len(x) GROUP BY vec_id, n"""
