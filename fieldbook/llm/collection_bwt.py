@@ -3,8 +3,8 @@
 Each round puts one more symbol of every string, from the right, into the Burrows-Wheeler transform
 of the collection and keeps the longest common prefixes of neighbouring suffixes up to date. A round
 reads the previous round's file once from start to end and writes the next, so memory holds only a
-block of it. A symbol is eight bytes, which takes an eighth of the rounds that single bytes would;
-common prefixes are still measured in bytes.
+block of it. A symbol may be several bytes, which divides the number of rounds by as much; common
+prefixes are still measured in bytes.
 """
 
 import uuid
@@ -12,20 +12,26 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyarrow import fs
 
-SYMBOL_BYTES = 8
+from fieldbook.formats.storage import Storage
+
 BLOCK_ROWS = 1 << 16
 MAX_SYMBOLS = 1 << 23
 NO_PREFIX_LIMIT = np.uint16(2**16 - 1)
-BYTE_LIMITS = np.array([1 << 8 * size for size in range(SYMBOL_BYTES)], np.uint64)
+
+
+class Scratch(NamedTuple):
+    """A fully qualified folder in which tasks may make folders of their own."""
+
+    storage: Storage
+    folder: str
 
 
 class SuffixArray(NamedTuple):
     """The suffixes in sorted order, empty ones first.
 
-    Each has its string and column, the symbol before it (0 at the start of a string), and the
-    number of bytes that it has in common with the suffix above it.
+    Each has its string and column, the bytes of the symbol before it (zeros at the start of a
+    string), and the number of bytes that it has in common with the suffix above it.
     """
 
     strings: np.ndarray
@@ -37,8 +43,8 @@ class SuffixArray(NamedTuple):
 class RoundFiles:
     """The rows of the latest round, in two alternating files of a new folder inside `scratch`."""
 
-    def __init__(self, scratch: str) -> None:
-        self.system, root = fs.FileSystem.from_uri(scratch)
+    def __init__(self, scratch: Scratch) -> None:
+        self.system, root = scratch.storage.system, scratch.storage.locate(scratch.folder)
         self.folder, self.turn = f"{root}/bwt-{uuid.uuid4().hex}", 0
 
     def __enter__(self) -> "RoundFiles":
@@ -63,14 +69,24 @@ class RoundFiles:
         self.turn = 1 - self.turn
 
 
-def build_suffix_array(matrix: np.ndarray, lengths: np.ndarray, scratch: str) -> SuffixArray:
-    """Sort all suffixes of the rows of a matrix of 64-bit symbols, each cut to its length."""
-    count, width = matrix.shape
-    if count * (width + 1) > MAX_SYMBOLS or width * SYMBOL_BYTES >= NO_PREFIX_LIMIT:
+def shared_bytes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row of one matrix has in common with that of another."""
+    return np.pad(one != other, ((0, 0), (0, 1)), constant_values=True).argmax(axis=1)
+
+
+def build_suffix_array(
+    data: np.ndarray, sizes: np.ndarray, symbol_bytes: int, scratch: Scratch
+) -> SuffixArray:
+    """Sort the suffixes that start on a symbol, in rows of `sizes` bytes padded with zeros."""
+    count, width = len(data), data.shape[1] // symbol_bytes
+    if count * (width + 1) > MAX_SYMBOLS or data.shape[1] >= NO_PREFIX_LIMIT:
         raise ValueError("The collection is too large for the rows of its files")
-    filled = np.arange(width) < lengths[:, None]
-    alphabet, codes = np.unique(matrix[filled], return_inverse=True)
-    alphabet = np.insert(alphabet, 0, 0)
+    # Each symbol is followed by its number of real bytes, which tells padding from real zeros.
+    real = np.clip(sizes[:, None] - symbol_bytes * np.arange(width), 0, symbol_bytes)
+    filled, lengths = real > 0, -(-sizes // symbol_bytes)
+    spelled = np.dstack([data.reshape(count, width, symbol_bytes), real.astype(np.uint8)])[filled]
+    alphabet, codes = np.unique(spelled.view(f"S{symbol_bytes + 1}").ravel(), return_inverse=True)
+    alphabet = np.insert(alphabet.view(np.uint8).reshape(-1, symbol_bytes + 1), 0, 0, axis=0)
     before = np.zeros((count, width + 1), np.int64)
     before[:, 1:][filled] = codes + 1
     before = before.ravel()
@@ -87,14 +103,13 @@ def build_suffix_array(matrix: np.ndarray, lengths: np.ndarray, scratch: str) ->
             places = leading.searchsorted(symbols) + symbols.searchsorted(symbols) + ranks
             leading = _spliced(leading, places, symbols)
             for common, step in ((above, -1), (below, 1)):
-                other = leading.take(places + step, mode="clip")
-                differing = BYTE_LIMITS.searchsorted(alphabet[symbols] ^ alphabet[other], "right")
-                common += (SYMBOL_BYTES - differing) * (other > 0)
+                own, other = alphabet[symbols], alphabet[leading.take(places + step, mode="clip")]
+                common += np.minimum(shared_bytes(own, other), np.minimum(own[:, -1], other[:, -1]))
             rows = _rows(before[suffixes], suffixes, above)
             blocks = files.write(_insert(files.read(), places, rows, below))
         rows = np.concatenate(list(blocks))
     strings, columns = np.divmod(rows >> 16 & (MAX_SYMBOLS - 1), width + 1)
-    return SuffixArray(strings, columns, alphabet[rows >> 40], rows & 0xFFFF)
+    return SuffixArray(strings, columns, alphabet[rows >> 40, :-1], rows & 0xFFFF)
 
 
 def _rows(symbols: np.ndarray, suffixes: np.ndarray, common: np.ndarray | int) -> np.ndarray:

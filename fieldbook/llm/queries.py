@@ -93,13 +93,18 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """What is left of every document without the strings of 400 bytes that occur twice."""
-    return remove_repeated_bytes(read_table(spark, source, "documents"), length=400).select(
+    """What is left of every document without the strings of 400 bytes that occur twice.
+
+    `n_repeated` also counts the bytes under repeats of half that length, which stay.
+    """
+    docs = read_table(spark, source, "documents")
+    return remove_repeated_bytes(docs, length=400, floor=200).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated",
     )
 
 

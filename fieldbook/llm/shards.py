@@ -1,9 +1,9 @@
 """Grouping very many small records, such as one per word, without a Spark row for each.
 
 Documents are shuffled once into shards of bounded size. A shard asks about its different keys in
-packed arrays, which Spark groups by ranges of the key; the answers are cogrouped with the shard
-again. As a shard asks about a key only once, a passage that fills a third of the corpus brings
-its range one record per shard.
+packed arrays, which travel in `parcels` to the node of their range of keys; the answers are
+cogrouped with the shard again. As a shard asks about a key only once, a passage that fills a third
+of the corpus brings its range one record per shard.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,64 +16,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.llm.arrays import run_heads
+from fieldbook.llm.parcels import FAN_OUT, PARCELS, Letters, Routes
 from fieldbook.llm.texts import Texts
 
 SHARD_BYTES = 3 << 20
 SHARDS_PER_TASK = 6
-MESSAGES = "topic string, bucket long, shard long, records binary"
-NOTE = "note"
+NOTE = "note "
+FAN_OUT_SETTING = "spark.fieldbook.shards.fanOut"
 
 
 class Topic(NamedTuple):
     """A kind of question. Its first field is `key`, an evenly spread unsigned 64-bit number.
 
-    `solve` gets all shards' questions in a range of keys, by shard, and answers each in turn.
+    `solve` gets all shards' questions in a range of keys, by shard, and answers each in turn. It
+    also gets that range's records of the `enclosed` topic, if there is one; those have no answers.
     """
 
     name: str
     question: np.dtype
-    answer: np.dtype
-    solve: Callable[[np.ndarray], np.ndarray]
+    answer: np.dtype | None = None
+    solve: Callable[..., np.ndarray] | None = None
+    enclosed: "Topic | None" = None
+
+    def reply(self, parcels: pa.Table) -> Letters:
+        """The answers to the questions in the parcels of one range of keys."""
+        askers, node, (data, bounds) = Letters.unpack(parcels, self.name)
+        records = [data.view(self.question)]
+        if self.enclosed:
+            enclosed = Letters.unpack(parcels, self.enclosed.name).contents.data
+            records.append(enclosed.view(self.enclosed.question))
+        answers = np.asarray(self.solve(*records), self.answer.base).ravel().view(np.uint8)
+        bounds = bounds // self.question.itemsize * self.answer.itemsize
+        return Letters(node, askers, Texts(answers, bounds))
+
+
+def occurs_twice(name: str) -> Topic:
+    """The question whether a key occurs twice, given whether it is `repeated` in its shard."""
+
+    def solve(asked: np.ndarray) -> np.ndarray:
+        _, groups, counts = np.unique(asked["key"], return_inverse=True, return_counts=True)
+        return asked["repeated"] | (counts[groups] > 1)
+
+    return Topic(name, np.dtype([("key", "<u8"), ("repeated", "?")]), np.dtype("?"), solve)
 
 
 class Shard(NamedTuple):
-    """One shard inside a task: its documents in order of id, and the messages that it received."""
+    """One of `count` shards inside a task: its documents in order of id, and what it received."""
 
     number: int
-    buckets: int
+    count: int
+    routes: Routes
     docs: pa.Table
-    messages: pa.Table | None
+    parcels: pa.Table | None
 
     def ask(self, topic: Topic, **fields: np.ndarray) -> pa.Table:
-        """Messages with some questions, whose keys must be ascending."""
+        """Parcels with some questions, whose keys must be ascending."""
         questions = np.empty(len(fields["key"]), topic.question)
         for name, values in fields.items():
             questions[name] = values
-        buckets = ((fields["key"] >> 32) * np.uint64(self.buckets) >> 32).astype(np.int64)
-        firsts = np.flatnonzero(run_heads(buckets))
-        bounds = np.append(firsts, len(questions)) * questions.itemsize
-        return self._messages(topic.name, buckets[firsts], Texts(questions.view(np.uint8), bounds))
+        nodes = ((fields["key"] >> 32) * np.uint64(self.count) >> 32).astype(np.int64)
+        firsts = np.flatnonzero(run_heads(nodes))
+        return self._post(topic.name, nodes[firsts], questions, firsts)
 
     def answers(self, topic: Topic) -> np.ndarray:
         """The answers to this shard's questions, in the order in which it asked them."""
-        return np.frombuffer(self._received(topic.name), topic.answer)
+        return self._received(topic.name, topic.answer)
 
-    def note(self, data: np.ndarray) -> pa.Table:
-        """A message that comes back unchanged with the answers."""
-        return self._messages(NOTE, np.array([self.number]), Texts(data, np.array([0, len(data)])))
+    def note(self, name: str, records: np.ndarray) -> pa.Table:
+        """A parcel that comes back unchanged with the answers."""
+        return self._post(NOTE + name, np.array([self.number]), records, np.array([0]))
 
-    def noted(self) -> np.ndarray:
-        """The bytes that this shard noted."""
-        return self._received(NOTE)
+    def noted(self, name: str, kind: np.dtype) -> np.ndarray:
+        """The records that this shard noted when it last asked."""
+        return self._received(NOTE + name, kind)
 
-    def _messages(self, topic: str, buckets: np.ndarray, records: Texts) -> pa.Table:
-        name, number = (pa.repeat(value, len(buckets)) for value in (topic, self.number))
-        columns = [name, buckets, number, records.to_arrow()]
-        return pa.table(columns, ["topic", "bucket", "shard", "records"])
+    def _post(
+        self, topic: str, targets: np.ndarray, records: np.ndarray, firsts: np.ndarray
+    ) -> pa.Table:
+        contents = Texts(records.view(np.uint8), np.append(firsts, len(records)) * records.itemsize)
+        sources = np.full_like(targets, self.number)
+        return self.routes.post(topic, Letters(sources, targets, contents))
 
-    def _received(self, topic: str) -> np.ndarray:
-        own = self.messages.filter(pc.equal(self.messages["topic"], topic))
-        return Texts.of(own.sort_by("bucket")["records"]).data
+    def _received(self, topic: str, kind: np.dtype) -> np.ndarray:
+        return np.frombuffer(Letters.unpack(self.parcels, topic).contents.data, kind)
 
 
 class Shards:
@@ -88,6 +113,9 @@ class Shards:
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(cores, size // shard_bytes + 1)
+        self.tasks = max(2 * cores, self.count // SHARDS_PER_TASK)
+        fan_out = docs.sparkSession.conf.get(FAN_OUT_SETTING, str(FAN_OUT))
+        self.routes = Routes.between(self.count, int(fan_out))
         doc_id = F.col("doc_id").cast("long")
         self.rows = (
             docs.where(doc_id.isNotNull())
@@ -97,22 +125,23 @@ class Shards:
                 "text",
                 *([F.struct(*carry).alias("rest")] if carry else []),
             )
-            .repartition(max(2 * cores, self.count // SHARDS_PER_TASK), "shard")
+            .repartition(self.tasks, "shard")
         )
 
     def apply(
         self, work: Callable[[Shard], pa.Table], schema: str, messages: DataFrame | None = None
     ) -> DataFrame:
         """Run some work on every shard, together with the messages addressed to it."""
-        count = self.count
+        count, routes = self.count, self.routes
 
         def run(docs: pa.Table, received: pa.Table | None) -> pa.Table:
-            return work(Shard(docs["shard"][0].as_py(), count, docs.sort_by("doc_id"), received))
+            number = docs["shard"][0].as_py()
+            return work(Shard(number, count, routes, docs.sort_by("doc_id"), received))
 
         shards = self.rows.groupBy("shard")
         if messages is None:
             return shards.applyInArrow(lambda docs: run(docs, None), schema)
-        return shards.cogroup(messages.groupBy("shard")).applyInArrow(run, schema)
+        return shards.cogroup(messages.groupBy("node")).applyInArrow(run, schema)
 
     def consult(
         self,
@@ -121,18 +150,14 @@ class Shards:
         messages: DataFrame | None = None,
     ) -> DataFrame:
         """Let every shard ask its questions, and return the messages with the answers."""
-        by_name = {topic.name: topic for topic in topics}
-
-        def answer(bucket: pa.Table) -> pa.Table:
-            name = bucket["topic"][0].as_py()
-            if name == NOTE:
-                return bucket
-            topic, bucket = by_name[name], bucket.sort_by("shard")
-            data, bounds = Texts.of(bucket["records"])
-            answers = np.asarray(topic.solve(data.view(topic.question)), topic.answer.base)
-            bounds = bounds // topic.question.itemsize * topic.answer.itemsize
-            packed = Texts(answers.ravel().view(np.uint8), bounds).to_arrow()
-            return bucket.drop_columns("records").append_column("records", packed)
-
-        asked = self.apply(lambda shard: pa.concat_tables(ask(shard)), MESSAGES, messages)
-        return asked.groupBy("topic", "bucket").applyInArrow(answer, MESSAGES)
+        routes = self.routes
+
+        def answer(parcels: pa.Table) -> pa.Table:
+            raised = set(parcels["topic"].unique().to_pylist())
+            replies = [routes.post(t.name, t.reply(parcels)) for t in topics if t.name in raised]
+            notes = parcels.filter(pc.starts_with(parcels["topic"], NOTE))
+            return pa.concat_tables([notes, *replies])
+
+        asked = self.apply(lambda shard: pa.concat_tables(ask(shard)), PARCELS, messages)
+        by_node = routes.deliver(asked).repartition(self.tasks, "node").groupBy("node")
+        return routes.deliver(by_node.applyInArrow(answer, PARCELS))

@@ -24,7 +24,7 @@ from fieldbook.llm.arrays import (
     to_lists,
 )
 from fieldbook.llm.recompression import window_anchors
-from fieldbook.llm.shards import SHARD_BYTES, Shard, Shards, Topic
+from fieldbook.llm.shards import SHARD_BYTES, Shard, Shards, Topic, occurs_twice
 from fieldbook.llm.texts import Texts, Words
 
 RESULT = {
@@ -36,11 +36,6 @@ RESULT = {
 }
 
 
-def _occurs_twice(anchors: np.ndarray) -> np.ndarray:
-    _, groups, counts = np.unique(anchors["key"], return_inverse=True, return_counts=True)
-    return anchors["repeated"] | (counts[groups] > 1)
-
-
 def _comes_later(windows: np.ndarray) -> np.ndarray:
     firsts, groups = distinct(windows["key"], windows["check"])
     earliest = windows["doc_id"][firsts]
@@ -48,9 +43,7 @@ def _comes_later(windows: np.ndarray) -> np.ndarray:
     return windows["doc_id"] > earliest[groups]
 
 
-ANCHORS = Topic(
-    "anchors", np.dtype([("key", "<u8"), ("repeated", "?")]), np.dtype("?"), _occurs_twice
-)
+ANCHORS = occurs_twice("anchors")
 WINDOWS = Topic(
     "windows",
     np.dtype([("key", "<u8"), ("check", "<u4"), ("doc_id", "<i8")]),
@@ -126,14 +119,14 @@ def _ask_windows(window: int, shard: Shard) -> list[pa.Table]:
     suspect[starts] = True
     return [
         shard.ask(WINDOWS, key=key[firsts], check=check[firsts], doc_id=doc_id),
-        shard.note(np.packbits(suspect)),
+        shard.note("suspects", np.packbits(suspect)),
     ]
 
 
 def _cut(window: int, shard: Shard) -> pa.Table:
     texts = Texts.of(shard.docs["text"])
     words = texts.words()
-    starts = np.flatnonzero(np.unpackbits(shard.noted()).view(bool))
+    starts = np.flatnonzero(np.unpackbits(shard.noted("suspects", np.uint8)).view(bool))
     firsts, groups = distinct(*_window_names(texts, words, starts, window))
     rows = owners(words.bounds)[starts]
     doc_id = shard.docs["doc_id"].to_numpy()[rows]

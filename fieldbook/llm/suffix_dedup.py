@@ -1,28 +1,21 @@
 """Removing every long string of bytes that occurs twice, by suffix arrays of bounded collections.
 
-One suffix array of a corpus fits no task, so the texts are cut by content. Every window of bytes
-picks a shorter string within it as its anchor, and consecutive windows with one anchor form a
-fragment. Equal windows have equal anchors, so only fragments with the same anchor have to meet.
-Identical fragments are recognised by 128-bit digests and travel once. The different fragments of
-an anchor go into a `collection_bwt`, whose common prefixes tell exactly which windows repeat.
-
-An anchor with more fragments than a collection may hold is split into fragments of single windows,
-of which only identical ones can match.
+One suffix array of a corpus fits no task, so the texts are cut into `fragments`, of which only
+those with the same anchor have to meet. Spark rounds drop the fragments whose anchor is alone, and
+split those of a crowded anchor under longer ones. All others go into a `collection_bwt`, whose
+common prefixes decide which windows repeat. Of identical fragments two are sent, and the surplus
+ones, known by their anchor and digest, are given the same verdict.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
 from fieldbook.llm.arrays import (
-    GOLDEN,
-    MIXERS,
     bounds_of,
     distinct,
     merge_windows,
@@ -31,78 +24,36 @@ from fieldbook.llm.arrays import (
     slices_by_size,
     to_lists,
 )
-from fieldbook.llm.collection_bwt import SYMBOL_BYTES, SuffixArray, build_suffix_array
-from fieldbook.llm.shards import SHARD_BYTES, Shard, Shards, Topic
-from fieldbook.llm.texts import LOW_BYTES, Texts
+from fieldbook.llm.collection_bwt import Scratch, SuffixArray, build_suffix_array, shared_bytes
+from fieldbook.llm.fragments import FRAGMENT, LEVELS, MIN_LENGTH, Cutting
+from fieldbook.llm.shards import SHARD_BYTES, Shard, Shards, Topic, occurs_twice
+from fieldbook.llm.texts import Texts
+from fieldbook.sources import files
 from fieldbook.sources.workspace import shared_folder
 
-RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
+RESULT = (
+    "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary, "
+    "n_repeated long"
+)
 MAX_LENGTH = 16_384
-COLLECTION_BYTES = 1 << 20
-CROWD_BYTES = 8 << 20
-BYTES_AT_ONCE = 1 << 15
-ALONE, COMPARED, CROWDED = range(3)
-
-
-class Cutting(NamedTuple):
-    """How texts are cut for windows of `length` bytes."""
-
-    length: int
-
-    @property
-    def anchor(self) -> int:
-        """The bytes in an anchor."""
-        return max(SYMBOL_BYTES, self.length // 3)
-
-    @property
-    def reach(self) -> int:
-        """The places for an anchor within a window, and so the most windows in a fragment."""
-        return self.length - self.anchor + 1
-
-    @property
-    def width(self) -> int:
-        """Whole symbols' worth of bytes that hold any fragment, with its anchor on a symbol."""
-        return (self.length + self.reach + 2 * SYMBOL_BYTES) // SYMBOL_BYTES * SYMBOL_BYTES
-
-
-class Fragments(NamedTuple):
-    """A shard's different fragments by ascending digest, and where each of them occurs."""
-
-    digests: np.ndarray
-    anchors: np.ndarray
-    starts: np.ndarray
-    windows: np.ndarray
-    leads: np.ndarray
-    occurrences: np.ndarray
-    occurring: np.ndarray
-
-
-def _find_copies(strings: np.ndarray) -> np.ndarray:
-    """Whether each string occurs twice, and whether its shard is the first to hold it."""
-    firsts, groups = distinct(strings["key"], strings["check"])
-    repeated = strings["repeated"] | (np.bincount(groups)[groups] > 1)
-    return np.column_stack([repeated, firsts[groups] == np.arange(len(groups))])
-
-
-def _judge_anchors(crowd: int, anchors: np.ndarray) -> np.ndarray:
-    firsts, groups = distinct(anchors["key"])
-    differs = (anchors["fragments"] > 1) | (anchors["digest"] != anchors["digest"][firsts][groups])
-    kinds = np.where(np.bincount(groups, anchors["fragments"]) > crowd, CROWDED, COMPARED)
-    return np.where(np.bincount(groups, differs) > 0, kinds, ALONE)[groups]
+COLLECTION_BYTES = 16 << 20
 
+# What the census says of an anchor, and what that makes of a fragment.
+ALONE, COMPARED, CROWDED = range(3)
+OPEN, SENT, SURPLUS = range(3)
 
-DIGEST = np.dtype([("key", "<u8"), ("check", "<u8"), ("repeated", "?")])
-ANCHOR = np.dtype([("key", "<u8"), ("digest", "<u8"), ("fragments", "<u4")])
-COPIES = Topic("copies", DIGEST, np.dtype(("?", 2)), _find_copies)
-WINDOWS = COPIES._replace(name="windows")
+IDENTITY = [("key", "<u8"), ("digest", "<u8")]
+ANCHOR = np.dtype([*IDENTITY, ("fragments", "<u4"), ("repeated", "?")])
+COPIES = np.dtype([("key", "<u8"), ("anchor", "<u8"), ("copies", "u1")])
 
 
 def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 400,
+    floor: int | None = None,
     scratch: str | None = None,
     shard_bytes: int = SHARD_BYTES,
-    crowd_bytes: int = CROWD_BYTES,
+    collection_bytes: int = COLLECTION_BYTES,
 ) -> DataFrame:
     """Remove every UTF-8 byte under `length` bytes that also start anywhere else in the corpus.
 
@@ -110,43 +61,120 @@ def remove_repeated_bytes(
     end within a character. No occurrence is spared: repeats within a text count, overlapping ones
     too, and so do rows that repeat an id. Matches never cross texts and are judged on the input.
 
+    `n_repeated` counts the bytes under repeats of at least `floor` bytes, removed or not. A floor
+    below the length shows the passages that are too short to go, at the cost of a second search.
+
     A null text is empty, rows without an id are left out, other columns are ignored, and no
-    documents give no rows. Tasks keep their sequential files under `scratch`, by default the
-    shared folder, on any file system that pyarrow can open, and remove them again.
+    documents give no rows. Tasks keep their sequential files in new folders under `scratch`, by
+    default the shared folder. The two sizes bound a task's memory and change no result.
     """
-    if not SYMBOL_BYTES <= length <= MAX_LENGTH:
-        raise ValueError(f"The length must be from {SYMBOL_BYTES} to {MAX_LENGTH} bytes")
-    cutting = Cutting(length)
-    judge = partial(_judge_anchors, crowd_bytes // cutting.width)
-    anchors = Topic("anchors", ANCHOR, np.dtype("u1"), judge)
-    fields = [("key", "<u8"), ("pad", "u1"), ("windows", "<u2"), ("data", "u1", cutting.width)]
-    fragments = Topic(
-        "fragments",
-        np.dtype(fields),
-        np.dtype(("u1", ((cutting.reach + 7) // 8,))),
-        partial(_compare_fragments, cutting, scratch or shared_folder(docs.sparkSession)),
-    )
-    shards = Shards(docs, shard_bytes=shard_bytes)
-    census = shards.consult(partial(_ask_census, cutting, anchors), [COPIES, anchors])
-    ask = partial(_ask_comparison, cutting, anchors, fragments)
-    compared = shards.consult(ask, [fragments, WINDOWS], census)
-    return shards.apply(partial(_cut, cutting, anchors, fragments), RESULT, census.union(compared))
-
-
-def cut_fragments(texts: Texts, cutting: Cutting) -> Fragments:
-    """Give every window of every text to one fragment."""
-    runs = np.concatenate([np.zeros((2, 0), np.int64), *_anchor_runs(texts, cutting)], axis=1)
-    long_enough = np.flatnonzero(np.diff(texts.bounds) >= cutting.length)
-    starts = np.union1d(runs[0], texts.bounds[long_enough])
-    beyond = texts.bounds[texts.bounds.searchsorted(starts, "right")] - cutting.length + 1
-    windows = np.minimum(np.append(starts[1:], len(texts.data)), beyond) - starts
-    starts, windows = starts[windows > 0], windows[windows > 0]
-    places = runs[1][runs[0].searchsorted(starts, "right") - 1]
-    digests = _digests(texts, starts, starts + windows + cutting.length - 1)
-    anchors = _digests(texts, places, places + cutting.anchor, seed=1)
-    firsts, groups = distinct(digests, anchors)
-    described = (column[firsts] for column in (digests, anchors, starts, windows, places - starts))
-    return Fragments(*described, starts, groups)
+    lengths = sorted({length, floor or length}, reverse=True)
+    if not MIN_LENGTH <= (floor or length) <= length <= MAX_LENGTH:
+        raise ValueError(f"Floor and length must rise from {MIN_LENGTH} to {MAX_LENGTH} bytes")
+    spark = docs.sparkSession
+    folder = files.qualified(spark, scratch or shared_folder(spark))
+    place = Scratch(files.storage_of(spark, folder), folder)
+    searches = [Search(Cutting(each), place, collection_bytes) for each in lengths]
+    topics = [topic for search in searches for topic in search.topics]
+    censuses = [partial(Search.ask_census, level=level) for level in range(LEVELS)]
+    shards, messages = Shards(docs, shard_bytes=shard_bytes), None
+    for step in (Search.ask_shared, *censuses, Search.ask_comparison):
+        messages = shards.consult(partial(_take_step, searches, step), topics, messages)
+    return shards.apply(partial(_cut, searches), RESULT, messages)
+
+
+class Search:
+    """A shard's steps towards the repeated windows of one length. Each notes its fragments."""
+
+    def __init__(self, cutting: Cutting, scratch: Scratch, collection_bytes: int) -> None:
+        self.cutting, name = cutting, str(cutting.length)
+        capacity = max(collection_bytes // cutting.width, 2)
+        enclosure = [*IDENTITY, ("pad", "u1"), ("windows", "<u2"), ("data", "u1", cutting.width)]
+        self.note = f"fragments {name}"
+        self.shared = occurs_twice(f"shared {name}")
+        judge = partial(_judge_anchors, capacity // 2)
+        self.anchors = Topic(f"anchors {name}", ANCHOR, np.dtype("u1"), judge)
+        self.copies = Topic(f"copies {name}", COPIES, np.dtype("u1"), _count_earlier_copies)
+        self.enclosures = Topic(f"enclosures {name}", np.dtype(enclosure))
+        self.verdicts = Topic(
+            f"verdicts {name}",
+            np.dtype(IDENTITY),
+            np.dtype(("u1", ((cutting.reach + 7) // 8,))),
+            partial(_compare, cutting, scratch, capacity),
+            self.enclosures,
+        )
+        self.topics = [self.shared, self.anchors, self.copies, self.verdicts]
+
+    def ask_shared(self, shard: Shard, texts: Texts) -> list[pa.Table]:
+        """Cut the texts, and ask which anchors occur twice."""
+        own = self.cutting.cut(texts)
+        keys, uses = np.unique(self.cutting.anchors(texts, own), return_counts=True)
+        return [shard.ask(self.shared, key=keys, repeated=uses > 1), shard.note(self.note, own)]
+
+    def ask_census(self, shard: Shard, texts: Texts, level: int) -> list[pa.Table]:
+        """Ask how crowded the open fragments' anchors are, and which copies other shards send."""
+        own = self._after_census(shard, texts) if level else self._shared_ones(shard, texts)
+        keys, digests, copy_of = self._different(texts, own[own["role"] == OPEN])
+        copies = np.minimum(np.bincount(copy_of), 2)
+        firsts, anchor_of = distinct(keys)
+        order = np.lexsort([keys, digests])
+        summary = {"fragments": np.bincount(anchor_of), "repeated": copies[firsts] > 1}
+        return [
+            shard.ask(self.anchors, key=keys[firsts], digest=digests[firsts], **summary),
+            shard.ask(self.copies, key=digests[order], anchor=keys[order], copies=copies[order]),
+            shard.note(self.note, own),
+        ]
+
+    def ask_comparison(self, shard: Shard, texts: Texts) -> list[pa.Table]:
+        """Ask which windows of each different fragment repeat, enclosing those that are due."""
+        cutting, own = self.cutting, self._after_census(shard, texts)
+        keys, digests, copy_of = self._different(texts, own)
+        due = np.flatnonzero(own["role"] == SENT)
+        due = due[np.argsort(copy_of[due])]
+        starts, windows, leads = (own[name][due] for name in ("start", "windows", "lead"))
+        pads = -leads % cutting.symbol
+        padded = np.pad(texts.data, (cutting.symbol, cutting.width))
+        data = sliding_window_view(padded, cutting.width)[starts + cutting.symbol - pads]
+        data *= np.arange(cutting.width) < (pads + windows + cutting.length - 1)[:, None]
+        identity = {"key": keys[copy_of[due]], "digest": digests[copy_of[due]]}
+        return [
+            shard.ask(self.verdicts, key=keys, digest=digests),
+            shard.ask(self.enclosures, **identity, pad=pads, windows=windows, data=data),
+            shard.note(self.note, own),
+        ]
+
+    def stretches(self, shard: Shard, texts: Texts) -> tuple[np.ndarray, ...]:
+        """The starts, ends and rows of the maximal stretches that repeated windows cover."""
+        own = shard.noted(self.note, FRAGMENT)
+        copy_of = self._different(texts, own)[2]
+        verdicts, window = shard.answers(self.verdicts), ranges(0, own["windows"])
+        repeats = verdicts[np.repeat(copy_of, own["windows"]), window >> 3] >> (window & 7) & 1
+        starts = np.sort((np.repeat(own["start"], own["windows"]) + window)[repeats == 1])
+        rows = texts.bounds.searchsorted(starts, "right") - 1
+        return merge_windows(starts, self.cutting.length, rows)
+
+    def _different(self, texts: Texts, fragments: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The anchors and digests of the different fragments, sorted, and which each one is."""
+        keys = self.cutting.anchors(texts, fragments)
+        digests = self.cutting.digests(texts, fragments)
+        firsts, copy_of = distinct(keys, digests)
+        return keys[firsts], digests[firsts], copy_of
+
+    def _shared_ones(self, shard: Shard, texts: Texts) -> np.ndarray:
+        own = shard.noted(self.note, FRAGMENT)
+        asked = np.unique_inverse(self.cutting.anchors(texts, own)).inverse_indices
+        return own[shard.answers(self.shared)[asked]]
+
+    def _after_census(self, shard: Shard, texts: Texts) -> np.ndarray:
+        own = shard.noted(self.note, FRAGMENT)
+        settled, asked = own[own["role"] != OPEN], own[own["role"] == OPEN]
+        keys, digests, copy_of = self._different(texts, asked)
+        verdicts = shard.answers(self.anchors)[distinct(keys)[1]][copy_of]
+        earlier = shard.answers(self.copies)[distinct(digests, keys)[1]][copy_of]
+        asked["role"] = np.where(earlier + _sum_before(copy_of, 1) < 2, SENT, SURPLUS)
+        parts = self.cutting.split(asked[verdicts == CROWDED])
+        parts["role"] = OPEN
+        return np.concatenate([settled, asked[verdicts == COMPARED], parts])
 
 
 def repeated_windows(
@@ -158,134 +186,79 @@ def repeated_windows(
     shares the rest of it and is preceded by the same bytes.
     """
     repeated = np.zeros((len(pads), cutting.reach), bool)
-    long = index.common > cutting.length - SYMBOL_BYTES
+    long = index.common > cutting.length - cutting.symbol
     strings, columns, preceding, common = (part[long | np.roll(long, -1)] for part in index)
-    for early in range(SYMBOL_BYTES):
-        window = columns * SYMBOL_BYTES - early - pads[strings]
-        real = np.flatnonzero((window >= 0) & (window < windows[strings]))
+    backwards = np.ascontiguousarray(preceding[:, ::-1])
+    order = np.argsort(backwards.view(f"V{cutting.symbol}").ravel())
+    alike, ranks = shared_bytes(backwards[order], backwards[np.roll(order, 1)]), np.argsort(order)
+    offsets, counts = columns * cutting.symbol - pads[strings], windows[strings]
+    for early in range(cutting.symbol):
+        real = np.flatnonzero((offsets >= early) & (offsets - early < counts))
         interval = np.cumsum(common < cutting.length - early)[real]
-        _, groups = distinct(interval, preceding[real] & LOW_BYTES[early])
-        twice = real[np.bincount(groups)[groups] > 1]
-        repeated[strings[twice], window[twice]] = True
+        names = interval * (len(order) + 1) + np.cumsum(alike < early)[ranks[real]]
+        by_name = np.argsort(names, kind="stable")
+        heads = run_heads(names[by_name])
+        twice = real[by_name[~(heads & np.roll(heads, -1))]]
+        repeated[strings[twice], offsets[twice] - early] = True
     return repeated
 
 
-def _anchor_runs(texts: Texts, cutting: Cutting) -> Iterator[np.ndarray]:
-    """The windows at which the anchor changes, and its place: the leftmost with the least hash."""
-    eights, previous = texts.eights(), -1
-    count, tail = len(texts.data) - cutting.length + 1, cutting.anchor - SYMBOL_BYTES
-    offsets = np.arange(BYTES_AT_ONCE + cutting.reach, dtype=np.uint32)
-    for first in range(0, count, BYTES_AT_ONCE):
-        size = min(BYTES_AT_ONCE, count - first) + cutting.reach - 1
-        loaded = eights[first : first + size + tail] ^ GOLDEN
-        hashes = (loaded[:size] * MIXERS[0] + loaded[tail:]) * MIXERS[1]
-        least, span = hashes.view("<u4")[1::2] & 0xFFFF0000 | offsets[:size], 1
-        while span < cutting.reach:
-            step = min(span, cutting.reach - span)
-            least, span = np.minimum(least[:-step], least[step:]), span + step
-        heads = np.flatnonzero(run_heads(least))
-        places = first + (least[heads] & 0xFFFF).astype(np.int64)
-        yield np.stack([first + heads, places])[:, int(places[0] == previous) :]
-        previous = places[-1]
-
-
-def _digests(texts: Texts, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    data, spans = texts.data.tobytes(), zip(starts.data, ends.data, strict=True)
-    return np.fromiter((xxh3_64_intdigest(data[a:b], seed) for a, b in spans), np.uint64)
-
-
-def _ask_census(cutting: Cutting, anchors: Topic, shard: Shard) -> list[pa.Table]:
-    own = cut_fragments(Texts.of(shard.docs["text"]), cutting)
-    repeated = np.bincount(own.occurring) > 1
-    firsts, groups = distinct(own.anchors)
-    key, digest = own.anchors[firsts], own.digests[firsts]
-    return [
-        shard.ask(COPIES, key=own.digests, check=own.anchors, repeated=repeated),
-        shard.ask(anchors, key=key, digest=digest, fragments=np.bincount(groups)),
-    ]
-
-
-class Duties(NamedTuple):
-    """What the census leaves to one shard: fragments to compare, and windows of crowded anchors."""
-
-    texts: Texts
-    own: Fragments
-    repeated: np.ndarray
-    compared: np.ndarray
-    crowded: np.ndarray
-
-    @classmethod
-    def of(cls, cutting: Cutting, anchors: Topic, shard: Shard) -> "Duties":
-        """Read the answers of the census."""
-        texts = Texts.of(shard.docs["text"])
-        own = cut_fragments(texts, cutting)
-        repeated, first_holder = shard.answers(COPIES).T
-        kinds = np.where(first_holder, shard.answers(anchors)[distinct(own.anchors)[1]], ALONE)
-        compared = np.flatnonzero(kinds == COMPARED)
-        compared = compared[np.argsort(own.anchors[compared], kind="stable")]
-        return cls(texts, own, repeated, compared, np.flatnonzero(kinds == CROWDED))
-
-    def single_windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start and the two digests of every window under a crowded anchor."""
-        starts = ranges(self.own.starts[self.crowded], self.own.windows[self.crowded])
-        return starts, *(_digests(self.texts, starts, starts + length, seed) for seed in (0, 1))
-
-
-def _ask_comparison(
-    cutting: Cutting, anchors: Topic, fragments: Topic, shard: Shard
-) -> list[pa.Table]:
-    duties = Duties.of(cutting, anchors, shard)
-    own, sent = duties.own, duties.compared
-    pads, windows = -own.leads[sent] % SYMBOL_BYTES, own.windows[sent]
-    padded = np.pad(duties.texts.data, (SYMBOL_BYTES, cutting.width))
-    data = sliding_window_view(padded, cutting.width)[own.starts[sent] + SYMBOL_BYTES - pads]
-    data *= np.arange(cutting.width) < (pads + windows + cutting.length - 1)[:, None]
-
-    _, key, check = duties.single_windows(cutting.length)
-    firsts, groups = distinct(key, check)
-    copies = np.repeat(1 + duties.repeated[duties.crowded], own.windows[duties.crowded])
-    repeated = np.bincount(groups, copies) > 1
-    return [
-        shard.ask(fragments, key=own.anchors[sent], pad=pads, windows=windows, data=data),
-        shard.ask(WINDOWS, key=key[firsts], check=check[firsts], repeated=repeated),
-    ]
-
-
-def _compare_fragments(cutting: Cutting, scratch: str, fragments: np.ndarray) -> np.ndarray:
-    """A bit for each window of each fragment. An anchor's fragments share a collection."""
-    answers = np.zeros((len(fragments), (cutting.reach + 7) // 8), np.uint8)
-    order = np.argsort(fragments["key"])
-    bounds = np.append(np.flatnonzero(run_heads(fragments["key"][order])), len(order))
-    for part in slices_by_size(np.diff(bounds) * cutting.width, COLLECTION_BYTES):
+def _take_step(searches: Sequence[Search], step: Callable, shard: Shard) -> list[pa.Table]:
+    texts = Texts.of(shard.docs["text"])
+    return [message for search in searches for message in step(search, shard, texts)]
+
+
+def _sum_before(groups: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    """For each record, the sum of the values of the earlier records in its group."""
+    order, sums = np.argsort(groups, kind="stable"), np.empty(len(groups), np.int64)
+    running = bounds_of(np.broadcast_to(values, groups.shape)[order])[:-1]
+    sums[order] = running - np.maximum.accumulate(running * run_heads(groups[order]))
+    return sums
+
+
+def _count_earlier_copies(fragments: np.ndarray) -> np.ndarray:
+    _, groups = distinct(fragments["key"], fragments["anchor"])
+    return np.minimum(_sum_before(groups, fragments["copies"]), 2)
+
+
+def _judge_anchors(crowd: int, anchors: np.ndarray) -> np.ndarray:
+    firsts, groups = distinct(anchors["key"])
+    differs = (anchors["fragments"] > 1) | (anchors["digest"] != anchors["digest"][firsts][groups])
+    sizes = np.bincount(groups, anchors["fragments"])
+    crowded = (sizes > crowd) & (np.bincount(groups, differs) > 0)
+    alone = (sizes == 1) & ~anchors["repeated"][firsts]
+    return np.select([alone, crowded], [ALONE, CROWDED], COMPARED)[groups]
+
+
+def _compare(
+    cutting: Cutting, scratch: Scratch, capacity: int, asked: np.ndarray, enclosed: np.ndarray
+) -> np.ndarray:
+    """A bit for each window of each fragment asked about. No anchor spans two collections."""
+    bits = np.zeros((len(enclosed), (cutting.reach + 7) // 8), np.uint8)
+    order = np.argsort(enclosed["key"])
+    bounds = np.append(np.flatnonzero(run_heads(enclosed["key"][order])), len(order))
+    for part in slices_by_size(np.diff(bounds), capacity):
         members = order[bounds[part.start] : bounds[part.stop]]
-        pads, windows = (fragments[name][members].astype(np.int64) for name in ("pad", "windows"))
-        matrix = fragments["data"][members].view(">u8").astype(np.uint64)
-        lengths = -((1 - pads - windows - cutting.length) // SYMBOL_BYTES)
-        index = build_suffix_array(matrix, lengths, scratch)
-        answers[members] = np.packbits(repeated_windows(index, pads, windows, cutting), axis=1)
-    return answers
-
-
-def _cut(cutting: Cutting, anchors: Topic, fragments: Topic, shard: Shard) -> pa.Table:
-    duties = Duties.of(cutting, anchors, shard)
-    texts, own = duties.texts, duties.own
-    repeats = np.zeros(len(texts.data), bool)
-    copied = duties.repeated[own.occurring]
-    repeats[ranges(own.occurrences[copied], own.windows[own.occurring[copied]])] = True
-    fragment, window = np.nonzero(np.unpackbits(shard.answers(fragments), axis=1).view(bool))
-    repeats[own.starts[duties.compared][fragment] + window] = True
-    starts, key, check = duties.single_windows(cutting.length)
-    repeats[starts[shard.answers(WINDOWS)[distinct(key, check)[1], 0]]] = True
-
-    starts = np.flatnonzero(repeats)
-    rows = np.repeat(np.arange(len(shard.docs)), np.diff(starts.searchsorted(texts.bounds)))
-    starts, ends, rows = merge_windows(starts, cutting.length, rows)
+        pads, windows = (enclosed[name][members].astype(np.int64) for name in ("pad", "windows"))
+        sizes = pads + windows + cutting.length - 1
+        index = build_suffix_array(enclosed["data"][members], sizes, cutting.symbol, scratch)
+        repeated = repeated_windows(index, pads, windows, cutting)
+        bits[members] = np.packbits(repeated, axis=1, bitorder="little")
+    firsts, groups = distinct(*(np.append(enclosed[name], asked[name]) for name, _ in IDENTITY))
+    return bits[firsts[groups[len(enclosed) :]]]
+
+
+def _cut(searches: Sequence[Search], shard: Shard) -> pa.Table:
+    texts, count = Texts.of(shard.docs["text"]), len(shard.docs)
+    found = [search.stretches(shard, texts) for search in searches]
+    (starts, ends, rows), (firsts, lasts, holders) = found[0], found[-1]
     before = texts.bounds[rows]
     spans = pa.StructArray.from_arrays([starts - before, ends - before], ["start", "end"])
     result = {
         "doc_id": shard.docs["doc_id"],
         "n_bytes": np.diff(texts.bounds),
-        "spans": to_lists(spans, bounds_of(np.bincount(rows, minlength=len(shard.docs)))),
+        "spans": to_lists(spans, bounds_of(np.bincount(rows, minlength=count))),
         "kept": texts.without(starts, ends).to_arrow(),
+        "n_repeated": np.bincount(holders, lasts - firsts, count).astype(np.int64),
     }
     return pa.table(result)

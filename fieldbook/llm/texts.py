@@ -97,15 +97,7 @@ class Texts(NamedTuple):
 
     def hashes(self, words: Words) -> np.ndarray:
         """A 64-bit hash of every whole word."""
-        eights, sizes = self.eights(), words.ends - words.starts
-        heads = eights[words.starts] & LOW_BYTES[np.minimum(sizes, 8)]
-        hashes = mix(heads + sizes.view(np.uint64) * GOLDEN)
-        longer = np.flatnonzero(sizes > 8)
-        parts = (sizes[longer] - 1) // 8
-        word, offset = np.repeat(longer, parts), 8 * ranges(1, parts)
-        rest = eights[words.starts[word] + offset] & LOW_BYTES[np.minimum(sizes[word] - offset, 8)]
-        hashes[longer] += row_sums(mix(mix(rest) + offset.view(np.uint64)), bounds_of(parts))
-        return hashes
+        return hash_stretches(self.eights(), words.starts, words.ends)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """The texts less some ascending, disjoint stretches, each of which lies in one text."""
@@ -115,6 +107,19 @@ class Texts(NamedTuple):
         return Texts(self.data[kept], self.bounds - removed)
 
 
+def hash_stretches(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some non-empty stretches of bytes, given their `Texts.eights`."""
+    sizes = ends - starts
+    heads = eights[starts] & LOW_BYTES[np.minimum(sizes, 8)]
+    hashes = mix(heads + sizes.view(np.uint64) * GOLDEN)
+    longer = np.flatnonzero(sizes > 8)
+    parts = (sizes[longer] - 1) // 8
+    stretch, offset = np.repeat(longer, parts), 8 * ranges(1, parts)
+    rest = eights[starts[stretch] + offset] & LOW_BYTES[np.minimum(sizes[stretch] - offset, 8)]
+    hashes[longer] += row_sums(mix(mix(rest) + offset.view(np.uint64)), bounds_of(parts))
+    return hashes
+
+
 def text_slices(column: pa.Array, target: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about `target` bytes each."""
     return slices_by_size(np.asarray(pc.binary_length(column).fill_null(0)) + 1, target)

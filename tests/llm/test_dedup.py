@@ -1,20 +1,27 @@
 """Every kind of deduplication gives what comparing everything with everything gives."""
 
+import os
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from fieldbook.llm import collection_bwt
+from fieldbook.formats.storage import Storage
+from fieldbook.llm import collection_bwt, suffix_dedup
 from fieldbook.llm.arrays import mix
 from fieldbook.llm.embedding_dedup import near_duplicate_vectors
 from fieldbook.llm.lsh_forest import near_duplicates
+from fieldbook.llm.parcels import Letters, Routes
 from fieldbook.llm.recompression import window_anchors
+from fieldbook.llm.shards import FAN_OUT_SETTING, Shards
 from fieldbook.llm.substring_dedup import remove_repeated_passages
 from fieldbook.llm.suffix_dedup import remove_repeated_bytes
+from fieldbook.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, text
 from tests.rows import values
 
@@ -91,43 +98,103 @@ def test_equal_windows_get_equal_anchors(window, alphabet):
     assert len(set(zip(windows, anchors, strict=True))) == len(set(windows))
 
 
-@pytest.mark.parametrize(("length", "crowd_bytes"), [(400, 1 << 23), (21, 1 << 23), (60, 600)])
-def test_every_byte_of_a_repeated_string_goes(spark, tmp_path, length, crowd_bytes):
-    ids, texts = patchwork()
-    encoded = [(each or "").encode() for each in texts]
+def under_repeats(encoded: list[bytes], length: int) -> list[np.ndarray]:
+    """For every byte of every text, whether some string of a length that occurs twice covers it."""
     windows = [[data[at : at + length] for at in range(len(data) - length + 1)] for data in encoded]
-    uses, expected = Counter(window for own in windows for window in own), []
-    for doc_id, data, own in zip(ids, encoded, windows):
-        gone = np.zeros(len(data), bool)
+    uses = Counter(window for own in windows for window in own)
+    covered = [np.zeros(len(data), bool) for data in encoded]
+    for marks, own in zip(covered, windows):
         for start in (at for at, window in enumerate(own) if uses[window] > 1):
-            gone[start : start + length] = True
+            marks[start : start + length] = True
+    return covered
+
+
+@pytest.mark.parametrize(
+    ("length", "floor", "collection_bytes"), [(400, 21, 1 << 23), (60, None, 2000), (9, 8, 1 << 23)]
+)
+def test_every_byte_of_a_repeated_string_goes(spark, tmp_path, length, floor, collection_bytes):
+    ids, texts = patchwork()
+    ids, texts = [*ids, 501, 502], [*texts, "x" + "\0" * (length - 2), "x" + "\0" * (length - 1)]
+    encoded, expected = [(each or "").encode() for each in texts], []
+    marks = under_repeats(encoded, length), under_repeats(encoded, floor or length)
+    for doc_id, data, gone, repeated in zip(ids, encoded, *marks):
         spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-        expected.append((doc_id, len(data), [*map(tuple, spans.tolist())], kept))
+        expected.append((doc_id, len(data), [*map(tuple, spans.tolist())], kept, repeated.sum()))
     docs = documents(spark, [*texts, texts[30]], [*ids, None])
-    result = remove_repeated_bytes(docs, length, str(tmp_path), 20_000, crowd_bytes)
+    scratch = os.path.relpath(tmp_path)
+    result = remove_repeated_bytes(docs, length, floor, scratch, 20_000, collection_bytes)
     assert values(result) == sorted(expected)
     assert not any(tmp_path.iterdir())
 
 
+def test_only_common_prefixes_remove_anything_even_under_a_crowded_anchor(spark, monkeypatch):
+    passage, build = text(0, 40), collection_bwt.build_suffix_array
+    texts = [f"{text(seed, 20)} {passage} {text(-seed, 20)}" for seed in range(1, 200)] * 3
+    remove = partial(remove_repeated_bytes, documents(spark, texts), 100, collection_bytes=8000)
+
+    def without_common_prefixes(data, *arguments):
+        if data.size > 2 * 8000:
+            raise MemoryError("The collection has outgrown its bound")
+        index = build(data, *arguments)
+        return index._replace(common=0 * index.common)
+
+    assert set(values(remove(), "kept")) == {b""}
+    monkeypatch.setattr(suffix_dedup, "build_suffix_array", without_common_prefixes)
+    assert set(values(remove(), "n_repeated")) == {0}
+
+
+@pytest.mark.parametrize("symbol", [1, 3, 8])
 @pytest.mark.parametrize("seed", range(5))
-def test_the_column_wise_suffix_array_is_the_sorted_one(tmp_path, monkeypatch, seed):
+def test_the_column_wise_suffix_array_is_the_sorted_one(tmp_path, monkeypatch, seed, symbol):
     monkeypatch.setattr(collection_bwt, "BLOCK_ROWS", 16)
     random = np.random.default_rng(seed)
-    matrix = random.choice(np.array([0, 1, 256, 2**63, 2**64 - 1], np.uint64), (30, 9))
-    lengths = random.integers(0, 10, 30)
-    index = collection_bwt.build_suffix_array(matrix, lengths, str(tmp_path))
+    sizes = random.integers(0, 9 * symbol + 1, 30)
+    data = random.choice(np.array([0, 1, 255], np.uint8), (30, 9 * symbol), p=[0.8, 0.1, 0.1])
+    data *= np.arange(9 * symbol) < sizes[:, None]
+    scratch = collection_bwt.Scratch(Storage("file:", "/"), f"file:{tmp_path}")
+    index = collection_bwt.build_suffix_array(data, sizes, symbol, scratch)
     suffixes = sorted(
-        (matrix[string, column:length].astype(">u8").tobytes(), string, column)
-        for string, length in enumerate(lengths)
-        for column in range(length + 1)
+        (data[string, column * symbol : size].tobytes(), string, column)
+        for string, size in enumerate(sizes)
+        for column in range(-(-size // symbol) + 1)
     )
     assert list(zip(index.strings, index.columns)) == [suffix[1:] for suffix in suffixes]
-    assert list(index.preceding) == [matrix[row, at - 1] if at else 0 for _, row, at in suffixes]
+    symbols = np.pad(data, ((0, 0), (symbol, 0))).reshape(30, 10, symbol)
+    assert np.array_equal(index.preceding, symbols[index.strings, index.columns])
     for common, (above, _, _), (below, _, _) in zip(index.common[1:], suffixes, suffixes[1:]):
         assert common == max(n for n in range(len(above) + 1) if above[:n] == below[:n])
 
 
+@pytest.mark.parametrize("nodes", [1, 7, 64, 300])
+def test_parcels_grow_with_the_nodes_and_not_with_their_square(nodes):
+    routes, everyone = Routes.between(nodes, fan_out=8), np.arange(nodes)
+    held = [
+        Letters(
+            np.full(nodes, source),
+            everyone,
+            Texts.of(pa.array([f"{source} to {target}" for target in everyone])),
+        )
+        for source in everyone
+    ]
+    for hop in range(1, routes.hops + 1):
+        parcels = pa.concat_tables(routes.post("topic", letters, hop) for letters in held)
+        stops = parcels["node"].to_numpy()
+        held = [Letters.unpack(parcels.filter(stops == node), "topic") for node in np.unique(stops)]
+        assert len(parcels) <= 8 * nodes and max(len(each.sources) for each in held) <= 1.2 * nodes
+    for target, letters in enumerate(held):
+        received = letters.contents.to_arrow(pa.string()).to_pylist()
+        assert received == [f"{source} to {target}" for source in everyone]
+
+
+def test_more_hops_change_no_result(spark, configure):
+    docs = documents(spark, *patchwork()[::-1])
+    direct = values(remove_repeated_passages(docs, 13, shard_bytes=20_000))
+    configure({FAN_OUT_SETTING: "3"})
+    assert Shards(docs, shard_bytes=20_000).routes.hops == 3
+    assert values(remove_repeated_passages(docs, 13, shard_bytes=20_000)) == direct
+
+
 def test_vector_links_are_those_of_all_pairs(spark):
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, 16))[[0] * 150 + [*range(40)] * 3]
