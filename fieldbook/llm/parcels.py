@@ -17,6 +17,7 @@ from fieldbook.llm.arrays import bounds_of, run_heads
 from fieldbook.llm.texts import Texts
 
 FAN_OUT = 512
+MIN_COMPRESSED_BYTES = 1024
 PARCELS = "topic string, node long, envelopes binary, contents binary"
 ENVELOPE = np.dtype([("source", "<u4"), ("target", "<u4"), ("size", "<u4")])
 
@@ -32,8 +33,12 @@ class Letters(NamedTuple):
     def unpack(cls, parcels: pa.Table, topic: str) -> "Letters":
         """The letters on one topic in some parcels, in order of their source."""
         own = parcels.filter(pc.equal(parcels["topic"], topic))
-        envelopes = Texts.of(own["envelopes"]).data.view(ENVELOPE)
-        contents = Texts(Texts.of(own["contents"]).data, bounds_of(envelopes["size"]))
+        envelopes, cuts = Texts.of(own["envelopes"])
+        envelopes = envelopes.view(ENVELOPE)
+        bounds = bounds_of(envelopes["size"])
+        sizes = np.diff(bounds[cuts // ENVELOPE.itemsize]).tolist()
+        data = b"".join(map(_expanded, own["contents"].to_pylist(), sizes))
+        contents = Texts(np.frombuffer(data, np.uint8), bounds)
         return cls(envelopes["source"], envelopes["target"], contents).by(envelopes["source"])
 
     def by(self, keys: np.ndarray) -> "Letters":
@@ -52,7 +57,7 @@ class Letters(NamedTuple):
             "topic": pa.repeat(topic, len(cuts) - 1),
             "node": nodes[cuts[:-1]],
             "envelopes": Texts(envelopes.view(np.uint8), cuts * ENVELOPE.itemsize).to_arrow(),
-            "contents": Texts(data, bounds[cuts]).to_arrow(),
+            "contents": pa.array(map(_shrunk, np.split(data, bounds[cuts])[1:-1]), pa.binary()),
         }
         return pa.table(parcels)
 
@@ -90,3 +95,15 @@ class Routes(NamedTuple):
         for hop in range(2, self.hops + 1):
             parcels = forward(parcels, hop)
         return parcels
+
+
+def _shrunk(data: np.ndarray) -> bytes:
+    """Compressed where that saves anything. Spark's own codec gains little on pieces of prose."""
+    raw = data.tobytes()
+    if len(raw) < MIN_COMPRESSED_BYTES:
+        return raw
+    return min(raw, pa.compress(raw, "zstd", asbytes=True), key=len)
+
+
+def _expanded(data: bytes, size: int) -> bytes:
+    return data if len(data) == size else pa.decompress(data, size, "zstd", asbytes=True)

@@ -83,12 +83,14 @@ class Shard(NamedTuple):
         return self._received(topic.name, topic.answer)
 
     def note(self, name: str, records: np.ndarray) -> pa.Table:
-        """A parcel that comes back unchanged with the answers."""
-        return self._post(NOTE + name, np.array([self.number]), records, np.array([0]))
+        """A parcel that comes back with the answers. Like bytes are put together, to compress."""
+        planes = records.view(np.uint8).reshape(-1, records.itemsize).T.ravel()
+        return self._post(NOTE + name, np.array([self.number]), planes, np.array([0]))
 
     def noted(self, name: str, kind: np.dtype) -> np.ndarray:
         """The records that this shard noted when it last asked."""
-        return self._received(NOTE + name, kind)
+        planes = self._received(NOTE + name, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        return planes.T.ravel().view(kind)
 
     def _post(
         self, topic: str, targets: np.ndarray, records: np.ndarray, firsts: np.ndarray
