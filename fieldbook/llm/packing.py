@@ -1,17 +1,18 @@
 """Packing documents into training windows that each hold a set mixture of sources.
 
-Every source is a queue of tokens: its documents in a shuffled order. Deficit round-robin serves the
-queues. In every round a queue's deficit grows by its share of a packet, and once it reaches a whole
-packet the queue sends one. What is sent fills window after window without padding, and deficits
-carry over from each to the next.
-
-The state after any number of rounds has a closed form. A task therefore takes up the deficits just
-where the windows before its own left them, and the result does not depend on the partitioning.
+Every source is a queue of tokens: its documents in a shuffled order. Deficit `round_robin` serves
+the queues. What is sent fills window after window without padding, and deficits carry over from
+each to the next. A task takes them up just where the windows before its own left them, so the
+result does not depend on the partitioning.
+
+A source with less than one token per window cannot be in each. Such sources form one queue, in
+which an inner round-robin takes turns between them by whole documents. So every source keeps its
+share, while the window's length bounds the number of queues.
 """
 
+import json
 from collections.abc import Iterator, Mapping
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.llm.arrays import bounds_of, run_heads
+from fieldbook.llm.round_robin import RoundRobin
 from fieldbook.llm.texts import Texts
 from fieldbook.llm.tokenization import ID, SharedTokenizer, pack_ids
 from fieldbook.sources.workspace import materialize
@@ -27,67 +29,18 @@ PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, "
     "offset long, ids binary"
 )
-MAX_QUEUES = 256
-SHARE_BITS = 20
+RARE_SOURCES = 0
 SEGMENT_TOKENS = 1 << 21
 SHORT_ID = np.dtype("<u2")
 
 
-class RoundRobin(NamedTuple):
-    """Queues of `totals` tokens that earn `quanta` / 2**SHARE_BITS packets in every round."""
-
-    totals: np.ndarray
-    quanta: np.ndarray
-    packet: int
-
-    @classmethod
-    def of(cls, totals: np.ndarray, weights: np.ndarray, packet: int) -> "RoundRobin":
-        """The schedule in which the heaviest queue sends a packet in every round."""
-        quanta = np.rint(weights / weights.max() * (1 << SHARE_BITS)).astype(np.int64)
-        return cls(totals, np.maximum(quanta, 1), packet)
-
-    def round_of(self, tokens: np.ndarray, quanta: np.ndarray) -> np.ndarray:
-        """The round, counted from 0, in which a queue sends the token at some position."""
-        return (((tokens // self.packet + 1) << SHARE_BITS) - 1) // quanta
-
-    def after_rounds(self, rounds: np.ndarray) -> np.ndarray:
-        """For each number of rounds, how many tokens every queue has sent."""
-        useful = np.minimum(rounds[:, None], self.round_of(self.totals, self.quanta) + 1)
-        return np.minimum((useful * self.quanta >> SHARE_BITS) * self.packet, self.totals)
-
-    def after_tokens(self, sent: np.ndarray) -> np.ndarray:
-        """For each number of tokens sent in all, how many every queue has sent."""
-        rounds = np.zeros(len(sent), np.int64)
-        for bit in range(int(self.round_of(self.totals, self.quanta).max()).bit_length(), -1, -1):
-            rounds += (self.after_rounds(rounds + (1 << bit)).sum(axis=1) <= sent) * (1 << bit)
-        done = self.after_rounds(rounds)
-        turns = self.after_rounds(rounds + 1) - done
-        left = (sent - done.sum(axis=1))[:, None] - (turns.cumsum(axis=1) - turns)
-        return done + np.clip(left, 0, turns)
-
-    def position(self, queue: int, tokens: np.ndarray) -> np.ndarray:
-        """How many tokens are sent in all before each of some tokens of one queue."""
-        rounds = self.round_of(tokens, self.quanta[queue])
-        earlier = self.after_rounds(rounds + 1)[:, :queue]
-        return earlier.sum(axis=1) + tokens + self.after_rounds(rounds)[:, queue + 1 :].sum(axis=1)
-
-    def windows_of(self, queue: int, start: int, end: int, length: int) -> np.ndarray:
-        """Ascending windows that include all those with tokens [start, end) of a queue."""
-        first, last = self.position(queue, np.array([start, end - 1])) // length
-        if last - first < end - start:
-            return np.arange(first, last + 1)
-        packets = np.arange(start // self.packet, (end - 1) // self.packet + 1) * self.packet
-        edges = np.clip(np.append(packets, packets + self.packet - 1), start, end - 1)
-        return np.unique(self.position(queue, edges) // length)
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
     end_id: int,
     length: int = 2048,
     mixture: Mapping[str, float] | None = None,
-    packet: int = 32,
+    packet: int = 1,
     segment_tokens: int = SEGMENT_TOKENS,
 ) -> DataFrame:
     """Cut every whole document, with `end_id` after it, into pieces of windows of `length` tokens.
@@ -95,12 +48,12 @@ def pack_documents(
     Returns `PIECES`: where a piece lies in its document and in its window, and its `ids` as
     little-endian unsigned 32-bit integers. Every token is in one piece, and every window but the
     last is full. `mixture` gives sources a target share; the others keep their share of the corpus.
-    A source's tokens in a window are within about a `packet` of its target until it runs out, when
-    the others fill its place. The `MAX_QUEUES` largest sources, named ones first, get a queue each.
+    A source's tokens in a window are within about two `packet`s of its target until it runs out,
+    when the others fill its place. A larger packet thus trades an exact mixture for longer pieces:
+    with one of `length`, whole windows come from one source and the debt is paid in later ones.
 
-    Null and all further sources share one queue. A null or empty text is just the end id. Rows with
-    a null or repeated id are packed like others, other columns are ignored, and no documents give
-    no pieces.
+    Null is a source like any other. A null or empty text is just the end id. Rows with a null or
+    repeated id are packed like others, other columns are ignored, and no documents give no pieces.
     """
     mixture, packet = dict(mixture or {}), min(packet, length)
     if packet < 1 or any(share <= 0 for share in mixture.values()):
@@ -112,11 +65,15 @@ def pack_documents(
             partial(_tokenize, shared, end_id), "doc_id long, source string, size long, ids binary"
         )
     )
-    queue, schedule = _plan_queues(tokens, mixture, packet)
-    # Segments are ranges of the hash by which every queue is ordered.
-    bits = int(schedule.totals.sum() // segment_tokens).bit_length()
+    queue, totals, weights = _plan_queues(tokens, mixture, length)
+    schedule = RoundRobin.of(totals, weights, packet)
+    # Segments are ranges of the 64-bit `turn` by which every queue is ordered.
+    segment = F.shiftright("turn", 64 - max(int(totals.sum() // segment_tokens).bit_length(), 1))
     queued = tokens.withColumns({"queue": queue, "turn": F.xxhash64("doc_id", "size")})
-    queued = queued.withColumn("segment", F.shiftright("turn", 64 - max(bits, 1)))
+    if totals[RARE_SOURCES]:
+        rare = F.col("queue") == RARE_SOURCES
+        queued = queued.where(~rare).unionByName(_take_turns(queued.where(rare), segment))
+    queued = queued.withColumn("segment", segment)
     size, earlier = F.sum("size"), Window.partitionBy("queue").orderBy("segment")
     heads = queued.groupBy("segment", "queue").agg((F.sum(size).over(earlier) - size).alias("head"))
     heads = heads.toDF("part", "queue", "head").groupBy("part")
@@ -160,25 +117,39 @@ def _tokenize(
 
 
 def _plan_queues(
-    tokens: DataFrame, mixture: dict[str, float], packet: int
-) -> tuple[Column, RoundRobin]:
-    """The queue of a row, where 0 is the shared one, and the schedule of all queues."""
-    source = F.col("source")
-    rows = (
-        tokens.rollup("source")
-        .agg(F.sum("size").alias("size"), F.grouping("source").alias("is_total"))
-        .where(source.isNotNull() | (F.col("is_total") == 1))
-        .orderBy(F.desc("is_total"), source.isin(*mixture).desc(), F.desc("size"), "source")
-        .limit(MAX_QUEUES + 1)
-        .collect()
+    tokens: DataFrame, mixture: dict[str, float], length: int
+) -> tuple[Column, np.ndarray, np.ndarray]:
+    """The queue of a row, and the tokens and weight of every queue."""
+    source, size = F.col("source"), F.col("size")
+    total = tokens.agg(F.sum(size)).first()[0] or 0
+    sizes = tokens.groupBy(source).agg(F.sum(size).alias("size"))
+    own = sizes.where(source.isin(*mixture) | (size * length >= total)).orderBy(source).collect()
+    totals = np.array([total - sum(row.size for row in own), *(row.size for row in own)])
+    shares = np.maximum(totals, 1) / max(total, 1)
+    weights = [shares[0], *map(mixture.get, (row.source for row in own), shares[1:])]
+    # Wrapped in arrays, a null name can be looked up too.
+    names = F.from_json(F.lit(json.dumps([[row.source] for row in own])), "array<array<string>>")
+    return F.array_position(names, F.array(source)), totals, np.array(weights)
+
+
+def _take_turns(docs: DataFrame, segment: Column) -> DataFrame:
+    """Give each document the `turn` in which its source has earned it.
+
+    Sources earn in proportion to their size, so that is how far through its source the document
+    lies. Each source starts with a deficit of its own, so that they do not all send at once.
+    """
+    keys, size = ["origin", "segment"], F.sum("size")
+    banded = docs.withColumns({"origin": F.xxhash64("source"), "segment": segment})
+    source = Window.partitionBy("origin")
+    heads = banded.groupBy(keys).agg(
+        (F.sum(size).over(source.orderBy("segment")) - size).alias("head"),
+        F.sum(size).over(source).alias("total"),
     )
-    sizes = dict(sorted((row.source, row.size) for row in rows[1:]))
-    total = rows[0].size if rows else 1
-    totals = np.array([total - sum(sizes.values()), *sizes.values()])
-    weights = [totals[0] / total, *(mixture.get(name, sizes[name] / total) for name in sizes)]
-    names = F.array(*map(F.lit, sizes)).cast("array<string>")
-    queue = F.coalesce(F.array_position(names, source), F.lit(0))
-    return queue, RoundRobin.of(totals, np.array(weights), packet)
+    in_order = Window.partitionBy(*keys).orderBy("turn", "doc_id", "ids")
+    through = F.col("head") + size.over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    due = (through - F.col("size") * (F.col("origin") / 2.0**64 + 0.5)) / F.col("total")
+    turn = ((due - 0.5) * (2.0**64 - 2.0**12)).cast("long")
+    return banded.join(heads, keys).withColumn("turn", turn).select(*docs.columns)
 
 
 def _cut_segment(docs: pa.Table, heads: pa.Table, schedule: RoundRobin, length: int) -> pa.Table:
@@ -188,18 +159,9 @@ def _cut_segment(docs: pa.Table, heads: pa.Table, schedule: RoundRobin, length:
     bounds, firsts = bounds_of(sizes), np.flatnonzero(run_heads(queues))
     local = bounds[np.append(firsts, len(docs))]
     starts = heads.sort_by("queue")["head"].to_numpy()
-    stretches = list(zip(queues[firsts], starts, starts + np.diff(local), strict=True))
-    windows = np.unique(np.concatenate([schedule.windows_of(*x, length) for x in stretches]))
-    before, after = (schedule.after_tokens((windows + step) * length) for step in (0, 1))
-    offsets = (after - before).cumsum(axis=1) - (after - before)
-
-    # A turn is what one queue puts into one window: its first token here, its window and offset.
-    turns = []
-    for (queue, start, end), origin in zip(stretches, local[:-1], strict=True):
-        first = np.maximum(before[:, queue], start)
-        turn = [origin + first - start, windows, offsets[:, queue] + first - before[:, queue]]
-        turns.append(np.stack(turn)[:, first < np.minimum(after[:, queue], end)])
-    opens, window, offset = np.concatenate(turns, axis=1)
+    turns = schedule.turns(queues[firsts], starts, starts + np.diff(local), length)
+    stretch, first, window, offset = turns
+    opens = local[stretch] + first - starts[stretch]
     cuts = np.union1d(opens, bounds)
     row, turn = (edges.searchsorted(cuts[:-1], "right") - 1 for edges in (bounds, opens))
     data = Texts.of(docs["ids"]).data
