@@ -26,6 +26,7 @@ from fieldbook.llm.tokenization import pack_ids
 
 ENCODE_BYTES = 3 << 20
 INDEX_BYTES = 1 << 17
+FIRST_LANE = 128
 DECODE_IDS = 1 << 20
 
 
@@ -153,33 +154,51 @@ def _edges(model: PieceModel, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pieces, np.append(starts, bare), np.append(starts + sizes, bare + 1)
 
 
+def _relax(
+    model: PieceModel, size: int, pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place: the last piece of its best path, where that starts, and whether it is a cut.
+
+    No edge spans a cut, so the parts between cuts are relaxed side by side. Under a merge-based
+    model so are the lanes of a long part, each from what the lane before it held after the last
+    sweep. Once a sweep changes nothing, every place agrees with all before it. Lanes grow with each
+    sweep, so that text in which one character decides all later pieces is no worse than sequential.
+    """
+    spanning = np.bincount(starts + 1, minlength=size) - np.bincount(ends, minlength=size)
+    cuts = np.cumsum(spanning) == 0
+    depths = ends - np.maximum.accumulate(np.arange(size) * cuts)[starts] - 1
+    last, origin, best = np.full(size, model.unknown), np.full(size, -1), np.zeros(size, np.float32)
+    lane = FIRST_LANE if model.merge_based else size
+    while True:
+        steps, before = (depths % lane).astype(np.min_scalar_type(lane)), last.copy()
+        order = np.argsort(steps, kind="stable")
+        for first, beyond in pairwise(bounds_of(np.bincount(steps))):
+            piece, start, end = (column[order[first:beyond]] for column in (pieces, starts, ends))
+            if model.merge_based:
+                previous = np.where(cuts[start], model.unknown, last[start])
+                pairs, which = np.unique(previous * len(model.scores) + piece, return_inverse=True)
+                wins = model.may_follow(*np.divmod(pairs, len(model.scores)))[which]
+            else:
+                total = best[start] * ~cuts[start] + model.scores[piece]
+                ranked = np.lexsort([start, -total, end])
+                wins = ranked[run_heads(end[ranked])]
+                best[end[wins]] = total[wins]
+            last[end[wins]], origin[end[wins]] = piece[wins], start[wins]
+        if depths.max(initial=0) < lane or np.array_equal(last, before):
+            return last, origin, cuts
+        lane *= 2
+
+
 def _segment(model: PieceModel, words: pa.Array) -> pa.Array:
     strings = [word.decode(errors="replace") for word in np.asarray(words)]
     joined, lengths = "\n".join([*strings, ""]), np.fromiter(map(len, strings), np.int64)
     chars, bounds = np.frombuffer(joined.encode("utf-32-le"), "<i4").copy(), bounds_of(lengths + 1)
     chars[bounds[1:] - 1] = -1
-    pieces, starts, ends = _edges(model, chars)
-    position = ranges(0, lengths + 1).astype(np.min_scalar_type(lengths.max()))[ends]
-    order = np.argsort(position, kind="stable")
-
-    # For the best path to each place: its last piece, where that starts, and the path's score.
-    last, origin = np.full(len(chars), model.unknown), np.full(len(chars), -1)
-    best = np.zeros(len(chars), np.float32)
-    for first, beyond in pairwise(bounds_of(np.bincount(position))):
-        piece, start, end = (column[order[first:beyond]] for column in (pieces, starts, ends))
-        if model.merge_based:
-            pairs, which = np.unique(last[start] * len(model.scores) + piece, return_inverse=True)
-            wins = model.may_follow(*np.divmod(pairs, len(model.scores)))[which]
-        else:
-            total = best[start] + model.scores[piece]
-            ranked = np.lexsort([start, -total, end])
-            wins = ranked[run_heads(end[ranked])]
-            best[end[wins]] = total[wins]
-        last[end[wins]], origin[end[wins]] = piece[wins], start[wins]
-
-    on_path, places = np.zeros(len(chars), bool), bounds[1:] - 1
-    while len(places := places[origin[places] >= 0]):
+    last, origin, cuts = _relax(model, len(chars), *_edges(model, chars))
+    on_path, places = np.zeros(len(chars), bool), np.flatnonzero(cuts & (origin >= 0))
+    while len(places):
         on_path[places], places = True, origin[places]
+        places = places[~cuts[places]]
     ends = np.flatnonzero(on_path)
     offsets = bounds_of(1 + np.searchsorted([0x80, 0x800, 0x10000], chars, side="right"))
     unknown = last[ends] == model.unknown

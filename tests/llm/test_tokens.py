@@ -1,19 +1,24 @@
 """Token ids equal those of the tokenizers' own libraries, and survive coding and packing."""
 
+import time
+import zlib
+from fractions import Fraction
 from itertools import accumulate
 from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from fieldbook.llm import range_coder, token_files
-from fieldbook.llm.packing import SHARE_BITS, RoundRobin, assemble_sequences, pack_documents
+from fieldbook.llm import queries, range_coder, token_files
+from fieldbook.llm.packing import assemble_sequences, pack_documents
 from fieldbook.llm.piece_model import load_piece_model
 from fieldbook.llm.queries import tokenizer_file
+from fieldbook.llm.round_robin import RoundRobin
 from fieldbook.llm.sentence_pieces import SentencePieces, encode_words
 from fieldbook.llm.tokenization import Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, text
@@ -121,22 +126,48 @@ def test_sentence_pieces_are_those_of_the_library(spark):
     assert values(odd.select(pieces.decode("ids").alias("text"))) == ["", "the ⁇ � ⁇ "]
 
 
-def test_the_closed_form_is_deficit_round_robin():
-    schedule = RoundRobin.of(np.array([0, 701, 90, 333, 9]), np.array([0, 3, 5, 1, 0.01]), 4)
-    sent, deficits, tape = [0] * 5, [0] * 5, []
-    while sent != schedule.totals.tolist():
-        for queue, total in enumerate(schedule.totals):
-            deficits[queue] += schedule.quanta[queue]
-            packets, deficits[queue] = divmod(deficits[queue], 2**SHARE_BITS)
-            size = min(packets * 4, total - sent[queue])
-            sent[queue] += size
-            tape += [queue] * size
-    states = np.cumsum(np.eye(5, dtype=int)[tape], axis=0)
-    assert np.array_equal(schedule.after_tokens(np.arange(1, len(tape) + 1)), states)
-    for queue, total in enumerate(schedule.totals[1:], 1):
-        places = np.flatnonzero(np.array(tape) == queue)
-        assert np.array_equal(schedule.position(queue, np.arange(total)), places)
-        assert set(places // 10) <= set(schedule.windows_of(queue, 0, total, 10))
+def sent_one_by_one(queues: list[int], totals: list[int], packet: int) -> list[int]:
+    """The queue of every token when two halves keep a deficit and send packet after packet."""
+    if len(queues) == 1:
+        return queues * totals[queues[0]]
+    middle = len(queues) // 2
+    halves = [sent_one_by_one(half, totals, packet) for half in (queues[:middle], queues[middle:])]
+    lighter, heavier = sorted(halves, key=len)
+    share, deficit, tape = Fraction(len(lighter), len(lighter + heavier) or 1), 0, []
+    while lighter and heavier:
+        deficit += share
+        sender = lighter if 2 * deficit > 1 else heavier
+        deficit -= sender is lighter
+        tape += sender[:packet]
+        del sender[:packet]
+    return tape + lighter + heavier
+
+
+@pytest.mark.parametrize("packet", [1, 4])
+def test_the_closed_form_is_deficit_round_robin(packet):
+    totals = np.array([0, 700, 90, 333, 8, 0, 21, 0])
+    schedule = RoundRobin.of(totals, np.maximum(totals, 1) / totals.sum(), packet)
+    tape = np.array(sent_one_by_one([*range(8)], totals.tolist(), packet))
+    moments, by_window = np.arange(1, len(tape) + 1), np.lexsort([tape, np.arange(len(tape)) // 10])
+    for queue, total in enumerate(totals):
+        sent, before = schedule.state(np.full(len(tape), queue), moments)
+        assert np.array_equal([sent, before], np.cumsum([tape == queue, tape < queue], axis=1))
+        _, firsts, windows, offsets = schedule.turns(*np.array([[queue], [0], [total]]), 10)
+        places = np.flatnonzero(tape[by_window] == queue)
+        assert np.array_equal(windows, np.unique(places // 10))
+        assert np.array_equal(10 * windows + offsets, places[firsts])
+
+
+def test_hundreds_of_queues_keep_their_shares_at_any_size_until_they_run_out():
+    random = np.random.default_rng(0)
+    totals, weights = random.integers(10**10, 10**11, 300), random.uniform(1, 3, 300)
+    schedule, queues = RoundRobin.of(totals, weights, 1), np.arange(300)
+    for start in random.integers(totals.sum(), size=50):
+        before, after = (schedule.state(queues, np.full(300, start + n))[0] for n in (0, 2048))
+        active = weights * (before < totals)
+        assert (after - before).sum() == 2048
+        assert np.abs(after - before - 2048 * active / active.sum()).max() < 2.5
+    assert np.array_equal(schedule.state(queues, np.full(300, totals.sum() + 5))[0], totals)
 
 
 def test_windows_are_full_hold_the_mixture_and_lose_no_token(spark):
@@ -168,3 +199,71 @@ def test_any_number_of_sources_and_odd_ids_can_be_packed(spark):
     expected = [(0, offset, 2) for offset in range(0, 600, 2)]
     assert values(pieces, "sequence_id", "offset", "length") == expected
     assert pack_documents(docs.limit(0), tokenizer_file(WORD_LEVEL), 1).collect() == []
+
+
+def test_every_window_holds_each_of_300_named_sources(spark):
+    sources = [f"source {number}" for number in range(300)]
+    mixture = {name: 1 + number % 2 for number, name in enumerate(sources)}
+    docs = documents(spark, ["word " * 50 * mixture[name] for name in sources], source=sources)
+    pieces = pack_documents(docs, tokenizer_file(WORD_LEVEL), 1, mixture=mixture).toPandas()
+    held = pieces.pivot_table("length", "sequence_id", "source", "sum", 0)[sources].head(10)
+    assert np.abs(held.to_numpy() - 2048 / 450 * np.array([*mixture.values()])).max() < 2.5
+
+
+def test_rare_sources_take_even_turns_and_large_packets_keep_documents_whole(spark):
+    docs = documents(spark, ["a b c"] * 2000, source=[str(number % 100) for number in range(2000)])
+    table = pack_documents(docs, tokenizer_file(WORD_LEVEL), 1, length=16).toPandas()
+    turns = (table["sequence_id"] // 25).groupby(table["source"]).agg(sorted)
+    assert turns.tolist() == [[*range(20)]] * 100
+
+    long = documents(spark, [text(seed, 3000) for seed in range(8)], source=[*"abcdabcd"])
+    pieces = pack_documents(long, tokenizer_file(WORD_LEVEL), 1, length=512, packet=512)
+    assert np.median(values(pieces, "length")) == 512
+
+
+def test_long_texts_without_spaces_take_seconds():
+    path, random = tokenizer_file(PIECES), Random(0)
+    library, model = SentencePieceProcessor(path), load_piece_model(path)
+    texts = ["".join(prose(0, 100_000)), "".join(random.choices("梦的一是不了人+/Aa9", k=200_000))]
+    texts += ["a" * 2001, "abc" * 700, "=" * 999 + "x" + "-" * 777]
+    start = time.process_time()
+    encoded = encode_words(model, pa.array([f" {each}".encode() for each in texts]))
+    assert time.process_time() - start < 20
+    assert [unpacked(ids) for ids in encoded.to_pylist()] == library.encode(texts)
+
+
+@pytest.fixture(scope="module")
+def stored(small) -> dict[int, str | None]:
+    table = pq.read_table(f"{small}/documents.parquet").sort_by("doc_id")
+    return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_the_token_file_query_gives_every_place_and_checksum(spark, small, stored):
+    tokens = library_ids(BYTE_LEVEL, stored.values(), 2)
+    sizes = [*map(len, tokens)]
+    expected = zip(stored, accumulate(sizes, initial=0), sizes, map(checksum, tokens))
+    assert values(queries.token_files(spark, small)) == list(expected)
+
+
+def test_the_piece_query_gives_the_library_ids(spark, small, stored):
+    library = SentencePieceProcessor(tokenizer_file(PIECES))
+    tokens = library.encode([each or "" for each in stored.values()])
+    expected = [(doc_id, len(ids), ids, True) for doc_id, ids in zip(stored, tokens)]
+    assert values(queries.sentence_pieces(spark, small)) == expected
+
+
+def test_the_packing_query_covers_every_id_and_place_once(spark, small, stored):
+    tokens = dict(zip(stored, library_ids(WORD_LEVEL, stored.values(), 1)))
+    covered, places = [], []
+    for piece in queries.mixture_packing(spark, small).collect():
+        ids, first = tokens[piece.doc_id], 2048 * piece.sequence_id + piece.offset
+        assert piece.ids_crc32 == checksum(ids[piece.start : piece.start + piece.length])
+        assert piece.doc_tokens == len(ids) and piece.offset + piece.length <= 2048
+        covered += [(piece.doc_id, piece.start + step) for step in range(piece.length)]
+        places += range(first, first + piece.length)
+    assert sorted(covered) == [(doc, at) for doc, ids in tokens.items() for at in range(len(ids))]
+    assert sorted(places) == [*range(len(places))]
