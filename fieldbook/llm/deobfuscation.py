@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.llm.arrays import bounds_of, owners, ranges, row_sums, run_heads
+from fieldbook.llm.arrays import bounds_of, merge_windows, owners, ranges, row_sums, run_heads
 from fieldbook.llm.texts import ChunkCache, Texts, small_batches, text_slices
 
 # The model's symbols: 0 for anything between words, a to z, and five groups of all other letters.
@@ -30,8 +30,6 @@ LOOK_ALIKES = {
 SEPARATORS = " *-./_~"
 SYMBOL_COST, LOOK_ALIKE_COST, REPEAT_COST, SEPARATOR_COST = 300, 400, 400, 250
 MIN_SPACED_LETTERS = 3
-MAX_SLOTS = 256
-COST_BITS = 24
 
 
 class Lattice(NamedTuple):
@@ -131,9 +129,9 @@ def viterbi(
             state[writing] = gram % CONTEXTS * (symbol > 0)
         ended = sizes[stretch] == len(history) + 1
         merged = stretch * CONTEXTS + state * ~ended
-        order = np.argsort(merged << COST_BITS | cost, kind="stable")
+        order = np.lexsort([cost, merged])
         best = order[run_heads(merged[order])]
-        history.append((slots[source[best]], edge[best], survivor[source[best]], ended[best]))
+        history.append(np.stack([slots[source], edge, survivor[source], ended])[:, best])
         survivor = np.flatnonzero(~ended[best])
         stretch, state, cost = (column[best[survivor]] for column in (stretch, state, cost))
     chosen, paths = lattice.bounds[:-1].copy(), np.zeros(0, np.int64)
@@ -149,9 +147,10 @@ def _restore_chunks(model: np.ndarray, chunks: pa.Array) -> pa.Array:
 
 
 def _decode(model: np.ndarray, chunks: pa.Array) -> pa.Array:
-    """Decode between the slots that certainly end a word, since no context reaches past those.
+    """Decode the stretches around slots with several readings, each whole and all side by side.
 
-    A stretch without any letter, such as a number, stays. One of over `MAX_SLOTS` is done in parts.
+    No context reaches past the certain end of a word, or past as many slots with one reading as a
+    context has symbols, so such stretches are independent. A word without any letter stays.
     """
     points, bounds = _code_points(chunks)
     heads = run_heads(points)
@@ -161,12 +160,11 @@ def _decode(model: np.ndarray, chunks: pa.Array) -> pa.Array:
     lattice, letter = build_lattice(chars, np.diff(runs)), symbols_of(chars) > 0
     open_slot = np.diff(lattice.bounds) > 1
     words = np.append(0, np.flatnonzero(~letter & ~open_slot) + 1)
-    doubtful = (row_sums(letter, words) > 0) & (row_sums(open_slot, words) > 0)
-    starts, ends = words[:-1][doubtful], words[1:][doubtful]
-    parts = -((starts - ends) // MAX_SLOTS)
-    starts = np.repeat(starts, parts) + MAX_SLOTS * ranges(0, parts)
-    sizes = np.minimum(np.repeat(ends, parts) - starts, MAX_SLOTS)
-    chosen = viterbi(lattice, starts, sizes, model)
+    word = owners(words)
+    doubts = np.flatnonzero(open_slot & (row_sums(letter, words) > 0)[word])
+    starts, ends, word = merge_windows(doubts, ORDER - 1, word[doubts])
+    starts = np.maximum(starts - (ORDER - 1), words[word])
+    chosen = viterbi(lattice, starts, np.minimum(ends + 1, words[word + 1]) - starts, model)
 
     chars, times = lattice.chars[chosen], lattice.times[chosen]
     slot_bounds = runs.searchsorted(bounds)

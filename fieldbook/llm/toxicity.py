@@ -22,12 +22,10 @@ from fieldbook.llm.learning import Adam, prior_log_odds, sigmoid
 from fieldbook.llm.texts import LETTERS_ONLY, LOW_BYTES, Texts, small_batches, text_slices
 from fieldbook.sources.workspace import materialize
 
-STEM_BYTES = (4, 5, 6, 7, 8)
-MAX_CUES = 4096
-MAX_USES = 4
+STEM_BYTES = (3, 4, 5, 6)
 SHORT_TEXT_BYTES = 500
 MIN_TOXIC_DOCUMENTS, MIN_PRECISION, MIN_EVIDENCE = 2, 0.3, 8.0
-STEPS, LEARNING_RATE, RIDGE = 400, 0.1, 0.05
+STEPS, LEARNING_RATE, RIDGE = 400, 0.1, 0.25
 FILTER_BITS = 20
 RESTORE_BYTES = 4 << 20
 
@@ -110,14 +108,19 @@ def find_cues(column: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarra
     hit = cues.take(places, mode="clip") == hashes[near]
     rows, places = rows[near[hit]], places[hit]
     firsts, groups = distinct(rows, places)
-    rows, places, uses = rows[firsts], places[firsts], np.minimum(np.bincount(groups), MAX_USES)
+    rows, places, uses = rows[firsts], places[firsts], _damped(np.bincount(groups))
     density = uses / np.sqrt(1 + np.asarray(pc.binary_length(column))[rows] / SHORT_TEXT_BYTES)
     return np.tile(rows, 2), np.append(places, places + len(cues)), np.append(uses**0.5, density)
 
 
+def _damped(uses: np.ndarray) -> np.ndarray:
+    """Each further use counts for less. Whole 256ths add up exactly in any order."""
+    return np.rint(256 * (1 + np.log(uses))) / 256
+
+
 def _candidate_cues(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every lower-cased word and of its beginnings."""
-    texts = Texts.of(pc.utf8_lower(column))
+    texts = Texts.of(pc.utf8_lower(column)).with_ascii_symbols()
     words = texts.words(LETTERS_ONLY)
     text, heads = owners(words.bounds), texts.eights()[words.starts]
     rows, hashes = [text], [texts.hashes(words)]
@@ -134,26 +137,25 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cues, places = np.unique(hashes.view(np.int64), return_inverse=True)
         pairs, uses = np.unique(places * len(batch) + rows, return_counts=True)
         places, rows = np.divmod(pairs, len(batch))
-        toxic, uses = np.asarray(batch["label"])[rows], np.minimum(uses, MAX_USES)
-        sums = [np.bincount(places, x).astype(np.int64) for x in (toxic, toxic * uses, uses)]
+        toxic, uses = np.asarray(batch["label"])[rows], _damped(uses)
+        sums = [np.bincount(places, x).astype(float) for x in (toxic, toxic * uses, uses)]
         yield pa.record_batch([cues, *sums], ["cue", "documents", "toxic", "uses"])
 
 
 def _choose_cues(sample: DataFrame, toxic_share: float) -> np.ndarray:
-    """The cues whose uses crowd most into toxic texts, by a binomial likelihood ratio."""
+    """All cues whose uses crowd into the sample's toxic texts, by a binomial likelihood ratio."""
     toxic, uses = F.col("toxic"), F.col("uses")
     clean = uses - toxic
     evidence = toxic * F.log(toxic / uses / float(toxic_share)) + F.coalesce(
         clean * F.log(clean / uses / float(1 - toxic_share)), F.lit(0)
     )
     chosen = (
-        sample.mapInArrow(_count_cues, "cue long, documents long, toxic long, uses long")
+        sample.mapInArrow(_count_cues, "cue long, documents double, toxic double, uses double")
         .groupBy("cue")
         .agg(*[F.sum(name).alias(name) for name in ("documents", "toxic", "uses")])
         .where(toxic > float(max(MIN_PRECISION, toxic_share)) * uses)
         .where((F.col("documents") >= MIN_TOXIC_DOCUMENTS) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "cue")
-        .limit(MAX_CUES)
+        .select("cue")
     )
     return np.sort(chosen.toArrow()["cue"].to_numpy().view(np.uint64))
 
