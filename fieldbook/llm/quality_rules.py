@@ -2,12 +2,10 @@
 
 Two histograms, of character classes and of the language's function words, are compared with
 references by their Jensen-Shannon distance. Everything is a built-in Spark expression: scoring is
-one pass without a shuffle or any Python on the executors.
+one pass without any Python on the executors, and texts are not shuffled to meet their references.
 """
 
-import json
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -15,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.llm.documents import WORD, let, single_spaced
-from fieldbook.operators.skew import top_per_group
+from fieldbook.operators.skew import lookup, top_per_group
+from fieldbook.sources.workspace import materialize
 
 SYMBOL = "[#*$%&|<>]"
 # Uncased and small letters and white space are most of a text, so they are taken out first, and
@@ -27,19 +26,8 @@ RARER_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", "[.,;:!?'\"()¿¡«»‘’“
 # The function words of a language are taken to be its commonest short ones.
 SHORT_WORD = r" ([a-z\p{L}\p{M}]{1,4}+)(?= )"
 UNDETERMINED = "und"
-REFERENCES_TYPE = (
-    "map<string, struct<class_shares array<double>, words array<string>, "
-    "word_shares array<double>>>"
-)
-
-
-@dataclass(frozen=True)
-class Reference:
-    """What is usual in one language. The last of the `word_shares` is that of all other words."""
-
-    class_shares: list[float]
-    words: list[str]
-    word_shares: list[float]
+# A reference takes about a kilobyte. More than these are joined by a shuffle instead.
+MAX_BROADCAST_REFERENCES = 20_000
 
 
 @dataclass(frozen=True)
@@ -61,13 +49,12 @@ class QualityRules:
     chance: float = 8.0
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = 20, min_words: int = 2000, max_languages: int = 256
-) -> dict[str, Reference]:
-    """A reference for each `lang`, from all of its texts. A null language is one of its own.
+def learn_references(docs: DataFrame, common_words: int = 20, min_words: int = 2000) -> DataFrame:
+    """What is usual in each `lang`, from all of its texts. A null language is one of its own.
 
-    Class shares are medians over documents, so junk does not shift them. Only the `max_languages`
-    largest languages with at least `min_words` words get a reference.
+    `class_shares` are medians over documents, so junk does not shift them. `word_shares` are those
+    of the common `words`, of equally common ones the first in code-point order, and then that of
+    all others. A language with fewer than `min_words` words in all is too thinly known for a row.
     """
     lang, text, spaced = F.coalesce("lang", F.lit(UNDETERMINED)), F.col("text"), F.col("spaced")
     texts = docs.select(lang.alias("lang"), text, single_spaced(text).alias("spaced"))
@@ -88,66 +75,61 @@ def learn_references(
         profiles.groupBy("lang")
         .agg(F.sum("n_words").alias("n_words"), F.array(*medians).alias("medians"))
         .where(F.col("n_words") >= min_words)
-        .orderBy(F.desc("n_words"), "lang")
-        .limit(max_languages)
-        .collect()
     )
-    counts = (
-        texts.where(F.col("lang").isin([language.lang for language in languages]))
-        .select("lang", F.explode(F.regexp_extract_all(spaced, F.lit(SHORT_WORD))).alias("word"))
-        .groupBy("lang", "word")
-        .agg(F.count("*").alias("uses"))
+    short_word = F.explode(F.regexp_extract_all(spaced, F.lit(SHORT_WORD))).alias("word")
+    counts = texts.select("lang", short_word).groupBy("lang", "word").count()
+    common = (
+        top_per_group(counts, ["lang"], [F.desc("count"), "word"], common_words, "rank")
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
     )
-    order = [F.desc("uses"), "word"]
-    common = top_per_group(counts, ["lang"], order, common_words, "rank").collect()
-    references = {}
-    for lang, n_words, shares in languages:
-        uses = dict(sorted((w.word, w.uses) for w in common if w.lang == lang))
-        references[lang] = Reference(
-            [share / max(sum(shares), 1) for share in shares],
-            list(uses),
-            [count / n_words for count in [*uses.values(), n_words - sum(uses.values())]],
+    words, uses = (F.coalesce(f"common.{field}", F.array()) for field in ("word", "count"))
+    others = F.array(F.col("n_words") - _total(uses))
+    return materialize(
+        languages.join(common, "lang", "left").select(
+            "lang",
+            _as_shares(F.col("medians")).alias("class_shares"),
+            words.alias("words"),
+            _as_shares(F.concat(uses, others)).alias("word_shares"),
         )
-    return references
+    )
 
 
 def assess(
-    text: Column,
-    lang: Column,
-    references: Mapping[str, Reference],
-    rules: QualityRules = QualityRules(),
-) -> Column:
-    """A struct of one whole text's counts, its two distances and the verdict `kept`.
+    docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """Each row as the struct `document`, with its `verdict`: counts, two distances and `kept`.
 
     `base_failed` marks a text that is too short or repeats itself too much; null and empty texts
-    have no words and so fail. A text whose language has no reference is held against the nearest
-    one. Without any reference, or under the minimum length, a distance is null and rejects nothing.
+    have no words and so fail. A whole text is held against its own `lang` only. Where that has no
+    reference, or under the minimum length, a distance is null and rejects nothing, nor does one
+    right at its limit. Repeated rows share a verdict, and extra columns of any name pass through.
     """
-    as_json = json.dumps({name: asdict(reference) for name, reference in references.items()})
-    known = F.from_json(F.lit(as_json), REFERENCES_TYPE)
-    own = F.try_element_at(known, F.coalesce(lang, F.lit(UNDETERMINED)))
-    candidates = F.when(own.isNull(), F.map_values(known)).otherwise(F.array(own))
-    text = F.coalesce(text, F.lit(""))
+    if references.count() <= MAX_BROADCAST_REFERENCES:
+        references = F.broadcast(references)
+    lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
+    rows = lookup(docs.select(F.struct("*").alias("document"), lang), references, "lang")
+    text = F.coalesce("document.text", F.lit(""))
 
     def measure(spaced: Column, word_chars: Column) -> Column:
         n_words = F.length(spaced) - word_chars - 1
         repeats = repeated_words(spaced, rules.repeat_window)
-        profile = F.struct(class_shares(text, word_chars).alias("shares"), n_words.alias("n_words"))
-        nearest = let(profile, lambda counted: _nearest_reference(counted, spaced, candidates))
+        common = F.when(F.isnotnull("words"), word_shares(spaced, n_words, F.col("words")))
         return F.struct(
             n_words.cast("long").alias("n_words"),
             word_chars.cast("long").alias("word_chars"),
             repeats.cast("long").alias("n_repeat_words"),
             F.length(text).alias("n_chars"),
-            nearest.alias("nearest"),
+            js_divergence(class_shares(text, word_chars), F.col("class_shares")).alias("by_class"),
+            js_divergence(common, F.col("word_shares")).alias("by_word"),
         )
 
     def decide(found: Column) -> Column:
         failed = (found.n_words < rules.min_words) | (
             100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
         )
-        by_class = F.when(found.n_chars >= rules.min_class_chars, found.nearest.by_class)
-        by_word = F.when(found.n_words >= rules.min_histogram_words, found.nearest.by_word)
+        by_class = F.when(found.n_chars >= rules.min_class_chars, found.by_class)
+        by_word = F.when(found.n_words >= rules.min_histogram_words, found.by_word)
         chance = F.lit(rules.chance)
         class_limit = rules.max_class_distance**2 + F.try_divide(chance, found.n_chars)
         word_limit = rules.max_word_distance**2 + F.try_divide(chance, found.n_words)
@@ -165,7 +147,7 @@ def assess(
         )
 
     measured = let(single_spaced(text), lambda x: let(_word_chars(x), partial(measure, x)))
-    return let(measured, decide)
+    return rows.select("document", let(measured, decide).alias("verdict"))
 
 
 def js_divergence(shares: Column, reference: Column) -> Column:
@@ -175,7 +157,7 @@ def js_divergence(shares: Column, reference: Column) -> Column:
         return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
 
     terms = F.zip_with(shares, reference, lambda p, q: (term(p, q) + term(q, p)) / 2)
-    return F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x), F.lit(0.0))
+    return F.abs(_total(terms))
 
 
 def class_shares(text: Column, word_chars: Column) -> Column:
@@ -242,14 +224,9 @@ def _word_chars(spaced: Column) -> Column:
     return F.length(F.replace(spaced, F.lit(" ")))
 
 
-def _nearest_reference(profile: Column, spaced: Column, references: Column) -> Column:
-    def divergences(reference: Column) -> Column:
-        by_class = js_divergence(profile.shares, reference.class_shares)
-        common = word_shares(spaced, profile.n_words, reference.words)
-        by_word = js_divergence(common, reference.word_shares)
-        return let(
-            F.array(by_class, by_word),
-            lambda x: F.struct(x[0] + x[1], x[0].alias("by_class"), x[1].alias("by_word")),
-        )
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
 
-    return F.array_min(F.transform(references, divergences))
+def _as_shares(counts: Column) -> Column:
+    return F.transform(counts, lambda count: count / F.greatest(_total(counts), F.lit(1)))

@@ -49,21 +49,20 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's learned probability of being good."""
     docs = read_table(spark, source, "documents")
     model = fit_quality_classifier(docs, training_labels(spark, source))
-    return _predictions(docs, model.score("text"), GOOD_FROM)
+    return predictions(docs, model.score("text"), GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's probability of being toxic, once disguised spelling is undone."""
     docs = read_table(spark, source, "documents")
     model = fit_toxicity(docs, training_labels(spark, source))
-    return _predictions(docs, model.score("text"), TOXIC_FROM)
+    return predictions(docs, model.score("text"), TOXIC_FROM)
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Every document's counts, its distances from its language, and whether the rules keep it."""
     docs = read_table(spark, source, "documents")
-    verdict = assess(F.col("text"), F.col("lang"), learn_references(docs))
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    return assess(docs, learn_references(docs)).select("document.doc_id", "verdict.*")
 
 
 def minhash_dedup(spark: SparkSession, source: str) -> DataFrame:
@@ -196,6 +195,7 @@ def _scaled_deviation(vector: Column, count: int, sums: list[int]) -> Column:
     return F.aggregate(F.transform(means, square), F.lit(0).cast("long"), F.try_add)
 
 
-def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+def predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """Each document's score, and 1 as `predicted` if that is at least the threshold."""
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

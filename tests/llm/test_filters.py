@@ -1,19 +1,31 @@
 """Quality rules, the quality classifier and toxicity. All texts and insults are made up."""
 
 import math
+import re
 from collections import Counter
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldbook.llm import queries
-from fieldbook.llm.deobfuscation import CONTEXTS, SYMBOLS, build_lattice, symbols_of, viterbi
+from fieldbook.llm import quality_rules, queries
+from fieldbook.llm.arrays import mix
+from fieldbook.llm.deobfuscation import (
+    CONTEXTS,
+    SYMBOLS,
+    Restorer,
+    build_lattice,
+    learn_character_model,
+    symbols_of,
+    viterbi,
+)
 from fieldbook.llm.quality_classifier import best_temperature, fit_quality_classifier
 from fieldbook.llm.quality_rules import assess, learn_references
 from fieldbook.llm.random_indexing import BUCKETS, DIMENSIONS, pool
-from fieldbook.llm.toxicity import fit_toxicity
+from fieldbook.llm.texts import Texts
+from fieldbook.llm.toxicity import SHORT_TEXT_BYTES, STEM_BYTES, fit_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, text
 from tests.rows import values
 
@@ -37,8 +49,21 @@ def counted_by_hand(whole: str) -> tuple:
 
 
 def assessed(docs, references):
-    verdict = assess(F.col("text"), F.col("lang"), references)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    return assess(docs, references).select("document.doc_id", "verdict.*")
+
+
+def distance(shares: list[float], reference: list[float]) -> float:
+    pairs = zip(shares, reference, strict=True)
+    return math.sqrt(sum(x * math.log2(2 * x / (p + q)) / 2 for p, q in pairs for x in (p, q) if x))
+
+
+def class_shares_by_hand(whole: str) -> list[float]:
+    def kind(char: str) -> int:
+        tests = [char.isspace(), char.islower(), char.isupper(), char.isdigit(), char in ".,!«»"]
+        return [*tests, True].index(True)
+
+    counts = Counter(map(kind, whole))
+    return [counts[number] / len(whole) for number in range(6)]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +91,9 @@ def test_texts_that_diverge_from_their_language_are_rejected(spark, references):
         (clean, "de", False),
         (clean.upper(), "en", False),
         (clean.replace("an", "%%%"), "en", False),
-        (" ".join(word for word in prose(99, 600) if len(word) > 3), "xx", False),
+        (" ".join(word for word in prose(99, 600) if len(word) > 3), "en", False),
+        (" ".join(word for word in prose(99, 600) if len(word) > 3), "xx", True),
+        (clean.replace("the", "«Thé» 42,\t#", 9), "en", True),
         (" ".join(map(str, range(12))), "en", True),
     ]
     texts, languages, kept = zip(*cases)
@@ -74,11 +101,27 @@ def test_texts_that_diverge_from_their_language_are_rejected(spark, references):
     assert tuple(row.kept for row in result) == kept
     assert result[-1].class_distance is result[-1].word_distance is None
 
-    assert set(references) == {"de", "en"} and references["en"].words == ["and", "of", "the", "to"]
-    shares = [clean.split().count(word) / 600 for word in references["en"].words]
-    pairs = zip([*shares, 1 - sum(shares)], references["en"].word_shares)
-    bits = sum(x * math.log2(2 * x / (p + q)) / 2 for p, q in pairs for x in (p, q))
-    assert result[0].word_distance == pytest.approx(math.sqrt(bits))
+    assert values(references, "lang") == ["de", "en"]
+    english = references.where("lang = 'en'").first()
+    assert english.words == ["and", "of", "the", "to"]
+    usual = np.median([class_shares_by_hand(text(seed, 200)) for seed in range(40)], axis=0)
+    assert english.class_shares == pytest.approx(usual, abs=1e-3)
+    shares = [clean.split().count(word) / 600 for word in english.words]
+    by_word = distance([*shares, 1 - sum(shares)], english.word_shares)
+    assert result[0].word_distance == pytest.approx(by_word)
+    for row in (3, 4, 7):
+        by_class = distance(class_shares_by_hand(texts[row]), english.class_shares)
+        assert result[row].class_distance == pytest.approx(by_class)
+
+
+def test_each_of_300_languages_is_judged_by_its_own_words(spark, monkeypatch):
+    names = ["".join(letters) for letters in product("bcdfghj", repeat=3)][:300]
+    texts = [re.sub(r"\b(the|of|and|to)\b", name, text(0, 300)) for name in names]
+    references = learn_references(documents(spark, texts, lang=names), min_words=300)
+    docs = documents(spark, texts * 2, lang=[*names, *names[1:], names[0]])
+    assert values(assessed(docs, references).where("kept"), "doc_id") == [*range(300)]
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_REFERENCES", 10)
+    assert values(assessed(docs, references).where("kept"), "doc_id") == [*range(300)]
 
 
 def test_without_documents_there_is_no_reference_and_no_opinion(spark):
@@ -104,6 +147,46 @@ def test_the_classifier_reads_whole_texts_and_scores_every_row(spark):
     assert odd[0] == odd[1] == odd[2] and all(0 <= score <= 1 for score in odd)
 
 
+def hash_of(word: str) -> int:
+    alone = Texts.of(pa.array([word]))
+    return int(alone.hashes(alone.words())[0])
+
+
+def test_the_quality_score_is_that_of_plain_python(spark):
+    texts = [text(seed, 40).title().replace(" ", " 7|" if seed % 2 else " ") for seed in range(20)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(20)], "doc_id long, quality int")
+    model = fit_quality_classifier(documents(spark, texts), labels)
+    hashed = [[*map(hash_of, re.findall(r"[a-z]+|\d+|\|", each.lower()))] for each in texts]
+    vectors = np.zeros((BUCKETS, DIMENSIONS))
+    for left, right in (pair for words in hashed for pair in zip(words, words[1:])):
+        for shift in (32, 40):
+            for own, other, way in ((left, right, 1), (right, left, -1)):
+                axis, positive = divmod(other >> shift, 2)
+                vectors[own % BUCKETS, ::way][axis % DIMENSIONS] += 2 * positive - 1
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+
+    def score(words: list[int]) -> float:
+        own, net = np.array([vectors[word % BUCKETS] for word in words]), model.network
+        cosine = sum(one @ other for one, other in zip(own, own[1:])) / len(own)
+        extras = [np.linalg.norm(own.mean(axis=0)), cosine, 1 - (len(own) + 1) ** -0.5]
+        inputs = ([*own.mean(axis=0), *own.std(axis=0), *extras] - net.centre) / net.scale
+        hidden = np.maximum(inputs @ net.hidden_weights + net.hidden_bias, 0)
+        logit = hidden @ net.output_weights + net.output_bias[0]
+        return 1 / (1 + math.exp(-logit / net.temperature))
+
+    twice = documents(spark, texts * 2, [*range(20)] * 2)
+    scored = sorted(twice.select("doc_id", model.score("text")).collect())
+    expected = np.repeat([*map(score, hashed)], 2)
+    assert [row[1] for row in scored] == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("threshold", [queries.GOOD_FROM, queries.TOXIC_FROM])
+def test_a_score_right_at_the_threshold_predicts_one(spark, threshold):
+    score = F.lit([math.nextafter(threshold, 0), threshold])[F.col("doc_id").cast("int")]
+    predicted = queries.predictions(documents(spark, ["", ""]), score, threshold)
+    assert values(predicted, "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_pooling_does_not_depend_on_the_other_texts():
     vectors = np.random.default_rng(0).normal(size=(BUCKETS, DIMENSIONS)).astype(np.float32)
     texts = pa.array([*ODD_TEXTS, text(0, 9000)])
@@ -137,11 +220,63 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, toxicity):
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, toxicity):
     toxic = [f"{text(1000, 40)} {word}" for word in DISGUISES]
+    toxic += ["“idiot”", "¡idiot!", "«1d10t»", "you—idiot", "🙂idiot", "an\N{NO-BREAK SPACE}idiot"]
+    toxic += ["the-" * count + "1d10t" for count in (63, 64, 5000)]
     toxic.append(f"{text(1001, 100_000)} 1d10t m0r0n $cum")
     docs = documents(spark, [*toxic, text(1002, 2000), *ODD_TEXTS, "a1" * 2000])
     assert values(docs.where(toxicity.score("text") >= 0.7), "doc_id") == [*range(len(toxic))]
 
 
+def test_the_toxicity_score_is_that_of_plain_python(spark, toxicity):
+    cues = toxicity.cues.tolist()
+
+    def score(body: str) -> float:
+        words = re.findall(r"[^\W\d_]+", body.lower())
+        stems = [w.encode()[:n] for w in words for n in STEM_BYTES if len(w.encode()) >= n]
+        numbers = np.array([int.from_bytes(stem, "little") for stem in stems], np.uint64)
+        logit, dilution = toxicity.bias, math.sqrt(1 + len(body.encode()) / SHORT_TEXT_BYTES)
+        for cue, uses in Counter([*map(hash_of, words), *mix(numbers).tolist()]).items():
+            if cue in cues:
+                presence, density = toxicity.weights[cues.index(cue) :: len(cues)]
+                damped = 1 + math.log(uses)
+                logit += presence * math.sqrt(damped) + density * damped / dilution
+        return 1 / (1 + math.exp(-logit))
+
+    texts = ["", "Scum", f"{text(1, 900)} idiots—idiots é", f"{text(2, 90)} morose" * 9] * 2
+    scored = sorted(documents(spark, texts).select("doc_id", toxicity.score("text")).collect())
+    assert [row[1] for row in scored] == pytest.approx([*map(score, texts)], rel=0.01)
+
+
+def test_the_character_model_is_that_of_plain_counting(spark):
+    texts = [text(0, 300), "Don't STOP, the end", None]
+    words = re.findall("[a-z]+", " ".join(texts[:2]).lower())
+    grams = [f"```{word}`"[at : at + 4] for word in words for at in range(len(word) + 1)]
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / SYMBOLS
+        next_ones = Counter(seen[-1] for seen in grams if seen[:-1].endswith(gram[:-1]))
+        novel = len(next_ones) or 1
+        return (next_ones[gram[-1]] + novel * chance(gram[1:])) / (next_ones.total() + novel)
+
+    model = learn_character_model(documents(spark, texts)).reshape([SYMBOLS] * 4)
+    for gram in [*grams[:60], "stop", "``t`", "zzzq", "`thx"]:
+        cost = -100 * math.log(max(chance(gram), 1e-6))
+        assert model[*(ord(char) % 32 for char in gram)] == round(cost)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_decoding_in_stretches_equals_one_pass_over_a_long_word(seed):
+    random = np.random.default_rng(seed)
+    model = random.integers(0, 900, SYMBOLS * CONTEXTS).astype(np.int16)
+    word = "".join(random.choice([*"abcdeefgh01-."], 1500))
+    runs = np.array([(ord(char), len([*run])) for char, run in groupby(f"{word}\n")])
+    lattice = build_lattice(*runs.T)
+    path = viterbi(lattice, np.array([0]), np.array([len(runs)]), model)
+    whole = "".join(chr(lattice.chars[edge]) * lattice.times[edge] for edge in path)
+    assert Restorer(model)(pa.array([word])).to_pylist() == [whole[:-1]] != [word]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths():
     model = np.random.default_rng(0).integers(0, 900, SYMBOLS * CONTEXTS).astype(np.int16)
     lattice = build_lattice(np.array([*map(ord, "s1.l0 t\n")]), np.array([1, 2, 1, 3, 1, 1, 2, 1]))
