@@ -6,6 +6,7 @@ empty. Run it with `spark-submit corpus_pipeline.py SOURCE OUTPUT`.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fieldbook.llm.queries import TOXIC_FROM, packed_pieces, read_table, trainin
 from fieldbook.llm.substring_dedup import remove_repeated_passages
 from fieldbook.llm.toxicity import fit_toxicity
 from fieldbook.session import build_session
+from fieldbook.sources import files
 from fieldbook.sources.workspace import materialize, output_folder
 
 PASSAGE_WORDS = 50
@@ -28,7 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Each whole text is judged by itself, so repeated rows share a verdict. A null `lang` is a
     language of its own, and nulls in other columns change nothing.
     """
-    return docs.where(assess(F.col("text"), F.col("lang"), learn_references(docs)).kept)
+    return assess(docs, learn_references(docs)).where("verdict.kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long passage only in its first document, and update `n_chars` where one is cut.
 
-    A document that loses all its words goes, as do rows without an id.
+    A document that loses all its words goes, as do rows without an id. Null and empty texts stay as
+    they are, long ones are searched whole, and rows with one id take nothing from each other.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("document")
     bundled = docs.select("doc_id", "text", others)
@@ -88,17 +91,40 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the source's documents, storing each one's result under `output`."""
+    """Apply the stages to the source's documents, storing each one's result under `output`.
+
+    A result gets its name only once it is complete, so a run that was stopped resumes after its
+    last finished stage. An `output` that was begun with other input files is refused.
+    """
     folder, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
+    _claim(spark, folder, _fingerprint(spark, sf_dir))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        result, draft = f"{folder}/{name}.parquet", f"{folder}/_{name}-{uuid.uuid4().hex}"
+        if not files.exists(spark, result):
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.rename(spark, draft, result)
         docs = read_table(spark, folder, name)
     return docs
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files. None of them is opened."""
+    tables = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")]
+    listing = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _claim(spark: SparkSession, folder: str, fingerprint: str) -> None:
+    record = f"{folder}/_input"
+    if not files.exists(spark, record):
+        files.create_text(spark, record, fingerprint)
+    elif files.read_text(spark, record) != fingerprint:
+        raise ValueError(f"{folder} holds results of other input files; choose a new folder")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("output", help="the folder for every stage's result; reuse it to resume")
     arguments = parser.parse_args()
     run(build_session("corpus-pipeline"), arguments.source, arguments.output)
