@@ -30,7 +30,19 @@ def source(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_removes_its_own_kind(spark, source, tmp_path):
+def must_not_run(*arguments):
+    raise InterruptedError("stopped on purpose")
+
+
+def test_each_stage_removes_its_own_kind_across_a_stop(spark, source, small, tmp_path, monkeypatch):
+    stages = corpus_pipeline.STAGES
+    broken = [(name, must_not_run) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + broken[3:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, source, str(tmp_path))
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, small, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:3] + stages[3:])
     pieces = corpus_pipeline.run(spark, source, str(tmp_path))
     good, harmless, unique, cut, _ = (
         spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES
@@ -50,3 +62,13 @@ def test_every_stage_removes_its_own_kind(spark, source, tmp_path):
 def test_an_empty_table_stays_empty(spark, source):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), source).collect() == []
+
+
+@pytest.mark.parametrize("name", ["toxicity", "minhash_dedup", "substring_dedup", "packing"])
+def test_later_stages_keep_odd_texts_that_reach_them(spark, source, name):
+    docs = documents(spark, ODD_TEXTS * 2, [*range(len(ODD_TEXTS))] * 2, [None] * 16)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, source)
+    if name == "packing":
+        assert values(result.where("start = 0"), "doc_id") == values(docs, "doc_id")
+    else:
+        assert sorted(result.collect()) == sorted(docs.collect())
