@@ -1,6 +1,6 @@
 """Recompression after Jeż: a parse in which equal passages get equal symbols in their interior.
 
-Each round first names every run of one symbol, then splits the alphabet into a left and a right
+Each level first names every run of one symbol, then splits the alphabet into a left and a right
 half and names every left symbol with the right symbol after it. A name is a hash of what it stands
 for, so all tasks agree on names without a dictionary.
 
@@ -10,6 +10,7 @@ among those whose context lies within it, and can agree on one of them as their
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,36 @@ class Symbols(NamedTuple):
         """Some of the symbols."""
         return Symbols(*(column.take(places) for column in self))
 
+    @classmethod
+    def joined(cls, parts: Sequence["Symbols"]) -> "Symbols":
+        """Several lists of symbols as one."""
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def levels_for(length: float) -> int:
+    """The levels that it takes for symbols to be about this many words long."""
+    return math.ceil(math.log(max(length, 2), SHRINKAGE))
+
+
+def levels_within(window: int) -> int:
+    """The levels whose symbols have a fair chance of a context that fits into a window."""
+    return levels_for(window / 4)
+
+
+def make_symbols(words: np.ndarray, levels: int) -> list[Symbols]:
+    """The runs and pairs that each level names in some word hashes."""
+    places = np.arange(len(words), dtype=np.int32)
+    symbols, made = Symbols(words, places, places + 1, places, places + 1), []
+    if not len(words):
+        return [symbols] * levels
+    for level in range(levels):
+        firsts, lasts = words.take(symbols.starts), words.take(symbols.ends - 1)
+        doubled = np.stack([firsts[:-1] == firsts[1:], lasts[:-1] == lasts[1:]])
+        shortened, runs = name_runs(symbols, doubled)
+        symbols, pairs = name_pairs(shortened, level)
+        made.append(Symbols.joined([shortened.take(runs), symbols.take(pairs)]))
+    return made
+
 
 def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     """A name for the anchor of each `window` consecutive word hashes; equal windows get the same.
@@ -89,17 +120,7 @@ def name_pairs(symbols: Symbols, level: int) -> tuple[Symbols, np.ndarray]:
 
 def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     count = len(words) - window + 1
-    places = np.arange(len(words), dtype=np.int32)
-    symbols = Symbols(words, places, places + 1, places, places + 1)
-    made = []
-    for level in range(math.ceil(math.log(max(window / 4, 2), SHRINKAGE))):
-        firsts, lasts = words.take(symbols.starts), words.take(symbols.ends - 1)
-        doubled = np.stack([firsts[:-1] == firsts[1:], lasts[:-1] == lasts[1:]])
-        symbols, runs = name_runs(symbols, doubled)
-        made.append(symbols.take(runs))
-        symbols, pairs = name_pairs(symbols, level)
-        made.append(symbols.take(pairs))
-    symbols = Symbols(*(np.concatenate(column) for column in zip(*made, strict=True)))
+    symbols = Symbols.joined(make_symbols(words, levels_within(window)))
     first, last = np.maximum(symbols.highs - window, 0), np.minimum(symbols.lows, count - 1)
     usable = np.flatnonzero(first <= last)
     names, starts, ends, _, _ = symbols.take(usable)

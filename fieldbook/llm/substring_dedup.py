@@ -1,12 +1,18 @@
 """Removing passages of words that an earlier document already holds.
 
-Three Spark rounds over shards of the corpus. The first parses every text by recompression and finds
-the high-level symbols that occur more than once. The second verifies the windows anchored on those
-by 96-bit names of their words, and finds the first document of each. The third cuts them out.
+The corpus is parsed by `recompression` in Spark rounds, from the bottom up. Each round enters the
+runs and pairs of some more levels in a register that all shards share. A symbol that is made only
+once rules out the windows around it, so the next round has less text to parse.
+
+What is left is parsed up to symbols many windows long. One that an earlier document also makes
+verifies all its words at once. Only at the edges of a repeat, where the parses of its occurrences
+differ, are single windows named and compared.
 """
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +29,13 @@ from fieldbook.llm.arrays import (
     run_heads,
     to_lists,
 )
-from fieldbook.llm.recompression import window_anchors
+from fieldbook.llm.recompression import (
+    Symbols,
+    levels_for,
+    levels_within,
+    make_symbols,
+    window_anchors,
+)
 from fieldbook.llm.shards import SHARD_BYTES, Shard, Shards, Topic, occurs_twice
 from fieldbook.llm.texts import Texts, Words
 
@@ -34,22 +46,45 @@ RESULT = {
     "n_removed": "long",
     "spans": "array<struct<start long, end long>>",
 }
+# The first rounds rule out most windows, so they take few levels.
+EARLY_ROUNDS_END_AT = (1, 3)
+WINDOWS_PER_TOP_SYMBOL = 20
+
+
+def _comes_later(passages: np.ndarray) -> np.ndarray:
+    firsts, groups = distinct(passages["key"], passages["check"])
+    earliest = passages["doc_id"][firsts]
+    np.minimum.at(earliest, groups, passages["doc_id"].copy())
+    return passages["doc_id"] > earliest[groups]
+
 
+def _id_range(keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different keys with their least first and greatest last id, and each record's key."""
+    keys, some, groups = np.unique(keys, return_index=True, return_inverse=True)
+    first, last = firsts[some], lasts[some]
+    np.minimum.at(first, groups, firsts.copy())
+    np.maximum.at(last, groups, lasts.copy())
+    return keys, first, last, groups
 
-def _comes_later(windows: np.ndarray) -> np.ndarray:
-    firsts, groups = distinct(windows["key"], windows["check"])
-    earliest = windows["doc_id"][firsts]
-    np.minimum.at(earliest, groups, windows["doc_id"].copy())
-    return windows["doc_id"] > earliest[groups]
 
+def _is_in_doubt(anchors: np.ndarray) -> np.ndarray:
+    _, first, last, groups = _id_range(anchors["key"], anchors["first"], anchors["last_in_doubt"])
+    return (first < last)[groups]
 
-ANCHORS = occurs_twice("anchors")
-WINDOWS = Topic(
-    "windows",
+
+SYMBOLS = occurs_twice("symbols")
+PASSAGES = Topic(
+    "passages",
     np.dtype([("key", "<u8"), ("check", "<u4"), ("doc_id", "<i8")]),
     np.dtype("?"),
     _comes_later,
 )
+ANCHORS = Topic(
+    "anchors",
+    np.dtype([("key", "<u8"), ("first", "<i8"), ("last_in_doubt", "<i8")]),
+    np.dtype("?"),
+    _is_in_doubt,
+)
 
 
 def remove_repeated_passages(
@@ -71,67 +106,180 @@ def remove_repeated_passages(
     schema = ", ".join(f"{name} {kind}" for name, kind in RESULT.items())
     if carry:
         schema += ", " + StructType([StructField("rest", docs.select(carry).schema)]).toDDL()
-    shards = Shards(docs, carry, shard_bytes)
-    shared = shards.consult(partial(_ask_anchors, window), [ANCHORS])
-    verified = shards.consult(partial(_ask_windows, window), [WINDOWS], shared)
-    result = shards.apply(partial(_cut, window), schema, verified)
+    top = levels_within(window)
+    ends = sorted({0, top, *(min(end, top) for end in EARLY_ROUNDS_END_AT)})
+    rounds = [slice(*levels) for levels in pairwise(ends)]
+    steps = [partial(_register, *levels) for levels in pairwise([None, *rounds])]
+    steps += [partial(_ask_long_symbols, rounds[-1]), _ask_anchors, _ask_windows]
+    shards, messages = Shards(docs, carry, shard_bytes), None
+    for step in steps:
+        messages = shards.consult(partial(step, window), [SYMBOLS, PASSAGES, ANCHORS], messages)
+    result = shards.apply(partial(_cut, window), schema, messages)
     return result.select(*RESULT, "rest.*") if carry else result
 
 
-def _anchor_runs(hashes: np.ndarray, words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """The anchor, first window and size of each run of a text's windows with one anchor."""
-    starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window + 1, 0))
-    anchors = window_anchors(hashes, window)[starts]
-    heads = np.flatnonzero(run_heads(anchors, owners(words.bounds)[starts]))
-    return anchors[heads], starts[heads], np.diff(heads, append=len(starts))
+class Passages(NamedTuple):
+    """Some stretches of a shard's words, with a 96-bit name and the document of each."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    key: np.ndarray
+    check: np.ndarray
+    doc_id: np.ndarray
+
+    def ask(self, shard: Shard) -> pa.Table:
+        """Ask whether the shard's first document with each passage is the first of all."""
+        firsts, _ = self._firsts()
+        fields = {name: getattr(self, name)[firsts] for name in PASSAGES.question.names}
+        return shard.ask(PASSAGES, **fields)
+
+    def repeats(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """By the answers, the starts and ends of those that an earlier document holds."""
+        firsts, groups = self._firsts()
+        later = shard.answers(PASSAGES)[groups] | (self.doc_id > self.doc_id[firsts][groups])
+        return self.starts[later], self.ends[later]
+
+    def _firsts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Documents are in order of id, so passages must be in order of start."""
+        return distinct(self.key, self.check)
+
+
+class Suspects:
+    """The windows of a shard that may still repeat, by their `starts`, and the words under them.
+
+    Those words are parsed as one text, in which the windows begin at `places`.
+    """
+
+    def __init__(self, shard: Shard, window: int) -> None:
+        self.shard, self.window, self.texts = shard, window, Texts.of(shard.docs["text"])
+        self.words = self.texts.words()
+        self.rows, bounds = owners(self.words.bounds), self.words.bounds
+        if shard.parcels is None:
+            self._choose(ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0)))
+        else:
+            self._choose(np.flatnonzero(self.marks("suspects")))
+
+    def keep(self, chosen: np.ndarray) -> None:
+        """Give up all but some of the windows."""
+        self._choose(self.starts[chosen])
 
+    def hashes(self) -> np.ndarray:
+        """The hashes of the words under the windows."""
+        starts, ends, bounds = self.words
+        return self.texts.hashes(Words(starts[self.under], ends[self.under], bounds))
 
-def _window_names(
-    texts: Texts, words: Words, starts: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent hashes of the windows at some words, reading only the words under them."""
-    firsts, ends, _ = merge_windows(starts, window, np.zeros_like(starts))
-    under = ranges(firsts, ends - firsts)
-    hashes = texts.hashes(Words(words.starts[under], words.ends[under], words.bounds))
-    places = under.searchsorted(starts)
-    key, check = (hash_windows(hashes, window, seed)[places] for seed in (1, 2))
-    return key, check.astype(np.uint32)
+    def holders(self, symbols: Symbols, among: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The symbols whose context lies in any of some windows: name, and range of those."""
+        before = bounds_of(np.bincount(among, minlength=len(self.under)))
+        first = before.take(symbols.highs - self.window, mode="clip")
+        beyond = before.take(symbols.lows + 1, mode="clip")
+        return tuple(column[first < beyond] for column in (symbols.names, first, beyond))
+
+    def sift(self, registered: Sequence[Symbols]) -> np.ndarray:
+        """Which windows hold none of the symbols that the register has seen only once."""
+        names, first, beyond = self.holders(Symbols.joined(registered), self.places)
+        once = ~self.shard.answers(SYMBOLS)[np.unique_inverse(names).inverse_indices]
+        return ~_covered(first[once], beyond[once], len(self.starts))
+
+    def long_symbols(self) -> Passages:
+        """The symbols of any level that span at least a window of one document."""
+        hashes, levels = self.hashes(), levels_for(WINDOWS_PER_TOP_SYMBOL * self.window)
+        made = Symbols.joined(make_symbols(hashes, levels))
+        sizes, first, last = made.ends - made.starts, *self.under[[made.starts, made.ends - 1]]
+        whole = (last - first + 1 == sizes) & (self.rows[first] == self.rows[last])
+        chosen = np.flatnonzero(whole & (sizes >= self.window))
+        chosen = chosen[np.argsort(first[chosen], kind="stable")]
+        sums, made = np.cumulative_sum(hashes, include_initial=True), made.take(chosen)
+        check = sums[made.ends] - sums[made.starts]
+        return self._passages(first[chosen], last[chosen] + 1, made.names, check)
+
+    def anchors(self) -> np.ndarray:
+        """A name for the longest symbol within each window."""
+        return window_anchors(self.hashes(), self.window)[self.places]
+
+    def windows(self) -> Passages:
+        """The windows themselves."""
+        hashes = self.hashes()
+        names = (hash_windows(hashes, self.window, seed)[self.places] for seed in (1, 2))
+        return self._passages(self.starts, self.starts + self.window, *names)
+
+    def doc_ids(self, words: np.ndarray) -> np.ndarray:
+        """The documents of some words."""
+        return self.shard.docs["doc_id"].to_numpy()[self.rows[words]]
+
+    def notes(self, **marks: np.ndarray) -> list[pa.Table]:
+        """Notes of the windows and of some further marks on the words, one bit for each word."""
+        marks["suspects"] = np.bincount(self.starts, minlength=len(self.rows))
+        return [self.shard.note(name, np.packbits(bits)) for name, bits in marks.items()]
+
+    def marks(self, name: str) -> np.ndarray:
+        """The marks on the words that the last step noted."""
+        return np.unpackbits(self.shard.noted(name, np.uint8))[: len(self.rows)].view(bool)
+
+    def _choose(self, starts: np.ndarray) -> None:
+        firsts, ends, _ = merge_windows(starts, self.window, np.zeros_like(starts))
+        self.starts, self.under = starts, ranges(firsts, ends - firsts)
+        self.places = np.cumsum(np.minimum(np.diff(starts, prepend=starts[:1]), self.window))
+
+    def _passages(
+        self, starts: np.ndarray, ends: np.ndarray, key: np.ndarray, check: np.ndarray
+    ) -> Passages:
+        return Passages(starts, ends, key, check.astype(np.uint32), self.doc_ids(starts))
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:size] > 0
+
+
+def _register(previous: slice | None, levels: slice, window: int, shard: Shard) -> list[pa.Table]:
+    """Within a window the parse does not depend on other text, so one parse serves both rounds."""
+    own = Suspects(shard, window)
+    made = make_symbols(own.hashes(), levels.stop)
+    left = own.sift(made[previous]) if previous else slice(None)
+    names = own.holders(Symbols.joined(made[levels]), own.places[left])[0]
+    keys, uses = np.unique(names, return_counts=True)
+    own.keep(left)
+    return [shard.ask(SYMBOLS, key=keys, repeated=uses > 1), *own.notes()]
+
+
+def _ask_long_symbols(previous: slice, window: int, shard: Shard) -> list[pa.Table]:
+    own = Suspects(shard, window)
+    own.keep(own.sift(make_symbols(own.hashes(), previous.stop)[previous]))
+    return [own.long_symbols().ask(shard), *own.notes()]
 
 
 def _ask_anchors(window: int, shard: Shard) -> list[pa.Table]:
-    texts = Texts.of(shard.docs["text"])
-    words = texts.words()
-    anchors, _, _ = _anchor_runs(texts.hashes(words), words, window)
-    keys, counts = np.unique(anchors, return_counts=True)
-    return [shard.ask(ANCHORS, key=keys, repeated=counts > 1)]
+    """Ask under which anchors a window with words left to lose follows an earlier document's.
+
+    A window inside a verified symbol is settled, and is not the first of its kind either.
+    """
+    own = Suspects(shard, window)
+    starts, ends = own.long_symbols().repeats(shard)
+    removed = _covered(starts, ends, len(own.rows))
+    own.keep(~_covered(starts, ends - window + 1, len(own.rows))[own.starts])
+    lost, doc_id = bounds_of(removed), own.doc_ids(own.starts)
+    in_doubt = lost[own.starts + window] - lost[own.starts] < window
+    doubting = np.where(in_doubt, doc_id, np.iinfo(np.int64).min)
+    keys, first, last, _ = _id_range(own.anchors(), doc_id, doubting)
+    asked = shard.ask(ANCHORS, key=keys, first=first, last_in_doubt=last)
+    return [asked, *own.notes(removed=removed)]
 
 
 def _ask_windows(window: int, shard: Shard) -> list[pa.Table]:
-    texts = Texts.of(shard.docs["text"])
-    words = texts.words()
-    anchors, firsts, sizes = _anchor_runs(texts.hashes(words), words, window)
-    shared = shard.answers(ANCHORS)[np.unique(anchors, return_inverse=True)[1]]
-    starts = ranges(firsts[shared], sizes[shared])
-    key, check = _window_names(texts, words, starts, window)
-    firsts, _ = distinct(key, check)
-    doc_id = shard.docs["doc_id"].to_numpy()[owners(words.bounds)[starts[firsts]]]
-    suspect = np.zeros(len(words.starts), bool)
-    suspect[starts] = True
-    return [
-        shard.ask(WINDOWS, key=key[firsts], check=check[firsts], doc_id=doc_id),
-        shard.note("suspects", np.packbits(suspect)),
-    ]
+    own = Suspects(shard, window)
+    anchors = np.unique_inverse(own.anchors())
+    own.keep(shard.answers(ANCHORS)[anchors.inverse_indices])
+    return [own.windows().ask(shard), *own.notes(removed=own.marks("removed"))]
 
 
 def _cut(window: int, shard: Shard) -> pa.Table:
-    texts = Texts.of(shard.docs["text"])
-    words = texts.words()
-    starts = np.flatnonzero(np.unpackbits(shard.noted("suspects", np.uint8)).view(bool))
-    firsts, groups = distinct(*_window_names(texts, words, starts, window))
-    rows = owners(words.bounds)[starts]
-    doc_id = shard.docs["doc_id"].to_numpy()[rows]
-    later = shard.answers(WINDOWS)[groups] | (doc_id > doc_id[firsts][groups])
-    starts, ends, rows = merge_windows(starts[later], window, rows[later])
+    own = Suspects(shard, window)
+    texts, words = own.texts, own.words
+    removed = own.marks("removed") | _covered(*own.windows().repeats(shard), len(own.rows))
+    heads = run_heads(removed, own.rows)
+    starts, ends = np.flatnonzero(heads & removed), np.flatnonzero(np.roll(heads, -1) & removed) + 1
+    rows = own.rows[starts]
 
     resumes = np.minimum(np.append(words.starts, len(texts.data))[ends], texts.bounds[rows + 1])
     kept = texts.without(words.starts[starts], resumes).to_arrow(pa.string())
