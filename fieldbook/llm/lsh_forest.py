@@ -124,7 +124,8 @@ def _plant(nodes: DataFrame) -> DataFrame:
 def _neighbours(forest: DataFrame) -> DataFrame:
     """Pairs with a long common prefix. A crowded region may span several ranges of the order."""
     path = F.col("path")
-    ranged = forest.repartitionByRange("region", F.when(F.col("crowd") > LEAF, path))
+    place = (F.when(F.col("crowd") > LEAF, key) for key in (path, F.col("doc_id")))
+    ranged = forest.repartitionByRange("region", *place)
     order = Window.partitionBy("region", "range").orderBy("path", "doc_id")
     # The deepest prefix that over LEAF documents share, this one among them; it goes one deeper.
     crowded_to = F.max(_common_digits(path, F.lead(path, LEAF).over(order)))
@@ -186,8 +187,9 @@ def _confirm(texts: DataFrame, shingle: int, bar: Fraction, pairs: DataFrame) ->
             yield batch.select(["a", "b"]).filter(both * bar.denominator >= either * bar.numerator)
 
     texts = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    paired = pairs.distinct().join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
-    return paired.mapInArrow(compare, "a long, b long")
+    # The pairs of a hub are too narrow for Spark to see the skew that its text will make of them.
+    paired = join_many_to_many(materialize(pairs.distinct()), texts.toDF("a", "text"), ["a"])
+    return paired.join(texts.toDF("b", "other"), "b").mapInArrow(compare, "a long, b long")
 
 
 def _components(links: DataFrame) -> DataFrame:
