@@ -2,9 +2,12 @@
 
 Two vectors at an angle t fall on the same side of a random hyperplane with probability 1 - t / pi.
 A table buckets the vectors by `bits` such signs, and there are enough tables for a pair at the
-threshold to share a bucket in all but `MISS_RATE` of cases. Cosines are computed exactly inside the
-buckets. A pair counts in the first table that brings it together, and tasks return only counts and
-a spanning forest, never the pairs. Large buckets are cut into tiles that spread over the cluster.
+threshold to share a bucket in all but `MISS_RATE` of cases. A larger table gets more bits, so that
+chance meetings stay rare, and those that happen are recognised by a short sketch of further signs.
+
+Only then are the vectors fetched, and cosines computed exactly. A pair counts in the first table
+that brings it together, and tasks return only counts and a spanning forest, never the pairs. Large
+buckets are cut into tiles that spread over the cluster.
 """
 
 import math
@@ -13,23 +16,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.kernels.graph import label_edges
 from fieldbook.llm.arrays import from_lists, matrix_to_lists, run_heads
 from fieldbook.operators.components import connected_components
 from fieldbook.operators.skew import every_salt, lookup, salt, spread
-from fieldbook.sources.workspace import materialize
+from fieldbook.sources.workspace import materialize, store_as_table
 
 MISS_RATE = 1e-5
 TILE_ROWS = 512
+# A table has about 2 ** SPARE_BITS buckets for each vector. A sketch is two words of signs.
+SPARE_BITS, WORD_BITS = 3, 62
 # Small buckets go to Python many at a time.
 SMALL_BUCKET, ROWS_PER_GROUP = 64, 20_000
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, bits: int = 18, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, threshold: float = 0.98, bits: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Link the rows with one `label` whose `embedding`s have at least this cosine.
 
@@ -38,13 +43,14 @@ def near_duplicate_vectors(
     or has a null or non-finite component, links with nothing; nor do vectors of different lengths.
     Repeated rows are each returned and count as links of one another. Rows without an id are left
     out, other columns are ignored, and no vectors give no rows. More `bits` make buckets smaller
-    and tables more; about log2 of the rows per label is a good choice.
+    and tables more, at the same miss rate; by default they follow the number of rows.
     """
-    if not (0 < threshold <= 1 and 0 < bits < 63):
-        raise ValueError("The threshold must be above 0 and at most 1, and bits from 1 to 62")
+    bits = bits or vectors.count().bit_length() + SPARE_BITS
+    if not (0 < threshold <= 1 and 0 < bits <= WORD_BITS):
+        raise ValueError(f"The threshold must be in (0, 1], and bits from 1 to {WORD_BITS}")
     together = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(MISS_RATE) / math.log(max(1 - together, 0.1)))
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     rows = vectors.dropna(subset="vec_id").select(
@@ -61,8 +67,10 @@ def near_duplicate_vectors(
         .groupBy(*same, "label", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    signs = F.arrow_udf(lambda column: _signs(column, tables, bits), "array<long>")
-    originals = materialize(originals.withColumn("signs", signs("vector")))
+    signs = F.arrow_udf(lambda column: _signs(column, tables, bits, seed=0), "array<long>")
+    sketch = F.arrow_udf(lambda column: _signs(column, 2, WORD_BITS, seed=1), "array<long>")
+    hashed = originals.withColumns({"signs": signs("vector"), "sketch": sketch("vector")})
+    originals = store_as_table(hashed)
     found = materialize(_compare_buckets(originals, threshold, tables, tile_rows))
 
     links = found.where("node != root").select("node", "root").distinct()
@@ -74,7 +82,7 @@ def near_duplicate_vectors(
         .join(connected_components(links), "node", "left")
     )
     component = F.coalesce("component", "node", "vec_id")
-    return rows.join(summary, same, "left").select(
+    return lookup(rows, summary, same).select(
         "vec_id",
         (F.zeroifnull("degree") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -86,15 +94,15 @@ def _units(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, which rows have it and their unit vectors."""
     sizes = np.asarray(lists.value_lengths())
     for size in np.unique(sizes):
-        matrix = from_lists(lists.filter(sizes == size))[0].reshape(-1, size)
+        matrix = from_lists(lists.filter(sizes == size))[0].reshape(-1, size).astype(float)
         matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
         yield np.flatnonzero(sizes == size), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _signs(lists: pa.Array, tables: int, bits: int) -> pa.Array:
+def _signs(lists: pa.Array, tables: int, bits: int, seed: int) -> pa.Array:
     codes = np.zeros((len(lists), tables), np.int64)
     for rows, units in _units(lists):
-        planes = np.random.default_rng(0).normal(size=(units.shape[1], tables * bits))
+        planes = np.random.default_rng(seed).normal(size=(units.shape[1], tables * bits))
         for table, sides in enumerate(np.split(planes, tables, axis=1)):
             codes[rows, table] = (units @ sides > 0) @ (1 << np.arange(bits))
     return matrix_to_lists(codes)
@@ -112,12 +120,12 @@ def _compare_buckets(
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     groups = originals.count() * tables // ROWS_PER_GROUP + 1
     tiled = (
-        lookup(entries, sizes, "bucket", "inner")
+        _with_likely_partner(lookup(entries, sizes, "bucket", "inner"), originals, threshold)
         .withColumns({"block": salt(blocks, "digest"), "other": every_salt(blocks)})
         .withColumn("tile", tile)
         .withColumn("group", F.when(F.col("count") > SMALL_BUCKET, tile).otherwise(tile % groups))
         .join(originals, ["digest", "check"])
-        .drop("bucket", "count", "label")
+        .drop("bucket", "count", "label", "sketch")
     )
     return (
         spread(tiled, "group")
@@ -129,6 +137,26 @@ def _compare_buckets(
     )
 
 
+def _with_likely_partner(entries: DataFrame, originals: DataFrame, threshold: float) -> DataFrame:
+    """Drop the members of small buckets whose sketch is too far from all others there."""
+    flip, size = math.acos(threshold) / math.pi, 2 * WORD_BITS
+    chances = [math.comb(size, n) * flip**n * (1 - flip) ** (size - n) for n in range(size + 1)]
+    most = next(n for n in range(size + 1) if sum(chances[n + 1 :]) < MISS_RATE / 100)
+
+    def is_near(other: Column) -> Column:
+        return sum(F.bit_count(other[n].bitwiseXOR(F.col("sketch")[n])) for n in range(2)) <= most
+
+    large = F.col("count") > SMALL_BUCKET
+    # Each member of a large bucket has a window of its own.
+    bucket = Window.partitionBy("bucket", F.when(large, F.col("digest")))
+    return (
+        entries.join(originals.select("digest", "check", "sketch"), ["digest", "check"])
+        .withColumn("others", F.collect_list("sketch").over(bucket))
+        .where(large | (F.size(F.filter("others", is_near)) > 1))
+        .select(*entries.columns)
+    )
+
+
 def _compare_tiles(threshold: float, rows: pa.Table) -> pa.Table:
     """A tile holds one block of a bucket, to compare with itself, or two, to compare across."""
     rows = rows.sort_by([("tile", "ascending"), ("block", "ascending")]).combine_chunks()

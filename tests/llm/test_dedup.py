@@ -12,14 +12,14 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from fieldbook.formats.storage import Storage
-from fieldbook.llm import collection_bwt, suffix_dedup
+from fieldbook.llm import collection_bwt, embedding_dedup, suffix_dedup
 from fieldbook.llm.arrays import mix
 from fieldbook.llm.embedding_dedup import near_duplicate_vectors
 from fieldbook.llm.lsh_forest import near_duplicates
 from fieldbook.llm.parcels import Letters, Routes
 from fieldbook.llm.recompression import window_anchors
 from fieldbook.llm.shards import FAN_OUT_SETTING, Shards
-from fieldbook.llm.substring_dedup import remove_repeated_passages
+from fieldbook.llm.substring_dedup import Passages, Suspects, remove_repeated_passages
 from fieldbook.llm.suffix_dedup import remove_repeated_bytes
 from fieldbook.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, text
@@ -87,6 +87,14 @@ def test_passages_stay_only_in_their_first_document(spark, window):
     assert all(row.text == texts[ids.index(row.doc_id)] for row in result if not row.n_removed)
 
 
+def test_long_symbols_verify_all_but_the_edges_of_a_repeat(spark, monkeypatch):
+    passage, none = text(0, 5000), Passages(*(np.zeros(0, kind) for kind in "qqQIq"))
+    docs = documents(spark, [f"{text(seed, 99)} {passage} {text(seed + 2, 9)}" for seed in (1, 2)])
+    monkeypatch.setattr(Suspects, "windows", lambda own: none)
+    first, second = values(remove_repeated_passages(docs, 13), "n_removed")
+    assert first == 0 and 4800 < second <= 5000
+
+
 @pytest.mark.parametrize("window", [2, 5, 13, 50])
 @pytest.mark.parametrize("alphabet", [2, 3, 1000])
 def test_equal_windows_get_equal_anchors(window, alphabet):
@@ -130,7 +138,7 @@ def test_every_byte_of_a_repeated_string_goes(spark, tmp_path, length, floor, co
 
 def test_only_common_prefixes_remove_anything_even_under_a_crowded_anchor(spark, monkeypatch):
     passage, build = text(0, 40), collection_bwt.build_suffix_array
-    texts = [f"{text(seed, 20)} {passage} {text(-seed, 20)}" for seed in range(1, 200)] * 3
+    texts = [f"{text(seed, 20)} {passage} {text(seed + 200, 20)}" for seed in range(1, 200)] * 3
     remove = partial(remove_repeated_bytes, documents(spark, texts), 100, collection_bytes=8000)
 
     def without_common_prefixes(data, *arguments):
@@ -222,6 +230,24 @@ def test_vector_links_are_those_of_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0)).isEmpty()
 
 
+def test_only_vectors_with_a_likely_partner_are_fetched(spark, monkeypatch):
+    random, fetched = np.random.default_rng(0), spark.sparkContext.accumulator(0)
+    vectors = random.normal(size=(20_000, 64))
+    axes = np.linalg.qr(np.stack([vectors[:200], vectors[200:400]], axis=2)).Q
+    vectors[:200], vectors[200:400] = axes[..., 0], axes @ [0.9801, (1 - 0.9801**2) ** 0.5]
+    compare = embedding_dedup._compare_tiles
+
+    def counted(threshold, rows):
+        fetched.add(int((rows["node"].to_numpy() >= 400).sum()))
+        return compare(threshold, rows)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_tiles", counted)
+    table = pa.table({"vec_id": range(20_000), "embedding": list(vectors), "label": [0] * 20_000})
+    result = near_duplicate_vectors(spark.createDataFrame(table))
+    assert values(result.where("n_links = 1"), "vec_id") == [*range(400)]
+    assert fetched.value < 20
+
+
 @pytest.mark.parametrize(
     "operator", [near_duplicates, remove_repeated_passages, remove_repeated_bytes]
 )
