@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     labels = answers.groupBy("node").agg(F.min("root").alias("component"))
     disputes = materialize(
-        answers.join(labels, "node")
+        lookup(answers, labels, "node", "inner")
         .where(F.col("root") != F.col("component"))
         .select(F.col("root").alias("a"), F.col("component").alias("b"))
         .distinct()
