@@ -6,9 +6,9 @@ line, and the search for block boundaries in one, are sequential.
 
 from collections.abc import Iterator
 from functools import partial
-from weakref import WeakSet
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,8 +26,6 @@ from fieldbook.sources import files
 
 FILE_BYTES = 128 << 20
 
-_sessions_with_writer: WeakSet[SparkSession] = WeakSet()
-
 
 def write_documents(
     blocks: DataFrame, folder: str, field: str, file_bytes: int = FILE_BYTES
@@ -112,6 +110,8 @@ def required(value: Column, problem: str) -> Column:
 def _offer_writer(spark: SparkSession) -> None:
     """Spark looks a Python data source up in the session that is active on the calling thread."""
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
-    if spark not in _sessions_with_writer:
+    try:
         spark.dataSource.register(JsonDocuments)
-        _sessions_with_writer.add(spark)
+    except AnalysisException as error:
+        if error.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+            raise
