@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions import ColumnOrName, labels
@@ -155,42 +155,48 @@ def route_sheet(stops: DataFrame) -> DataFrame:
 def nest_routes(stops: DataFrame, homes: DataFrame, month: date, exported_at: str) -> DataFrame:
     """The documents of the reps with stops in a month, as blocks of a day's ordered `stops`.
 
-    A document is never one value and a rep never one window. Each block has its document's `meta`,
-    and `part` orders the blocks of a day, which are numbered on from the sizes of the earlier ones.
+    A document is never one value. Each block has its document's `meta`, and `part` orders the
+    blocks of a day. Positions and totals come from the blocks' sizes, so no window sees a stop.
     """
-
-    def exported(stop: Column, index: Column) -> Column:
-        numbered = stop.withField("position", (or_zero("earlier") + index + 1).cast("int"))
-        return F.struct(*[numbered[name].alias(field) for name, field in EXPORTED_STOP.items()])
-
-    stops = routes_in_month(stops, month)
-    parts = stops.groupBy(*DAY, F.shiftright("stop_no", EXPORTED_BLOCK_BITS).alias("part"))
-    ordered = F.sort_array(F.collect_list(F.struct("stop_no", "customer_key", *STOP_DETAILS)))
-    through = F.sum("count").over(Window.partitionBy(*DAY).orderBy("part"))
-    earlier = parts.count().select(*DAY, "part", (through - F.col("count")).alias("earlier"))
-    home = F.struct(F.col("home_lat").alias("lat"), F.col("home_lon").alias("lon")).alias("home")
-    meta = F.struct(*[F.col(name).alias(field) for name, field in EXPORTED_SUMMARY.items()], home)
-    summaries = (
-        route_month_totals(stops)
-        .join(homes, "rep_id")
-        .withColumn("exported_at", F.lit(exported_at))
-        .select("rep_id", meta.alias("meta"))
+    part = F.expr(f"shiftright(stop_no, {EXPORTED_BLOCK_BITS}) AS part")
+    parts = routes_in_month(stops, month).groupBy(*DAY, part)
+    of_rep = "OVER (PARTITION BY rep_id)"
+    sizes = parts.count().selectExpr(
+        "*",
+        f"sum(count) {of_rep} AS total_visits",
+        f"bigint(bit_count(bit_or(shiftleft(1L, day(route_date))) {of_rep})) AS total_days",
+        "sum(count) OVER (PARTITION BY rep_id, route_date ORDER BY part) - count AS earlier",
+    )
+    summary = _renamed(EXPORTED_SUMMARY | {"struct(home_lat AS lat, home_lon AS lon)": "home"})
+    heads = (
+        sizes.join(homes, "rep_id")
+        .withColumns({"month": month_key("route_date"), "exported_at": F.lit(exported_at)})
+        .selectExpr(*DAY, "part", "earlier", f"struct({summary}) AS meta")
     )
+    stored = ", ".join(["stop_no", "customer_key", *STOP_DETAILS])
+    fields = {
+        "int(earlier + index + 1)" if name == "position" else f"stop.{name}": field
+        for name, field in EXPORTED_STOP.items()
+    }
+    numbered = f"transform(stops, (stop, index) -> struct({_renamed(fields)})) AS stops"
     return (
-        parts.agg(ordered.alias("stops"))
-        .join(earlier.where("earlier > 0"), [*DAY, "part"], "left")
-        .select(*DAY, "part", F.transform("stops", exported).alias("stops"))
-        .transform(lookup, summaries, "rep_id", "inner")
+        parts.agg(F.expr(f"sort_array(collect_list(struct({stored}))) AS stops"))
+        .join(heads, [*DAY, "part"])
+        .selectExpr(*DAY, "part", "meta", numbered)
     )
 
 
 def unnest_routes(blocks: DataFrame) -> DataFrame:
     """One row per stop of the blocks of exported documents, with its document's summary."""
-    return blocks.withColumn("stop", F.explode("stops")).select(
+    return blocks.withColumn("stop", F.explode("stops")).selectExpr(
         "rep_id",
-        *[F.col("meta")[field].alias(name) for name, field in EXPORTED_SUMMARY.items()],
-        F.col("meta.home.lat").alias("home_lat"),
-        F.col("meta.home.lon").alias("home_lon"),
+        *[f"meta.{field} AS {name}" for name, field in EXPORTED_SUMMARY.items()],
+        "meta.home.lat AS home_lat",
+        "meta.home.lon AS home_lon",
         "route_date",
-        *[F.col("stop")[field].alias(name) for name, field in EXPORTED_STOP.items()],
+        *[f"stop.{field} AS {name}" for name, field in EXPORTED_STOP.items()],
     )
+
+
+def _renamed(fields: dict[str, str]) -> str:
+    return ", ".join(f"{value} AS {name}" for value, name in fields.items())
