@@ -82,7 +82,7 @@ def minhash_bands(sets: pd.Series, band_count: int, band_size: int) -> pd.Series
 
 
 def best_new_products(users: pd.DataFrame, items: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each user's best `count` items not `bought`, by 'factors' and by 'popularity'.
+    """Each user's best `count` items not `bought`, by the product of their `features`.
 
     Scores are rounded, so that ties go to the smaller item and not to rounding noise.
     """
@@ -90,19 +90,16 @@ def best_new_products(users: pd.DataFrame, items: pd.DataFrame, count: int) -> p
     codes, parts = items["item"].to_numpy(), []
     for first in range(0, len(users) if len(items) else 0, ROWS_PER_STEP):
         step = users.iloc[first : first + ROWS_PER_STEP]
-        barred = np.zeros((len(step), len(items)))
-        for row, bought in zip(barred, step["bought"]):
+        affinity = np.stack(step["features"]) @ np.stack(items["features"]).T
+        scores = affinity.round(SCORE_DECIMALS)
+        for row, bought in zip(scores, step["bought"]):
             row[codes.searchsorted([] if bought is None else bought)] = -np.inf
-        affinity = np.stack(step["features"]).astype(float) @ np.stack(items["features"]).T
-        methods = {"factors": affinity.round(SCORE_DECIMALS), "popularity": items["buyers"].values}
-        for method, scores in methods.items():
-            scores = scores + barred
-            best = np.argsort(-scores, kind="stable")[:, :count]
-            found = {
-                "user": step["user"].to_numpy().repeat(best.shape[1]),
-                "method": method,
-                "item": codes[best].ravel(),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-            parts.append(pd.DataFrame(found)[found["score"] > -np.inf])
+        best = np.argsort(-scores, kind="stable")[:, :count]
+        found = {
+            "user": step["user"].to_numpy().repeat(best.shape[1]),
+            "method": step["method"].iloc[0],
+            "item": codes[best].ravel(),
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
+        parts.append(pd.DataFrame(found)[found["score"] > -np.inf])
     return pd.concat(parts) if parts else pd.DataFrame()

@@ -1,8 +1,9 @@
 """Which products a customer is likely to start buying, judged by what all customers buy.
 
 Implicit-feedback ALS (Hu, Koren and Volinsky, 2008) gives every customer and product a short vector
-from every purchase, and a product's score is the product of the two. Customers and products are
-scored in blocks of fixed size, so no row or task grows with the catalogue.
+from every purchase, and a product's score is the product of the two. No score exceeds the product
+of the vectors' lengths. So customers meet the block of the longest product vectors first, and then
+only those blocks that could still beat what they have. The result is that of scoring everything.
 """
 
 from datetime import date
@@ -11,14 +12,19 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.kernels.baskets import best_new_products
+from fieldbook.kernels.baskets import SCORE_DECIMALS, best_new_products
 from fieldbook.operators.skew import every_salt, lookup, number_rows, top_per_group
 from fieldbook.rules import CUSTOMER
 from fieldbook.sources.workspace import materialize
 
 FACTORS, ITERATIONS, CONFIDENCE, REGULARISATION = 16, 8, 4.0, 0.2
 ALS_BLOCKS = 4
-CUSTOMERS_PER_BLOCK, PRODUCTS_PER_BLOCK = 5_000, 5_000
+CUSTOMERS_PER_BLOCK, PRODUCTS_PER_BLOCK = 5_000, 1_000
+
+USER = ["user", "method"]
+USER_BLOCK = [*USER, "block"]
+TILE = ["method", "group", "block"]
+SCORES = "user long, method string, item long, score double"
 
 
 def purchase_history(invoiced: DataFrame, held_out_from: date) -> DataFrame:
@@ -48,7 +54,7 @@ def rank_new_products(history: DataFrame, count: int, als_blocks: int = ALS_BLOC
     strength = F.round(F.log2(F.col("orders") + 1), 3).alias("rating")
     ratings = lookup(bought.join(customers, CUSTOMER), products, "product_id", "inner")
     ratings = materialize(ratings.select("user", "item", strength).orderBy("user", "item"))
-    scores = _best_scores(ratings, products, customers.count(), count, als_blocks)
+    scores = best_scores(*_vectors(ratings, products, als_blocks), ratings, count)
     return (
         top_per_group(scores, ["user", "method"], [F.desc("score"), "item"], count, "product_rank")
         .join(customers, "user")
@@ -69,32 +75,59 @@ def recommendation_hits(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _best_scores(
-    ratings: DataFrame, products: DataFrame, users: int, count: int, als_blocks: int
+def best_scores(
+    users: DataFrame,
+    items: DataFrame,
+    bought: DataFrame,
+    count: int,
+    products_per_block: int = PRODUCTS_PER_BLOCK,
 ) -> DataFrame:
-    """Each user's best `count` new items in every block of products, by either method."""
-    schema = "user long, method string, item long, score double"
-    if ratings.isEmpty():
-        return ratings.sparkSession.createDataFrame([], schema)
-    model = (
-        ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, alpha=CONFIDENCE, seed=0)
-        .setImplicitPrefs(True)
-        .setNumBlocks(als_blocks)
-        .fit(ratings)
-    )
-    blocks = products.count() // PRODUCTS_PER_BLOCK + 1
-    block = F.expr(f"item div {PRODUCTS_PER_BLOCK}").alias("block")
-    owned = ratings.groupBy("user", block).agg(F.collect_list("item").alias("bought"))
-    left = (
-        model.userFactors.toDF("user", "features")
-        .select("*", F.expr(f"user div {CUSTOMERS_PER_BLOCK} AS group"))
-        .withColumn("block", every_salt(blocks))
-        .join(owned, ["user", "block"], "left")
+    """Scores that include each user's best `count` of the items not `bought`, by every `method`.
+
+    Users are numbered without gaps. They and the items have `features` for each method, and should
+    be stored.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    by_length = [F.desc("length"), "item"]
+    ranked = number_rows(items.withColumn("length", length), ["method"], by_length, "rank")
+    items = materialize(ranked.withColumn("block", F.expr(f"(rank - 1) div {products_per_block}")))
+    owned = lookup(bought, items.select("item", "method", "block"), "item", "inner")
+    owned = materialize(owned.groupBy(*USER_BLOCK).agg(F.collect_list("item").alias("bought")))
+    groups = (users.agg(F.max("user")).first()[0] or 0) // CUSTOMERS_PER_BLOCK + 1
+
+    def score(visits: DataFrame, offered: DataFrame) -> DataFrame:
+        visitors = visits.join(owned, USER_BLOCK, "left").groupBy(*TILE)
+        tiles = visitors.cogroup(offered.withColumn("group", every_salt(groups)).groupBy(*TILE))
+        return tiles.applyInPandas(lambda who, what: best_new_products(who, what, count), SCORES)
+
+    users = users.withColumn("group", F.expr(f"user div {CUSTOMERS_PER_BLOCK}"))
+    first = materialize(score(users.selectExpr("*", "0L AS block"), items.where("block = 0")))
+    to_beat = F.when(F.count("*") == count, F.min("score") - 10.0**-SCORE_DECIMALS)
+    heads = items.where(f"block > 0 AND (rank - 1) % {products_per_block} = 0")
+    later = heads.groupBy("method").agg(F.collect_list(F.struct("block", "length")).alias("later"))
+    promising = F.filter(
+        "later", lambda block: F.isnull("to_beat") | (block.length * length >= F.col("to_beat"))
     )
-    right = (
-        model.itemFactors.toDF("item", "features")
-        .join(products, "item")
-        .select("*", block, every_salt(users // CUSTOMERS_PER_BLOCK + 1).alias("group"))
+    visits = (
+        users.join(first.groupBy(*USER).agg(to_beat.alias("to_beat")), USER, "left")
+        .transform(lookup, later, "method")
+        .select(*users.columns, F.explode(promising["block"]).alias("block"))
     )
-    pairs = left.groupBy("group", "block").cogroup(right.groupBy("group", "block"))
-    return pairs.applyInPandas(lambda who, what: best_new_products(who, what, count), schema)
+    return first.union(score(visits, items.where("block > 0")))
+
+
+def _vectors(ratings: DataFrame, products: DataFrame, als_blocks: int) -> list[DataFrame]:
+    """The `features` of users and of items. Popularity is a model with the one factor of buyers."""
+    users, method = ratings.select("user").distinct(), "'popularity' AS method"
+    users = users.selectExpr("user", method, "array(1D) AS features")
+    items = products.selectExpr("item", method, "array(double(buyers)) AS features")
+    if not ratings.isEmpty():
+        model = (
+            ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, alpha=CONFIDENCE, seed=0)
+            .setImplicitPrefs(True)
+            .setNumBlocks(als_blocks)
+            .fit(ratings)
+        )
+        users = users.union(model.userFactors.selectExpr("id", "'factors'", "features"))
+        items = items.union(model.itemFactors.selectExpr("id", "'factors'", "features"))
+    return [materialize(users), materialize(items)]

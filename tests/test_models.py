@@ -3,10 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.models import demand
+from fieldbook.models.recommend import best_scores
 from fieldbook.plans import predictions
 from fieldbook.plans.products_sql import PRODUCT_LINES
 from fieldbook.sources.run_log import read_run_log
@@ -84,6 +86,24 @@ def test_the_best_recommendations_do_not_depend_on_how_many_are_asked(spark, sma
     assert values(many.where("product_rank <= 10")) == values(ten)
 
 
+def test_skipping_blocks_by_length_loses_no_best_product(spark):
+    random = np.random.default_rng(0)
+    users = random.normal(size=(30, 4))
+    items = random.normal(size=(400, 4)) * random.lognormal(0, 1.5, (400, 1))
+    bought = random.random((30, 400)) < np.linspace(0, 1, 30)[:, None] ** 8
+
+    def vectors(name: str, matrix: np.ndarray):
+        rows = [(number, "any", row) for number, row in enumerate(matrix.tolist())]
+        return spark.createDataFrame(rows, f"{name} long, method string, features array<double>")
+
+    pairs = spark.createDataFrame(np.argwhere(bought).tolist(), "user long, item long")
+    found = best_scores(vectors("user", users), vectors("item", items), pairs, 5, 25).toPandas()
+    assert len(found) < 0.4 * 30 * (400 // 25) * 5
+    for user, scores in enumerate(users @ items.T):
+        best = [item for item in np.argsort(-scores) if not bought[user, item]][:5]
+        assert list(found[found["user"] == user].nlargest(5, "score")["item"]) == best
+
+
 def test_a_season_survives_a_month_without_sales(spark):
     months = [date(year, month, 1) for year in (2024, 2025) for month in range(1, 13) if month != 8]
     lines = spark.createDataFrame(
