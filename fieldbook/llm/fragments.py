@@ -20,6 +20,8 @@ FRAGMENT = np.dtype(
 )
 LEVELS = 3
 MIN_LENGTH, SYMBOL_BYTES = 8, 32
+# Longer anchors are hardly rarer, but make more fragments that overlap more.
+MAX_ANCHOR = 40
 BYTES_AT_ONCE = 1 << 15
 HASHED_AT_ONCE = 1 << 19
 
@@ -32,7 +34,7 @@ class Cutting(NamedTuple):
     @property
     def anchor(self) -> int:
         """The bytes in an anchor of the first level."""
-        return max(MIN_LENGTH, self.length // 3)
+        return min(max(MIN_LENGTH, self.length // 3), MAX_ANCHOR)
 
     @property
     def reach(self) -> int:
