@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filters, deduplication, tokens and packing.
 
 Nothing else in the library depends on this package. The code that runs inside tasks travels with
-them by value, so executors need only the third-party libraries.
+them by value, so executors need only the third-party libraries. A broadcast is not pickled that
+way, so it must hold nothing but plain containers and arrays.
 """
 
 import sys

@@ -65,9 +65,15 @@ class Tagger(NamedTuple):
 
 
 class PersonalDataModel(NamedTuple):
-    """A `Tagger` shared with the executors. Its size is bounded by that of its examples."""
+    """The arrays of a `Tagger`, shared with the executors. Its examples bound their size."""
 
-    tagger: Broadcast
+    arrays: Broadcast
+
+    @property
+    def tagger(self) -> Tagger:
+        """The tagger itself, on any machine."""
+        vocabulary, *field = self.arrays.value
+        return Tagger(vocabulary, Field(*field))
 
     def spans(self, text: Column | str) -> Column:
         """The personal data in a whole text, by kind as in `KINDS` and then by start.
@@ -76,12 +82,11 @@ class PersonalDataModel(NamedTuple):
         they differ in kind; the field's overlap nothing. Null and empty texts have none. Only the
         text decides, so repeated rows agree, and a token whose labels tie stays plain.
         """
-        tagger = self.tagger
 
         @F.arrow_udf(SPANS)
         def personal_data(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in columns:
-                yield from (tagger.value(column[part]) for part in text_slices(column, BATCH_BYTES))
+                yield from (self.tagger(column[part]) for part in text_slices(column, BATCH_BYTES))
 
         return personal_data(text)
 
@@ -96,7 +101,8 @@ def fit_personal_data(
     columns are ignored, and invented words make up for a corpus that is small or empty.
     """
     examples = [*plant_examples(_passages(docs, max_passages), max_passages), *annotated]
-    return PersonalDataModel(docs.sparkSession.sparkContext.broadcast(Tagger.fit(examples)))
+    vocabulary, field = Tagger.fit(examples)
+    return PersonalDataModel(docs.sparkSession.sparkContext.broadcast((vocabulary, *field)))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -59,7 +59,7 @@ class Whitening(NamedTuple):
 
         @F.arrow_udf("array<double>")
         def whitened(vectors: pa.Array) -> pa.Array:
-            return matrix_to_lists(projection.value(vectors))
+            return matrix_to_lists(Projection(*projection.value)(vectors))
 
         return F.when(is_finite(vector), whitened(vector))
 
@@ -98,7 +98,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int =
     real = values > 10 * dimensions * EPSILON * values.max(initial=0)
     values, axes = values[real], axes[:, real]
     projection = Projection(origin, shift, axes / np.sqrt(values))
-    shared = rows.sparkSession.sparkContext.broadcast(projection)
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(projection))
     return Whitening(vectors, count, sums, values, axes, float(covariance.trace()), shared)
 
 

@@ -1,6 +1,7 @@
 """Patterns, message passing and the trained tagger. All personal data in here is made up."""
 
 import hashlib
+import pickle
 import re
 from itertools import product
 
@@ -70,7 +71,7 @@ def model(spark) -> PersonalDataModel:
 
 @pytest.fixture(scope="module")
 def tagger(model) -> Tagger:
-    return model.tagger.value
+    return model.tagger
 
 
 def test_on_a_tree_beliefs_and_slopes_are_those_of_all_labellings():
@@ -142,6 +143,10 @@ def test_odd_and_very_long_texts_are_masked_whole(spark, model):
     assert not any(flag for row in rows[len(texts) :] for flag in row.by_pattern)
 
 
+def test_executors_need_not_import_the_library_to_load_the_model(model):
+    assert b"fieldbook" not in pickle.dumps(model.arrays.value)
+
+
 def test_an_empty_table_still_gives_a_model(spark):
     nothing = documents(spark, [])
     assert nothing.select(fit_personal_data(nothing, max_passages=5).spans("text")).isEmpty()

@@ -1,6 +1,7 @@
 """Whitening agrees with a dense eigensolver, and has a defined result for every odd table."""
 
 import math
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,7 @@ def test_a_large_mean_and_equal_eigenvalues_cost_no_precision(spark):
     model = fit_whitening(rows, components=3)
     assert model.eigenvalues == pytest.approx([0.25, 0.25], rel=1e-14)
     *points, missing = (row[0] for row in rows.select(model.whiten("embedding")).collect())
-    assert missing is None
+    assert missing is None and b"fieldbook" not in pickle.dumps(model.projection.value)
     assert np.cov(np.transpose(points), bias=True) == pytest.approx(np.eye(2), abs=1e-12)
     with pytest.raises(ValueError, match="at most"):
         fit_whitening(spark.sql(f"SELECT sequence(0, {MAX_DIMENSIONS}) AS embedding"))
