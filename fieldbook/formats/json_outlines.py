@@ -4,10 +4,14 @@ The outline of a line is its text with the content of its lists left out. In its
 list's *cuts*: the positions in the file of its two brackets and of some commas between its items.
 `{"a":[{"n":1},{"n":2}]}` may become `{"a":[5,13,21]}`. Any task can then fetch the bytes between
 two neighbouring cuts, which are whole items.
+
+A file is outlined in byte ranges that need nothing from one another but the `Place` where each
+starts. That is a running sum of the `SURVEYS` of the ranges before it.
 """
 
 import io
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from typing import BinaryIO, NamedTuple
 
@@ -16,33 +20,75 @@ import pyarrow as pa
 
 from fieldbook.formats.storage import Storage
 
-OUTLINES = pa.schema({"file": pa.string(), "line_no": pa.int64(), "outline": pa.string()})
+# `depths` and `lists` say how much deeper a range ends if it starts outside a string, and inside.
+SURVEYS = pa.schema(
+    {
+        "file": pa.string(),
+        "size": pa.int64(),
+        "start": pa.int64(),
+        "line_breaks": pa.int64(),
+        "quotes": pa.int64(),
+        "depths": pa.list_(pa.int64()),
+        "lists": pa.list_(pa.int64()),
+    }
+)
+PARTS = pa.schema(
+    {
+        "file": pa.string(),
+        "start": pa.int64(),
+        "line_no": pa.int64(),
+        "text": pa.string(),
+        "text_bytes": pa.int64(),
+    }
+)
 BLOCK_BYTES = 256 << 10
 PIECE_BYTES = 1 << 20
+LOOK_BACK_BYTES = 256
 MAX_TEXT_BYTES = 16 << 20
+TOO_MUCH_TEXT = f"A line has over {MAX_TEXT_BYTES} bytes outside its lists"
 LINES_PER_BATCH = 1000
 # Blocks that start within one stretch of this size are fetched by a single read.
 STRETCH_BYTES = 2 << 20
 
 QUOTE, COMMA = b'",'
 MARKS = bytes(byte in b'",[]{}' for byte in range(256))
+OPENER_OF = bytes.maketrans(b"]}", b"[{")
 NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 
 
 class Lists(NamedTuple):
-    """The containers to leave out: those inside `depth` others that start with one of `openers`."""
+    """The containers to leave out: the outermost that start with one of `openers`.
+
+    Those that lie inside exactly `depth` other containers are cut between their items.
+    """
 
     depth: int
     openers: bytes
     block_bytes: int = BLOCK_BYTES
 
+    def steps(self) -> np.ndarray:
+        """How each byte changes the number of open containers, and that of open lists."""
+        return np.stack([NESTING, NESTING * np.isin(list(OPENER_OF), list(self.openers))])
+
+
+class Place(NamedTuple):
+    """Where a byte lies: in which line, whether in a string, in how many containers and lists."""
+
+    line_no: int = 1
+    in_string: bool = False
+    depth: int = 0
+    lists: int = 0
+
 
 class Outline:
-    """The outline of one line, which is fed in pieces."""
+    """The outline of one line from some place on, which is fed in pieces."""
 
-    def __init__(self, lists: Lists) -> None:
-        self.lists, self.text, self.text_bytes = lists, bytearray(), 0
-        self.in_string, self.depth, self.last_cut = False, 0, None
+    def __init__(self, lists: Lists, place: Place) -> None:
+        self.lists, self.steps, self.text, self.text_bytes = lists, lists.steps(), bytearray(), 0
+        self.line_no, self.in_string = place.line_no, place.in_string
+        self.nesting = np.array([[place.depth], [place.lists]])
+        # A list that began in an earlier range is cut at its first comma in this one.
+        self.last_cut = -lists.block_bytes if place.lists > 0 else None
 
     def feed(self, piece: bytes, offset: int) -> None:
         """Take the piece at an offset of the file. It must not end within an escape."""
@@ -53,7 +99,7 @@ class Outline:
                 self._keep(piece[copied : rim + 1])
                 self.last_cut = offset + rim
                 self.text += b"%d" % self.last_cut
-            elif self.last_cut is not None:
+            else:
                 self._cut(commas[: commas.searchsorted(offset + rim)])
                 self.text += b",%d" % (offset + rim)
                 self.last_cut, copied = None, rim
@@ -62,17 +108,20 @@ class Outline:
         else:
             self._cut(commas)
 
+    def part(self) -> dict:
+        """What has been fed, as the columns of `PARTS` that describe a line."""
+        text = self.text.decode(errors="replace")
+        return {"line_no": self.line_no, "text": text, "text_bytes": self.text_bytes}
+
     def _structure(self, piece: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The brackets of the containers at the lists' depth, and the commas directly in them."""
-        data = _without_escapes(piece)
-        places = np.flatnonzero(np.frombuffer(data.translate(MARKS), bool))
-        marks = np.frombuffer(data, np.uint8)[places]
-        in_string = np.logical_xor.accumulate(marks == QUOTE) ^ self.in_string
-        steps = NESTING[marks] * ~in_string
-        inner = self.depth - self.lists.depth + np.cumsum(steps) + (steps < 0) == 1
-        self.in_string ^= data.count(b'"') % 2 == 1
-        self.depth += int(steps.sum())
-        return places[inner & (steps != 0)], places[inner & (marks == COMMA) & ~in_string]
+        """The brackets of the lists, and the commas at the depth of their items."""
+        places, marks, quoted = _marks(piece, self.in_string)
+        steps = self.steps.take(marks, axis=1) * ~quoted
+        depth, lists = self.nesting + np.cumsum(steps, axis=1)
+        self.in_string ^= np.count_nonzero(marks == QUOTE) % 2 == 1
+        self.nesting += steps.sum(axis=1, keepdims=True)
+        rims = (steps[1] != 0) & (lists + (steps[1] < 0) == 1)
+        return places[rims], places[(marks == COMMA) & ~quoted & (depth == self.lists.depth + 1)]
 
     def _cut(self, commas: np.ndarray) -> None:
         while (due := commas.searchsorted(self.last_cut + self.lists.block_bytes)) < len(commas):
@@ -83,39 +132,60 @@ class Outline:
         self.text += text
         self.text_bytes += len(text)
         if self.text_bytes > MAX_TEXT_BYTES:
-            raise ValueError(f"A line has over {MAX_TEXT_BYTES} bytes outside its lists")
+            raise ValueError(TOO_MUCH_TEXT)
 
 
-def outline_lines(file: BinaryIO, lists: Lists, piece_bytes: int = PIECE_BYTES) -> Iterator[str]:
-    """The outline of every line of a file. Lines are independent, and need not be JSON."""
-    outline, offset = Outline(lists), 0
-    while piece := file.readline(piece_bytes):
-        if piece.endswith(b"\\") and _without_escapes(piece).endswith(b"\\"):
-            piece += file.read(1)
+def survey_range(file: BinaryIO, lists: Lists, span: dict) -> Iterator[dict]:
+    """Count the line breaks from a span's `start` to its `end`, and what follows the last one."""
+    steps, line_breaks, quotes, deeper = lists.steps(), 0, 0, np.zeros((2, 2), np.int64)
+    for _, piece in _pieces(file, span, PIECE_BYTES):
+        if piece.endswith(b"\n"):
+            line_breaks, quotes, deeper = line_breaks + 1, 0, np.zeros_like(deeper)
+            continue
+        _, marks, quoted = _marks(piece, quotes % 2 == 1)
+        counts = [np.bincount(marks[live], minlength=256) for live in (~quoted, quoted)]
+        deeper += steps @ np.transpose(counts)
+        quotes += np.count_nonzero(marks == QUOTE)
+    depths, open_lists = deeper.tolist()
+    yield {"line_breaks": line_breaks, "quotes": quotes, "depths": depths, "lists": open_lists}
+
+
+def outline_range(
+    file: BinaryIO, lists: Lists, span: dict, piece_bytes: int = PIECE_BYTES
+) -> Iterator[dict]:
+    """A part of the outline of every line that a span touches, given the `place` of its start.
+
+    Lines are independent, and need not be JSON.
+    """
+    outline = Outline(lists, Place(**span["place"] or {}))
+    for offset, piece in _pieces(file, span, piece_bytes):
         outline.feed(piece, offset)
-        offset += len(piece)
         if piece.endswith(b"\n"):
-            yield _decoded(outline)
-            outline = Outline(lists)
+            yield outline.part()
+            outline = Outline(lists, Place(outline.line_no + 1))
     if outline.text:
-        yield _decoded(outline)
+        yield outline.part()
 
 
-def outline_files(
-    storage: Storage, lists: Lists, batches: Iterator[pa.RecordBatch]
+def scan_ranges(
+    scan: Callable[[BinaryIO, Lists, dict], Iterator[dict]],
+    schema: pa.Schema,
+    storage: Storage,
+    lists: Lists,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The `OUTLINES` of every `file` of some batches."""
+    """The `SURVEYS` or `PARTS` of some batches of spans, each of which names its `file`."""
 
-    def rows(name: str) -> Iterator[tuple[str, int, str]]:
-        with io.BufferedReader(storage.open(name), PIECE_BYTES) as file:
+    def rows(span: dict) -> Iterator[dict]:
+        with io.BufferedReader(storage.open(span["file"]), PIECE_BYTES) as file:
             try:
-                yield from ((name, *line) for line in enumerate(outline_lines(file, lists), 1))
+                yield from (span | found for found in scan(file, lists, span))
             except ValueError as error:
-                raise ValueError(f"{error} in {name}") from None
+                raise ValueError(f"{error} in {span['file']}") from None
 
-    lines = (row for batch in batches for name in batch["file"].to_pylist() for row in rows(name))
-    for some in batched(lines, LINES_PER_BATCH):
-        yield pa.record_batch(list(zip(*some, strict=True)), OUTLINES)
+    found = (row for batch in batches for span in batch.to_pylist() for row in rows(span))
+    for some in batched(found, LINES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), schema)
 
 
 def fetch_blocks(
@@ -134,9 +204,38 @@ def fetch_blocks(
             yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _without_escapes(piece: bytes) -> bytes:
-    return piece.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+def _pieces(file: BinaryIO, span: dict, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """A span's bytes with their offsets. No piece goes beyond a line break or splits an escape."""
+    end, offset = _boundary(file, span["end"]), _boundary(file, span["start"])
+    file.seek(offset)
+    while offset < end and (piece := file.readline(min(piece_bytes, end - offset))):
+        if piece.endswith(b"\\") and _without_escapes(piece).endswith(b"\\"):
+            piece += file.read(1)
+        yield offset, piece
+        offset += len(piece)
+
 
+def _boundary(file: BinaryIO, offset: int) -> int:
+    """The first position from an offset on that splits neither an escape nor a character."""
+    if not offset:
+        return 0
+    run_start, before_run = offset, b""
+    while run_start and not before_run:
+        first = file.seek(max(run_start - LOOK_BACK_BYTES, 0))
+        before_run = file.read(run_start - first).rstrip(b"\\")
+        run_start = first + len(before_run)
+    file.seek(offset)
+    escaped = file.read((offset - run_start) % 2)
+    return offset + len(escaped) + re.match(rb"[\x80-\xbf]*", file.read(3)).end()
 
-def _decoded(outline: Outline) -> str:
-    return outline.text.decode("utf-8-sig", "replace").strip(" \t\r\n")
+
+def _marks(piece: bytes, in_string: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places and bytes of a piece's quotes, commas and brackets, and which are in strings."""
+    data = _without_escapes(piece)
+    places = np.flatnonzero(np.frombuffer(data.translate(MARKS), bool))
+    marks = np.frombuffer(data, np.uint8)[places]
+    return places, marks, np.logical_xor.accumulate(marks == QUOTE) ^ in_string
+
+
+def _without_escapes(piece: bytes) -> bytes:
+    return piece.replace(b"\\\\", b"__").replace(b'\\"', b"__")

@@ -1,30 +1,38 @@
 """Lines of JSON that may be larger than any task's memory, as rows that each hold a block of items.
 
-Spark renders and parses the blocks on all executors. Only the copying of finished bytes into a
-line, and the search for block boundaries in one, are sequential.
+Spark renders, finds and parses the blocks on all executors. Only the copying of finished bytes into
+a line is sequential.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldbook.formats.json_documents import Block, JsonDocuments
 from fieldbook.formats.json_outlines import (
-    OUTLINES,
+    MAX_TEXT_BYTES,
+    PARTS,
     STRETCH_BYTES,
+    SURVEYS,
+    TOO_MUCH_TEXT,
     Lists,
+    Place,
     fetch_blocks,
-    outline_files,
+    outline_range,
+    scan_ranges,
+    survey_range,
 )
 from fieldbook.operators.skew import spread
 from fieldbook.sources import files
 
 FILE_BYTES = 128 << 20
+RANGE_BYTES = 64 << 20
+PADDING = " \t\r\n\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def write_documents(
@@ -55,14 +63,31 @@ def write_documents(
 class JsonLines:
     """The lines of the files in a folder. `problem` starts the message about a malformed file."""
 
-    def __init__(self, spark: SparkSession, folder: str, lists: Lists, problem: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lists: Lists,
+        problem: str,
+        range_bytes: int = RANGE_BYTES,
+    ) -> None:
         self._files, self._lists, self._problem = files.list_files(spark, folder), lists, problem
-        self._storage = files.storage_of(spark, folder)
+        self._storage, self._range_bytes = files.storage_of(spark, folder), range_bytes
 
     def outlines(self) -> DataFrame:
         """Every line's `file`, `line_no` and `outline`: its text with cuts in place of items."""
-        find = partial(outline_files, self._storage, self._lists)
-        return self._files.mapInArrow(find, from_arrow_schema(OUTLINES))
+        line = ["file", "line_no"]
+        fits = F.sum("text_bytes").over(Window.partitionBy(line)) <= MAX_TEXT_BYTES
+        text = required(F.when(fits, F.col("text")), f"{TOO_MUCH_TEXT} in ")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "")
+        parts = self.outline_parts().withColumn("text", text)
+        return parts.groupBy(line).agg(F.btrim(joined, F.lit(PADDING)).alias("outline"))
+
+    def outline_parts(self) -> DataFrame:
+        """The `text` that the range at each `start` adds to the outline of a line."""
+        firsts = self._files.withColumn("start", F.lit(0).cast("bigint"))
+        later = spread(self._later_ranges(), "file", "start")
+        return self._scan(firsts.unionByName(later, allowMissingColumns=True), outline_range, PARTS)
 
     def blocks(self, lists: DataFrame, kind: str) -> DataFrame:
         """Replace the `cuts` of a list in a `file` by its `items`, in one row for each block.
@@ -101,6 +126,33 @@ class JsonLines:
         whole = required(F.when(F.isnull("_malformed"), F.col(name)), self._problem)
         return rows.select("*", F.inline(F.array(parsed))).select(*rows.columns, whole.alias(name))
 
+    def _later_ranges(self) -> DataFrame:
+        """Every range but a file's first, with the `place` at which it starts.
+
+        A range cannot tell whether it starts in a string, so its survey covers both cases. The
+        quotes before it in its line then choose one. The windows see one narrow row per range.
+        """
+        step = self._range_bytes
+        starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - step - 1, F.lit(step))
+        earlier = self._files.where(F.col("size") > step).withColumn("start", F.explode(starts))
+        surveys = self._scan(spread(earlier, "file", "start"), survey_range, SURVEYS)
+        in_file = Window.partitionBy("file").orderBy("start")
+        in_line = Window.partitionBy("file", "line_no").orderBy("start")
+        quotes = F.sum("quotes").over(in_line)
+        return (
+            surveys.withColumn("line_no", 1 + F.sum("line_breaks").over(in_file))
+            .withColumns({"case": (quotes - F.col("quotes")) % 2, "in_string": quotes % 2 == 1})
+            .withColumn("depth", F.sum(F.col("depths")[F.col("case")]).over(in_line))
+            .withColumn("lists", F.sum(F.col("lists")[F.col("case")]).over(in_line))
+            .withColumns({"start": F.col("start") + step, "place": F.struct(*Place._fields)})
+            .select("file", "size", "start", "place")
+        )
+
+    def _scan(self, ranges: DataFrame, scan: Callable, schema: pa.Schema) -> DataFrame:
+        spans = ranges.withColumn("end", F.least(F.col("start") + self._range_bytes, "size"))
+        each = partial(scan_ranges, scan, schema, self._storage, self._lists)
+        return spans.mapInArrow(each, from_arrow_schema(schema))
+
 
 def required(value: Column, problem: str) -> Column:
     """A value that fails the job if it is null, stating a `problem` and the row's `file`."""

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from fieldbook.formats.csv_ranges import range_records
 from fieldbook.formats.json_documents import Block, document_text
-from fieldbook.formats.json_outlines import Lists, outline_lines
+from fieldbook.formats.json_outlines import PIECE_BYTES, Lists, outline_range
 from fieldbook.formats.storage import Storage
 
 TRICKY = st.text('"\\,[]{}:\n\r aé', max_size=6)
@@ -42,6 +42,12 @@ def records_in_ranges(file: io.BytesIO, size: int, chunk: int, limit: int = 1000
     return found
 
 
+def outline_lines(data: bytes, lists: Lists, piece_bytes: int = PIECE_BYTES) -> list[str]:
+    whole = {"start": 0, "end": len(data), "place": None}
+    parts = outline_range(io.BytesIO(data), lists, whole, piece_bytes)
+    return [part["text"].strip() for part in parts]
+
+
 def parsed(text: str) -> list[list[str]]:
     return list(csv.reader(io.StringIO(text, newline="")))
 
@@ -96,7 +102,7 @@ def test_the_blocks_of_an_outline_are_the_items_of_its_lists(documents, block_by
     def items(cuts: list[int]) -> list:
         return [x for a, b in pairwise(cuts) for x in json.loads(b"[%b]" % data[a + 1 : b])]
 
-    lines = outline_lines(io.BytesIO(data), Lists(1, b"[", block_bytes), piece_bytes)
+    lines = outline_lines(data, Lists(1, b"[", block_bytes), piece_bytes)
     rebuilt = [{key: items(cuts) for key, cuts in json.loads(line).items()} for line in lines]
     assert rebuilt == documents
 
@@ -104,8 +110,8 @@ def test_the_blocks_of_an_outline_are_the_items_of_its_lists(documents, block_by
 def test_an_outline_keeps_other_containers_and_forgets_broken_lines():
     # The first line is no JSON on purpose.
     data = b'// say "hi [\n{"a":[{"n":1},{"n":2}],"b":{"c":[0]}}\r\n'
-    lines = list(outline_lines(io.BytesIO(data), Lists(1, b"[", 1)))
-    assert lines == ['// say "hi [', '{"a":[18,26,34],"b":{"c":[0]}}']
+    lines = outline_lines(data, Lists(1, b"[", 1))
+    assert lines == ['// say "hi [', '{"a":[18,26,34],"b":{"c":[45,47]}}']
 
 
 def test_blocks_are_joined_into_one_line_of_json():
