@@ -1,6 +1,8 @@
 """Exported plans stay whole under any file setting or retry, and no row ever holds one."""
 
 import json
+import subprocess
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -92,6 +94,16 @@ def test_a_retried_task_leaves_one_whole_copy_and_a_failed_job_nothing(spark, tm
     assert not list((tmp_path / "failed").iterdir())
 
 
+def test_workers_that_die_within_a_document_leave_no_trace(tmp_path):
+    folder, deaths = tmp_path / "plans", tmp_path / "deaths"
+    deaths.mkdir()
+    command = [sys.executable, "-m", "tests.dying_writer", str(folder), str(deaths)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert len(list(deaths.iterdir())) == 4
+    assert_all_numbered(folder, 20)
+    assert [path.name for path in folder.glob("_*")] == ["_SUCCESS"]
+
+
 def test_a_million_stops_of_one_rep_go_out_and_back_in_small_rows(spark, tmp_path):
     count, folder = 1_000_000, str(tmp_path / "plans")
     stops = spark.range(count, numPartitions=8).withColumns(
