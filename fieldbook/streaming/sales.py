@@ -14,6 +14,7 @@ from fieldbook.jobs.publish import checked_portfolio, portfolio_datasets, stampe
 from fieldbook.operators.erp import usable_rows
 from fieldbook.operators.portfolio import METRICS
 from fieldbook.operators.sales import invoiced_items, order_totals, orders_until, trailing_months
+from fieldbook.operators.skew import lookup
 from fieldbook.rules import CUSTOMER, window_bounds
 from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.partitioned import PartitionedTable
@@ -25,12 +26,14 @@ from fieldbook.streaming import retractions
 from fieldbook.streaming.runner import append_to_log, catch_up, for_each_batch, read_inbox
 
 SELLER_DAY = ["rep_id", "order_date"]
+ORDER_DAY = ["order_id", *SELLER_DAY]
 SUMMARY = "portfolio_summary"
 
 DAILY_REVENUE_SCHEMA = """
     rep_id string, order_date date, revenue decimal(18,2), line_count bigint, order_count bigint"""
 ORDER_DAYS_SCHEMA = """
-    order_id string, rep_id string, order_date date, revenue decimal(18,2), line_count bigint"""
+    order_id string, rep_id string, order_date date, headers bigint, revenue decimal(18,2),
+    line_count bigint"""
 CUSTOMER_MASTER_SCHEMA = """
     customer_id string, store_id string, rec_no bigint, customer_name string, city string,
     latitude string, longitude string, sales_class string, blocked string"""
@@ -110,9 +113,9 @@ def update_daily_revenue(
     """Keep invoiced revenue per seller and day, and return the twelve months up to `as_of`.
 
     A header and its lines may arrive any time apart, so a stream-to-stream join would have to hold
-    every line in its state for ever. Instead the state holds each order's totals and headers. A
-    batch replaces the orders that it changed and sums their months anew, reading no other month;
-    doing that twice is harmless. All dates are stored, so `as_of` may move from run to run.
+    every line in its state for ever. Instead the state holds `_order_tallies`. A batch replaces the
+    orders that it changed and sums their months anew, reading no other month; doing that twice is
+    harmless. All dates are stored, so `as_of` may move from run to run.
     """
 
     def by_month(name: str, schema: str) -> PartitionedTable:
@@ -120,34 +123,59 @@ def update_daily_revenue(
 
     orders = by_month("orders", ORDER_DAYS_SCHEMA)
     revenue = by_month("daily_revenue", DAILY_REVENUE_SCHEMA)
-    sums = [money_sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")]
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        sold = changed.select("*", F.inline(F.when(F.col("line_count") > 0, F.col("headers"))))
-        sold = materialize(sold.groupBy("order_id", *SELLER_DAY).agg(*sums))
-        if months := orders.partitions_of(sold):
-            others = orders.read(months).join(sold, "order_id", "left_anti")
-            orders.replace(others.unionByName(sold), months)
-            days = orders.read(months).groupBy(*SELLER_DAY)
-            revenue.replace(days.agg(*sums, F.count("*").alias("order_count")), months)
+        changed = materialize(changed)
+        totals, counted = changed.where("order_date IS NULL"), changed.dropna(subset="order_date")
+        if months := orders.partitions_of(totals.withColumn("order_date", F.explode("months"))):
+            orders.replace(_order_days(orders.read(months), counted, totals), months)
+            revenue.replace(_daily_revenue(orders.read(months)), months)
 
     headers = orders_until(read_inbox(spark, headers_inbox, "order_headers"), date.max)
     items = invoiced_items(read_inbox(spark, items_inbox, "order_items"))
-    header = F.struct(or_empty("rep_id").alias("rep_id"), "order_date").alias("header")
-    totals = (
-        headers.select("order_id", header)
-        .unionByName(items.select("order_id", "amount"), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            money_sum("amount").alias("revenue"),
-            F.count("amount").alias("line_count"),
-            F.collect_list("header").alias("headers"),
-        )
-    )
-    for_each_batch(totals, output, apply)
+    for_each_batch(_order_tallies(headers, items), output, apply)
     return revenue.read().where(F.col("order_date").between(window_bounds(as_of).first_day, as_of))
 
 
+def _order_tallies(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order's `headers` by seller and day, and a row without either for the order itself.
+
+    That row has the totals of the lines and the `months` of the headers. So no row grows with an
+    order's headers, and those of a crowded order spread over all partitions of the state.
+    """
+    sides = [
+        headers.select("order_id", or_empty("rep_id").alias("rep_id"), "order_date"),
+        headers.select("order_id", F.trunc("order_date", "month").alias("month")),
+        items.select("order_id", "amount"),
+    ]
+    arrived = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sides)
+    return arrived.groupBy(ORDER_DAY).agg(
+        F.count("order_date").alias("headers"),
+        F.collect_set("month").alias("months"),
+        money_sum("amount").alias("revenue"),
+        F.count("amount").alias("line_count"),
+    )
+
+
+def _order_days(stored: DataFrame, counted: DataFrame, totals: DataFrame) -> DataFrame:
+    """Stored orders by seller and day, with newer counts of headers and totals of lines."""
+    figures = ["revenue", "line_count"]
+    known = stored.unionByName(counted.select(*ORDER_DAY, "headers"), allowMissingColumns=True)
+    days = known.groupBy(ORDER_DAY).agg(*[F.max(c).alias(c) for c in ("headers", *figures)])
+    newer = totals.select("order_id", F.struct(*figures).alias("newer"))
+    current = {name: F.coalesce(f"newer.{name}", name) for name in figures}
+    return lookup(days, newer, "order_id").withColumns(current).drop("newer")
+
+
+def _daily_revenue(order_days: DataFrame) -> DataFrame:
+    """A repeated header repeats its order's lines."""
+    return order_days.where("line_count > 0").groupBy(SELLER_DAY).agg(
+        money_sum(F.col("revenue") * F.col("headers")).alias("revenue"),
+        F.sum(F.col("line_count") * F.col("headers")).alias("line_count"),
+        F.count("*").alias("order_count"),
+    )
+
+
 def _publish(publication: Publication, portfolio: DataFrame, summary: str, stamp: str) -> None:
     figures = portfolio.select(*CUSTOMER, "rep_id", "sector", *METRICS)
     publication.publish(stamped(portfolio_datasets(portfolio) | {summary: figures}, stamp))

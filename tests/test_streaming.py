@@ -179,3 +179,24 @@ def test_daily_revenue_leaves_untouched_months_alone(spark, deliver, output):
         file.write_bytes(b"unreadable")
     deliver("order_items", item("2", 5))
     assert values(run(), "revenue") == [5, 10]
+
+
+def test_the_headers_of_a_crowded_order_spread_over_the_state(spark, deliver, output):
+    sellers = [f"r{number:03d}" for number in range(400)]
+    days = ["20260601", "20260701", "20260701"]
+    crowd = [header("1", rep_id=seller, order_date=day) for seller in sellers for day in days]
+    inboxes = {
+        "headers_inbox": deliver("order_headers", *crowd[::2]),
+        "items_inbox": deliver("order_items", item("1", 10)),
+    }
+    run = partial(sales.update_daily_revenue, spark, **inboxes, output=output, as_of=TODAY)
+    run()
+    deliver("order_headers", *crowd[1::2])
+    deliver("order_items", item("1", 1))
+    assert values(run(), "rep_id", "revenue", "line_count", "order_count") == [
+        (seller, 11 * copies, 2 * copies, 1) for seller in sellers for copies in (1, 2)
+    ]
+    state = spark.read.format("statestore").load(f"{output}/checkpoint")
+    sizes = values(state.groupBy("partition_id").count(), "count")
+    assert sum(sizes) == 2 * len(sellers) + 1
+    assert max(sizes) < sum(sizes) / 4
