@@ -70,6 +70,26 @@ def join_many_to_many(
     return salted.join(repeated.hint("merge"), keys).drop("_salt")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, on: list[str], side: int = 64) -> DataFrame:
+    """An inner join in which both sides may crowd on one key. Both are read twice.
+
+    A key's pairs are cut into tiles of about `side` rows by `side` rows. A row goes to the tiles of
+    its own stripe only, and to none if its key has no partner.
+    """
+
+    def stripes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / side).alias(name))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup(rows, grid, on, "inner").withColumn(own, salt(F.col(own), *rows.columns))
+        return spread(placed.withColumn(other, every_salt(F.col(other))), *tile)
+
+    tile = [*on, "_down", "_across"]
+    grid = stripes(left, "_down").join(stripes(right, "_across"), on)
+    lefts, rights = tiled(left, "_down", "_across"), tiled(right, "_across", "_down")
+    return lefts.join(rights.hint("merge"), tile).drop("_down", "_across")
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

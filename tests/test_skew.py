@@ -72,6 +72,22 @@ def test_salting_a_crowded_key_loses_and_repeats_no_pair(lopsided):
     assert salted.count() == salted.distinct().count() == pair_count
 
 
+def test_tiles_split_a_key_that_crowds_either_side_or_both(spark):
+    sizes = {"both": (300, 300), "left": (3000, 2), "right": (2, 3000), "alone": (500, 0)}
+    left, right = (
+        spark.createDataFrame(
+            pd.DataFrame([(key, n) for key, size in sizes.items() for n in range(size[side])]),
+            f"key string, {name} long",
+        )
+        for side, name in enumerate("ab")
+    )
+    joined = skew.join_in_tiles(left, right, ["key"], side=20)
+    pairs = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert not pairs.duplicated(["key", "a", "b"]).any()
+    assert pairs["key"].value_counts().to_dict() == {"both": 90_000, "left": 6000, "right": 6000}
+    assert pairs.groupby("key")["task"].value_counts(normalize=True).max() < 0.6
+
+
 def test_small_groups_stay_spread_over_tasks(spark):
     groups = spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count()
     tasks = skew.spread(groups, F.xxhash64("key")).select(F.spark_partition_id())
