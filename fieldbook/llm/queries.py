@@ -140,7 +140,7 @@ def embedding_whitening(spark: SparkSession, source: str, components: int = 4) -
     rows = read_table(spark, source, "embeddings").where(is_finite("embedding"))
     rows = rows.select("vec_id", on_grid.alias("x"))
     model = fit_whitening(rows, "x", components)
-    deviation = _scaled_deviation(F.col("x"), model.count, model.sums).alias("deviation")
+    deviation = model.scaled_deviation("x").alias("deviation")
     return (
         rows.select("vec_id", deviation, model.whiten("x").alias("whitened"))
         .select("vec_id", "deviation", F.posexplode("whitened"))
@@ -182,19 +182,6 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _scaled_deviation(vector: Column, count: int, sums: list[int]) -> Column:
-    """The sum of (count * entry - sum) squared. Whole means come off first, to delay overflow."""
-    parts = [divmod(total, count) for total in sums]
-    means, rests = (F.lit([part[side] for part in parts]).cast("array<long>") for side in (0, 1))
-
-    def square(mean: Column, place: Column) -> Column:
-        centred = F.try_subtract(F.coalesce(F.get(vector, place), F.lit(0)), mean)
-        scaled = F.try_subtract(F.try_multiply(centred, F.lit(count)), rests[place])
-        return F.try_multiply(scaled, scaled)
-
-    return F.aggregate(F.transform(means, square), F.lit(0).cast("long"), F.try_add)
-
-
 def predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     """Each document's score, and 1 as `predicted` if that is at least the threshold."""
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))

@@ -5,7 +5,7 @@ on the dimension alone, is collected and decomposed by `tridiagonal`, and only t
 broadcast back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ from fieldbook.sources.workspace import store_as_table
 # This bounds the covariance and the projection at 128 MB each.
 MAX_DIMENSIONS = 4096
 
+Centring = Callable[[pa.Array], np.ndarray]
+
 
 class Projection(NamedTuple):
     """Centres rows and maps them to components. The mean is `origin` plus a small `shift`."""
@@ -32,7 +34,7 @@ class Projection(NamedTuple):
     matrix: np.ndarray
 
     def __call__(self, vectors: pa.Array) -> np.ndarray:
-        return (_as_matrix(vectors, len(self.origin)) - self.origin - self.shift) @ self.matrix
+        return (_centre(self.origin, vectors) - self.shift) @ self.matrix
 
 
 class Whitening(NamedTuple):
@@ -59,25 +61,46 @@ class Whitening(NamedTuple):
 
         @F.arrow_udf("array<double>")
         def whitened(vectors: pa.Array) -> pa.Array:
-            return matrix_to_lists(Projection(*projection.value)(vectors))
+            return matrix_to_lists(_project(projection, vectors))
 
         return F.when(is_finite(vector), whitened(vector))
 
+    def scaled_deviation(self, vector: Column | str) -> Column:
+        """The squared distance of a vector from the mean, times the square of `count`.
+
+        That is an exact integer, given a model and a vector of integers without nulls. It is null
+        where it outgrows 64 bits.
+        """
+        parts = np.array([divmod(total, self.count) for total in self.sums], np.int64)
+        count, (means, rests) = self.count, parts.reshape(-1, 2).T
+
+        @F.arrow_udf("long")
+        def deviation(vectors: pa.Array) -> pa.Array:
+            entries = _as_matrix(vectors, len(means), np.int64)
+            exact = np.square((entries - means) * count - rests).sum(axis=1)
+            # Integers wrap around silently, so floats tell whether they came close to doing so.
+            rough = np.square((entries - means) * float(count) - rests).sum(axis=1)
+            far = np.abs(entries - means.astype(float)).max(axis=1, initial=0) > 2.0**62
+            return pa.array(exact, mask=far | (rough > 1.5 * 2**63) | (exact < 0))
+
+        return deviation(vector)
+
     def explained(self) -> list[float]:
         """Each component's share of the whole variance."""
         return (self.eigenvalues / self.variance).tolist()
 
     def identity_error(self) -> float:
         """The most by which the measured covariance of the whitened fit list is off identity."""
-        size = len(self.eigenvalues)
-        whitened = self.fit_list.select(self.whiten("vector").alias("vector"))
-        _, covariance = _centred_moments(whitened, np.zeros(size), self.count)
+        size, whitened = len(self.eigenvalues), partial(_project, self.projection)
+        _, covariance = _centred_moments(self.fit_list, whitened, size, self.count)
         return float(np.abs(covariance - np.eye(size)).max(initial=0))
 
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has no null, infinite or NaN entry."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry * 1.0) < np.inf), F.lit(False))
+    entries = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
+    # The overlap is null, not false, where the vector or one of its entries is null.
+    return F.arrays_overlap(entries, F.lit([np.nan, np.inf, -np.inf])).eqNullSafe(False)
 
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", components: int = 4) -> Whitening:
@@ -93,7 +116,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int =
     vectors, count, dimensions = _fit_list(rows.select(F.col(column).alias("vector")))
     sums = _sums(vectors)
     origin = np.array([total / count for total in sums])
-    shift, covariance = _centred_moments(vectors, origin, count)
+    shift, covariance = _centred_moments(vectors, partial(_centre, origin), dimensions, count)
     values, axes = leading_eigenpairs(covariance, components)
     real = values > 10 * dimensions * EPSILON * values.max(initial=0)
     values, axes = values[real], axes[:, real]
@@ -121,13 +144,21 @@ def _sums(vectors: DataFrame) -> list[int | float]:
     return [int(value) if whole else value for _, value in sorted(totals)]
 
 
+def _centre(origin: np.ndarray, vectors: pa.Array) -> np.ndarray:
+    return _as_matrix(vectors, len(origin)) - origin
+
+
+def _project(projection: Broadcast, vectors: pa.Array) -> np.ndarray:
+    return Projection(*projection.value)(vectors)
+
+
 def _centred_moments(
-    vectors: DataFrame, origin: np.ndarray, count: int
+    vectors: DataFrame, centre: Centring, width: int, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """How far the mean lies from an `origin` very near it, and the covariance about that mean."""
-    size = len(origin) + 1
+    """The tiny mean of the rows that `centre` makes of vectors, and their covariance about it."""
+    size = width + 1
     cells = (
-        vectors.mapInArrow(partial(_sum_products, origin), "cell long, total double")
+        vectors.mapInArrow(partial(_sum_products, centre, size), "cell long, total double")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
         .toArrow()
@@ -140,20 +171,19 @@ def _centred_moments(
 
 
 def _sum_products(
-    origin: np.ndarray, batches: Iterator[pa.RecordBatch]
+    centre: Centring, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The upper triangle of one task's sum of outer products. A leading 1 yields the plain sums."""
-    size = len(origin) + 1
     products = np.zeros((size, size))
     for batch in batches:
-        centred = np.insert(_as_matrix(batch["vector"], len(origin)) - origin, 0, 1, axis=1)
+        centred = np.insert(centre(batch["vector"]), 0, 1, axis=1)
         products += centred.T @ centred
     cells = np.flatnonzero(np.triu(products))
     yield pa.record_batch({"cell": cells, "total": products.flat[cells]})
 
 
-def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def _as_matrix(vectors: pa.Array, width: int, kind: type = float) -> np.ndarray:
     values, bounds = from_lists(vectors)
-    sizes, matrix = np.minimum(np.diff(bounds), width), np.zeros((len(vectors), width))
+    sizes, matrix = np.minimum(np.diff(bounds), width), np.zeros((len(vectors), width), kind)
     matrix[np.arange(width) < sizes[:, None]] = values[ranges(bounds[:-1], sizes)]
     return np.nan_to_num(matrix, copy=False, posinf=0, neginf=0)

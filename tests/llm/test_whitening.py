@@ -113,3 +113,20 @@ def test_a_large_mean_and_equal_eigenvalues_cost_no_precision(spark):
     assert np.cov(np.transpose(points), bias=True) == pytest.approx(np.eye(2), abs=1e-12)
     with pytest.raises(ValueError, match="at most"):
         fit_whitening(spark.sql(f"SELECT sequence(0, {MAX_DIMENSIONS}) AS embedding"))
+
+
+def test_the_scaled_deviation_is_exact_up_to_the_largest_long(spark):
+    def frame(vectors: list[list[int]]):
+        return spark.createDataFrame(pa.table({"x": pa.array(vectors, pa.list_(pa.int64()))}))
+
+    low, edge = -(2**63), 1_012_333_500
+    model = fit_whitening(frame([[low, 0], [low, 1], [low + 1, 1]]), "x")
+    probes = [[low, edge + step] for step in range(-2, 3)]
+    probes += [[low + 1], [low, 2**32], [2**63 - 1, 0]]
+    exact = [
+        sum((3 * entry - total) ** 2 for entry, total in zip([*probe, 0], model.sums))
+        for probe in probes
+    ]
+    found = [row[0] for row in frame(probes).select(model.scaled_deviation("x")).collect()]
+    assert found == [value if value < 2**63 else None for value in exact]
+    assert found[0] is not None and found[4] is None
