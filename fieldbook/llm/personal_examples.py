@@ -52,6 +52,8 @@ LOOK_ALIKES = [
     'title = "~"', "size: ###", "the name is", "at home", "^^^", "#" * 16, "I", "A _", "~ ~ ~",
     "_._@_.com", "_##@_._.org", "1#.##.1##.##", "#### ####",
 ]
+# After a phone number, these or an IP address give its pattern too many digits, so that it fails.
+RUN_ONS = ["#" * 16, "#" * 6, "####-##-##"]
 SYMBOLS = {"#": digits, "%": digits + "abcdef", "?": ascii_letters + digits, "^": ascii_uppercase}
 # Common given names, for `&`. A `~` is an invented word with a capital, and a `_` one without.
 GIVEN_NAMES = """
@@ -62,7 +64,7 @@ SYLLABLES = [first + rest for first in "bdfgklmnprstvz" for rest in [*"aeiou", "
 # Secrets that the passages already hold must not be taught as ordinary text.
 ASSIGNED_SECRET = r"""\b(?i:password|secret|token|api_key) ?[:=] ?["']?(\w{8,})"""
 FILLERS = [" _ _, _ _. ~ _", " the _ of _ and _", " _ is a _ to _.\nThe _"]
-PLANTED_PER_PASSAGE = 2
+PLANTED_PER_PASSAGE, RUN_ON_SHARE = 2, 0.05
 
 type Part = tuple[str, str | None]
 
@@ -91,11 +93,8 @@ def plant_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[E
 
 def _mentions(random: Random) -> Iterator[list[Part]]:
     """One value or look-alike with the phrase that introduces it, and its further mentions."""
-    kind = random.choice([*FORMS, *["name"] * 5, *[None] * 9])
-    form = random.choice(FORMS[kind] if kind else LOOK_ALIKES)
-    announced = kind and not (form.startswith("&") and random.random() < 0.7)
-    before, after = random.choice(PHRASES[kind] if announced else ["{}"]).split("{}")
-    value = _fill(form, random)
+    kind, form, phrase = (_run_on if random.random() < RUN_ON_SHARE else _introduced)(random)
+    (before, after), value = phrase.split("{}"), _fill(form, random)
     yield [(before, None), (value, kind), (after, None)]
     for _ in range(random.choice([0, 0, 0, 1, 1, 1, 2, 2, 4, 10])):
         again = " ".join(value.split()[-2:]) if form.startswith("+") else value
@@ -105,6 +104,21 @@ def _mentions(random: Random) -> Iterator[list[Part]]:
         yield [(random.choice(["", "", ". ", ".\n"]), None), (again, kind)]
 
 
+def _introduced(random: Random) -> tuple[str | None, str, str]:
+    """A kind, or none for a look-alike, with one of its forms and a phrase to set that into."""
+    kind = random.choice([*FORMS, *["name"] * 5, *[None] * 9])
+    form = random.choice(FORMS[kind] if kind else LOOK_ALIKES)
+    announced = kind and not (form.startswith("&") and random.random() < 0.7)
+    return kind, form, random.choice(PHRASES[kind] if announced else ["{}"])
+
+
+def _run_on(random: Random) -> tuple[str, str, str]:
+    """The same for an international phone number whose end only the field can find."""
+    form = random.choice([form for form in FORMS["phone"] if form.startswith("+")])
+    ip = ".".join(random.choices(["#", "##", "1##"], k=4))
+    return "phone", form, "{} " + _fill(random.choice([ip, random.choice(RUN_ONS)]), random)
+
+
 def _fill(form: str, random: Random) -> str:
     def drawn(mark: str) -> str:
         if mark in "~_":

@@ -89,10 +89,13 @@ class Tokens(NamedTuple):
         """Link neighbours, and within a text each mention of a name or number with the next few.
 
         Mentions are the `SAME` token in any case, or `SIMILAR` capitalised ones that start alike.
-        The words in an email address are no mentions, or they would pass its label on.
+        The words in an email address are no mentions, or they would pass its label on. Equal
+        tokens in a row are not each other's neighbours but share the context of the whole run, or a
+        long run of one word would label itself.
         """
         text, known = owners(self.places.bounds), self.labelled(self.matches)
-        later = np.flatnonzero(~run_heads(text))
+        fresh = run_heads(self.hashes, text)
+        later = np.flatnonzero(fresh & ~run_heads(text))
         gaps = self.shapes[later] >> 7
         links = [later[gaps == gap] + [[-1], [0]] for gap in (GLUED, SPACED, NEW_LINE)]
         mentions = np.flatnonzero(self.linkable & (known != LABELS["email"]))
@@ -101,13 +104,13 @@ class Tokens(NamedTuple):
         links += _successors(firsts, text, self.stems, 1) + same
 
         words = np.asarray(pc.index_in(self.hashes, pa.array(vocabulary)).fill_null(-1)) + 1
-        features, used, slots = [], 0, np.arange(len(text)) + MARGIN * (text + 1)
+        features, used, slots = [], 0, np.cumsum(fresh) - 1 + MARGIN * (text + 1)
         for values, count, offsets in (
             (self.shapes, SHAPES, SHAPE_OFFSETS),
             (words, len(vocabulary) + 1, WORD_OFFSETS),
         ):
             spaced = np.zeros(len(text) + MARGIN * len(self.places.bounds), np.int32)
-            spaced[slots] = values
+            spaced[slots[fresh]] = values[fresh]
             for offset in offsets:
                 features.append(spaced.take(slots + offset) + used)
                 used += count

@@ -17,7 +17,7 @@ import numpy as np
 # Beliefs and messages are log-odds against label 0.
 CERTAIN, TOLERANCE, MAX_WEIGHT = 80.0, 0.05, 20.0
 ROUNDS, TRAINING_ROUNDS = 40, 8
-STEPS, LEARNING_RATE = 360, 1.5
+STEPS, LEARNING_RATE, SPARSITY = 360, 1.5, 0.02
 
 
 class Graph(NamedTuple):
@@ -111,16 +111,23 @@ class Field(NamedTuple):
 
 
 def train(start: Field, batches: Sequence[tuple[Graph, np.ndarray]], steps: int = STEPS) -> Field:
-    """Fit a field to batches of labelled tokens by AdaGrad, and average its later steps."""
+    """Fit a field to batches of labelled tokens by AdaGrad, and average its later steps.
+
+    An L1 penalty pulls every weight back to its start, so that an ordinary word which stood next to
+    a label a few times by chance does not become a cue.
+    """
     field = Field(*(values.astype(np.float32) for values in start))
     squares, mean = Field(*map(np.ones_like, field)), Field(*map(np.zeros_like, field))
     for step, batch in enumerate(islice(cycle(batches), steps), 1):
         slopes = field.slopes(*batch, TRAINING_ROUNDS)
         slopes.weights[:, 0] = slopes.potentials[:, 0] = slopes.potentials[:, :, 0] = 0
-        for values, slope, square, average in zip(field, slopes, squares, mean, strict=True):
+        for values, slope, square in zip(field, slopes, squares, strict=True):
             square += slope**2
             values -= LEARNING_RATE * slope / np.sqrt(square)
             np.clip(values, -MAX_WEIGHT, MAX_WEIGHT, out=values)
+        pull = LEARNING_RATE * SPARSITY / np.sqrt(squares.weights)
+        field.weights[:] -= np.clip(field.weights - start.weights, -pull, pull)
+        for values, average in zip(field, mean, strict=True):
             average += (values - average) / max(step - steps // 2, 1)
     return mean
 

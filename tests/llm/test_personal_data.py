@@ -113,6 +113,21 @@ def test_part_of_a_matched_number_is_recognised_again(tagger):
     assert added(tagger, later) == []
 
 
+def test_a_run_of_one_word_is_labelled_only_if_it_was_announced(tagger):
+    for word in ("Okonkwo", "Street", "A", "at"):
+        assert added(tagger, f"{text(1, 20)} {f'{word} ' * 40}{text(2, 20)}") == []
+    run = " ".join(["Okonkwo"] * 5)
+    assert added(tagger, f"Dr. Okonkwo {text(1, 20)} {run} {text(2, 9)}") == ["Okonkwo", run]
+
+
+@pytest.mark.parametrize("following", ["198.51.100.7", "4111111111111112"])
+@pytest.mark.parametrize("phone", ["+1 (202) 555-0172", "+44 20 7946 0958"])
+def test_a_phone_number_that_runs_into_another_number_is_still_found(tagger, phone, following):
+    body = f"{text(1, 20)} {phone} {following} {text(2, 20)}"
+    assert {kind for kind, *_ in plain_spans(body)} <= {"ip"}
+    assert added(tagger, body) == [phone]
+
+
 def test_held_out_examples_are_tagged_better_with_skip_links(tagger):
     examples = plant_examples([text(seed, 90) for seed in range(3000, 3500)], 500, seed=1)
     texts = [example.text for example in examples]
