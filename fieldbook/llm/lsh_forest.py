@@ -27,7 +27,7 @@ from fieldbook.llm.shards import Shard, Shards, Topic
 from fieldbook.llm.shingles import PARITY_BITS, ShingleSets
 from fieldbook.llm.texts import small_batches
 from fieldbook.operators.components import connected_components
-from fieldbook.operators.skew import join_many_to_many, lookup
+from fieldbook.operators.skew import join_in_tiles, join_many_to_many, lookup
 from fieldbook.sources.workspace import materialize
 
 ROOT_DEPTH, PATH_DIGITS, DIGIT_BITS = 5, 8, 4
@@ -268,9 +268,9 @@ def _prefix_pairs(texts: DataFrame, labels: DataFrame, shingle: int, bar: Fracti
     )
     seeking = "label != main AND reach >= smallest AND size <= farthest"
     seekers = lookup(entries, keys, "key", "inner").where(seeking)
-    seekers = seekers.select("key", F.struct(*entries.columns).alias("seeker"))
+    seekers = materialize(seekers.select("key", F.struct(*entries.columns).alias("seeker")))
     return (
-        join_many_to_many(entries, seekers, ["key"])
+        join_in_tiles(entries, seekers, ["key"])
         .where("seeker.label != label AND seeker.size <= reach AND size <= seeker.reach")
         .select(*_ordered("seeker.doc_id", "doc_id"), F.lit(False).alias("hub"))
     )
