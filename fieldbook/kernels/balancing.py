@@ -1,14 +1,15 @@
 """Handing single customers to other reps, within one block of customers."""
 
-from itertools import pairwise
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Beyond about this many mean territories from the mean, revenue's penalty grows only linearly, so
 # that the owner of one outsized account is not stripped of all other work.
 REVENUE_TOLERANCE = 0.25
 MIN_GAIN = 1e-9
+# Customers are weighed this many at a time, and twice as many whenever none of them would move.
+LOOK_AHEAD = 8
 
 
 def unevenness(loads: np.ndarray) -> np.ndarray:
@@ -17,51 +18,103 @@ def unevenness(loads: np.ndarray) -> np.ndarray:
     return work**2 + 2 * REVENUE_TOLERANCE * np.hypot(revenue, REVENUE_TOLERANCE)
 
 
-def balance_block(options: pd.DataFrame) -> pd.DataFrame:
-    """The customers that change hands, with their new `owner`, once no single move gains.
+def propose_moves(customers: pa.Table, reps: pa.Table) -> pa.Table:
+    """The customers that should go from their `owner` to the rep `rep_id`.
 
-    A row is one rep that a customer may have. A rep whom several blocks share counts each change
-    as if all of them made it. By convexity the true penalty then falls at least as much as the
-    blocks expect, so they can work at the same time.
+    A customer lists the `rep_ids` that it may have, sorted, and their `fixed_costs`. A rep has its
+    loads and the `places` of the customers that it owns here. Moves of infinite `gain` are safe
+    whatever other blocks do. The others gain that much if nothing else changes for their two reps.
     """
-    options = options.sort_values(["place", "rep_id"], ignore_index=True)
-    _, first, rep = np.unique(options["rep_id"], return_index=True, return_inverse=True)
-    loads = options[["work_load", "revenue_load"]].to_numpy()[first]
-    sharing, fixed = options["sharing"].to_numpy(), options["fixed_cost"].to_numpy()
-    steps = options[["work", "revenue"]].to_numpy() * sharing[:, None]
-    before = np.flatnonzero(options["rep_id"] == options["owner"])
-    chosen, held = before.copy(), np.bincount(rep[before], minlength=len(loads))
-    bounds = [*np.unique(options["place"], return_index=True)[1], len(options)]
-    # A customer is looked at again only after the load of one of its reps has changed.
-    changed_at, seen_at, clock, settled = np.zeros(len(loads)), np.full(len(chosen), -1), 0, False
-    while not settled:
-        settled = True
-        for customer, (start, end) in enumerate(pairwise(bounds)):
-            own, old = slice(start, end), chosen[customer]
-            if held[rep[old]] == 1 or changed_at[rep[own]].max() <= seen_at[customer]:
+    customers, reps = customers.sort_by("place"), reps.sort_by("rep_id")
+    block = _Block(customers, reps)
+    settled = block.settle()
+    safe = settled[settled != block.owned]
+    single, gains = block.single_moves(block.rep[np.append(safe, block.owned_instead(safe))])
+    options = np.append(safe, single)
+    return pa.table(
+        {
+            "place": customers["place"].take(block.customer[options]),
+            "owner": reps["rep_id"].take(block.rep[block.owned_instead(options)]),
+            "rep_id": reps["rep_id"].take(block.rep[options]),
+            "gain": np.append(np.full(len(safe), np.inf), gains),
+        }
+    )
+
+
+class _Block:
+    """A block's options, each a `customer` and a `rep` it may have. `owned` are those in force."""
+
+    def __init__(self, customers: pa.Table, reps: pa.Table):
+        counts = pc.list_value_length(customers["rep_ids"]).to_numpy()
+        self.bounds = np.append(0, counts.cumsum())
+        self.customer = np.repeat(np.arange(len(customers)), counts)
+        self.rep = pc.index_in(pc.list_flatten(customers["rep_ids"]), reps["rep_id"]).to_numpy()
+        self.fixed = pc.list_flatten(customers["fixed_costs"]).to_numpy()
+        self.sizes = np.column_stack([customers["work"], customers["revenue"]]).repeat(counts, 0)
+        self.loads = np.column_stack([reps["work_load"], reps["revenue_load"]])
+        self.sharing = reps["sharing"].to_numpy()[self.rep]
+        # The block with most of a rep's customers sees to it that the rep keeps one.
+        self.keeps = pc.equal(reps["block"], reps["main_block"]).to_numpy().astype(int)
+        self.can_spare = reps["owned"].to_numpy() > 1
+        by_place = pc.sort_indices(pc.list_flatten(reps["places"]))
+        owners = pc.list_parent_indices(reps["places"]).take(by_place).to_numpy()
+        self.owned = np.flatnonzero(self.rep == owners[self.customer])
+
+    def owned_instead(self, options: np.ndarray) -> np.ndarray:
+        """The options in force that some others would replace."""
+        return self.owned[self.customer[options]]
+
+    def settle(self) -> np.ndarray:
+        """Each customer's option after moving them one by one, in turn, until no move gains.
+
+        A rep whom several blocks share counts each change as if all of them made it. By convexity
+        the true penalty then falls at least as much as the blocks expect, so they can work at the
+        same time.
+        """
+        rep, bounds, loads, chosen = self.rep, self.bounds, self.loads.copy(), self.owned.copy()
+        steps = self.sizes * self.sharing[:, None]
+        held, costs = np.bincount(rep[chosen], minlength=len(loads)), np.zeros(len(rep))
+        # An option is priced again only after the load of its rep has changed.
+        changed_at, priced_at, clock = np.zeros(len(loads), int), np.full(len(rep), -1), 0
+        first, span, unmoved = 0, LOOK_AHEAD, 0
+        while unmoved < len(chosen):
+            last = min(first + span, len(chosen))
+            start, end = bounds[first], bounds[last]
+            stale = start + np.flatnonzero(changed_at[rep[start:end]] > priced_at[start:end])
+            step, current = steps[stale], stale == chosen[self.customer[stale]]
+            added = _added_penalty(loads[rep[stale]], step, current) / self.sharing[stale]
+            costs[stale], priced_at[stale] = added + self.fixed[stale], clock
+            least = np.minimum.reduceat(costs[start:end], bounds[first:last] - start)
+            old = chosen[first:last]
+            spare = held[rep[old]] > self.keeps[rep[old]]
+            gaining = np.flatnonzero(spare & (least < costs[old] - MIN_GAIN))
+            if not len(gaining):
+                first, span, unmoved = last % len(chosen), 2 * span, unmoved + last - first
                 continue
-            without = loads[rep[own]]
-            without[old - start] -= steps[old]
-            added = (unevenness(without + steps[own]) - unevenness(without)) / sharing[own]
-            costs = added + fixed[own]
-            if costs.min() < costs[old - start] - MIN_GAIN:
-                chosen[customer], clock, settled = start + costs.argmin(), clock + 1, False
-                for row, sign in ((old, -1), (chosen[customer], 1)):
-                    loads[rep[row]] += sign * steps[row]
-                    held[rep[row]] += sign
-                    changed_at[rep[row]] = clock
-            seen_at[customer] = clock
-    moved = options.loc[chosen[chosen != before], ["place", "rep_id"]]
-    return moved.set_axis(["place", "owner"], axis=1)
-
-
-def single_moves(options: pd.DataFrame) -> pd.DataFrame:
-    """For each two reps, the one move that would `gain` most if nothing else changed."""
-    loads, size = options[["work_load", "revenue_load"]].values, options[["work", "revenue"]].values
-    current = (options["rep_id"] == options["owner"]).to_numpy()
-    without = loads - size * current[:, None]
-    cost = unevenness(without + size) - unevenness(without) + options["fixed_cost"]
-    saved = cost.where(current & (options["owned"] > 1)).groupby(options["place"]).transform("max")
-    moves = options.assign(gain=saved - cost)[saved - cost > MIN_GAIN]
-    best = moves.sort_values(["gain", "place"]).drop_duplicates(["owner", "rep_id"], keep="last")
-    return best[["place", "owner", "rep_id", "gain"]]
+            customer, clock = first + gaining[0], clock + 1
+            best = bounds[customer] + costs[bounds[customer] : bounds[customer + 1]].argmin()
+            for option, sign in ((chosen[customer], -1), (best, 1)):
+                loads[rep[option]] += sign * steps[option]
+                held[rep[option]] += sign
+                changed_at[rep[option]] = clock
+            chosen[customer] = best
+            first, span, unmoved = (customer + 1) % len(chosen), LOOK_AHEAD, 0
+        return chosen
+
+    def single_moves(self, busy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each two reps who are not `busy`, the option that would gain most, and its gain."""
+        old = self.owned[self.customer]
+        current, owner = old == np.arange(len(old)), self.rep[old]
+        costs = _added_penalty(self.loads[self.rep], self.sizes, current) + self.fixed
+        gains, free = costs[old] - costs, ~np.isin(np.arange(len(self.loads)), busy)
+        found = np.flatnonzero((gains > MIN_GAIN) & (free & self.can_spare)[owner] & free[self.rep])
+        found = found[np.argsort(gains[found], kind="stable")[::-1]]
+        pairs = np.column_stack([owner[found], self.rep[found]])
+        best = found[np.unique(pairs, axis=0, return_index=True)[1]]
+        return best, gains[best]
+
+
+def _added_penalty(loads: np.ndarray, sizes: np.ndarray, included: np.ndarray) -> np.ndarray:
+    """What customers add to the penalty of loads, in some of which they are already `included`."""
+    without = loads - sizes * included[:, None]
+    return unevenness(without + sizes) - unevenness(without)

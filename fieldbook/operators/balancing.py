@@ -5,15 +5,15 @@ fixed size, which hand them over one by one and in parallel, round after round,
 Blocks only share out the work: a customer can go to any rep within reach, whichever block it is in.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import cells_around, distance_km, grid_cell, in_space, z_order
-from fieldbook.kernels.balancing import balance_block, single_moves
+from fieldbook.kernels.balancing import propose_moves
 from fieldbook.operators.month_plan import VisitPolicy
 from fieldbook.operators.skew import join_many_to_many, lookup, number_rows, spread
 from fieldbook.operators.territory import with_home
-from fieldbook.sources.workspace import materialize
+from fieldbook.sources.workspace import materialize, store_as_table
 
 CUSTOMERS_PER_BLOCK = 10_000
 # A kilometre from home counts as this many minutes of every visit, and a customer changes hands
@@ -41,43 +41,23 @@ def rebalance_territories(
         .withColumn("workload_minutes", F.col("visits") * F.col("service_minutes"))
         .withColumn("revenue", F.greatest("monthly_revenue", F.lit(0)))
         .withColumn("old_rep_id", F.col("rep_id"))
+        .withColumn("block", F.when(F.col("in_range"), F.expr(f"(place - 1) div {block_size}")))
     )
     reps = F.greatest(F.count_distinct("rep_id"), F.lit(1))
     totals = [F.greatest(F.sum(name) / reps, F.lit(1)) for name in ("workload_minutes", "revenue")]
     mean_work, mean_revenue = customers.agg(*totals).first()
     moving = F.when(F.col("rep_id") != F.col("old_rep_id"), HANDOVER_COST).otherwise(0)
     travel = F.col("visits") * _from_home() * MINUTES_PER_KM_FROM_HOME
-    options = materialize(
-        _options(customers.where("in_range"), homes, reach_km).select(
-            "place",
-            F.expr(f"(place - 1) div {block_size}").alias("block"),
-            "rep_id",
-            (F.col("workload_minutes") / mean_work).alias("work"),
-            (F.col("revenue") / mean_revenue).alias("revenue"),
-            ((travel + moving * F.col("workload_minutes")) / mean_work).alias("fixed_cost"),
-        )
+    options = _options(customers.where("in_range"), homes, reach_km).select(
+        "place",
+        "block",
+        "rep_id",
+        (F.col("workload_minutes") / mean_work).alias("work"),
+        (F.col("revenue") / mean_revenue).alias("revenue"),
+        ((travel + moving * F.col("workload_minutes")) / mean_work).alias("fixed_cost"),
     )
-    sharing = options.groupBy("rep_id").agg(F.count_distinct("block").alias("sharing"))
-    owners = customers.select("place", "workload_minutes", "revenue", "rep_id")
-    while True:
-        loads = owners.groupBy("rep_id").agg(
-            (F.sum("workload_minutes") / mean_work).alias("work_load"),
-            (F.sum("revenue") / mean_revenue).alias("revenue_load"),
-            F.count("*").alias("owned"),
-        )
-        blocks = (
-            options.join(owners.select("place", F.col("rep_id").alias("owner")), "place")
-            .transform(lookup, sharing.join(loads, "rep_id", "left").fillna(0), "rep_id", "inner")
-            .transform(spread, "block")
-            .groupBy("block")
-        )
-        moves = materialize(blocks.applyInPandas(balance_block, "place long, owner string"))
-        if moves.isEmpty() and (moves := _separate_moves(blocks)).isEmpty():
-            break
-        moved = owners.join(moves, "place", "left")
-        moved = moved.withColumn("rep_id", F.coalesce("owner", "rep_id"))
-        owners = materialize(moved.drop("owner"))
-
+    owners = customers.select("place", "block", "workload_minutes", "revenue", "rep_id")
+    owners = _hand_over(owners, options, mean_work, mean_revenue)
     return (
         with_home(customers, homes)
         .withColumn("old_km", _from_home())
@@ -119,20 +99,61 @@ def territory_balance(proposal: DataFrame) -> DataFrame:
     )
 
 
-def _separate_moves(blocks: GroupedData) -> DataFrame:
-    """Moves that blocks were too cautious to make, each the best of both of its reps."""
-    schema = "place long, owner string, rep_id string, gain double"
+def _hand_over(
+    owners: DataFrame, options: DataFrame, mean_work: float, mean_revenue: float
+) -> DataFrame:
+    """The `owners` once no move gains. The options stay in place; a round shuffles only owners.
+
+    Rounds are stored as tables, whose size Spark measures. A checkpoint would inherit the product
+    of the estimates of all it was joined from, a number whose digits double with every round.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("rep_id", "fixed_cost")))
+    choices = store_as_table(
+        options.groupBy("block", "place", "work", "revenue").agg(
+            listed["rep_id"].alias("rep_ids"), listed["fixed_cost"].alias("fixed_costs")
+        )
+    )
+    reached = choices.select("block", F.explode("rep_ids").alias("rep_id")).distinct()
+    sharing = reached.groupBy("rep_id").agg(F.count("*").alias("sharing"))
+    reached = store_as_table(lookup(reached, sharing, "rep_id"))
+    blocks = spread(choices, "block").sortWithinPartitions("block").persist()
+    try:
+        while True:
+            loads = owners.groupBy("rep_id").agg(
+                (F.sum("workload_minutes") / mean_work).alias("work_load"),
+                (F.sum("revenue") / mean_revenue).alias("revenue_load"),
+                F.count("*").alias("owned"),
+                F.mode("block", deterministic=True).alias("main_block"),
+            )
+            held = owners.groupBy("block", "rep_id").agg(F.collect_list("place").alias("places"))
+            reps = lookup(reached, loads, "rep_id").join(held, ["block", "rep_id"], "left")
+            proposed = materialize(
+                blocks.groupBy("block")
+                .cogroup(reps.fillna(0).groupBy("block"))
+                .applyInArrow(propose_moves, "place long, owner string, rep_id string, gain double")
+            )
+            if proposed.isEmpty():
+                return owners
+            moved = owners.join(_compatible_moves(proposed), "place", "left")
+            moved = moved.withColumn("rep_id", F.coalesce("owner", "rep_id"))
+            owners = store_as_table(moved.drop("owner"))
+    finally:
+        blocks.unpersist()
+
+
+def _compatible_moves(proposed: DataFrame) -> DataFrame:
+    """The new `owner` of all safe moves, and of each other that is the best of both of its reps."""
+    safe = F.col("gain") == float("inf")
     move = F.struct("gain", "place", F.col("rep_id").alias("owner"))
-    return materialize(
-        blocks.applyInPandas(single_moves, schema)
-        .select(F.explode(F.array("owner", "rep_id")).alias("rep"), move.alias("move"))
+    separate = (
+        proposed.select(F.explode(F.array("owner", "rep_id")).alias("rep"), move.alias("move"))
         .groupBy("rep")
         .agg(F.max("move").alias("move"))
-        .groupBy("move.place", "move.owner")
+        .groupBy("move.gain", "move.place", "move.owner")
         .count()
-        .where("count = 2")
-        .drop("count")
+        .where((F.col("count") == 2) & ~safe)
     )
+    return separate.select("place", "owner").union(proposed.where(safe).select("place", "rep_id"))
 
 
 def _from_home() -> Column:

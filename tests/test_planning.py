@@ -183,6 +183,33 @@ def test_neighbours_trade_however_far_apart_they_are_sorted(spark):
     assert owned == dict.fromkeys(places, 4) | {"alone": 1}
 
 
+@pytest.fixture(scope="module")
+def passed_along(spark):
+    """A proposal of several rounds: a row of reps, of whom the first has most of the customers."""
+    places = {f"r{number}": (-21, -47 + 0.3 * number) for number in range(4)}
+    customers = clouds(
+        *[(name, 40 if name == "r0" else 8, *home, 0.1) for name, home in places.items()]
+    )
+    timed, homes = spark.createDataFrame(customers), homes_at(spark, **places)
+    return balancing.rebalance_territories(timed, homes, VisitPolicy(), 60, block_size=16)
+
+
+def estimate_bits(rows) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length()
+
+
+def test_size_estimates_do_not_compound_from_one_handover_to_the_next(passed_along):
+    assert passed_along.where("moved").count() > 0
+    assert estimate_bits(passed_along) < 400
+
+
+def test_a_rep_keeps_a_last_customer_who_would_be_better_off_elsewhere(spark):
+    timed = spark.createDataFrame(clouds(("far", 3, -21, -47, 0), ("near", 3, -21, -47, 0)))
+    homes = homes_at(spark, far=(-30, -47), near=(-21, -47))
+    proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60)
+    assert values(proposal.groupBy("new_rep_id").count()) == [("far", 1), ("near", 5)]
+
+
 @pytest.mark.parametrize("query", [planning.automatic_month_plan, planning.rebalance_territories])
 def test_proposals_account_for_every_candidate_and_repeat(spark, awkward, configure, query):
     proposal = query(spark, awkward)
