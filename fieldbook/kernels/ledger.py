@@ -2,9 +2,10 @@
 
 A page is a small table of neighbouring keys, stored as one value. Spark loads only the pages that a
 micro-batch touches, and Python is called once for a page instead of once for each of its rows.
+Rows travel to and from their page as parcels, which are small compressed tables too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql.streaming.state import GroupState
 
 PAGE = "page binary"
-VERSIONS = pa.schema({"number": pa.int64(), "version": pa.int64(), "record": pa.string()})
-SIGNED_RECORDS = pa.schema({"record": pa.string(), "copies": pa.int64()})
+BYTES_AT_ONCE = 32 * 2**20
 TALLIES = pa.schema({"order_id": pa.string(), "product_id": pa.string(), "lines": pa.int64()})
 LINE_CHANGES = TALLIES.append(pa.field("cents", pa.int64()))
 ORDER_CHANGES = pa.schema(
@@ -22,38 +22,82 @@ ORDER_CHANGES = pa.schema(
 )
 
 
+def pack_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather record versions into a `parcel` for each `page`."""
+    for rows in _gathered(map(pa.table, batches)):
+        yield from _parcels(rows)
+
+
 def replace_records(
     page: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep the highest of each number's `VERSIONS`, and return the change as `SIGNED_RECORDS`."""
-    before = after = _load(state, VERSIONS)
-    for arrived in arrivals:
-        known = pa.concat_tables([after, _from_pandas(arrived, VERSIONS)])
-        known = known.sort_by([(name, "descending") for name in VERSIONS.names])
-        after = known.take(np.unique(known["number"], return_index=True)[1])
-    if not after.equals(before):
-        _save(state, after)
-        signed = [_marked(after, "record", "copies", 1), _marked(before, "record", "copies", -1)]
-        yield _net(signed, SIGNED_RECORDS).to_pandas()
-
-
-def combine_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up `LINE_CHANGES` before their shuffle, which shrinks an order of very many lines."""
+    """Keep the highest `version` of each `number`, and return the change as signed `copies`.
+
+    Versions that tie are ranked by their content. A record without an `order_id` replaces others
+    but is not returned, since it counts for nothing.
+    """
+    parcels = (_unpack(parcel) for arrived in arrivals for parcel in arrived["parcel"])
+    before = after = None
+    for arrived in _gathered(parcels):
+        if before is None:
+            before = _load(state, arrived.schema)
+            after = _signed(before, 0)
+        known = pa.concat_tables([after, _signed(arrived, 1)]).combine_chunks()
+        # The sort is stable, so a record that comes again stays behind the stored one.
+        ranked = pc.sort_indices(known, [(name, "descending") for name in arrived.column_names])
+        firsts = np.unique(known["number"].take(ranked), return_index=True)[1]
+        after = known.take(ranked.take(firsts))
+    entered = after.filter(pc.equal(after["copies"], 1))
+    if len(entered):
+        _save(state, after.drop_columns("copies"))
+        replaced = before.filter(pc.is_in(before["number"], entered["number"]))
+        change = pa.concat_tables([entered, _signed(replaced, -1)])
+        change = change.drop_columns(["number", "version"]).filter(change["order_id"].is_valid())
+        yield pd.DataFrame({"is_line": [page[0]], "parcel": [_pack(change)]})
+
+
+def unpack_headers(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the parcels of headers, and the parcels of lines as they are, in one `schema`."""
+
+    def widened(rows: pa.Table) -> list[pa.RecordBatch]:
+        both = pa.concat_tables([schema.empty_table(), rows], promote_options="default")
+        return [batch for batch in both.select(schema.names).to_batches() if len(batch)]
+
     for batch in batches:
-        yield from _net([pa.table(batch)], LINE_CHANGES).to_batches()
+        yield from widened(pa.table(batch.filter(batch["is_line"])))
+        for parcel in batch["parcel"].filter(pc.invert(batch["is_line"])):
+            yield from widened(_unpack(parcel.as_py()))
+
+
+def combine_lines(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[pa.RecordBatch]:
+    """Add up parcels of signed lines into parcels of `LINE_CHANGES`, by `page` of orders.
+
+    That shrinks an order of very many lines before the shuffle. A page is named by its orders'
+    numbers without their last `characters`.
+    """
+    parcels = (_unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+    for rows in _gathered(parcels):
+        cents = pc.multiply(rows["cents"], rows["copies"])
+        columns = [rows["order_id"], rows["product_id"], rows["copies"], cents]
+        changes = _net([pa.table(columns, schema=LINE_CHANGES)], LINE_CHANGES)
+        page = pc.utf8_slice_codeunits(changes["order_id"], 0, -characters)
+        yield from _parcels(changes.append_column("page", page))
 
 
 def tally_orders(
     page: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Turn `LINE_CHANGES` into `ORDER_CHANGES`.
+    """Turn parcels of `LINE_CHANGES` into `ORDER_CHANGES`.
 
     Lines and cents simply add up. An order's number of products changes only when a product's
     first line comes or its last one goes, so the state counts the lines of each.
     """
     before, changes = _load(state, TALLIES), LINE_CHANGES.empty_table()
-    for arrived in arrivals:
-        changes = _net([changes, _from_pandas(arrived, LINE_CHANGES)], LINE_CHANGES)
+    parcels = (_unpack(parcel) for arrived in arrivals for parcel in arrived["parcel"])
+    for arrived in _gathered(parcels):
+        changes = _net([changes, arrived], LINE_CHANGES) if len(changes) else arrived
     after = _net([before, changes.drop_null()], TALLIES)
     _save(state, after)
     held = [_marked(after, "order_id", "products", 1), _marked(before, "order_id", "products", -1)]
@@ -74,16 +118,47 @@ def _marked(rows: pa.Table, key: str, name: str, value: int) -> pa.Table:
     return pa.table({key: rows[key], name: pa.repeat(value, len(rows))})
 
 
-def _from_pandas(rows: pd.DataFrame, schema: pa.Schema) -> pa.Table:
-    return pa.table([rows[name] for name in schema.names], schema=schema)
+def _signed(rows: pa.Table, copies: int) -> pa.Table:
+    return rows.append_column("copies", pa.repeat(copies, len(rows)))
+
+
+def _gathered(parts: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Small tables joined into ones of about `BYTES_AT_ONCE`."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.get_total_buffer_size()
+        if size >= BYTES_AT_ONCE:
+            yield pa.concat_tables(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _parcels(rows: pa.Table) -> list[pa.RecordBatch]:
+    """One row for each `page`, with the other columns of its rows as a `parcel`."""
+    numbered = pa.table({"page": rows["page"], "row": np.arange(len(rows))})
+    pages = numbered.group_by("page", use_threads=False).aggregate([("row", "list")])
+    content = rows.drop_columns("page").combine_chunks()
+    parcels = [_pack(content.take(members.values)) for members in pages["row_list"]]
+    return pa.table({"page": pages["page"], "parcel": pa.array(parcels, pa.binary())}).to_batches()
 
 
 def _load(state: GroupState, schema: pa.Schema) -> pa.Table:
-    return pa.ipc.open_stream(state.get[0]).read_all() if state.exists else schema.empty_table()
+    return _unpack(state.get[0]) if state.exists else schema.empty_table()
 
 
 def _save(state: GroupState, rows: pa.Table) -> None:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    state.update((_pack(rows),))
+
+
+def _pack(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows)
-    state.update((sink.getvalue().to_pybytes(),))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(parcel: bytes) -> pa.Table:
+    return pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

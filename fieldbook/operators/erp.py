@@ -48,6 +48,13 @@ def usable_rows(rows: DataFrame, table: str) -> DataFrame:
     return trim_text(in_branch(live_rows(complete), branch).drop("branch", "deleted"))
 
 
+def is_usable(table: str) -> Column:
+    """Whether `usable_rows` would keep a row, for callers that must see the others too."""
+    branch, codes = _conventions(table)
+    complete = F.expr(" AND ".join(f"{code} IS NOT NULL" for code in codes))
+    return complete & (F.trim("deleted") == "") & (F.trim("branch") == branch)
+
+
 def current_rows(rows: DataFrame, table: str) -> DataFrame:
     """One row per key of a master table: its usable row with the highest record number."""
     return first_per_group(usable_rows(rows, table), MASTER_CODES[table], [F.desc("rec_no")])

@@ -1,8 +1,10 @@
 """Small files and listings on whichever file system holds a path (HDFS, object store or disk)."""
 
+import math
 import posixpath
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.formats.storage import Storage
 
+FILES_MEASURED = 64
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -22,6 +26,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder. A missing path has none."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def input_size(rows: DataFrame) -> int:
+    """About how many bytes the files behind some rows have, judged by evenly spaced ones."""
+    paths = sorted(rows.inputFiles())
+    if not paths:
+        return 0
+    measured = paths[:: math.ceil(len(paths) / FILES_MEASURED)]
+    total = sum(size_of(rows.sparkSession, unquote(path)) for path in measured)
+    return total * len(paths) // len(measured)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as an absolute one, with the scheme of its file system."""
     system, location = _locate(spark, path)

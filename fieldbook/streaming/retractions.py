@@ -1,60 +1,77 @@
 """Turning a feed of record versions into rows that can simply be added up."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fieldbook.functions.numbers import MONEY, or_zero
 from fieldbook.kernels import ledger
-from fieldbook.operators.erp import usable_rows
-from fieldbook.operators.sales import IS_INVOICED
+from fieldbook.operators.erp import is_usable
 from fieldbook.operators.skew import lookup
 from fieldbook.rules import CUSTOMER
 
-RECORD_PAGE_BITS = 11
+RECORD_PAGE_BITS = 13
 # Orders whose numbers differ only in this many last characters share a page.
-ORDER_PAGE_CHARACTERS = 2
+ORDER_PAGE_CHARACTERS = 3
+# Spark counts the rows that it hands to Python at once, and here a row can be a whole page.
+SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2000}
+
+HEADER_FIELDS = ["order_id", "branch", *CUSTOMER, "rep_id", "order_date", "deleted"]
+SIGNED_RECORDS = pa.schema(
+    dict.fromkeys(HEADER_FIELDS, pa.string()) | {"copies": pa.int64(), "parcel": pa.binary()}
+)
+PARCELS = "page long, parcel binary"
 
 
-def signed_records(feed: DataFrame, kind: str, number: str, version: str) -> DataFrame:
-    """Each record that starts to count, and each that it replaces, as `copies` of +1 and -1.
+def signed_records(feed: DataFrame) -> DataFrame:
+    """Each order record that starts to count, and each that it replaces, as `copies` of +1 and -1.
 
-    The columns `kind` and `number` identify a record, and only its highest `version` counts. One
-    that comes again or too late yields nothing. Should two deliveries of a version differ, the
-    same one wins in any order of arrival. Rows that lack one of the three columns are ignored.
+    `source_table` and `rec_no` identify a record, and only its highest `version` counts. One that
+    comes again or too late yields nothing. Should two deliveries of a version differ, the same one
+    wins in any order of arrival. Rows that lack one of the three columns are ignored.
     A page of state holds consecutive numbers, so its size is bounded however long the feed runs.
+
+    Headers come out as rows. Lines are cut down to what they add to their order, and come out as
+    one `parcel` for each page, which `order_changes` takes.
     """
-    content = feed.drop(number, version).schema
-    versions = feed.dropna(subset=[kind, number, version]).select(
-        F.col(kind).alias("kind"),
-        F.shiftright(number, RECORD_PAGE_BITS).alias("page"),
-        F.col(number).alias("number"),
-        F.col(version).alias("version"),
-        F.to_json(F.struct(*content.names)).alias("record"),
+
+    def packed(table: str, *content: Column) -> DataFrame:
+        records = feed.where(F.col("source_table") == table).dropna(subset=["rec_no", "version"])
+        page = F.shiftright("rec_no", RECORD_PAGE_BITS).alias("page")
+        versions = records.select(page, F.col("rec_no").alias("number"), "version", *content)
+        is_line = F.lit(table == "order_items")
+        return versions.mapInArrow(ledger.pack_versions, PARCELS).withColumn("is_line", is_line)
+
+    sold = is_usable("order_items") & (F.trim("invoice_no") != "")
+    headers = packed("order_headers", *[F.trim(name).alias(name) for name in HEADER_FIELDS])
+    lines = packed(
+        "order_items",
+        F.when(sold, F.trim("order_id")).alias("order_id"),
+        F.trim("product_id").alias("product_id"),
+        (or_zero("amount") * 100).cast("bigint").alias("cents"),
     )
-    signed = versions.groupBy("kind", "page").applyInPandasWithState(
+    signed = lines.union(headers).groupBy("is_line", "page").applyInPandasWithState(
         ledger.replace_records,
-        from_arrow_schema(ledger.SIGNED_RECORDS),
+        "is_line boolean, parcel binary",
         ledger.PAGE,
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return signed.select(F.inline(F.array(F.from_json("record", content))), "copies")
+    unpack = partial(ledger.unpack_headers, schema=SIGNED_RECORDS)
+    return signed.mapInArrow(unpack, from_arrow_schema(SIGNED_RECORDS)).withColumn(
+        "source_table", F.when(F.isnull("parcel"), "order_headers").otherwise("order_items")
+    )
 
 
 def order_changes(signed_items: DataFrame) -> DataFrame:
-    """What signed order lines change in each order's invoiced `lines`, `cents` and `products`."""
-    copies = F.col("copies")
-    changes = usable_rows(signed_items, "order_items").where(IS_INVOICED).select(
-        "order_id",
-        "product_id",
-        copies.alias("lines"),
-        (copies * (or_zero("amount") * 100).cast("bigint")).alias("cents"),
-    )
-    page = F.left("order_id", F.length("order_id") - ORDER_PAGE_CHARACTERS)
-    combined = changes.mapInArrow(ledger.combine_lines, from_arrow_schema(ledger.LINE_CHANGES))
-    return combined.withColumn("page", page).groupBy("page").applyInPandasWithState(
+    """What parcels of lines change in each order's invoiced `lines`, `cents` and `products`."""
+    combine = partial(ledger.combine_lines, characters=ORDER_PAGE_CHARACTERS)
+    combined = signed_items.select("parcel").mapInArrow(combine, "page string, parcel binary")
+    return combined.groupBy("page").applyInPandasWithState(
         ledger.tally_orders,
         from_arrow_schema(ledger.ORDER_CHANGES),
         ledger.PAGE,

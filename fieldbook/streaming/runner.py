@@ -1,6 +1,7 @@
 """Reading an inbox as a stream, and running that stream until it has caught up."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fieldbook.operators.skew import lookup
+from fieldbook.session import SQL_DEFAULTS
 from fieldbook.sources.schemas import SCHEMAS
+from fieldbook.sources.sizing import configured
 
 # A backlog is worked off in micro-batches of about this size, so a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
@@ -25,6 +28,12 @@ def read_inbox(spark: SparkSession, inbox: str, table: str | StructType) -> Data
     )
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let new streams keep their state off the heap, unless the session has chosen a store."""
+    store = "spark.sql.streaming.stateStore.providerClass"
+    return configured(spark, {store: spark.conf.get(store, None) or SQL_DEFAULTS[store]})
+
+
 def catch_up(writer: DataStreamWriter, output: str) -> None:
     """Run a stream over the files now available, resuming from its checkpoint under `output`."""
     query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output}/checkpoint")

@@ -16,14 +16,22 @@ from fieldbook.operators.portfolio import METRICS
 from fieldbook.operators.sales import invoiced_items, order_totals, orders_until, trailing_months
 from fieldbook.operators.skew import lookup
 from fieldbook.rules import CUSTOMER, window_bounds
+from fieldbook.sources.files import size_of
 from fieldbook.sources.keyed import KeyedTable
 from fieldbook.sources.partitioned import PartitionedTable
 from fieldbook.sources.publication import Publication
 from fieldbook.sources.schemas import ORDER_CHANGES
+from fieldbook.sources.sizing import bounded_tasks, configured
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import materialize
 from fieldbook.streaming import retractions
-from fieldbook.streaming.runner import append_to_log, catch_up, for_each_batch, read_inbox
+from fieldbook.streaming.runner import (
+    append_to_log,
+    catch_up,
+    for_each_batch,
+    read_inbox,
+    state_on_disk,
+)
 
 SELLER_DAY = ["rep_id", "order_date"]
 ORDER_DAY = ["order_id", *SELLER_DAY]
@@ -73,13 +81,14 @@ def apply_order_changes(
     Returns the summaries of all dates published so far, told apart by `as_of`. An empty portfolio
     raises `EmptyResultError` and publishes nothing, though the changes are kept.
     """
-    feed = read_inbox(spark, inbox, ORDER_CHANGES)
-    signed = retractions.signed_records(feed, "source_table", "rec_no", "version")
-    signed = signed.withColumn("month", month_key(compact_date(F.trim("order_date"))))
-    records = append_to_log(signed, f"{output}/records", "source_table", "month")
-    items = spark.readStream.schema(signed.schema).parquet(records)
-    changes = retractions.order_changes(items.where("source_table = 'order_items'"))
-    totals = append_to_log(changes, f"{output}/order_totals")
+    signed = retractions.signed_records(read_inbox(spark, inbox, ORDER_CHANGES))
+    signed = signed.withColumn("month", month_key(compact_date("order_date")))
+    size = size_of(spark, inbox)
+    with bounded_tasks(spark, size), state_on_disk(spark), configured(spark, retractions.SETTINGS):
+        records = append_to_log(signed, f"{output}/records", "source_table", "month")
+        items = spark.readStream.schema(signed.schema).parquet(records)
+        changes = retractions.order_changes(items.where("source_table = 'order_items'"))
+        totals = append_to_log(changes, f"{output}/order_totals")
 
     months = (f"{day:%Y-%m}" for day in (window_bounds(as_of).first_day, as_of))
     in_window = (F.col("source_table") == "order_headers") & F.col("month").between(*months)
@@ -87,7 +96,8 @@ def apply_order_changes(
     invoiced = retractions.net_invoiced_orders(
         trailing_months(headers, as_of), spark.read.schema(changes.schema).parquet(totals)
     )
-    portfolio = checked_portfolio(open_tables(spark, source), as_of, order_totals(invoiced))
+    with bounded_tasks(spark, size):
+        portfolio = checked_portfolio(open_tables(spark, source), as_of, order_totals(invoiced))
     publication = Publication(spark, output)
     _publish(publication, portfolio, f"{SUMMARY}-{as_of}", stamp)
     return _dated_summaries(publication)

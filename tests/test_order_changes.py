@@ -102,3 +102,19 @@ def test_any_history_of_versions_ends_in_the_batch_portfolio(run, awkward):
     summary = run(awkward, *changes[1::2])
     batch = f"SELECT {', '.join(summary.columns)} FROM ({CUSTOMER_PORTFOLIO})"
     assert_matches_sql(summary, awkward, batch)
+
+
+def test_lines_are_passed_on_by_the_page_and_not_one_by_one(spark, run, masters, tmp_path):
+    lines = [item("1", 1, rec_no=number, product_id=str(number % 3)) for number in range(20_000)]
+    Random(0).shuffle(lines)
+    entered = [version(1, record) for record in (header("1", rec_no=0), *lines)]
+    assert figures(run(masters, *entered)) == [("c", "r", 20_000, 1, 3)]
+    assert spark.read.parquet(f"{tmp_path}/out/records/rows").count() < 10
+
+
+def test_two_forms_of_one_version_are_ranked_alike_in_either_order(run, masters):
+    headers = [version(1, header("1")), version(1, header("2", customer_id="d"))]
+    one, other = item("1", 10), item("2", 20)
+    run(masters, *headers, version(1, one), version(1, other))
+    summary = run(masters, version(1, one, amount=20), version(1, other, amount=10))
+    assert values(summary, "revenue_12m") == [20, 20]
