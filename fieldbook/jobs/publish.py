@@ -18,9 +18,11 @@ from fieldbook.operators.routes import nest_routes, routes_in_month, unnest_rout
 from fieldbook.operators.territory import owners, rep_homes
 from fieldbook.operators.workdays import business_days, route_calendar
 from fieldbook.rules import CUSTOMER, DAY
+from fieldbook.sources.files import input_size
 from fieldbook.sources.publication import ROUTE_PLANS, Publication, monthly, require_rows
 from fieldbook.sources.route_documents import RouteDocuments
 from fieldbook.sources.run_log import RunLog
+from fieldbook.sources.sizing import bounded_tasks
 from fieldbook.sources.tables import Tables
 from fieldbook.sources.workspace import materialize
 
@@ -57,7 +59,8 @@ def daily_refresh(
     """
     with RunLog(spark, output, "daily_refresh") as log:
         publication, passed = Publication(spark, output), Observation()
-        totals = sales.stored_totals(lines_of_year(spark, tables, as_of, history))
+        lines = lines_of_year(spark, tables, as_of, history)
+        totals = sales.stored_totals(lines)
         portfolio = checked_portfolio(tables, as_of, totals.orders)
         lists = (
             _product_lists(totals.products, tables, as_of)
@@ -66,7 +69,8 @@ def daily_refresh(
             .where("member")
         )
         datasets = portfolio_datasets(portfolio) | {"product_profiles": _profile_records(lists)}
-        staged = publication.stage(stamped(datasets, stamp))
+        with bounded_tasks(spark, input_size(lines)):
+            staged = publication.stage(stamped(datasets, stamp))
         publication.commit(staged, as_of=as_of.isoformat(), **passed.get)
         counts = refresh_counts(publication).toArrow()
         log.record("published", **counts.to_pylist()[0])

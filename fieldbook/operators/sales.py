@@ -18,6 +18,8 @@ from fieldbook.functions.numbers import exact_ratio, money_sum, monthly_mean
 from fieldbook.functions.text import or_empty
 from fieldbook.operators.erp import usable_rows
 from fieldbook.rules import ACTIVE_DAYS, CUSTOMER, HISTORY_MONTHS, shift_months
+from fieldbook.sources.files import input_size
+from fieldbook.sources.sizing import bounded_tasks
 from fieldbook.sources.tables import Tables
 from fieldbook.sources.workspace import materialize
 
@@ -134,13 +136,14 @@ def stored_totals(lines: DataFrame) -> SalesTotals:
         money_sum("quantity").alias("quantity"),
         F.max("order_date").alias("order_date"),
     ]
-    stored = materialize(
-        lines.groupBy(*order, "product_id")
-        .agg(*sums)
-        .withColumn("product", or_empty("product_id"))
-        .groupingSets([order, purchase], *order, "product")
-        .agg(*sums, F.count("product_id").alias("product_count"))
-    )
+    with bounded_tasks(lines.sparkSession, input_size(lines)):
+        stored = materialize(
+            lines.groupBy(*order, "product_id")
+            .agg(*sums)
+            .withColumn("product", or_empty("product_id"))
+            .groupingSets([order, purchase], *order, "product")
+            .agg(*sums, F.count("product_id").alias("product_count"))
+        )
     return SalesTotals(
         stored.where("product IS NULL").drop("product", "quantity"),
         stored.where("product IS NOT NULL").selectExpr(
