@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pytest
 
-from fieldbook.plans import refresh
+from fieldbook.plans import products, refresh
 from fieldbook.sources import files, sizing
 from tests.rows import values
 
@@ -33,3 +33,7 @@ def most_tasks(spark, awkward, configure, monkeypatch) -> Callable[[Callable], i
 
 def test_the_tasks_of_daily_refresh_follow_the_input(most_tasks):
     assert most_tasks(refresh.daily_refresh) > SHARES / 2
+
+
+def test_the_tasks_of_product_gaps_follow_the_input(most_tasks):
+    assert most_tasks(products.product_gaps) > SHARES / 2
