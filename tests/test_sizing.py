@@ -41,3 +41,7 @@ def test_the_tasks_of_product_gaps_follow_the_input(most_tasks):
 
 def test_the_tasks_of_publish_product_profiles_follow_the_input(most_tasks):
     assert most_tasks(products.publish_product_profiles) > SHARES / 2
+
+
+def test_the_tasks_of_top_products_per_rep_follow_the_input(most_tasks):
+    assert most_tasks(products.top_products_per_rep) > SHARES / 2
