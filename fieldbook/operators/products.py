@@ -16,6 +16,9 @@ from fieldbook.operators.portfolio import is_active
 from fieldbook.operators.sales import with_a_product
 from fieldbook.operators.skew import lookup, top_per_group
 from fieldbook.rules import CUSTOMER
+from fieldbook.sources.files import input_size
+from fieldbook.sources.sizing import bounded_tasks, is_large
+from fieldbook.sources.workspace import materialize
 
 
 def with_description(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,13 +28,20 @@ def with_description(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def customer_products(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Monthly value, monthly quantity and order count of each product of each active customer."""
+    """Monthly value, monthly quantity and order count of each product of each active customer.
+
+    The totals of a large input are computed at once, in tasks of a bounded size, and stored.
+    """
     totals = lines.groupBy(*CUSTOMER, or_empty("product_id").alias("product_id")).agg(
         money_sum("amount").alias("amount"),
         money_sum("quantity").alias("quantity"),
         F.count_distinct("order_id").alias("order_count"),
         F.max("order_date").alias("last_bought"),
     )
+    spark, size = lines.sparkSession, input_size(lines)
+    if is_large(spark, size):
+        with bounded_tasks(spark, size):
+            totals = materialize(totals)
     figures = ["avg_monthly_value", "avg_monthly_quantity", "order_count", "product_rank"]
     ranked = rank_products(totals, products, as_of)
     return ranked.select(*CUSTOMER, "product_id", "description", *figures)

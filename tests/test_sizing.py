@@ -45,3 +45,7 @@ def test_the_tasks_of_publish_product_profiles_follow_the_input(most_tasks):
 
 def test_the_tasks_of_top_products_per_rep_follow_the_input(most_tasks):
     assert most_tasks(products.top_products_per_rep) > SHARES / 2
+
+
+def test_the_tasks_of_customer_products_follow_the_input(most_tasks):
+    assert most_tasks(products.customer_products) > SHARES / 2
