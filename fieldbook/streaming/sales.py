@@ -143,7 +143,8 @@ def update_daily_revenue(
 
     headers = orders_until(read_inbox(spark, headers_inbox, "order_headers"), date.max)
     items = invoiced_items(read_inbox(spark, items_inbox, "order_items"))
-    for_each_batch(_order_tallies(headers, items), output, apply)
+    with bounded_tasks(spark, size_of(spark, headers_inbox) + size_of(spark, items_inbox)):
+        for_each_batch(_order_tallies(headers, items), output, apply)
     return revenue.read().where(F.col("order_date").between(window_bounds(as_of).first_day, as_of))
 
 

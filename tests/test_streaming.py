@@ -200,3 +200,16 @@ def test_the_headers_of_a_crowded_order_spread_over_the_state(spark, deliver, ou
     sizes = values(state.groupBy("partition_id").count(), "count")
     assert sum(sizes) == 2 * len(sellers) + 1
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_large_backlog_of_orders_gets_more_partitions(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr("fieldbook.sources.sizing.BYTES_PER_TASK", 500)
+    inboxes = {
+        "headers_inbox": deliver("order_headers", *[header(str(n)) for n in range(200)]),
+        "items_inbox": deliver("order_items", *[item(str(n), 1) for n in range(200)]),
+    }
+    revenue = sales.update_daily_revenue(spark, **inboxes, output=output, as_of=TODAY)
+    assert values(revenue, "revenue", "order_count") == [(200, 200)]
+    state = spark.read.format("statestore").load(f"{output}/checkpoint")
+    partitions = state.select("partition_id").distinct().count()
+    assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
