@@ -81,6 +81,18 @@ def minhash_bands(sets: pd.Series, band_count: int, band_size: int) -> pd.Series
     return pd.Series(list(np.column_stack(keys).view(np.int64)))
 
 
+def parity_bitmaps(sets: pd.Series, words: int) -> pd.DataFrame:
+    """For each set of hashes, a bitmap in which each member has flipped one bit.
+
+    Two sets differ in at least as many members as their bitmaps do in bits (Sandes et al., 2020).
+    """
+    bits = np.concatenate(sets.to_list()) % (64 * words)
+    rows = np.repeat(np.arange(len(sets)), sets.map(len))
+    bitmaps = np.zeros((len(sets), words), dtype=np.int64)
+    np.bitwise_xor.at(bitmaps, (rows, bits // 64), 1 << bits % 64)
+    return pd.DataFrame(bitmaps)
+
+
 def best_new_products(users: pd.DataFrame, items: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each user's best `count` items not `bought`, by the product of their `features`.
 

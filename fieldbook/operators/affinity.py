@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.text import customer_key
-from fieldbook.kernels.baskets import add_partner_counts, count_partners, minhash_bands
+from fieldbook.kernels.baskets import (
+    add_partner_counts,
+    count_partners,
+    minhash_bands,
+    parity_bitmaps,
+)
 from fieldbook.operators.skew import join_many_to_many, lookup
 from fieldbook.sources.workspace import materialize
 
 # The chance of missing a pair of customers right at the threshold. It falls fast above it.
 MISS_RATE = 0.015
 BAND_HIT_RATE = 1 / 16
+BITMAP_WORDS = 4
 
 
 def product_pairs(invoiced: DataFrame, min_orders: int) -> DataFrame:
@@ -106,10 +112,13 @@ def similar_customers(invoiced: DataFrame, min_similarity: float, min_products:
 
 
 def _candidate_pairs(ranges: DataFrame, min_similarity: float) -> DataFrame:
-    """The ranges `a` and `b` that share a band and are close enough in size to be similar.
+    """The ranges `a` and `b` that share a band, and whose sizes and bitmaps let them be similar.
 
     The bands depend on the threshold alone, so whether a pair is found never depends on the other
     customers. They are as long as lets a pair at the threshold agree on `BAND_HIT_RATE` of them.
+
+    Best sellers make a fixed share of all pairs meet in a band by chance. The bitmaps rule those
+    out in the task where they meet, before they are shuffled, and never rule out a similar pair.
     """
     band_size = max(1, round(math.log(BAND_HIT_RATE, min(min_similarity, 0.9))))
     band_count = math.ceil(-math.log(MISS_RATE) / min_similarity**band_size)
@@ -118,19 +127,24 @@ def _candidate_pairs(ranges: DataFrame, min_similarity: float) -> DataFrame:
     def band_keys(sets: pd.Series) -> pd.Series:
         return minhash_bands(sets, band_count, band_size)
 
+    words = [f"word_{number}" for number in range(BITMAP_WORDS)]
+
+    @F.pandas_udf(", ".join(f"{word} long" for word in words))
+    def bitmap(sets: pd.Series) -> pd.DataFrame:
+        return parity_bitmaps(sets, len(words)).set_axis(words, axis=1)
+
     hashes = F.transform("products", lambda product: F.xxhash64(product))
-    bands = materialize(
-        ranges.select(
-            "range", F.size("products").alias("size"), F.explode(band_keys(hashes)).alias("band")
-        )
-    )
+    bands = materialize(ranges.select("range", F.explode(band_keys(hashes)).alias("band")))
+    outlines = ranges.select("range", F.size("products"), bitmap(hashes))
     met = bands.groupBy("band").count().where(F.col("count") > 1)
-    shared = materialize(lookup(bands, met, "band", "left_semi"))
-    left, right = (shared.toDF("band", side, f"size_{side}") for side in "ab")
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    shared = materialize(lookup(bands, met, "band", "left_semi").join(outlines, "range"))
+    left, right = (shared.toDF(side, "band", f"size_{side}", f"bits_{side}") for side in "ab")
+    differing = sum(F.bit_count(F.expr(f"bits_a.{word} ^ bits_b.{word}")) for word in words)
+    both = F.col("size_a") + F.col("size_b")
+    most_shared = F.least("size_a", "size_b", (both - differing) / 2)
     return (
         join_many_to_many(left, right, ["band"])
-        .where((F.col("a") < F.col("b")) & (smaller / larger >= min_similarity))
+        .where((F.col("a") < F.col("b")) & (most_shared / (both - most_shared) >= min_similarity))
         .select("a", "b")
         .distinct()
     )

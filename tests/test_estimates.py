@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from fieldbook.operators.affinity import _candidate_pairs
 from fieldbook.operators.reach import active_customers_by_day
 from fieldbook.plans import products, products_sql, sales, sales_sql, visits, visits_sql
 from tests.compare import assert_matches_sql, run_sql
@@ -80,5 +81,15 @@ def test_customers_with_identical_ranges_all_pair_up(spark, tmp_path):
     assert values(products.similar_customers(spark, source)) == sorted(same + close)
 
 
+def test_ranges_that_share_only_best_sellers_are_not_shuffled_as_pairs(spark):
+    best = [f"best {n}" for n in range(4)]
+    ranges = [(best + [f"{key} {n}" for n in range(8)], str(key)) for key in range(300)]
+    at_threshold = [([str(n) for n in range(first, first + 12)], f"x{first}") for first in (0, 4)]
+    rows = spark.createDataFrame(ranges + at_threshold, "products array<string>, range string")
+    candidates = values(_candidate_pairs(rows, 0.5))
+    assert ("x0", "x4") in candidates
+    assert len(candidates) < len(ranges)
+
+
 def test_product_pairs_add_up_across_tasks(spark, medium, many_partitions):
     assert_matches_sql(products.product_pairs(spark, medium), medium, products_sql.PRODUCT_PAIRS)
