@@ -203,6 +203,13 @@ def test_size_estimates_do_not_compound_from_one_handover_to_the_next(passed_alo
     assert estimate_bits(passed_along) < 400
 
 
+def test_the_balance_of_several_blocks_keeps_every_rep_and_stays_cheap_to_plan(passed_along):
+    balance = balancing.territory_balance(passed_along)
+    after = values(balance.where("state = 'after'"), "customer_count")
+    assert len(after) == 4 and sum(after) == 64 and max(after) < 40
+    assert estimate_bits(balance) < 400
+
+
 def test_a_rep_keeps_a_last_customer_who_would_be_better_off_elsewhere(spark):
     timed = spark.createDataFrame(clouds(("far", 3, -21, -47, 0), ("near", 3, -21, -47, 0)))
     homes = homes_at(spark, far=(-30, -47), near=(-21, -47))
