@@ -69,10 +69,11 @@ class _Block:
 
         A rep whom several blocks share counts each change as if all of them made it. By convexity
         the true penalty then falls at least as much as the blocks expect, so they can work at the
-        same time.
+        same time. A rep whose `sharing` is 0 is left to another block, and neither gives nor takes.
         """
         rep, bounds, loads, chosen = self.rep, self.bounds, self.loads.copy(), self.owned.copy()
-        steps = self.sizes * self.sharing[:, None]
+        ours, sharing = self.sharing > 0, np.maximum(self.sharing, 1)
+        steps, fixed = self.sizes * sharing[:, None], np.where(ours, self.fixed, np.inf)
         held, costs = np.bincount(rep[chosen], minlength=len(loads)), np.zeros(len(rep))
         # An option is priced again only after the load of its rep has changed.
         changed_at, priced_at, clock = np.zeros(len(loads), int), np.full(len(rep), -1), 0
@@ -82,11 +83,11 @@ class _Block:
             start, end = bounds[first], bounds[last]
             stale = start + np.flatnonzero(changed_at[rep[start:end]] > priced_at[start:end])
             step, current = steps[stale], stale == chosen[self.customer[stale]]
-            added = _added_penalty(loads[rep[stale]], step, current) / self.sharing[stale]
-            costs[stale], priced_at[stale] = added + self.fixed[stale], clock
+            added = _added_penalty(loads[rep[stale]], step, current) / sharing[stale]
+            costs[stale], priced_at[stale] = added + fixed[stale], clock
             least = np.minimum.reduceat(costs[start:end], bounds[first:last] - start)
             old = chosen[first:last]
-            spare = held[rep[old]] > self.keeps[rep[old]]
+            spare = ours[old] & (held[rep[old]] > self.keeps[rep[old]])
             gaining = np.flatnonzero(spare & (least < costs[old] - MIN_GAIN))
             if not len(gaining):
                 first, span, unmoved = last % len(chosen), 2 * span, unmoved + last - first

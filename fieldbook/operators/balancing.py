@@ -5,7 +5,9 @@ fixed size, which hand them over one by one and in parallel, round after round,
 Blocks only share out the work: a customer can go to any rep within reach, whichever block it is in.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.geo import cells_around, distance_km, grid_cell, in_space, z_order
@@ -57,7 +59,7 @@ def rebalance_territories(
         ((travel + moving * F.col("workload_minutes")) / mean_work).alias("fixed_cost"),
     )
     owners = customers.select("place", "block", "workload_minutes", "revenue", "rep_id")
-    owners = _hand_over(owners, options, mean_work, mean_revenue)
+    owners = _hand_over(owners, options, mean_work, mean_revenue, block_size)
     return (
         with_home(customers, homes)
         .withColumn("old_km", _from_home())
@@ -100,12 +102,16 @@ def territory_balance(proposal: DataFrame) -> DataFrame:
 
 
 def _hand_over(
-    owners: DataFrame, options: DataFrame, mean_work: float, mean_revenue: float
+    owners: DataFrame, options: DataFrame, mean_work: float, mean_revenue: float, block_size: int
 ) -> DataFrame:
     """The `owners` once no move gains. The options stay in place; a round shuffles only owners.
 
+    Blocks work on the same reps at once while more customers move than one block holds. That takes
+    caution and leaves the last small gains, so they then take turns at the reps whom they share.
+
     Rounds are stored as tables, whose size Spark measures. A checkpoint would inherit the product
     of the estimates of all it was joined from, a number whose digits double with every round.
+    No round broadcasts a table, as each would keep its memory until garbage is next collected.
     """
     listed = F.sort_array(F.collect_list(F.struct("rep_id", "fixed_cost")))
     choices = store_as_table(
@@ -113,37 +119,71 @@ def _hand_over(
             listed["rep_id"].alias("rep_ids"), listed["fixed_cost"].alias("fixed_costs")
         )
     )
-    reached = choices.select("block", F.explode("rep_ids").alias("rep_id")).distinct()
-    sharing = reached.groupBy("rep_id").agg(F.count("*").alias("sharing"))
-    reached = store_as_table(lookup(reached, sharing, "rep_id"))
+    reached = choices.select("block", F.explode("rep_ids").alias("rep_id"))
+    reached = store_as_table(reached.distinct())
     blocks = spread(choices, "block").sortWithinPartitions("block").persist()
+    at_once = True
     try:
-        while True:
-            loads = owners.groupBy("rep_id").agg(
-                (F.sum("workload_minutes") / mean_work).alias("work_load"),
-                (F.sum("revenue") / mean_revenue).alias("revenue_load"),
-                F.count("*").alias("owned"),
-                F.mode("block", deterministic=True).alias("main_block"),
-            )
-            held = owners.groupBy("block", "rep_id").agg(F.collect_list("place").alias("places"))
-            reps = lookup(reached, loads, "rep_id").join(held, ["block", "rep_id"], "left")
+        for turn in count():
+            reps = _reps_of_blocks(owners, reached, mean_work, mean_revenue)
+            reps = reps.withColumn("sharing", _sharing(None if at_once else turn))
             proposed = materialize(
                 blocks.groupBy("block")
-                .cogroup(reps.fillna(0).groupBy("block"))
+                .cogroup(reps.groupBy("block"))
                 .applyInArrow(propose_moves, "place long, owner string, rep_id string, gain double")
             )
-            if proposed.isEmpty():
+            moves, safe = proposed.agg(F.count("*"), F.count_if(_is_safe())).first()
+            if not moves:
                 return owners
-            moved = owners.join(_compatible_moves(proposed), "place", "left")
+            at_once = at_once and safe > block_size
+            moved = owners.join(_compatible_moves(proposed).hint("merge"), "place", "left")
             moved = moved.withColumn("rep_id", F.coalesce("owner", "rep_id"))
             owners = store_as_table(moved.drop("owner"))
     finally:
         blocks.unpersist()
 
 
+def _reps_of_blocks(
+    owners: DataFrame, reached: DataFrame, mean_work: float, mean_revenue: float
+) -> DataFrame:
+    """The reps that each block has `reached`, with their whole loads and their `places` there."""
+    rep, block = Window.partitionBy("rep_id"), F.col("block")
+    most_places = F.when(F.size("places") > 0, F.struct(F.size("places"), -block))
+    return (
+        owners.unionByName(reached, allowMissingColumns=True)
+        .groupBy("block", "rep_id")
+        .agg(
+            F.collect_list(F.when(block.isNotNull(), F.col("place"))).alias("places"),
+            F.sum("workload_minutes").alias("work"),
+            F.sum("revenue").alias("revenue"),
+            F.count("place").alias("held"),
+        )
+        .select(
+            "block",
+            "rep_id",
+            "places",
+            (F.sum("work").over(rep) / mean_work).alias("work_load"),
+            (F.sum("revenue").over(rep) / mean_revenue).alias("revenue_load"),
+            F.sum("held").over(rep).alias("owned"),
+            F.max_by("block", most_places).over(rep).alias("main_block"),
+        )
+        .where(block.isNotNull())
+        .fillna(0)
+    )
+
+
+def _sharing(turn: int | None) -> Column:
+    """How many blocks work on a rep: all, or in a `turn` only one, and then 0 for the others."""
+    rep = Window.partitionBy("rep_id")
+    if turn is None:
+        return F.count("*").over(rep)
+    first = F.min_by("block", F.xxhash64("block", F.lit(turn))).over(rep)
+    return (F.col("block") == first).cast("long")
+
+
 def _compatible_moves(proposed: DataFrame) -> DataFrame:
     """The new `owner` of all safe moves, and of each other that is the best of both of its reps."""
-    safe = F.col("gain") == float("inf")
+    safe = _is_safe()
     move = F.struct("gain", "place", F.col("rep_id").alias("owner"))
     separate = (
         proposed.select(F.explode(F.array("owner", "rep_id")).alias("rep"), move.alias("move"))
@@ -156,6 +196,10 @@ def _compatible_moves(proposed: DataFrame) -> DataFrame:
     return separate.select("place", "owner").union(proposed.where(safe).select("place", "rep_id"))
 
 
+def _is_safe() -> Column:
+    return F.col("gain") == float("inf")
+
+
 def _from_home() -> Column:
     return F.when(F.col("in_range"), distance_km("home_lat", "home_lon", "lat", "lon"))
 

@@ -210,6 +210,27 @@ def test_the_balance_of_several_blocks_keeps_every_rep_and_stays_cheap_to_plan(p
     assert estimate_bits(balance) < 400
 
 
+def test_reps_whom_many_blocks_share_are_evened_in_few_steps_without_broadcasts(spark, monkeypatch):
+    plans, materialize = [], balancing.materialize
+
+    def recorded(rows):
+        stored = materialize(rows)
+        if "gain" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            assert len(plans) <= 10 and "BroadcastExchange" not in plans[-1]
+        return stored
+
+    monkeypatch.setattr(balancing, "materialize", recorded)
+    customers = clouds(("a", 820, -21, -47, 0.01), ("b", 780, -21, -47, 0.01)).assign(
+        sales_class="C", service_minutes=60, monthly_revenue=100
+    )
+    monkeypatch.setattr(balancing, "HANDOVER_COST", 0.0)
+    timed, homes = spark.createDataFrame(customers), homes_at(spark, a=(-21, -47), b=(-21, -47))
+    proposal = balancing.rebalance_territories(timed, homes, VisitPolicy(), 60, block_size=40)
+    after = balancing.territory_balance(proposal).where("state = 'after'")
+    assert plans and values(after, "rep_id", "customer_count") == [("a", 800), ("b", 800)]
+
+
 def test_a_rep_keeps_a_last_customer_who_would_be_better_off_elsewhere(spark):
     timed = spark.createDataFrame(clouds(("far", 3, -21, -47, 0), ("near", 3, -21, -47, 0)))
     homes = homes_at(spark, far=(-30, -47), near=(-21, -47))
