@@ -14,7 +14,9 @@ from fieldbook.operators.portfolio import build_portfolio
 from fieldbook.plans.defaults import REPORT_DATE, refresh_stamp
 from fieldbook.plans.sales import invoiced_lines
 from fieldbook.rules import CUSTOMER
+from fieldbook.sources.files import input_size
 from fieldbook.sources.publication import Publication
+from fieldbook.sources.sizing import bounded_tasks, in_bounded_tasks
 from fieldbook.sources.tables import Source, open_tables
 from fieldbook.sources.workspace import materialize, output_folder
 
@@ -73,9 +75,12 @@ def product_gaps(
 ) -> DataFrame:
     """Which of their rep's best-selling products each customer does not buy."""
     tables = open_tables(spark, source)
-    totals = sales.stored_totals(lines_of_year(spark, tables, as_of, history))
-    owned = materialize(build_portfolio(tables, as_of, totals.orders).select(*CUSTOMER, "rep_id"))
-    return products.product_gaps(totals.products, owned, limit)
+    lines = lines_of_year(spark, tables, as_of, history)
+    totals, size = sales.stored_totals(lines), input_size(lines)
+    portfolio = build_portfolio(tables, as_of, totals.orders)
+    with bounded_tasks(spark, size):
+        owned = materialize(portfolio.select(*CUSTOMER, "rep_id"))
+    return in_bounded_tasks(products.product_gaps(totals.products, owned, limit), size)
 
 
 def product_pairs(

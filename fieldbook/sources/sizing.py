@@ -9,7 +9,9 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldbook.sources.workspace import materialize
 
 BYTES_PER_TASK = 8 * 2**20
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,6 +32,14 @@ def bounded_tasks(spark: SparkSession, input_bytes: int) -> AbstractContextManag
     return configured(spark, {PARTITIONS: partitions, merged_up_to: BYTES_PER_TASK})
 
 
+def in_bounded_tasks(rows: DataFrame, input_bytes: int) -> DataFrame:
+    """Compute and store what stems from a large input now, while its shuffles can be sized."""
+    if not is_large(rows.sparkSession, input_bytes):
+        return rows
+    with bounded_tasks(rows.sparkSession, input_bytes):
+        return materialize(rows)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change some settings of the session for the length of a `with` block."""

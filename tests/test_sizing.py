@@ -31,6 +31,24 @@ def most_tasks(spark, awkward, configure, monkeypatch) -> Callable[[Callable], i
     return run
 
 
+@pytest.fixture
+def last_tasks(most_tasks, configure, many_partitions) -> Callable[[Callable], int]:
+    """Like `most_tasks`, but of a query's last stage, and with every join shuffled."""
+
+    def run(query: Callable) -> int:
+        results = []
+
+        def recorded(*arguments):
+            results.append(query(*arguments))
+            return results[-1]
+
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        most_tasks(recorded)
+        return results[-1].rdd.getNumPartitions()
+
+    return run
+
+
 def test_the_tasks_of_daily_refresh_follow_the_input(most_tasks):
     assert most_tasks(refresh.daily_refresh) > SHARES / 2
 
@@ -49,3 +67,7 @@ def test_the_tasks_of_top_products_per_rep_follow_the_input(most_tasks):
 
 def test_the_tasks_of_customer_products_follow_the_input(most_tasks):
     assert most_tasks(products.customer_products) > SHARES / 2
+
+
+def test_product_gaps_follows_the_input_to_its_last_stage(last_tasks):
+    assert last_tasks(products.product_gaps) >= SHARES
