@@ -57,12 +57,14 @@ def top_products_per_rep(
 ) -> DataFrame:
     """The best-selling products in each rep's portfolio."""
     tables = open_tables(spark, source)
-    totals = sales.stored_totals(lines_of_year(spark, tables, as_of, history))
+    lines = lines_of_year(spark, tables, as_of, history)
+    totals = sales.stored_totals(lines)
     owned = build_portfolio(tables, as_of, totals.orders)
     best = products.top_products(totals.products, owned, limit)
-    return products.with_description(best, tables["products"]).select(
+    described = products.with_description(best, tables["products"]).select(
         "rep_id", "product_rank", "product_id", "description", "amount_12m", "buyer_count"
     )
+    return in_bounded_tasks(described, input_size(lines))
 
 
 def product_gaps(

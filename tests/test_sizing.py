@@ -69,5 +69,9 @@ def test_the_tasks_of_customer_products_follow_the_input(most_tasks):
     assert most_tasks(products.customer_products) > SHARES / 2
 
 
+def test_top_products_per_rep_follows_the_input_to_its_last_stage(last_tasks):
+    assert last_tasks(products.top_products_per_rep) >= SHARES
+
+
 def test_product_gaps_follows_the_input_to_its_last_stage(last_tasks):
     assert last_tasks(products.product_gaps) >= SHARES
