@@ -19,7 +19,7 @@ from fieldbook.llm.substring_dedup import remove_repeated_passages
 from fieldbook.llm.toxicity import fit_toxicity
 from fieldbook.session import build_session
 from fieldbook.sources import files
-from fieldbook.sources.workspace import materialize, output_folder
+from fieldbook.sources.workspace import output_folder, store_as_table
 
 PASSAGE_WORDS = 50
 
@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without an id or without words belong to no group, and stay.
     """
     copies = near_duplicates(docs).where(~F.col("kept"))
-    return join_ids(docs, materialize(copies.select("doc_id")), "left_anti")
+    return join_ids(docs, store_as_table(copies.select("doc_id")), "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ confirmed on the full sets.
 A crowded region, such as a large group of near copies, is not compared pair by pair. Its members
 are also compared with its most typical one, and if it still holds several components after that,
 prefix filtering finds every link between them.
+
+Ids, pairs and labels are stored as tables. Spark knows the size of those, so it reads a small one
+in few tasks and joins it without a shuffle. A checkpoint takes a task per partition at every use.
 """
 
 import math
@@ -28,7 +31,7 @@ from fieldbook.llm.shingles import PARITY_BITS, ShingleSets
 from fieldbook.llm.texts import small_batches
 from fieldbook.operators.components import connected_components
 from fieldbook.operators.skew import join_in_tiles, join_many_to_many, lookup
-from fieldbook.sources.workspace import materialize
+from fieldbook.sources.workspace import materialize, store_as_table
 
 ROOT_DEPTH, PATH_DIGITS, DIGIT_BITS = 5, 8, 4
 LEAF = 8
@@ -56,20 +59,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
 
     same_set = ["digest", "check"]
     originals = sketches.where("size > 0").groupBy(same_set).agg(F.min("doc_id").alias("original"))
-    members = materialize(
+    members = store_as_table(
         lookup(sketches, originals, same_set).select(
             "doc_id", "size", F.coalesce("original", "doc_id").alias("original")
         )
     )
     nodes = join_ids(sketches.where("size > 0"), members.where("doc_id != original"), "left_anti")
     forest = _plant(nodes)
-    involved = materialize(forest.select("doc_id").distinct())
+    involved = store_as_table(forest.select("doc_id").distinct())
     nodes = join_ids(nodes, involved, "left_semi").select("doc_id", "size", "parity")
-    candidates = materialize(_plausible(_neighbours(forest).union(_hubs(forest)), nodes, bar))
+    candidates = store_as_table(_plausible(_neighbours(forest).union(_hubs(forest)), nodes, bar))
 
     crowds = forest.where(F.col("crowd") > LEAF)
     ends = candidates.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    needed = materialize(ends.union(crowds.select("doc_id")).distinct())
+    needed = store_as_table(ends.union(crowds.select("doc_id")).distinct())
     texts = materialize(join_ids(texts, needed, "left_semi"))
     confirm = partial(_confirm, texts, shingle, bar)
 
@@ -118,7 +121,7 @@ def _plant(nodes: DataFrame) -> DataFrame:
     labels = F.inline(F.arrays_zip("regions", "paths")).alias("region", "path")
     leaves = nodes.select("doc_id", labels)
     shared = leaves.groupBy("region").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return materialize(lookup(leaves, shared, "region", "inner"))
+    return store_as_table(lookup(leaves, shared, "region", "inner"))
 
 
 def _neighbours(forest: DataFrame) -> DataFrame:
@@ -188,12 +191,12 @@ def _confirm(texts: DataFrame, shingle: int, bar: Fraction, pairs: DataFrame) ->
 
     texts = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     # The pairs of a hub are too narrow for Spark to see the skew that its text will make of them.
-    paired = join_many_to_many(materialize(pairs.distinct()), texts.toDF("a", "text"), ["a"])
+    paired = join_many_to_many(store_as_table(pairs.distinct()), texts.toDF("a", "text"), ["a"])
     return paired.join(texts.toDF("b", "other"), "b").mapInArrow(compare, "a long, b long")
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(materialize(links)))
+    return store_as_table(connected_components(store_as_table(links)))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, node: str) -> DataFrame:
@@ -215,7 +218,7 @@ def _unsettled(crowds: DataFrame, labels: DataFrame) -> DataFrame:
         .agg((F.min("label_doc_id") < F.max("label_doc_id")).alias("mixed"))
         .where("mixed")
     )
-    return materialize(lookup(crowds, mixed, "region", "left_semi").select("doc_id").distinct())
+    return store_as_table(lookup(crowds, mixed, "region", "left_semi").select("doc_id").distinct())
 
 
 def _total_holders(shingles: np.ndarray) -> np.ndarray:
@@ -254,6 +257,7 @@ def _prefix_pairs(texts: DataFrame, labels: DataFrame, shingle: int, bar: Fracti
     schema = "doc_id long, key long, size long, reach long"
     entries = shards.apply(prefixes, schema, shards.consult(ask, [HOLDERS]))
     entries = _labelled(entries, labels, "doc_id").withColumnRenamed("label_doc_id", "label")
+    # As tables, these repetitive rows would look small enough to broadcast when they are not.
     entries = materialize(entries)
     # The largest component under a shingle need not meet itself, so only the others seek partners.
     keys = (

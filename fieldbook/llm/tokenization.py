@@ -31,7 +31,7 @@ class SharedTokenizer:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text("utf-8")
-        self.ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+        self.ids = _count_ids(json.loads(definition))
         self.shared = spark.sparkContext.broadcast({"definition": definition})
 
     def documents(
@@ -103,6 +103,13 @@ def pack_ids(ids: np.ndarray, bounds: np.ndarray, kind: np.dtype = ID) -> pa.Arr
     return Texts(ids.astype(kind, copy=False).view(np.uint8), bounds * kind.itemsize).to_arrow()
 
 
+def _count_ids(definition: dict) -> int:
+    """One more than the greatest id. Building the tokenizer for that would keep tens of MB."""
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max([*ids, *(token["id"] for token in definition["added_tokens"])]) + 1
+
+
 def _safe_stops(definition: dict) -> bytes:
     """The punctuation at which a word may be cut, or none if tokens can reach across words."""
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}

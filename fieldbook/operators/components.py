@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.kernels.graph import label_partition
 from fieldbook.operators.skew import lookup
-from fieldbook.sources.workspace import materialize
+from fieldbook.sources.workspace import store_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The edges are read several times, so they should be stored.
     """
     both_ways = edges.select("a", "b").union(edges.select("b", "a"))
-    answers = materialize(
+    answers = store_as_table(
         both_ways.repartitionByRange("a", "b").mapInArrow(label_partition, "node long, root long")
     )
     labels = answers.groupBy("node").agg(F.min("root").alias("component"))
-    disputes = materialize(
+    disputes = store_as_table(
         lookup(answers, labels, "node", "inner")
         .where(F.col("root") != F.col("component"))
         .select(F.col("root").alias("a"), F.col("component").alias("b"))

@@ -59,6 +59,17 @@ def test_each_stage_removes_its_own_kind_across_a_stop(spark, source, small, tmp
     assert set(values(pieces, "doc_id")) == set(left)
 
 
+def test_a_crowd_of_near_copies_takes_few_tasks_per_partition(spark, configure, many_partitions):
+    partitions, tracker = 40, spark.sparkContext.statusTracker()
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    docs = documents(spark, [f"{text(0, 200)} copy{n}" for n in range(300)], [*range(300)])
+    earlier = set(tracker.getJobIdsForGroup())
+    assert values(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "doc_id") == [0]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert sum(stage.numCompletedTasks for stage in stages if stage) < 40 * partitions
+
+
 def test_an_empty_table_stays_empty(spark, source):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), source).collect() == []

@@ -14,7 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from fieldbook.llm import queries, range_coder, token_files
+from fieldbook.llm import queries, range_coder, token_files, tokenization
 from fieldbook.llm.packing import assemble_sequences, pack_documents
 from fieldbook.llm.piece_model import load_piece_model
 from fieldbook.llm.queries import tokenizer_file
@@ -39,6 +39,13 @@ def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_ids_are_counted_without_building_the_tokenizer(spark, monkeypatch, name):
+    greatest = max(Tokenizer.from_file(tokenizer_file(name)).get_vocab().values())
+    monkeypatch.setattr(tokenization, "Tokenizer", None)
+    assert tokenization.SharedTokenizer(spark, tokenizer_file(name)).ids == greatest + 1
+
+
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_encoding_word_by_word_changes_no_id(name):
     encode, texts = Encoder(Path(tokenizer_file(name)).read_text()), ODD_TEXTS + JUMBLES
